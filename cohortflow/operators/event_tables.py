@@ -1,0 +1,27 @@
+"""The warehouse's installs and revenue tables, rebuilt from raw events instead of the vendor's extracts."""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from cohortflow.config import Studio
+from cohortflow.operators.campaigns import classify_source
+from cohortflow.operators.players import count_new_users
+from cohortflow.operators.purchases import count_purchases
+from cohortflow.schemas import INSTALLS, REVENUE
+from cohortflow.session import checkpoint, run_together
+
+
+def tables_from_events(events: DataFrame, aliases: DataFrame, as_of: date, studio: Studio) -> list[DataFrame]:
+    """The installs and the revenue table, checkpointed so that using them twice does not rescan the events."""
+
+    def as_table(counts: DataFrame, schema: StructType) -> DataFrame:
+        return checkpoint(classify_source(counts, aliases, studio).select(*schema.names))
+
+    installs = count_new_users(events).withColumnsRenamed({"day": "install_date", "users": "installs"})
+    revenue = count_purchases(events, as_of, studio).withColumnsRenamed({"birth_day": "install_date", "day": "date"})
+    return run_together(events.sparkSession, partial(as_table, installs, INSTALLS), partial(as_table, revenue, REVENUE))

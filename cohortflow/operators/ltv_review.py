@@ -1,0 +1,98 @@
+"""Views that put lifetime value in context: how good it was, how it moved and what it leaves out."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cohortflow.config import Studio
+from cohortflow.functions.marketing import net_revenue
+from cohortflow.functions.numbers import EXACT, ratio, total
+from cohortflow.operators.cohorts import Cohorts, Grain, all_cohort_sizes, horizon_column, in_scope, with_buckets
+from cohortflow.operators.joins import match
+from cohortflow.operators.ltv import ltv_snapshots
+from cohortflow.operators.ordered import fill_steps
+
+
+def backtest(cohorts: Cohorts, projected_on: date) -> DataFrame:
+    """Per app, model and horizon, the projections of an earlier date against what was earned since."""
+    values = [
+        F.struct(F.lit(horizon).alias("horizon"), F.col(horizon_column(horizon)).alias("value"))
+        for horizon in cohorts.studio.ltv.horizons
+    ]
+    snapshots = ltv_snapshots(cohorts, [projected_on]).where(F.col("install_date") < projected_on)
+    points = snapshots.select("as_of", *cohorts.keys, "model", F.inline(F.array(*values)))
+
+    due = F.date_add("install_date", "horizon")
+    was_projected, value = F.col("as_of") == projected_on, F.col("value").cast(EXACT)
+    cases = (
+        points.where((due > projected_on) & (due <= cohorts.as_of))
+        .groupBy(*cohorts.keys, "horizon")
+        .agg(
+            F.min_by("model", "as_of").alias("model"),
+            F.max(F.when(was_projected, value)).alias("projected"),
+            F.max(F.when(~was_projected, value)).alias("actual"),
+        )
+        .where(F.col("projected").isNotNull())
+        .withColumn("abs_error", F.abs(F.col("projected") - F.col("actual")))
+    )
+    sums = (F.sum(name).cast("double").alias(name) for name in ("projected", "actual", "abs_error"))
+    scores = cases.groupBy("app", "model", "horizon").agg(F.count("*").alias("cohorts"), *sums)
+    return scores.withColumn("wape", ratio("abs_error", "actual"))
+
+
+def with_previous_value(snapshots: DataFrame, grain: Grain, column: str) -> DataFrame:
+    """Add ``previous_<column>``, the cohort's value in the snapshot of the day before if there is one."""
+    day_before = Window.partitionBy(*grain.keys).orderBy(F.unix_date("as_of")).rangeBetween(-1, -1)
+    return snapshots.withColumn(f"previous_{column}", F.max(column).over(day_before))
+
+
+def revenue_coverage(cohorts: Cohorts) -> DataFrame:
+    """All revenue rows per app and platform, by whether they reach lifetime value or why they do not."""
+    excluded = F.when(~in_scope(cohorts), "out_of_scope").when(F.col("date") > cohorts.as_of, "future")
+    keyed = with_buckets(cohorts.revenue.withColumn("excluded", excluded), cohorts)
+    per_cohort = keyed.groupBy(*cohorts.keys, "excluded").agg(
+        F.count("*").alias("row_count"), total(net_revenue("revenue", "date", cohorts.studio)).alias("net")
+    )
+    size = F.col("installs")
+    by_size = F.when(size.isNull(), "no_cohort").when(size < cohorts.grain.min_installs, "small_cohort")
+    status = F.coalesce("excluded", by_size, F.lit("covered"))
+    return (
+        match(per_cohort, all_cohort_sizes(cohorts), cohorts.keys)
+        .groupBy("app", "platform", status.alias("status"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("net").cast("double").alias("net_revenue"))
+    )
+
+
+def monthly_triangle(installs: DataFrame, revenue: DataFrame, as_of: date, studio: Studio) -> DataFrame:
+    """Net revenue per app, source and install month in each calendar month since, without gaps."""
+    keys = ("app", "source", "install_month")
+
+    def by_install_month(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("install_date") < as_of).withColumn("install_month", F.trunc("install_date", "month"))
+
+    sizes = by_install_month(installs).select(*keys, F.lit(0).alias("months_since"), "installs")
+    earnings = by_install_month(revenue.where(F.col("date") <= as_of)).select(
+        *keys,
+        F.greatest(_months_since_install(F.col("date")), F.lit(0)).alias("months_since"),
+        net_revenue("revenue", "date", studio).alias("net"),
+    )
+    months = sizes.unionByName(earnings, allowMissingColumns=True).groupBy(*keys, "months_since")
+    cohort = Window.partitionBy(*keys)
+    steps = months.agg(total("installs").alias("installs"), total("net").alias("net")).withColumns(
+        {"installs": F.sum("installs").over(cohort), "so_far": F.sum("net").over(cohort.orderBy("months_since"))}
+    )
+    filled = fill_steps(steps.where("installs > 0"), keys, "months_since", last=_months_since_install(F.lit(as_of)))
+    return filled.select(
+        *keys,
+        "months_since",
+        "installs",
+        F.when(F.col("is_step"), F.col("net")).otherwise(0).cast("double").alias("net_revenue"),
+        ratio("so_far", "installs").alias("cum_arpu"),
+    )
+
+
+def _months_since_install(day: Column) -> Column:
+    return (F.year(day) - F.year("install_month")) * 12 + F.month(day) - F.month("install_month")
