@@ -1,0 +1,27 @@
+"""Hand the installs table to tools that can only query a relational database."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortflow.functions.dates import DateRange
+from cohortflow.functions.marketing import PAID
+from cohortflow.schemas import INSTALLS, SEGMENT
+from cohortflow.sources.database import Database
+
+# Without this some databases store text as large objects, which they cannot compare.
+_COLUMN_TYPES = "source VARCHAR(255)"
+
+
+def export_installs(installs: DataFrame, database: Database, table: str = "installs") -> None:
+    """Append every row to the database table."""
+    database.append(installs.select(*INSTALLS.names), table, _COLUMN_TYPES)
+
+
+def read_paid_installs(spark: SparkSession, database: Database, days: DateRange, table: str = "installs") -> DataFrame:
+    """The paid installs of some days, selected by the database."""
+    selected = database.read_days(spark, table, "install_date", days).where(F.col("source") == PAID)
+    # A database may ignore case or trailing spaces, so its selection is confirmed byte for byte.
+    exact = selected.where(F.encode("source", "UTF-8") == PAID.encode())
+    return exact.select(*(F.col(name).cast("string") for name in SEGMENT), "install_date", "installs")
