@@ -1,0 +1,60 @@
+"""The two small numerical steps that run in NumPy inside tasks.
+
+This module imports nothing from the package and is shipped with the tasks by value, so executors
+need only NumPy, pandas and Arrow.
+"""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def fit_power_curves(curves: np.ndarray, grid_size: int = 257) -> dict[str, np.ndarray]:
+    """For each row y, the ``level`` and ``exponent`` in 0..1 that bring ``level * (k + 1)**exponent`` closest.
+
+    The best level for a given exponent has a closed form, which leaves a search in one dimension: a
+    grid finds the best region, and a parabola through its three points the peak.
+    """
+    days = np.arange(1, curves.shape[1] + 1)
+    grid, step = np.linspace(0, 1, grid_size, retstep=True)
+    shapes = days ** grid[:, None]
+    scores = (curves @ shapes.T) ** 2 / (shapes**2).sum(axis=1)
+
+    best = scores.argmax(axis=1)
+    centre = best.clip(1, grid_size - 2)
+    left, middle, right = (scores[np.arange(len(curves)), centre + offset] for offset in (-1, 0, 1))
+    bend = left - 2 * middle + right
+    shift = np.divide(left - right, 2 * bend, out=(best - centre).astype(float), where=bend < 0)
+    exponent = (grid[centre] + step * shift.clip(-1, 1)).clip(0, 1)
+
+    shape = days ** exponent[:, None]
+    overlap = (curves * shape).sum(axis=1)
+    level = overlap / (shape**2).sum(axis=1)
+    return {"level": level, "exponent": exponent, "explained": level * overlap / (curves**2).sum(axis=1)}
+
+
+def fit_with_positive_effects(
+    controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, shrinkage: float = 0.05, sweeps: int = 200
+) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares weights of ``controls``, which are free, and of ``causes``, which cannot be negative.
+
+    The controls are projected out first. The causes are then fitted by coordinate descent with a
+    ridge penalty, which shares an effect between causes that move together.
+    """
+    inverse = np.linalg.pinv(controls)
+    rest = causes - controls @ (inverse @ causes)
+    gram, pull = rest.T @ rest, rest.T @ outcome
+    informative = np.flatnonzero(np.diag(gram) > 1e-9 * (causes**2).sum(axis=0))
+    gram[np.diag_indices_from(gram)] *= 1 + shrinkage
+
+    effects = np.zeros(causes.shape[1])
+    for _ in range(sweeps):
+        before = effects.copy()
+        for cause in informative:
+            effects[cause] = max(0.0, effects[cause] + (pull[cause] - gram[cause] @ effects) / gram[cause, cause])
+        if np.allclose(effects, before, rtol=1e-9, atol=0):
+            break
+    return inverse @ (outcome - causes @ effects), effects
