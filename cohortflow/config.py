@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
+from importlib import resources
 from pathlib import Path
 
 PLATFORMS = ("iOS", "Android")
 UNSPECIFIED = "Unspecified"
-SAMPLE_STUDIO = Path(__file__).with_name("studio.toml")
 
 
 @dataclass(frozen=True)
@@ -143,9 +143,10 @@ class Studio:
     ltv: LtvModel = LtvModel()
 
     @classmethod
-    def load(cls, path: str | Path = SAMPLE_STUDIO) -> Studio:
-        """Read the rules from a TOML file; an unknown or missing setting raises ``TypeError``."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+    def load(cls, path: str | Path | None = None) -> Studio:
+        """Read the rules from a TOML file, by default the sample studio's; an unknown setting is an error."""
+        file = Path(path) if path else resources.files(__package__) / "studio.toml"
+        settings = tomllib.loads(file.read_text(encoding="utf-8"), parse_float=Decimal)
         sections = {name: kind(**settings[name]) for name, kind in _SECTIONS.items() if name in settings}
         return cls(**{**settings, **sections, "apps": [_app(app) for app in settings["apps"]]})
 

@@ -24,4 +24,5 @@ def read_paid_installs(spark: SparkSession, database: Database, days: DateRange,
     selected = database.read_days(spark, table, "install_date", days).where(F.col("source") == PAID)
     # A database may ignore case or trailing spaces, so its selection is confirmed byte for byte.
     exact = selected.where(F.encode("source", "UTF-8") == PAID.encode())
-    return exact.select(*(F.col(name).cast("string") for name in SEGMENT), "install_date", "installs")
+    # Installs never repeat, so a copy can only stem from a task that was lost just after its commit.
+    return exact.select(*(F.col(name).cast("string") for name in SEGMENT), "install_date", "installs").distinct()

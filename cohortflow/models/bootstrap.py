@@ -22,6 +22,7 @@ from cohortflow.operators.purchases import valid_purchases
 FIRST_WEEK = 7
 
 _GROUP = ("app", "channel")
+_MICROS = 1_000_000
 # From this many players of equal value on, their summed weight is drawn at once, as a normal variate.
 _CROWD = 30
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
@@ -46,17 +47,24 @@ def arpu_interval(players: DataFrame, confidence: float = 0.9, replicates: int =
     values = players.groupBy(*_GROUP, "value").agg(F.count("*").alias("players"))
     is_crowd = F.col("players") >= _CROWD
     sizes = F.when(is_crowd, F.array("players")).otherwise(F.array_repeat(F.lit(1), F.col("players").cast("int")))
-    units = values.select(*_GROUP, "value", F.posexplode(sizes).alias("unit", "size"))
+    units = values.select("*", F.posexplode(sizes).alias("unit", "size")).select(
+        *_GROUP,
+        "size",
+        (F.col("value") * _MICROS).cast("bigint").alias("micros"),
+        F.xxhash64(*_GROUP, "value", "unit").alias("seed"),
+    )
 
-    # Replicate 0 is the sample itself.
+    # Replicate 0 is the sample itself. Whole millionths of a dollar add up the same in any order.
     is_sample = F.col("replicate") == 0
-    drawn = units.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates)))).withColumn(
-        "weight", F.when(is_sample, F.col("size")).otherwise(_resampled_size())
+    drawn = (
+        units.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        .withColumn("draw", _uniform(0))
+        .withColumn("weight", F.when(is_sample, F.col("size")).otherwise(_resampled_size()))
     )
     means = drawn.groupBy(*_GROUP, "replicate").agg(
         F.sum("size").alias("players"),
-        total(F.when(F.col("value") > 0, F.col("size"))).alias("payers"),
-        ratio(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("mean"),
+        total(F.when(F.col("micros") > 0, F.col("size"))).alias("payers"),
+        (ratio(F.sum(F.col("micros") * F.col("weight")), F.sum("weight")) / _MICROS).alias("mean"),
     )
     resampled, tail = F.when(~is_sample, F.col("mean")), (1 - confidence) / 2
     return means.groupBy(*_GROUP, "players", "payers").agg(
@@ -68,12 +76,12 @@ def arpu_interval(players: DataFrame, confidence: float = 0.9, replicates: int =
 
 def _uniform(stream: int) -> Column:
     """A number in (0, 1) that depends only on the row, so retried tasks draw the same."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(stream), *_GROUP, "value", "unit", "replicate"), 12)
+    bits = F.shiftrightunsigned(F.xxhash64("seed", "replicate", F.lit(stream)), 12)
     return (bits + 0.5) / 2**52
 
 
 def _resampled_size() -> Column:
-    size, draw = F.col("size"), _uniform(0)
+    size, draw = F.col("size"), F.col("draw")
     poisson = sum((draw > level).cast("bigint") for level in _POISSON_CDF)
     normal = F.sqrt(-2 * F.log(draw)) * F.cos(2 * math.pi * _uniform(1))
     return F.when(size == 1, poisson).otherwise(F.greatest(F.floor(size + F.sqrt(size) * normal + 0.5), F.lit(0)))

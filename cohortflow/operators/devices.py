@@ -50,13 +50,17 @@ def attribute_to_last_install(records: DataFrame) -> DataFrame:
     Installs and purchases lie on one timeline along which the latest install is carried forward, so
     a device's installs are never paired with all of its purchases.
     """
-    timeline = records.withColumns(
+    located = records.withColumns(
         {"device": device_id(*ADVERTISING_IDS, "mat_id"), "moment": moment_of(F.col("event_date"), F.col("event_time"))}
     )
     can_be_credited = (F.col("record_type") == INSTALL_RECORD) & F.isnotnull("device") & F.isnotnull("app")
-    marked = timeline.withColumn("install", F.when(can_be_credited, F.struct("moment", "log_id", "ad_network")))
-    carried = running_max(marked, ["app", "device"], "moment", "install")
-    return carried.where(F.col("record_type") == PURCHASE_RECORD).select(
+    timeline = located.select(
+        *("app", "device", "moment", "log_id", "ad_network", "revenue_usd"),
+        (F.col("record_type") == PURCHASE_RECORD).alias("is_purchase"),
+        F.when(can_be_credited, F.struct("moment", "log_id", "ad_network")).alias("install"),
+    )
+    carried = running_max(timeline, ["app", "device"], ["moment", "is_purchase", "log_id"], "install")
+    return carried.where("is_purchase").select(
         "log_id",
         "ad_network",
         "revenue_usd",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,56 +12,62 @@ from cohortflow.operators.joins import match
 from cohortflow.session import checkpoint
 
 
+class _Blocks:
+    """Ordered groups of any size, cut into even blocks that can be windowed independently.
+
+    A range shuffle makes the blocks. Its bounds come from a sample, so a checkpoint pins them. Where
+    a group is cut, its ``rows`` carry the aggregate of its earlier blocks in ``_before`` and that of
+    all its blocks in ``_in_all``.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column | str], Column],
+    ) -> None:
+        blocks = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
+        key, member = [*group, "_block"], F.struct(*group)
+
+        # Only a block's first and last group can be cut, so both broadcasts have at most two rows per block.
+        ends = blocks.groupBy("_block").agg(F.min(member).alias("_first"), F.max(member).alias("_last"))
+        at_an_end = blocks.join(F.broadcast(ends), "_block").where((member == F.col("_first")) | (member == F.col("_last")))
+        pieces = at_an_end.groupBy(*key).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+
+        all_pieces = Window.partitionBy(*group)
+        earlier = all_pieces.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        carried = pieces.select(
+            *key,
+            F.struct(*(aggregate(name).over(earlier).alias(name) for name in values)).alias("_before"),
+            F.struct(*(aggregate(name).over(all_pieces).alias(name) for name in values)).alias("_in_all"),
+        )
+        self.rows = match(blocks, F.broadcast(carried), key)
+        self.piece = Window.partitionBy(*key)
+        self.so_far = self.piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add a running sum ``<name>`` and its final value ``<name>_in_all`` per entry of ``totals``.
 
-    Groups may have any size, and ``order`` must have no ties. A range shuffle cuts the ordered rows
-    into even blocks. Each block sums its own rows and adds what its group holds in other blocks. The
-    blocks come from a sample, so a checkpoint pins them for both uses.
+    ``order`` must have no ties within a group.
     """
-    blocks = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
-    block_key = [*group, "_block"]
-
-    all_blocks = Window.partitionBy(*group)
-    earlier = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_sums = blocks.groupBy(*block_key).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    carried = block_sums.select(
-        *block_key,
-        (F.count("*").over(all_blocks) > 1).alias("_is_cut"),
-        F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_before"),
-        F.struct(*(F.sum(name).over(all_blocks).alias(name) for name in totals)).alias("_in_all"),
-    )
-    # Only a block's first and last group can reach into another, so this is at most two rows per block.
-    cut_groups = F.broadcast(carried.where("_is_cut"))
-
-    block = Window.partitionBy(*block_key)
-    so_far = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    blocks = _Blocks(rows, group, order, totals, F.sum)
     sums = {}
     for name, value in totals.items():
-        sums[name] = or_zero(f"_before.{name}") + or_zero(F.sum(value).over(so_far))
-        sums[f"{name}_in_all"] = F.coalesce(f"_in_all.{name}", F.sum(value).over(block))
-    return match(blocks, cut_groups, block_key).withColumns(sums).select(*rows.columns, *sums)
-
-
-def running_max(rows: DataFrame, group: Sequence[str], moment: str, value: str) -> DataFrame:
-    """Replace ``value`` by its group's greatest one at or before the row's ``moment``.
-
-    Rows are windowed hour by hour. What an hour inherits comes from a second window over one row per
-    active hour, which the calendar bounds.
-    """
-    hour = F.struct(F.col(moment).cast("date").alias("day"), F.hour(moment).alias("hour"))
-    hourly = rows.withColumn("_hour", hour)
-    hour_key = [*group, "_hour"]
+        sums[name] = or_zero(f"_before.{name}") + or_zero(F.sum(value).over(blocks.so_far))
+        sums[f"{name}_in_all"] = F.coalesce(f"_in_all.{name}", F.sum(value).over(blocks.piece))
+    return blocks.rows.withColumns(sums).select(*rows.columns, *sums)
 
-    earlier = Window.partitionBy(*group).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hour_peaks = hourly.groupBy(*hour_key).agg(F.max(value).alias("_peak"))
-    inherited = hour_peaks.select(*hour_key, F.max("_peak").over(earlier).alias("_inherited"))
 
-    so_far = Window.partitionBy(*hour_key).orderBy(moment)
-    joined = match(hourly, inherited.where(F.col("_inherited").isNotNull()), hour_key)
-    return joined.withColumn(value, F.greatest(F.max(value).over(so_far), "_inherited")).drop("_hour", "_inherited")
+def running_max(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str) -> DataFrame:
+    """Replace ``column`` by its group's greatest value so far. ``order`` must have no ties within a group."""
+    blocks = _Blocks(rows, group, order, {column: F.col(column)}, F.max)
+    peak = F.greatest(f"_before.{column}", F.max(column).over(blocks.so_far))
+    return blocks.rows.withColumn(column, peak).select(*rows.columns)
 
 
 def fill_steps(steps: DataFrame, group: Sequence[str], position: str, last: Column) -> DataFrame:

@@ -16,10 +16,11 @@ from cohortflow.plans import (
     lifetime_value,
     loads,
     predictions,
+    steps,
     streams,
 )
 
-_MODULES = (loads, ingest, lifetime_value, advertising, app_events, attribution, audits, streams, predictions)
+_MODULES = (loads, ingest, lifetime_value, advertising, app_events, attribution, audits, streams, predictions, steps)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

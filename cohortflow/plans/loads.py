@@ -12,8 +12,7 @@ from cohortflow.jobs.nightly import nightly
 from cohortflow.jobs.rename_backfill import backfill_campaign_names
 from cohortflow.jobs.run import import_history
 from cohortflow.operators.cohorts import ADSET
-from cohortflow.plans.settings import JDBC_URL, open_run
-from cohortflow.sources.database import Database
+from cohortflow.plans.settings import open_database, open_run
 
 _RESTATED = ("spending", "installs", "revenue")
 
@@ -88,8 +87,6 @@ def export_installs_to_database(spark: SparkSession, data_dir: str) -> DataFrame
 
     The connection is the setting ``spark.cohortflow.jdbcUrl``; a local session may leave it out.
     """
-    run = open_run(spark, data_dir)
-    url = spark.conf.get(JDBC_URL, None)
-    database = Database(url) if url else Database.in_process(spark)
+    run, database = open_run(spark, data_dir), open_database(spark)
     database_export.export_installs(run.read("stored_installs"), database)
     return database_export.read_paid_installs(spark, database, DateRange.months_before(run.as_of, ADSET.history_months))

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cohortflow.config import SAMPLE_STUDIO, Studio
+from cohortflow.config import Studio
 from cohortflow.jobs.run import Run
 from cohortflow.operators.cohorts import Cohorts, Grain
 from cohortflow.session import scratch_path
+from cohortflow.sources.database import Database
 from cohortflow.sources.landing import Landing
 
 AS_OF = "spark.cohortflow.asOf"
@@ -27,10 +28,16 @@ def open_run(spark: SparkSession, data_dir: str) -> Run:
         landing=Landing(spark, data_dir),
         warehouse_path=spark.conf.get(WAREHOUSE, None) or scratch_path(spark, "warehouse"),
         as_of=date.fromisoformat(spark.conf.get(AS_OF, SAMPLE_AS_OF)),
-        studio=Studio.load(spark.conf.get(STUDIO, None) or SAMPLE_STUDIO),
+        studio=Studio.load(spark.conf.get(STUDIO, None)),
     )
 
 
+def open_database(spark: SparkSession) -> Database:
+    """The configured database or, in a local session without one, a new in-process database."""
+    url = spark.conf.get(JDBC_URL, None)
+    return Database(url) if url else Database.in_process(spark)
+
+
 def stored_cohorts(run: Run, grain: Grain) -> Cohorts:
     """The cohorts in the folder's stored tables, before anything is loaded."""
     return Cohorts(run.read("stored_installs"), run.read("stored_revenue"), grain, run.as_of, run.studio)

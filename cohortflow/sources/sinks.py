@@ -20,7 +20,7 @@ from cohortflow.sources.table import Table
 def merge_into(table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
     """Replace the partitions that ``batch`` touches by ``combine(stored, batch)`` and return their names."""
     if not table.partitions:
-        table.overwrite(combine(table.read().limit(0), batch))
+        table.overwrite(combine(table.read(), batch))
         return table.partitions
     with cached(batch):
         touched = table.partitions_of(batch)

@@ -54,6 +54,8 @@ class Table:
         """All rows, or those of some partitions."""
         names = self.partitions if partitions is None else partitions
         paths = [self._folder / folder for name in names for folder in self._contents.get(name, ())]
+        if not paths:
+            return self.spark.range(0).limit(0).to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ import json
 import threading
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,13 +50,14 @@ class Warehouse:
         return self.by_day(name, *FACT_TABLES[name])
 
     def by_day(self, name: str, schema: StructType, column: str) -> Table:
-        day = F.col(column).cast("string")
-        partition = F.when(F.col(column) >= self.daily_from, day).otherwise(F.substring(day, 1, 7))
+        """For tables that are changed a few days at a time; ``column`` is a date or a moment."""
+        day = F.col(column).cast("date")
+        partition = F.when(day >= self.daily_from, day.cast("string")).otherwise(_month_of(column))
         return Table(self.spark, self._folder / name, schema, partition)
 
     def by_month(self, name: str, schema: StructType, column: str) -> Table:
         """For daily summaries, which are too small to be worth a partition per day."""
-        return Table(self.spark, self._folder / name, schema, F.substring(F.col(column).cast("string"), 1, 7))
+        return Table(self.spark, self._folder / name, schema, _month_of(column))
 
     def by_value(self, name: str, schema: StructType, *columns: str) -> Table:
         return Table(self.spark, self._folder / name, schema, F.concat_ws(_SEPARATOR, *columns))
@@ -69,3 +70,7 @@ class Warehouse:
     def by_hash(self, name: str, schema: StructType, *columns: str, buckets: int = 8) -> Table:
         """For tables whose rows change regardless of any date."""
         return Table(self.spark, self._folder / name, schema, F.pmod(F.xxhash64(*columns), buckets).cast("string"))
+
+
+def _month_of(column: str) -> Column:
+    return F.substring(F.col(column).cast("string"), 1, len("yyyy-MM"))

@@ -39,15 +39,22 @@ class Stream:
 
         The checkpoint lies inside the table's folder, so the two can only be moved or reset together.
         """
+        spark = self.rows.sparkSession
+
+        def apply_adaptively(batch: DataFrame, number: int) -> None:
+            # A stateful query's own session has adaptive execution off. A union moves the batch to
+            # the session of its left side, in which the sinks' joins and writes can split hot keys.
+            self.apply_batch(spark.range(0).limit(0).to(batch.schema.toNullable()).union(batch), number)
+
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(apply_adaptively)
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
         # A query copies the session's settings as it starts.
-        settings = self.rows.sparkSession.conf
+        settings = spark.conf
         borrowed = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
         try:
             for name in borrowed:
