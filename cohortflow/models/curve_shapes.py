@@ -65,7 +65,9 @@ def cluster_curves(cohorts: Cohorts, clusters: int = 4, attempts: int = 3) -> Da
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        runs = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster") for seed in range(attempts)]
+        # Only the row solver copes with fewer distinct shapes than clusters.
+        settings = {"k": clusters, "maxIter": 50, "tol": 1e-3, "solver": "row", "predictionCol": "cluster"}
+        runs = [KMeans(seed=seed, **settings) for seed in range(attempts)]
         fitted = run_together(points.sparkSession, *(partial(run.fit, points) for run in runs))
         assigned = min(fitted, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from cohortflow.schemas import INPUT_TABLES
+from cohortflow.sources.files import Folder
 
 TODAY = date(2017, 3, 1)
 
@@ -50,6 +55,38 @@ def land(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     pq.write_table(table, table_folder / f"{len(list(table_folder.iterdir())):04}.parquet")
 
 
+def payload(payload_id: int, feed: str, body: object, **request: object) -> dict:
+    """A landed response; a body that is not text yet is written as JSON."""
+    text = body if body is None or isinstance(body, str) else json.dumps(body)
+    return {"payload_id": payload_id, "feed": feed, "fetched_at": at(f"{TODAY} 05:00"), "body": text, **request}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_commit(table_name: str) -> AbstractContextManager:
+    """Within the block, a change to the named table stops after its data is written but before it takes effect."""
+    publish = Folder.publish
+
+    def publish_or_stop(folder: Folder, draft: str, name: str) -> None:
+        if Path(folder.path).name == table_name:
+            raise Stopped
+        publish(folder, draft, name)
+
+    return mock.patch.object(Folder, "publish", publish_or_stop)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def fetch(rows: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
+
+
 def duck_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per input table that the folder has."""
     connection = duckdb.connect()
