@@ -124,7 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    job("import-history", _import_history).add_argument("--tables", nargs="+", choices=HISTORY_TABLES, default=HISTORY_TABLES)
+    history = job("import-history", _import_history)
+    history.add_argument("--tables", nargs="+", choices=HISTORY_TABLES, default=HISTORY_TABLES)
     job("load", _load).add_argument("--tables", nargs="+", choices=LOADS, default=list(LOADS))
     job("ad-revenue", _ad_revenue)
     job("ltv", _ltv).add_argument("--grains", nargs="+", choices=GRAINS, default=["adset", "country"])

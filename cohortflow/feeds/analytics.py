@@ -14,7 +14,7 @@ from cohortflow.schemas import INSTALLS, REVENUE, record, texts
 
 _SEGMENT_FIELDS = ("country", "channel", "campaign", "adset")
 
-INSTALLS_FEED = Feed("installs", record(**texts("day", *_SEGMENT_FIELDS, "users")), ("day",))
+INSTALLS_FEED = Feed("installs", record(**texts("day", *_SEGMENT_FIELDS, "users")), ("day",), has_amounts=False)
 
 
 def revenue_feed(studio: Studio) -> Feed:

@@ -35,11 +35,13 @@ class Feed:
     name: str
     row: StructType
     date_fields: tuple[str, ...] = ()
+    has_amounts: bool = True
 
     def pages(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads with the body parsed into ``rows``, which is null for an unsound one."""
         field = ROW_FIELDS.get(self.name, DEFAULT_ROW_FIELD)
-        rows = row_array(quote_fractions(F.col("body")), field, self.row)
+        body = quote_fractions(F.col("body")) if self.has_amounts else F.col("body")
+        rows = row_array(body, field, self.row)
         return payloads.where(F.col("feed") == self.name).select(*_REQUEST, rows.alias("rows"))
 
     def dated_rows(self, pages: DataFrame) -> DataFrame:

@@ -17,11 +17,16 @@ from cohortflow.operators.joins import match
 from cohortflow.schemas import MONEY, NOT_APPLICABLE, TEXT, record, texts
 
 # Per-country entries are parsed one by one, so that a malformed entry cannot void its neighbours.
-AD_REVENUE_FEED = Feed("ad_revenue", record(**texts("date", "providerName", "appName"), data=ArrayType(TEXT)), ("date",))
-CAMPAIGN_SPEND_FEED = Feed("campaign_spend", record(**texts("campaign_id", "date"), data=ArrayType(TEXT)), ("date",))
+_ENTRIES = ArrayType(TEXT)
+
+AD_REVENUE_FEED = Feed("ad_revenue", record(**texts("date", "providerName", "appName"), data=_ENTRIES), ("date",))
+CAMPAIGN_SPEND_FEED = Feed("campaign_spend", record(**texts("campaign_id", "date"), data=_ENTRIES), ("date",))
 CAMPAIGN_LIST_FEED = Feed(
-    "campaign_list", record(**texts("campaign_id", "campaign_name", "bundle_id"), target_platform=ArrayType(TEXT))
+    "campaign_list",
+    record(**texts("campaign_id", "campaign_name", "bundle_id"), target_platform=ArrayType(TEXT)),
+    has_amounts=False,
 )
+
 _EARNINGS_ENTRY = record(**texts("countryCode", "impressions", "revenue", "eCPM", "fillRate", "requests"))
 _SPEND_ENTRY = record(**texts("country_code", "expense", "conversions", "impressions", "clicks"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortflow.config import PLATFORMS, Studio
+from cohortflow.functions.numbers import to_ticks
 from cohortflow.functions.text import recode
 from cohortflow.schemas import MONEY
 
@@ -67,20 +68,20 @@ def gross_revenue() -> Column:
     return (F.col("amount_usd") * F.col("occurrences")).try_cast(MONEY)
 
 
-def net_revenue(gross: str, day: str, studio: Studio) -> Column:
-    """What the studio keeps of ``gross`` after promotions and the store's cut.
+def net_ticks(gross: str, day: str, studio: Studio) -> Column:
+    """What the studio keeps of ``gross`` dollars after promotions and the store's cut, in ticks.
 
     The row needs ``app`` and ``amount_usd``. A promotion never applies to an unknown price, and of
     overlapping promotions the first one listed counts.
     """
     discounted = [
         F.when(
-            (F.col("app") == app.name)
-            & F.col(day).between(sale.first_day, sale.last_day)
+            F.col(day).between(sale.first_day, sale.last_day)
+            & (F.col("app") == app.name)
             & (F.col("amount_usd") != sale.exempt_price),
-            F.lit(studio.developer_share * sale.factor),
+            float(studio.developer_share * sale.factor),
         )
         for app in studio.apps
         for sale in app.promotions
     ]
-    return F.col(gross) * F.coalesce(*discounted, F.lit(studio.developer_share))
+    return to_ticks(F.col(gross) * F.coalesce(*discounted, F.lit(float(studio.developer_share))))

@@ -1,4 +1,10 @@
-"""Sums, ratios and rounding. Money stays decimal until it is published."""
+"""Sums, ratios and rounding.
+
+Stored money is decimal. Derived amounts, which are summed a dozen ways per row, are counted in *ticks*
+instead: whole hundred-millionths of a dollar, held in a double. Ticks add up exactly and in any order,
+at about half the cost of decimals, and a sum beyond 90 million dollars merely loses its sixteenth
+digit rather than overflowing.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.schemas import MONEY
 
-# Wide enough for any sum of net revenue, and narrow enough to be summed again without losing digits.
-EXACT = "decimal(28,8)"
+TICKS_PER_DOLLAR = 10**8
 
 
 def as_column(value: Column | str) -> Column:
@@ -26,14 +31,24 @@ def total(value: Column | str) -> Column:
 
 def money_total(value: Column | str) -> Column:
     """:func:`total` in the type of the stored money columns."""
-    return total(value).cast(MONEY)
+    return total(value).cast(MONEY.simpleString())
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient; null where the denominator is 0."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
+
+
+def to_ticks(dollars: Column | str) -> Column:
+    return F.rint(as_column(dollars) * float(TICKS_PER_DOLLAR))
+
+
+def to_dollars(ticks: Column | str) -> Column:
+    return as_column(ticks) / TICKS_PER_DOLLAR
 
 
-def round_money(amount: Column, digits: int) -> Column:
+def to_rounded_dollars(ticks: Column, digits: int) -> Column:
     """Round half away from zero, first to 6 decimals so that floating-point noise cannot break a tie."""
-    return F.round(amount.try_cast("decimal(38,6)"), digits).cast("double")
+    step = TICKS_PER_DOLLAR // 10**digits
+    both_halves = (step + TICKS_PER_DOLLAR // 10**6) / 2
+    return ((ticks + F.signum(ticks) * both_halves) / step).try_cast("bigint") / 10**digits

@@ -21,6 +21,7 @@ from cohortflow.jobs.run import Run
 from cohortflow.operators.merge import with_arrival
 from cohortflow.session import run_together
 from cohortflow.sources import sinks
+from cohortflow.sources.warehouse import FACT_TABLES
 
 
 def load_installs(run: Run) -> None:
@@ -61,7 +62,8 @@ def load_spending(run: Run) -> None:
 
     def load(pages: DataFrame) -> None:
         arrivals = spend_arrivals(run, pages).where(run.window.covers("date"))
-        sinks.upsert_measures(run.warehouse.facts("spending"), arrivals, schemas.SPENDING_KEY, schemas.SPENDING_MEASURES)
+        table = run.warehouse.facts("spending")
+        sinks.upsert_measures(table, arrivals, schemas.SPENDING_KEY, schemas.SPENDING_MEASURES)
 
     undated = social.undated_insights(run.read("ad_insights"), run.studio)
     run_together(
@@ -89,13 +91,8 @@ LOADS = {
     "attribution": load_attribution,
 }
 
-# The date and the measure by which each loaded table is reconciled.
-_CONTROL_COLUMNS = {
-    "spending": ("date", "spend"),
-    "installs": ("install_date", "installs"),
-    "revenue": ("date", "revenue"),
-    "attribution": ("event_date", "revenue_usd"),
-}
+# The measure by which each loaded table is reconciled.
+_CONTROL_MEASURES = {"spending": "spend", "installs": "installs", "revenue": "revenue", "attribution": "revenue_usd"}
 
 
 def daily_load(run: Run, tables: Iterable[str] = tuple(LOADS)) -> None:
@@ -105,11 +102,11 @@ def daily_load(run: Run, tables: Iterable[str] = tuple(LOADS)) -> None:
 
 def control_totals(run: Run) -> DataFrame:
     """Row count and summed measure per loaded table and date, to reconcile with the vendors' dashboards."""
-    figures = [
-        run.warehouse.facts(name)
-        .read()
-        .select(F.lit(name).alias("table_name"), F.col(day).alias("date"), F.col(measure).cast(schemas.MONEY).alias("figure"))
-        for name, (day, measure) in _CONTROL_COLUMNS.items()
-    ]
-    days = reduce(DataFrame.union, figures).groupBy("table_name", "date")
+
+    def figures(name: str) -> DataFrame:
+        day, measure = F.col(FACT_TABLES[name].date_column), F.col(_CONTROL_MEASURES[name]).cast(schemas.MONEY)
+        rows = run.warehouse.facts(name).read()
+        return rows.select(F.lit(name).alias("table_name"), day.alias("date"), measure.alias("figure"))
+
+    days = reduce(DataFrame.union, map(figures, LOADS)).groupBy("table_name", "date")
     return days.agg(F.count("*").alias("row_count"), money_total("figure").alias("total"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import DateRange
 from cohortflow.functions.marketing import PAID
-from cohortflow.schemas import INSTALLS, SEGMENT
+from cohortflow.schemas import INSTALLS, INSTALLS_KEY
 from cohortflow.sources.database import Database
 
 # Without this some databases store text as large objects, which they cannot compare.
@@ -22,7 +22,7 @@ def export_installs(installs: DataFrame, database: Database, table: str = "insta
 def read_paid_installs(spark: SparkSession, database: Database, days: DateRange, table: str = "installs") -> DataFrame:
     """The paid installs of some days, selected by the database."""
     selected = database.read_days(spark, table, "install_date", days).where(F.col("source") == PAID)
-    # A database may ignore case or trailing spaces, so its selection is confirmed byte for byte.
-    exact = selected.where(F.encode("source", "UTF-8") == PAID.encode())
-    # Installs never repeat, so a copy can only stem from a task that was lost just after its commit.
-    return exact.select(*(F.col(name).cast("string") for name in SEGMENT), "install_date", "installs").distinct()
+    # A task that is lost just after its commit inserts its rows twice, so each key is taken once.
+    once = selected.groupBy(*INSTALLS_KEY).agg(F.max("source").alias("source"), F.max("installs").alias("installs"))
+    # A database may ignore case or trailing spaces, so Spark confirms its selection.
+    return once.where(F.col("source") == PAID).select(*INSTALLS.names)

@@ -53,6 +53,10 @@ class Run:
 
 def import_history(run: Run, *names: str) -> None:
     """Start each named table from the landing folder's ``stored_<name>``, unless it has been written before."""
-    tables = {name: run.warehouse.facts(name) for name in names}
-    copies = [partial(table.overwrite, run.read(f"stored_{name}")) for name, table in tables.items() if not table.version]
-    run_together(run.spark, *copies)
+
+    def copy(name: str) -> None:
+        table = run.warehouse.facts(name)
+        if not table.version:
+            table.overwrite(run.read(f"stored_{name}"))
+
+    run_together(run.spark, *(partial(copy, name) for name in names))

@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
-from cohortflow.functions.numbers import ratio, total
+from cohortflow.functions.numbers import ratio, to_dollars, to_ticks, total
 from cohortflow.operators.players import is_new_player, player_age
 from cohortflow.operators.purchases import valid_purchases
 
 FIRST_WEEK = 7
 
 _GROUP = ("app", "channel")
-_MICROS = 1_000_000
 # From this many players of equal value on, their summed weight is drawn at once, as a normal variate.
 _CROWD = 30
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
@@ -50,11 +49,11 @@ def arpu_interval(players: DataFrame, confidence: float = 0.9, replicates: int =
     units = values.select("*", F.posexplode(sizes).alias("unit", "size")).select(
         *_GROUP,
         "size",
-        (F.col("value") * _MICROS).cast("bigint").alias("micros"),
+        to_ticks("value").alias("ticks"),
         F.xxhash64(*_GROUP, "value", "unit").alias("seed"),
     )
 
-    # Replicate 0 is the sample itself. Whole millionths of a dollar add up the same in any order.
+    # Replicate 0 is the sample itself.
     is_sample = F.col("replicate") == 0
     drawn = (
         units.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
@@ -63,8 +62,8 @@ def arpu_interval(players: DataFrame, confidence: float = 0.9, replicates: int =
     )
     means = drawn.groupBy(*_GROUP, "replicate").agg(
         F.sum("size").alias("players"),
-        total(F.when(F.col("micros") > 0, F.col("size"))).alias("payers"),
-        (ratio(F.sum(F.col("micros") * F.col("weight")), F.sum("weight")) / _MICROS).alias("mean"),
+        total(F.when(F.col("ticks") > 0, F.col("size"))).alias("payers"),
+        ratio(to_dollars(F.sum(F.col("ticks") * F.col("weight"))), F.sum("weight")).alias("mean"),
     )
     resampled, tail = F.when(~is_sample, F.col("mean")), (1 - confidence) / 2
     return means.groupBy(*_GROUP, "players", "payers").agg(

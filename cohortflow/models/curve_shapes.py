@@ -1,7 +1,5 @@
 """The shape of cohorts' revenue curves: a power-law fit of each, and clusters of similar ones."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -9,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.numbers import ratio, total
-from cohortflow.models.solvers import fit_power_curves
+from cohortflow.functions.numbers import ratio, to_dollars, total
+from cohortflow.models.task_fits import fit_power_curves
 from cohortflow.operators.cohorts import Cohorts, cohort_totals, horizon_column, ledger, observed_horizons
-from cohortflow.session import checkpoint, run_together
+from cohortflow.session import checkpoint
 
 SHAPE_HORIZONS = (1, 2, 3, 7, 14, 30)
 SHAPE_END = 45
@@ -38,7 +36,7 @@ def power_curves(cohorts: Cohorts) -> DataFrame:
         total("installs").alias("installs"), total("revenue").alias("revenue")
     )
     # The list has at most one entry per young age.
-    steps = F.collect_list(F.struct("install_age", F.col("revenue").cast("double").alias("revenue"))).alias("steps")
+    steps = F.collect_list(F.struct("install_age", to_dollars("revenue").alias("revenue"))).alias("steps")
     earners = cohort_totals(by_age, cohorts.grain, steps, total("revenue").alias("earned")).where("earned > 0")
     level = ratio("fit.level", "installs")
     return earners.withColumn("fit", fit("steps.install_age", "steps.revenue")).select(
@@ -50,8 +48,8 @@ def power_curves(cohorts: Cohorts) -> DataFrame:
     )
 
 
-def cluster_curves(cohorts: Cohorts, clusters: int = 4, attempts: int = 3) -> DataFrame:
-    """Group cohorts by how early they earn their first 45 days' revenue, using the best of several k-means runs.
+def cluster_curves(cohorts: Cohorts, clusters: int = 4, seed: int = 0) -> DataFrame:
+    """Group cohorts by how early they earn their first 45 days' revenue, using k-means.
 
     ``distance`` is the squared distance of a cohort's shape from the mean shape of its cluster.
     """
@@ -66,14 +64,13 @@ def cluster_curves(cohorts: Cohorts, clusters: int = 4, attempts: int = 3) -> Da
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         # Only the row solver copes with fewer distinct shapes than clusters.
-        settings = {"k": clusters, "maxIter": 50, "tol": 1e-3, "solver": "row", "predictionCol": "cluster"}
-        runs = [KMeans(seed=seed, **settings) for seed in range(attempts)]
-        fitted = run_together(points.sparkSession, *(partial(run.fit, points) for run in runs))
-        assigned = min(fitted, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)
+        learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row", predictionCol="cluster")
+        assigned = learner.fit(points).transform(points)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[slot]) for slot in range(len(SHAPE_HORIZONS))))
     centres = assigned.groupBy("cluster").agg(mean_shape.alias("centre"))
     distance = sum(F.pow(F.col("shape")[slot] - F.col("centre")[slot], 2) for slot in range(len(SHAPE_HORIZONS)))
+    # One row per cluster.
     return assigned.join(F.broadcast(centres), "cluster").select(
-        *cohorts.keys, "d7_share", "cluster", distance.alias("distance")
+        *cohorts.keys, "d7_share", "cluster", F.round(distance, 12).alias("distance")
     )

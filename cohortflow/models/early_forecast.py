@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.numbers import EXACT, or_zero, ratio, total
+from cohortflow.functions.numbers import or_zero, ratio, to_dollars, to_ticks, total
 from cohortflow.operators.cohorts import Cohorts, observed_horizons
 from cohortflow.operators.joins import match
 from cohortflow.session import materialize
@@ -28,7 +28,8 @@ def predict_d90(cohorts: Cohorts, train_before: date) -> DataFrame:
     """The forecast and the shortcut, ``baseline_d90``, for the week-old cohorts installed from ``train_before`` on."""
     known = materialize(observed_horizons(cohorts, (7, 90)).where(F.isnotnull("d7_rev")), "first-weeks")
     is_training = (F.col("install_date") < train_before) & F.isnotnull("d90_rev")
-    sums = [total(F.col(name).cast(EXACT)).cast("double").alias(f"all_{name}") for name in ("installs", "d7_rev", "d90_rev")]
+    sums = [total("installs").alias("all_installs")]
+    sums += [to_dollars(total(to_ticks(name))).alias(f"all_{name}") for name in ("d7_rev", "d90_rev")]
     installs, by_day_7, by_day_90 = known.where(is_training).agg(*sums).first()
     growth = by_day_90 / by_day_7 if by_day_7 else None
     share_after_day_7 = 1 - by_day_7 / by_day_90 if by_day_90 else 0.0

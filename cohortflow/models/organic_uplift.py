@@ -13,25 +13,29 @@ The result is an association, not an experiment. Trust it only as far as ``holdo
 from datetime import date
 from itertools import product
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortflow.config import Studio
 from cohortflow.functions.marketing import ORGANIC, network_name
 from cohortflow.functions.numbers import ratio, total
-from cohortflow.models.solvers import fit_with_positive_effects
+from cohortflow.models.task_fits import fit_uplift
 from cohortflow.operators.joins import match
+from cohortflow.schemas import DOUBLE, INT, TEXT, record, texts
 
 CARRY_OVERS = (0.0, 0.4, 0.7, 0.9)
 HALF_SATURATIONS = (0.5, 2.0, 8.0)
 POOLED_NETWORKS = "(other)"
 
 _MARKET = ["app", "platform"]
-_FIT = (
-    "app string, platform string, carry_over double, half_saturation double, days int, organic_installs bigint, "
-    "holdout_r2 double, baseline_r2 double, networks array<struct<network string, spend double, uplift_installs double>>"
+_CANDIDATE = [*_MARKET, "carry_over", "half_saturation"]
+_FIT = record(
+    **texts(*_MARKET),
+    **dict.fromkeys(("carry_over", "half_saturation", "organic_installs", "holdout_r2", "baseline_r2"), DOUBLE),
+    days=INT,
+    networks=ArrayType(record(network=TEXT, spend=DOUBLE, uplift_installs=DOUBLE)),
 )
 
 
@@ -46,37 +50,15 @@ def organic_uplift(
     """
 
     def fit(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        organic = series[series["network"].isna()].set_index("day")["amount"]
-        days = np.arange(organic.index.min(), organic.index.max() + 1) if len(organic) else np.arange(0)
-        spend = series.dropna().pivot(index="day", columns="network", values="amount").reindex(days).fillna(0)
-        spend = spend.clip(lower=0).loc[:, (spend > 0).any()]
-        outcome = organic.reindex(days).fillna(0).to_numpy()
-        held_out = days // 7 % 4 == 0
-        if len(days) < min_days or spend.empty or not outcome[held_out].var():
-            return pd.DataFrame()
-
-        carry_over, half_saturation = key[-2:]
-        lingering = spend.ewm(alpha=1 - carry_over, adjust=False).mean()
-        pressure = (lingering / (lingering + half_saturation * spend[spend > 0].mean())).to_numpy()
-        trend, year = np.linspace(-1, 1, len(days)), 2 * np.pi * days / 365.25
-        baseline = np.column_stack([np.eye(7)[days % 7], trend, trend**2, np.sin(year), np.cos(year)])
-
-        def holdout_r2(causes: np.ndarray) -> float:
-            weights, effects = fit_with_positive_effects(baseline[~held_out], causes[~held_out], outcome[~held_out])
-            errors = (outcome - baseline @ weights - causes @ effects)[held_out]
-            return 1 - (errors**2).mean() / outcome[held_out].var()
-
-        _, effects = fit_with_positive_effects(baseline, pressure, outcome)
-        networks = list(zip(spend.columns, spend.sum(), effects * pressure.sum(axis=0)))
-        scores = holdout_r2(pressure), holdout_r2(pressure[:, :0])
-        return pd.DataFrame([(*key, len(days), int(outcome.sum()), *scores, networks)])
+        fitted = fit_uplift(series, *key[-2:], min_days)
+        return pd.DataFrame([dict(zip(_CANDIDATE, key)) | fitted] if fitted else [])
 
     settings = [
         F.struct(F.lit(carry_over).alias("carry_over"), F.lit(half_saturation).alias("half_saturation"))
         for carry_over, half_saturation in product(CARRY_OVERS, HALF_SATURATIONS)
     ]
-    candidates = _daily_series(installs, spending, as_of, studio, named_networks).select("*", F.inline(F.array(*settings)))
-    fits = candidates.groupBy(*_MARKET, "carry_over", "half_saturation").applyInPandas(fit, _FIT)
+    series = _daily_series(installs, _network_spend(spending, studio, named_networks), as_of)
+    fits = series.select("*", F.inline(F.array(*settings))).groupBy(*_CANDIDATE).applyInPandas(fit, _FIT)
 
     merit = F.struct(F.round("holdout_r2", 9), -F.col("carry_over"), "half_saturation")
     best = fits.groupBy(*_MARKET).agg(F.max_by(F.struct("*"), merit).alias("fit")).select("fit.*")
@@ -95,21 +77,23 @@ def organic_uplift(
     )
 
 
-def _daily_series(installs: DataFrame, spending: DataFrame, as_of: date, studio: Studio, named_networks: int) -> DataFrame:
-    """Per finished day, each network's spend and, under a null network, the organic installs."""
+def _network_spend(spending: DataFrame, studio: Studio, named_networks: int) -> DataFrame:
+    """The daily ``amount`` spent with each market's largest networks, and with all its others together."""
     network = F.coalesce(network_name(F.col("acquire_source"), studio), F.lit(POOLED_NETWORKS)).alias("network")
-    paid = spending.dropna(subset=_MARKET).where(F.col("date") < as_of)
-    spend = paid.groupBy(*_MARKET, network, "date").agg(total("spend").alias("amount"))
+    spend = spending.dropna(subset=_MARKET).groupBy(*_MARKET, network, "date").agg(total("spend").alias("amount"))
 
     by_size = Window.partitionBy(*_MARKET).orderBy(F.desc("amount"), "network")
     sizes = spend.groupBy(*_MARKET, "network").agg(F.sum("amount").alias("amount"))
     named = sizes.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= named_networks)
-    pooled = match(spend, named.drop("amount"), [*_MARKET, "network"]).withColumn(
-        "network", F.when(F.isnull("place"), POOLED_NETWORKS).otherwise(F.col("network"))
-    )
+    placed = match(spend, named.drop("amount"), [*_MARKET, "network"])
+    return placed.withColumn("network", F.when(F.isnull("place"), POOLED_NETWORKS).otherwise(F.col("network")))
 
-    organic = installs.where((F.col("source") == ORGANIC) & (F.col("install_date") < as_of)).select(
+
+def _daily_series(installs: DataFrame, spend: DataFrame, as_of: date) -> DataFrame:
+    """Per finished day, each network's spend and, under a null network, the organic installs."""
+    organic = installs.where(F.col("source") == ORGANIC).select(
         *_MARKET, F.col("install_date").alias("date"), F.col("installs").alias("amount")
     )
-    days = pooled.unionByName(organic, allowMissingColumns=True).groupBy(*_MARKET, "network", F.unix_date("date").alias("day"))
+    both = spend.unionByName(organic, allowMissingColumns=True).where(F.col("date") < as_of)
+    days = both.groupBy(*_MARKET, "network", F.unix_date("date").alias("day"))
     return days.agg(total("amount").cast("double").alias("amount"))

@@ -89,10 +89,13 @@ def invalid_purchase_scores(records: DataFrame, train_before: date) -> DataFrame
     inputs = [*_PURCHASE_TRAITS, "price_point", "price_level"]
     encoder = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**16)
     training = purchases.where("is_training AND invalid IS NOT NULL")
-    return _score(training, purchases.where("NOT is_training"), "invalid", encoder, inputs).select("log_id", "invalid", "score")
+    scored = _score(training, purchases.where("NOT is_training"), "invalid", encoder, inputs)
+    return scored.select("log_id", "invalid", "score")
 
 
-def _score(training: DataFrame, rows: DataFrame, outcome: str, encoder: Transformer, inputs: Sequence[str]) -> DataFrame:
+def _score(
+    training: DataFrame, rows: DataFrame, outcome: str, encoder: Transformer, inputs: Sequence[str]
+) -> DataFrame:
     """Add to ``rows`` the ``score`` of a model of the boolean ``outcome``, fitted to ``training``."""
     cases, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, cases):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.numbers import ratio
 from cohortflow.operators.joins import match
 from cohortflow.operators.spend import acquisition_spend, spend_and_installs
-from cohortflow.session import materialize
+from cohortflow.session import checkpoint
 
 # Outside this range a fitted elasticity does not describe diminishing returns well enough to plan with.
 PLAUSIBLE_ELASTICITY = (0.05, 0.95)
@@ -43,7 +43,9 @@ def allocate_budget(curves: DataFrame) -> DataFrame:
     spend falls as that common gain rises. So one number per app is searched for, by summing the
     campaigns' spend at a ladder of candidates; an app's campaigns never have to meet in one task.
     """
-    campaigns = materialize(curves.where(F.col("elasticity").between(*PLAUSIBLE_ELASTICITY)), "campaigns")
+    plausible = curves.where(F.col("elasticity").between(*PLAUSIBLE_ELASTICITY))
+    # The ladder multiplies the work per row, so even few campaigns are spread over all cores.
+    campaigns = checkpoint(plausible.repartition(curves.sparkSession.sparkContext.defaultParallelism, "campaign_id"))
     least, most = (F.col("mean_spend") * limit for limit in SPEND_LIMITS)
     elasticity = F.col("elasticity")
     gain_at_one_dollar = F.log(elasticity) + F.col("intercept")
@@ -72,7 +74,8 @@ def allocate_budget(curves: DataFrame) -> DataFrame:
 def _narrow(search: DataFrame, campaigns: DataFrame, overspend: Column) -> DataFrame:
     """Shrink each app's range to the highest step of it at which the whole budget is still spent."""
     steps = search.select("app", "floor", (F.col("width") / _SEARCH_STEPS).alias("width"))
-    ladder = match(campaigns, steps, ["app"]).withColumn("rung", F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_STEPS - 1))))
+    rungs = F.sequence(F.lit(0), F.lit(_SEARCH_STEPS - 1))
+    ladder = match(campaigns, steps, ["app"]).withColumn("rung", F.explode(rungs))
     candidates = ladder.withColumn("log_gain", F.col("floor") + F.col("rung") * F.col("width"))
     balances = candidates.groupBy("app", "width", "rung", "log_gain").agg(
         F.sum(overspend).alias("overspend"), F.count("*").alias("campaigns")

@@ -1,4 +1,4 @@
-"""The two small numerical steps that run in NumPy inside tasks.
+"""The two small fits that run in NumPy inside tasks, on curves that Spark has already aggregated.
 
 This module imports nothing from the package and is shipped with the tasks by value, so executors
 need only NumPy, pandas and Arrow.
@@ -7,6 +7,7 @@ need only NumPy, pandas and Arrow.
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +37,42 @@ def fit_power_curves(curves: np.ndarray, grid_size: int = 257) -> dict[str, np.n
     return {"level": level, "exponent": exponent, "explained": level * overlap / (curves**2).sum(axis=1)}
 
 
-def fit_with_positive_effects(
+def fit_uplift(series: pd.DataFrame, carry_over: float, half_saturation: float, min_days: int) -> dict | None:
+    """Fit daily organic installs to a baseline plus each network's lingering, saturating spend.
+
+    ``series`` holds an ``amount`` per ``day`` and ``network``, with the organic installs under a null
+    network. Every fourth week is held out for the scores. None means there is too little to fit.
+    """
+    organic = series[series["network"].isna()].set_index("day")["amount"]
+    days = np.arange(organic.index.min(), organic.index.max() + 1) if len(organic) else np.arange(0)
+    spend = series.dropna().pivot(index="day", columns="network", values="amount").reindex(days).fillna(0)
+    spend = spend.clip(lower=0).loc[:, (spend > 0).any()]
+    outcome = organic.reindex(days).fillna(0).to_numpy()
+    held_out = days // 7 % 4 == 0
+    if len(days) < min_days or spend.empty or not outcome[held_out].var():
+        return None
+
+    lingering = spend.ewm(alpha=1 - carry_over, adjust=False).mean()
+    pressure = (lingering / (lingering + half_saturation * spend[spend > 0].mean())).to_numpy()
+    trend, year = np.linspace(-1, 1, len(days)), 2 * np.pi * days / 365.25
+    baseline = np.column_stack([np.eye(7)[days % 7], trend, trend**2, np.sin(year), np.cos(year)])
+
+    def holdout_r2(causes: np.ndarray) -> float:
+        weights, effects = _fit_with_positive_effects(baseline[~held_out], causes[~held_out], outcome[~held_out])
+        errors = (outcome - baseline @ weights - causes @ effects)[held_out]
+        return 1 - (errors**2).mean() / outcome[held_out].var()
+
+    _, effects = _fit_with_positive_effects(baseline, pressure, outcome)
+    return {
+        "days": len(days),
+        "organic_installs": outcome.sum(),
+        "holdout_r2": holdout_r2(pressure),
+        "baseline_r2": holdout_r2(pressure[:, :0]),
+        "networks": list(zip(spend.columns, spend.sum(), effects * pressure.sum(axis=0))),
+    }
+
+
+def _fit_with_positive_effects(
     controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, shrinkage: float = 0.05, sweeps: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """Least-squares weights of ``controls``, which are free, and of ``causes``, which cannot be negative.

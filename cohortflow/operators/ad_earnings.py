@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
@@ -72,11 +72,12 @@ def ad_source_yield(ad_revenue: DataFrame) -> DataFrame:
     is_measured = (F.col("requests") > 0) & F.col("impressions").isNotNull()
     filled, requested = (F.sum(F.when(is_measured, F.col(name))) for name in ("impressions", "requests"))
     revenue, impressions = money_total("total_revenue"), total("impressions")
-    weeks = ad_revenue.groupBy(F.trunc("date", "week").alias("week"), "app_name", "ad_source").agg(
+    weekly, market = ad_revenue.withColumn("week", F.trunc("date", "week")), ["week", "app_name"]
+    sources = weekly.groupBy(*market, "ad_source").agg(
         revenue.alias("revenue"),
         impressions.alias("impressions"),
         ratio(1000 * revenue, impressions).alias("ecpm"),
         ratio(100 * filled, requested).alias("fill_rate"),
     )
-    all_sources = F.sum("revenue").over(Window.partitionBy("week", "app_name"))
-    return weeks.withColumn("revenue_share", ratio("revenue", all_sources))
+    compared = match(sources, weekly.groupBy(*market).agg(revenue.alias("all_sources")), market)
+    return compared.withColumn("revenue_share", ratio("revenue", "all_sources")).drop("all_sources")

@@ -19,14 +19,14 @@ from cohortflow.operators.cohorts import on_each
 
 
 def _population(rows: DataFrame, dates: Sequence[date], model: LtvModel) -> DataFrame:
-    installed = DateRange(min(dates) - timedelta(model.benchmark_oldest), max(dates) - timedelta(model.benchmark_youngest))
+    youngest, oldest = model.benchmark_youngest, model.benchmark_oldest
+    installed = DateRange(min(dates) - timedelta(oldest), max(dates) - timedelta(youngest))
     pooled = rows.where(
         installed.covers("install_date")
         & (F.col("platform") == model.benchmark_platform)
         & F.lower("country").isin(*model.benchmark_countries)
     )
-    cohort_age = F.datediff("as_of", "install_date")
-    return on_each(pooled, dates).where(cohort_age.between(model.benchmark_youngest, model.benchmark_oldest))
+    return on_each(pooled, dates).where(F.datediff("as_of", "install_date").between(youngest, oldest))
 
 
 def revenue_by_age(revenue: DataFrame, dates: Sequence[date], studio: Studio) -> DataFrame:

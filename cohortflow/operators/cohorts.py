@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
-from cohortflow.functions.marketing import ORGANIC, PAID, net_revenue
-from cohortflow.functions.numbers import ratio, total
+from cohortflow.functions.marketing import ORGANIC, PAID, net_ticks
+from cohortflow.functions.numbers import ratio, to_dollars, total
 from cohortflow.operators.joins import match
 from cohortflow.operators.ordered import fill_steps
 
@@ -112,9 +112,9 @@ def cohort_sizes(cohorts: Cohorts) -> DataFrame:
 
 def daily_revenue(cohorts: Cohorts) -> DataFrame:
     """Net revenue per cohort key and purchase date, with the players' age on that date."""
-    net = F.sum(net_revenue("revenue", "date", cohorts.studio))
+    net = F.sum(net_ticks("revenue", "date", cohorts.studio))
     days = cohort_rows(cohorts.revenue, cohorts).groupBy(*cohorts.keys, "date")
-    return days.agg(F.datediff("date", "install_date").alias("install_age"), net.cast("double").alias("revenue"))
+    return days.agg(F.datediff("date", "install_date").alias("install_age"), to_dollars(net).alias("revenue"))
 
 
 def sizes_with_daily_revenue(cohorts: Cohorts) -> DataFrame:
@@ -128,7 +128,7 @@ def on_each(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def ledger(cohorts: Cohorts, earlier: Sequence[date] = ()) -> DataFrame:
-    """The cohorts' ``installs`` and exact net ``revenue`` by ``install_age``, with ``as_of`` and ``cohort_age``.
+    """The cohorts' ``installs`` and net ``revenue`` in ticks by ``install_age``, with ``as_of`` and ``cohort_age``.
 
     Installs, and revenue dated before the install, stand at age 0. Revenue dated after the as-of
     date is left out. With ``earlier`` dates the tables are still read once, and the ledger repeats
@@ -137,7 +137,7 @@ def ledger(cohorts: Cohorts, earlier: Sequence[date] = ()) -> DataFrame:
     keys, age = cohorts.keys, F.greatest(F.datediff("date", "install_date"), F.lit(0))
     sizes = cohort_rows(cohorts.installs, cohorts, earlier).select(*keys, F.lit(0).alias("install_age"), "installs")
     earnings = cohort_rows(cohorts.revenue.where(F.col("date") <= cohorts.as_of), cohorts, earlier).select(
-        *keys, age.alias("install_age"), net_revenue("revenue", "date", cohorts.studio).alias("revenue")
+        *keys, age.alias("install_age"), net_ticks("revenue", "date", cohorts.studio).alias("revenue")
     )
     entries = sizes.unionByName(earnings, allowMissingColumns=True)
     cohort_age = F.datediff("as_of", "install_date")
@@ -170,10 +170,10 @@ def observed_horizons(cohorts: Cohorts, horizons: Sequence[int] | None = None) -
     """What each cohort has earned in all and by each horizon; null for horizons it has not reached."""
     columns = {horizon: horizon_column(horizon) for horizon in horizons or cohorts.studio.ltv.horizons}
     earned = (
-        F.when(F.col("cohort_age") >= horizon, revenue_through(horizon)).cast("double").alias(name)
+        F.when(F.col("cohort_age") >= horizon, to_dollars(revenue_through(horizon))).alias(name)
         for horizon, name in columns.items()
     )
-    in_all = total("revenue").cast("double").alias("total_revenue")
+    in_all = to_dollars(total("revenue")).alias("total_revenue")
     totals = cohort_totals(ledger(cohorts), cohorts.grain, in_all, *earned)
     return totals.select(*cohorts.keys, "installs", "cohort_age", "total_revenue", *columns.values())
 
@@ -187,7 +187,7 @@ def cumulative_arpu(cohorts: Cohorts) -> DataFrame:
     so_far = cohort.orderBy("install_age").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.withColumns({"installs": F.sum("installs").over(cohort), "revenue": F.sum("revenue").over(so_far)})
     steps = running.where(F.col("installs") >= cohorts.grain.min_installs).withColumns(
-        {"cum_revenue": F.col("revenue").cast("double"), "arpu": ratio("revenue", "installs")}
+        {"cum_revenue": to_dollars("revenue"), "arpu": ratio(to_dollars("revenue"), "installs")}
     )
     curves = fill_steps(steps, keys, "install_age", last=F.col("cohort_age"))
     return curves.select(*keys, "install_age", "installs", "cum_revenue", "arpu")

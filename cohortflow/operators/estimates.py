@@ -54,6 +54,11 @@ def cpi_quantiles(spending: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    """Shares a table-wide sketch among many tasks, so that none has to merge those of all input splits."""
+    return F.spark_partition_id() % 256
+
+
 def top_sub_sites(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Every site with at least ``share`` of the attributed install rows, and none with under half of that.
 
@@ -62,25 +67,24 @@ def top_sub_sites(log: DataFrame, share: float = 0.01) -> DataFrame:
     """
     site = ["publisher_name", "publisher_sub_site_id"]
     installs = log.where(F.col("record_type") == INSTALL_RECORD).dropna(subset=site)
-    leaders = F.call_function(
-        "approx_top_k", F.to_json(F.array(*site)), F.lit(round(2 / share)), F.lit(round(20 / share))
+    tracked, most_leaders = round(20 / share), round(2 / share)
+    parts = installs.withColumn("site", F.to_json(F.array(*site))).groupBy(_merge_group()).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(site, {tracked})").alias("sketch")
     )
-    counted = installs.agg(F.count("*").alias("total_rows"), leaders.alias("leaders"))
-    large = counted.select("total_rows", F.inline("leaders")).where(F.col("count") >= 0.75 * share * F.col("total_rows"))
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_leaders})")
+    counted = parts.agg(F.sum("rows").alias("total_rows"), leaders.alias("leaders"))
+    is_large = F.col("count") >= 0.75 * share * F.col("total_rows")
+    large = counted.select("total_rows", F.inline("leaders")).where(is_large)
     pair = F.from_json("item", "array<string>")
     return large.select(
         pair[0].alias("ad_network"), pair[1].alias("sub_site_id"), F.col("count").alias("install_rows"), "total_rows"
     )
 
 
-def network_overlap(log: DataFrame, networks: Sequence[str], merge_width: int = 64) -> DataFrame:
-    """For each pair of networks, the devices that either claims and those that both claim.
-
-    Each network's sketch is built in ``merge_width`` parts, so that no single task has to merge the
-    partial sketches of every input split.
-    """
+def network_overlap(log: DataFrame, networks: Sequence[str]) -> DataFrame:
+    """For each pair of networks, the devices that either claims and those that both claim."""
     installs = log.where((F.col("record_type") == INSTALL_RECORD) & F.col("publisher_name").isin(*networks))
-    parts = installs.groupBy("publisher_name", F.spark_partition_id() % merge_width).agg(
+    parts = installs.groupBy("publisher_name", _merge_group()).agg(
         F.theta_sketch_agg(device_id(*ADVERTISING_IDS), SKETCH_BITS).alias("sketch")
     )
     devices = {

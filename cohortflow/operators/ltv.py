@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import LtvModel
 from cohortflow.functions.log_fit import LogCurve, LogFit
-from cohortflow.functions.numbers import ratio, round_money, total
+from cohortflow.functions.numbers import ratio, to_dollars, to_rounded_dollars, total
 from cohortflow.operators.benchmark import benchmark_curve
 from cohortflow.operators.cohorts import Cohorts, Grain, cohort_totals, horizon_column, ledger, revenue_through
 
 IN_APP_PURCHASES = "IAP"
 YOUNG = "young"
 MATURE = "mature"
+HORIZON_DECIMALS = 3
 
 
 def value_columns(model: LtvModel) -> list[str]:
@@ -63,7 +64,7 @@ def ltv_snapshots(cohorts: Cohorts, earlier: Sequence[date] = (), benchmark: Dat
         "installs",
         "cohort_age",
         F.when(age < model.mature_age, YOUNG).otherwise(MATURE).alias("model"),
-        F.col("total_revenue").cast("double"),
+        to_dollars("total_revenue").alias("total_revenue"),
         *_horizon_values(model),
     )
 
@@ -77,8 +78,8 @@ def log_curve_coefficients(cohorts: Cohorts) -> DataFrame:
     return _fitted_totals(mature, cohorts.grain, model, (cohorts.as_of - first_install).days).select(
         *cohorts.keys,
         curve.points.alias("points"),
-        F.round(ratio(curve.slope, "installs"), 6).alias("slope"),
-        ratio(curve.intercept, "installs").alias("intercept"),
+        F.round(ratio(to_dollars(curve.slope), "installs"), 6).alias("slope"),
+        ratio(to_dollars(curve.intercept), "installs").alias("intercept"),
     )
 
 
@@ -87,9 +88,8 @@ def _fitted_totals(entries: DataFrame, grain: Grain, model: LtvModel, oldest: in
     fit = LogFit(oldest, model.weight_exponent)
     last_age = F.when(F.col("cohort_age").between(model.mature_age, oldest), F.col("cohort_age"))
     wv, wuv = fit.step_terms(F.col("install_age"), F.col("revenue"), last_age)
-    totals = cohort_totals(
-        entries, grain, total("revenue").alias("total_revenue"), total(wv).alias("wv"), total(wuv).alias("wuv"), *figures
-    )
+    sums = total("revenue").alias("total_revenue"), total(wv).alias("wv"), total(wuv).alias("wuv")
+    totals = cohort_totals(entries, grain, *sums, *figures)
     curve = fit.solve(F.col("wv"), F.col("wuv"), F.col("total_revenue"), last_age)
     return totals.withColumns({"fit_slope": curve.slope, "fit_end": curve.end})
 
@@ -129,5 +129,6 @@ def _horizon_values(model: LtvModel) -> list[Column]:
         projected = base * growth[horizon]
         if horizon > model.mature_age:
             projected = F.when(is_young, projected).otherwise(curve.at(F.lit(horizon)))
-        values.append(F.when(age >= horizon, round_money(F.col(name), 3)).otherwise(round_money(projected, 3)).alias(name))
+        ticks = F.when(age >= horizon, F.col(name)).otherwise(projected)
+        values.append(to_rounded_dollars(ticks, HORIZON_DECIMALS).alias(name))
     return values

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
-from cohortflow.functions.marketing import net_revenue
-from cohortflow.functions.numbers import EXACT, ratio, total
+from cohortflow.functions.marketing import net_ticks
+from cohortflow.functions.numbers import ratio, to_dollars, to_ticks, total
 from cohortflow.operators.cohorts import Cohorts, Grain, all_cohort_sizes, horizon_column, in_scope, with_buckets
 from cohortflow.operators.joins import match
 from cohortflow.operators.ltv import ltv_snapshots
@@ -26,7 +26,7 @@ def backtest(cohorts: Cohorts, projected_on: date) -> DataFrame:
     points = snapshots.select("as_of", *cohorts.keys, "model", F.inline(F.array(*values)))
 
     due = F.date_add("install_date", "horizon")
-    was_projected, value = F.col("as_of") == projected_on, F.col("value").cast(EXACT)
+    was_projected, value = F.col("as_of") == projected_on, to_ticks("value")
     cases = (
         points.where((due > projected_on) & (due <= cohorts.as_of))
         .groupBy(*cohorts.keys, "horizon")
@@ -38,7 +38,7 @@ def backtest(cohorts: Cohorts, projected_on: date) -> DataFrame:
         .where(F.col("projected").isNotNull())
         .withColumn("abs_error", F.abs(F.col("projected") - F.col("actual")))
     )
-    sums = (F.sum(name).cast("double").alias(name) for name in ("projected", "actual", "abs_error"))
+    sums = (to_dollars(F.sum(name)).alias(name) for name in ("projected", "actual", "abs_error"))
     scores = cases.groupBy("app", "model", "horizon").agg(F.count("*").alias("cohorts"), *sums)
     return scores.withColumn("wape", ratio("abs_error", "actual"))
 
@@ -54,7 +54,7 @@ def revenue_coverage(cohorts: Cohorts) -> DataFrame:
     excluded = F.when(~in_scope(cohorts), "out_of_scope").when(F.col("date") > cohorts.as_of, "future")
     keyed = with_buckets(cohorts.revenue.withColumn("excluded", excluded), cohorts)
     per_cohort = keyed.groupBy(*cohorts.keys, "excluded").agg(
-        F.count("*").alias("row_count"), total(net_revenue("revenue", "date", cohorts.studio)).alias("net")
+        F.count("*").alias("row_count"), total(net_ticks("revenue", "date", cohorts.studio)).alias("net")
     )
     size = F.col("installs")
     by_size = F.when(size.isNull(), "no_cohort").when(size < cohorts.grain.min_installs, "small_cohort")
@@ -62,7 +62,7 @@ def revenue_coverage(cohorts: Cohorts) -> DataFrame:
     return (
         match(per_cohort, all_cohort_sizes(cohorts), cohorts.keys)
         .groupBy("app", "platform", status.alias("status"))
-        .agg(F.sum("row_count").alias("row_count"), F.sum("net").cast("double").alias("net_revenue"))
+        .agg(F.sum("row_count").alias("row_count"), to_dollars(F.sum("net")).alias("net_revenue"))
     )
 
 
@@ -77,7 +77,7 @@ def monthly_triangle(installs: DataFrame, revenue: DataFrame, as_of: date, studi
     earnings = by_install_month(revenue.where(F.col("date") <= as_of)).select(
         *keys,
         F.greatest(_months_since_install(F.col("date")), F.lit(0)).alias("months_since"),
-        net_revenue("revenue", "date", studio).alias("net"),
+        net_ticks("revenue", "date", studio).alias("net"),
     )
     months = sizes.unionByName(earnings, allowMissingColumns=True).groupBy(*keys, "months_since")
     cohort = Window.partitionBy(*keys)
@@ -89,8 +89,8 @@ def monthly_triangle(installs: DataFrame, revenue: DataFrame, as_of: date, studi
         *keys,
         "months_since",
         "installs",
-        F.when(F.col("is_step"), F.col("net")).otherwise(0).cast("double").alias("net_revenue"),
-        ratio("so_far", "installs").alias("cum_arpu"),
+        F.when(F.col("is_step"), to_dollars("net")).otherwise(0.0).alias("net_revenue"),
+        ratio(to_dollars("so_far"), "installs").alias("cum_arpu"),
     )
 
 

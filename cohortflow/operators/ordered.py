@@ -33,7 +33,8 @@ class _Blocks:
 
         # Only a block's first and last group can be cut, so both broadcasts have at most two rows per block.
         ends = blocks.groupBy("_block").agg(F.min(member).alias("_first"), F.max(member).alias("_last"))
-        at_an_end = blocks.join(F.broadcast(ends), "_block").where((member == F.col("_first")) | (member == F.col("_last")))
+        is_first_or_last = (member == F.col("_first")) | (member == F.col("_last"))
+        at_an_end = blocks.join(F.broadcast(ends), "_block").where(is_first_or_last)
         pieces = at_an_end.groupBy(*key).agg(*(aggregate(value).alias(name) for name, value in values.items()))
 
         all_pieces = Window.partitionBy(*group)

@@ -35,8 +35,8 @@ def player_age() -> Column:
 
 def count_new_users(events: DataFrame) -> DataFrame:
     """Distinct new players per day and acquisition segment."""
-    segments = events.where(is_new_player()).groupBy("app", "platform", "day", "country", "channel", "campaign", "adset")
-    return segments.agg(F.count_distinct("user_id").alias("users"))
+    keys = ("app", "platform", "day", "country", "channel", "campaign", "adset")
+    return events.where(is_new_player()).groupBy(*keys).agg(F.count_distinct("user_id").alias("users"))
 
 
 def reached_horizons(cohorts: DataFrame, horizons: Sequence[int], as_of: date) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
 from cohortflow.functions.marketing import PAID, network_name
-from cohortflow.functions.numbers import EXACT, money_total, or_zero, ratio, total
+from cohortflow.functions.numbers import money_total, or_zero, ratio, to_dollars, to_ticks, total
 from cohortflow.operators.cohorts import Cohorts, ledger
 from cohortflow.operators.ltv import cohort_ltv
 from cohortflow.operators.spend import acquisition_spend
@@ -31,12 +31,12 @@ def _per_positive(numerator: str, denominator: str) -> Column:
 def campaign_roas(cohorts: Cohorts, spending: DataFrame) -> DataFrame:
     """Each campaign's cost, its cohorts' observed and projected revenue, and the return on ad spend."""
     key = ("app", "platform", F.lower("acquire_source").alias("network"), "campaign")
-    earned = cohort_ltv(cohorts).select(*key, "installs", *(F.col(name).cast(EXACT) for name in _RETURNS))
+    earned = cohort_ltv(cohorts).select(*key, "installs", *(to_ticks(name).alias(name) for name in _RETURNS))
     both = earned.unionByName(_cost_of(cohorts, spending).select(*key, "spend"), allowMissingColumns=True)
     campaigns = both.groupBy("app", "platform", "network", "campaign").agg(
         money_total("spend").alias("spend"),
         total("installs").alias("installs"),
-        *(total(name).cast("double").alias(name) for name in _RETURNS),
+        *(to_dollars(total(name)).alias(name) for name in _RETURNS),
     )
     returns = {roas: _per_positive(revenue, "spend") for revenue, roas in _RETURNS.items()}
     return campaigns.withColumns({"cpi": _per_positive("spend", "installs"), **returns})
@@ -55,10 +55,10 @@ def campaign_payback(cohorts: Cohorts, spending: DataFrame) -> DataFrame:
     ages = entries.where(F.isnotnull("revenue") | F.isnotnull("spend")).groupBy(*key, "install_age")
     daily = ages.agg(money_total("spend").alias("spend"), total("revenue").alias("revenue"))
     so_far = Window.partitionBy(*key).orderBy("install_age")
-    balanced = daily.withColumn("paid_back", F.sum("revenue").over(so_far) >= F.sum("spend").over(so_far))
+    balanced = daily.withColumn("paid_back", F.sum("revenue").over(so_far) >= to_ticks(F.sum("spend").over(so_far)))
     days = balanced.groupBy(*key).agg(
         money_total("spend").alias("spend"),
-        total("revenue").cast("double").alias("net_revenue"),
+        to_dollars(total("revenue")).alias("net_revenue"),
         F.min(F.when(F.col("paid_back"), F.col("install_age"))).alias("payback_age"),
     )
     return days.where("spend > 0").withColumn("recovered", ratio("net_revenue", "spend"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import PLATFORMS, Studio
 from cohortflow.functions.marketing import USER_ACQUISITION
-from cohortflow.functions.numbers import money_total, ratio, round_money, total
+from cohortflow.functions.numbers import money_total, ratio, to_rounded_dollars, to_ticks, total
 from cohortflow.schemas import MONEY
 
 ROLLUP_LEVELS = ("app", "platform", "acquire_source", "campaign")
@@ -33,8 +33,9 @@ def spend_cpi_report(spending: DataFrame, studio: Studio) -> DataFrame:
     counted = spending.where(
         (F.col("date") >= scope.first_day) & (F.col("marketing_type") != scope.excluded_marketing_type)
     )
+    spend = to_ticks("spend")
     segments = spend_and_installs(counted, "date", "app", "platform").withColumns(
-        {"spend": round_money(F.col("spend"), 2), "cpi": round_money(F.try_divide("spend", "installs"), 2)}
+        {"spend": to_rounded_dollars(spend, 2), "cpi": to_rounded_dollars(ratio(spend, "installs"), 2)}
     )
     cells = [
         pick(F.when((F.col("app") == app) & (F.col("platform") == platform), F.col(figure))).alias(
@@ -121,11 +122,9 @@ def top_creatives(spending: DataFrame, places: int = 10, min_installs: int = 50)
         )
         .where((F.col("installs") >= min_installs) & (F.col("spend") > 0))
     )
-    # Dividing whole millionths of a dollar makes equal costs tie exactly.
-    cost = ratio(F.col("spend") * 10**MONEY.scale, "installs")
+    # Dividing whole ticks makes equal costs tie exactly.
+    cost = ratio(to_ticks("spend"), "installs")
     position = F.row_number().over(Window.partitionBy(*audience).orderBy(cost, F.desc("installs"), *text))
-    ranked = creatives.select(
-        *audience, position.alias("position"), *text, "ads", "spend", "installs", ratio("spend", "installs").alias("cpi")
-    )
+    ranked = creatives.select(*audience, position.alias("position"), *text, "ads", "spend", "installs")
     # Spark applies this limit before the window's shuffle too, so no task receives a whole audience.
-    return ranked.where(F.col("position") <= places)
+    return ranked.where(F.col("position") <= places).withColumn("cpi", ratio("spend", "installs"))

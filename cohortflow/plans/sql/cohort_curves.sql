@@ -1,8 +1,8 @@
 -- Every daily point of every cohort that is large enough to project.
 -- uses: cohort_entries
 WITH keyed AS (
-    SELECT struct_pack(cohort_type, as_of, app, install_date, platform, source, country, acquire_source, campaign, adset)
-               AS cohort,
+    SELECT struct_pack(cohort_type, as_of, app, install_date, platform, source, country,
+                       acquire_source, campaign, adset) AS cohort,
            installs, greatest(date - install_date, 0) AS age, net
     FROM cohort_entries
 ), sizes AS (

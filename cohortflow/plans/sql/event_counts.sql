@@ -6,4 +6,5 @@ SELECT app, c.platform, coalesce(country, 'Unspecified') AS country, coalesce(ch
        coalesce(d.campaign, 'Unspecified') AS campaign, coalesce(adset, 'Unspecified') AS adset,
        coalesce(birth_day, day) AS install_date, users AS installs, day AS date, amount_usd, revenue
 FROM (SELECT * FROM count_new_users UNION ALL BY NAME SELECT * FROM count_purchases) c
-LEFT JOIN campaign_dim d ON d.raw_name = c.campaign AND d.platform = c.platform AND d.network IS NOT DISTINCT FROM channel
+LEFT JOIN campaign_dim d ON d.raw_name = c.campaign AND d.platform = c.platform
+    AND d.network IS NOT DISTINCT FROM channel

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.feeds import aggregator, analytics, attribution, payloads, social, video
 from cohortflow.functions import marketing
+from cohortflow.functions.numbers import to_dollars
 from cohortflow.jobs import ad_revenue, daily_load, ltv_refresh
 from cohortflow.jobs.run import Run, import_history
 from cohortflow.jobs.spend_report import write_spend_report
@@ -75,8 +76,8 @@ def enrich_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, app and platform that each of the video vendor's spend rows gets from its campaign list."""
     run = open_run(spark, data_dir)
-    landed = run.read("vendor_payloads")
-    listed = video.advertised_campaigns(video.CAMPAIGN_LIST_FEED.pages(landed), run.read("campaign_aliases"), run.studio)
+    landed, aliases = run.read("vendor_payloads"), run.read("campaign_aliases")
+    listed = video.advertised_campaigns(video.CAMPAIGN_LIST_FEED.pages(landed), aliases, run.studio)
     rows = video.campaign_spend_rows(video.CAMPAIGN_SPEND_FEED.pages(landed), listed, run.studio)
     return rows.select("payload_id", "row_pos", "date", "spend", "campaign_id", "campaign", "app", "platform")
 
@@ -147,8 +148,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored install row, marked by whether country cohorts and adset cohorts use it."""
     run = open_run(spark, data_dir)
-    scopes = {f"in_{grain.cohort_type.lower()}_scope": cohorts.in_scope(stored_cohorts(run, grain)) for grain in (COUNTRY, ADSET)}
-    return run.read("stored_installs").withColumns(scopes)
+    country, adset = (cohorts.in_scope(stored_cohorts(run, grain)) for grain in (COUNTRY, ADSET))
+    return run.read("stored_installs").withColumns({"in_country_scope": country, "in_adset_scope": adset})
 
 
 def cohort_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def cohort_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored revenue row with what is left of it after promotions and the store's cut."""
     run = open_run(spark, data_dir)
-    return run.read("stored_revenue").withColumn("net", marketing.net_revenue("revenue", "date", run.studio))
+    return run.read("stored_revenue").withColumn("net", to_dollars(marketing.net_ticks("revenue", "date", run.studio)))
 
 
 def cohort_revenue_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +184,10 @@ def benchmark_revenue_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's observed ages, each with its revenue and the population's installs."""
     run = open_run(spark, data_dir)
-    inputs = benchmark.benchmark_inputs(run.read("stored_installs"), run.read("stored_revenue"), [run.as_of], run.studio)
-    return inputs.where("install_age <= last_observed").select("install_age", "installs", F.col("revenue").cast("double"))
+    installs, revenue = run.read("stored_installs"), run.read("stored_revenue")
+    inputs = benchmark.benchmark_inputs(installs, revenue, [run.as_of], run.studio)
+    observed = inputs.where("install_age <= last_observed")
+    return observed.select("install_age", "installs", F.col("revenue").cast("double"))
 
 
 def _projected_by(spark: SparkSession, data_dir: str, model: str) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -31,6 +32,11 @@ def build_session(name: str = "cohortflow", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser recognises and removes from joins and unions."""
+    return spark.range(0).where("false").to(schema.toNullable())
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside this session's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -46,9 +46,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished file its final name; raises ``FileExistsError`` if that is taken."""
         if self.has(name) or not self._system.rename(self._new_path(self / draft), self._new_path(self / name)):
             raise FileExistsError(self / name)

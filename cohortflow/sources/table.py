@@ -15,6 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortflow.session import empty_frame
 from cohortflow.sources.files import Folder
 
 _PART = "part"
@@ -55,7 +56,7 @@ class Table:
         names = self.partitions if partitions is None else partitions
         paths = [self._folder / folder for name in names for folder in self._contents.get(name, ())]
         if not paths:
-            return self.spark.range(0).limit(0).to(self.schema)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:

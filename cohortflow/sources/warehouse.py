@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import threading
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,20 @@ _SETTINGS = "warehouse.json"
 _SEPARATOR = "+"
 _CREATION = threading.Lock()
 
-# The loaded tables, each with the date column that a reload restates it by.
+
+class FactTable(NamedTuple):
+    """A loaded table and the date by which a reload restates it."""
+
+    schema: StructType
+    date_column: str
+
+
 FACT_TABLES = {
-    "spending": (schemas.SPENDING, "date"),
-    "installs": (schemas.INSTALLS, "install_date"),
-    "revenue": (schemas.REVENUE, "date"),
-    "attribution": (schemas.ATTRIBUTION, "event_date"),
-    "ad_revenue": (schemas.AD_REVENUE, "date"),
+    "spending": FactTable(schemas.SPENDING, "date"),
+    "installs": FactTable(schemas.INSTALLS, "install_date"),
+    "revenue": FactTable(schemas.REVENUE, "date"),
+    "attribution": FactTable(schemas.ATTRIBUTION, "event_date"),
+    "ad_revenue": FactTable(schemas.AD_REVENUE, "date"),
 }
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.marketing import net_revenue, source_class
-from cohortflow.functions.numbers import total
+from cohortflow.functions.marketing import net_ticks, source_class
+from cohortflow.functions.numbers import to_dollars, total
 from cohortflow.jobs.run import Run
 from cohortflow.operators.cohorts import horizon_column
 from cohortflow.operators.ordered import running_totals
@@ -44,13 +44,13 @@ def live_cohort_revenue(run: Run) -> Stream:
         "platform",
         F.col("birth_day").alias("install_date"),
         player_age().alias("age"),
-        net_revenue("amount_usd", "day", run.studio).alias("net"),
+        net_ticks("amount_usd", "day", run.studio).alias("net"),
     )
     net = F.col("net")
     totals = purchases.dropDuplicates(["event_id"]).groupBy(*DAILY_COHORT).agg(
         F.count("*").alias("purchases"),
-        total(net).cast("double").alias("total_revenue"),
-        *(total(F.when(F.col("age") <= age, net)).cast("double").alias(horizon_column(age)) for age in EARLY_HORIZONS),
+        to_dollars(total(net)).alias("total_revenue"),
+        *(to_dollars(total(F.when(F.col("age") <= age, net))).alias(horizon_column(age)) for age in EARLY_HORIZONS),
     )
     table = run.warehouse.by_month("live/cohort_revenue", totals.schema, "install_date")
     return Stream.of_totals(totals, table, DAILY_COHORT)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.session import empty_frame
 from cohortflow.sources import sinks
 from cohortflow.sources.table import Table
 
@@ -17,6 +18,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,7 +46,7 @@ class Stream:
         def apply_adaptively(batch: DataFrame, number: int) -> None:
             # A stateful query's own session has adaptive execution off. A union moves the batch to
             # the session of its left side, in which the sinks' joins and writes can split hot keys.
-            self.apply_batch(spark.range(0).limit(0).to(batch.schema.toNullable()).union(batch), number)
+            self.apply_batch(empty_frame(spark, batch.schema).union(batch), number)
 
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)

@@ -67,14 +67,14 @@ class Stopped(Exception):
 
 def stop_before_commit(table_name: str) -> AbstractContextManager:
     """Within the block, a change to the named table stops after its data is written but before it takes effect."""
-    publish = Folder.publish
+    publish = Folder.publish_text
 
-    def publish_or_stop(folder: Folder, draft: str, name: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         if Path(folder.path).name == table_name:
             raise Stopped
-        publish(folder, draft, name)
+        publish(folder, name, text)
 
-    return mock.patch.object(Folder, "publish", publish_or_stop)
+    return mock.patch.object(Folder, "publish_text", publish_or_stop)
 
 
 def physical_plan(rows: DataFrame) -> str:

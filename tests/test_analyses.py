@@ -26,7 +26,13 @@ def test_each_purchase_is_rejected_by_the_first_rule_it_breaks(spark, studio):
         ("state", {"attributes": {**receipt, "a:State": "Restored Purchase"}}),
         ("state", {"app": "Fernix", "event_name": "PurchaseMade", "attributes": None}),
     ]
-    usual = {"app": "Tilvo", "platform": "Android", "event_name": "Purchase Made", "birth_day": days_ago(99), "attributes": receipt}
+    usual = {
+        "app": "Tilvo",
+        "platform": "Android",
+        "event_name": "Purchase Made",
+        "birth_day": days_ago(99),
+        "attributes": receipt,
+    }
     rows = [{"event_id": slot, "day": days_ago(50 - slot), **usual, **case} for slot, (_, case) in enumerate(cases)]
     events = frame(spark, schemas.APP_EVENTS, rows * 2)
     judged = values(purchases.rejection_reasons(events, TODAY, studio), "day", "outcome", "events")
@@ -35,11 +41,14 @@ def test_each_purchase_is_rejected_by_the_first_rule_it_breaks(spark, studio):
 
 
 def test_the_first_rate_entered_values_the_views(spark):
-    place = {"platform": "iOS"}
-    views = [{"event_id": slot, "event_name": "Ad Watched", "day": TODAY, "country": country, **place}
-             for slot, country in enumerate([None, None, "us", "de"])]
-    rates = [{"rate_id": slot, "date": TODAY, "country": country, "cpm": cpm, **place}
-             for slot, (country, cpm) in enumerate([(None, 30), (None, 90), ("us", None), ("us", 50), ("DE", 10)])]
+    views = [
+        {"event_id": slot, "event_name": "Ad Watched", "day": TODAY, "platform": "iOS", "country": country}
+        for slot, country in enumerate([None, None, "us", "de"])
+    ]
+    rates = [
+        {"rate_id": slot, "date": TODAY, "platform": "iOS", "country": country, "cpm": cpm}
+        for slot, (country, cpm) in enumerate([(None, 30), (None, 90), ("us", None), ("us", 50), ("DE", 10)])
+    ]
     valued = ad_earnings.impression_revenue(
         frame(spark, schemas.APP_EVENTS, views * 2), frame(spark, schemas.AD_RATES, rates), impressions_per_rate=1000
     )
@@ -48,8 +57,13 @@ def test_the_first_rate_entered_values_the_views(spark):
 
 def test_report_cells_for_absent_segments_and_for_no_installs(spark, studio):
     usual = {"date": TODAY, "app": "Tilvo", "platform": "iOS", "marketing_type": "UA", "spend": 10, "installs": 4}
-    variants = [{}, {"platform": "Android", "spend": 5.005, "installs": 0}, {"marketing_type": "Brand"},
-                {"marketing_type": None, "date": days_ago(2)}, {"app": "Other", "date": days_ago(1)}]
+    variants = [
+        {},
+        {"platform": "Android", "spend": 5.005, "installs": 0},
+        {"marketing_type": "Brand"},
+        {"marketing_type": None, "date": days_ago(2)},
+        {"app": "Other", "date": days_ago(1)},
+    ]
     report = spend.spend_cpi_report(frame(spark, schemas.SPENDING, [usual | row for row in variants]), studio)
     absent = (0, 0, None, None)
     assert values(report) == [(days_ago(1), *absent * 3), (TODAY, 10, 5.01, 2.5, None, *absent * 2)]
@@ -82,7 +96,10 @@ def test_payback_is_reached_exactly_and_not_undone_by_a_refund(spark, studio):
     spending = [{**key, "marketing_type": "UA", "date": days_ago(age), "spend": 0.21} for age in (9, 8)]
     cohorts = Cohorts(frame(spark, schemas.INSTALLS, []), frame(spark, schemas.REVENUE, revenue), ADSET, TODAY, studio)
     payback = returns.campaign_payback(cohorts, frame(spark, schemas.SPENDING, spending))
-    assert values(payback, "install_date", "payback_age", "net_revenue") == [(days_ago(9), 3, 0.14), (days_ago(8), None, 0)]
+    assert values(payback, "install_date", "payback_age", "net_revenue") == [
+        (days_ago(9), 3, 0.14),
+        (days_ago(8), None, 0),
+    ]
 
 
 def test_a_purchase_is_credited_to_the_latest_install_at_or_before_it(spark):
@@ -97,15 +114,36 @@ def test_a_purchase_is_credited_to_the_latest_install_at_or_before_it(spark):
         ("event", "12:00:00", "00-0"),
     ]
     rows = [
-        {"log_id": slot, "record_type": kind, "app": "Tilvo", "event_date": TODAY, "event_time": clock, "ios_ifa": device}
+        {
+            "log_id": slot,
+            "record_type": kind,
+            "app": "Tilvo",
+            "event_date": TODAY,
+            "event_time": clock,
+            "ios_ifa": device,
+        }
         for slot, (kind, clock, device) in enumerate(timeline)
     ]
     credited = devices.attribute_to_last_install(frame(spark, schemas.ATTRIBUTION, rows))
-    assert values(credited, "log_id", "install_log_id", "seconds_since") == [(0, None, None), (1, 3, 0), (4, 3, 7), (7, None, None)]
+    assert values(credited, "log_id", "install_log_id", "seconds_since") == [
+        (0, None, None),
+        (1, 3, 0),
+        (4, 3, 7),
+        (7, None, None),
+    ]
 
 
 def test_slices_are_flagged_when_empty_or_at_the_cap(spark, studio):
-    stamps = {"2017-03-01T11:59:59Z": 4999, "2017-03-01T12:00:00+09:00": 5000, "2017-03-02T00:00:00": 1, "2017-03-01T13": 1}
-    rows = [{"record_type": "event", "publisher_name": "Adlark", "created": stamp} for stamp, count in stamps.items() for _ in range(count)]
+    stamps = {
+        "2017-03-01T11:59:59Z": 4999,
+        "2017-03-01T12:00:00+09:00": 5000,
+        "2017-03-02T00:00:00": 1,
+        "2017-03-01T13": 1,
+    }
+    rows = [
+        {"record_type": "event", "publisher_name": "Adlark", "created": stamp}
+        for stamp, count in stamps.items()
+        for _ in range(count)
+    ]
     slices = quality.slice_coverage(frame(spark, schemas.ATTRIBUTION_LOG, rows), DateRange(TODAY, TODAY), studio)
     assert values(slices, "row_count", "status") == [(0, "empty")] * 18 + [(4999, "ok"), (5000, "capped")]

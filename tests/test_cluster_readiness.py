@@ -27,7 +27,9 @@ def small_cluster(spark):
 
 
 def hot_campaign_rows(spark):
-    return spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS campaign", "md5(string(id)) AS note")
+    return spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS campaign", "md5(string(id)) AS note"
+    )
 
 
 def test_cohort_revenue_needs_one_shuffle_and_no_join(spark, sample_dir):
@@ -51,16 +53,23 @@ def test_a_payload_body_is_parsed_in_one_place(spark, sample_dir):
 
 def test_renaming_splits_a_hot_campaign_when_the_rules_cannot_be_broadcast(small_cluster):
     aliases = small_cluster.range(3000).selectExpr(
-        "id AS alias_id", "if(id = 0, 'hot', string(id)) AS raw_name", "'new' AS canonical_name",
-        "nullif(string(id % 2), '0') AS platform", "nullif(string(id % 5), '0') AS network",
+        "id AS alias_id",
+        "if(id = 0, 'hot', string(id)) AS raw_name",
+        "nullif(string(id % 2), '0') AS platform",
+        "nullif(string(id % 5), '0') AS network",
+        "'new' AS canonical_name",
+    )
+    renamed = rename_campaigns(hot_campaign_rows(small_cluster), aliases).agg(
+        F.count_if(F.col("campaign") == "hot"), F.max("note")
     )
-    renamed = rename_campaigns(hot_campaign_rows(small_cluster), aliases).agg(F.count_if(F.col("campaign") == "hot"), F.max("note"))
     assert renamed.collect()[0][0] == 0
     assert "skew=true" in physical_plan(renamed)
 
 
 def test_an_upsert_splits_a_key_that_the_stored_table_repeats(small_cluster):
-    arrivals = small_cluster.range(1000).selectExpr("if(id < 500, 'hot', string(-id)) AS campaign", "'revised' AS note", "id AS arrival")
+    arrivals = small_cluster.range(1000).selectExpr(
+        "if(id < 500, 'hot', string(-id)) AS campaign", "'revised' AS note", "id AS arrival"
+    )
     latest = merge.collapse_arrivals(arrivals, ["campaign"], ["note"])
     merged = merge.upsert_measures(hot_campaign_rows(small_cluster), latest, ["campaign"], ["note"])
     counts = merged.agg(F.count("*"), F.count_if(F.col("note") == "revised"))

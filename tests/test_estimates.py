@@ -68,8 +68,8 @@ def test_top_sites_of_the_sample(spark, duck, sample_dir):
 
 
 def test_top_sites_stand_out_from_a_long_tail(spark):
-    site = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'one percent' " \
-           "WHEN id % 300 = 5 THEN 'small' ELSE string(id) END AS publisher_sub_site_id"
+    site = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'one percent'
+                   WHEN id % 300 = 5 THEN 'small' ELSE string(id) END AS publisher_sub_site_id"""
     log = spark.range(300_000).selectExpr("'install' AS record_type", "'Adlark' AS publisher_name", site)
     assert values(estimates.top_sub_sites(log), "sub_site_id", "install_rows", "total_rows") == [
         ("one percent", pytest.approx(3000, abs=750), 300_000),
@@ -82,8 +82,12 @@ def test_overlap_of_the_sample(spark, duck, sample_dir, studio):
         """SELECT publisher_name, lower(list_filter([ios_ifa, google_aid], lambda id: regexp_matches(id, '[^0-]'))[1])
            FROM attribution_log WHERE record_type = 'install'"""
     ).fetchall()
-    devices = {name: {device for network, device in seen if device and network == name} for name in studio.attribution.networks}
-    exact = [(a, b, len(devices[a] | devices[b]), len(devices[a] & devices[b])) for a, b in combinations(sorted(devices), 2)]
+    devices = {
+        name: {device for network, device in seen if device and network == name} for name in studio.attribution.networks
+    }
+    exact = [
+        (a, b, len(devices[a] | devices[b]), len(devices[a] & devices[b])) for a, b in combinations(sorted(devices), 2)
+    ]
     assert_estimates(fetch(attribution.approx_network_overlap(spark, sample_dir)), exact, 2)
 
 

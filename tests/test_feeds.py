@@ -32,9 +32,22 @@ def test_audit_accepts_only_one_complete_value_with_its_array_in_place(spark):
         ("new_feed", '{"data": [{}]}', "ok", 1),
     ]
     broken_results = [
-        *(None, "", "null", "<html>502</html>", '{"results": null}', '{"Results": []}', '{"results": {}}'),
-        *('{"results": "[1]"}', '{"results": [{}, {"day"', '{"results": []} x', '{"results": []}}', "{'results': []}"),
-        *('{"results": []}{"results": []}', '{"results": []},{"results": []}', '[{"results": []}]', '{"results": [1,]}'),
+        None,
+        "",
+        "null",
+        "<html>502</html>",
+        '{"results": null}',
+        '{"Results": []}',
+        '{"results": {}}',
+        '{"results": "[1]"}',
+        '{"results": [1,]}',
+        '{"results": [{}, {"day"',
+        "{'results': []}",
+        '{"results": []} x',
+        '{"results": []}}',
+        '{"results": []}{"results": []}',
+        '{"results": []},{"results": []}',
+        '[{"results": []}]',
     ]
     unsound = [("installs", body) for body in broken_results] + [("ad_revenue", '{"data": []}'), ("ad_revenue", "[]]")]
     cases = sound + [(feed, body, "error", None) for feed, body in unsound]
@@ -75,8 +88,15 @@ def test_the_most_specific_then_newest_alias_renames_once(spark, studio):
 
 
 def test_the_first_price_field_decides_even_if_it_is_junk(spark, studio):
-    prices = [{"a:AmountUSD": "1,99"}, {"a:Price_USD": "n/a", "a:AmountUSD": "5"}, {"a:Price_USD": None, "a:Amount (USD)": 2}, {}]
-    body = {"results": [{"day": DAY, "birth_day": DAY, "channel": "Adlark", "occurrences": 3, **price} for price in prices]}
+    prices = [
+        {"a:AmountUSD": "1,99"},
+        {"a:Price_USD": "n/a", "a:AmountUSD": "5"},
+        {"a:Price_USD": None, "a:Amount (USD)": 2},
+        {},
+    ]
+    body = {
+        "results": [{"day": DAY, "birth_day": DAY, "channel": "Adlark", "occurrences": 3, **price} for price in prices]
+    }
     pages = pages_of(spark, analytics.revenue_feed(studio), body, channel="Pictaro")
     rows = analytics.revenue_rows(pages, aliases_of(spark), studio)
     assert values(rows, "row_pos", "revenue") == [(0, 5.97), (1, None), (2, 6), (3, None)]
@@ -137,7 +157,11 @@ def test_campaign_spend_takes_the_last_listing_and_the_first_entry(spark, studio
 
 def test_insights_count_the_first_install_action_and_survive_unknown_ids(spark, studio):
     def installs(*counts):
-        return [None, {"action_type": "like", "value": "9"}, *({"action_type": "mobile_app_install", "value": n} for n in counts)]
+        return [
+            None,
+            {"action_type": "like", "value": "9"},
+            *({"action_type": "mobile_app_install", "value": n} for n in counts),
+        ]
 
     variants = [
         {"unique_actions": installs("2", "5")},
@@ -147,8 +171,16 @@ def test_insights_count_the_first_install_action_and_survive_unknown_ids(spark,
         {"account_id": "999999"},
         {"date_start": ""},
     ]
-    usual = {"account_id": "880101", "date_start": DAY, "campaign_name": "Tilvo_iOS_gb_x", "adset_id": "s", "ad_id": "a"}
-    insights = frame(spark, schemas.AD_INSIGHTS, [{"insight_id": slot, **usual, **row} for slot, row in enumerate(variants)])
+    usual = {
+        "account_id": "880101",
+        "date_start": DAY,
+        "campaign_name": "Tilvo_iOS_gb_x",
+        "adset_id": "s",
+        "ad_id": "a",
+    }
+    insights = frame(
+        spark, schemas.AD_INSIGHTS, [{"insight_id": slot, **usual, **row} for slot, row in enumerate(variants)]
+    )
     adsets = frame(spark, schemas.ADSETS, [{"adset_id": "s"}])
     rows = social.spend_rows(insights, adsets, frame(spark, schemas.AD_CREATIVES, []), studio)
     assert values(rows, "insight_id", "installs", "country", "gender", "title") == [

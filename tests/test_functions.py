@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.functions import dates, marketing, parsing
-from cohortflow.functions.numbers import round_money
+from cohortflow.functions.numbers import TICKS_PER_DOLLAR, to_dollars, to_rounded_dollars
 from cohortflow.functions.text import title_case
 from cohortflow.schemas import INT, REVENUE, TEXT, record
 from tests.support import at, frame, values
@@ -52,7 +52,9 @@ def test_title_case_starts_a_word_after_any_non_letter(spark):
 
 def test_campaign_name_pieces_are_read_independently(spark, studio):
     def pieces(name):
-        return F.array(marketing.app_in_name(name, studio), marketing.platform_in_name(name), marketing.country_in_name(name))
+        return F.array(
+            marketing.app_in_name(name, studio), marketing.platform_in_name(name), marketing.country_in_name(name)
+        )
 
     expected = {
         "Tilvo_iOS_WW_evergreen": ["Tilvo", "iOS", "WW"],
@@ -75,8 +77,9 @@ def test_zeroed_advertising_ids_identify_no_device(spark):
 
 
 def test_rounding_breaks_ties_away_from_zero_despite_float_noise(spark):
-    expected = {"1.0005": 1.001, "-1.0005": -1.001, "0.34649999999999": 0.347, "0.346499": 0.346}
-    assert applied(spark, lambda text: round_money(text.cast("double"), 3), expected) == expected
+    expected = {"1.0005": 1.001, "-1.0005": -1.001, "0.34649999999999": 0.347, "0.346499": 0.346, "1e12": 1e12}
+    rounded = applied(spark, lambda text: to_rounded_dollars(text.cast("double") * TICKS_PER_DOLLAR, 3), expected)
+    assert rounded == expected
 
 
 def test_wall_clock_gaps_ignore_daylight_saving(spark):
@@ -97,8 +100,11 @@ def test_net_revenue_discounts_promotions_except_at_the_lowest_price(spark, stud
         ("Gemra", 25, 9.99, 9.99, 4.1958),
         ("Fernix", 25, 9.99, 9.99, 6.993),
     ]
-    rows = [{"app": app, "date": date(2016, 12, day), "amount_usd": price, "revenue": gross} for app, day, price, gross, _ in cases]
-    nets = frame(spark, REVENUE, rows).select(marketing.net_revenue("revenue", "date", studio))
+    rows = [
+        {"app": app, "date": date(2016, 12, day), "amount_usd": price, "revenue": gross}
+        for app, day, price, gross, _ in cases
+    ]
+    nets = frame(spark, REVENUE, rows).select(to_dollars(marketing.net_ticks("revenue", "date", studio)))
     assert values(nets) == sorted((case[-1],) for case in cases)
 
 

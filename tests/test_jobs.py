@@ -71,7 +71,10 @@ def test_a_stopped_night_is_completed_by_running_it_again(spark, run, duck, samp
 
 def test_raw_json_responses_are_loaded_and_their_faults_recorded(run, landing_dir):
     def figures(*counts):
-        return json.dumps({"results": [{"day": str(day), "country": "us", "channel": "Adlark", "users": n} for day, n in counts]}, indent=2)
+        return json.dumps(
+            {"results": [{"day": str(day), "country": "us", "channel": "Adlark", "users": n} for day, n in counts]},
+            indent=2,
+        )
 
     responses = landing_dir / "responses" / "feed=installs" / "app=Tilvo" / "platform=iOS"
     responses.mkdir(parents=True)
@@ -80,7 +83,11 @@ def test_raw_json_responses_are_loaded_and_their_faults_recorded(run, landing_di
     (responses / "20170301T050100_3.json").write_text("<html>Bad gateway</html>")
     (responses / "20170301T050200_4.json").write_text(figures())
     (landing_dir / "campaign_aliases.json").write_text('{"alias_id": 1, "raw_name": "a", "canonical_name": "b"}\n')
-    land(landing_dir, "stored_installs", [{**SEGMENT, "install_date": days_ago(age), "installs": 10} for age in (6, 7, 8)])
+    land(
+        landing_dir,
+        "stored_installs",
+        [{**SEGMENT, "install_date": days_ago(age), "installs": 10} for age in (6, 7, 8)],
+    )
 
     import_history(run, "installs")
     for _ in range(2):
@@ -96,11 +103,16 @@ def test_request_values_survive_the_trip_through_a_path(run, landing_dir):
     responses = landing_dir / "responses" / "feed=revenue" / "channel=Ads + Mail 100%"
     responses.mkdir(parents=True)
     (responses / "20170312T023000_7.json").write_text("{}")
-    assert values(run.read("vendor_payloads")) == [(7, "revenue", at("2017-03-12 02:30"), None, None, "Ads + Mail 100%", "{}")]
+    assert values(run.read("vendor_payloads")) == [
+        (7, "revenue", at("2017-03-12 02:30"), None, None, "Ads + Mail 100%", "{}")
+    ]
 
 
 def test_a_landing_folder_skips_old_fetches_and_names_a_missing_table(spark, landing_dir):
-    fetches = [payload(1, "installs", "", fetched_at=at("2017-02-28 23:59")), payload(2, "installs", "", fetched_at=at("2017-03-01"))]
+    fetches = [
+        payload(1, "installs", "", fetched_at=at("2017-02-28 23:59")),
+        payload(2, "installs", "", fetched_at=at("2017-03-01")),
+    ]
     land(landing_dir, "vendor_payloads", fetches)
     landing = Landing(spark, str(landing_dir), fetched_since=TODAY)
     assert values(landing.read("vendor_payloads"), "payload_id") == [(2,)]
@@ -109,7 +121,9 @@ def test_a_landing_folder_skips_old_fetches_and_names_a_missing_table(spark, lan
 
 
 def cohorts_aged(spark, studio, *ages):
-    installs = frame(spark, schemas.INSTALLS, [{**SEGMENT, "install_date": days_ago(age), "installs": 20} for age in ages])
+    installs = frame(
+        spark, schemas.INSTALLS, [{**SEGMENT, "install_date": days_ago(age), "installs": 20} for age in ages]
+    )
     return Cohorts(installs, frame(spark, schemas.REVENUE, []), COUNTRY, TODAY, studio)
 
 
@@ -118,7 +132,9 @@ def test_a_refresh_replaces_only_its_own_grain_and_revenue_type(spark, studio, r
     kinds = [("Adset", "Ads"), ("Adset", "IAP"), ("Country", "IAP")]
     table.overwrite(frame(spark, table.schema, [{"cohort_type": a, "rev_type": b, "installs": 1} for a, b in kinds]))
     too_small_for_a_country = cohorts_aged(spark, studio, 3)
-    cohorts = replace(too_small_for_a_country, installs=too_small_for_a_country.installs.withColumn("installs", F.lit(7)))
+    cohorts = replace(
+        too_small_for_a_country, installs=too_small_for_a_country.installs.withColumn("installs", F.lit(7))
+    )
 
     ltv_refresh.refresh_ltv(run, cohorts, [ADSET, COUNTRY])
     stored = values(ltv_refresh.cohort_revenue_table(run).read(), "cohort_type", "rev_type", "installs")
@@ -142,7 +158,7 @@ def test_the_report_file_is_ordered_and_never_overwritten(spark, run):
     assert repeated == revised
     (header,) = empty.read_text().splitlines()
     assert header.startswith("date,tilvo_ios_spend,tilvo_android_spend,tilvo_ios_cpi,tilvo_android_cpi,gemra_ios_spend")
-    assert revised.read_text().splitlines() == [header, *(f"{days_ago(age)}" + ",0.0,0.0,," * 3 for age in (2, 1, 0))]
+    assert revised.read_text().splitlines() == [header, *(f"{days_ago(age)}" + ",0.00,0.00,," * 3 for age in (2, 1, 0))]
 
 
 def test_installs_survive_the_database_which_does_the_filtering(spark):

@@ -65,7 +65,15 @@ def polyfit(curve):
 
 
 def test_thresholds_apply_to_pooled_cohorts(cohorts_of):
-    listed = [cohort(1, 4), cohort(2, 5), cohort(3, 10), cohort(4, 6), cohort(4, 5, country="US"), cohort(5, None), cohort(0, 99)]
+    listed = [
+        cohort(1, 4),
+        cohort(2, 5),
+        cohort(3, 10),
+        cohort(4, 6),
+        cohort(4, 5, country="US"),
+        cohort(5, None),
+        cohort(0, 99),
+    ]
     assert values(cohort_sizes(cohorts_of(*listed)), "installs") == [(11,)]
     assert values(cohort_sizes(cohorts_of(*listed, grain=ADSET)), "installs") == [(5,), (10,), (11,)]
 
@@ -84,7 +92,12 @@ def test_grains_differ_in_scope_and_in_pooling_the_home_country(cohorts_of):
 
 
 def test_curves_have_no_gaps_and_neither_start_early_nor_end_late(cohorts_of):
-    listed = [cohort(4, 20, {0: 10, 2: None, 3: 6}), cohort(2, 20), cohort(1, 20, {-1: 2, 0: 3, 2: 9}), cohort(3, 1, {0: 5})]
+    listed = [
+        cohort(4, 20, {0: 10, 2: None, 3: 6}),
+        cohort(2, 20),
+        cohort(1, 20, {-1: 2, 0: 3, 2: 9}),
+        cohort(3, 1, {0: 5}),
+    ]
     points = values(cumulative_arpu(cohorts_of(*listed)), "install_date", "install_age", "cum_revenue", "arpu")
     assert [earned for _, _, earned, _ in points] == [10, 10, 10, 16, 16, 0, 0, 0, 5, 5]
     assert [arpu for *_, arpu in points[:5]] == [0.5, 0.5, 0.5, 0.8, 0.8]
@@ -125,9 +138,13 @@ def test_the_sparse_fit_equals_a_dense_weighted_polyfit(cohorts_of, seeds_by_age
     for age, seed in sorted(seeds_by_age.items()):
         random = np.random.default_rng(seed)
         curves[age] = np.cumsum(random.integers(-200, 5000, age + 1) * (random.random(age + 1) < 0.2)) / 100
-    listed = [cohort(age, 20, {day: step for day, step in steps_of(curve).items() if step}) for age, curve in curves.items()]
+    listed = [
+        cohort(age, 20, {day: step for day, step in steps_of(curve).items() if step}) for age, curve in curves.items()
+    ]
     fits = values(ltv.log_curve_coefficients(cohorts_of(*listed)), "points", "slope", "intercept")
-    np.testing.assert_allclose(fits, [(len(curve), *polyfit(curve / 20)) for curve in curves.values()], atol=1e-6, rtol=1e-8)
+    np.testing.assert_allclose(
+        fits, [(len(curve), *polyfit(curve / 20)) for curve in curves.values()], atol=1e-6, rtol=1e-8
+    )
 
 
 def curve_of(cohorts):
@@ -136,7 +153,9 @@ def curve_of(cohorts):
 
 
 def test_the_benchmark_is_observed_for_sixty_days_and_then_fitted(cohorts_of):
-    points = curve_of(cohorts_of(cohort(100, 1000, steps_of(1000 * np.sqrt(np.arange(1, 90)))), cohort(101, 7), cohort(39, 7)))
+    points = curve_of(
+        cohorts_of(cohort(100, 1000, steps_of(1000 * np.sqrt(np.arange(1, 90)))), cohort(101, 7), cohort(39, 7))
+    )
     assert [projected for *_, projected in points] == [False] * 60 + [True] * 240
     assert points[270][1] == pytest.approx(3.842335185 * math.log(270) - 7.985904979)
 
@@ -147,7 +166,9 @@ def test_a_short_benchmark_fills_its_gaps_and_is_fitted_from_its_last_age(cohort
     assert points[9] == (9, pytest.approx(1.5 + 0.5 / math.log(1.5) * math.log(3)), True)
 
 
-@pytest.mark.parametrize(("listed", "known"), [([], 0), ([cohort(50, 0, {0: 1, 5: 1})], 0), ([cohort(50, 9, {0: 1})], 1)])
+@pytest.mark.parametrize(
+    ("listed", "known"), [([], 0), ([cohort(50, 0, {0: 1, 5: 1})], 0), ([cohort(50, 9, {0: 1})], 1)]
+)
 def test_a_benchmark_without_installs_or_a_second_point_is_null(cohorts_of, listed, known):
     assert [arpu is None for _, arpu, _ in curve_of(cohorts_of(*listed))] == [False] * known + [True] * (300 - known)
 

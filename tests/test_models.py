@@ -6,12 +6,11 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.models import bootstrap, curve_shapes, early_forecast, propensity, response
 from cohortflow.models.organic_uplift import organic_uplift
-from cohortflow.models.solvers import fit_power_curves
+from cohortflow.models.task_fits import fit_power_curves
 from cohortflow.operators.cohorts import COUNTRY, Cohorts
 from cohortflow.plans import predictions, sql
 from cohortflow.plans.settings import open_run, stored_cohorts
@@ -33,7 +32,9 @@ def small_cohorts(spark, studio, *earnings):
         key = {**COHORT, "install_date": days_ago(age)}
         installs.append({**key, "installs": 20})
         revenue += [{**key, "date": days_ago(age - day), "revenue": amount} for day, amount in earned.items()]
-    return Cohorts(frame(spark, schemas.INSTALLS, installs), frame(spark, schemas.REVENUE, revenue), COUNTRY, TODAY, studio)
+    return Cohorts(
+        frame(spark, schemas.INSTALLS, installs), frame(spark, schemas.REVENUE, revenue), COUNTRY, TODAY, studio
+    )
 
 
 def test_the_d90_forecast_beats_the_shortcut_and_ignores_the_future(spark, duck, sample_dir):
@@ -49,7 +50,8 @@ def test_the_d90_forecast_beats_the_shortcut_and_ignores_the_future(spark, duck,
     np.testing.assert_allclose(rows.baseline_d90, rows.d7_rev * growth)
     assert (rows.predicted_d90 >= rows.d7_rev).all()
     for known in (rows.dropna(), rows.dropna().query("installs <= 50")):
-        assert ((known.predicted_d90 - known.d90_rev) ** 2).sum() < 0.8 * ((known.baseline_d90 - known.d90_rev) ** 2).sum()
+        errors = known[["predicted_d90", "baseline_d90"]].sub(known.d90_rev, axis=0).pow(2).sum()
+        assert errors.predicted_d90 < 0.8 * errors.baseline_d90
 
     cohorts = stored_cohorts(open_run(spark, sample_dir), COUNTRY)
     first_weeks = cohorts.revenue.where("install_date < '2016-10-01' OR datediff(date, install_date) <= 7")
@@ -76,7 +78,9 @@ def test_conversion_scores_rank_held_out_players_from_their_first_days_only(spar
     assert rows.score.between(0, 1).all()
     assert roc_area(rows.converted, rows.score) >= 0.8
 
-    events = open_run(spark, sample_dir).read("app_events").where("birth_day < '2016-12-15' OR datediff(day, birth_day) <= 1")
+    events = open_run(spark, sample_dir).read("app_events").where(
+        "birth_day < '2016-12-15' OR datediff(day, birth_day) <= 1"
+    )
     blind = propensity.conversion_scores(events, date(2016, 12, 15), TODAY, studio)
     assert set(fetch(blind.drop("converted"))) <= set(fetch(scored.drop("converted")))
 
@@ -144,7 +148,8 @@ def test_clusters_are_tight_stable_and_measured_from_their_means(spark, duck, sa
 def test_curve_models_cope_with_hardly_any_cohorts(spark, studio, earners):
     cohorts = small_cohorts(spark, studio, {3: None}, *[{0: 10}] * earners)
     assert values(curve_shapes.cluster_curves(cohorts), "d7_share", "cluster", "distance") == [(1, 0, 0)] * earners
-    assert values(curve_shapes.power_curves(cohorts), "level", "explained") == [pytest.approx((0.35, 1), rel=1e-4)] * earners
+    fits = values(curve_shapes.power_curves(cohorts), "level", "explained")
+    assert fits == [pytest.approx((0.35, 1), rel=1e-4)] * earners
 
 
 def test_the_budget_split_equalises_marginal_installs(spark):
@@ -207,7 +212,8 @@ def test_bootstrap_means_of_the_sample_are_exact(spark, duck, sample_dir):
                 WHERE new_device = 't' AND user_id IS NOT NULL AND birth_day <= '2017-02-21'
             ), valued AS (
                 SELECT *, (SELECT coalesce(sum(amount_usd), 0) FROM ({sql.statement("judged_purchases")}) j
-                           WHERE outcome = 'valid' AND j.day <= j.birth_day + 7 AND j.channel IS NOT DISTINCT FROM p.channel
+                           WHERE outcome = 'valid' AND j.day <= j.birth_day + 7
+                             AND j.channel IS NOT DISTINCT FROM p.channel
                              AND j.app = p.app AND j.user_id = p.user_id AND j.birth_day = p.birth_day) AS paid
                 FROM players p
             )
@@ -220,20 +226,30 @@ def test_bootstrap_means_of_the_sample_are_exact(spark, duck, sample_dir):
 
 def test_organic_uplift_finds_a_planted_effect_and_no_other(spark, studio):
     chance, length = np.random.default_rng(6), 400
-    spend = {name: (chance.exponential(100, length) * (chance.random(length) < 0.5)).round(2) for name in ("Adlark", "Tapwren")}
+    spend = {
+        name: (chance.exponential(100, length) * (chance.random(length) < 0.5)).round(2)
+        for name in ("Adlark", "Tapwren")
+    }
     lingering = pd.Series(spend["Adlark"]).ewm(alpha=0.6, adjust=False).mean()
     planted = 300 * lingering / (lingering + 200)
-    organic = (500 + np.arange(length) / 2 + 80 * (np.arange(length) % 7 == 0) + planted + chance.normal(0, 5, length)).round()
+    organic = (
+        500 + np.arange(length) / 2 + 80 * (np.arange(length) % 7 == 0) + planted + chance.normal(0, 5, length)
+    ).round()
 
     market = {"app": "Tilvo", "platform": "iOS"}
-    installs = [{**market, "source": "Organic", "install_date": days_ago(length - day), "installs": int(count)} for day, count in enumerate(organic)]
+    installs = [
+        {**market, "source": "Organic", "install_date": days_ago(length - day), "installs": int(count)}
+        for day, count in enumerate(organic)
+    ]
     spending = [
         {**market, "acquire_source": name, "date": days_ago(length - day), "spend": amount}
         for name, amounts in spend.items()
         for day, amount in enumerate(amounts)
     ]
     spending += [{"app": "Gemra", "platform": "iOS", "date": days_ago(3), "spend": 5}, {"date": days_ago(3)}]
-    result = organic_uplift(frame(spark, schemas.INSTALLS, installs), frame(spark, schemas.SPENDING, spending), TODAY, studio)
+    result = organic_uplift(
+        frame(spark, schemas.INSTALLS, installs), frame(spark, schemas.SPENDING, spending), TODAY, studio
+    )
 
     effective, idle = result.orderBy("network").collect()
     assert (effective.network, effective.carry_over, effective.half_saturation) == ("adlark", 0.4, 2)

@@ -51,7 +51,12 @@ def test_components_cover_long_chains_stars_and_cycles(spark):
     ids = [f"{number:04}" for number in range(700)]
     random.Random(2).shuffle(ids)
     chain, star, cycle, loner = ids[:300], ids[300:650], ids[650:699], ids[699]
-    pairs = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle[:1]), (loner, loner)]
+    pairs = [
+        *zip(chain, chain[1:]),
+        *((star[0], leaf) for leaf in star),
+        *zip(cycle, cycle[1:] + cycle[:1]),
+        (loner, loner),
+    ]
     expected = sorted((node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group))
     assert values(connected_components(links_of(spark, pairs + pairs[:50]))) == expected
 
@@ -69,7 +74,8 @@ def test_chains_end_or_are_known_to_loop(spark):
         return seen[-1], len(seen) - 1
 
     chains = follow_chains(links_of(spark, pointers.items())).collect()
-    assert {row.name: (row.target, row.hops) if row.settled else None for row in chains} == {name: walk(name) for name in pointers}
+    ends = {row.name: (row.target, row.hops) if row.settled else None for row in chains}
+    assert ends == {name: walk(name) for name in pointers}
 
 
 def test_graphs_may_be_empty(spark):

@@ -63,9 +63,18 @@ def test_each_attribution_record_is_written_once_and_never_changed(interrupted,
 
 
 def test_a_batch_that_is_applied_twice_adds_nothing(run, landing_dir):
-    stamps = [("event", "01-08T10:00:00"), ("event", "01-08T10:00:01"), ("event", "01-01T10:00:00"), ("event", "01-01T09:59:59")]
+    stamps = [
+        ("event", "01-08T10:00:00"),
+        ("event", "01-08T10:00:01"),
+        ("event", "01-01T10:00:00"),
+        ("event", "01-01T09:59:59"),
+    ]
     stamps += [("install", "01-01T10:00:00")] * 2
-    land(landing_dir, "attribution_log", [{"record_type": kind, "mat_id": "m", "created": f"2017-{stamp}"} for kind, stamp in stamps])
+    land(
+        landing_dir,
+        "attribution_log",
+        [{"record_type": kind, "mat_id": "m", "created": f"2017-{stamp}"} for kind, stamp in stamps],
+    )
     stream = attribution.live_conversions(run)
     stream.apply_batch(stream.catch_up(), 0)
     assert values(stream.table.read(), "seconds_to_purchase") == [(0,), (604_800,)]
@@ -75,7 +84,13 @@ def test_a_late_purchase_brings_milestones_forward(run, landing_dir):
     def purchase(event_id, hour, price):
         attributes = {"a:CompletionType": "Success", "a:Price_USD": price}
         player = {"user_id": 1, "app": "Fernix", "platform": "Android", "birth_day": TODAY, "day": TODAY}
-        return {**player, "event_id": event_id, "event_time": at(f"{TODAY} {hour}:00"), "event_name": "PurchaseMade", "attributes": attributes}
+        return {
+            **player,
+            "event_id": event_id,
+            "event_time": at(f"{TODAY} {hour}:00"),
+            "event_name": "PurchaseMade",
+            "attributes": attributes,
+        }
 
     land(landing_dir, "app_events", [purchase(1, 12, "5"), purchase(2, 13, "95"), purchase(3, 14, "7")])
     land(landing_dir, "app_events", [purchase(1, 12, "5"), purchase(4, 11, "45")])

@@ -42,9 +42,15 @@ def test_history_is_packed_by_month_and_recent_days_are_not(spark, run):
 
 def test_upsert_revises_measures_only_and_rewrites_only_touched_days(rows, reopen):
     table = reopen()
-    table.overwrite(rows((TODAY, "x", "A", 5), (TODAY, None, "A", 1), (TODAY, None, "B", 2), (TODAY, "y", "A", 3), (OLD, "x", "A", 4)))
+    table.overwrite(
+        rows(
+            (TODAY, "x", "A", 5), (TODAY, None, "A", 1), (TODAY, None, "B", 2), (TODAY, "y", "A", 3), (OLD, "x", "A", 4)
+        ),
+    )
     untouched = table.read(["2016-05"]).inputFiles()
-    batch = rows((TODAY, "x", "C", 9), (TODAY, "x", "B", 7), (TODAY, None, "C", None), (TODAY, "X", "C", 8), (TODAY, "X", "B", 6))
+    batch = rows(
+        (TODAY, "x", "C", 9), (TODAY, "x", "B", 7), (TODAY, None, "C", None), (TODAY, "X", "C", 8), (TODAY, "X", "B", 6)
+    )
     for _ in range(2):
         sinks.upsert_measures(table, with_arrival(batch, "title"), KEY, ["spend"])
         assert values(reopen().read()) == [
