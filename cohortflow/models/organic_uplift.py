@@ -6,7 +6,8 @@ of year) plus one non-negative effect per network. A network's spend first linge
 network's usual level (after Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and
 Shape Effects", 2017). Both settings are chosen on held-out weeks.
 
-The result is an association, not an experiment. Trust it only as far as ``holdout_r2`` exceeds
+The result is an association, not an experiment. Effects cannot be negative, so noise alone yields small
+positive ones: trust an uplift only if it is well above its ``standard_error`` and ``holdout_r2`` exceeds
 ``baseline_r2``, the same score without any spend.
 """
 
@@ -35,7 +36,7 @@ _FIT = record(
     **texts(*_MARKET),
     **dict.fromkeys(("carry_over", "half_saturation", "organic_installs", "holdout_r2", "baseline_r2"), DOUBLE),
     days=INT,
-    networks=ArrayType(record(network=TEXT, spend=DOUBLE, uplift_installs=DOUBLE)),
+    networks=ArrayType(record(network=TEXT, spend=DOUBLE, uplift_installs=DOUBLE, standard_error=DOUBLE)),
 )
 
 
@@ -67,6 +68,7 @@ def organic_uplift(
         "network",
         "spend",
         "uplift_installs",
+        "standard_error",
         ratio("uplift_installs", "spend").alias("uplift_per_dollar"),
         ratio("uplift_installs", "organic_installs").alias("organic_share"),
         "carry_over",

@@ -63,12 +63,13 @@ def fit_uplift(series: pd.DataFrame, carry_over: float, half_saturation: float,
         return 1 - (errors**2).mean() / outcome[held_out].var()
 
     _, effects = _fit_with_positive_effects(baseline, pressure, outcome)
+    exposure, errors = pressure.sum(axis=0), _standard_errors(baseline, pressure, outcome)
     return {
         "days": len(days),
         "organic_installs": outcome.sum(),
         "holdout_r2": holdout_r2(pressure),
         "baseline_r2": holdout_r2(pressure[:, :0]),
-        "networks": list(zip(spend.columns, spend.sum(), effects * pressure.sum(axis=0))),
+        "networks": list(zip(spend.columns, spend.sum().round(6), effects * exposure, errors * exposure)),
     }
 
 
@@ -94,3 +95,12 @@ def _fit_with_positive_effects(
         if np.allclose(effects, before, rtol=1e-9, atol=0):
             break
     return inverse @ (outcome - causes @ effects), effects
+
+
+def _standard_errors(controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+    """The ordinary least-squares standard error of each cause's weight."""
+    design = np.column_stack([controls, causes])
+    inverse = np.linalg.pinv(design)
+    residuals = outcome - design @ (inverse @ outcome)
+    variance = residuals @ residuals / max(len(outcome) - design.shape[1], 1)
+    return np.sqrt(variance * (inverse[controls.shape[1] :] ** 2).sum(axis=1))

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     # One campaign or device can hold a third of all rows: split its join partition even where
     # that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load, or one batch of a stream, generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -255,6 +255,7 @@ def test_organic_uplift_finds_a_planted_effect_and_no_other(spark, studio):
     assert (effective.network, effective.carry_over, effective.half_saturation) == ("adlark", 0.4, 2)
     assert effective.uplift_installs == pytest.approx(planted.sum(), rel=0.1)
     assert 0 <= idle.uplift_installs < 0.03 * planted.sum()
+    assert idle.uplift_installs < 3 * idle.standard_error < effective.uplift_installs / 10
     assert effective.holdout_r2 > 0.95 > effective.baseline_r2
 
 
