@@ -16,6 +16,7 @@ from cohortflow.jobs.intake import take_in
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
 from cohortflow.schemas import COUNT, DATE, record
+from cohortflow.session import cached
 from cohortflow.sources import sinks
 from cohortflow.sources.table import Table
 
@@ -50,7 +51,8 @@ def refresh_ad_revenue(run: Run) -> None:
     def load(pages: DataFrame) -> None:
         table, batch = run.warehouse.facts("ad_revenue"), latest_fetch(run, pages)
         before = sinks.replace_date_range(table, batch, "date", run.window, _is_replaceable(run))
-        refresh_log(run).append(refresh_summary(run, before, batch))
-        logger.info("ad_revenue: replaced %s..%s", run.window.first, run.window.last)
+        with cached(refresh_summary(run, before, batch)) as summary:
+            refresh_log(run).append(summary)
+            logger.info("ad_revenue %s..%s: %d rows deleted, %d inserted", *summary.first())
 
     take_in(run, video.AD_REVENUE_FEED, run.read("vendor_payloads"), load)

@@ -1,5 +1,7 @@
 """The shape of cohorts' revenue curves: a power-law fit of each, and clusters of similar ones."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -14,6 +16,7 @@ from cohortflow.session import checkpoint
 
 SHAPE_HORIZONS = (1, 2, 3, 7, 14, 30)
 SHAPE_END = 45
+_SHAPES_PER_TASK = 100_000
 
 
 def power_curves(cohorts: Cohorts) -> DataFrame:
@@ -57,15 +60,7 @@ def cluster_curves(cohorts: Cohorts, clusters: int = 4, seed: int = 0) -> DataFr
     earners = observed_horizons(cohorts, (*SHAPE_HORIZONS, SHAPE_END)).where(F.col(end) > 0)
     shape = F.array(*(ratio(horizon_column(horizon), end) for horizon in SHAPE_HORIZONS))
     shapes = earners.select(*cohorts.keys, ratio(horizon_column(7), end).alias("d7_share"), shape.alias("shape"))
-    # Starting centres are sampled by row position, so the order is pinned along with the rows.
-    points = checkpoint(shapes.sortWithinPartitions(*cohorts.keys)).withColumn("features", array_to_vector("shape"))
-
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        # Only the row solver copes with fewer distinct shapes than clusters.
-        learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row", predictionCol="cluster")
-        assigned = learner.fit(points).transform(points)
+    assigned = _with_cluster(checkpoint(shapes).withColumn("features", array_to_vector("shape")), clusters, seed)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[slot]) for slot in range(len(SHAPE_HORIZONS))))
     centres = assigned.groupBy("cluster").agg(mean_shape.alias("centre"))
@@ -74,3 +69,16 @@ def cluster_curves(cohorts: Cohorts, clusters: int = 4, seed: int = 0) -> DataFr
     return assigned.join(F.broadcast(centres), "cluster").select(
         *cohorts.keys, "d7_share", "cluster", F.round(distance, 12).alias("distance")
     )
+
+
+def _with_cluster(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    partitions = math.ceil(points.count() / _SHAPES_PER_TASK)
+    if not partitions:
+        return points.withColumn("cluster", F.lit(0))
+    # Equal shapes are fitted as one weighted point. Starting centres are sampled by position, so the
+    # layout is made to follow from the data alone.
+    distinct = points.groupBy("shape").count().repartition(partitions, "shape").sortWithinPartitions("shape")
+    # Only the row solver copes with fewer distinct shapes than clusters.
+    learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row", weightCol="count")
+    model = learner.fit(distinct.withColumn("features", array_to_vector("shape")))
+    return model.setPredictionCol("cluster").transform(points)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +19,21 @@ AD_WATCHED = "Ad Watched"
 _RATE_KEY = ("date", "platform", "country")
 
 
-def impression_revenue(events: DataFrame, rates: DataFrame, impressions_per_rate: int = 1) -> DataFrame:
+def impression_revenue(
+    events: DataFrame, rates: DataFrame, split_by: Sequence[str] = (), impressions_per_rate: int = 1
+) -> DataFrame:
     """Watched ads per cohort and day, valued at the first rate entered for that day, platform and country.
 
     The rates table calls its column ``cpm`` but holds dollars per single impression; pass 1000 for a
-    table of true rates per mille. Rows without a rate stay, unvalued.
+    table of true rates per mille. Rows without a rate stay, unvalued. ``split_by`` names further
+    event columns to group by.
     """
-    watched = events.where(F.col("event_name") == AD_WATCHED).select(
-        "event_id", "app", F.col("birth_day").alias("install_date"), F.col("day").alias("date"), "platform", "country"
+    watched = events.where(F.col("event_name") == AD_WATCHED)
+    views = (
+        watched.withColumnsRenamed({"birth_day": "install_date", "day": "date"})
+        .groupBy("app", "install_date", *_RATE_KEY, *split_by)
+        .agg(F.count_distinct("event_id").alias("impressions"))
     )
-    views = watched.groupBy("app", "install_date", *_RATE_KEY).agg(F.count_distinct("event_id").alias("impressions"))
     first_rates = rates.groupBy(*_RATE_KEY).agg(F.min_by("cpm", "rate_id").alias("cpm"))
     earned = (F.col("cpm") * F.col("impressions") / impressions_per_rate).cast(MONEY)
     return match(views, first_rates, _RATE_KEY).withColumn("revenue", earned)

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
 from cohortflow.functions.marketing import ORGANIC, PAID, net_ticks
-from cohortflow.functions.numbers import ratio, to_dollars, total
+from cohortflow.functions.numbers import ratio, to_dollars, to_ticks, total
 from cohortflow.operators.joins import match
 from cohortflow.operators.ordered import fill_steps
 
 WORLDWIDE = "ww"
 
+# The kinds of revenue that cohorts are valued by.
+IN_APP_PURCHASES = "IAP"
+AD_EARNINGS = "Ads"
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -65,11 +69,17 @@ class Cohorts:
     grain: Grain
     as_of: date
     studio: Studio
+    rev_type: str = IN_APP_PURCHASES
 
     @property
     def keys(self) -> tuple[str, ...]:
         return self.grain.keys
 
+    @property
+    def net_revenue(self) -> Column:
+        """What the studio keeps of a revenue row, in ticks. Promotions and the store take only from purchases."""
+        return net_ticks("revenue", "date", self.studio) if self.rev_type == IN_APP_PURCHASES else to_ticks("revenue")
+
 
 def in_scope(cohorts: Cohorts, earlier: Sequence[date] = ()) -> Column:
     """Whether a row of either table belongs to the grain, on the as-of date or an ``earlier`` one."""
@@ -112,7 +122,7 @@ def cohort_sizes(cohorts: Cohorts) -> DataFrame:
 
 def daily_revenue(cohorts: Cohorts) -> DataFrame:
     """Net revenue per cohort key and purchase date, with the players' age on that date."""
-    net = F.sum(net_ticks("revenue", "date", cohorts.studio))
+    net = F.sum(cohorts.net_revenue)
     days = cohort_rows(cohorts.revenue, cohorts).groupBy(*cohorts.keys, "date")
     return days.agg(F.datediff("date", "install_date").alias("install_age"), to_dollars(net).alias("revenue"))
 
@@ -137,7 +147,7 @@ def ledger(cohorts: Cohorts, earlier: Sequence[date] = ()) -> DataFrame:
     keys, age = cohorts.keys, F.greatest(F.datediff("date", "install_date"), F.lit(0))
     sizes = cohort_rows(cohorts.installs, cohorts, earlier).select(*keys, F.lit(0).alias("install_age"), "installs")
     earnings = cohort_rows(cohorts.revenue.where(F.col("date") <= cohorts.as_of), cohorts, earlier).select(
-        *keys, age.alias("install_age"), net_ticks("revenue", "date", cohorts.studio).alias("revenue")
+        *keys, age.alias("install_age"), cohorts.net_revenue.alias("revenue")
     )
     entries = sizes.unionByName(earnings, allowMissingColumns=True)
     cohort_age = F.datediff("as_of", "install_date")

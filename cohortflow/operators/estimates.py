@@ -62,23 +62,21 @@ def _merge_group() -> Column:
 def top_sub_sites(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Every site with at least ``share`` of the attributed install rows, and none with under half of that.
 
-    The frequent-items sketch is sized so that a count is off by less than a quarter of ``share``,
-    which leaves a safe line to draw between the two.
+    Each merge group reports its most frequent sites from a sketch. The lists are long enough that a
+    site's summed count is off by less than a quarter of ``share``, which leaves a safe line to draw.
     """
     site = ["publisher_name", "publisher_sub_site_id"]
     installs = log.where(F.col("record_type") == INSTALL_RECORD).dropna(subset=site)
-    tracked, most_leaders = round(20 / share), round(2 / share)
-    parts = installs.withColumn("site", F.to_json(F.array(*site))).groupBy(_merge_group()).agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(site, {tracked})").alias("sketch")
-    )
-    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_leaders})")
-    counted = parts.agg(F.sum("rows").alias("total_rows"), leaders.alias("leaders"))
-    is_large = F.col("count") >= 0.75 * share * F.col("total_rows")
-    large = counted.select("total_rows", F.inline("leaders")).where(is_large)
+    listed, tracked = F.lit(round(10 / share)), F.lit(round(20 / share))
+    leaders = F.call_function("approx_top_k", F.to_json(F.array(*site)), listed, tracked)
+    parts = installs.groupBy(_merge_group()).agg(F.count("*").alias("rows"), leaders.alias("leaders"))
+    merged = parts.agg(F.sum("rows").alias("total_rows"), F.flatten(F.collect_list("leaders")).alias("leaders"))
+
+    sites = merged.select("total_rows", F.inline("leaders")).groupBy("item", "total_rows")
+    is_large = F.col("install_rows") >= 0.75 * share * F.col("total_rows")
+    large = sites.agg(F.sum("count").alias("install_rows")).where(is_large)
     pair = F.from_json("item", "array<string>")
-    return large.select(
-        pair[0].alias("ad_network"), pair[1].alias("sub_site_id"), F.col("count").alias("install_rows"), "total_rows"
-    )
+    return large.select(pair[0].alias("ad_network"), pair[1].alias("sub_site_id"), "install_rows", "total_rows")
 
 
 def network_overlap(log: DataFrame, networks: Sequence[str]) -> DataFrame:

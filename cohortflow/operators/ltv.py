@@ -20,7 +20,6 @@ from cohortflow.functions.numbers import ratio, to_dollars, to_rounded_dollars,
 from cohortflow.operators.benchmark import benchmark_curve
 from cohortflow.operators.cohorts import Cohorts, Grain, cohort_totals, horizon_column, ledger, revenue_through
 
-IN_APP_PURCHASES = "IAP"
 YOUNG = "young"
 MATURE = "mature"
 HORIZON_DECIMALS = 3
@@ -39,7 +38,7 @@ def cohort_ltv(cohorts: Cohorts, benchmark: DataFrame | None = None) -> DataFram
         *cohorts.keys,
         "installs",
         F.lit(cohorts.grain.cohort_type).alias("cohort_type"),
-        F.lit(IN_APP_PURCHASES).alias("rev_type"),
+        F.lit(cohorts.rev_type).alias("rev_type"),
         *value_columns(cohorts.studio.ltv),
     )
 

@@ -54,7 +54,7 @@ def revenue_coverage(cohorts: Cohorts) -> DataFrame:
     excluded = F.when(~in_scope(cohorts), "out_of_scope").when(F.col("date") > cohorts.as_of, "future")
     keyed = with_buckets(cohorts.revenue.withColumn("excluded", excluded), cohorts)
     per_cohort = keyed.groupBy(*cohorts.keys, "excluded").agg(
-        F.count("*").alias("row_count"), total(net_ticks("revenue", "date", cohorts.studio)).alias("net")
+        F.count("*").alias("row_count"), total(cohorts.net_revenue).alias("net")
     )
     size = F.col("installs")
     by_size = F.when(size.isNull(), "no_cohort").when(size < cohorts.grain.min_installs, "small_cohort")

@@ -12,8 +12,9 @@ from cohortflow.config import Studio
 from cohortflow.functions.dates import DateRange, days_until_fetch, half_day_start
 from cohortflow.functions.numbers import money_total, or_zero, ratio, total
 from cohortflow.functions.parsing import read_date, read_money, read_wall_clock
+from cohortflow.operators.joins import match
 from cohortflow.operators.purchases import is_valid_purchase, purchase_price
-from cohortflow.schemas import INSTALL_RECORD, PURCHASE_RECORD, REVENUE_KEY, SPENDING_KEY
+from cohortflow.schemas import INSTALL_RECORD, INSTALLS_KEY, PURCHASE_RECORD, REVENUE_KEY, SPENDING_KEY
 
 
 def log_slices(log: DataFrame) -> DataFrame:
@@ -81,6 +82,18 @@ def _violations(table_name: str, rows: DataFrame, checks: Mapping[str, Column],
     return listed.select(F.lit(table_name).alias("table_name"), "check_name", "row_count", "violations")
 
 
+def withdrawn_installs(stored: DataFrame, fetched: DataFrame, window: DateRange) -> DataFrame:
+    """The window's stored install rows that the run date's fetch lacks, with when they were ``last_reported``.
+
+    An upsert leaves such rows in place. They point to a failed request, or to installs that the vendor
+    has moved to another segment and that now count twice.
+    """
+    in_window = window.covers("install_date")
+    reported = fetched.where(in_window).groupBy(*INSTALLS_KEY).agg(F.max("fetched_at").alias("last_reported"))
+    last_day = F.col("last_reported").cast("date")
+    return match(stored.where(in_window), reported, INSTALLS_KEY).where(last_day.isNull() | (last_day < window.last))
+
+
 def restatement_drift(insights: DataFrame) -> DataFrame:
     """Per ad account and days of lag, how reported spend compares with the figure it finally became."""
     figure = ("account_id", "date", "ad_id", "country")

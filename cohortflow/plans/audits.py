@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.feeds import payloads
+from cohortflow.feeds import analytics, payloads
 from cohortflow.operators import quality
 from cohortflow.plans.settings import open_run
 
@@ -27,6 +27,14 @@ def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stored_table_audit(*tables, run.as_of)
 
 
+def withdrawn_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent stored install rows that the vendor no longer reports, and that a load would leave standing."""
+    run = open_run(spark, data_dir)
+    pages = analytics.INSTALLS_FEED.pages(run.read("vendor_payloads"))
+    fetched = analytics.install_rows(pages, run.read("campaign_aliases"), run.studio)
+    return quality.withdrawn_installs(run.read("stored_installs"), fetched, run.window)
+
+
 def restatement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far reported ad spend still moves after each day of lag, for sizing the reload window."""
     return quality.restatement_drift(open_run(spark, data_dir).read("ad_insights"))

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.jobs import ltv_refresh
-from cohortflow.operators import benchmark, cohorts, ltv, ltv_review
+from cohortflow.operators import benchmark, cohorts, event_cohorts, ltv, ltv_review
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET, COUNTRY, Cohorts, Grain
-from cohortflow.operators.event_tables import tables_from_events
 from cohortflow.plans.settings import open_run, stored_cohorts
 
 BACKTEST_DAYS = 90
@@ -49,8 +48,15 @@ def cohort_ltv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_ltv_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country lifetime value from raw events alone, as a check on the analytics vendor."""
     run = open_run(spark, data_dir)
-    installs, revenue = tables_from_events(run.read("app_events"), run.read("campaign_aliases"), run.as_of, run.studio)
-    return ltv.cohort_ltv(Cohorts(installs, revenue, COUNTRY, run.as_of, run.studio))
+    events, aliases = run.read("app_events"), run.read("campaign_aliases")
+    return ltv.cohort_ltv(event_cohorts.purchase_cohorts(events, aliases, COUNTRY, run.as_of, run.studio))
+
+
+def cohort_ltv_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country cohort's ad earnings at ten horizons, stored beside purchases as a second revenue type."""
+    run = open_run(spark, data_dir)
+    inputs = map(run.read, ("app_events", "ad_rates", "campaign_aliases"))
+    return ltv_refresh.refresh_ltv(run, event_cohorts.ad_cohorts(*inputs, COUNTRY, run.as_of, run.studio), [COUNTRY])
 
 
 def country_installs(spark: SparkSession, data_dir: str) -> DataFrame:

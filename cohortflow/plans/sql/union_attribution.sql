@@ -1,2 +1,3 @@
 -- uses: ingest_attribution_log
-SELECT * FROM ingest_attribution_log WHERE event_date BETWEEN DATE '2017-02-22' AND DATE '2017-03-01'
+SELECT log_id, record_type, install_date, install_time, revenue_usd, purchase_validation_status
+FROM ingest_attribution_log

@@ -90,9 +90,11 @@ def union_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reload window's install and purchase rows in the attribution table's shape, copies included."""
+    """Install and purchase rows together, with the purchase fields that are filled in for installs."""
     run = open_run(spark, data_dir)
-    return attribution.attribution_rows(run.read("attribution_log"), run.studio).where(run.window.covers("event_date"))
+    return attribution.attribution_rows(run.read("attribution_log"), run.studio).select(
+        "log_id", "record_type", "install_date", "install_time", "revenue_usd", "purchase_validation_status"
+    )
 
 
 def upsert_measures(spark: SparkSession, data_dir: str) -> DataFrame:

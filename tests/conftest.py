@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The tests' jobs end before the JVM's optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
