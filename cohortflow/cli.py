@@ -94,11 +94,12 @@ def _open_run(spark: SparkSession, options: argparse.Namespace) -> Run:
     studio = Studio.load(options.studio)
     if options.look_back_days is not None:
         studio = replace(studio, look_back_days=options.look_back_days)
-    return Run(Landing(spark, options.landing, options.fetched_since), options.warehouse, options.as_of, studio)
+    landing = Landing(spark, options.landing, options.fetched_since)
+    return Run(landing, options.warehouse, options.as_of or date.today(), studio, follows_calendar=not options.as_of)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    spark.conf.set(settings.AS_OF, str(options.as_of))
+    spark.conf.set(settings.AS_OF, str(options.as_of or date.today()))
     spark.conf.set(settings.STUDIO, options.studio or "")
     result = named_queries()[options.name](spark, options.landing)
     if options.output:
@@ -110,7 +111,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--landing", required=True, help="folder of the input tables")
-    inputs.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
+    inputs.add_argument("--as-of", type=date.fromisoformat, help="run date (default: today)")
     inputs.add_argument("--studio", help="TOML file of business rules (default: the sample studio's)")
 
     parser = argparse.ArgumentParser(prog="cohortflow", description="Marketing loads, lifetime value and reports.")

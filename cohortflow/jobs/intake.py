@@ -60,6 +60,9 @@ def take_in(
 ) -> None:
     """Call ``load`` with the feed's parsed pages while its suspect payloads and undated rows are recorded."""
     with cached(feed.pages(payloads)) as pages:
+        # Counting fills the cache, which the three steps would otherwise race to compute.
+        received = pages.count()
+        logger.info("%s: %d payloads", feed.name, received)
         run_together(
             run.spark,
             partial(load, pages),

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
 from cohortflow.functions.dates import DateRange
@@ -20,17 +21,26 @@ HISTORY_TABLES = ("spending", "installs", "revenue", "ad_revenue")
 
 @dataclass(frozen=True)
 class Run:
-    """One day's run over a landing folder and a warehouse."""
+    """One day's run over a landing folder and a warehouse.
+
+    A run that ``follows_calendar`` lets its streams outlive the day on which they were started.
+    """
 
     landing: Landing
     warehouse_path: str
     as_of: date
     studio: Studio
+    follows_calendar: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.landing.spark
 
+    @property
+    def stream_day(self) -> date | Column:
+        """The day after which a stream takes an event to be dated by a wrong clock."""
+        return F.current_date() if self.follows_calendar else self.as_of
+
     @property
     def window(self) -> DateRange:
         """The days that this run restates."""

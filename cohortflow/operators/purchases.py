@@ -49,7 +49,7 @@ def _is_completed(rule: PurchaseRule) -> Column:
     return reduce(and_, [*required, *(F.coalesce(check, F.lit(True)) for check in if_set)], F.lit(True))
 
 
-def _validity_rules(as_of: date, studio: Studio) -> dict[str, Column]:
+def _validity_rules(as_of: date | Column, studio: Studio) -> dict[str, Column]:
     """The conditions of a genuine purchase, in the order they are judged. Null breaks a rule."""
     return {
         "dates": (F.col("day") <= as_of) & F.col("birth_day").between(studio.analytics.first_cohort, as_of),
@@ -64,7 +64,7 @@ def _is_purchase_event(studio: Studio) -> Column:
     return F.col("event_name").isin(*sorted({app.purchase.event_name for app in studio.apps}))
 
 
-def is_valid_purchase(as_of: date, studio: Studio) -> Column:
+def is_valid_purchase(as_of: date | Column, studio: Studio) -> Column:
     """Whether an event is a genuine purchase. The name and date conditions reach the scan."""
     return reduce(and_, _validity_rules(as_of, studio).values(), _is_purchase_event(studio))
 
@@ -74,7 +74,7 @@ def purchase_price(studio: Studio) -> Column:
     return read_price(_per_app(studio, lambda rule: _attribute(rule.price_attribute)))
 
 
-def purchase_deliveries(events: DataFrame, as_of: date, studio: Studio) -> DataFrame:
+def purchase_deliveries(events: DataFrame, as_of: date | Column, studio: Studio) -> DataFrame:
     """Genuine purchase events with ``transaction_id`` and ``amount_usd``, redelivered copies included."""
     return events.where(is_valid_purchase(as_of, studio)).withColumns(
         {"transaction_id": _per_app(studio, _transaction_id), "amount_usd": purchase_price(studio)}

@@ -1,6 +1,6 @@
 """The ways a batch changes a stored table.
 
-Each reads and rewrites only the partitions that the batch touches, takes effect at once, and can be
+Each rewrites only the partitions that the batch touches, takes effect at once, and can be
 repeated with the same outcome.
 """
 
@@ -40,6 +40,20 @@ def replace_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> list[str]
     return merge_into(table, rows, lambda stored, batch: merge.replace_keys(stored, batch, key))
 
 
+def replace_keys_anywhere(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Replace the one stored row of each key in ``rows``, which may lie in another partition.
+
+    The whole table is searched, but only partitions that lose or gain a row are rewritten.
+    """
+    if not table.partitions:
+        table.overwrite(rows)
+        return
+    stored = table.read()
+    with cached(merge.without_keys(rows, merge.with_keys(stored, rows, key), table.schema.names)) as changed:
+        touched = table.partitions_of(changed.unionByName(merge.with_keys(stored, changed, key)))
+        table.replace_partitions(merge.replace_keys(table.read(touched), changed, key), touched)
+
+
 def replace_date_range(table: Table, batch: DataFrame, column: str, days: DateRange, replaceable: Column) -> DataFrame:
     """Exchange the replaceable rows of ``days`` for those of ``batch``, also on days that the batch lacks.
 

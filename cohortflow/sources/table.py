@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.session import empty_frame
@@ -35,7 +36,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
-        self._partition = partition
+        self._partition = F.coalesce(F.nullif(partition, F.lit("")), F.lit("unknown"))
         self._folder = Folder(spark, path)
         versions = [name for name in self._folder.names("versions") if name.endswith(".json")]
         self.version = int(versions[-1].removesuffix(".json")) if versions else 0

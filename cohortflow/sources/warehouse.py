@@ -75,10 +75,6 @@ class Warehouse:
         """The name of the partition in which a :meth:`by_value` table keeps these values."""
         return _SEPARATOR.join(map(str, values))
 
-    def by_hash(self, name: str, schema: StructType, *columns: str, buckets: int = 8) -> Table:
-        """For tables whose rows change regardless of any date."""
-        return Table(self.spark, self._folder / name, schema, F.pmod(F.xxhash64(*columns), buckets).cast("string"))
-
 
 def _month_of(column: str) -> Column:
     return F.substring(F.col(column).cast("string"), 1, len("yyyy-MM"))

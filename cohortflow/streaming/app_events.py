@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from cohortflow.functions.marketing import net_ticks, source_class
 from cohortflow.functions.numbers import to_dollars, total
 from cohortflow.jobs.run import Run
 from cohortflow.operators.cohorts import horizon_column
+from cohortflow.operators.merge import with_keys
 from cohortflow.operators.ordered import running_totals
 from cohortflow.operators.players import DAILY_COHORT, is_new_player, is_payment, player_age
 from cohortflow.operators.purchases import purchase_deliveries
 from cohortflow.schemas import COUNT, INT, MOMENT, MONEY, TEXT, record
-from cohortflow.session import cached
+from cohortflow.session import cached, run_together
 from cohortflow.sources import sinks
 from cohortflow.streaming.runner import Stream
 
@@ -38,7 +40,7 @@ def live_new_users(run: Run) -> Stream:
 
 def live_cohort_revenue(run: Run) -> Stream:
     """Each daily cohort's purchases and net revenue, in all and by the early horizons."""
-    purchases = purchase_deliveries(run.landing.stream("app_events"), run.as_of, run.studio).select(
+    purchases = purchase_deliveries(run.landing.stream("app_events"), run.stream_day, run.studio).select(
         "event_id",
         "app",
         "platform",
@@ -63,21 +65,25 @@ def live_payer_milestones(run: Run, milestones: Sequence[int] = MILESTONES) -> S
     milestone can never matter again, and only those up to it are remembered, even for the id that
     all untracked devices share.
     """
-    remembered = run.warehouse.by_hash("live/early_payments", _PAYMENTS, *_PAYER)
-    table = run.warehouse.by_hash("live/payer_milestones", _MILESTONES, *_PAYER)
+    remembered = run.warehouse.by_day("live/early_payments", _PAYMENTS, "event_time")
+    table = run.warehouse.by_day("live/payer_milestones", _MILESTONES, "reached_at")
     before = F.col("total") - F.col("amount_usd")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            known = remembered.read().join(batch.select(*_PAYER).distinct(), _PAYER, "left_semi")
+            known = with_keys(remembered.read(), batch, _PAYER)
             payments = known.unionByName(batch).distinct()
             summed = running_totals(payments, _PAYER, ["event_time", "event_id"], {"total": F.col("amount_usd")})
         early = summed.where(before < max(milestones))
         reached = early.withColumn("milestone", F.explode(F.lit(list(milestones)))).where(
             (before < F.col("milestone")) & (F.col("milestone") <= F.col("total"))
         )
-        sinks.replace_keys(table, reached.withColumnRenamed("event_time", "reached_at").to(_MILESTONES), _PAYER)
-        sinks.replace_keys(remembered, early.to(_PAYMENTS), _PAYER)
+        answers = reached.withColumnRenamed("event_time", "reached_at").to(_MILESTONES)
+        run_together(
+            run.spark,
+            partial(sinks.replace_keys_anywhere, table, answers, [*_PAYER, "milestone"]),
+            partial(sinks.insert_if_absent, remembered, early.to(_PAYMENTS), ["event_id"]),
+        )
 
-    purchases = purchase_deliveries(run.landing.stream("app_events"), run.as_of, run.studio)
+    purchases = purchase_deliveries(run.landing.stream("app_events"), run.stream_day, run.studio)
     return Stream(purchases.where(is_payment()).select(*_PAYMENTS.names), apply_batch, table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, redirect_stdout
 from datetime import date, datetime, timedelta
@@ -107,16 +108,17 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """The same rows in any order, repeats included; only floats may differ, within ``tolerance``."""
 
-    def order(row: Sequence) -> tuple[str, list[float]]:
-        exact = [cell for cell in row if not isinstance(cell, float)]
-        return str([None if cell is None else str(cell) for cell in exact]), [c for c in row if isinstance(c, float)]
+    def order(row: tuple) -> tuple[int, list[float]]:
+        exact = tuple(cell for cell in row if not isinstance(cell, float))
+        return hash(exact), [cell for cell in row if isinstance(cell, float)]
 
     def same(one: object, other: object) -> bool:
         if isinstance(one, float) and isinstance(other, float):
             return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
         return one == other
 
-    actual, expected = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or len(got) == len(wanted) and all(map(same, got, wanted)), f"{got}\n!= {wanted}"
-    assert len(actual) == len(expected)
+    actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    surplus, missing = (sorted(rest.elements(), key=order) for rest in (actual - expected, expected - actual))
+    assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
+    for got, wanted in zip(surplus, missing):
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got}\n!= {wanted}"

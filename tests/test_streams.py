@@ -1,5 +1,8 @@
 """Streams fed out of order over several batches, stopped in the middle of one and resumed."""
 
+from dataclasses import replace
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortflow.plans import settings, sql, streams
 from cohortflow.streaming import app_events, attribution
-from tests.support import TODAY, assert_same_rows, at, fetch, land, stop_before_commit, values
+from tests.support import TODAY, assert_same_rows, at, days_ago, fetch, land, stop_before_commit, values
 
 STATIC_TABLES = ("campaign_aliases", "stored_installs", "adsets")
 
@@ -43,7 +46,7 @@ def interrupted(spark, sample_dir, landing_dir, run):
         (streams.stream_install_purchase_pairs, "attribution_log", "conversions"),
         (streams.stream_new_users, "app_events", "new_users"),
         (streams.stream_cohort_revenue, "app_events", "cohort_revenue"),
-        (streams.stream_payer_milestones, "app_events", "early_payments"),
+        (streams.stream_payer_milestones, "app_events", "payer_milestones"),
     ],
 )
 def test_batches_order_and_a_stop_do_not_change_the_result(interrupted, duck, query, source, last_table):
@@ -80,18 +83,27 @@ def test_a_batch_that_is_applied_twice_adds_nothing(run, landing_dir):
     assert values(stream.table.read(), "seconds_to_purchase") == [(0,), (604_800,)]
 
 
-def test_a_late_purchase_brings_milestones_forward(run, landing_dir):
-    def purchase(event_id, hour, price):
-        attributes = {"a:CompletionType": "Success", "a:Price_USD": price}
-        player = {"user_id": 1, "app": "Fernix", "platform": "Android", "birth_day": TODAY, "day": TODAY}
-        return {
-            **player,
-            "event_id": event_id,
-            "event_time": at(f"{TODAY} {hour}:00"),
-            "event_name": "PurchaseMade",
-            "attributes": attributes,
-        }
+def purchase(event_id, hour, price, day=TODAY):
+    return {
+        "event_id": event_id,
+        "user_id": 1,
+        "app": "Fernix",
+        "platform": "Android",
+        "birth_day": TODAY,
+        "day": day,
+        "event_time": at(f"{day} {hour}:00"),
+        "event_name": "PurchaseMade",
+        "attributes": {"a:CompletionType": "Success", "a:Price_USD": price},
+    }
+
 
+def test_a_stream_that_follows_the_calendar_outlives_its_first_day(run, landing_dir):
+    land(landing_dir, "app_events", [purchase(1, 12, "10", days_ago(-3)), purchase(2, 12, "10", date(2999, 1, 1))])
+    totals = app_events.live_cohort_revenue(replace(run, follows_calendar=True)).catch_up()
+    assert values(totals, "purchases", "d1_rev", "d7_rev") == [(1, 0, 7)]
+
+
+def test_a_late_purchase_brings_milestones_forward(run, landing_dir):
     land(landing_dir, "app_events", [purchase(1, 12, "5"), purchase(2, 13, "95"), purchase(3, 14, "7")])
     land(landing_dir, "app_events", [purchase(1, 12, "5"), purchase(4, 11, "45")])
     land(landing_dir, "app_events", [])

@@ -93,6 +93,16 @@ def test_replacing_a_range_clears_days_that_the_batch_lacks_and_spares_protected
     assert values(table.read()) == spared
 
 
+def test_a_key_can_move_to_another_partition_while_unchanged_ones_keep_their_files(rows, reopen):
+    table = reopen()
+    table.overwrite(rows((TODAY, "moves", "A", 1), (OLD, "same", "A", 2), (None, "undated", "A", 3)))
+    untouched = table.read(["2016-05"]).inputFiles()
+    batch = [(None, "new", "B", 4), (OLD, "same", "A", 2), (days_ago(3), "moves", "B", 1)]
+    sinks.replace_keys_anywhere(table, rows(*batch), ["ad"])
+    assert values(table.read()) == [batch[0], (None, "undated", "A", 3), *batch[1:]]
+    assert table.read(["2016-05"]).inputFiles() == untouched
+
+
 def test_a_failed_write_changes_nothing(rows, reopen):
     reopen().overwrite(rows((TODAY, "x", "A", 5)))
     failing = reopen().read().withColumn("title", F.raise_error("title").cast("string"))
