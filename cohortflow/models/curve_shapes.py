@@ -79,6 +79,6 @@ def _with_cluster(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     # layout is made to follow from the data alone.
     distinct = points.groupBy("shape").count().repartition(partitions, "shape").sortWithinPartitions("shape")
     # Only the row solver copes with fewer distinct shapes than clusters.
-    learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row", weightCol="count")
+    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", weightCol="count")
     model = learner.fit(distinct.withColumn("features", array_to_vector("shape")))
     return model.setPredictionCol("cluster").transform(points)

@@ -18,6 +18,7 @@ SPEND_LIMITS = (0.5, 2.0)
 # Each search pass narrows the range 256-fold; five passes leave a trillionth of it.
 _SEARCH_STEPS = 256
 _SEARCH_PASSES = 5
+_MAX_BROADCAST_APPS = 100_000
 
 
 def install_response_curves(spending: DataFrame, min_days: int = 7) -> DataFrame:
@@ -57,10 +58,16 @@ def allocate_budget(curves: DataFrame) -> DataFrame:
     search = campaigns.groupBy("app").agg(
         F.min(log_gain_at(most)).alias("floor"), (F.max(log_gain_at(least)) - F.min(log_gain_at(most))).alias("width")
     )
+    # Spark cannot tell that the search has one row per app, and would shuffle the campaigns by app.
+    has_few_apps = search.count() <= _MAX_BROADCAST_APPS
+
+    def with_range(ranges: DataFrame) -> DataFrame:
+        return match(campaigns, F.broadcast(ranges) if has_few_apps else ranges, ["app"])
+
     for _ in range(_SEARCH_PASSES):
-        search = _narrow(search, campaigns, overspend=planned - F.col("mean_spend"))
+        search = _narrow(with_range(search), overspend=planned - F.col("mean_spend"))
 
-    solved = match(campaigns, search.withColumnRenamed("floor", "log_gain"), ["app"])
+    solved = with_range(search).withColumnRenamed("floor", "log_gain")
     spend = F.when(F.col("campaigns") == 1, F.col("mean_spend")).otherwise(planned)
     return solved.select(
         "app",
@@ -71,14 +78,13 @@ def allocate_budget(curves: DataFrame) -> DataFrame:
     )
 
 
-def _narrow(search: DataFrame, campaigns: DataFrame, overspend: Column) -> DataFrame:
+def _narrow(campaigns: DataFrame, overspend: Column) -> DataFrame:
     """Shrink each app's range to the highest step of it at which the whole budget is still spent."""
-    steps = search.select("app", "floor", (F.col("width") / _SEARCH_STEPS).alias("width"))
     rungs = F.sequence(F.lit(0), F.lit(_SEARCH_STEPS - 1))
-    ladder = match(campaigns, steps, ["app"]).withColumn("rung", F.explode(rungs))
+    ladder = campaigns.withColumn("width", F.col("width") / _SEARCH_STEPS).withColumn("rung", F.explode(rungs))
     candidates = ladder.withColumn("log_gain", F.col("floor") + F.col("rung") * F.col("width"))
     balances = candidates.groupBy("app", "width", "rung", "log_gain").agg(
         F.sum(overspend).alias("overspend"), F.count("*").alias("campaigns")
     )
-    affordable = balances.where("overspend >= 0 OR rung = 0")
-    return affordable.groupBy("app", "width", "campaigns").agg(F.max("log_gain").alias("floor"))
+    spends_all = balances.where("overspend >= 0 OR rung = 0")
+    return spends_all.groupBy("app", "width", "campaigns").agg(F.max("log_gain").alias("floor"))

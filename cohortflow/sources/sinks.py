@@ -35,9 +35,9 @@ def upsert_measures(table: Table, arrivals: DataFrame, key: Sequence[str], measu
     merge_into(table, latest, lambda stored, batch: merge.upsert_measures(stored, batch, key, measures))
 
 
-def replace_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> list[str]:
+def replace_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Replace all stored rows of each key in ``rows``. The key has to determine the partition."""
-    return merge_into(table, rows, lambda stored, batch: merge.replace_keys(stored, batch, key))
+    merge_into(table, rows, lambda stored, batch: merge.replace_keys(stored, batch, key))
 
 
 def replace_keys_anywhere(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

@@ -10,6 +10,7 @@ from cohortflow import Studio, session
 from cohortflow.config import LtvModel
 from cohortflow.operators import merge
 from cohortflow.operators.campaigns import rename_campaigns
+from cohortflow.operators.ordered import running_totals
 from cohortflow.plans import app_events, lifetime_value, steps
 from cohortflow.sources import database
 from tests.support import physical_plan
@@ -77,6 +78,13 @@ def test_an_upsert_splits_a_key_that_the_stored_table_repeats(small_cluster):
     assert "skew=true" in physical_plan(counts)
 
 
+def test_a_result_outlives_everything_that_executors_had_cached(spark):
+    ranked = running_totals(hot_campaign_rows(spark), ["campaign"], ["note"], {"position": F.lit(1)})
+    for held in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        held.unpersist(True)
+    assert ranked.agg(F.max("position")).collect() == [(30_000,)]
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     other = spark.newSession()
     other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

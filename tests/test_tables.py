@@ -4,22 +4,29 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import DateRange
-from cohortflow.operators.merge import with_arrival
+from cohortflow.operators import merge
 from cohortflow.schemas import COUNT, DATE, MOMENT, TEXT, record
+from cohortflow.session import checkpoint
 from cohortflow.sources import sinks
 from cohortflow.sources.table import ConcurrentChangeError
 from cohortflow.sources.warehouse import Warehouse
-from tests.support import TODAY, at, days_ago, frame, values
+from tests.support import TODAY, assert_same_rows, at, days_ago, frame, values
 
 ROW = record(day=DATE, ad=TEXT, title=TEXT, spend=COUNT)
 KEY = ["day", "ad"]
 OLD = date(2016, 5, 9)
 
+ARRIVING_ROW = record(day=DATE, ad=TEXT, title=TEXT, spend=COUNT, arrival=COUNT)
+ANY_TEXT = st.sampled_from([None, "", "x", "X", "x "])
+ANY_ROW = st.tuples(st.sampled_from([TODAY, OLD]), ANY_TEXT, ANY_TEXT, st.none() | st.integers(-9, 9))
+
 
 @pytest.fixture
 def rows(spark):
@@ -52,7 +59,7 @@ def test_upsert_revises_measures_only_and_rewrites_only_touched_days(rows, reope
         (TODAY, "x", "C", 9), (TODAY, "x", "B", 7), (TODAY, None, "C", None), (TODAY, "X", "C", 8), (TODAY, "X", "B", 6)
     )
     for _ in range(2):
-        sinks.upsert_measures(table, with_arrival(batch, "title"), KEY, ["spend"])
+        sinks.upsert_measures(table, merge.with_arrival(batch, "title"), KEY, ["spend"])
         assert values(reopen().read()) == [
             (OLD, "x", "A", 4),
             (TODAY, None, "A", None),
@@ -64,10 +71,23 @@ def test_upsert_revises_measures_only_and_rewrites_only_touched_days(rows, reope
     assert table.read(["2016-05"]).inputFiles() == untouched
 
 
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(ANY_ROW, min_size=4, max_size=12), min_size=3, max_size=3))
+def test_upserting_batches_equals_applying_their_rows_one_by_one(spark, batches):
+    expected, stored = {}, frame(spark, ROW, [])
+    for batch in batches:
+        for day, ad, title, spend in batch:
+            expected[day, ad] = (*expected.get((day, ad), (day, ad, title))[:3], spend)
+        numbered = [dict(zip(ARRIVING_ROW.names, (*row, slot))) for slot, row in enumerate(batch)]
+        latest = merge.collapse_arrivals(frame(spark, ARRIVING_ROW, reversed(numbered)), KEY, ["spend"])
+        stored = checkpoint(merge.upsert_measures(stored, latest, KEY, ["spend"]))
+    assert_same_rows(stored.collect(), expected.values())
+
+
 def test_an_empty_batch_makes_no_new_version(rows, reopen):
     table = reopen()
     table.overwrite(rows((TODAY, "x", "A", 5)))
-    sinks.upsert_measures(table, with_arrival(rows(), "title"), KEY, ["spend"])
+    sinks.upsert_measures(table, merge.with_arrival(rows(), "title"), KEY, ["spend"])
     sinks.insert_if_absent(table, rows(), KEY)
     table.replace_partitions(rows())
     assert reopen().version == 1
