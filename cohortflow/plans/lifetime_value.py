@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.jobs import ltv_refresh
-from cohortflow.operators import benchmark, cohorts, event_cohorts, ltv, ltv_review
+from cohortflow.operators import benchmark, cohorts, event_cohorts, ltv, ltv_reports
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET, COUNTRY, Cohorts, Grain
 from cohortflow.plans.settings import open_run, stored_cohorts
 
@@ -104,7 +104,7 @@ def fit_log_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def ltv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the projections of 90 days ago were from what the cohorts have earned since."""
     country = _stored(spark, data_dir, COUNTRY)
-    return ltv_review.backtest(country, projected_on=country.as_of - timedelta(BACKTEST_DAYS))
+    return ltv_reports.backtest(country, projected_on=country.as_of - timedelta(BACKTEST_DAYS))
 
 
 def ltv_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +116,10 @@ def ltv_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much stored revenue reaches country lifetime value, and why the rest does not."""
-    return ltv_review.revenue_coverage(_stored(spark, data_dir, COUNTRY))
+    return ltv_reports.revenue_coverage(_stored(spark, data_dir, COUNTRY))
 
 
 def monthly_cohort_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue by install month and months since, as finance reads cohorts."""
     run = open_run(spark, data_dir)
-    return ltv_review.monthly_triangle(run.read("stored_installs"), run.read("stored_revenue"), run.as_of, run.studio)
+    return ltv_reports.monthly_triangle(run.read("stored_installs"), run.read("stored_revenue"), run.as_of, run.studio)

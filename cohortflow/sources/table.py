@@ -20,6 +20,7 @@ from cohortflow.session import empty_frame
 from cohortflow.sources.files import Folder
 
 _PART = "part"
+_MAX_FOLDERS_PER_PARTITION = 32
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -61,9 +62,12 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows; stored ones are not rewritten."""
+        """Add rows. Stored ones are rewritten only to merge a partition that many appends have fragmented."""
         written = self._write(rows)
         self._commit(self._contents | {name: self._contents.get(name, []) + new for name, new in written.items()})
+        fragmented = [name for name in written if len(self._contents[name]) > _MAX_FOLDERS_PER_PARTITION]
+        if fragmented:
+            self.replace_partitions(self.read(fragmented))
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others named in ``also_clear``."""

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.session import empty_frame
+from cohortflow.session import empty_frame, is_local
 from cohortflow.sources import sinks
 from cohortflow.sources.table import Table
 
-# Used unless the session sets them itself.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +22,23 @@ _STATE_DEFAULTS = {
 }
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks, for a query to copy as it starts."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in lent:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class Stream:
     """Streaming ``rows``, the function that applies each numbered batch, and the table it keeps current."""
@@ -54,17 +71,8 @@ class Stream:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-        # A query copies the session's settings as it starts.
-        settings = spark.conf
-        borrowed = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
-        try:
-            for name in borrowed:
-                settings.set(name, _STATE_DEFAULTS[name])
+        with _state_settings(spark):
             return writer.start()
-        finally:
-            for name in borrowed:
-                settings.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process every file that has landed since the last time, then return the table."""

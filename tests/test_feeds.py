@@ -31,6 +31,7 @@ def test_audit_accepts_only_one_complete_value_with_its_array_in_place(spark):
         ("ad_revenue", "[{}, 3]", "ok", 2),
         ("new_feed", '{"data": [{}]}', "ok", 1),
     ]
+    # Deliberately corrupted bodies, made up for this test.
     broken_results = [
         None,
         "",

@@ -1,3 +1,5 @@
+"""Column functions, case by case. The junk values are made up for the tests."""
+
 from datetime import date
 
 import pytest

@@ -100,6 +100,14 @@ def test_insert_if_absent_leaves_stored_rows_and_files_alone(rows, reopen):
     assert reopen().unused_folders() == []
 
 
+def test_a_fragmented_partition_is_merged(rows, reopen, monkeypatch):
+    monkeypatch.setattr("cohortflow.sources.table._MAX_FOLDERS_PER_PARTITION", 2)
+    for spend in range(3):
+        reopen().append(rows((TODAY, "x", "A", spend)))
+    assert values(reopen().read(), "spend") == [(0,), (1,), (2,)]
+    assert len(reopen().read().inputFiles()) == 1
+
+
 def test_replacing_a_range_clears_days_that_the_batch_lacks_and_spares_protected_rows(rows, reopen):
     table, days = reopen(), DateRange(days_ago(9), TODAY)
     spared = [(days_ago(10), "x", "stored", 1), (TODAY, None, "stored", 1), (TODAY, "kept", "stored", 1)]
