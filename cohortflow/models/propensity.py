@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 from cohortflow.config import Studio
 from cohortflow.functions.numbers import or_zero, total
 from cohortflow.operators.players import is_new_player, player_age
-from cohortflow.operators.purchases import is_valid_purchase, purchase_price
+from cohortflow.operators.purchases import is_purchase_event, is_valid_purchase, purchase_price
 from cohortflow.schemas import INVALID, PURCHASE_RECORD, VERIFIED
 from cohortflow.session import checkpoint
 
 # A player is scored from the ages up to LAST_OBSERVED_AGE, for paying at the ages after it.
 LAST_OBSERVED_AGE = 1
 LAST_CONVERSION_AGE = 30
-ENGAGEMENT_EVENTS = ("App Opened", "Level Completed", "Store Viewed", "Ad Watched", "Crash")
-
+ENGAGEMENT_EVENTS = {
+    "sessions": "App Opened",
+    "levels": "Level Completed",
+    "store_visits": "Store Viewed",
+    "ads_watched": "Ad Watched",
+    "crashes": "Crash",
+}
+
+_PLAYER = ("app", "user_id", "birth_day")
 _PURCHASE_TRAITS = ("app", "platform", "ad_network", "sub_publisher_id", "sub_site_id")
 # The attribution columns, besides the record key, that invalid_purchase_scores reads.
 VALIDATION_COLUMNS = ("log_id", "revenue_usd", "purchase_validation_status", *_PURCHASE_TRAITS)
@@ -31,45 +38,48 @@ VALIDATION_COLUMNS = ("log_id", "revenue_usd", "purchase_validation_status", *_P
 
 def conversion_scores(events: DataFrame, train_before: date, as_of: date, studio: Studio) -> DataFrame:
     """Score the players born from ``train_before`` on whose first month is over, beside what they did."""
-    age, player = player_age(), ("app", "user_id", "birth_day")
-    is_purchase = is_valid_purchase(as_of, studio)
+    players = checkpoint(_player_profiles(events, as_of, studio))
+    features = [name for name in players.columns if name not in (*_PLAYER, "converted")]
+    encoder = VectorAssembler(inputCols=features, outputCol="features")
+    is_training = F.col("birth_day") < train_before
+    scored = _score(players.where(is_training), players.where(~is_training), "converted", encoder, features)
+    return scored.select(*_PLAYER, "converted", "score")
+
+
+def _player_profiles(events: DataFrame, as_of: date, studio: Studio) -> DataFrame:
+    """Per player, whether they ``converted`` and, on a log scale, what they did in their first days."""
+    age = player_age()
     settled = events.where(F.isnotnull("user_id") & (F.col("birth_day") < as_of - timedelta(LAST_CONVERSION_AGE)))
-    telling = settled.where((age <= LAST_OBSERVED_AGE) | is_new_player() | is_purchase).select(
+    telling = settled.where((age <= LAST_OBSERVED_AGE) | is_new_player() | is_purchase_event(studio)).select(
         "event_id",
-        *player,
+        *_PLAYER,
         "platform",
         "event_name",
         age.alias("age"),
         is_new_player().alias("is_new"),
-        F.when(is_purchase, F.greatest(purchase_price(studio), F.lit(0))).alias("paid"),
+        F.when(is_valid_purchase(as_of, studio), F.greatest(purchase_price(studio), F.lit(0))).alias("paid"),
     )
 
     is_early = F.col("age") <= LAST_OBSERVED_AGE
     early_payment = F.when(is_early, F.col("paid"))
-    signals = [
-        *(F.count_if(is_early & (F.col("event_name") == name)) for name in ENGAGEMENT_EVENTS),
-        F.count_if(F.col("age") == LAST_OBSERVED_AGE),
-        F.signum(F.count_if(is_early & (F.col("platform") == "iOS"))),
-        F.signum(F.count(early_payment)),
-        F.count(early_payment),
-        F.round(total(early_payment)),
-    ]
-    features = {f"signal_{slot}": F.log1p(signal) for slot, signal in enumerate(signals)}
+    signals = {
+        **{signal: F.count_if(is_early & (F.col("event_name") == name)) for signal, name in ENGAGEMENT_EVENTS.items()},
+        "return_day_events": F.count_if(F.col("age") == LAST_OBSERVED_AGE),
+        "plays_on_ios": F.signum(F.count_if(is_early & (F.col("platform") == "iOS"))),
+        "has_paid": F.signum(F.count(early_payment)),
+        "purchases": F.count(early_payment),
+        "dollars": F.round(total(early_payment)),
+    }
     converts = F.isnotnull("paid") & ~is_early & (F.col("age") <= LAST_CONVERSION_AGE)
-    players = telling.distinct().groupBy(*player).agg(
+    players = telling.distinct().groupBy(*_PLAYER).agg(
         F.bool_or("is_new").alias("is_new"),
         F.bool_or(converts).alias("converted"),
-        *(feature.alias(name) for name, feature in features.items()),
+        *(F.log1p(signal).alias(name) for name, signal in signals.items()),
     )
-    players = checkpoint(players.where("is_new"))
-
-    is_training = F.col("birth_day") < train_before
-    encoder = VectorAssembler(inputCols=list(features), outputCol="features")
-    scored = _score(players.where(is_training), players.where(~is_training), "converted", encoder, list(features))
-    return scored.select(*player, "converted", "score")
+    return players.where("is_new").drop("is_new")
 
 
-def invalid_purchase_scores(records: DataFrame, train_before: date) -> DataFrame:
+def invalid_purchase_scores(records: DataFrame, train_before: date, hashed_features: int = 2**16) -> DataFrame:
     """Score the attributed purchases dated from ``train_before`` on, whether or not they were validated.
 
     Publishers, sites and price points are hashed into a fixed number of features, so the model's size
@@ -87,7 +97,7 @@ def invalid_purchase_scores(records: DataFrame, train_before: date) -> DataFrame
     purchases = checkpoint(purchases)
 
     inputs = [*_PURCHASE_TRAITS, "price_point", "price_level"]
-    encoder = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**16)
+    encoder = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=hashed_features)
     training = purchases.where("is_training AND invalid IS NOT NULL")
     scored = _score(training, purchases.where("NOT is_training"), "invalid", encoder, inputs)
     return scored.select("log_id", "invalid", "score")

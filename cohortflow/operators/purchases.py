@@ -60,13 +60,14 @@ def _validity_rules(as_of: date | Column, studio: Studio) -> dict[str, Column]:
     }
 
 
-def _is_purchase_event(studio: Studio) -> Column:
+def is_purchase_event(studio: Studio) -> Column:
+    """Whether an event has any app's name for a purchase, genuine or not."""
     return F.col("event_name").isin(*sorted({app.purchase.event_name for app in studio.apps}))
 
 
 def is_valid_purchase(as_of: date | Column, studio: Studio) -> Column:
     """Whether an event is a genuine purchase. The name and date conditions reach the scan."""
-    return reduce(and_, _validity_rules(as_of, studio).values(), _is_purchase_event(studio))
+    return reduce(and_, _validity_rules(as_of, studio).values(), is_purchase_event(studio))
 
 
 def purchase_price(studio: Studio) -> Column:
@@ -100,7 +101,7 @@ def rejection_reasons(events: DataFrame, as_of: date, studio: Studio) -> DataFra
     """Purchase events per app, platform and day by the first rule they break, or ``valid``."""
     broken = (F.when(~passes.eqNullSafe(True), name) for name, passes in _validity_rules(as_of, studio).items())
     day = ("app", "platform", "day")
-    judged = events.where(_is_purchase_event(studio)).select(
+    judged = events.where(is_purchase_event(studio)).select(
         "event_id", *day, F.coalesce(*broken, F.lit("valid")).alias("outcome")
     )
     counted = judged.distinct().groupBy(*day, "outcome").agg(F.count("*").alias("events"))
