@@ -7,7 +7,22 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.numbers import or_zero
 from cohortflow.operators.joins import match
-from cohortflow.session import materialize
+from cohortflow.session import Scratch
+
+
+class _Passes:
+    """Stores the state of a loop after each pass and releases the pass before it."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: Scratch | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, Scratch(state.sparkSession, self._label)
+        stored = self._latest.table(state)
+        if previous:
+            previous.release()
+        return stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where("high != low").distinct(), "links")
+    passes = _Passes("links")
+    edges = passes.advance(edges.where("high != low").distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = passes.advance(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
@@ -58,10 +74,11 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     """
     moves = F.col("name") != F.col("target")
     state = pointers.select("name", "target", moves.cast("bigint").alias("hops"), (~moves).alias("settled"))
-    state = materialize(state, "chains")
+    passes = _Passes("chains")
+    state = passes.advance(state)
     was_open, still_open = None, state.where("NOT settled").count()
     while still_open not in (0, was_open):
-        state = materialize(state.where("settled").unionByName(_jump(state)), "chains")
+        state = passes.advance(state.where("settled").unionByName(_jump(state)))
         was_open, still_open = still_open, state.where("NOT settled").count()
     return state
 

@@ -1,12 +1,14 @@
-"""The equi-join that the operators share."""
+"""The equi-join and the broadcast check that the operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key; a null key matches a null key.
@@ -19,3 +21,15 @@ def match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "l
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(lookup.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def broadcast_if_small(lookup: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Measure a stored ``lookup`` and mark it for broadcast if it fits; a larger one is joined by shuffle.
+
+    For joins whose other side is too wide to shuffle lightly. A session that has turned broadcasts
+    off is obeyed.
+    """
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return lookup
+    size = lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup

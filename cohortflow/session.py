@@ -78,11 +78,42 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint this also resets the size estimate, so a loop plans each pass from true sizes.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A new folder in the shared one for a job's intermediate tables, removed when the block ends.
+
+    A result that must outlive the block goes through :func:`materialize` instead.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._path = scratch_path(spark, label)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
+    def new_path(self) -> str:
+        return f"{self._path}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
+        return _written(rows, self.new_path())
+
+    def release(self) -> None:
+        own = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lineage stays, so a lost executor costs only a recompute."""
