@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._new_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self / name))
 
