@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A checkpoint goes once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -44,6 +48,17 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library from wherever this process found it.
+
+    On a cluster the library is installed or submitted with ``--py-files``.
+    """
+    if is_local(spark):
+        root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+        paths = filter(None, [*environment.get("PYTHONPATH", "").split(os.pathsep), root])
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
