@@ -86,7 +86,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     rows = texts.id_and_text(documents).withColumn("digest", _digest())
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         sign = partial(_sign, similarity=similarity)
-        signed = scratch.table(rows.mapInArrow(sign, "doc_id bigint, digest binary, buckets array<bigint>"))
+        signed = scratch.table(texts.map_batches(rows, sign, "doc_id bigint, digest binary, buckets array<bigint>"))
         copies = signed.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
         )
@@ -135,7 +135,8 @@ def _bags_of(members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity:
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = scratch.table(nodes.join(involved, "node").select("doc_id", "digest", "node"))
     chosen = match(rows, broadcast_if_small(wanted, row_bytes=64), ["doc_id", "digest"], "inner")
-    return chosen.select("node", "text").mapInArrow(as_sets, "node bigint, bag array<bigint>").dropDuplicates(["node"])
+    bags = texts.map_batches(chosen.select("node", "text"), as_sets, "node bigint, bag array<bigint>")
+    return bags.dropDuplicates(["node"])
 
 
 def _reaches(overlap: Column | np.ndarray, sizes: Column | np.ndarray, threshold: float) -> Column | np.ndarray:
@@ -175,7 +176,7 @@ def _links_between_classes(
     tiles = _tiles(match(unsettled, viable.select("node", "size"), ["node"], "inner"), similarity.block_shingles)
     filled = match(tiles, bags.join(viable.select("node", "label"), "node"), ["node"], "inner")
     packed = filled.groupBy("tile").agg(F.collect_list(F.struct("label", "bag")).alias("members"))
-    return packed.mapInArrow(partial(_search_tiles, threshold=similarity.threshold), "one bigint, other bigint")
+    return texts.map_batches(packed, partial(_search_tiles, threshold=similarity.threshold), "one bigint, other bigint")
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:

@@ -64,7 +64,7 @@ def write_tokens(
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     in_order = texts.id_and_text(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = in_order.mapInArrow(partial(_encode_part, definition=definition, end_id=end_id), _ENCODED)
+    encoded = texts.map_batches(in_order, partial(_encode_part, definition=definition, end_id=end_id), _ENCODED)
     encoded.withColumn("part", F.spark_partition_id()).write.options(**layout.options()).orc(f"{path}/tokens")
 
     parts = _stored(spark, path).groupBy("part").agg(

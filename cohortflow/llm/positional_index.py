@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.llm import texts
 from cohortflow.operators.joins import broadcast_if_small, match
-from cohortflow.session import Scratch, materialize
+from cohortflow.session import Scratch, expose_library, materialize
 
 # No word is empty, so the empty term can list where the documents of a segment start.
 _DOCUMENT_STARTS = ""
@@ -55,7 +55,7 @@ class PositionalIndex:
         words, a text longer than a segment stays whole, and other columns are ignored.
         """
         rows = texts.id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
-        stored = rows.mapInArrow(partial(_invert, segment_bytes=segment_bytes), from_arrow_schema(_STORED))
+        stored = texts.map_batches(rows, partial(_invert, segment_bytes=segment_bytes), _STORED)
         layout = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
         stored.write.options(**layout).parquet(path, compression="zstd")
         return cls(documents.sparkSession, path)
@@ -75,6 +75,7 @@ class PositionalIndex:
         from ``start`` up to ``end``, and ``gap`` counts those other words, so 0 is an exact match. Null
         and empty phrases match nothing.
         """
+        expose_library(phrases.sparkSession)
         with Scratch(phrases.sparkSession, "search") as scratch:
             phrases = scratch.table(phrases.select("phrase").where("phrase != ''").distinct())
             uses = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("term"))

@@ -22,9 +22,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.session import expose_library
+
 _ROUNDS = 10
 _MIN_KEY_BYTES = 16
 _CALENDAR = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
@@ -243,6 +245,7 @@ def _rewrite(documents: DataFrame, cipher: Feistel, spans_column: str | None) ->
             # An unchanged text is not sent back.
             yield pa.array([result if result and result[1] else (None, []) for result in results], _RESULT)
 
-    result: Column = rewritten(F.make_valid_utf8("text"))
+    expose_library(documents.sparkSession)
+    result = rewritten(F.make_valid_utf8("text"))
     spans = {spans_column: result["spans"]} if spans_column else {}
     return documents.withColumns({"text": F.coalesce(result["text"], "text"), **spans})

@@ -41,7 +41,7 @@ def encode_documents(documents: DataFrame, model_file: str, as_unigram: bool = F
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": counts, "lossless": lossless})
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint, lossless boolean"
-    return texts.id_and_text(documents).mapInArrow(encode, schema)
+    return texts.map_batches(texts.id_and_text(documents), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -58,7 +58,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": text})
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.array()).alias("ids"))
-    return rows.mapInArrow(decode, "doc_id bigint, text string")
+    return texts.map_batches(rows, decode, "doc_id bigint, text string")
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:

@@ -16,14 +16,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cohortflow.llm import texts
 from cohortflow.llm.piece_model import ROOT, Lattice, PieceModel, code_points, load_model, share_model
+from cohortflow.schemas import COUNT, DOUBLE, record
 
 _SLICE_BYTES = 12 << 20
 _SYMBOL_BITS = 21
-_AMOUNTS = {"n_tokens": LongType(), "unigram_tokens": LongType(), "unigram_score": DoubleType()}
+_AMOUNTS = {"n_tokens": COUNT, "unigram_tokens": COUNT, "unigram_score": DOUBLE}
 
 
 def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
@@ -56,7 +56,7 @@ def _counted(documents: DataFrame, key: str, model_file: str) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], **dict(zip(_AMOUNTS, totals))})
 
     rows = documents.select(F.col(key).alias("key"), texts.text_or_empty())
-    return rows.mapInArrow(count, StructType([rows.schema["key"], *(StructField(*item) for item in _AMOUNTS.items())]))
+    return texts.map_batches(rows, count, record(key=rows.schema["key"].dataType, **_AMOUNTS))
 
 
 class Trie:

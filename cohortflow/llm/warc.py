@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortflow.llm.texts import slices, text_or_empty
+from cohortflow.llm.texts import map_batches, slices, text_or_empty
 from cohortflow.operators.joins import match
 from cohortflow.session import Scratch
 from cohortflow.sources.files import Folder
@@ -97,7 +97,7 @@ def write_archive(pages: DataFrame, path: str, settings: ArchiveSettings = Archi
         index = scratch.table(records.withColumn("size", F.length("payload")).drop("payload"))
         in_order = _sorted_into_shards(records, _revisits(index, settings), _shard_starts(index, settings))
         write = partial(_write_shards, folder=Folder(spark, path).uri, settings=settings)
-        manifest.overwrite(in_order.mapInArrow(write, manifest.schema))
+        manifest.overwrite(map_batches(in_order, write, _MANIFEST))
     return manifest.read()
 
 
@@ -112,7 +112,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = False) -> Data
         raise FileNotFoundError(f"{path} holds no complete archive")
     files = manifest.read()
     read = partial(_read_files, folder=Folder(spark, path).uri, payloads=payloads)
-    records = files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    records = map_batches(files.repartition(max(files.count(), 1)), read, _RECORDS)
     return records if payloads else records.drop("payload")
 
 

@@ -15,11 +15,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from cohortflow.llm.page_trees import HEADINGS, PROSE, Block, Tree, align, parse, tree_of
-from cohortflow.llm.texts import slices, text_or_empty
+from cohortflow.llm.texts import map_batches, slices, text_or_empty
 from cohortflow.operators.joins import broadcast_if_small, match
 from cohortflow.session import Scratch, materialize
 
@@ -60,7 +59,7 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
 
     hosted = _with_host(pages).where(F.isnotnull("host")).select("host", "html")
     with Scratch(pages.sparkSession, "wrappers") as scratch:
-        outlines = scratch.table(hosted.mapInArrow(_outline, from_arrow_schema(_OUTLINES)).distinct())
+        outlines = scratch.table(map_batches(hosted, _outline, _OUTLINES).distinct())
         layouts = outlines.groupBy("host", "layout").count()
         commonest = F.max(F.struct("count", F.length("layout"), "layout"))["layout"]
         templates = scratch.table(layouts.groupBy("host").agg(commonest.alias("template")))
@@ -90,7 +89,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """
     known = broadcast_if_small(wrappers, F.octet_length("template") + 32 * F.size("constants") + 128)
     rows = _with_host(pages).join(known, "host", "left")
-    extracted = rows.mapInArrow(_extract, "page_id bigint, url string, text string, wrapped boolean")
+    extracted = map_batches(rows, _extract, "page_id bigint, url string, text string, wrapped boolean")
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "wrapped")
 
 
