@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortflow.llm import texts
+from cohortflow.operators.joins import broadcast_if_small
 from cohortflow.sources.files import Folder
 
 _SLICE_BYTES = 24 << 20
@@ -89,7 +90,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the ORC indexes, and ids that are not selected are not read.
     """
-    placed = _stored(spark, path).join(read_manifest(spark, path).select("part", "first_token"), "part")
+    first_tokens = read_manifest(spark, path).select("part", "first_token")
+    placed = _stored(spark, path).join(broadcast_if_small(first_tokens, row_bytes=32), "part")
     return placed.select("doc_id", (F.col("first_token") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 

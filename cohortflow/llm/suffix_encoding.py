@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,7 @@ class Codec:
         # The suffixes that start with a piece lie between it and the next string of its length.
         self._bounds = np.array(names + [name[:-1] + chr(ord(name[-1]) + 1) for name in names])
         self._adds_space = model.library.normalize("a").startswith(SPACE)
+        self._trims_spaces = model.library.normalize(" a") == model.library.normalize("a")
         self._surfaces = pa.array([self._surface(piece) for piece in range(len(model.names))], pa.binary())
 
     def encode(self, column: pa.Array) -> pa.ListArray:
@@ -158,11 +160,18 @@ class Codec:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, unknown)
         data, offsets = texts.utf8(self._surfaces.take(ids))
-        bounds = offsets[texts.offsets_of(lists.value_lengths().to_numpy())]
-        leading = np.append(ids, unknown)[np.searchsorted(offsets, bounds[:-1], side="right") - 1]
-        added = [self._adds_space and self._model.names[piece].startswith(SPACE) for piece in leading]
-        spans = zip(bounds[:-1] + added, bounds[1:])
-        return pa.array([data[start:end].tobytes().decode(errors="replace") for start, end in spans], pa.string())
+        rows = pairwise(texts.offsets_of(lists.value_lengths().to_numpy()))
+        spans = (data[offsets[first] + self._added_spaces(ids[first:end]) : offsets[end]] for first, end in rows)
+        return pa.array([span.tobytes().decode(errors="replace") for span in spans], pa.string())
+
+    def _added_spaces(self, ids: np.ndarray) -> int:
+        """How many of a text's leading spaces normalisation has put there, or would remove."""
+        spaces = 0
+        for name in (self._model.names[piece] for piece in ids if not self._model.library.is_control(int(piece))):
+            spaces += name.startswith(SPACE) and (self._adds_space or self._trims_spaces)
+            if name != SPACE or not self._trims_spaces:
+                break
+        return spaces
 
 
 @lru_cache(maxsize=1)
