@@ -7,11 +7,11 @@ coordination between tasks.
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
@@ -22,9 +22,6 @@ from cohortflow.operators.purchases import valid_purchases
 FIRST_WEEK = 7
 
 _GROUP = ("app", "channel")
-# From this many players of equal value on, their summed weight is drawn at once, as a normal variate.
-_CROWD = 30
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
 
 def first_week_values(events: DataFrame, as_of: date, studio: Studio) -> DataFrame:
@@ -40,47 +37,29 @@ def first_week_values(events: DataFrame, as_of: date, studio: Studio) -> DataFra
 def arpu_interval(players: DataFrame, confidence: float = 0.9, replicates: int = 500) -> DataFrame:
     """Per app and channel, the mean of the players' ``value`` and a percentile interval around it.
 
-    Players of equal value are resampled together. Few price points exist and most players pay
-    nothing, so the work follows the number of distinct values rather than of players.
+    The weights of n players of equal value are drawn at once, as their sum is exactly Poisson(n). Few price
+    points exist and most players pay nothing, so the work follows the number of distinct values rather
+    than of players. The draws are seeded by group and value, so retried tasks draw the same.
     """
-    values = players.groupBy(*_GROUP, "value").agg(F.count("*").alias("players"))
-    is_crowd = F.col("players") >= _CROWD
-    sizes = F.when(is_crowd, F.array("players")).otherwise(F.array_repeat(F.lit(1), F.col("players").cast("int")))
-    units = values.select("*", F.posexplode(sizes).alias("unit", "size")).select(
-        *_GROUP,
-        "size",
-        to_ticks("value").alias("ticks"),
-        F.xxhash64(*_GROUP, "value", "unit").alias("seed"),
-    )
 
-    # Replicate 0 is the sample itself.
-    is_sample = F.col("replicate") == 0
-    drawn = (
-        units.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("draw", _uniform(0))
-        .withColumn("weight", F.when(is_sample, F.col("size")).otherwise(_resampled_size()))
-    )
+    @F.pandas_udf("array<bigint>")
+    def weights(seeds: pd.Series, sizes: pd.Series) -> pd.Series:
+        generators = map(np.random.default_rng, seeds)
+        return pd.Series([np.append(n, chance.poisson(n, replicates)) for chance, n in zip(generators, sizes)])
+
+    values = players.groupBy(*_GROUP, to_ticks("value").alias("ticks")).agg(F.count("*").alias("size"))
+    seed = F.shiftrightunsigned(F.xxhash64(*_GROUP, "ticks"), 1)
+    drawn = values.select("*", F.posexplode_outer(weights(seed, "size")).alias("replicate", "weight"))
     means = drawn.groupBy(*_GROUP, "replicate").agg(
         F.sum("size").alias("players"),
         total(F.when(F.col("ticks") > 0, F.col("size"))).alias("payers"),
         ratio(to_dollars(F.sum(F.col("ticks") * F.col("weight"))), F.sum("weight")).alias("mean"),
     )
+    # Replicate 0 is the sample itself.
+    is_sample = F.col("replicate") == 0
     resampled, tail = F.when(~is_sample, F.col("mean")), (1 - confidence) / 2
     return means.groupBy(*_GROUP, "players", "payers").agg(
         F.max(F.when(is_sample, F.col("mean"))).alias("arpu"),
         F.percentile(resampled, tail).alias("low"),
         F.percentile(resampled, 1 - tail).alias("high"),
     )
-
-
-def _uniform(stream: int) -> Column:
-    """A number in (0, 1) that depends only on the row, so retried tasks draw the same."""
-    bits = F.shiftrightunsigned(F.xxhash64("seed", "replicate", F.lit(stream)), 12)
-    return (bits + 0.5) / 2**52
-
-
-def _resampled_size() -> Column:
-    size, draw = F.col("size"), F.col("draw")
-    poisson = sum((draw > level).cast("bigint") for level in _POISSON_CDF)
-    normal = F.sqrt(-2 * F.log(draw)) * F.cos(2 * math.pi * _uniform(1))
-    return F.when(size == 1, poisson).otherwise(F.greatest(F.floor(size + F.sqrt(size) * normal + 0.5), F.lit(0)))

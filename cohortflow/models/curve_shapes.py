@@ -1,22 +1,21 @@
 """The shape of cohorts' revenue curves: a power-law fit of each, and clusters of similar ones."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numbers import ratio, to_dollars, total
-from cohortflow.models.task_fits import fit_power_curves
+from cohortflow.models.task_fits import ConvergenceError, fit_power_curves
 from cohortflow.operators.cohorts import Cohorts, cohort_totals, horizon_column, ledger, observed_horizons
-from cohortflow.session import checkpoint
+from cohortflow.session import materialize
 
 SHAPE_HORIZONS = (1, 2, 3, 7, 14, 30)
 SHAPE_END = 45
-_SHAPES_PER_TASK = 100_000
+_SHARES = [f"d{horizon}_share" for horizon in SHAPE_HORIZONS]
 
 
 def power_curves(cohorts: Cohorts) -> DataFrame:
@@ -51,34 +50,57 @@ def power_curves(cohorts: Cohorts) -> DataFrame:
     )
 
 
-def cluster_curves(cohorts: Cohorts, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_curves(cohorts: Cohorts, clusters: int = 4, tolerance: float = 1e-3, max_passes: int = 1000) -> DataFrame:
     """Group cohorts by how early they earn their first 45 days' revenue, using k-means.
 
-    ``distance`` is the squared distance of a cohort's shape from the mean shape of its cluster.
+    ``distance`` is the squared distance of a cohort's shape from the mean shape of its cluster. Nothing is
+    sampled and all sums are exact, so the clusters are the same however the rows are partitioned. Passes
+    go on until no centre moves by more than ``tolerance``.
     """
     end = horizon_column(SHAPE_END)
     earners = observed_horizons(cohorts, (*SHAPE_HORIZONS, SHAPE_END)).where(F.col(end) > 0)
-    shape = F.array(*(ratio(horizon_column(horizon), end) for horizon in SHAPE_HORIZONS))
-    shapes = earners.select(*cohorts.keys, ratio(horizon_column(7), end).alias("d7_share"), shape.alias("shape"))
-    assigned = _with_cluster(checkpoint(shapes).withColumn("features", array_to_vector("shape")), clusters, seed)
-
-    mean_shape = F.array(*(F.avg(F.col("shape")[slot]) for slot in range(len(SHAPE_HORIZONS))))
-    centres = assigned.groupBy("cluster").agg(mean_shape.alias("centre"))
-    distance = sum(F.pow(F.col("shape")[slot] - F.col("centre")[slot], 2) for slot in range(len(SHAPE_HORIZONS)))
-    # One row per cluster.
-    return assigned.join(F.broadcast(centres), "cluster").select(
-        *cohorts.keys, "d7_share", "cluster", F.round(distance, 12).alias("distance")
-    )
+    shares = (ratio(horizon_column(horizon), end).alias(name) for horizon, name in zip(SHAPE_HORIZONS, _SHARES))
+    shapes = materialize(earners.select(*cohorts.keys, *shares), "shapes")
+
+    means = _cluster_means(shapes.withColumn("cluster", _first_guess(shapes, clusters)))
+    for _ in range(max_passes):
+        centres = list(means.values()) or [(0.0,) * len(_SHARES)]
+        if len(centres) < clusters:
+            centres += _farthest(shapes, centres, tolerance)
+        distances = _distances(centres)
+        assigned = shapes.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+        means = _cluster_means(assigned)
+        if all(math.dist(mean, centres[cluster]) <= tolerance for cluster, mean in means.items()):
+            final = _distances([means.get(cluster, centre) for cluster, centre in enumerate(centres)])
+            distance = F.round(final[F.col("cluster")], 12).alias("distance")
+            return assigned.select(*cohorts.keys, "d7_share", "cluster", distance)
+    raise ConvergenceError(f"The clusters still moved after {max_passes} passes.")
+
+
+def _exact_mean(value: str) -> Column:
+    return F.expr(f"double(sum(try_cast({value} AS DECIMAL(28, 14)))) / count(*)")
+
+
+def _first_guess(shapes: DataFrame, clusters: int) -> Column:
+    """Bands of early to late earners, cut where a normal distribution would have its quantiles."""
+    earliness = " + ".join(_SHARES)
+    mean, square = (value or 0.0 for value in shapes.agg(*map(_exact_mean, (earliness, f"pow({earliness}, 2)"))).first())
+    spread = math.sqrt(max(square - mean**2, 0))
+    cuts = (mean + spread * NormalDist().inv_cdf(band / clusters) for band in range(1, clusters))
+    return sum(((F.expr(earliness) < cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def _cluster_means(assigned: DataFrame) -> dict[int, tuple]:
+    return {row[0]: row[1:] for row in sorted(assigned.groupBy("cluster").agg(*map(_exact_mean, _SHARES)).collect())}
+
+
+def _distances(centres: list[tuple]) -> Column:
+    squares = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(_SHARES, centre)) for centre in centres)
+    return F.expr(f"array({', '.join(squares)})")
 
 
-def _with_cluster(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    partitions = math.ceil(points.count() / _SHAPES_PER_TASK)
-    if not partitions:
-        return points.withColumn("cluster", F.lit(0))
-    # Equal shapes are fitted as one weighted point. Starting centres are sampled by position, so the
-    # layout is made to follow from the data alone.
-    distinct = points.groupBy("shape").count().repartition(partitions, "shape").sortWithinPartitions("shape")
-    # Only the row solver copes with fewer distinct shapes than clusters.
-    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", weightCol="count")
-    model = learner.fit(distinct.withColumn("features", array_to_vector("shape")))
-    return model.setPredictionCol("cluster").transform(points)
+def _farthest(shapes: DataFrame, centres: list[tuple], tolerance: float) -> list[tuple]:
+    """The shape that the centres describe worst, to start an empty cluster; none if they describe all."""
+    misfit = F.array_min(_distances(centres))
+    worst = shapes.where(misfit > tolerance**2).agg(F.max(F.struct(misfit, *_SHARES))).first()[0]
+    return [worst[1:]] if worst else []

@@ -1,70 +1,64 @@
 """How many organic installs each network's paid spend brings along.
 
-For each app and platform, daily organic installs are modelled as a baseline (trend, weekday and time
-of year) plus one non-negative effect per network. A network's spend first lingers, fading by
-``carry_over`` a day, and then saturates, reaching half its ceiling at ``half_saturation`` times the
-network's usual level (after Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and
-Shape Effects", 2017). Both settings are chosen on held-out weeks.
+For each market, daily organic installs are modelled as a baseline (trend, weekday and time of year)
+plus one non-negative effect per network. A network's spend first lingers, fading by ``carry_over`` a
+day, and then saturates, reaching half its ceiling at ``half_saturation`` times the network's usual level
+(after Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects", 2017).
+Both settings are chosen on held-out weeks.
 
 The result is an association, not an experiment. Effects cannot be negative, so noise alone yields small
-positive ones: trust an uplift only if it is well above its ``standard_error`` and ``holdout_r2`` exceeds
-``baseline_r2``, the same score without any spend.
+positive ones. An uplift is ``supported`` only if it is twice its ``standard_error`` and ``holdout_r2``
+exceeds ``baseline_r2``, the same score without any spend.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from itertools import product
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from cohortflow.config import Studio
 from cohortflow.functions.marketing import ORGANIC, network_name
-from cohortflow.functions.numbers import ratio, total
-from cohortflow.models.task_fits import fit_uplift
-from cohortflow.operators.joins import match
-from cohortflow.schemas import DOUBLE, INT, TEXT, record, texts
+from cohortflow.functions.numbers import ratio
+from cohortflow.models.task_fits import UPLIFT_ESTIMATES, fit_uplift
+from cohortflow.schemas import DOUBLE, INT, TEXT, record
 
-CARRY_OVERS = (0.0, 0.4, 0.7, 0.9)
-HALF_SATURATIONS = (0.5, 2.0, 8.0)
-POOLED_NETWORKS = "(other)"
+_FIT = record(network=TEXT, spend=DOUBLE, days=INT, status=TEXT, **dict.fromkeys(UPLIFT_ESTIMATES, DOUBLE))
 
-_MARKET = ["app", "platform"]
-_CANDIDATE = [*_MARKET, "carry_over", "half_saturation"]
-_FIT = record(
-    **texts(*_MARKET),
-    **dict.fromkeys(("carry_over", "half_saturation", "organic_installs", "holdout_r2", "baseline_r2"), DOUBLE),
-    days=INT,
-    networks=ArrayType(record(network=TEXT, spend=DOUBLE, uplift_installs=DOUBLE, standard_error=DOUBLE)),
-)
 
+def organic_uplift(installs: DataFrame, spending: DataFrame, as_of: date, studio: Studio) -> DataFrame:
+    """The uplift per app, platform and network in the warehouse's tables, where a day without rows had no installs."""
+    organic = installs.where(F.col("source") == ORGANIC).withColumnRenamed("install_date", "date")
+    spend = spending.withColumnRenamed("acquire_source", "network")
+    return market_uplift(organic, spend, ["app", "platform"], as_of, studio, gaps_are_zero=True)
 
-def organic_uplift(
-    installs: DataFrame, spending: DataFrame, as_of: date, studio: Studio, named_networks: int = 20, min_days: int = 56
+
+def market_uplift(
+    organic: DataFrame, spend: DataFrame, market: Sequence[str], as_of: date, studio: Studio, gaps_are_zero: bool = False
 ) -> DataFrame:
-    """One row per app, platform and network with the organic installs credited to its spend.
+    """One row for every market and network in ``spend`` before ``as_of``; null is a value of either.
 
-    Spark reduces both tables to daily series, in which networks beyond the largest ``named_networks``
-    are pooled. Each task then fits one candidate setting to one such series, whose size the calendar
-    bounds. An app and platform with fewer than ``min_days`` days of history is not modelled.
+    ``organic`` holds ``installs`` by ``date``, and ``spend`` holds ``spend`` by ``date`` and ``network``. Where
+    nothing can be estimated, the row stays with null estimates and a ``status`` that says why. Spark
+    reduces both tables to daily sums, so a task holds one figure per day and network of one market.
     """
 
     def fit(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        fitted = fit_uplift(series, *key[-2:], min_days)
-        return pd.DataFrame([dict(zip(_CANDIDATE, key)) | fitted] if fitted else [])
-
-    settings = [
-        F.struct(F.lit(carry_over).alias("carry_over"), F.lit(half_saturation).alias("half_saturation"))
-        for carry_over, half_saturation in product(CARRY_OVERS, HALF_SATURATIONS)
-    ]
-    series = _daily_series(installs, _network_spend(spending, studio, named_networks), as_of)
-    fits = series.select("*", F.inline(F.array(*settings))).groupBy(*_CANDIDATE).applyInPandas(fit, _FIT)
-
-    merit = F.struct(F.round("holdout_r2", 9), -F.col("carry_over"), "half_saturation")
-    best = fits.groupBy(*_MARKET).agg(F.max_by(F.struct("*"), merit).alias("fit")).select("fit.*")
-    return best.select("*", F.inline("networks")).select(
-        *_MARKET,
+        return fit_uplift(series, gaps_are_zero).assign(**dict(zip(market, key)))
+
+    network = network_name(F.col("network"), studio).alias("network")
+    causes = spend.select(*market, "date", F.lit(True).alias("is_spend"), network, F.col("spend").alias("amount"))
+    outcomes = organic.select(*market, "date", F.lit(False).alias("is_spend"), F.col("installs").alias("amount"))
+    both = causes.unionByName(outcomes, allowMissingColumns=True).where(F.col("date") < as_of)
+    days = both.groupBy(*market, "is_spend", "network", F.unix_date("date").alias("day"))
+    series = days.agg(F.sum("amount").cast("double").alias("amount"))
+
+    fits = series.groupBy(*market).applyInPandas(fit, StructType([*series.select(*market).schema, *_FIT]))
+    supported = F.expr("holdout_r2 > baseline_r2 AND uplift_installs > 2 * standard_error")
+    return fits.select(
+        *market,
         "network",
         "spend",
         "uplift_installs",
@@ -76,26 +70,6 @@ def organic_uplift(
         "days",
         "holdout_r2",
         "baseline_r2",
+        F.coalesce(supported, F.lit(False)).alias("supported"),
+        "status",
     )
-
-
-def _network_spend(spending: DataFrame, studio: Studio, named_networks: int) -> DataFrame:
-    """The daily ``amount`` spent with each market's largest networks, and with all its others together."""
-    network = F.coalesce(network_name(F.col("acquire_source"), studio), F.lit(POOLED_NETWORKS)).alias("network")
-    spend = spending.dropna(subset=_MARKET).groupBy(*_MARKET, network, "date").agg(total("spend").alias("amount"))
-
-    by_size = Window.partitionBy(*_MARKET).orderBy(F.desc("amount"), "network")
-    sizes = spend.groupBy(*_MARKET, "network").agg(F.sum("amount").alias("amount"))
-    named = sizes.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= named_networks)
-    placed = match(spend, named.drop("amount"), [*_MARKET, "network"])
-    return placed.withColumn("network", F.when(F.isnull("place"), POOLED_NETWORKS).otherwise(F.col("network")))
-
-
-def _daily_series(installs: DataFrame, spend: DataFrame, as_of: date) -> DataFrame:
-    """Per finished day, each network's spend and, under a null network, the organic installs."""
-    organic = installs.where(F.col("source") == ORGANIC).select(
-        *_MARKET, F.col("install_date").alias("date"), F.col("installs").alias("amount")
-    )
-    both = spend.unionByName(organic, allowMissingColumns=True).where(F.col("date") < as_of)
-    days = both.groupBy(*_MARKET, "network", F.unix_date("date").alias("day"))
-    return days.agg(total("amount").cast("double").alias("amount"))

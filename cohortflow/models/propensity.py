@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
 from cohortflow.functions.numbers import or_zero, total
+from cohortflow.models.task_fits import ConvergenceError
 from cohortflow.operators.players import is_new_player, player_age
 from cohortflow.operators.purchases import is_purchase_event, is_valid_purchase, purchase_price
 from cohortflow.schemas import INVALID, PURCHASE_RECORD, VERIFIED
@@ -29,6 +30,7 @@ ENGAGEMENT_EVENTS = {
     "ads_watched": "Ad Watched",
     "crashes": "Crash",
 }
+MAX_PASSES = 10_000
 
 _PLAYER = ("app", "user_id", "birth_day")
 _PURCHASE_TRAITS = ("app", "platform", "ad_network", "sub_publisher_id", "sub_site_id")
@@ -113,7 +115,10 @@ def _score(
 
     # Equal cases are fitted as one weighted row. The penalty amounts to a prior of unit variance.
     weighted = training.groupBy(*inputs, F.col(outcome).cast("double").alias("label")).count()
-    learner = LogisticRegression(weightCol="count", regParam=1 / cases, standardization=False, maxIter=30, tol=1e-4)
-    scored = learner.fit(encoder.transform(weighted)).transform(encoder.transform(rows))
+    learner = LogisticRegression(weightCol="count", regParam=1 / cases, standardization=False, tol=1e-4)
+    model = learner.setMaxIter(MAX_PASSES).fit(encoder.transform(weighted))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise ConvergenceError(f"The model of {outcome} still moved after {MAX_PASSES} passes.")
+    scored = model.transform(encoder.transform(rows))
     # Rounding hides the last-bit differences that the order of partial sums leaves in the weights.
     return scored.withColumn("score", F.round(vector_to_array(F.col("probability"))[1], 6))

@@ -5,6 +5,7 @@ need only NumPy, pandas and Arrow.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,23 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Of settings that do equally well, the first is taken: the least delay and the least saturation.
+CARRY_OVERS = (0.0, 0.4, 0.7, 0.9)
+HALF_SATURATIONS = (8.0, 2.0, 0.5)
+UPLIFT_ESTIMATES = (
+    "uplift_installs",
+    "standard_error",
+    "organic_installs",
+    "carry_over",
+    "half_saturation",
+    "holdout_r2",
+    "baseline_r2",
+)
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its passes before it settled."""
+
 
 def fit_power_curves(curves: np.ndarray, grid_size: int = 257) -> dict[str, np.ndarray]:
     """For each row y, the ``level`` and ``exponent`` in 0..1 that bring ``level * (k + 1)**exponent`` closest.
@@ -37,44 +55,79 @@ def fit_power_curves(curves: np.ndarray, grid_size: int = 257) -> dict[str, np.n
     return {"level": level, "exponent": exponent, "explained": level * overlap / (curves**2).sum(axis=1)}
 
 
-def fit_uplift(series: pd.DataFrame, carry_over: float, half_saturation: float, min_days: int) -> dict | None:
+def fit_uplift(series: pd.DataFrame, gaps_are_zero: bool) -> pd.DataFrame:
     """Fit daily organic installs to a baseline plus each network's lingering, saturating spend.
 
-    ``series`` holds an ``amount`` per ``day`` and ``network``, with the organic installs under a null
-    network. Every fourth week is held out for the scores. None means there is too little to fit.
+    ``series`` holds an ``amount`` per ``day``: a ``network``'s spend where ``is_spend``, else the installs.
+    Every network gets a row, with a ``status`` of ``fitted`` or the reason why it has no estimate.
     """
-    organic = series[series["network"].isna()].set_index("day")["amount"]
-    days = np.arange(organic.index.min(), organic.index.max() + 1) if len(organic) else np.arange(0)
-    spend = series.dropna().pivot(index="day", columns="network", values="amount").reindex(days).fillna(0)
-    spend = spend.clip(lower=0).loc[:, (spend > 0).any()]
-    outcome = organic.reindex(days).fillna(0).to_numpy()
-    held_out = days // 7 % 4 == 0
-    if len(days) < min_days or spend.empty or not outcome[held_out].var():
-        return None
-
-    lingering = spend.ewm(alpha=1 - carry_over, adjust=False).mean()
-    pressure = (lingering / (lingering + half_saturation * spend[spend > 0].mean())).to_numpy()
-    trend, year = np.linspace(-1, 1, len(days)), 2 * np.pi * days / 365.25
-    baseline = np.column_stack([np.eye(7)[days % 7], trend, trend**2, np.sin(year), np.cos(year)])
-
-    def holdout_r2(causes: np.ndarray) -> float:
-        weights, effects = _fit_with_positive_effects(baseline[~held_out], causes[~held_out], outcome[~held_out])
-        errors = (outcome - baseline @ weights - causes @ effects)[held_out]
-        return 1 - (errors**2).mean() / outcome[held_out].var()
-
-    _, effects = _fit_with_positive_effects(baseline, pressure, outcome)
-    exposure, errors = pressure.sum(axis=0), _standard_errors(baseline, pressure, outcome)
-    return {
-        "days": len(days),
+    paid, organic = series[series["is_spend"]], series[~series["is_spend"]].dropna(subset="amount")
+    column, networks = pd.factorize(paid["network"], sort=True, use_na_sentinel=False)
+    days = np.arange(series["day"].min(), series["day"].max() + 1)
+    spend, installs = np.zeros((len(days), len(networks))), np.full(len(days), np.nan)
+    spend[paid["day"] - days[0], column] = paid["amount"].fillna(0).clip(lower=0)
+    if gaps_are_zero:
+        installs[(days >= organic["day"].min()) & (days <= organic["day"].max())] = 0
+    installs[organic["day"] - days[0]] = organic["amount"]
+
+    known = ~np.isnan(installs)
+    rows = pd.DataFrame({"network": networks.astype(object), "spend": spend[known].sum(axis=0).round(6)})
+    rows = rows.assign(days=known.sum(), **dict.fromkeys(UPLIFT_ESTIMATES, np.nan))
+    if not known.any():
+        return rows.assign(status="no installs")
+    outcome, baseline, active = installs[known], _baseline(days[known]), rows["spend"].to_numpy() > 0
+    if len(outcome) <= baseline.shape[1] + 1:
+        return rows.assign(status="too few days")
+    if not active.any():
+        return rows.assign(status="no spend")
+
+    held_out = days[known] // 7 % 4 == 0
+    pressures = {setting: pressure[known] for setting, pressure in _pressures(spend[:, active])}
+    scores = {setting: _holdout_r2(baseline, pressure, outcome, held_out) for setting, pressure in pressures.items()}
+    best = max(scores, key=lambda setting: np.nan_to_num(scores[setting]).round(9))
+    exposure = pressures[best].sum(axis=0)
+    estimates = {
+        "uplift_installs": _fit_with_positive_effects(baseline, pressures[best], outcome)[1] * exposure,
+        "standard_error": _standard_errors(baseline, pressures[best], outcome) * exposure,
         "organic_installs": outcome.sum(),
-        "holdout_r2": holdout_r2(pressure),
-        "baseline_r2": holdout_r2(pressure[:, :0]),
-        "networks": list(zip(spend.columns, spend.sum().round(6), effects * exposure, errors * exposure)),
+        "carry_over": best[0],
+        "half_saturation": best[1],
+        "holdout_r2": scores[best],
+        "baseline_r2": _holdout_r2(baseline, pressures[best][:, :0], outcome, held_out),
     }
+    for name, estimate in estimates.items():
+        rows.loc[active, name] = estimate
+    return rows.assign(status=np.where(active, "fitted", "no spend"))
+
+
+def _baseline(days: np.ndarray) -> np.ndarray:
+    """Weekdays and a trend, plus a bend and a yearly wave. Terms that these days cannot tell apart collapse."""
+    trend, year = (days - days.mean()) / 365.25, 2 * np.pi * days / 365.25
+    terms = np.column_stack([np.eye(7)[days % 7], trend, trend**2, np.sin(year), np.cos(year)])
+    directions, strengths, _ = np.linalg.svd(terms, full_matrices=False)
+    return directions[:, strengths > 0.01 * strengths[0]]
+
+
+def _pressures(spend: np.ndarray) -> Iterator[tuple[tuple[float, float], np.ndarray]]:
+    """For each candidate setting, how near to its ceiling each network is on each day."""
+    usual = spend.sum(axis=0) / (spend > 0).sum(axis=0)
+    for carry_over in CARRY_OVERS:
+        lingering = pd.DataFrame(spend).ewm(alpha=1 - carry_over, adjust=False).mean().to_numpy()
+        for half_saturation in HALF_SATURATIONS:
+            yield (carry_over, half_saturation), lingering / (lingering + half_saturation * usual)
+
+
+def _holdout_r2(controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, held_out: np.ndarray) -> float:
+    """The share of the held-out days' variance that a fit to the other days explains; NaN if there is none."""
+    if held_out.all() or not held_out.any() or not outcome[held_out].var():
+        return np.nan
+    weights, effects = _fit_with_positive_effects(controls[~held_out], causes[~held_out], outcome[~held_out])
+    errors = (outcome - controls @ weights - causes @ effects)[held_out]
+    return 1 - (errors**2).mean() / outcome[held_out].var()
 
 
 def _fit_with_positive_effects(
-    controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, shrinkage: float = 0.05, sweeps: int = 200
+    controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, shrinkage: float = 0.05, sweeps: int = 100_000
 ) -> tuple[np.ndarray, np.ndarray]:
     """Least-squares weights of ``controls``, which are free, and of ``causes``, which cannot be negative.
 
@@ -92,15 +145,16 @@ def _fit_with_positive_effects(
         before = effects.copy()
         for cause in informative:
             effects[cause] = max(0.0, effects[cause] + (pull[cause] - gram[cause] @ effects) / gram[cause, cause])
-        if np.allclose(effects, before, rtol=1e-9, atol=0):
-            break
-    return inverse @ (outcome - causes @ effects), effects
+        if np.abs(effects - before).sum() <= 1e-10 * effects.sum():
+            return inverse @ (outcome - causes @ effects), effects
+    raise ConvergenceError(f"The effects still moved after {sweeps} sweeps.")
 
 
 def _standard_errors(controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-    """The ordinary least-squares standard error of each cause's weight."""
+    """The ordinary least-squares standard error of each cause's weight; NaN if no day is left to judge by."""
     design = np.column_stack([controls, causes])
     inverse = np.linalg.pinv(design)
     residuals = outcome - design @ (inverse @ outcome)
-    variance = residuals @ residuals / max(len(outcome) - design.shape[1], 1)
+    spare_days = len(outcome) - design.shape[1]
+    variance = residuals @ residuals / spare_days if spare_days > 0 else np.nan
     return np.sqrt(variance * (inverse[controls.shape[1] :] ** 2).sum(axis=1))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.feeds.attribution import attribution_records
 from cohortflow.functions.dates import DateRange
 from cohortflow.models import bootstrap, curve_shapes, early_forecast, propensity, response
-from cohortflow.models.organic_uplift import organic_uplift
+from cohortflow.models.organic_uplift import market_uplift, organic_uplift
 from cohortflow.operators.cohorts import ADSET, COUNTRY
 from cohortflow.plans.settings import open_run, stored_cohorts
 
@@ -70,3 +70,9 @@ def organic_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organic installs that each network's spend brings along, allowing for delay, saturation and season."""
     run = open_run(spark, data_dir)
     return organic_uplift(run.read("stored_installs"), run.read("stored_spending"), run.as_of, run.studio)
+
+
+def market_organic_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's organic uplift in every local market, where networks are switched on and off in flights."""
+    run = open_run(spark, data_dir)
+    return market_uplift(run.read("market_installs"), run.read("market_spend"), ["market_id"], run.as_of, run.studio)

@@ -81,6 +81,8 @@ AD_REVENUE = record(
     impressions=COUNT,
 )
 
+LOADED_AD_REVENUE = StructType([*AD_REVENUE, *record(loaded_on=DATE)])
+
 ATTRIBUTION = record(
     log_id=COUNT,
     **texts("record_type", "app", "platform"),
@@ -156,6 +158,9 @@ CAMPAIGN_ALIASES = record(alias_id=COUNT, **texts("raw_name", "platform", "netwo
 
 AD_RATES = record(rate_id=COUNT, date=DATE, **texts("platform", "country"), cpm=MONEY)
 
+MARKET_SPEND = record(market_id=COUNT, date=DATE, network=TEXT, spend=MONEY)
+MARKET_INSTALLS = record(market_id=COUNT, date=DATE, installs=COUNT)
+
 INPUT_TABLES = {
     "app_events": APP_EVENTS,
     "vendor_payloads": VENDOR_PAYLOADS,
@@ -165,6 +170,8 @@ INPUT_TABLES = {
     "attribution_log": ATTRIBUTION_LOG,
     "campaign_aliases": CAMPAIGN_ALIASES,
     "ad_rates": AD_RATES,
+    "market_spend": MARKET_SPEND,
+    "market_installs": MARKET_INSTALLS,
     "stored_installs": INSTALLS,
     "stored_revenue": REVENUE,
     "stored_spending": SPENDING,

@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 
 from cohortflow import schemas
-from cohortflow.models import bootstrap, curve_shapes, early_forecast, propensity, response
-from cohortflow.models.organic_uplift import organic_uplift
-from cohortflow.models.task_fits import fit_power_curves
-from cohortflow.operators.cohorts import COUNTRY, Cohorts
+from cohortflow.models import bootstrap, curve_shapes, early_forecast, propensity, response, task_fits
+from cohortflow.models.organic_uplift import market_uplift, organic_uplift
+from cohortflow.models.task_fits import ConvergenceError, fit_power_curves
+from cohortflow.operators.cohorts import ADSET, COUNTRY, Cohorts
 from cohortflow.plans import predictions, sql
 from cohortflow.plans.settings import open_run, stored_cohorts
 from cohortflow.schemas import DOUBLE, MONEY, TEXT, record
@@ -251,7 +251,10 @@ def test_organic_uplift_finds_a_planted_effect_and_no_other(spark, studio):
         frame(spark, schemas.INSTALLS, installs), frame(spark, schemas.SPENDING, spending), TODAY, studio
     )
 
-    effective, idle = result.orderBy("network").collect()
+    unfitted = result.where("status != 'fitted'")
+    assert values(unfitted, "app", "network", "status") == [(None, None, "no installs"), ("Gemra", None, "no installs")]
+    effective, idle = result.where("status = 'fitted'").orderBy("network").collect()
+    assert effective.supported
     assert (effective.network, effective.carry_over, effective.half_saturation) == ("adlark", 0.4, 2)
     assert effective.uplift_installs == pytest.approx(planted.sum(), rel=0.1)
     assert 0 <= idle.uplift_installs < 0.03 * planted.sum()
@@ -262,5 +265,57 @@ def test_organic_uplift_finds_a_planted_effect_and_no_other(spark, studio):
 def test_organic_uplift_of_the_sample_is_a_plausible_share(spark, sample_dir):
     rows = predictions.organic_uplift_model(spark, sample_dir).toPandas()
     assert not rows.empty and not rows.duplicated(["app", "platform", "network"]).any()
-    assert rows.notna().all(axis=None)
+    assert rows.query("status == 'fitted'").drop(columns="network").notna().all(axis=None)
+    assert not rows.query("holdout_r2 <= baseline_r2").supported.any()
     assert rows.groupby(["app", "platform"]).organic_share.sum().between(0, 1).all()
+
+
+def test_every_network_and_market_keeps_its_row(spark, studio):
+    chance, lengths = np.random.default_rng(7), {1: 200, 2: 55, 3: 4, 4: 60}
+    networks = {1: [*map(str, range(25)), None], 2: ["a"], 3: ["a"], 4: ["a"]}
+    days = [{"market_id": market, "date": days_ago(age + 1)} for market in lengths for age in range(lengths[market])]
+    organic = [{**day, "installs": 5 if day["market_id"] == 4 else int(chance.poisson(50))} for day in days]
+    spend = [{**day, "network": name, "spend": chance.integers(9)} for day in days for name in networks[day["market_id"]]]
+    spend.append({**days[0], "network": "refund", "spend": -5})
+    tables = frame(spark, schemas.MARKET_INSTALLS, organic), frame(spark, schemas.MARKET_SPEND, spend)
+    rows = market_uplift(*tables, ["market_id"], TODAY, studio).toPandas()
+
+    counts = {(1, "fitted"): 26, (1, "no spend"): 1, (2, "fitted"): 1, (3, "too few days"): 1, (4, "fitted"): 1}
+    assert rows.groupby(["market_id", "status"]).size().to_dict() == counts
+    assert (rows.uplift_installs.notna() == (rows.status == "fitted")).all()
+    assert rows.query("market_id == 4").uplift_installs.item() == pytest.approx(0, abs=0.1)
+
+
+def test_local_markets_are_explained_better_with_their_spend(spark, duck, sample_dir):
+    rows = predictions.market_organic_uplift(spark, sample_dir).toPandas()
+    assert set(rows.market_id) == set(duck.sql("SELECT market_id FROM market_spend WHERE date < '2017-03-01'").df().market_id)
+    established = rows.query("days > 180").dropna(subset="holdout_r2").drop_duplicates("market_id")
+    assert (established.holdout_r2 > established.baseline_r2).mean() > 0.7
+
+
+def test_clusters_do_not_depend_on_the_partitioning(spark, sample_dir):
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.shuffle.partitions", 5)
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    one, other = (fetch(predictions.cluster_cohort_curves(session, sample_dir)) for session in (spark, scattered))
+    assert_same_rows(one, other, tolerance=0)
+
+
+def test_the_bootstrap_draws_poisson_weights_for_groups_of_any_size(spark):
+    sizes = {0: 31, 1: 2}
+    rows = [{"value": value} for value, size in sizes.items() for _ in range(size)]
+    players = frame(spark, record(app=TEXT, channel=TEXT, value=MONEY), rows)
+    seeds = dict(values(players.selectExpr("value", "shiftrightunsigned(xxhash64(app, channel, value * 1E8), 1)")))
+    idle, paying = (np.random.default_rng(seeds[value]).poisson(size, 500) for value, size in sizes.items())
+    expected = np.percentile(paying / (idle + paying), [5, 95])
+    assert values(bootstrap.arpu_interval(players), "low", "high") == [pytest.approx(tuple(expected))]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, sample_dir, monkeypatch):
+    with pytest.raises(ConvergenceError):
+        curve_shapes.cluster_curves(stored_cohorts(open_run(spark, sample_dir), ADSET), max_passes=1)
+    with pytest.raises(ConvergenceError):
+        task_fits._fit_with_positive_effects(np.ones((9, 1)), np.vander(np.arange(9.0), 3), np.arange(9.0), sweeps=1)
+    monkeypatch.setattr(propensity, "MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        predictions.predict_invalid_purchases(spark, sample_dir)
