@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cohortflow.schemas import TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = uuid.uuid4().hex
 
 # The end of a field name, then an unquoted number that has a fraction or an exponent.
 _BARE_FRACTION = r'("(?<=[\w)]")\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
@@ -34,16 +38,23 @@ def row_array(body: Column, field: str | None, row: StructType) -> Column:
 
 
 def _array_of(element: DataType, body: Column, field: str | None) -> Column:
-    # The parser stops after the first value and would overlook trailing text. Inside a frame it
-    # has to read through the whole body to reach "closed".
-    value = record(**{field: ArrayType(element)}) if field else ArrayType(element)
+    # The parser stops after the first value and would overlook trailing text. So the body goes into a
+    # list, followed by a page that holds a seal which no body can know. The seal comes out as the
+    # list's second and last entry only if the body is exactly one value.
+    seal_field = element.names[0] if isinstance(element, StructType) else None
+    sealed_rows = [{seal_field: _SEAL} if seal_field else _SEAL]
+    sealed_page = json.dumps({field: sealed_rows} if field else sealed_rows)
     frame = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}')),
-        record(values=ArrayType(value), closed=BooleanType(), malformed=TEXT),
+        F.concat(F.lit('{"pages":['), body, F.lit(f",{sealed_page}]}}")),
+        record(pages=ArrayType(record(**{field: ArrayType(element)}) if field else ArrayType(element)), malformed=TEXT),
         {**_STRICT, "columnNameOfCorruptRecord": "malformed"},
     )
-    sound = F.filter(
-        F.array(frame), lambda it: it["closed"] & it["malformed"].isNull() & (F.size(it["values"]) == 1)
-    )
-    parsed = F.get(F.get(sound, 0)["values"], 0)
-    return parsed[field] if field else parsed
+
+    def rows_of(parsed: Column, page: int) -> Column:
+        return F.get(parsed["pages"], page)[field] if field else F.get(parsed["pages"], page)
+
+    def is_sound(parsed: Column) -> Column:
+        seal = F.get(rows_of(parsed, 1), 0)
+        return parsed["malformed"].isNull() & ((seal[seal_field] if seal_field else seal) == _SEAL)
+
+    return rows_of(F.get(F.filter(F.array(frame), is_sound), 0), 0)
