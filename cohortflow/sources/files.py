@@ -51,5 +51,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(self._new_path(self / draft), self._new_path(self / name)):
-            raise FileExistsError(self / name)
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file; raises ``FileExistsError`` if the new name is taken."""
+        target = self._new_path(self / new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._new_path(self / name), target):
+            raise FileExistsError(self / new_name)
