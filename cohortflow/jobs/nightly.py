@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cohortflow.jobs.daily_load import daily_load
 from cohortflow.jobs.ltv_refresh import refresh_ltv
 from cohortflow.jobs.run import Run
-from cohortflow.jobs.spend_report import write_spend_report
+from cohortflow.jobs.spend_report import reported_spending, write_spend_report
 from cohortflow.operators.cohorts import COUNTRY
 from cohortflow.session import run_together
 
@@ -15,13 +15,13 @@ from cohortflow.session import run_together
 def nightly(run: Run, report_folder: str | None = None) -> DataFrame:
     """Run every stage and return the refreshed cohort revenue.
 
-    The later stages start only once all four loads have taken effect. No progress is kept between
-    attempts: each stage gives the same outcome when repeated, so a stopped night is simply run again.
+    The later stages start only once all four loads have taken effect. Each stage gives the same
+    outcome when repeated, so a stopped night is simply run again.
     """
     daily_load(run)
     cohort_revenue, _ = run_together(
         run.spark,
         lambda: refresh_ltv(run, run.loaded_cohorts(COUNTRY)),
-        lambda: write_spend_report(run, run.warehouse.facts("spending").read(), report_folder),
+        lambda: write_spend_report(run, reported_spending(run), report_folder),
     )
     return cohort_revenue

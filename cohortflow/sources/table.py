@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -39,10 +40,9 @@ class Table:
         self.schema = schema.toNullable()
         self._partition = F.coalesce(F.nullif(partition, F.lit("")), F.lit("unknown"))
         self._folder = Folder(spark, path)
-        versions = [name for name in self._folder.names("versions") if name.endswith(".json")]
-        self.version = int(versions[-1].removesuffix(".json")) if versions else 0
+        self.version = self._latest_version()
         self._contents: dict[str, list[str]] = (
-            json.loads(self._folder.read_text(f"versions/{versions[-1]}")) if versions else {}
+            json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
         )
 
     @property
@@ -73,7 +73,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and empty the others named in ``also_clear``."""
         cleared = set(also_clear)
         kept = {name: folders for name, folders in self._contents.items() if name not in cleared}
-        self._commit(kept | self._write(rows))
+        self._commit(kept | self._write(rows), even_if_unchanged=bool(cleared))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every row."""
@@ -88,6 +88,17 @@ class Table:
         found = (folder for write in self._folder.names("data") for folder in self._written(f"data/{write}"))
         return [self._folder / folder for folder in found if folder not in used]
 
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one and none is listed."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         target = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
@@ -98,12 +109,16 @@ class Table:
     def _written(self, target: str) -> list[str]:
         return [f"{target}/{name}" for name in self._folder.names(target) if name.startswith(f"{_PART}=")]
 
-    def _commit(self, contents: dict[str, list[str]]) -> None:
-        if self.version and contents == self._contents:
+    def _commit(self, contents: dict[str, list[str]], even_if_unchanged: bool = False) -> None:
+        if self.version and contents == self._contents and not even_if_unchanged:
             return
         try:
-            self._folder.publish_text(f"versions/{self.version + 1:010}.json", json.dumps(contents, sort_keys=True))
+            self._folder.publish_text(_version_file(self.version + 1), json.dumps(contents, sort_keys=True))
         except FileExistsError as taken:
             raise ConcurrentChangeError(self.path) from taken
         self.version += 1
         self._contents = contents
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010}.json"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow import schemas
+from cohortflow.functions.dates import DateRange
 from cohortflow.sources.files import Folder
 from cohortflow.sources.table import Table
 
@@ -32,10 +33,31 @@ FACT_TABLES = {
     "installs": FactTable(schemas.INSTALLS, "install_date"),
     "revenue": FactTable(schemas.REVENUE, "date"),
     "attribution": FactTable(schemas.ATTRIBUTION, "event_date"),
-    "ad_revenue": FactTable(schemas.AD_REVENUE, "date"),
+    "ad_revenue": FactTable(schemas.LOADED_AD_REVENUE, "date"),
 }
 
 
+class DatedTable(Table):
+    """A table with a partition per day from ``daily_from`` on, and per month before it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, daily_from: date) -> None:
+        self._day = F.col(column).cast("date")
+        self._daily_from = daily_from
+        partition = F.when(self._day >= daily_from, self._day.cast("string")).otherwise(_month_of(column))
+        super().__init__(spark, path, schema, partition)
+
+    def partition_of(self, day: date) -> str:
+        return str(day) if day >= self._daily_from else str(day)[: len("yyyy-MM")]
+
+    def covers(self, days: DateRange) -> Column:
+        return self._day.between(days.first, days.last)
+
+    def read_days(self, days: DateRange) -> DataFrame:
+        """The rows of some days. Other partitions are neither listed nor opened."""
+        first, last = self.partition_of(days.first), self.partition_of(days.last)
+        return self.read(name for name in self.partitions if first <= name <= last).where(self.covers(days))
+
+
 class Warehouse:
     """A folder of tables on storage that all executors share.
 
@@ -53,22 +75,22 @@ class Warehouse:
                 self._folder.publish_text(_SETTINGS, json.dumps({"daily_from": daily_from.isoformat()}))
         self.daily_from = date.fromisoformat(json.loads(self._folder.read_text(_SETTINGS))["daily_from"])
 
-    def facts(self, name: str) -> Table:
+    def facts(self, name: str) -> DatedTable:
         """One of the loaded tables."""
         return self.by_day(name, *FACT_TABLES[name])
 
-    def by_day(self, name: str, schema: StructType, column: str) -> Table:
+    def by_day(self, name: str, schema: StructType, column: str) -> DatedTable:
         """For tables that are changed a few days at a time; ``column`` is a date or a moment."""
-        day = F.col(column).cast("date")
-        partition = F.when(day >= self.daily_from, day.cast("string")).otherwise(_month_of(column))
-        return Table(self.spark, self._folder / name, schema, partition)
+        return DatedTable(self.spark, self._folder / name, schema, column, self.daily_from)
 
     def by_month(self, name: str, schema: StructType, column: str) -> Table:
         """For daily summaries, which are too small to be worth a partition per day."""
         return Table(self.spark, self._folder / name, schema, _month_of(column))
 
     def by_value(self, name: str, schema: StructType, *columns: str) -> Table:
-        return Table(self.spark, self._folder / name, schema, F.concat_ws(_SEPARATOR, *columns))
+        """A partition for each combination of values; without columns, a single one."""
+        partition = F.concat_ws(_SEPARATOR, *columns) if columns else F.lit("all")
+        return Table(self.spark, self._folder / name, schema, partition)
 
     @staticmethod
     def value_partition(*values: object) -> str:

@@ -84,6 +84,10 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def partitions_opened(rows: DataFrame) -> set[str]:
+    return {Path(file).parent.name.removeprefix("part=") for file in rows.inputFiles()}
+
+
 def fetch(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
