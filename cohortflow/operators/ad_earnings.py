@@ -12,7 +12,7 @@ from cohortflow.config import Studio
 from cohortflow.functions.numbers import money_total, ratio, total
 from cohortflow.operators.joins import match
 from cohortflow.operators.players import DAILY_COHORT, is_new_player, player_age, reached_horizons
-from cohortflow.operators.purchases import valid_purchases
+from cohortflow.operators.purchases import is_purchase_event, is_valid_purchase, purchase_price
 from cohortflow.schemas import MONEY
 
 AD_WATCHED = "Ad Watched"
@@ -34,32 +34,43 @@ def impression_revenue(
         .groupBy("app", "install_date", *_RATE_KEY, *split_by)
         .agg(F.count_distinct("event_id").alias("impressions"))
     )
-    first_rates = rates.groupBy(*_RATE_KEY).agg(F.min_by("cpm", "rate_id").alias("cpm"))
     earned = (F.col("cpm") * F.col("impressions") / impressions_per_rate).cast(MONEY)
-    return match(views, first_rates, _RATE_KEY).withColumn("revenue", earned)
+    return match(views, _first_rates(rates), _RATE_KEY).withColumn("revenue", earned)
+
+
+def _first_rates(rates: DataFrame) -> DataFrame:
+    return rates.groupBy(*_RATE_KEY).agg(F.min_by("cpm", "rate_id").alias("cpm"))
+
+
+def valued_events(events: DataFrame, rates: DataFrame, as_of: date, studio: Studio, *details: str) -> DataFrame:
+    """First-session events (``is_new``), purchases (``amount_usd``, if genuine) and watched ads (``earned``).
+
+    The events are scanned once, and each counts once. ``details`` names further event columns to keep.
+    """
+    is_ad = F.col("event_name") == AD_WATCHED
+    telling = events.where(is_new_player() | is_purchase_event(studio) | is_ad).select(
+        *("event_id", "app", "user_id", "platform", "country", "day", *details),
+        is_new_player().alias("is_new"),
+        is_ad.alias("is_ad"),
+        F.when(is_valid_purchase(as_of, studio), purchase_price(studio)).alias("amount_usd"),
+    )
+    rated = match(telling.distinct().withColumn("date", F.col("day")), _first_rates(rates), _RATE_KEY)
+    return rated.withColumn("earned", F.when(F.col("is_ad"), F.col("cpm")))
 
 
 def blended_revenue(events: DataFrame, rates: DataFrame, as_of: date, studio: Studio) -> DataFrame:
     """Each daily cohort's purchase and ad revenue by each horizon that it has reached."""
     horizons = studio.ltv.horizons
-    cohort = ("app", "platform", F.col("birth_day").alias("install_date"))
-    members = events.where(is_new_player()).select(*cohort, "user_id").distinct()
-    purchases = valid_purchases(events, as_of, studio, ("app", "platform", "birth_day", "day", "amount_usd")).select(
-        *cohort, player_age().alias("age"), F.col("amount_usd").alias("paid")
-    )
-    ads = impression_revenue(events, rates).select(
-        *DAILY_COHORT, F.datediff("date", "install_date").alias("age"), F.col("revenue").alias("earned")
-    )
-    entries = members.unionByName(purchases, allowMissingColumns=True).unionByName(ads, allowMissingColumns=True)
-
+    valued = valued_events(events, rates, as_of, studio, "birth_day")
+    entries = valued.withColumns({"install_date": F.col("birth_day"), "age": player_age()})
     within = [F.col("age") <= horizon for horizon in horizons]
 
     def by_horizon(amount: Column) -> Column:
         return F.array(*(total(F.when(counts, amount)) for counts in within))
 
     cohorts = entries.groupBy(*DAILY_COHORT).agg(
-        F.count("user_id").alias("players"),
-        by_horizon(F.col("paid")).alias("paid"),
+        F.count_distinct(F.when(F.col("is_new"), F.col("user_id"))).alias("players"),
+        by_horizon(F.col("amount_usd")).alias("paid"),
         by_horizon(F.col("earned")).alias("earned"),
     )
     iap_revenue, ad_revenue = F.get("paid", "slot") * studio.developer_share, F.get("earned", "slot")

@@ -9,7 +9,8 @@ With C[k] a cohort's net revenue through age k, T its age and G the benchmark cu
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,28 +47,67 @@ def cohort_ltv(cohorts: Cohorts, benchmark: DataFrame | None = None) -> DataFram
 def ltv_snapshots(cohorts: Cohorts, earlier: Sequence[date] = (), benchmark: DataFrame | None = None) -> DataFrame:
     """Lifetime value as it stands on the as-of date and as it stood on each ``earlier`` one."""
     model = cohorts.studio.ltv
-    if benchmark is None:
-        benchmark = benchmark_curve(cohorts.installs, cohorts.revenue, [*earlier, cohorts.as_of], cohorts.studio)
-
-    age = F.col("cohort_age")
-    observed = [revenue_through(horizon).alias(horizon_column(horizon)) for horizon in model.horizons]
-    until_yesterday = revenue_through(age - 1).alias("until_yesterday")
-    fitted = _fitted_totals(
-        ledger(cohorts, earlier), cohorts.grain, model, max(model.horizons), until_yesterday, *observed
-    )
-    # One row per as-of date and young age, whatever the size of the tables.
-    growth = F.broadcast(_benchmark_growth(benchmark, model))
-    return fitted.join(growth, ["as_of", "cohort_age"], "left").select(
+    return _projectable(cohorts, model.horizons, earlier, benchmark).select(
         "as_of",
         *cohorts.keys,
         "installs",
         "cohort_age",
-        F.when(age < model.mature_age, YOUNG).otherwise(MATURE).alias("model"),
+        F.when(F.col("cohort_age") < model.mature_age, YOUNG).otherwise(MATURE).alias("model"),
         to_dollars("total_revenue").alias("total_revenue"),
         *_horizon_values(model),
     )
 
 
+def ltv_by_model(cohorts: Cohorts, model: str) -> DataFrame:
+    """Only the ``young`` or only the ``mature`` cohorts. Their install dates bound the scan."""
+    is_young = F.col("install_date") > cohorts.as_of - timedelta(cohorts.studio.ltv.mature_age)
+    chosen = is_young if model == YOUNG else ~is_young
+    benchmark = benchmark_curve(cohorts.installs, cohorts.revenue, [cohorts.as_of], cohorts.studio)
+    part = replace(cohorts, installs=cohorts.installs.where(chosen), revenue=cohorts.revenue.where(chosen))
+    return ltv_snapshots(part, benchmark=benchmark.where(F.lit(model == YOUNG))).drop("as_of", "model")
+
+
+def calendar_forecast(cohorts: Cohorts) -> DataFrame:
+    """The net revenue that today's cohorts are projected to add in each calendar month, up to the last horizon.
+
+    Cohorts are pooled over their install dates. One that cannot be projected is counted as
+    ``unprojected`` and adds nothing.
+    """
+    model, age = cohorts.studio.ltv, F.col("cohort_age")
+    last_horizon = max(model.horizons)
+    is_open = F.col("install_date") > cohorts.as_of - timedelta(last_horizon)
+    open_cohorts = _projectable(cohorts, range(last_horizon + 1)).where(is_open)
+
+    def value_on(day: Column) -> Column:
+        reached = F.least(F.datediff(day, "install_date"), F.lit(last_horizon))
+        return F.when(reached <= age, F.col("total_revenue")).otherwise(_projected(reached, model))
+
+    first, last = (day.replace(day=1) for day in (cohorts.as_of, cohorts.as_of + timedelta(last_horizon - 1)))
+    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH")))
+    gain = value_on(F.last_day("month")) - value_on(F.date_sub("month", 1))
+    is_projected = _projected(F.lit(last_horizon), model).isNotNull()
+    segment = [key for key in cohorts.keys if key != "install_date"]
+    return open_cohorts.withColumn("month", months).groupBy(*segment, "month").agg(
+        F.count("*").alias("cohorts"),
+        F.count_if(~is_projected).alias("unprojected"),
+        to_rounded_dollars(total(F.when(is_projected, gain)), HORIZON_DECIMALS).alias("revenue"),
+    )
+
+
+def _projectable(
+    cohorts: Cohorts, ages: Sequence[int], earlier: Sequence[date] = (), benchmark: DataFrame | None = None
+) -> DataFrame:
+    """Each cohort's observed horizons, and what :func:`_projected` needs for any of ``ages``."""
+    model = cohorts.studio.ltv
+    if benchmark is None:
+        benchmark = benchmark_curve(cohorts.installs, cohorts.revenue, [*earlier, cohorts.as_of], cohorts.studio)
+    observed = [revenue_through(horizon).alias(horizon_column(horizon)) for horizon in model.horizons]
+    until_yesterday = revenue_through(F.col("cohort_age") - 1).alias("until_yesterday")
+    fitted = _fitted_totals(ledger(cohorts, earlier), cohorts.grain, model, max(ages), until_yesterday, *observed)
+    # One row per as-of date and young age, whatever the size of the tables.
+    return fitted.join(F.broadcast(_benchmark_growth(benchmark, model, ages)), ["as_of", "cohort_age"], "left")
+
+
 def log_curve_coefficients(cohorts: Cohorts) -> DataFrame:
     """The fit of revenue per install for every mature cohort, also those too old to need a projection."""
     model = cohorts.studio.ltv
@@ -97,11 +137,11 @@ def _own_curve() -> LogCurve:
     return LogCurve(F.col("fit_slope"), F.col("fit_end"), F.col("cohort_age") + 1)
 
 
-def _benchmark_growth(benchmark: DataFrame, model: LtvModel) -> DataFrame:
-    """For each young ``cohort_age``, the factor by which the benchmark grows until each horizon."""
+def _benchmark_growth(benchmark: DataFrame, model: LtvModel, ages: Sequence[int]) -> DataFrame:
+    """For each young ``cohort_age``, the factor by which the benchmark grows until each of ``ages``."""
     by_age = Window.partitionBy("as_of").orderBy("install_age")
     whole_curve = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_horizon = F.when(F.col("install_age").isin(*model.horizons), F.struct("install_age", "arpu"))
+    at_horizon = F.when(F.col("install_age").isin(*ages), F.struct("install_age", "arpu"))
     points = benchmark.withColumns(
         {
             "yesterday": F.lag("arpu").over(by_age),
@@ -118,16 +158,21 @@ def _benchmark_growth(benchmark: DataFrame, model: LtvModel) -> DataFrame:
     )
 
 
-def _horizon_values(model: LtvModel) -> list[Column]:
-    age, growth, curve = F.col("cohort_age"), F.col("growth"), _own_curve()
-    is_young = age < model.mature_age
+def _by_benchmark(age: Column) -> Column:
     base = F.when(F.col("starts_today"), F.col("until_yesterday")).otherwise(F.col("total_revenue"))
+    return base * F.col("growth")[age]
+
+
+def _projected(age: Column, model: LtvModel) -> Column:
+    """A cohort's revenue, in ticks, at an age that it has not reached."""
+    return F.when(F.col("cohort_age") < model.mature_age, _by_benchmark(age)).otherwise(_own_curve().at(age))
+
+
+def _horizon_values(model: LtvModel) -> list[Column]:
     values = []
     for horizon in model.horizons:
-        name = horizon_column(horizon)
-        projected = base * growth[horizon]
-        if horizon > model.mature_age:
-            projected = F.when(is_young, projected).otherwise(curve.at(F.lit(horizon)))
-        ticks = F.when(age >= horizon, F.col(name)).otherwise(projected)
+        name, age = horizon_column(horizon), F.lit(horizon)
+        projected = _projected(age, model) if horizon > model.mature_age else _by_benchmark(age)
+        ticks = F.when(F.col("cohort_age") >= age, F.col(name)).otherwise(projected)
         values.append(to_rounded_dollars(ticks, HORIZON_DECIMALS).alias(name))
     return values

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators import ad_earnings, estimates, players, purchases
+from cohortflow.operators import ad_earnings, estimates, player_value, players, purchases
 from cohortflow.plans.settings import open_run
 
 
@@ -59,6 +59,13 @@ def cohort_blended_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_earnings.blended_revenue(run.read("app_events"), run.read("ad_rates"), run.as_of, run.studio)
 
 
+def player_value_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's origin and cost, beside what their purchases and watched ads have earned."""
+    run = open_run(spark, data_dir)
+    tables = map(run.read, ("app_events", "campaign_aliases", "ad_rates", "stored_spending"))
+    return player_value.player_values(*tables, run.as_of, run.studio)
+
+
 def approx_new_users_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated new players for every combination of app, platform, country and channel."""
     return estimates.new_users_cube(open_run(spark, data_dir).read("app_events"))

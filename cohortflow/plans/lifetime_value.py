@@ -101,6 +101,11 @@ def fit_log_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ltv.log_curve_coefficients(_stored(spark, data_dir, COUNTRY))
 
 
+def calendar_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net revenue that players who are already acquired will bring in each coming month."""
+    return ltv.calendar_forecast(_stored(spark, data_dir, COUNTRY))
+
+
 def ltv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the projections of 90 days ago were from what the cohorts have earned since."""
     country = _stored(spark, data_dir, COUNTRY)
