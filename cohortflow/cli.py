@@ -11,21 +11,21 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cohortflow.config import Studio
-from cohortflow.jobs.ad_revenue import refresh_ad_revenue
-from cohortflow.jobs.daily_load import LOADS, daily_load
-from cohortflow.jobs.database_export import export_installs
+from cohortflow.jobs import ad_revenue
+from cohortflow.jobs.daily_load import LOADED_TABLES, RESTATED, daily_load
+from cohortflow.jobs.database_jobs import COHORT_REVENUE, EXPORTED_TABLES, DatabaseJobs
 from cohortflow.jobs.ltv_refresh import backfill_snapshots, refresh_ltv
 from cohortflow.jobs.nightly import nightly
 from cohortflow.jobs.rename_backfill import backfill_campaign_names
 from cohortflow.jobs.run import HISTORY_TABLES, Run, import_history
-from cohortflow.jobs.spend_report import write_spend_report
+from cohortflow.jobs.spend_report import reported_spending, write_spend_report
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET, COUNTRY
 from cohortflow.plans import settings
 from cohortflow.plans.catalog import named_queries
 from cohortflow.session import build_session
 from cohortflow.sources.database import Database
 from cohortflow.sources.landing import Landing
-from cohortflow.streaming import app_events, attribution, vendor_figures
+from cohortflow.streaming import app_events, attribution, milestones, vendor_figures
 
 GRAINS = {"adset": ADSET, "country": COUNTRY, "acquire-source": ACQUIRE_SOURCE}
 STREAMS = {
@@ -36,28 +36,48 @@ STREAMS = {
     "conversions": attribution.live_conversions,
     "new-users": app_events.live_new_users,
     "cohort-revenue": app_events.live_cohort_revenue,
-    "payer-milestones": app_events.live_payer_milestones,
+    "payer-milestones": milestones.live_payer_milestones,
 }
 
 
+def _database_jobs(run: Run, options: argparse.Namespace) -> DatabaseJobs:
+    return DatabaseJobs(run, Database(options.jdbc_url))
+
+
 def _import_history(run: Run, options: argparse.Namespace) -> None:
     """Start the warehouse from the landing folder's stored_* tables."""
-    import_history(run, *options.tables)
+    if options.jdbc_url:
+        _database_jobs(run, options).import_history(options.tables)
+    else:
+        import_history(run, *options.tables)
 
 
 def _load(run: Run, options: argparse.Namespace) -> None:
     """Restate the last days of spend, installs, revenue and attribution."""
-    daily_load(run, options.tables)
+    if options.jdbc_url:
+        _database_jobs(run, options).daily_load(options.tables)
+    else:
+        daily_load(run, options.tables)
 
 
-def _ad_revenue(run: Run, _: argparse.Namespace) -> None:
+def _ad_revenue(run: Run, options: argparse.Namespace) -> None:
     """Replace the last days of rewarded-video earnings."""
-    refresh_ad_revenue(run)
+    ad_revenue.refresh_ad_revenue(run, options.guarded)
+
+
+def _ad_revenue_catch_up(run: Run, _: argparse.Namespace) -> None:
+    """Refresh rewarded-video earnings for every landed day, and print the days whose fetch failed."""
+    for day in ad_revenue.catch_up(run):
+        print(day)
 
 
 def _ltv(run: Run, options: argparse.Namespace) -> None:
     """Project the cohorts and replace their rows in the cohort revenue table."""
-    refresh_ltv(run, run.loaded_cohorts(COUNTRY), [GRAINS[name] for name in options.grains])
+    grains = [GRAINS[name] for name in options.grains]
+    if options.jdbc_url:
+        _database_jobs(run, options).refresh_ltv(grains)
+    else:
+        refresh_ltv(run, run.loaded_cohorts(COUNTRY), grains)
 
 
 def _ltv_history(run: Run, _: argparse.Namespace) -> None:
@@ -67,7 +87,10 @@ def _ltv_history(run: Run, _: argparse.Namespace) -> None:
 
 def _report(run: Run, options: argparse.Namespace) -> None:
     """Write the spend report as CSV and print its path."""
-    print(write_spend_report(run, run.warehouse.facts("spending").read(), options.reports).path)
+    if options.jdbc_url:
+        print(_database_jobs(run, options).write_spend_report(options.reports).path)
+    else:
+        print(write_spend_report(run, reported_spending(run), options.reports).path)
 
 
 def _nightly(run: Run, options: argparse.Namespace) -> None:
@@ -76,13 +99,14 @@ def _nightly(run: Run, options: argparse.Namespace) -> None:
 
 
 def _rename_backfill(run: Run, _: argparse.Namespace) -> None:
-    """Write install history under current campaign names."""
-    backfill_campaign_names(run, run.warehouse.facts("installs").read())
+    """Write install, revenue and spend history under current campaign names."""
+    backfill_campaign_names(run, {name: run.warehouse.facts(name).read() for name in RESTATED})
 
 
-def _export_installs(run: Run, options: argparse.Namespace) -> None:
-    """Append the installs table to a relational database."""
-    export_installs(run.warehouse.facts("installs").read(), Database(options.jdbc_url), options.table)
+def _export(run: Run, options: argparse.Namespace) -> None:
+    """Copy warehouse tables to a relational database, in place of their last copy."""
+    for name in options.tables:
+        _database_jobs(run, options).export(name)
 
 
 def _stream(run: Run, options: argparse.Namespace) -> None:
@@ -94,7 +118,7 @@ def _open_run(spark: SparkSession, options: argparse.Namespace) -> Run:
     studio = Studio.load(options.studio)
     if options.look_back_days is not None:
         studio = replace(studio, look_back_days=options.look_back_days)
-    landing = Landing(spark, options.landing, options.fetched_since)
+    landing = Landing(spark, options.landing)
     return Run(landing, options.warehouse, options.as_of or date.today(), studio, follows_calendar=not options.as_of)
 
 
@@ -121,23 +145,28 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[inputs], help=action.__doc__)
         command.add_argument("--warehouse", required=True, help="folder of the tables that the jobs keep")
         command.add_argument("--look-back-days", type=int, help="days before the run date to restate")
-        command.add_argument("--fetched-since", type=date.fromisoformat, help="skip fetches before this date")
         command.set_defaults(action=action)
         return command
 
-    history = job("import-history", _import_history)
+    history, load, ltv = job("import-history", _import_history), job("load", _load), job("ltv", _ltv)
     history.add_argument("--tables", nargs="+", choices=HISTORY_TABLES, default=HISTORY_TABLES)
-    job("load", _load).add_argument("--tables", nargs="+", choices=LOADS, default=list(LOADS))
-    job("ad-revenue", _ad_revenue)
-    job("ltv", _ltv).add_argument("--grains", nargs="+", choices=GRAINS, default=["adset", "country"])
-    job("ltv-history", _ltv_history)
-    for command in (job("report", _report), job("nightly", _nightly)):
+    load.add_argument("--tables", nargs="+", choices=LOADED_TABLES, default=LOADED_TABLES)
+    ltv.add_argument("--grains", nargs="+", choices=GRAINS, default=["adset", "country"])
+    report = job("report", _report)
+    for command in (history, load, ltv, report):
+        command.add_argument("--jdbc-url", help="work on the tables of this database instead of the warehouse's")
+    for command in (report, job("nightly", _nightly)):
         command.add_argument("--reports", help="folder of the CSV files (default: reports in the warehouse)")
+
+    refresh = job("ad-revenue", _ad_revenue)
+    refresh.add_argument("--guarded", action="store_true", help="stop if the fetch failed; count retried pages once")
+    job("ad-revenue-catch-up", _ad_revenue_catch_up)
+    job("ltv-history", _ltv_history)
     job("rename-backfill", _rename_backfill)
 
-    export = job("export-installs", _export_installs)
+    export = job("export", _export)
     export.add_argument("--jdbc-url", required=True)
-    export.add_argument("--table", default="installs")
+    export.add_argument("--tables", nargs="+", choices=EXPORTED_TABLES, default=["installs", COHORT_REVENUE])
 
     stream = job("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

@@ -23,9 +23,9 @@ NETWORK_SPEND_FEED = Feed(
 )
 
 
-def reported_rows(pages: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
+def reported_rows(delivered: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
     """Typed rows under current campaign names, without the networks that would be counted twice."""
-    typed = NETWORK_SPEND_FEED.dated_rows(pages).select(
+    typed = delivered.select(
         *ORIGIN,
         read_date(F.col("row.day")).alias("date"),
         "row.bundle_id",
@@ -60,9 +60,9 @@ def resolve_app_platform(rows: DataFrame, studio: Studio) -> DataFrame:
     )
 
 
-def spend_rows(pages: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
+def spend_rows(delivered: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
     """Spending rows, one per delivered figure. The aggregator knows neither ads nor unique counts."""
-    resolved = resolve_app_platform(reported_rows(pages, aliases, studio), studio)
+    resolved = resolve_app_platform(reported_rows(delivered, aliases, studio), studio)
     completed = resolved.withColumns(
         {
             "account_name": F.lit(studio.aggregator.account_name),

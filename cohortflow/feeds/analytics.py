@@ -23,9 +23,9 @@ def revenue_feed(studio: Studio) -> Feed:
     return Feed("revenue", record(**texts(*fields)), ("day", "birth_day"))
 
 
-def install_rows(pages: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
+def install_rows(delivered: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
     """New players per day and segment, one row per delivered figure."""
-    raw = INSTALLS_FEED.dated_rows(pages).select(
+    raw = delivered.select(
         *ORIGIN,
         "app",
         "platform",
@@ -36,14 +36,14 @@ def install_rows(pages: DataFrame, aliases: DataFrame, studio: Studio) -> DataFr
     return classify_source(raw, aliases, studio).select(*ORIGIN, *INSTALLS.names)
 
 
-def union_revenue_channels(pages: DataFrame, studio: Studio) -> DataFrame:
+def union_revenue_channels(delivered: DataFrame, studio: Studio) -> DataFrame:
     """The per-channel extracts and the one for all other channels as one set of rows, not yet priced.
 
     Social channels are requested one by one, to get adsets, so their channel is in the request;
     all other rows name their own.
     """
     row = F.col("row")
-    return revenue_feed(studio).dated_rows(pages).select(
+    return delivered.select(
         *ORIGIN,
         "app",
         "platform",
@@ -63,7 +63,7 @@ def price_purchases(rows: DataFrame) -> DataFrame:
     return rows.withColumn("amount_usd", read_price(F.col("price"))).withColumn("revenue", gross_revenue())
 
 
-def revenue_rows(pages: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
+def revenue_rows(delivered: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
     """Purchases per cohort, day and price, one row per delivered figure."""
-    priced = price_purchases(union_revenue_channels(pages, studio))
+    priced = price_purchases(union_revenue_channels(delivered, studio))
     return classify_source(priced, aliases, studio).select(*ORIGIN, *REVENUE.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -36,17 +36,29 @@ class Feed:
     row: StructType
     date_fields: tuple[str, ...] = ()
     has_amounts: bool = True
+    tracks_retries: bool = False
 
     def pages(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads with the body parsed into ``rows``, which is null for an unsound one."""
         field = ROW_FIELDS.get(self.name, DEFAULT_ROW_FIELD)
         body = quote_fractions(F.col("body")) if self.has_amounts else F.col("body")
         rows = row_array(body, field, self.row)
-        return payloads.where(F.col("feed") == self.name).select(*_REQUEST, rows.alias("rows"))
+        # A generator keeps later filters from being pushed below it, where they would parse the body again.
+        parsed = F.explode_outer(F.array(rows)).alias("rows")
+        digest = [F.sha2("body", 256).alias("body_digest")] if self.tracks_retries else []
+        return payloads.where(F.col("feed") == self.name).select(*_REQUEST, *digest, parsed)
+
+    def unread(self) -> Feed:
+        """The same feed without its fields, whose pages are quicker to parse and tell only their status."""
+        return replace(self, row=record(unread=TEXT), date_fields=(), has_amounts=False)
+
+    def rows(self, payloads: DataFrame) -> DataFrame:
+        return self.dated_rows(self.pages(payloads))
 
     def dated_rows(self, pages: DataFrame) -> DataFrame:
-        """One ``row`` per array element whose dates are readable, with its ``row_pos`` and request."""
-        return _elements(pages).where(self._is_dated())
+        """One ``row`` per array element whose dates are readable, with its ``row_pos``, ``row_date`` and request."""
+        dated = _elements(pages).where(self._is_dated())
+        return dated.withColumn("row_date", read_date(F.col("row")[self.date_fields[0]])) if self.date_fields else dated
 
     def undated_rows(self, pages: DataFrame) -> DataFrame:
         """The elements that :meth:`dated_rows` leaves out, in the form of :func:`set_aside`."""
@@ -58,9 +70,7 @@ class Feed:
 
 
 def _elements(pages: DataFrame) -> DataFrame:
-    # An inner explode makes Catalyst add a non-empty check that would parse each body twice more.
-    exploded = pages.select(*_REQUEST, F.posexplode_outer("rows").alias("row_pos", "row"))
-    return exploded.where(F.col("row_pos").isNotNull())
+    return pages.select(*_REQUEST, F.posexplode("rows").alias("row_pos", "row"))
 
 
 def set_aside(rows: DataFrame, id_column: str) -> DataFrame:
@@ -68,21 +78,21 @@ def set_aside(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).alias("source_id"), "fetched_at", F.to_json(F.struct("*")).alias("record"))
 
 
-def page_statuses(pages: DataFrame) -> DataFrame:
-    """The status of each parsed page: ``error``, ``empty``, ``truncated`` or ``ok``."""
+def with_status(pages: DataFrame) -> DataFrame:
+    """Add each page's ``row_count`` and ``status``: ``misnamed``, ``error``, ``empty``, ``truncated`` or ``ok``."""
     length = F.col("row_count")
     status = (
-        F.when(length.isNull(), "error")
+        F.when(F.isnull("payload_id"), "misnamed")
+        .when(length.isNull(), "error")
         .when(length == 0, "empty")
         .when(length >= TRUNCATED_ROWS, "truncated")
         .otherwise("ok")
     )
-    counted = pages.withColumn("row_count", F.array_size("rows").cast("bigint"))
-    return counted.select("payload_id", "feed", status.alias("status"), "row_count")
+    return pages.withColumn("row_count", F.array_size("rows").cast("bigint")).withColumn("status", status)
 
 
 def audit_payloads(payloads: DataFrame) -> DataFrame:
-    """:func:`page_statuses` for payloads of every feed, known or not, in one pass."""
+    """The status of the payloads of every feed, known or not, in one pass."""
 
     def rows_under(field: str | None) -> Column:
         return row_array(F.col("body"), field, record(unread=TEXT))
@@ -90,4 +100,4 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
     rows = rows_under(DEFAULT_ROW_FIELD)
     for feed, field in ROW_FIELDS.items():
         rows = F.when(F.col("feed") == feed, rows_under(field)).otherwise(rows)
-    return page_statuses(payloads.withColumn("rows", rows))
+    return with_status(payloads.withColumn("rows", rows)).select("payload_id", "feed", "status", "row_count")

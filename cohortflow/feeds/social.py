@@ -98,7 +98,7 @@ def enrich_ad_spend(spend: DataFrame, adsets: DataFrame, ad_creatives: DataFrame
     return targeted.join(first_creatives(ad_creatives), "ad_id", "left")
 
 
-def spend_rows(insights: DataFrame, adsets: DataFrame, ad_creatives: DataFrame, studio: Studio) -> DataFrame:
-    """Spending rows, one per delivered figure."""
-    enriched = enrich_ad_spend(insight_rows(insights, studio), adsets, ad_creatives, studio)
+def spend_rows(delivered: DataFrame, adsets: DataFrame, ad_creatives: DataFrame, studio: Studio) -> DataFrame:
+    """Spending rows, one for each of the :func:`insight_rows`."""
+    enriched = enrich_ad_spend(delivered, adsets, ad_creatives, studio)
     return enriched.select("insight_id", "fetched_at", *SPENDING.names)

@@ -19,7 +19,9 @@ from cohortflow.schemas import MONEY, NOT_APPLICABLE, TEXT, record, texts
 # Per-country entries are parsed one by one, so that a malformed entry cannot void its neighbours.
 _ENTRIES = ArrayType(TEXT)
 
-AD_REVENUE_FEED = Feed("ad_revenue", record(**texts("date", "providerName", "appName"), data=_ENTRIES), ("date",))
+AD_REVENUE_FEED = Feed(
+    "ad_revenue", record(**texts("date", "providerName", "appName"), data=_ENTRIES), ("date",), tracks_retries=True
+)
 CAMPAIGN_SPEND_FEED = Feed("campaign_spend", record(**texts("campaign_id", "date"), data=_ENTRIES), ("date",))
 CAMPAIGN_LIST_FEED = Feed(
     "campaign_list",
@@ -34,9 +36,9 @@ AD_SOURCE_WIDTH = 30
 STORE_PLATFORMS = {"google_play": "Android", "apple_itunes": "iOS"}
 
 
-def ad_revenue_rows(pages: DataFrame, studio: Studio) -> DataFrame:
+def ad_revenue_rows(delivered: DataFrame, studio: Studio) -> DataFrame:
     """Earnings per day, app, ad source and country. Unknown amounts and rates are stored as 0."""
-    entries = AD_REVENUE_FEED.dated_rows(pages).select("*", F.posexplode("row.data").alias("entry_pos", "text"))
+    entries = delivered.select("*", F.posexplode("row.data").alias("entry_pos", "text"))
     entry = F.col("entry")
     return entries.withColumn("entry", F.from_json("text", _EARNINGS_ENTRY)).select(
         "payload_id",
@@ -60,9 +62,9 @@ def _short_name(provider: Column) -> Column:
     return F.when(F.length(provider) >= AD_SOURCE_WIDTH, first_word).otherwise(provider)
 
 
-def advertised_campaigns(list_pages: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
+def advertised_campaigns(delivered: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
     """The advertised app's campaigns, each as the vendor last listed it."""
-    listed = CAMPAIGN_LIST_FEED.dated_rows(list_pages).where(F.col("row.campaign_id").isNotNull())
+    listed = delivered.where(F.col("row.campaign_id").isNotNull())
     latest = listed.groupBy(F.col("row.campaign_id").alias("campaign_id")).agg(
         F.max_by("row", F.struct(*ARRIVAL_ORDER)).alias("row")
     )
@@ -77,9 +79,9 @@ def advertised_campaigns(list_pages: DataFrame, aliases: DataFrame, studio: Stud
     )
 
 
-def campaign_spend_rows(spend_pages: DataFrame, campaigns: DataFrame, studio: Studio) -> DataFrame:
+def campaign_spend_rows(delivered: DataFrame, campaigns: DataFrame, studio: Studio) -> DataFrame:
     """Daily spend of :func:`advertised_campaigns`, from the first entry of each reported day."""
-    days = CAMPAIGN_SPEND_FEED.dated_rows(spend_pages).where(F.array_size("row.data") > 0)
+    days = delivered.where(F.array_size("row.data") > 0)
     reported = days.select(
         "payload_id",
         "row_pos",

@@ -7,22 +7,31 @@ rows without a source, are not the vendor's to replace.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.feeds import video
-from cohortflow.jobs.intake import take_in
+from cohortflow.feeds.video import AD_REVENUE_FEED
+from cohortflow.functions.dates import DateRange
+from cohortflow.jobs.intake import stage_pages
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
-from cohortflow.schemas import COUNT, DATE, record
-from cohortflow.session import cached
+from cohortflow.schemas import COUNT, DATE, VENDOR_PAYLOADS, record
+from cohortflow.session import empty_frame
 from cohortflow.sources import sinks
 from cohortflow.sources.table import Table
+from cohortflow.sources.warehouse import DatedTable
 
 logger = logging.getLogger(__name__)
 
-_SUMMARY = record(start_date=DATE, end_date=DATE, rows_deleted=COUNT, rows_inserted=COUNT)
+_SUMMARY = record(start_date=DATE, end_date=DATE, rows_deleted=COUNT, rows_inserted=COUNT, table_version=COUNT)
+
+
+class FailedFetchError(RuntimeError):
+    """The run date has no sound page with rows, so nothing was deleted."""
 
 
 def _is_replaceable(run: Run) -> Column:
@@ -31,7 +40,8 @@ def _is_replaceable(run: Run) -> Column:
 
 def latest_fetch(run: Run, pages: DataFrame) -> DataFrame:
     """The earnings rows that were fetched on the run date."""
-    return video.ad_revenue_rows(pages.where(F.col("fetched_at").cast("date") == run.as_of), run.studio)
+    fetched = AD_REVENUE_FEED.dated_rows(pages.where(F.col("fetched_at").cast("date") == run.as_of))
+    return video.ad_revenue_rows(fetched, run.studio).withColumn("loaded_on", F.lit(run.as_of))
 
 
 def refresh_summary(run: Run, stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -40,19 +50,58 @@ def refresh_summary(run: Run, stored: DataFrame, batch: DataFrame) -> DataFrame:
     return counts.select(F.lit(run.window.first).alias("start_date"), F.lit(run.window.last).alias("end_date"), "*")
 
 
-def refresh_log(run: Run) -> Table:
-    """The table to which every refresh adds its summary."""
-    return run.warehouse.by_month("ad_revenue_refreshes", _SUMMARY, "end_date")
+def refresh_log(run: Run) -> DataFrame:
+    """The summary of every refresh that has taken effect, with the ``table_version`` that it made."""
+    return _summaries(run).read().where(F.col("table_version") <= run.warehouse.facts("ad_revenue").version)
+
+
+def refresh_ad_revenue(run: Run, guarded: bool = False) -> None:
+    """Delete and insert in one change to the table, and record how many rows that was.
+
+    Without pages the range is just cleared. A ``guarded`` refresh raises :class:`FailedFetchError`
+    instead, and counts a page that was retried only once.
+    """
+    _refresh(run, _staged_pages(run), guarded)
+
+
+def catch_up(run: Run) -> list[date]:
+    """Do a guarded refresh for each day on which anything was fetched, in order, and return the failed days."""
+    staged, failed = _staged_pages(run), []
+    days = run.read("vendor_payloads").select(F.col("fetched_at").cast("date")).distinct()
+    for (day,) in sorted(days.dropna().collect()):
+        try:
+            _refresh(replace(run, as_of=day), staged, guarded=True)
+        except FailedFetchError as failure:
+            logger.warning("ad_revenue: %s", failure)
+            failed.append(day)
+    return failed
+
+
+def _summaries(run: Run) -> Table:
+    return run.warehouse.by_value("ad_revenue_refreshes", _SUMMARY)
+
 
+def _staged_pages(run: Run) -> DatedTable:
+    schema = AD_REVENUE_FEED.pages(empty_frame(run.spark, VENDOR_PAYLOADS)).schema
+    staged = run.warehouse.by_day(f"staged/{AD_REVENUE_FEED.name}", schema, "fetched_at")
+    stage_pages(run, AD_REVENUE_FEED, lambda pages: sinks.insert_if_absent(staged, pages, ["fetched_at", "payload_id"]))
+    return staged
 
-def refresh_ad_revenue(run: Run) -> None:
-    """Delete and insert in one change to the table, then record how many rows that was."""
 
-    def load(pages: DataFrame) -> None:
-        table, batch = run.warehouse.facts("ad_revenue"), latest_fetch(run, pages)
-        before = sinks.replace_date_range(table, batch, "date", run.window, _is_replaceable(run))
-        with cached(refresh_summary(run, before, batch)) as summary:
-            refresh_log(run).append(summary)
-            logger.info("ad_revenue %s..%s: %d rows deleted, %d inserted", *summary.first())
+def _refresh(run: Run, staged: DatedTable, guarded: bool) -> None:
+    pages = staged.read_days(DateRange(run.as_of, run.as_of))
+    if guarded:
+        pages = pages.where(F.array_size("rows") > 0)
+        if pages.isEmpty():
+            raise FailedFetchError(f"no sound page with rows was fetched on {run.as_of}")
+        pages = pages.dropDuplicates(["body_digest"])
+    table, batch = run.warehouse.facts("ad_revenue"), latest_fetch(run, pages)
 
-    take_in(run, video.AD_REVENUE_FEED, run.read("vendor_payloads"), load)
+    # The record comes first, under the version that the change is about to make. After a stop in
+    # between it stays hidden, and the next refresh replaces it.
+    version = table.version + 1
+    summary = refresh_summary(run, table.read_days(run.window), batch).withColumn("table_version", F.lit(version))
+    summaries = _summaries(run)
+    summaries.overwrite(summaries.read().where(F.col("table_version") < version).unionByName(summary))
+    sinks.replace_date_range(table, batch, run.window, _is_replaceable(run))
+    logger.info("ad_revenue %s..%s: version %d", run.window.first, run.window.last, version)

@@ -1,13 +1,15 @@
 """The daily load: restate the last days of spend, installs, revenue and attribution.
 
 Vendors keep revising recent figures, so each run loads its whole window again. A correction inside
-the window lands, an older one is ignored, and a row that the vendor withdraws stays.
+the window lands, an older one is ignored, and a row that the vendor withdraws stays. A run parses only
+the files that have landed since the last one, and reads and writes only the days that they concern.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,97 +18,110 @@ from cohortflow import schemas
 from cohortflow.feeds import aggregator, analytics, attribution, payloads, social
 from cohortflow.functions.dates import DateRange
 from cohortflow.functions.numbers import money_total
-from cohortflow.jobs.intake import UNDATED_ROWS, record_findings, take_in
+from cohortflow.jobs.intake import UNDATED_ROWS, for_new_files, record_findings, rows_in_window
 from cohortflow.jobs.run import Run
 from cohortflow.operators.merge import with_arrival
-from cohortflow.session import run_together
+from cohortflow.session import empty_frame, run_together
 from cohortflow.sources import sinks
 from cohortflow.sources.warehouse import FACT_TABLES
 
 
-def load_installs(run: Run) -> None:
-    """Upsert the window's install counts."""
+def _install_arrivals(run: Run) -> DataFrame:
+    delivered = rows_in_window(run, analytics.INSTALLS_FEED)
+    rows = analytics.install_rows(delivered, run.read("campaign_aliases"), run.studio)
+    return with_arrival(rows, *payloads.ARRIVAL_ORDER)
 
-    def load(pages: DataFrame) -> None:
-        rows = analytics.install_rows(pages, run.read("campaign_aliases"), run.studio)
-        arrivals = with_arrival(rows.where(run.window.covers("install_date")), *payloads.ARRIVAL_ORDER)
-        sinks.upsert_measures(run.warehouse.facts("installs"), arrivals, schemas.INSTALLS_KEY, ["installs"])
 
-    take_in(run, analytics.INSTALLS_FEED, run.read("vendor_payloads"), load)
+def _revenue_arrivals(run: Run) -> DataFrame:
+    """The purchases made in the window, by players of any tracked cohort."""
+    delivered = rows_in_window(run, analytics.revenue_feed(run.studio))
+    rows = analytics.revenue_rows(delivered, run.read("campaign_aliases"), run.studio)
+    tracked = DateRange(run.studio.analytics.first_cohort, run.as_of)
+    return with_arrival(rows.where(tracked.covers("install_date")), *payloads.ARRIVAL_ORDER)
 
 
-def load_revenue(run: Run) -> None:
-    """Upsert the purchases made in the window, by players of any tracked cohort."""
-    tracked = DateRange(run.studio.analytics.first_cohort, run.as_of)
+def _insights_in_window(run: Run) -> DataFrame:
+    schema = social.insight_rows(empty_frame(run.spark, schemas.AD_INSIGHTS), run.studio).schema
+    staged = run.warehouse.by_day("staged/ad_insights", schema, "date")
 
-    def load(pages: DataFrame) -> None:
-        rows = analytics.revenue_rows(pages, run.read("campaign_aliases"), run.studio)
-        recent = rows.where(run.window.covers("date") & tracked.covers("install_date"))
-        arrivals = with_arrival(recent, *payloads.ARRIVAL_ORDER)
-        sinks.upsert_measures(run.warehouse.facts("revenue"), arrivals, schemas.REVENUE_KEY, ["occurrences", "revenue"])
+    def stage(new: DataFrame) -> None:
+        run_together(
+            run.spark,
+            partial(staged.append, social.insight_rows(new, run.studio)),
+            partial(record_findings, run, "ad_insights", UNDATED_ROWS, social.undated_insights(new, run.studio)),
+        )
 
-    take_in(run, analytics.revenue_feed(run.studio), run.read("vendor_payloads"), load)
+    for_new_files(run, "ad_insights", "staged/ad_insights", stage)
+    return staged.read_days(run.window)
 
 
-def spend_arrivals(run: Run, network_pages: DataFrame) -> DataFrame:
+def union_spend(run: Run, insights: DataFrame, network_rows: DataFrame) -> DataFrame:
     """The social network's and the aggregator's spend as one table; columns that a feed lacks are null."""
-    ads = social.spend_rows(run.read("ad_insights"), run.read("adsets"), run.read("ad_creatives"), run.studio)
-    networks = aggregator.spend_rows(network_pages, run.read("campaign_aliases"), run.studio)
+    ads = social.spend_rows(insights, run.read("adsets"), run.read("ad_creatives"), run.studio)
+    networks = aggregator.spend_rows(network_rows, run.read("campaign_aliases"), run.studio)
     return with_arrival(ads, *social.ARRIVAL_ORDER, F.lit(0)).unionByName(
         with_arrival(networks, *payloads.ARRIVAL_ORDER), allowMissingColumns=True
     )
 
 
-def load_spending(run: Run) -> None:
-    """Upsert the window's spend from both feeds. Targeting and creative stay as first stored."""
-
-    def load(pages: DataFrame) -> None:
-        arrivals = spend_arrivals(run, pages).where(run.window.covers("date"))
-        table = run.warehouse.facts("spending")
-        sinks.upsert_measures(table, arrivals, schemas.SPENDING_KEY, schemas.SPENDING_MEASURES)
+def _spend_arrivals(run: Run) -> DataFrame:
+    feeds = partial(_insights_in_window, run), partial(rows_in_window, run, aggregator.NETWORK_SPEND_FEED)
+    return union_spend(run, *run_together(run.spark, *feeds))
 
-    undated = social.undated_insights(run.read("ad_insights"), run.studio)
-    run_together(
-        run.spark,
-        partial(take_in, run, aggregator.NETWORK_SPEND_FEED, run.read("vendor_payloads"), load),
-        partial(record_findings, run, "ad_insights", UNDATED_ROWS, undated),
-    )
 
+class Restatement(NamedTuple):
+    """What arrives for a table's window. Of a stored key only the measures change."""
 
-def load_attribution(run: Run) -> None:
-    """Append the unseen records of every landed fetch, each fetch within its own window."""
-    log = run.read("attribution_log")
-    records = attribution.attribution_records(log, run.studio)
-    run_together(
-        run.spark,
-        partial(sinks.insert_if_absent, run.warehouse.facts("attribution"), records, schemas.ATTRIBUTION_KEY),
-        partial(record_findings, run, "attribution_log", UNDATED_ROWS, attribution.untimed_rows(log, run.studio)),
-    )
+    arrivals: Callable[[Run], DataFrame]
+    key: Sequence[str]
+    measures: Sequence[str]
 
 
-LOADS = {
-    "spending": load_spending,
-    "installs": load_installs,
-    "revenue": load_revenue,
-    "attribution": load_attribution,
+RESTATED = {
+    "spending": Restatement(_spend_arrivals, schemas.SPENDING_KEY, schemas.SPENDING_MEASURES),
+    "installs": Restatement(_install_arrivals, schemas.INSTALLS_KEY, ["installs"]),
+    "revenue": Restatement(_revenue_arrivals, schemas.REVENUE_KEY, ["occurrences", "revenue"]),
 }
+LOADED_TABLES = (*RESTATED, "attribution")
 
 # The measure by which each loaded table is reconciled.
 _CONTROL_MEASURES = {"spending": "spend", "installs": "installs", "revenue": "revenue", "attribution": "revenue_usd"}
 
 
-def daily_load(run: Run, tables: Iterable[str] = tuple(LOADS)) -> None:
+def for_new_attribution(run: Run, consumer: str, insert: Callable[[DataFrame], object]) -> None:
+    """Call ``insert`` with the records of the newly landed fetches, each fetch within its own window."""
+
+    def load(log: DataFrame) -> None:
+        run_together(
+            run.spark,
+            partial(insert, attribution.attribution_records(log, run.studio)),
+            partial(record_findings, run, "attribution_log", UNDATED_ROWS, attribution.untimed_rows(log, run.studio)),
+        )
+
+    for_new_files(run, "attribution_log", consumer, load)
+
+
+def load_table(run: Run, name: str) -> None:
+    """Upsert the window of a restated table, or append the attribution records that are not stored yet."""
+    table = run.warehouse.facts(name)
+    if name in RESTATED:
+        arrivals, key, measures = RESTATED[name]
+        sinks.upsert_measures(table, arrivals(run), key, measures)
+    else:
+        for_new_attribution(run, name, lambda records: sinks.insert_if_absent(table, records, schemas.ATTRIBUTION_KEY))
+
+
+def daily_load(run: Run, tables: Iterable[str] = LOADED_TABLES) -> None:
     """Run the loads side by side. If one fails, the others still finish before the error is raised."""
-    run_together(run.spark, *(partial(LOADS[name], run) for name in tables))
+    run_together(run.spark, *(partial(load_table, run, name) for name in tables))
 
 
-def control_totals(run: Run) -> DataFrame:
-    """Row count and summed measure per loaded table and date, to reconcile with the vendors' dashboards."""
+def control_totals(tables: Mapping[str, DataFrame], *details: str) -> DataFrame:
+    """Row count and summed measure per loaded table, date and ``details``, to reconcile with vendors' dashboards."""
 
     def figures(name: str) -> DataFrame:
         day, measure = F.col(FACT_TABLES[name].date_column), F.col(_CONTROL_MEASURES[name]).cast(schemas.MONEY)
-        rows = run.warehouse.facts(name).read()
-        return rows.select(F.lit(name).alias("table_name"), day.alias("date"), measure.alias("figure"))
+        return tables[name].select(F.lit(name).alias("table_name"), day.alias("date"), *details, measure.alias("figure"))
 
-    days = reduce(DataFrame.union, map(figures, LOADS)).groupBy("table_name", "date")
+    days = reduce(DataFrame.union, map(figures, tables)).groupBy("table_name", "date", *details)
     return days.agg(F.count("*").alias("row_count"), money_total("figure").alias("total"))

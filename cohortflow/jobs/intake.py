@@ -1,7 +1,9 @@
-"""Taking in a feed: parse it once, and leave a record of everything that could not be used.
+"""Taking in deliveries: each landed file is parsed once, and whatever could not be used leaves a record.
 
-Findings go to the warehouse under ``quality/<feed>/`` and their number to the log. They never stop a
-load. Each delivery, which is a run date or a batch of a stream, replaces only its own findings.
+Spark's file source remembers which files it has seen. The rows of new ones are staged in the warehouse
+under their own date, so a load reads only its window, and a fetch counts whenever it lands.
+
+Findings go to the warehouse under ``quality/<feed>/``, each of them once. They never stop a load.
 """
 
 from __future__ import annotations
@@ -13,11 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.feeds.payloads import Feed, page_statuses
+from cohortflow.feeds.payloads import Feed, with_status
 from cohortflow.jobs.run import Run
-from cohortflow.schemas import COUNT, MOMENT, TEXT, record
-from cohortflow.session import cached, checkpoint, run_together
+from cohortflow.schemas import COUNT, MOMENT, TEXT, VENDOR_PAYLOADS, record
+from cohortflow.session import cached, empty_frame, run_together
+from cohortflow.sources import sinks
 from cohortflow.sources.table import Table
+from cohortflow.streaming.runner import start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -25,47 +29,69 @@ SUSPECT_PAYLOADS = "suspect_payloads"
 UNDATED_ROWS = "undated_rows"
 
 _FINDINGS = {
-    SUSPECT_PAYLOADS: record(delivery=TEXT, payload_id=COUNT, status=TEXT, row_count=COUNT),
-    UNDATED_ROWS: record(delivery=TEXT, source_id=COUNT, fetched_at=MOMENT, record=TEXT),
+    SUSPECT_PAYLOADS: record(payload_id=COUNT, fetched_at=MOMENT, status=TEXT, row_count=COUNT, file=TEXT),
+    UNDATED_ROWS: record(source_id=COUNT, fetched_at=MOMENT, record=TEXT),
 }
 
 
 def findings(run: Run, feed: str, kind: str) -> Table:
     """The table of one feed's ``suspect_payloads`` or ``undated_rows``."""
-    return run.warehouse.by_value(f"quality/{feed}/{kind}", _FINDINGS[kind], "delivery")
+    return run.warehouse.by_month(f"quality/{feed}/{kind}", _FINDINGS[kind], "fetched_at")
 
 
-def record_findings(run: Run, feed: str, kind: str, rows: DataFrame, delivery: str | None = None) -> None:
-    """Store ``rows`` as the findings of a delivery, by default that of the run date."""
-    table, delivery = findings(run, feed, kind), delivery or str(run.as_of)
-    table.replace_partitions(rows.withColumn("delivery", F.lit(delivery)), also_clear=[delivery])
-    if delivery in table.partitions:
-        count = table.read([delivery]).count()
-        logger.warning("%s: %d %s, listed in %s", feed, count, kind.replace("_", " "), table.path)
+def record_findings(run: Run, feed: str, kind: str, rows: DataFrame) -> None:
+    """Add the findings that are not on record yet."""
+    table = findings(run, feed, kind)
+    before = table.version
+    sinks.insert_if_absent(table, rows.to(table.schema), table.schema.names)
+    if table.partitions and table.version > before:
+        logger.warning("%s: new %s, listed in %s", feed, kind.replace("_", " "), table.path)
 
 
-def _suspect_payloads(pages: DataFrame) -> DataFrame:
-    return page_statuses(pages).where(F.col("status") != "ok")
+def _record_suspects(run: Run, name: str, pages: DataFrame) -> None:
+    record_findings(run, name, SUSPECT_PAYLOADS, with_status(pages).where(F.col("status") != "ok"))
 
 
-def checked_pages(run: Run, feed: Feed) -> DataFrame:
-    """The feed's parsed pages, after its failed, empty and truncated payloads have been recorded."""
-    pages = checkpoint(feed.pages(run.read("vendor_payloads")))
-    record_findings(run, feed.name, SUSPECT_PAYLOADS, _suspect_payloads(pages))
-    return pages
+def checked_rows(run: Run, feed: Feed) -> DataFrame:
+    """All dated rows of the feed, after its failed, empty and truncated payloads have been recorded."""
+    payloads = run.read("vendor_payloads")
+    _record_suspects(run, feed.name, feed.unread().pages(payloads))
+    return feed.rows(payloads)
 
 
-def take_in(
-    run: Run, feed: Feed, payloads: DataFrame, load: Callable[[DataFrame], object], delivery: str | None = None
-) -> None:
-    """Call ``load`` with the feed's parsed pages while its suspect payloads and undated rows are recorded."""
+def take_in(run: Run, feed: Feed, payloads: DataFrame, load: Callable[[DataFrame], object], name: str) -> None:
+    """Call ``load`` with the parsed pages while suspect payloads and undated rows are recorded under ``name``."""
     with cached(feed.pages(payloads)) as pages:
         # Counting fills the cache, which the three steps would otherwise race to compute.
-        received = pages.count()
-        logger.info("%s: %d payloads", feed.name, received)
+        logger.info("%s: %d new payloads", name, pages.count())
         run_together(
             run.spark,
             partial(load, pages),
-            partial(record_findings, run, feed.name, SUSPECT_PAYLOADS, _suspect_payloads(pages), delivery),
-            partial(record_findings, run, feed.name, UNDATED_ROWS, feed.undated_rows(pages), delivery),
+            partial(_record_suspects, run, name, pages),
+            partial(record_findings, run, name, UNDATED_ROWS, feed.undated_rows(pages)),
         )
+
+
+def for_new_files(run: Run, source: str, consumer: str, apply: Callable[[DataFrame], object]) -> None:
+    """Call ``apply`` with the rows of all files of ``source`` that this consumer has not finished, if there are any.
+
+    After a stop the same files come again, so ``apply`` must be safe to repeat.
+    """
+    rows, progress = run.landing.stream(source, all_at_once=True), f"{run.warehouse.path}/{consumer}/checkpoint"
+    start_stream(rows, lambda batch, _: apply(batch), progress).awaitTermination()
+
+
+def stage_pages(run: Run, feed: Feed, store: Callable[[DataFrame], object]) -> None:
+    """Parse the feed's newly landed payloads and hand their pages to ``store``."""
+    for_new_files(run, "vendor_payloads", f"staged/{feed.name}", lambda new: take_in(run, feed, new, store, feed.name))
+    if run.landing.has_raw_responses:
+        files = run.landing.unreadable_responses().where(F.coalesce(F.col("feed") == feed.name, F.lit(True)))
+        _record_suspects(run, feed.name, files.withColumn("rows", F.lit(None).cast("array<string>")))
+
+
+def rows_in_window(run: Run, feed: Feed) -> DataFrame:
+    """The feed's rows for the run's window, whenever they were fetched. After a stop a row may come twice."""
+    schema = feed.rows(empty_frame(run.spark, VENDOR_PAYLOADS)).schema
+    staged = run.warehouse.by_day(f"staged/{feed.name}", schema, "row_date")
+    stage_pages(run, feed, lambda pages: staged.append(feed.dated_rows(pages)))
+    return staged.read_days(run.window)

@@ -1,22 +1,34 @@
-"""Rewrite install history under current campaign names."""
+"""Rewrite history under current campaign names."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
 from cohortflow.jobs.run import Run
-from cohortflow.operators.campaigns import rename_chains, unite_renamed_installs
-from cohortflow.schemas import COUNT, INSTALLS
+from cohortflow.operators.campaigns import rename_chains, unite_rows, with_final_names
+from cohortflow.session import run_together
+from cohortflow.sources.warehouse import FACT_TABLES
 
-_RENAMED_INSTALLS = StructType([*INSTALLS, StructField("merged_rows", COUNT)])
+# What is summed when rows of a table become equal. Spending rows keep their campaign ids and never merge.
+SUMMED = {"installs": ["installs"], "revenue": ["occurrences", "revenue"], "spending": []}
 
 
-def backfill_campaign_names(run: Run, installs: DataFrame) -> DataFrame:
-    """Write ``installs`` under final campaign names as the table ``installs_renamed``, and return it.
+def backfill_campaign_names(run: Run, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table under final campaign names as ``<name>_renamed``, and return what was written.
 
-    It stands beside the loaded table, whose keys must keep matching what the vendor delivers.
+    They stand beside the loaded tables, whose keys must keep matching what the vendors deliver.
     """
-    table = run.warehouse.by_month("installs_renamed", _RENAMED_INSTALLS, "install_date")
-    table.overwrite(unite_renamed_installs(installs, rename_chains(run.read("campaign_aliases"))))
-    return table.read()
+    chains = rename_chains(run.read("campaign_aliases"))
+
+    def rewrite(name: str) -> DataFrame:
+        rows = with_final_names(tables[name], chains)
+        single = rows.withColumn("merged_rows", F.lit(1).cast("bigint"))
+        table = run.warehouse.by_month(f"{name}_renamed", single.schema, FACT_TABLES[name].date_column)
+        table.overwrite(unite_rows(rows, SUMMED[name]) if SUMMED[name] else single)
+        return table.read()
+
+    return dict(zip(tables, run_together(run.spark, *(partial(rewrite, name) for name in tables))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from cohortflow.functions.marketing import ORGANIC, app_in_name, country_in_name
 from cohortflow.functions.text import or_unspecified
 from cohortflow.operators.graph import follow_chains
 from cohortflow.operators.joins import match
-from cohortflow.schemas import SEGMENT
 
 
 def rename_campaigns(
@@ -87,10 +88,14 @@ def rename_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
-def unite_renamed_installs(installs: DataFrame, chains: DataFrame) -> DataFrame:
-    """Install history under final campaign names; ``merged_rows`` counts the rows that became one."""
+def with_final_names(rows: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each ``campaign`` under the name at the end of its :func:`rename_chains`; one in a loop stays."""
     final_names = chains.select(F.col("raw_name").alias("campaign"), "final_name")
-    renamed = match(installs, final_names, ["campaign"]).withColumn("campaign", F.coalesce("final_name", "campaign"))
-    return renamed.groupBy(*SEGMENT, "install_date").agg(
-        F.sum("installs").alias("installs"), F.count("*").alias("merged_rows")
-    )
+    renamed = match(rows, final_names, ["campaign"]).withColumn("campaign", F.coalesce("final_name", "campaign"))
+    return renamed.drop("final_name")
+
+
+def unite_rows(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
+    """Rows that agree in all but the ``summed`` columns as one; ``merged_rows`` counts them."""
+    sums = (F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in summed)
+    return rows.groupBy(*rows.drop(*summed).columns).agg(*sums, F.count("*").alias("merged_rows"))

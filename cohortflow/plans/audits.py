@@ -30,8 +30,8 @@ def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdrawn_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent stored install rows that the vendor no longer reports, and that a load would leave standing."""
     run = open_run(spark, data_dir)
-    pages = analytics.INSTALLS_FEED.pages(run.read("vendor_payloads"))
-    fetched = analytics.install_rows(pages, run.read("campaign_aliases"), run.studio)
+    delivered = analytics.INSTALLS_FEED.rows(run.read("vendor_payloads"))
+    fetched = analytics.install_rows(delivered, run.read("campaign_aliases"), run.studio)
     return quality.withdrawn_installs(run.read("stored_installs"), fetched, run.window)
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.feeds import aggregator, analytics, attribution, social, video
-from cohortflow.jobs.intake import checked_pages
+from cohortflow.jobs.intake import checked_rows
 from cohortflow.operators import campaigns
 from cohortflow.plans.settings import open_run
 from cohortflow.session import run_together
@@ -16,28 +16,29 @@ from cohortflow.session import run_together
 def ingest_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered install count, with its source class and current campaign name."""
     run = open_run(spark, data_dir)
-    pages = checked_pages(run, analytics.INSTALLS_FEED)
-    return analytics.install_rows(pages, run.read("campaign_aliases"), run.studio)
+    delivered = checked_rows(run, analytics.INSTALLS_FEED)
+    return analytics.install_rows(delivered, run.read("campaign_aliases"), run.studio)
 
 
 def ingest_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered purchase count from all channels' extracts, priced and classified."""
     run = open_run(spark, data_dir)
-    pages = checked_pages(run, analytics.revenue_feed(run.studio))
-    return analytics.revenue_rows(pages, run.read("campaign_aliases"), run.studio)
+    delivered = checked_rows(run, analytics.revenue_feed(run.studio))
+    return analytics.revenue_rows(delivered, run.read("campaign_aliases"), run.studio)
 
 
 def ingest_ad_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The social network's ad figures for the studio's accounts, with targeting and creative."""
     run = open_run(spark, data_dir)
-    return social.spend_rows(run.read("ad_insights"), run.read("adsets"), run.read("ad_creatives"), run.studio)
+    delivered = social.insight_rows(run.read("ad_insights"), run.studio)
+    return social.spend_rows(delivered, run.read("adsets"), run.read("ad_creatives"), run.studio)
 
 
 def ingest_network_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregator's figures for the other ad networks as spending rows."""
     run = open_run(spark, data_dir)
-    pages = checked_pages(run, aggregator.NETWORK_SPEND_FEED)
-    return aggregator.spend_rows(pages, run.read("campaign_aliases"), run.studio)
+    delivered = checked_rows(run, aggregator.NETWORK_SPEND_FEED)
+    return aggregator.spend_rows(delivered, run.read("campaign_aliases"), run.studio)
 
 
 def ingest_attribution_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +50,16 @@ def ingest_attribution_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewarded-video earnings, flattened to one row per day, app, ad source and country."""
     run = open_run(spark, data_dir)
-    return video.ad_revenue_rows(checked_pages(run, video.AD_REVENUE_FEED), run.studio)
+    return video.ad_revenue_rows(checked_rows(run, video.AD_REVENUE_FEED), run.studio)
 
 
 def ingest_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the advertised app's campaigns cost at the video vendor, named from its campaign list."""
     run = open_run(spark, data_dir)
     feeds = (video.CAMPAIGN_SPEND_FEED, video.CAMPAIGN_LIST_FEED)
-    spend_pages, list_pages = run_together(spark, *(partial(checked_pages, run, feed) for feed in feeds))
-    advertised = video.advertised_campaigns(list_pages, run.read("campaign_aliases"), run.studio)
-    return video.campaign_spend_rows(spend_pages, advertised, run.studio)
+    spent, listed = run_together(spark, *(partial(checked_rows, run, feed) for feed in feeds))
+    advertised = video.advertised_campaigns(listed, run.read("campaign_aliases"), run.studio)
+    return video.campaign_spend_rows(spent, advertised, run.studio)
 
 
 def adset_targeting_dim(spark: SparkSession, data_dir: str) -> DataFrame:

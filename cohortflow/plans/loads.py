@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.feeds import video
 from cohortflow.functions.dates import DateRange
-from cohortflow.jobs import ad_revenue, database_export
-from cohortflow.jobs.daily_load import control_totals, daily_load
+from cohortflow.jobs import ad_revenue
+from cohortflow.jobs.daily_load import LOADED_TABLES, RESTATED, control_totals, daily_load
+from cohortflow.jobs.database_jobs import COHORT_REVENUE, DatabaseJobs
 from cohortflow.jobs.nightly import nightly
 from cohortflow.jobs.rename_backfill import backfill_campaign_names
 from cohortflow.jobs.run import import_history
-from cohortflow.operators.cohorts import ADSET
+from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET
 from cohortflow.plans.settings import open_database, open_run
-
-_RESTATED = ("spending", "installs", "revenue")
+from cohortflow.schemas import SEGMENT
+from cohortflow.session import materialize
 
 
 def _restated(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,15 +53,15 @@ def load_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_marketing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four daily loads and return each table's control totals by date."""
     run = open_run(spark, data_dir)
-    import_history(run, *_RESTATED)
+    import_history(run, *RESTATED)
     daily_load(run)
-    return control_totals(run)
+    return control_totals({name: run.warehouse.facts(name).read() for name in LOADED_TABLES})
 
 
 def nightly_load_ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, refresh lifetime value and write the spend report; returns the cohort revenue table."""
     run = open_run(spark, data_dir)
-    import_history(run, *_RESTATED)
+    import_history(run, *RESTATED)
     return nightly(run)
 
 
@@ -66,7 +70,7 @@ def refresh_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     run = open_run(spark, data_dir)
     import_history(run, "ad_revenue")
     ad_revenue.refresh_ad_revenue(run)
-    return run.warehouse.facts("ad_revenue").read()
+    return run.warehouse.facts("ad_revenue").read().drop("loaded_on")
 
 
 def ad_revenue_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +80,59 @@ def ad_revenue_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_revenue.refresh_summary(run, run.read("stored_ad_revenue"), batch)
 
 
+def ad_revenue_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad revenue table after every landed day's refresh, skipping days whose fetch failed."""
+    run = open_run(spark, data_dir)
+    import_history(run, "ad_revenue")
+    ad_revenue.catch_up(run)
+    return run.warehouse.facts("ad_revenue").read()
+
+
 def campaign_rename_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install history rewritten under final campaign names, which unites cohorts that renames had split."""
     run = open_run(spark, data_dir)
-    return backfill_campaign_names(run, run.read("stored_installs"))
+    return backfill_campaign_names(run, {"installs": run.read("stored_installs")})["installs"]
+
+
+def campaign_rename_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and spend history rewritten under final campaign names, so that they match the renamed installs."""
+    run = open_run(spark, data_dir)
+    written = backfill_campaign_names(run, {name: run.read(f"stored_{name}") for name in ("revenue", "spending")})
+    revenue, spending = (rows.withColumn("table_name", F.lit(name)) for name, rows in written.items())
+    return revenue.unionByName(spending, allowMissingColumns=True).select(
+        *("table_name", *SEGMENT, "install_date", "date", "amount_usd", "occurrences", "revenue"),
+        *("campaign_id", "adset_id", "ad_id", "spend", "installs", "merged_rows"),
+    )
 
 
 def export_installs_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the installs to a database table and read the last five months' paid ones back from it.
+    """Fill a database table with the installs and read the last five months' paid ones back from it.
 
     The connection is the setting ``spark.cohortflow.jdbcUrl``; a local session may leave it out.
     """
+    run = open_run(spark, data_dir)
+    jobs = DatabaseJobs(run, open_database(spark))
+    jobs.table("installs").overwrite(run.read("stored_installs"))
+    return jobs.paid_installs(DateRange.months_before(run.as_of, ADSET.history_months))
+
+
+def database_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load against a database and return its tables' control totals by date and campaign."""
+    jobs = DatabaseJobs(open_run(spark, data_dir), open_database(spark))
+    jobs.import_history(RESTATED)
+    jobs.daily_load()
+    loaded = {name: jobs.table(name).read() for name in LOADED_TABLES}
+    return materialize(control_totals(loaded, "app", "campaign"), "totals")
+
+
+def database_ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database's cohort revenue after last month's and today's refresh from its own tables, and the spend report."""
     run, database = open_run(spark, data_dir), open_database(spark)
-    database_export.export_installs(run.read("stored_installs"), database)
-    return database_export.read_paid_installs(spark, database, DateRange.months_before(run.as_of, ADSET.history_months))
+    jobs = DatabaseJobs(run, database)
+    jobs.import_history(RESTATED)
+    if not jobs.table(COHORT_REVENUE).days():
+        jobs.refresh_ltv([ACQUIRE_SOURCE])
+    DatabaseJobs(replace(run, as_of=DateRange.months_before(run.as_of, 1).first), database).refresh_ltv()
+    jobs.refresh_ltv()
+    jobs.write_spend_report()
+    return materialize(jobs.table(COHORT_REVENUE).read(), COHORT_REVENUE)

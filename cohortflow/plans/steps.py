@@ -19,12 +19,14 @@ from cohortflow.operators import benchmark, campaigns, cohorts, ltv, merge, play
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET, COUNTRY
 from cohortflow.plans.settings import open_database, open_run, stored_cohorts
 from cohortflow.sources import sinks
+from cohortflow.sources.database import DatabaseTable
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored spending rows that the next load may restate, selected at the scan."""
+    """The stored spending rows that the next load may restate, read from their own partitions only."""
     run = open_run(spark, data_dir)
-    return run.read("stored_spending").where(run.window.covers("date"))
+    import_history(run, "spending")
+    return run.warehouse.facts("spending").read_days(run.window)
 
 
 def filter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +48,8 @@ def classify_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_revenue_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The social channels' purchase extracts and that of all other channels as one set of raw rows."""
     run = open_run(spark, data_dir)
-    pages = analytics.revenue_feed(run.studio).pages(run.read("vendor_payloads"))
-    return analytics.union_revenue_channels(pages, run.studio)
+    delivered = analytics.revenue_feed(run.studio).rows(run.read("vendor_payloads"))
+    return analytics.union_revenue_channels(delivered, run.studio)
 
 
 def price_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,8 @@ def price_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_app_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app, platform and country that each aggregator row gets from its bundle and campaign name."""
     run = open_run(spark, data_dir)
-    pages = aggregator.NETWORK_SPEND_FEED.pages(run.read("vendor_payloads"))
-    reported = aggregator.reported_rows(pages, run.read("campaign_aliases"), run.studio)
+    delivered = aggregator.NETWORK_SPEND_FEED.rows(run.read("vendor_payloads"))
+    reported = aggregator.reported_rows(delivered, run.read("campaign_aliases"), run.studio)
     resolved = aggregator.resolve_app_platform(reported, run.studio)
     return resolved.select(*payloads.ORIGIN, "bundle_id", "campaign", "app", "platform", "country")
 
@@ -77,16 +79,17 @@ def enrich_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, app and platform that each of the video vendor's spend rows gets from its campaign list."""
     run = open_run(spark, data_dir)
     landed, aliases = run.read("vendor_payloads"), run.read("campaign_aliases")
-    listed = video.advertised_campaigns(video.CAMPAIGN_LIST_FEED.pages(landed), aliases, run.studio)
-    rows = video.campaign_spend_rows(video.CAMPAIGN_SPEND_FEED.pages(landed), listed, run.studio)
+    listed = video.advertised_campaigns(video.CAMPAIGN_LIST_FEED.rows(landed), aliases, run.studio)
+    rows = video.campaign_spend_rows(video.CAMPAIGN_SPEND_FEED.rows(landed), listed, run.studio)
     return rows.select("payload_id", "row_pos", "date", "spend", "campaign_id", "campaign", "app", "platform")
 
 
 def union_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered figure of both spend feeds in the spending table's shape, before any is merged."""
     run = open_run(spark, data_dir)
-    pages = aggregator.NETWORK_SPEND_FEED.pages(run.read("vendor_payloads"))
-    return daily_load.spend_arrivals(run, pages).select("fetched_at", *schemas.SPENDING.names)
+    delivered = aggregator.NETWORK_SPEND_FEED.rows(run.read("vendor_payloads"))
+    insights = social.insight_rows(run.read("ad_insights"), run.studio)
+    return daily_load.union_spend(run, insights, delivered).select("fetched_at", *schemas.SPENDING.names)
 
 
 def union_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,8 @@ def upsert_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     run = open_run(spark, data_dir)
     import_history(run, "spending")
     table = run.warehouse.facts("spending")
-    fetched = social.spend_rows(run.read("ad_insights"), run.read("adsets"), run.read("ad_creatives"), run.studio)
+    insights = social.insight_rows(run.read("ad_insights"), run.studio)
+    fetched = social.spend_rows(insights, run.read("adsets"), run.read("ad_creatives"), run.studio)
     arrivals = merge.with_arrival(fetched, *social.ARRIVAL_ORDER)
     sinks.upsert_measures(table, arrivals, schemas.SPENDING_KEY, schemas.SPENDING_MEASURES)
     return table.read()
@@ -112,10 +116,9 @@ def restate_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The install rows that the day's load adds or revises."""
     run = open_run(spark, data_dir)
     import_history(run, "installs")
-    before = run.warehouse.facts("installs").read()
-    daily_load.load_installs(run)
-    in_window = run.window.covers("install_date")
-    return run.warehouse.facts("installs").read().where(in_window).exceptAll(before.where(in_window))
+    before = run.warehouse.facts("installs").read_days(run.window)
+    daily_load.load_table(run, "installs")
+    return run.warehouse.facts("installs").read_days(run.window).exceptAll(before)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +142,12 @@ def _after_two_ad_revenue_refreshes(spark: SparkSession, data_dir: str) -> Run:
 
 def replace_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad revenue table after yesterday's and today's refresh have replaced their overlapping ranges."""
-    return _after_two_ad_revenue_refreshes(spark, data_dir).warehouse.facts("ad_revenue").read()
+    return _after_two_ad_revenue_refreshes(spark, data_dir).warehouse.facts("ad_revenue").read().drop("loaded_on")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What yesterday's and today's ad revenue refresh record about the rows they deleted and inserted."""
-    return ad_revenue.refresh_log(_after_two_ad_revenue_refreshes(spark, data_dir)).read()
+    return ad_revenue.refresh_log(_after_two_ad_revenue_refreshes(spark, data_dir)).drop("table_version")
 
 
 def cohort_scope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,19 +195,14 @@ def benchmark_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return observed.select("install_age", "installs", F.col("revenue").cast("double"))
 
 
-def _projected_by(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    snapshot = ltv.ltv_snapshots(stored_cohorts(open_run(spark, data_dir), COUNTRY))
-    return snapshot.where(F.col("model") == model).drop("as_of", "model")
-
-
 def project_young_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country cohorts under 60 days old, projected by the benchmark's growth."""
-    return _projected_by(spark, data_dir, ltv.YOUNG)
+    return ltv.ltv_by_model(stored_cohorts(open_run(spark, data_dir), COUNTRY), ltv.YOUNG)
 
 
 def project_mature_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country cohorts aged 60 days or more, projected along their own fitted curves."""
-    return _projected_by(spark, data_dir, ltv.MATURE)
+    return ltv.ltv_by_model(stored_cohorts(open_run(spark, data_dir), COUNTRY), ltv.MATURE)
 
 
 def replace_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +222,8 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reload window's ad revenue, read from a database to which the whole table has been appended."""
-    run, database = open_run(spark, data_dir), open_database(spark)
-    database.append(run.read("stored_ad_revenue"), "ad_revenue")
-    return database.read_days(spark, "ad_revenue", "date", run.window)
+    run = open_run(spark, data_dir)
+    table = DatabaseTable(spark, open_database(spark), "ad_revenue", "date")
+    if not table.days():
+        table.append(run.read("stored_ad_revenue"))
+    return table.read(run.window.first, run.window.last)

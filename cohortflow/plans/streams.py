@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans.settings import open_run
 from cohortflow.schemas import ATTRIBUTION_KEY, INSTALLS
-from cohortflow.streaming import app_events, attribution, vendor_figures
+from cohortflow.streaming import app_events, attribution, milestones, vendor_figures
 
 
 def stream_installs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def stream_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payer_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases with which players reach 10, 50 and 100 dollars, corrected as late ones land."""
-    return app_events.live_payer_milestones(open_run(spark, data_dir)).catch_up()
+    return milestones.live_payer_milestones(open_run(spark, data_dir)).catch_up()

@@ -2,56 +2,68 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cohortflow.schemas import INPUT_TABLES
+from cohortflow.schemas import INPUT_TABLES, VENDOR_PAYLOADS
 from cohortflow.sources.files import Folder
 
 _FORMATS = ("parquet", "json")
+_PAYLOADS = "vendor_payloads"
 _RESPONSES = "responses"
-_RESPONSE_NAME = r"^(\d{8}T\d{6})_(\d+)\.json$"
+_RESPONSE_NAME = r"/(\d{8}T\d{6})_(\d+)\.json$"
+# A file stream otherwise ignores a file whose own time is a week behind the newest one.
+_ANY_AGE = "36500d"
 
 
 class Landing:
     """Input tables in one folder, each as ``<name>.parquet`` or as JSON lines in ``<name>.json``.
 
-    Either may be a single file or a folder of files. ``vendor_payloads`` may instead be landed as
-    the vendors' raw JSON responses, one per file, with the request in the path::
+    Either may be a single file or a folder of files, and a file does not change once it has landed.
+    ``vendor_payloads`` may instead be landed as the vendors' raw JSON responses, one per file, with
+    the request in the path::
 
         responses/feed=revenue/app=Tilvo/platform=iOS/channel=Pictaro/20170301T050000_42.json
 
     where the file is named for its fetch time and payload id, and only ``feed`` is required.
-
-    With ``fetched_since``, earlier fetches are skipped at the scan. A daily run can pass the date
-    of the oldest fetch that may still have landed since the run before.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, fetched_since: date | None = None, files_per_batch: int = 1000
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, files_per_batch: int = 1000) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._fetched_since = fetched_since
         self._files_per_batch = files_per_batch
 
+    @property
+    def has_raw_responses(self) -> bool:
+        return self._folder.has(_RESPONSES) and not any(self._folder.has(f"{_PAYLOADS}.{kind}") for kind in _FORMATS)
+
     def read(self, name: str) -> DataFrame:
         """The whole table; filters and column choices made later reach the scan."""
-        return self._load(self.spark.read, name)
-
-    def stream(self, name: str) -> DataFrame:
-        """The table as a file stream that delivers each landed file once, ``files_per_batch`` at a time."""
-        return self._load(self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch), name)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        rows = self._scan(reader, name)
-        if self._fetched_since and "fetched_at" in INPUT_TABLES[name].names:
-            return rows.where(F.col("fetched_at") >= F.lit(self._fetched_since).cast("timestamp_ntz"))
+        rows = self._scan(self.spark.read, name)
+        if name == _PAYLOADS and self.has_raw_responses:
+            return rows.union(self.unreadable_responses().to(VENDOR_PAYLOADS))
         return rows
 
+    def stream(self, name: str, all_at_once: bool = False) -> DataFrame:
+        """The table as a file stream that delivers each landed file once, by default ``files_per_batch`` at a time."""
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
+        return self._scan(reader if all_at_once else reader.option("maxFilesPerTrigger", self._files_per_batch), name)
+
+    def unreadable_responses(self) -> DataFrame:
+        """The ``file`` and request of each raw response that is empty or, with a null ``payload_id``, misnamed.
+
+        A scan never shows a file of zero bytes, so these come from Spark's listing. No content is read.
+        """
+        files = self.spark.read.load(self._folder / _RESPONSES, "binaryFile", recursiveFileLookup=True)
+        jvm = self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+        listing = self.spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+        listed = DataFrame(listing.toDF(), self.spark).select(_file("value"))
+        filled = files.select(_file("_metadata.file_path"), F.lit(True).alias("filled"))
+        requests = _with_request(listed.join(filled, "file", "left"))
+        return requests.where("filled IS NULL OR payload_id IS NULL").drop("filled")
+
     def _scan(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
         for file_format in _FORMATS:
             entry = f"{name}.{file_format}"
@@ -60,23 +72,24 @@ class Landing:
                     # A file stream accepts a folder or a pattern, but not a plain file name.
                     entry = f"{{{entry}}}"
                 return reader.load(self._folder / entry, file_format, INPUT_TABLES[name])
-        if name == "vendor_payloads" and self._folder.has(_RESPONSES):
-            return _responses(reader, self._folder / _RESPONSES)
+        if name == _PAYLOADS and self.has_raw_responses:
+            files = reader.text(self._folder / _RESPONSES, wholetext=True, recursiveFileLookup=True)
+            bodies = _with_request(files.select(_file("_metadata.file_path"), F.col("value").alias("body")))
+            return bodies.where(F.isnotnull("payload_id")).select(*VENDOR_PAYLOADS.names)
         raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
 
 
-def _responses(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*T*_*.json")
-    stamp, payload_id = (F.regexp_extract("_metadata.file_name", _RESPONSE_NAME, group) for group in (1, 2))
-    return files.select(
-        payload_id.cast("bigint").alias("payload_id"),
-        _path_value("feed"),
-        F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss")).alias("fetched_at"),
-        *map(_path_value, ("app", "platform", "channel")),
-        F.col("value").alias("body"),
-    )
+def _file(uri: str) -> Column:
+    path = F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file")
 
 
-def _path_value(key: str) -> Column:
-    encoded = F.regexp_extract("_metadata.file_path", f"/{key}=([^/]+)/", 1)
-    return F.nullif(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit("")).alias(key)
+def _with_request(files: DataFrame) -> DataFrame:
+    stamp, number = (F.regexp_extract("file", _RESPONSE_NAME, group) for group in (1, 2))
+    moment = F.regexp_replace(stamp, r"(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    request = {
+        key: F.nullif(F.regexp_extract("file", f"/{key}=([^/]+)/", 1), F.lit(""))
+        for key in ("feed", "app", "platform", "channel")
+    }
+    payload_id = F.when(moment.isNotNull() & request["feed"].isNotNull(), number.try_cast("bigint"))
+    return files.withColumns({"payload_id": payload_id, "fetched_at": moment, **request})

@@ -15,6 +15,7 @@ from cohortflow.functions.dates import DateRange
 from cohortflow.operators import merge
 from cohortflow.session import cached
 from cohortflow.sources.table import Table
+from cohortflow.sources.warehouse import DatedTable
 
 
 def merge_into(table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
@@ -40,30 +41,17 @@ def replace_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     merge_into(table, rows, lambda stored, batch: merge.replace_keys(stored, batch, key))
 
 
-def replace_keys_anywhere(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Replace the one stored row of each key in ``rows``, which may lie in another partition.
+def move_keys(table: Table, rows: DataFrame, previous: DataFrame, key: Sequence[str]) -> None:
+    """As :func:`replace_keys`, for keys whose stored rows may lie in the partitions of ``previous``."""
+    touched = table.partitions_of(rows.unionByName(previous))
+    if touched:
+        table.replace_partitions(merge.replace_keys(table.read(touched), rows, key), touched)
 
-    The whole table is searched, but only partitions that lose or gain a row are rewritten.
-    """
-    if not table.partitions:
-        table.overwrite(rows)
-        return
-    stored = table.read()
-    with cached(merge.without_keys(rows, merge.with_keys(stored, rows, key), table.schema.names)) as changed:
-        touched = table.partitions_of(changed.unionByName(merge.with_keys(stored, changed, key)))
-        table.replace_partitions(merge.replace_keys(table.read(touched), changed, key), touched)
-
-
-def replace_date_range(table: Table, batch: DataFrame, column: str, days: DateRange, replaceable: Column) -> DataFrame:
-    """Exchange the replaceable rows of ``days`` for those of ``batch``, also on days that the batch lacks.
-
-    Returns the touched partitions as they were before.
-    """
-    calendar = table.spark.range(1).select(F.explode(F.sequence(F.lit(days.first), F.lit(days.last))).alias(column))
-    touched = table.partitions_of(calendar)
-    before = table.read(touched)
-    table.replace_partitions(merge.replace_where(before, batch, days.covers(column) & replaceable), touched)
-    return before
+
+def replace_date_range(table: DatedTable, batch: DataFrame, days: DateRange, replaceable: Column) -> None:
+    """Exchange the replaceable rows of ``days`` for those of ``batch``, also on days that the batch lacks."""
+    touched = set(map(table.partition_of, days.days))
+    table.replace_partitions(merge.replace_where(table.read(touched), batch, table.covers(days) & replaceable), touched)
 
 
 def insert_if_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

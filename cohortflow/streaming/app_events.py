@@ -2,31 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.marketing import net_ticks, source_class
 from cohortflow.functions.numbers import to_dollars, total
 from cohortflow.jobs.run import Run
 from cohortflow.operators.cohorts import horizon_column
-from cohortflow.operators.merge import with_keys
-from cohortflow.operators.ordered import running_totals
-from cohortflow.operators.players import DAILY_COHORT, is_new_player, is_payment, player_age
+from cohortflow.operators.players import DAILY_COHORT, is_new_player, player_age
 from cohortflow.operators.purchases import purchase_deliveries
-from cohortflow.schemas import COUNT, INT, MOMENT, MONEY, TEXT, record
-from cohortflow.session import cached, run_together
-from cohortflow.sources import sinks
 from cohortflow.streaming.runner import Stream
 
 EARLY_HORIZONS = (1, 7, 30)
-MILESTONES = (10, 50, 100)
-
-_PAYER = ["app", "user_id"]
-_PAYMENTS = record(app=TEXT, user_id=COUNT, event_time=MOMENT, event_id=COUNT, amount_usd=MONEY)
-_MILESTONES = record(app=TEXT, user_id=COUNT, milestone=INT, event_id=COUNT, reached_at=MOMENT, total=MONEY)
 
 
 def live_new_users(run: Run) -> Stream:
@@ -56,34 +42,3 @@ def live_cohort_revenue(run: Run) -> Stream:
     )
     table = run.warehouse.by_month("live/cohort_revenue", totals.schema, "install_date")
     return Stream.of_totals(totals, table, DAILY_COHORT)
-
-
-def live_payer_milestones(run: Run, milestones: Sequence[int] = MILESTONES) -> Stream:
-    """The purchase with which each player's spending first reaches each milestone.
-
-    A late purchase can only bring a milestone forward. So a player's payments beyond the last
-    milestone can never matter again, and only those up to it are remembered, even for the id that
-    all untracked devices share.
-    """
-    remembered = run.warehouse.by_day("live/early_payments", _PAYMENTS, "event_time")
-    table = run.warehouse.by_day("live/payer_milestones", _MILESTONES, "reached_at")
-    before = F.col("total") - F.col("amount_usd")
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            known = with_keys(remembered.read(), batch, _PAYER)
-            payments = known.unionByName(batch).distinct()
-            summed = running_totals(payments, _PAYER, ["event_time", "event_id"], {"total": F.col("amount_usd")})
-        early = summed.where(before < max(milestones))
-        reached = early.withColumn("milestone", F.explode(F.lit(list(milestones)))).where(
-            (before < F.col("milestone")) & (F.col("milestone") <= F.col("total"))
-        )
-        answers = reached.withColumnRenamed("event_time", "reached_at").to(_MILESTONES)
-        run_together(
-            run.spark,
-            partial(sinks.replace_keys_anywhere, table, answers, [*_PAYER, "milestone"]),
-            partial(sinks.insert_if_absent, remembered, early.to(_PAYMENTS), ["event_id"]),
-        )
-
-    purchases = purchase_deliveries(run.landing.stream("app_events"), run.stream_day, run.studio)
-    return Stream(purchases.where(is_payment()).select(*_PAYMENTS.names), apply_batch, table)

@@ -43,22 +43,26 @@ def live_slice_totals(run: Run) -> Stream:
     return Stream.of_totals(totals, run.warehouse.by_month("live/slice_totals", totals.schema, "slice_start"), key)
 
 
-def live_conversions(run: Run) -> Stream:
+def live_conversions(run: Run, salts: int = 4) -> Stream:
     """Each install paired with its installation's purchases of the following week, whichever lands first.
 
-    The streams are joined on the calendar week as well as the installation. That spreads a very busy
-    id over many tasks, and an install meets only two weeks of purchases.
+    The streams are joined on the calendar week as well as the installation, so an install meets only two
+    weeks of purchases. A week's purchases are dealt over ``salts`` keys and the installs repeated for each,
+    which spreads a very busy id over several tasks. ``salts`` cannot change once the stream has run.
     """
     log = run.landing.stream("attribution_log")
     installs = _moments(log, INSTALL_RECORD, "installed_at").withColumn(
         "period", F.explode(F.array(_period("installed_at"), _period("installed_at") + 1))
     )
-    purchases = _moments(log, PURCHASE_RECORD, "purchased_at").withColumn("period", _period("purchased_at"))
+    installs = installs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    purchases = _moments(log, PURCHASE_RECORD, "purchased_at").withColumns(
+        {"period": _period("purchased_at"), "salt": F.pmod(F.hash("purchased_at"), F.lit(salts))}
+    )
 
     key = ("mat_id", "installed_at", "purchased_at")
     gap = seconds_between(F.col("installed_at"), F.col("purchased_at"))
     pairs = (
-        installs.join(purchases, ["mat_id", "period"])
+        installs.join(purchases, ["mat_id", "period", "salt"])
         .where(gap.between(0, CONVERSION_DAYS * _SECONDS_PER_DAY))
         .select(*key, gap.alias("seconds_to_purchase"))
     )

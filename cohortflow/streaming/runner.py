@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -39,6 +41,27 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def start_stream(
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    output_mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand each numbered batch of ``rows`` to ``apply_batch``, at each interval or until caught up."""
+    spark = rows.sparkSession
+
+    def apply_adaptively(batch: DataFrame, number: int) -> None:
+        # A stateful query's own session has adaptive execution off. A union moves the batch to
+        # the session of its left side, in which the sinks' joins and writes can split hot keys.
+        apply_batch(empty_frame(spark, batch.schema).union(batch), number)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_adaptively)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _STARTING, _state_settings(spark):
+        return writer.start(checkpointLocation=checkpoint)
+
+
 @dataclass(frozen=True)
 class Stream:
     """Streaming ``rows``, the function that applies each numbered batch, and the table it keeps current."""
@@ -58,21 +81,7 @@ class Stream:
 
         The checkpoint lies inside the table's folder, so the two can only be moved or reset together.
         """
-        spark = self.rows.sparkSession
-
-        def apply_adaptively(batch: DataFrame, number: int) -> None:
-            # A stateful query's own session has adaptive execution off. A union moves the batch to
-            # the session of its left side, in which the sinks' joins and writes can split hot keys.
-            self.apply_batch(empty_frame(spark, batch.schema).union(batch), number)
-
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(apply_adaptively)
-            .option("checkpointLocation", f"{self.table.path}/checkpoint")
-        )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_settings(spark):
-            return writer.start()
+        return start_stream(self.rows, self.apply_batch, f"{self.table.path}/checkpoint", self.output_mode, every)
 
     def catch_up(self) -> DataFrame:
         """Process every file that has landed since the last time, then return the table."""

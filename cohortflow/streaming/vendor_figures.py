@@ -39,14 +39,15 @@ def live_installs(run: Run) -> Stream:
         table.overwrite(run.read("stored_installs").withColumns({"first_fetch": never, "last_fetch": never}))
 
     def load(pages: DataFrame) -> None:
-        rows = analytics.install_rows(pages, run.read("campaign_aliases"), run.studio)
+        delivered = analytics.INSTALLS_FEED.dated_rows(pages)
+        rows = analytics.install_rows(delivered, run.read("campaign_aliases"), run.studio)
         timely = rows.where(days_until_fetch("install_date").between(0, run.studio.look_back_days))
         fetch = F.struct(*payloads.ARRIVAL_ORDER)
         fetched = timely.select(*INSTALLS.names, fetch.alias("first_fetch"), fetch.alias("last_fetch"))
         sinks.merge_into(table, fetched, _restate_installs)
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        take_in(run, analytics.INSTALLS_FEED, batch, load, delivery=f"batch-{number}")
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        take_in(run, analytics.INSTALLS_FEED, batch, load, "live_installs")
 
     landed = run.landing.stream("vendor_payloads").where(F.col("feed") == analytics.INSTALLS_FEED.name)
     return Stream(landed, apply_batch, table)

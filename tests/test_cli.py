@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from cohortflow import cli
-from cohortflow.functions.dates import DateRange
 from cohortflow.jobs import ad_revenue, ltv_refresh
+from cohortflow.jobs.database_jobs import DatabaseJobs
 from cohortflow.plans import settings
 from cohortflow.schemas import INPUT_TABLES
 from cohortflow.sources.database import Database
@@ -47,7 +47,7 @@ def test_the_look_back_option_sets_the_refreshed_range(command, run):
     for _ in range(2):
         command("ad-revenue", "--look-back-days", "2")
     assert values(run.warehouse.facts("ad_revenue").read(), "date", "total_revenue") == [(days_ago(1), 2)]
-    assert values(ad_revenue.refresh_log(run).read()) == [(days_ago(2), TODAY, 0, 1), (days_ago(2), TODAY, 1, 1)]
+    assert values(ad_revenue.refresh_log(run)) == [(days_ago(2), TODAY, 0, 1, 1), (days_ago(2), TODAY, 1, 1, 2)]
 
 
 def test_another_studio_file_changes_the_projection(command, run, tmp_path):
@@ -64,19 +64,28 @@ def test_another_studio_file_changes_the_projection(command, run, tmp_path):
 def test_exports_backfill_and_stream(command, run, capsys):
     database = Database.in_process(run.spark)
     command("import-history", "--tables", "installs")
-    command("export-installs", "--jdbc-url", database.url, "--table", "exported")
+    command("export", "--jdbc-url", database.url)
     command("rename-backfill")
     command("stream", "attribution")
     command("report")
 
     assert len(Path(capsys.readouterr().out.strip()).read_text().splitlines()) == 1
-    exported = database.read_days(run.spark, "exported", "install_date", DateRange.ending(TODAY, 7))
+    exported = DatabaseJobs(run, database).table("installs").read()
     assert values(exported, "installs") == [(20,)]
     renamed = run.warehouse.by_month("installs_renamed", INPUT_TABLES["stored_installs"], "install_date")
     assert values(renamed.read(), "campaign") == [("new name",)]
     assert values(live_attribution(run).table.read(), "log_id") == [(1,)]
 
 
+def test_lifetime_value_and_the_report_can_work_on_a_database(command, run, capsys):
+    database = Database.in_process(run.spark)
+    for job in ("import-history", "ltv", "report"):
+        command(job, "--jdbc-url", database.url)
+    projected = DatabaseJobs(run, database).table("cohort_revenue").read()
+    assert values(projected, "cohort_type", "d1_rev") == [("Adset", 7), ("Country", 7)]
+    assert Path(capsys.readouterr().out.strip()).exists() and not ltv_refresh.cohort_revenue_table(run).version
+
+
 @pytest.mark.usefixtures("command")
 def test_queries_are_listed_and_run_as_of_the_given_date(spark, landing_dir, tmp_path, capsys):
     cli.main(["list"])

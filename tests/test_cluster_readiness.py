@@ -13,7 +13,7 @@ from cohortflow.operators.campaigns import rename_campaigns
 from cohortflow.operators.ordered import running_totals
 from cohortflow.plans import app_events, lifetime_value, steps
 from cohortflow.sources import database
-from tests.support import physical_plan
+from tests.support import days_ago, partitions_opened, physical_plan
 
 
 @pytest.fixture
@@ -46,6 +46,27 @@ def test_purchase_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "campaign" not in re.search("ReadSchema: .*", plan).group()
 
 
+def test_young_cohorts_bound_their_scan_and_mature_ones_need_no_benchmark(spark, sample_dir):
+    assert physical_plan(steps.project_young_cohorts(spark, sample_dir)).count("GreaterThan(install_date,2016-12-31)") == 2
+    assert "Join" not in physical_plan(steps.project_mature_cohorts(spark, sample_dir))
+
+
+def test_a_table_scan_opens_only_the_window(spark, sample_dir):
+    assert partitions_opened(steps.scan_table(spark, sample_dir)) <= {str(days_ago(age)) for age in range(8)}
+
+
+@pytest.mark.parametrize("query", [app_events.cohort_blended_revenue, app_events.player_value_ledger])
+def test_the_events_are_scanned_once(spark, sample_dir, query):
+    assert physical_plan(query(spark, sample_dir)).count("app_events.parquet") == 1
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with session.Scratch(spark, "numbers") as scratch:
+        file = Path(scratch.table(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
 def test_a_payload_body_is_parsed_in_one_place(spark, sample_dir):
     plan = physical_plan(steps.union_revenue_channels(spark, sample_dir))
     assert sum("from_json" in line for line in plan.splitlines()) == 1

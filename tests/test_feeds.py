@@ -15,6 +15,10 @@ def pages_of(spark, feed, *bodies, **request):
     return feed.pages(frame(spark, schemas.VENDOR_PAYLOADS, rows))
 
 
+def delivered(spark, feed, *bodies, **request):
+    return feed.dated_rows(pages_of(spark, feed, *bodies, **request))
+
+
 def aliases_of(spark, *rules):
     names = ("raw_name", "platform", "network", "canonical_name")
     rows = [{"alias_id": number, **dict(zip(names, rule))} for number, rule in enumerate(rules)]
@@ -49,6 +53,8 @@ def test_audit_accepts_only_one_complete_value_with_its_array_in_place(spark):
         '{"results": []}{"results": []}',
         '{"results": []},{"results": []}',
         '[{"results": []}]',
+        '{"results":[{}]}],"x":[1',
+        '{"results":[{}]},{"results":[{"unread":"guess"}]}]} and more',
     ]
     unsound = [("installs", body) for body in broken_results] + [("ad_revenue", '{"data": []}'), ("ad_revenue", "[]]")]
     cases = sound + [(feed, body, "error", None) for feed, body in unsound]
@@ -61,7 +67,7 @@ def test_rows_keep_their_position_among_undated_and_malformed_neighbours(spark,
     elements = [7, {"day": "unknown", "users": 1}, {"day": DAY, "users": "4"}, None, {"day": DAY, "users": 2.0}]
     cut_off = f'{{"results": [{{"day": "{DAY}", "users": 9}}, {{"da'
     pages = pages_of(spark, analytics.INSTALLS_FEED, {"results": elements}, cut_off)
-    rows = analytics.install_rows(pages, aliases_of(spark), studio)
+    rows = analytics.install_rows(analytics.INSTALLS_FEED.dated_rows(pages), aliases_of(spark), studio)
     assert values(rows, "row_pos", "installs", "source", "country") == [
         (2, 4, "Organic", "Unspecified"),
         (4, None, "Organic", "Unspecified"),
@@ -83,7 +89,7 @@ def test_the_most_specific_then_newest_alias_renames_once(spark, studio):
     )
     seen = [("a", "Adlark"), ("a", "Tapwren"), ("b", "Adlark"), ("b", None), ("c", None), ("a ", None)]
     body = {"results": [{"day": DAY, "campaign": name, "channel": channel} for name, channel in seen]}
-    rows = analytics.install_rows(pages_of(spark, analytics.INSTALLS_FEED, body, platform="iOS"), aliases, studio)
+    rows = analytics.install_rows(delivered(spark, analytics.INSTALLS_FEED, body, platform="iOS"), aliases, studio)
     renamed = [name for _, name in values(rows, "row_pos", "campaign")]
     assert renamed == ["by platform", "by both", "by network", "a", "c", "a "]
 
@@ -98,8 +104,8 @@ def test_the_first_price_field_decides_even_if_it_is_junk(spark, studio):
     body = {
         "results": [{"day": DAY, "birth_day": DAY, "channel": "Adlark", "occurrences": 3, **price} for price in prices]
     }
-    pages = pages_of(spark, analytics.revenue_feed(studio), body, channel="Pictaro")
-    rows = analytics.revenue_rows(pages, aliases_of(spark), studio)
+    figures = delivered(spark, analytics.revenue_feed(studio), body, channel="Pictaro")
+    rows = analytics.revenue_rows(figures, aliases_of(spark), studio)
     assert values(rows, "row_pos", "revenue") == [(0, 5.97), (1, None), (2, 6), (3, None)]
     assert set(values(rows, "acquire_source")) == {("Pictaro",)}
 
@@ -108,8 +114,8 @@ def test_unquoted_amounts_are_read_digit_for_digit(spark, studio):
     amounts = ["0.00001", "12345678901.123456", "1e3"]
     name = json.dumps('a":1.50,b')
     elements = ", ".join(f'{{"day": "{DAY}", "campaign_name": {name}, "spend" : {amount}}}' for amount in amounts)
-    pages = pages_of(spark, aggregator.NETWORK_SPEND_FEED, f'{{"data": [{elements}]}}')
-    rows = aggregator.spend_rows(pages, aliases_of(spark), studio).selectExpr("row_pos", "string(spend)", "campaign")
+    figures = delivered(spark, aggregator.NETWORK_SPEND_FEED, f'{{"data": [{elements}]}}')
+    rows = aggregator.spend_rows(figures, aliases_of(spark), studio).selectExpr("row_pos", "string(spend)", "campaign")
     assert values(rows) == [(0, "0.000010", 'a":1.50,b'), (1, amounts[1], 'a":1.50,b'), (2, None, 'a":1.50,b')]
 
 
@@ -122,7 +128,7 @@ def test_network_spend_falls_back_on_the_campaign_name_only_for_missing_values(s
     ]
     body = {"data": [{"day": DAY, "campaign_name": "old", **fields} for fields in reported]}
     aliases = aliases_of(spark, ("old", None, None, "Gemra_iOS_us_new"), ("old", "iOS", None, "never fits"))
-    rows = aggregator.spend_rows(pages_of(spark, aggregator.NETWORK_SPEND_FEED, body), aliases, studio)
+    rows = aggregator.spend_rows(delivered(spark, aggregator.NETWORK_SPEND_FEED, body), aliases, studio)
     assert values(rows, "row_pos", "acquire_source", "app", "platform", "country") == [
         (1, "Pixel_Yard", "Fernix", "Android", "de"),
         (2, None, "Gemra", "iOS", "US"),
@@ -134,7 +140,7 @@ def test_ad_revenue_shortens_long_sources_and_stores_unknown_amounts_as_zero(spa
     names = ["Two " + "x" * 25, "Two " + "x" * 26, "y" * 40]
     body = [{"date": DAY, "providerName": name, "data": [{"countryCode": "US", "revenue": 1.5}]} for name in names]
     body += [{"date": DAY, "data": [3, {"revenue": "n/a"}]}, {"date": DAY, "data": []}]
-    rows = video.ad_revenue_rows(pages_of(spark, video.AD_REVENUE_FEED, body), studio)
+    rows = video.ad_revenue_rows(delivered(spark, video.AD_REVENUE_FEED, body), studio)
     assert values(rows, "row_pos", "entry_pos", "ad_source", "country", "total_revenue", "ecpm", "impressions") == [
         (0, 0, names[0], "us", 1.5, 0, None),
         (1, 0, "Two", "us", 1.5, 0, None),
@@ -151,8 +157,8 @@ def test_campaign_spend_takes_the_last_listing_and_the_first_entry(spark, studio
         {"data": [{"campaign_id": 2, "campaign_name": "Gemra_new"}, {"campaign_name": "Tilvo_no id"}]},
     ]
     days = [{"campaign_id": key, "date": DAY, "data": [{"expense": 150}, {"expense": 9}]} for key in (1, 2, 3, None)]
-    listed = video.advertised_campaigns(pages_of(spark, video.CAMPAIGN_LIST_FEED, *listings), aliases_of(spark), studio)
-    rows = video.campaign_spend_rows(pages_of(spark, video.CAMPAIGN_SPEND_FEED, {"data": days}), listed, studio)
+    listed = video.advertised_campaigns(delivered(spark, video.CAMPAIGN_LIST_FEED, *listings), aliases_of(spark), studio)
+    rows = video.campaign_spend_rows(delivered(spark, video.CAMPAIGN_SPEND_FEED, {"data": days}), listed, studio)
     assert values(rows, "campaign_id", "campaign", "spend") == [("1", "new", 1.5)]
 
 
@@ -183,7 +189,7 @@ def test_insights_count_the_first_install_action_and_survive_unknown_ids(spark,
         spark, schemas.AD_INSIGHTS, [{"insight_id": slot, **usual, **row} for slot, row in enumerate(variants)]
     )
     adsets = frame(spark, schemas.ADSETS, [{"adset_id": "s"}])
-    rows = social.spend_rows(insights, adsets, frame(spark, schemas.AD_CREATIVES, []), studio)
+    rows = social.spend_rows(social.insight_rows(insights, studio), adsets, frame(spark, schemas.AD_CREATIVES, []), studio)
     assert values(rows, "insight_id", "installs", "country", "gender", "title") == [
         (0, 2, "GB", "All", None),
         (1, None, "GB", "All", None),

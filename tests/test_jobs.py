@@ -9,14 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow import cli, schemas
+from cohortflow.feeds.payloads import audit_payloads
 from cohortflow.functions.dates import DateRange
-from cohortflow.jobs import daily_load, database_export, intake, ltv_refresh
+from cohortflow.jobs import daily_load, intake, ltv_refresh
 from cohortflow.jobs.run import import_history
-from cohortflow.jobs.spend_report import write_spend_report
+from cohortflow.jobs.spend_report import reported_spending, write_spend_report
 from cohortflow.operators.cohorts import ADSET, COUNTRY, Cohorts
 from cohortflow.plans import sql
-from cohortflow.sources.database import Database
-from cohortflow.sources.landing import Landing
 from tests.support import (
     TODAY,
     Stopped,
@@ -26,8 +25,7 @@ from tests.support import (
     fetch,
     frame,
     land,
-    payload,
-    physical_plan,
+    partitions_opened,
     stop_before_commit,
     values,
 )
@@ -53,13 +51,15 @@ def test_a_stopped_night_is_completed_by_running_it_again(spark, run, duck, samp
 
     cli.main(["import-history", *where])
     cli.main(["nightly", *where])
+    loaded_tables = {name: run.warehouse.facts(name).read() for name in daily_load.LOADED_TABLES}
     results = {
-        "daily_marketing_load": daily_load.control_totals(run),
+        "daily_marketing_load": daily_load.control_totals(loaded_tables),
         "nightly_load_ltv_report": ltv_refresh.cohort_revenue_table(run).read(),
     }
     for name, result in results.items():
         assert_same_rows(fetch(result), duck.sql(sql.statement(name)).fetchall())
 
+    assert min(partitions_opened(reported_spending(run))) == "2017-01" > min(run.warehouse.facts("spending").partitions)
     with open(f"{run.warehouse_path}/reports/ua_spend_{TODAY}.csv", newline="") as report:
         last_day = list(csv.DictReader(report))[-1]
     loaded = duck.sql(
@@ -82,6 +82,10 @@ def test_raw_json_responses_are_loaded_and_their_faults_recorded(run, landing_di
     (responses / "20170228T050000_2.json").write_text(figures((days_ago(7), 20), (days_ago(1), 20)))
     (responses / "20170301T050100_3.json").write_text("<html>Bad gateway</html>")
     (responses / "20170301T050200_4.json").write_text(figures())
+    (responses / "20170301T050300_5.json").write_text("")
+    (responses / "20170301T050400_6.json").write_text(figures((TODAY, 99)) + '],"x":[1')
+    for stray in ("20170301T050000_3.retry.json", "20171301T050000_7.json"):
+        (responses / stray).write_text(figures((TODAY, 99)))
     (landing_dir / "campaign_aliases.json").write_text('{"alias_id": 1, "raw_name": "a", "canonical_name": "b"}\n')
     land(
         landing_dir,
@@ -91,11 +95,14 @@ def test_raw_json_responses_are_loaded_and_their_faults_recorded(run, landing_di
 
     import_history(run, "installs")
     for _ in range(2):
-        daily_load.load_installs(run)
+        daily_load.load_table(run, "installs")
     loaded = values(run.warehouse.facts("installs").read(), "install_date", "installs")
     assert loaded == [(days_ago(8), 10), (days_ago(7), 30), (days_ago(6), 10), (days_ago(1), 20)]
     suspect = intake.findings(run, "installs", intake.SUSPECT_PAYLOADS).read()
-    assert values(suspect, "payload_id", "status") == [(3, "error"), (4, "empty")]
+    faults = [(None, "misnamed")] * 2 + [(3, "error"), (4, "empty"), (5, "error"), (6, "error")]
+    assert values(suspect, "payload_id", "status") == faults
+    assert (str(responses / "20170301T050000_3.retry.json"),) in values(suspect, "file")
+    assert values(audit_payloads(run.read("vendor_payloads")).where("status != 'ok'"), "payload_id", "status") == faults
     assert values(intake.findings(run, "installs", intake.UNDATED_ROWS).read(), "source_id") == [(1,)]
 
 
@@ -108,16 +115,9 @@ def test_request_values_survive_the_trip_through_a_path(run, landing_dir):
     ]
 
 
-def test_a_landing_folder_skips_old_fetches_and_names_a_missing_table(spark, landing_dir):
-    fetches = [
-        payload(1, "installs", "", fetched_at=at("2017-02-28 23:59")),
-        payload(2, "installs", "", fetched_at=at("2017-03-01")),
-    ]
-    land(landing_dir, "vendor_payloads", fetches)
-    landing = Landing(spark, str(landing_dir), fetched_since=TODAY)
-    assert values(landing.read("vendor_payloads"), "payload_id") == [(2,)]
+def test_a_missing_table_is_named(run):
     with pytest.raises(FileNotFoundError, match="adsets"):
-        landing.read("adsets")
+        run.read("adsets")
 
 
 def cohorts_aged(spark, studio, *ages):
@@ -148,27 +148,14 @@ def test_rerunning_a_snapshot_date_leaves_the_others_alone(spark, studio, run):
     assert stored == [(days_ago(1), days_ago(5)), (TODAY, days_ago(9))]
 
 
-def test_the_report_file_is_ordered_and_never_overwritten(spark, run):
+def test_the_dated_file_holds_the_current_report_and_earlier_ones_are_kept(spark, run):
     def report(*ages):
         rows = [{"date": days_ago(age), "marketing_type": "UA"} for age in ages]
         return Path(write_spend_report(run, frame(spark, schemas.SPENDING, rows)).path)
 
-    empty, revised, repeated = report(), report(0, 2, 1), report(1, 0, 2)
-    assert [empty.name, revised.name] == ["ua_spend_2017-03-01.csv", "ua_spend_2017-03-01.2.csv"]
-    assert repeated == revised
-    (header,) = empty.read_text().splitlines()
+    (current,) = {report(), report(0, 2, 1), report(1, 0, 2)}
+    (earlier,) = current.parent.glob("superseded/*.csv")
+    assert [current.name, earlier.name] == ["ua_spend_2017-03-01.csv", "ua_spend_2017-03-01.1.csv"]
+    (header,) = earlier.read_text().splitlines()
     assert header.startswith("date,tilvo_ios_spend,tilvo_android_spend,tilvo_ios_cpi,tilvo_android_cpi,gemra_ios_spend")
-    assert revised.read_text().splitlines() == [header, *(f"{days_ago(age)}" + ",0.00,0.00,," * 3 for age in (2, 1, 0))]
-
-
-def test_installs_survive_the_database_which_does_the_filtering(spark):
-    kept = [{"campaign": "l'été \"x\" ", "installs": None}, {"campaign": "long " * 400, "installs": 2**40}]
-    dropped = [{"source": "Paid "}, {"source": "paid"}, {"install_date": days_ago(31)}]
-    rows = [{**SEGMENT, "install_date": days_ago(30), **row} for row in kept + dropped]
-    database = Database.in_process(spark)
-    database_export.export_installs(frame(spark, schemas.INSTALLS, rows), database)
-
-    paid = database_export.read_paid_installs(spark, database, DateRange(days_ago(30), TODAY))
-    assert paid.dtypes == frame(spark, schemas.INSTALLS, []).dtypes
-    assert values(paid) == values(frame(spark, schemas.INSTALLS, rows[:2]))
-    assert "*EqualTo(source,Paid)" in physical_plan(paid)
+    assert current.read_text().splitlines() == [header, *(f"{days_ago(age)}" + ",0.00,0.00,," * 3 for age in (2, 1, 0))]

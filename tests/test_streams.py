@@ -2,14 +2,17 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortflow.plans import settings, sql, streams
-from cohortflow.streaming import app_events, attribution
+from cohortflow.session import shared_folder
+from cohortflow.streaming import app_events, attribution, milestones
 from tests.support import TODAY, assert_same_rows, at, days_ago, fetch, land, stop_before_commit, values
 
 STATIC_TABLES = ("campaign_aliases", "stored_installs", "adsets")
@@ -107,5 +110,35 @@ def test_a_late_purchase_brings_milestones_forward(run, landing_dir):
     land(landing_dir, "app_events", [purchase(1, 12, "5"), purchase(2, 13, "95"), purchase(3, 14, "7")])
     land(landing_dir, "app_events", [purchase(1, 12, "5"), purchase(4, 11, "45")])
     land(landing_dir, "app_events", [])
-    reached = app_events.live_payer_milestones(run).catch_up()
+    reached = milestones.live_payer_milestones(run).catch_up()
     assert values(reached, "milestone", "event_id", "total") == [(10, 4, 45), (50, 1, 50), (100, 2, 145)]
+
+
+def test_a_small_batch_touches_one_payers_state_and_leaves_no_scratch_data(run, landing_dir):
+    land(landing_dir, "app_events", [purchase(n, 12, "10", days_ago(n % 3)) | {"user_id": n} for n in range(30)])
+    milestones.live_payer_milestones(run).catch_up()
+    land(landing_dir, "app_events", [purchase(99, 13, "40") | {"user_id": 0}])
+    stream, scratch = milestones.live_payer_milestones(run), Path(shared_folder(run.spark).removeprefix("file:"))
+    yesterday, leftovers = stream.table.read([str(days_ago(1))]).inputFiles(), set(scratch.rglob("*"))
+
+    (query := stream.start()).awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 1
+    assert values(stream.table.read().where("user_id = 0"), "milestone", "reached_at") == [
+        (10, at(f"{TODAY} 12:00")),
+        (50, at(f"{TODAY} 13:00")),
+    ]
+    assert stream.table.read([str(days_ago(1))]).inputFiles() == yesterday
+    assert set(scratch.rglob("*")) <= leftovers
+
+
+def test_one_busy_installation_is_paired_in_several_tasks(run, landing_dir):
+    stamps = [("install", f"00:0{n}") for n in range(3)] + [("event", f"10:{n:02}") for n in range(60)]
+    rows = [{"record_type": kind, "mat_id": "hot", "created": f"2017-01-02T{time}:00"} for kind, time in stamps]
+    land(landing_dir, "attribution_log", rows)
+    per_task = []
+
+    def count_per_task(batch, _):
+        per_task.extend(row[1] for row in batch.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+
+    replace(attribution.live_conversions(run), apply_batch=count_per_task).catch_up()
+    assert sum(per_task) == 3 * 60 and len(per_task) > 1

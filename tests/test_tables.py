@@ -15,9 +15,10 @@ from cohortflow.operators import merge
 from cohortflow.schemas import COUNT, DATE, MOMENT, TEXT, record
 from cohortflow.session import checkpoint
 from cohortflow.sources import sinks
+from cohortflow.sources.files import Folder
 from cohortflow.sources.table import ConcurrentChangeError
 from cohortflow.sources.warehouse import Warehouse
-from tests.support import TODAY, assert_same_rows, at, days_ago, frame, values
+from tests.support import TODAY, assert_same_rows, at, days_ago, frame, partitions_opened, values
 
 ROW = record(day=DATE, ad=TEXT, title=TEXT, spend=COUNT)
 KEY = ["day", "ad"]
@@ -115,9 +116,9 @@ def test_replacing_a_range_clears_days_that_the_batch_lacks_and_spares_protected
     fetched = (TODAY, "x", "fetched", 2)
     batch = rows(fetched, fetched, (TODAY, "kept", "fetched", 2), (days_ago(10), "x", "fetched", 2))
 
-    sinks.replace_date_range(table, batch, "day", days, F.col("ad") != "kept")
+    sinks.replace_date_range(table, batch, days, F.col("ad") != "kept")
     assert values(table.read()) == [*spared, fetched, fetched]
-    sinks.replace_date_range(table, rows(), "day", days, F.col("ad") != "kept")
+    sinks.replace_date_range(table, rows(), days, F.col("ad") != "kept")
     assert values(table.read()) == spared
 
 
@@ -125,9 +126,9 @@ def test_a_key_can_move_to_another_partition_while_unchanged_ones_keep_their_fil
     table = reopen()
     table.overwrite(rows((TODAY, "moves", "A", 1), (OLD, "same", "A", 2), (None, "undated", "A", 3)))
     untouched = table.read(["2016-05"]).inputFiles()
-    batch = [(None, "new", "B", 4), (OLD, "same", "A", 2), (days_ago(3), "moves", "B", 1)]
-    sinks.replace_keys_anywhere(table, rows(*batch), ["ad"])
-    assert values(table.read()) == [batch[0], (None, "undated", "A", 3), *batch[1:]]
+    batch = [(None, "new", "B", 4), (days_ago(3), "moves", "B", 1)]
+    sinks.move_keys(table, rows(*batch), rows((TODAY, "moves", "A", 1)), ["ad"])
+    assert values(table.read()) == [batch[0], (None, "undated", "A", 3), (OLD, "same", "A", 2), batch[1]]
     assert table.read(["2016-05"]).inputFiles() == untouched
 
 
@@ -155,3 +156,19 @@ def test_partition_values_may_hold_any_characters(rows, run):
     table = run.warehouse.by_value("titles", ROW, "title")
     table.overwrite(rows((TODAY, "x", "a b/c=50%[x]*", 1), (TODAY, "x", "plain", 2)))
     assert values(table.read(["a b/c=50%[x]*"]), "spend") == [(1,)]
+
+
+def test_reading_some_days_opens_only_their_partitions(rows, reopen):
+    reopen().overwrite(rows(*((days_ago(age), "x", "A", age) for age in (0, 1, 7, 8, 9, 40))))
+    recent, straddling = (reopen().read_days(DateRange(days_ago(age), days_ago(1))) for age in (7, 8))
+    assert partitions_opened(recent) == {"2017-02-22", "2017-02-28"}
+    assert partitions_opened(straddling) == {"2017-02", "2017-02-22", "2017-02-28"}
+    assert values(straddling, "spend") == [(1,), (7,), (8,)]
+
+
+def test_opening_a_table_finds_its_last_version_without_a_listing(reopen, monkeypatch):
+    (versions := Path(reopen().path) / "versions").mkdir(parents=True)
+    monkeypatch.delattr(Folder, "names")
+    for version in range(1, 20):
+        (versions / f"{version:010}.json").write_text("{}")
+        assert reopen().version == version
