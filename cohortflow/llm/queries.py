@@ -85,8 +85,8 @@ ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
 ), originals AS (
-    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
-    FROM payloads
+    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER same_payload, page_id), NULL) AS original
+    FROM payloads WINDOW same_payload AS (PARTITION BY payload_digest)
 )
 SELECT page_id, payload_bytes, payload_digest,
        if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
@@ -134,7 +134,8 @@ WITH worded AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
 ), windows AS (
@@ -182,7 +183,8 @@ WITH split AS (
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1) GROUP BY doc_id
 ), measured AS (
     SELECT *, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
            coalesce(covered, 0) AS n_repeat_words, len(regexp_extract_all(body, '[\p{L}\p{M}]')) AS letters
     FROM split LEFT JOIN repeats USING (doc_id)
 ), judged AS (
@@ -206,8 +208,8 @@ FROM judged
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main measurements, the rules that it fails and the current policy's verdict."""
-    ledger = rule_ledger.apply_policy(rule_ledger.build_ledger(read_table(spark, data_dir, "documents")))
+    ledger = materialize(rule_ledger.build_ledger(read_table(spark, data_dir, "documents")), "ledger")
     base_failed = ~rule_ledger.BASE_POLICY.keeps(F.col("failure_bits"))
     measurements = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = base_failed.alias("base_failed"), "kept", "failure_bits", "policy_version"
-    return ledger.select("doc_id", *measurements, *verdicts)
+    return rule_ledger.apply_policy(ledger).select("doc_id", *measurements, *verdicts)
