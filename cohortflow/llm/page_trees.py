@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)\d*(?![a-z0-9])")
 _DESCRIBES_PAGE = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:with|no)[-_]")
 # Elements nested deeper share their ancestor's node, and further look-alike siblings share a slot. No text is lost.
 _MAX_DEPTH = 100
@@ -131,7 +132,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     """An element's label and whether it is furniture; None for an inline element, which adds only its text."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = {word for name in names if not _DESCRIBES_PAGE.match(name) for word in re.findall("[a-z]+", name)}
+    words = {word for name in names if not _DESCRIBES_PAGE.match(name) for word in _NAME_WORD.findall(name)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag not in _BLOCKS and not hidden or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
         return None

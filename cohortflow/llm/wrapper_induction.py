@@ -68,7 +68,9 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
         placed = match(outlines, slots, ["host", "layout"]).select("host", "to", F.inline("texts"))
         placed = placed.withColumn("slot", F.col("to")[F.col("slot")]).where("slot >= 0")
         texts = placed.groupBy("host", "slot", "hash").agg(
-            F.count("*").alias("pages"), F.max("characters").alias("characters"), F.count_if("opens_slot").alias("opens")
+            F.count("*").alias("pages"),
+            F.max("characters").alias("characters"),
+            F.count_if("opens_slot").alias("opens"),
         )
         hosts = _slot_roles(scratch.table(texts), evidence).groupBy("host").agg(
             F.map_from_entries(F.collect_list(F.struct("slot", "characters"))).alias("amounts"),

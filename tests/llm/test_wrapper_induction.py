@@ -53,6 +53,7 @@ def pages_of(spark, rows):
         ("1 < 2 <3 </nothing></div>stray", ["1 < 2 <3", "stray"]),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", ["one", "two", "a", "b"]),
         ('<p>seen <span style="display: none">unseen</span> again<button>Go</button>', ["seen", "again"]),
+        ('<div class="css-1ad3x">kept</div><div id="top_ad300">advert</div>', ["kept"]),
         ("<p>cut off<script>var a", ["cut off"]),
         ('<p>cut off<a href="', ["cut off"]),
     ],
@@ -96,7 +97,8 @@ def test_odd_pages_and_hosts_keep_their_text(spark):
     url, html, text = page("news", 3)
     long = [prose(seed, 10) for seed in range(20_000)]
     cases = [(key, url, html, text) for key in (1, 1, 2, 3, None)]
-    cases += [(4, None, html, text), (5, "not a url", "just 🧪 text", "just 🧪 text"), (6, url, None, ""), (7, url, "", "")]
+    cases += [(4, None, html, text), (5, "not a url", "just 🧪 text", "just 🧪 text")]
+    cases += [(6, url, None, ""), (7, url, "", "")]
     cases += [
         (8, url, "<div><p>Another layout on the same host.</p></div>", "Another layout on the same host."),
         (9, "http://deep.example", "<div>" * 20_000 + "bottom", "bottom"),
