@@ -13,9 +13,11 @@ from __future__ import annotations
 import hmac
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+import unicodedata
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
+from functools import lru_cache
 from hashlib import shake_256
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -29,6 +31,7 @@ from cohortflow.session import expose_library
 
 _ROUNDS = 10
 _MIN_KEY_BYTES = 16
+_SECRET_BLOCK = 512
 _CALENDAR = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -77,7 +80,7 @@ class Feistel:
         return permuted[::-1]
 
 
-def _scramble(cipher: Feistel, value: str, tweak: str, classes: tuple[str, ...] = (digits,)) -> str:
+def _scramble(cipher: Feistel, value: str, tweak: str, classes: Collection[str] = (digits,)) -> str:
     """Permute the characters that belong to one of ``classes``, each within its class; the others stay."""
     free = {at: alphabet for at, char in enumerate(value) for alphabet in classes if char in alphabet}
     new = dict(zip(free, cipher.permute_symbols([value[at] for at in free], list(free.values()), tweak)))
@@ -160,19 +163,27 @@ def _date(cipher: Feistel, value: str) -> str | None:
     return new.strftime(separator.join(f"%{part}" for part in order))
 
 
+@lru_cache(maxsize=4096)
+def _alike(char: str) -> str:
+    """The characters of the same Unicode category, such as lower-case letters, in the same block of 128."""
+    block = (chr(ord(char) // 128 * 128 + place) for place in range(128))
+    return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(char))
+
+
 def _email(cipher: Feistel, value: str) -> str | None:
     """Keeps the domain and the pattern of capitals; spellings that differ only in case stay linked."""
     name, domain = value.split("@")
     folded = "".join(char.lower() if char.isascii() else char for char in name)
-    new = _scramble(cipher, folded, f"email {domain.lower()}", (digits, ascii_lowercase))
+    new = _scramble(cipher, folded, f"email {domain.lower()}", {_alike(char) for char in folded if char.isalnum()})
     recased = "".join(char.upper() if old in ascii_uppercase else char for old, char in zip(name, new))
     return f"{recased}@{domain}" if new != folded else None
 
 
 def _secret(cipher: Feistel, value: str) -> str | None:
     """Hexadecimal letters stay hexadecimal. A value without a digit is taken for a word."""
-    letters = (case[part] for case in (ascii_lowercase, ascii_uppercase) for part in (slice(6), slice(6, None)))
-    return _scramble(cipher, value, "secret", (digits, *letters)) if _digits(value) else None
+    classes = (digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase[:6], ascii_uppercase[6:])
+    blocks = (value[at : at + _SECRET_BLOCK] for at in range(0, len(value), _SECRET_BLOCK))
+    return "".join(_scramble(cipher, block, "secret", classes) for block in blocks) if _digits(value) else None
 
 
 class _Kind(NamedTuple):
@@ -188,10 +199,10 @@ def _number(layout: str) -> re.Pattern:
     return re.compile(rf"(?=[\d(+A-Z])(?<![\w+])(?<!\d[-./])({layout})(?!\w|[-./]\d)", re.ASCII)
 
 
-# In order of precedence. Every repeat is bounded, so a search takes time in proportion to the text.
+# In order of precedence. No pattern can backtrack far, so a search takes time in proportion to the text.
 _KINDS = (
-    _Kind("secret", re.compile(r"(?ai)(?:token|secret|password|key)[\"']? ?[=:] ?[\"']?([\w+/-]{16,512})"), _secret),
-    _Kind("secret", re.compile(r"(?a)\b(?:AKIA|gh[pousr]_|sk_live_|xox[abp]-)([\w-]{16,512})"), _secret),
+    _Kind("secret", re.compile(r"(?ai)(?:token|secret|password|key)[\"']? ?[=:] ?[\"']?([\w+/-]{16,})"), _secret),
+    _Kind("secret", re.compile(r"(?a)\b(?:AKIA|gh[pousr]_|sk_live_|xox[abp]-)([\w-]{16,})"), _secret),
     _Kind("email", re.compile(r"(?<![\w.+-])([\w.+-]{1,254}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
     _Kind("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)"), _iban),
     _Kind("card", _number(r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),

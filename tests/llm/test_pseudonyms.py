@@ -38,6 +38,7 @@ VALUES = [
     ("date", "2016-02-29", datetime.fromisoformat),
     ("date", "31.12.1999", lambda value: datetime.strptime(value, "%d.%m.%Y")),
     ("email", "Jo.Doe7@mail.example.com", re.compile(r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@mail\.example\.com").fullmatch),
+    ("email", "иван@example.org", lambda value: value[:4].islower() and not value[:4].isascii()),
 ]
 
 
@@ -73,13 +74,15 @@ def test_spellings_of_one_value_stay_linked():
 
 
 def test_neighbouring_values_are_each_replaced():
+    listed = [value for _, value, _ in VALUES]
     for separator in (" ", ", ", "|"):
-        assert pseudonym(separator.join(row[1] for row in VALUES)) == separator.join(pseudonym(row[1]) for row in VALUES)
+        assert pseudonym(separator.join(listed)) == separator.join(map(pseudonym, listed))
 
 
 def test_tokens_keep_their_alphabet():
     text = pseudonym('token = "00112233445566778899aabbccddeeff"')
     assert re.fullmatch('token = "[0-9a-f]{32}"', text) and "00112233" not in text
+    assert "a1" * 10 not in pseudonym("secret: " + "a1" * 5000)
 
 
 def test_look_alikes_are_left_alone():
