@@ -25,7 +25,8 @@ SPACE = "▁"
 ROOT = 0
 
 # Field numbers and model types of the model file's format, and its penalty for an unknown character.
-_TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
+_TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS = 2, 3, 31
+_UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 19
 
@@ -59,13 +60,16 @@ class PieceModel:
 
     def __init__(self, content: bytes, as_unigram: bool = False) -> None:
         self.library = library = SentencePieceProcessor(model_proto=content)
-        kind = _fields(_fields(content).get(_TRAINER_SPEC, b"")).get(_MODEL_TYPE, _UNIGRAM)
+        training = _fields(_fields(content).get(_TRAINER_SPEC, b""))
+        kind = training.get(_MODEL_TYPE, _UNIGRAM)
         every = range(len(library))
         self.names = [library.id_to_piece(piece) for piece in every]
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         usable = [piece for piece in every if not any(test(piece) for test in reserved)]
-        if kind not in (_UNIGRAM, _BPE) or any(SPACE in self.names[piece].lstrip(SPACE) for piece in usable):
-            raise ValueError("Only unigram and BPE models whose pieces stay within a word are supported.")
+        if kind not in (_UNIGRAM, _BPE) or _USER_SYMBOLS in training:
+            raise ValueError("Only unigram and BPE models without user-defined symbols are supported.")
+        if any(SPACE in self.names[piece].lstrip(SPACE) for piece in usable):
+            raise ValueError("The model's pieces must not reach across words.")
 
         self.is_unigram = as_unigram or kind == _UNIGRAM
         self.unknown = library.unk_id()

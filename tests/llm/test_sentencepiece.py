@@ -9,13 +9,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortflow.llm.piece_model import PieceModel
 from cohortflow.llm.suffix_encoding import Codec, decode_documents, encode_documents, suffix_array
 from cohortflow.llm.trie_counts import Trie, count_tokens, token_totals
-from tests.llm.corpus import prose, piece_model_path, table, with_clashes, with_odd_rows
+from tests.llm.corpus import piece_model_path, prose, table, with_clashes, with_odd_rows
 from tests.support import assert_same_rows, fetch, values
 
 # A made-up unigram vocabulary whose scores add up exactly, so that ties are real ties.
@@ -75,7 +74,8 @@ def test_ids_that_no_encoder_made_still_decode(spark):
     library = codec_and_library("bpe")[1]
     hello = library.encode("Hello")
     rows = [(0, None), (1, [1, *hello, 2]), (2, [library.piece_to_id("<0xFF>")]), (3, [None, 99_999])]
-    decoded = decode_documents(spark.createDataFrame(rows, "doc_id int, ids array<int>").coalesce(1), piece_model_path())
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>").coalesce(1)
+    decoded = decode_documents(encoded, piece_model_path())
     assert values(decoded) == [(0, ""), (1, "Hello"), (2, "�"), (3, library.decode([0, 0]))]
 
 
@@ -87,7 +87,8 @@ def test_words_share_the_nodes_of_their_common_prefixes():
 
 def test_forward_scores_equal_the_best_of_all_segmentations(spark, tmp_path):
     def best(text):
-        return max((n + best(text[len(name) :]) for name, n in UNIGRAM_SCORES.items() if text.startswith(name)), default=0)
+        fitting = [name for name in UNIGRAM_SCORES if text.startswith(name)]
+        return max((UNIGRAM_SCORES[name] + best(text[len(name) :]) for name in fitting), default=0)
 
     chance, library = np.random.default_rng(1), codec_and_library("unigram")[1]
     texts = ["".join(chance.choice(list("aabc "), 12)) for _ in range(40)] + ["", "ab?? ?c"]
@@ -97,8 +98,15 @@ def test_forward_scores_equal_the_best_of_all_segmentations(spark, tmp_path):
     assert [row[3] for row in counts[:-1]] == [best(library.normalize(text)) for text in texts[:-1]]
 
 
+def test_the_trie_and_the_suffix_array_agree_on_a_bpe_vocabulary_read_as_unigram(spark):
+    documents = table(spark, with_odd_rows([prose(1, 500)])).coalesce(1)
+    encoded = encode_documents(documents, piece_model_path(), as_unigram=True)
+    counted = count_tokens(documents, piece_model_path())
+    assert values(encoded, "doc_id", "n_tokens") == values(counted, "doc_id", "unigram_tokens")
+
+
 def test_totals_treat_a_null_source_as_a_value_and_empty_tables_give_nothing(spark):
-    documents = table(spark, [(0, "a"), (1, "a a"), (2, None)]).withColumn("source", F.expr("if(doc_id > 0, 'x', NULL)"))
+    documents = table(spark, [(0, "a", None), (1, "a a", "x"), (2, None, "x")], "doc_id", "text", "source")
     assert values(token_totals(documents, piece_model_path())) == [(None, 1, 1), ("x", 2, 2)]
     assert count_tokens(table(spark, []), piece_model_path()).isEmpty()
     assert encode_documents(table(spark, []), piece_model_path()).isEmpty()
