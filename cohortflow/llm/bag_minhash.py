@@ -81,7 +81,7 @@ class Bags(NamedTuple):
 
 
 class _Processes(NamedTuple):
-    """Poisson processes over ``width`` weight units, of which the bag holds the lowest ``held``, at their next point."""
+    """Poisson processes at their next point. Each spans ``width`` units, of which the bag has the lowest ``held``."""
 
     bag: np.ndarray
     state: np.ndarray
@@ -102,8 +102,8 @@ class _Processes(NamedTuple):
         width, upper_inherits = self.width // 2, (self.state & 1).astype(bool)
         fresh = _stream(self.state, 2)
         heir = _Processes(self.bag, _stream(self.state, 1), self.time, width, self.held - width * upper_inherits)
-        other = _Processes(self.bag, fresh, self.time + _waits(fresh) / width, width, self.held - width * ~upper_inherits)
-        return self.together([heir, other])
+        later = self.time + _waits(fresh) / width
+        return self.together([heir, _Processes(self.bag, fresh, later, width, self.held - width * ~upper_inherits)])
 
 
 def signatures(bags: Bags, size: int) -> np.ndarray:

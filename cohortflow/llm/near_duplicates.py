@@ -8,8 +8,8 @@
    of its largest class are not compared with each other, and a node is left out if too much of its bag
    occurs in no other class.
 
-So every link is exact, and no link within a bucket is lost. Texts are not shuffled for this, and bags only
-for documents that share a bucket.
+So every link is exact, and no link within a bucket is lost. Bags are built and shuffled only for the
+documents that share a bucket.
 """
 
 from __future__ import annotations
@@ -124,7 +124,9 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return match(members, buckets.where("size > 1").drop("size"), ["bucket"], "inner").where("node != pivot")
 
 
-def _bags_of(members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _bags_of(
+    members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """``node`` and ``bag`` of the nodes that share a bucket, from a second pass over their texts."""
 
     def as_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -174,7 +174,9 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _write_shards(batches: Iterable[pa.RecordBatch], folder: str, settings: ArchiveSettings) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    batches: Iterable[pa.RecordBatch], folder: str, settings: ArchiveSettings
+) -> Iterator[pa.RecordBatch]:
     system, root = _open_folder(folder)
     rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, _SLICE_BYTES, "payload"))
     for shard, rows_of_shard in groupby(rows, itemgetter("shard")):

@@ -81,7 +81,8 @@ def test_the_samples_personal_data_goes_and_other_texts_stay(spark, sample_dir,
 def test_the_samples_equal_texts_share_a_class(spark, sample_dir, texts):
     classes = dict(values(queries.near_duplicate_classes(spark, sample_dir), "doc_id", "class_id"))
     assert classes.keys() == texts.keys() and all(classes[leader] == leader for leader in classes.values())
-    assert len(set(classes.values())) < len({(text, classes[key]) for key, text in texts.items()}) == len({*texts.values()})
+    labelled_texts = {(text, classes[key]) for key, text in texts.items()}
+    assert len(set(classes.values())) < len(labelled_texts) == len(set(texts.values()))
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -94,7 +95,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     pq.write_table(pa.table({"item_id": [1], "text": [leak]}), tmp_path / "benchmark.parquet")
 
     library = SentencePieceProcessor(model_file=piece_model_path())
-    kept = [(key, library.decode(ids)) for key, ids in values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids")]
+    encoded = values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids")
+    kept = [(key, library.decode(ids)) for key, ids in encoded]
     assert kept[:2] == [(None, prose(6, 60_000)), (0, clean)]
     ((key, protected),) = kept[2:]
     assert key == 4 and re.fullmatch(rf"{prose(5, 80)} 4\d{{15}}", protected) and card not in protected
