@@ -121,7 +121,8 @@ def control_totals(tables: Mapping[str, DataFrame], *details: str) -> DataFrame:
 
     def figures(name: str) -> DataFrame:
         day, measure = F.col(FACT_TABLES[name].date_column), F.col(_CONTROL_MEASURES[name]).cast(schemas.MONEY)
-        return tables[name].select(F.lit(name).alias("table_name"), day.alias("date"), *details, measure.alias("figure"))
+        rows = tables[name].withColumn("table_name", F.lit(name))
+        return rows.select("table_name", day.alias("date"), *details, measure.alias("figure"))
 
     days = reduce(DataFrame.union, map(figures, tables)).groupBy("table_name", "date", *details)
     return days.agg(F.count("*").alias("row_count"), money_total("figure").alias("total"))

@@ -84,7 +84,8 @@ def _exact_mean(value: str) -> Column:
 def _first_guess(shapes: DataFrame, clusters: int) -> Column:
     """Bands of early to late earners, cut where a normal distribution would have its quantiles."""
     earliness = " + ".join(_SHARES)
-    mean, square = (value or 0.0 for value in shapes.agg(*map(_exact_mean, (earliness, f"pow({earliness}, 2)"))).first())
+    moments = shapes.agg(_exact_mean(earliness), _exact_mean(f"pow({earliness}, 2)")).first()
+    mean, square = (moment or 0.0 for moment in moments)
     spread = math.sqrt(max(square - mean**2, 0))
     cuts = (mean + spread * NormalDist().inv_cdf(band / clusters) for band in range(1, clusters))
     return sum(((F.expr(earliness) < cut).cast("int") for cut in cuts), F.lit(0))

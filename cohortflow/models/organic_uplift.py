@@ -36,7 +36,12 @@ def organic_uplift(installs: DataFrame, spending: DataFrame, as_of: date, studio
 
 
 def market_uplift(
-    organic: DataFrame, spend: DataFrame, market: Sequence[str], as_of: date, studio: Studio, gaps_are_zero: bool = False
+    organic: DataFrame,
+    spend: DataFrame,
+    market: Sequence[str],
+    as_of: date,
+    studio: Studio,
+    gaps_are_zero: bool = False,
 ) -> DataFrame:
     """One row for every market and network in ``spend`` before ``as_of``; null is a value of either.
 

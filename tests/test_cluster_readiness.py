@@ -47,7 +47,8 @@ def test_purchase_filters_and_columns_reach_the_scan(spark, sample_dir):
 
 
 def test_young_cohorts_bound_their_scan_and_mature_ones_need_no_benchmark(spark, sample_dir):
-    assert physical_plan(steps.project_young_cohorts(spark, sample_dir)).count("GreaterThan(install_date,2016-12-31)") == 2
+    young = physical_plan(steps.project_young_cohorts(spark, sample_dir))
+    assert young.count("GreaterThan(install_date,2016-12-31)") == 2
     assert "Join" not in physical_plan(steps.project_mature_cohorts(spark, sample_dir))
 
 

@@ -157,7 +157,8 @@ def test_campaign_spend_takes_the_last_listing_and_the_first_entry(spark, studio
         {"data": [{"campaign_id": 2, "campaign_name": "Gemra_new"}, {"campaign_name": "Tilvo_no id"}]},
     ]
     days = [{"campaign_id": key, "date": DAY, "data": [{"expense": 150}, {"expense": 9}]} for key in (1, 2, 3, None)]
-    listed = video.advertised_campaigns(delivered(spark, video.CAMPAIGN_LIST_FEED, *listings), aliases_of(spark), studio)
+    entries = delivered(spark, video.CAMPAIGN_LIST_FEED, *listings)
+    listed = video.advertised_campaigns(entries, aliases_of(spark), studio)
     rows = video.campaign_spend_rows(delivered(spark, video.CAMPAIGN_SPEND_FEED, {"data": days}), listed, studio)
     assert values(rows, "campaign_id", "campaign", "spend") == [("1", "new", 1.5)]
 
@@ -189,7 +190,8 @@ def test_insights_count_the_first_install_action_and_survive_unknown_ids(spark,
         spark, schemas.AD_INSIGHTS, [{"insight_id": slot, **usual, **row} for slot, row in enumerate(variants)]
     )
     adsets = frame(spark, schemas.ADSETS, [{"adset_id": "s"}])
-    rows = social.spend_rows(social.insight_rows(insights, studio), adsets, frame(spark, schemas.AD_CREATIVES, []), studio)
+    typed = social.insight_rows(insights, studio)
+    rows = social.spend_rows(typed, adsets, frame(spark, schemas.AD_CREATIVES, []), studio)
     assert values(rows, "insight_id", "installs", "country", "gender", "title") == [
         (0, 2, "GB", "All", None),
         (1, None, "GB", "All", None),

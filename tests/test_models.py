@@ -275,7 +275,9 @@ def test_every_network_and_market_keeps_its_row(spark, studio):
     networks = {1: [*map(str, range(25)), None], 2: ["a"], 3: ["a"], 4: ["a"]}
     days = [{"market_id": market, "date": days_ago(age + 1)} for market in lengths for age in range(lengths[market])]
     organic = [{**day, "installs": 5 if day["market_id"] == 4 else int(chance.poisson(50))} for day in days]
-    spend = [{**day, "network": name, "spend": chance.integers(9)} for day in days for name in networks[day["market_id"]]]
+    spend = [
+        {**day, "network": name, "spend": chance.integers(9)} for day in days for name in networks[day["market_id"]]
+    ]
     spend.append({**days[0], "network": "refund", "spend": -5})
     tables = frame(spark, schemas.MARKET_INSTALLS, organic), frame(spark, schemas.MARKET_SPEND, spend)
     rows = market_uplift(*tables, ["market_id"], TODAY, studio).toPandas()
@@ -288,7 +290,8 @@ def test_every_network_and_market_keeps_its_row(spark, studio):
 
 def test_local_markets_are_explained_better_with_their_spend(spark, duck, sample_dir):
     rows = predictions.market_organic_uplift(spark, sample_dir).toPandas()
-    assert set(rows.market_id) == set(duck.sql("SELECT market_id FROM market_spend WHERE date < '2017-03-01'").df().market_id)
+    paying = duck.sql("SELECT market_id FROM market_spend WHERE date < '2017-03-01'").df()
+    assert set(rows.market_id) == set(paying.market_id)
     established = rows.query("days > 180").dropna(subset="holdout_r2").drop_duplicates("market_id")
     assert (established.holdout_r2 > established.baseline_r2).mean() > 0.7
 

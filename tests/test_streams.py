@@ -138,7 +138,8 @@ def test_one_busy_installation_is_paired_in_several_tasks(run, landing_dir):
     per_task = []
 
     def count_per_task(batch, _):
-        per_task.extend(row[1] for row in batch.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+        tasks = batch.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        per_task.extend(row["count"] for row in tasks.collect())
 
     replace(attribution.live_conversions(run), apply_batch=count_per_task).catch_up()
     assert sum(per_task) == 3 * 60 and len(per_task) > 1
