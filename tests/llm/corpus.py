@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -43,6 +44,11 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     return " ".join("".join(syllables[int(d)] for d in str(chance.randrange(vocabulary))) for _ in range(words))
 
 
+def passes_luhn(value: str) -> bool:
+    number = [int(digit) for digit in re.findall(r"\d", value)][::-1]
+    return (sum(number[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in number[1::2])) % 10 == 0
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
     """An id column and text columns, spread over a few partitions."""
     names = names or ("doc_id", "text")

@@ -9,18 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortflow.llm.pseudonyms import Feistel, pseudonymise, reveal, rewrite_text
-from tests.llm.corpus import table, with_clashes, with_odd_rows
+from tests.llm.corpus import passes_luhn, table, with_clashes, with_odd_rows
 from tests.support import assert_same_rows, fetch
 
 KEY = b"made up for these tests"
 CIPHER = Feistel(KEY)
 
 
-def passes_luhn(value):
-    number = [int(digit) for digit in re.findall(r"\d", value)][::-1]
-    return (sum(number[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in number[1::2])) % 10 == 0
-
-
 def passes_mod_97(value):
     return int("".join(str(int(char, 36)) for char in (value[4:] + value[:4]).replace(" ", ""))) % 97 == 1
 

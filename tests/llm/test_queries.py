@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortflow.llm import queries
-from tests.llm.corpus import ODD_TEXTS, piece_model_path, prose, tokenizer_path
+from tests.llm.corpus import ODD_TEXTS, passes_luhn, piece_model_path, prose, tokenizer_path
 from tests.support import assert_same_rows, fetch, values
 
 
@@ -74,7 +74,9 @@ def test_the_samples_tokens_equal_the_libraries(spark, sample_dir, texts):
 def test_the_samples_personal_data_goes_and_other_texts_stay(spark, sample_dir, texts):
     personal = re.compile(r"[\w.]+@[\w.]+|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}")
     for key, text in values(queries.pseudonymised_documents(spark, sample_dir), "doc_id", "text"):
-        assert not set(personal.findall(texts[key])) & set(personal.findall(text or ""))
+        found = set(personal.findall(texts[key]))
+        look_alikes = {value for value in found if value.isdigit() and (value[0] == "0" or not passes_luhn(value))}
+        assert found & set(personal.findall(text or "")) == look_alikes
         assert personal.sub("", texts[key]) == personal.sub("", text or "")
 
 
