@@ -6,8 +6,9 @@ for many words at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ _TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS = 2, 3, 31
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 19
+_WIDE_LEVEL = 16
 
 
 class Lattice(NamedTuple):
@@ -50,9 +52,38 @@ class Lattice(NamedTuple):
         order = np.sort(target.astype(np.int64) << 32 | np.arange(len(target))) & 0xFFFFFFFF
         return cls(source[order], target[order], piece[order], levels)
 
-    def steps(self) -> list[slice]:
-        """The edges of each level in turn. All of them start at levels that are already settled."""
-        return [slice(*bounds) for bounds in pairwise(np.searchsorted(self.target, self.levels[1:]).tolist())]
+    def wide_levels(self) -> list[slice]:
+        """The edges of each level that enough words reach to be worth an array operation."""
+        return [slice(*bounds) for bounds in pairwise(self._wide_bounds())]
+
+    def tail(self) -> Iterator[tuple[int, int, int, int]]:
+        """The number, source, target and piece of each later edge. These belong to the few longest words."""
+        first = self._wide_bounds()[-1]
+        return zip(count(first), *(memoryview(column[first:]) for column in (self.source, self.target, self.piece)))
+
+    def _wide_bounds(self) -> list[int]:
+        wide = np.flatnonzero(np.diff(self.levels) >= _WIDE_LEVEL).max(initial=0)
+        return np.searchsorted(self.target, self.levels[1 : wide + 2]).tolist()
+
+
+class Chains(NamedTuple):
+    """The characters of separate words as steps from a position ``before`` to one ``after``, numbered by level."""
+
+    depth: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    by_position: np.ndarray
+    level_ends: np.ndarray
+
+    @classmethod
+    def of(cls, lengths: np.ndarray, starts: np.ndarray, first_position: int) -> Chains:
+        depth = texts.ranges(np.zeros_like(lengths), lengths)
+        by_position = np.sort(depth << 32 | np.arange(len(depth))) & 0xFFFFFFFF
+        after = np.empty(len(depth), np.int32)
+        after[by_position] = first_position + np.arange(len(depth))
+        before = np.roll(after, 1)
+        before[depth == 0] = starts
+        return cls(depth, before, after, by_position, first_position + np.cumsum(np.bincount(depth)))
 
 
 class PieceModel:
@@ -99,8 +130,10 @@ class PieceModel:
         source, target, piece, levels = lattice
         forward, gain = np.full(levels[-1], -np.inf), self.scores[piece]
         forward[ROOT] = 0
-        for step in lattice.steps():
+        for step in lattice.wide_levels():
             np.maximum.at(forward, target[step], forward[source[step]] + gain[step])
+        for edge, start, end, _ in lattice.tail():
+            forward[end] = max(forward.item(end), forward.item(start) + gain.item(edge))
         best = np.flatnonzero(forward[source] + gain == forward[target])
         last = np.zeros(levels[-1], np.int64)
         np.maximum.at(last, target[best], best)
@@ -115,11 +148,14 @@ class PieceModel:
         """
         source, target, piece, levels = lattice
         last, last_piece = np.zeros(levels[-1], np.int64), np.full(levels[-1], self.unknown)
-        for step in lattice.steps():
+        for step in lattice.wide_levels():
             codes, pairs = pd.factorize(last_piece[source[step]] * len(self.names) + piece[step])
             passed = np.fromiter(map(self._stay_apart, pairs.tolist()), bool)[codes].nonzero()[0] + step.start
             reached = target[passed]
             last[reached], last_piece[reached] = passed, piece[passed]
+        for edge, start, end, following in lattice.tail():
+            if self._stay_apart(last_piece.item(start) * len(self.names) + following):
+                last[end], last_piece[end] = edge, following
         return last
 
     def unknown_widths(self, characters: np.ndarray, after_unknown: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm import texts
-from cohortflow.llm.piece_model import ROOT, SPACE, Lattice, PieceModel, code_points, load_model, share_model
+from cohortflow.llm.piece_model import ROOT, SPACE, Chains, Lattice, PieceModel, code_points, load_model, share_model
 
 _SLICE_BYTES = 16 << 20
 _INDEX_BYTES = 512 << 10
@@ -99,11 +99,7 @@ class Codec:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         symbols, offsets = code_points(words)
-        depth = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
-        by_depth = np.sort(depth << 32 | np.arange(len(depth))) & 0xFFFFFFFF
-        after = np.empty(len(symbols), np.int32)
-        after[by_depth] = np.arange(1, len(symbols) + 1)
-        before = np.where(depth > 0, np.roll(after, 1), ROOT)
+        depth, before, after, by_position, level_ends = Chains.of(np.diff(offsets), np.full(len(words), ROOT), ROOT + 1)
 
         starts, found = self._occurrences(symbols)
         ends = starts + self._lengths[found] - 1
@@ -114,13 +110,13 @@ class Codec:
             (before[unknown], after[unknown], np.full(unknown.sum(), self._model.unknown)),
             (before[starts[in_word]], after[ends[in_word]], self._model.usable[found[in_word]]),
         ]
-        lattice = Lattice.of(edges, texts.offsets_of(np.append(1, np.bincount(depth))))
+        lattice = Lattice.of(edges, np.append([ROOT, ROOT + 1], level_ends))
 
         last, ending_at = self._model.relax(lattice), np.full(len(symbols), -1, np.int32)
         open_ends = after[offsets[1:] - 1]
         while len(open_ends):
             edge = last[open_ends]
-            ending_at[by_depth[open_ends - 1]] = lattice.piece[edge]
+            ending_at[by_position[open_ends - 1]] = lattice.piece[edge]
             open_ends = lattice.source[edge]
             open_ends = open_ends[open_ends != ROOT]
         return self._with_fallback(ending_at, symbols, offsets)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm import texts
-from cohortflow.llm.piece_model import ROOT, Lattice, PieceModel, code_points, load_model, share_model
+from cohortflow.llm.piece_model import ROOT, Chains, Lattice, PieceModel, code_points, load_model, share_model
 from cohortflow.schemas import COUNT, DOUBLE, record
 
 _SLICE_BYTES = 12 << 20
@@ -66,15 +66,22 @@ class Trie:
         symbols, offsets = code_points(words)
         self.terminals = np.full(len(words), ROOT)
         links, levels = [np.array([-1])], [ROOT, ROOT + 1]
-        unfinished, cursor = np.arange(len(words)), offsets[:-1]
-        while len(unfinished):
+        unfinished, cursor, sharing = np.arange(len(words)), offsets[:-1], len(words) > 1
+        while sharing and len(unfinished):
             children, new_links = pd.factorize(self.terminals[unfinished] << _SYMBOL_BITS | symbols[cursor])
             self.terminals[unfinished] = levels[-1] + children
             links.append(new_links)
             levels.append(levels[-1] + len(new_links))
             goes_on = cursor + 1 < offsets[unfinished + 1]
-            unfinished, cursor = unfinished[goes_on], cursor[goes_on] + 1
-        self.levels = np.array(levels)
+            unfinished, cursor, sharing = unfinished[goes_on], cursor[goes_on] + 1, len(new_links) < len(children)
+
+        # Once every word has a branch to itself, what remains of them is added in one go.
+        lengths = offsets[unfinished + 1] - cursor
+        rest = Chains.of(lengths, self.terminals[unfinished], levels[-1])
+        rest_links = rest.before.astype(np.int64) << _SYMBOL_BITS | symbols[texts.ranges(cursor, lengths)]
+        links.append(rest_links[rest.by_position])
+        self.terminals[unfinished] = rest.after[np.cumsum(lengths) - 1]
+        self.levels = np.append(levels, rest.level_ends)
         self._links = pd.Index(np.concatenate(links))
         self.parent, self.symbol = np.divmod(self._links.to_numpy(), 1 << _SYMBOL_BITS)
 

@@ -58,7 +58,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(kind, texts):
 
 def test_a_table_is_encoded_counted_and_decoded(spark):
     library = codec_and_library("bpe")[1]
-    rows = with_odd_rows([prose(1, 80), prose(2, 100_000), "x" * 20_000, "a literal ▁ is read as a space"])
+    rows = with_odd_rows([prose(1, 80), prose(2, 100_000), "x" * 200_000, "a literal ▁ is read as a space"])
     documents = with_clashes(table(spark, rows), "ids", "n_tokens", "key")
     expected = [(key, library.encode(text or ""), "▁" not in (text or "")) for key, text in rows]
 
