@@ -16,8 +16,8 @@ _DOCUMENT = ["segment", "row"]
 def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``item_id`` and ``phrase`` of each run of ``window`` words. A shorter item is one phrase, a wordless one none."""
     items = benchmark.select("item_id", terms_of(text_or_empty()).alias("terms")).where("size(terms) > 0")
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
-    phrases = F.transform(firsts, lambda first: F.array_join(F.slice("terms", first, window), " "))
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("terms") - window, F.lit(0)))
+    phrases = F.transform(firsts, lambda at: F.concat_ws(" ", *(F.get("terms", at + k) for k in range(window))))
     return items.select("item_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
 
 
