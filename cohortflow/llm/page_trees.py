@@ -131,7 +131,9 @@ def parse(html: str) -> Page:
 def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     """An element's label and whether it is furniture; None for an inline element, which adds only its text."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # The id of a heading or paragraph is an anchor for links, which follows its text rather than its purpose.
+    keys = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in keys).split()
     words = {word for name in names if not _DESCRIBES_PAGE.match(name) for word in _NAME_WORD.findall(name)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag not in _BLOCKS and not hidden or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
@@ -176,19 +178,26 @@ def _inherit(elements: list[_Element], found: list[tuple[_Element, str, int]]) -
 
 
 class Tree:
-    """A layout by slot number. The slots below slot ``i`` are those before ``ends[i]``."""
+    """A layout by slot number. Slot 0 is the page's body."""
 
     def __init__(self, layout: str) -> None:
-        self.labels, self.parents, self.children, self.ends = [], [], [], []
+        self.labels, self.parents, self.children, self._ends = [], [], [], []
         self._add(json.loads(layout), 0)
         self.tags = [label.partition(".")[0] for label in self.labels]
 
+    def subtree(self, slot: int) -> range:
+        return range(slot, self._ends[slot])
+
+    def lineage(self, slot: int) -> list[int]:
+        """The slot and those above it, up to the body."""
+        return [slot, *self.lineage(self.parents[slot])] if slot else [slot]
+
     def _add(self, node: list, parent: int) -> int:
         slot = len(self.labels)
-        for column, value in (self.labels, node[0]), (self.parents, parent), (self.children, []), (self.ends, 0):
+        for column, value in (self.labels, node[0]), (self.parents, parent), (self.children, []), (self._ends, 0):
             column.append(value)
         self.children[slot] = [self._add(child, slot) for child in node[1:]]
-        self.ends[slot] = len(self.labels)
+        self._ends[slot] = len(self.labels)
         return slot
 
 
@@ -204,6 +213,8 @@ def align(layout: str, template: str) -> list[int]:
     That is the largest matching of equal labels which keeps parents above children and siblings in order.
     """
     one, other = tree_of(layout), tree_of(template)
+    if layout == template:
+        return list(one.subtree(0))
 
     @cache
     def table(mine: int, theirs: int) -> list[list[int]]:

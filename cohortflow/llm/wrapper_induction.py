@@ -26,6 +26,9 @@ _SLICE_BYTES = 8 << 20
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MENU_LINK_SHARE = 0.7
 _DECLARED_CONTENT_WEIGHT = 5
+_MIN_FIT = 0.7
+_ARTICLE_MARKUP = PROSE | {"section", "table", "thead", "tbody", "tfoot", "tr", "td", "th"}
+_WRAPPER = ("template", "content_slot", "constants", "rotating")
 _TEXT = pa.struct({"slot": pa.int32(), "hash": pa.int64(), "characters": pa.int64(), "opens_slot": pa.bool_()})
 _OUTLINES = pa.schema({"host": pa.string(), "layout": pa.string(), "texts": pa.list_(_TEXT)})
 
@@ -35,6 +38,7 @@ class Evidence:
     """A text is template if at least ``min_pages`` pages, and ``min_share`` of those that fill its slot, have it there.
 
     A slot that varies and yet has more than ``max_fixed_lines`` such texts holds versions of one article.
+    A box whose texts recur on ``min_pages`` pages on average shows a rotating stock, and is template too.
     """
 
     min_pages: int = 3
@@ -43,7 +47,7 @@ class Evidence:
 
 
 def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """One row per ``host``: its ``template`` layout, its ``content_slot`` and its ``constants`` (slot and text hash).
+    """Per ``host``, its ``template`` layout, ``content_slot``, ``constants`` (slot and hash) and ``rotating`` slots.
 
     Every page counts, but copies of a page count once. Pages without a host teach nothing.
     """
@@ -72,24 +76,26 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
             F.max("characters").alias("characters"),
             F.count_if("opens_slot").alias("opens"),
         )
+        rotates = F.col("filled") >= evidence.min_pages * F.col("variants")
         hosts = _slot_roles(scratch.table(texts), evidence).groupBy("host").agg(
             F.map_from_entries(F.collect_list(F.struct("slot", "characters"))).alias("amounts"),
             F.sort_array(F.flatten(F.collect_list("constants"))).alias("constants"),
+            F.sort_array(F.collect_list(F.when(rotates, F.col("slot")))).alias("rotating"),
         )
         wrappers = hosts.join(templates, "host").withColumn("content_slot", content_slot("template", "amounts"))
-        return materialize(wrappers.select("host", "template", "content_slot", "constants"), "wrappers")
+        return materialize(wrappers.select("host", *_WRAPPER), "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, its ``n_chars`` and whether the page was ``wrapped``, for every row.
 
     The text is the blocks in the wrapper's content slot, without template texts and lists of links,
-    joined by single spaces. A page whose host is null or has no wrapper, or in which the content slot
-    finds no partner, is judged by its own text alone. Null or empty ``html`` gives an empty text, and
+    joined by single spaces. A page whose host is null or has no wrapper, or whose layout does not fit
+    the wrapper's, is judged by its own text alone. Null or empty ``html`` gives an empty text, and
     long pages are read whole. Null ids and repeated rows pass through, other columns are ignored, and an
     empty table gives no rows.
     """
-    known = broadcast_if_small(wrappers, F.octet_length("template") + 32 * F.size("constants") + 128)
+    known = broadcast_if_small(wrappers, 2 * F.octet_length("template") + 32 * F.size("constants") + 128)
     rows = _with_host(pages).join(known, "host", "left")
     extracted = map_batches(rows, _extract, "page_id bigint, url string, text string, wrapped boolean")
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "wrapped")
@@ -131,19 +137,17 @@ def _slot_roles(texts: DataFrame, evidence: Evidence) -> DataFrame:
 
 def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
     """The container with the most text in its own paragraphs, widened to the article that it is a part of."""
-
-    def lineage(slot: int) -> list[int]:
-        return [slot, *lineage(tree.parents[slot])] if slot else [0]
-
+    headlines = [slot for slot in characters if tree.tags[slot] == "h1"]
+    headed = {tree.parents[slot] for slot in headlines if len(tree.children[tree.parents[slot]]) > 1}
     own, prose = Counter(), Counter()
     for slot, amount in characters.items():
-        path = lineage(slot)
-        declared = any(tree.tags[above] in ("article", "main") for above in path)
+        path = tree.lineage(slot)
         container = next(above for above in path if tree.tags[above] not in PROSE)
+        declared = container in headed or any(tree.tags[above] in ("article", "main") for above in path)
         own[container] += amount * (_DECLARED_CONTENT_WEIGHT if declared else 1)
         prose.update(dict.fromkeys(path, 0 if tree.tags[slot] in HEADINGS else amount))
 
-    path = lineage(max(sorted(own), key=own.get, default=0))
+    path = tree.lineage(max(sorted(own), key=own.get, default=0))
     if articles := [slot for slot in path if tree.tags[slot] == "article"]:
         return articles[0]
     chosen = path[0]
@@ -152,35 +156,49 @@ def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
         is_section = tree.labels[slot] not in ("div", "td", "tr") and parent or not tree.children[slot]
         if any(other != slot and not (is_section and tree.labels[other] == tree.labels[slot]) for other in rivals):
             break
-        headlines = [other for other in characters if tree.tags[other] == "h1" and parent < other < tree.ends[parent]]
-        gains_headline = headlines and not any(chosen < other < tree.ends[chosen] for other in headlines)
-        if len(rivals) > 1 or parent and (gains_headline or own[parent]):
+        offered, held = (any(other in tree.subtree(top) for other in headlines) for top in (parent, chosen))
+        if len(rivals) > 1 or parent and (own[parent] or offered and not held):
             chosen = parent
     return chosen
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES, "html"):
-        inputs = (batch[name].to_pylist() for name in ("html", "template", "content_slot", "constants"))
-        texts, wrapped = zip(*map(_main_text, *inputs))
+        texts, wrapped = zip(*map(_main_text, batch["html"].to_pylist(), batch.select(_WRAPPER).to_pylist()))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "wrapped": wrapped})
 
 
-def _main_text(html: str, template: str | None, content_slot: int | None, constants: list | None) -> tuple[str, bool]:
+def _fitting_slot(tree: Tree, partners: list[int], wrapper: dict) -> int | None:
+    """The page's partner of the content slot, if most of the frames around the two are partners as well."""
+    if wrapper["content_slot"] not in partners:
+        return None
+    template, root = tree_of(wrapper["template"]), partners.index(wrapper["content_slot"])
+    frame = partners[: root + 1] + partners[tree.subtree(root).stop :]
+    template_frame = len(template.labels) - len(template.subtree(wrapper["content_slot"])) + 1
+    matched = len(frame) - frame.count(-1)
+    return root if 2 * matched >= _MIN_FIT * (len(frame) + template_frame) else None
+
+
+def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     layout, blocks = parse(html)
     tree, plain, linked = tree_of(layout), Counter(), Counter()
     for block in blocks:
         plain[block.slot] += len(block.text) - block.linked
         linked[block.slot] += block.linked
-    partners = align(layout, template) if template else [-1] * len(tree.labels)
-    wrapped = content_slot in partners
-    root = partners.index(content_slot) if wrapped else _content_slot(tree, plain)
+    partners = align(layout, wrapper["template"]) if wrapper["template"] else [-1] * len(tree.labels)
+    fitting = _fitting_slot(tree, partners, wrapper)
+    inside = tree.subtree(_content_slot(tree, plain) if fitting is None else fitting)
+    fixed = {(constant["slot"], constant["hash"]) for constant in wrapper["constants"] or ()}
 
     def is_menu(slot: int) -> bool:
         return tree.tags[slot] not in HEADINGS and linked[slot] > _MENU_LINK_SHARE * (plain[slot] + linked[slot])
 
-    content = [block for block in blocks if root <= block.slot < tree.ends[root] and not is_menu(block.slot)]
-    fixed = {(constant["slot"], constant["hash"]) for constant in constants or ()}
+    def is_rotating_box(slot: int) -> bool:
+        markup = {tree.labels[above] for above in tree.lineage(slot) if above in inside[1:]}
+        return partners[slot] in (wrapper["rotating"] or ()) and not markup <= _ARTICLE_MARKUP
+
+    content = [block for block in blocks if block.slot in inside and not is_menu(block.slot)]
+    boxes = set(filter(is_rotating_box, plain))
+    varying = [b for b in content if b.slot not in boxes and (partners[b.slot], _hash(b)) not in fixed]
     # If nothing in the content varies, the host shows one article in changing frames.
-    varying = [block for block in content if (partners[block.slot], _hash(block)) not in fixed] or content
-    return " ".join(block.text for block in varying), wrapped
+    return " ".join(block.text for block in varying or content), fitting is not None

@@ -18,8 +18,8 @@ SITES = {
         </article><section id="comments"><article><p>{long}</p></article></section></main><footer>{other}</footer>""",
     "portal": """<form><div class="page has-sidebar"><div class="sidebar"><p>{long}</p></div>
         <div class="post"><div class="head"><h1>{title}</h1></div><div class="text">{body}</div></div></div></form>""",
-    "plain": """<div>{menu}</div>{banner}<div><h2>{title}</h2>{body}<p>Tell your friends about us.</p></div>
-        <div><p>{legal}</p></div>""",
+    "plain": """<div>{menu}</div>{banner}<div><h2>{title}</h2>{body}<p>Tell your friends about us.</p>
+        <div><p>{offer}</p></div></div><div><p>{legal}</p></div>""",
     "grid": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<ul><li>{menu}</ul><td>{other}<tr><td>{legal}</table>""",
     "coded": """<div class="x1">{other}</div><div class="q"><h1>{title}</h1>{sections}</div>
         <div class="z"><div class="r"><p>{other}</p></div><div class="r"><p>{other} too</p></div></div>""",
@@ -36,6 +36,7 @@ def page(site, number):
         banner=f"<div>{prose(number + 50, 5)}</div>" * (number % 3 == 0),
         other=prose(number + 60, 9),
         long=prose(number + 70, 200),
+        offer=prose(number % 2 + 80, 8),
         legal=prose(0, 150),
     )
     return f"https://{site}.example.org/{number}", f"<title>{site}</title>{html}", " ".join([title, *paragraphs])
@@ -104,6 +105,8 @@ def test_odd_pages_and_hosts_keep_their_text(spark):
         (9, "http://deep.example", "<div>" * 20_000 + "bottom", "bottom"),
         (10, "http://long.example", "<main>" + "".join(f"<section><p>{p}</section>" for p in long), " ".join(long)),
     ]
+    cases += [(key, *page("plain", key)) for key in range(30, 38)]
+    cases.append((38, page("plain", 38)[0], f"<div><h2>Note</h2><p>Short.</div><section>{long[0]}", long[0]))
     # Versions of one article, whose shared paragraphs are not a template.
     for key in range(20, 24):
         lines = [*long[:5], f"Update {key}."]
