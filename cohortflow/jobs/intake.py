@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.feeds.payloads import Feed, with_status
@@ -72,20 +72,23 @@ def take_in(run: Run, feed: Feed, payloads: DataFrame, load: Callable[[DataFrame
         )
 
 
-def for_new_files(run: Run, source: str, consumer: str, apply: Callable[[DataFrame], object]) -> None:
-    """Call ``apply`` with the rows of all files of ``source`` that this consumer has not finished, if there are any.
+def for_new_files(
+    run: Run, source: str, consumer: str, apply: Callable[[DataFrame], object], wanted: Column | str = "true"
+) -> None:
+    """Call ``apply`` with the wanted rows of the files of ``source`` that this consumer has not finished, if any.
 
     After a stop the same files come again, so ``apply`` must be safe to repeat.
     """
-    rows, progress = run.landing.stream(source, all_at_once=True), f"{run.warehouse.path}/{consumer}/checkpoint"
-    start_stream(rows, lambda batch, _: apply(batch), progress).awaitTermination()
+    rows = run.landing.stream(source, all_at_once=True).where(wanted)
+    start_stream(rows, lambda batch, _: apply(batch), f"{run.warehouse.path}/{consumer}/checkpoint").awaitTermination()
 
 
 def stage_pages(run: Run, feed: Feed, store: Callable[[DataFrame], object]) -> None:
     """Parse the feed's newly landed payloads and hand their pages to ``store``."""
-    for_new_files(run, "vendor_payloads", f"staged/{feed.name}", lambda new: take_in(run, feed, new, store, feed.name))
+    parse, of_feed = partial(take_in, run, feed, load=store, name=feed.name), F.col("feed") == feed.name
+    for_new_files(run, "vendor_payloads", f"staged/{feed.name}", parse, of_feed)
     if run.landing.has_raw_responses:
-        files = run.landing.unreadable_responses().where(F.coalesce(F.col("feed") == feed.name, F.lit(True)))
+        files = run.landing.unreadable_responses().where(of_feed | F.isnull("feed"))
         _record_suspects(run, feed.name, files.withColumn("rows", F.lit(None).cast("array<string>")))
 
 
