@@ -138,7 +138,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag not in _BLOCKS and not hidden or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
         return None
-    label = ".".join([tag, *(re.sub(r"\d+", "", name) for name in names[:1])])
+    label = ".".join([tag, *(re.sub(r"[-_]\d{3,}", "", name) for name in names[:1])])
     return label, hidden or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
 
 

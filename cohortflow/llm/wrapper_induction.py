@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from cohortflow.session import Scratch, materialize
 _SLICE_BYTES = 8 << 20
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MENU_LINK_SHARE = 0.7
-_DECLARED_CONTENT_WEIGHT = 5
+_CUE_WEIGHT = 5
 _MIN_FIT = 0.7
 _ARTICLE_MARKUP = PROSE | {"section", "table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _WRAPPER = ("template", "content_slot", "constants", "rotating")
@@ -135,29 +136,44 @@ def _slot_roles(texts: DataFrame, evidence: Evidence) -> DataFrame:
     return slots.join(fixed.where(is_template).drop("variants"), ["host", "slot"], "left")
 
 
-def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
-    """The container with the most text in its own paragraphs, widened to the article that it is a part of."""
-    headlines = [slot for slot in characters if tree.tags[slot] == "h1"]
-    headed = {tree.parents[slot] for slot in headlines if len(tree.children[tree.parents[slot]]) > 1}
-    own, prose = Counter(), Counter()
+def _container_scores(tree: Tree, characters: Mapping[int, int]) -> Counter:
+    """The text in each container's own paragraphs. It counts for more beside a headline or in a declared article."""
+    headed = {tree.parents[slot] for slot, amount in characters.items() if amount and tree.tags[slot] == "h1"}
+    scores = Counter()
     for slot, amount in characters.items():
         path = tree.lineage(slot)
         container = next(above for above in path if tree.tags[above] not in PROSE)
-        declared = container in headed or any(tree.tags[above] in ("article", "main") for above in path)
-        own[container] += amount * (_DECLARED_CONTENT_WEIGHT if declared else 1)
-        prose.update(dict.fromkeys(path, 0 if tree.tags[slot] in HEADINGS else amount))
-
-    path = tree.lineage(max(sorted(own), key=own.get, default=0))
-    if articles := [slot for slot in path if tree.tags[slot] == "article"]:
-        return articles[0]
-    chosen = path[0]
-    for slot, parent in zip(path, path[1:]):
-        rivals = [other for other in tree.children[parent] if prose[other] and tree.tags[other] not in PROSE]
-        is_section = tree.labels[slot] not in ("div", "td", "tr") and parent or not tree.children[slot]
-        if any(other != slot and not (is_section and tree.labels[other] == tree.labels[slot]) for other in rivals):
+        beside_headline = container in headed or tree.parents[container] in headed - {0}
+        cues = beside_headline + any(tree.tags[above] in ("article", "main") for above in path)
+        scores[container] += amount * (1 if tree.tags[slot] in HEADINGS else _CUE_WEIGHT**cues)
+    return scores
+
+
+def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
+    """The container with the best score, widened to the article that it is a part of."""
+    scores = _container_scores(tree, characters)
+    best = max(sorted(scores), key=scores.get, default=0)
+    articles = [slot for slot in tree.lineage(best) if tree.tags[slot] == "article"]
+    return articles[0] if articles else _widened(tree, characters, best)
+
+
+def _widened(tree: Tree, characters: Mapping[int, int], chosen: int) -> int:
+    """Climb for as long as that adds only a headline, loose paragraphs or further sections of the same kind."""
+    has_prose, has_headline = set(), set()
+    for slot in filter(characters.get, characters):
+        if tree.tags[slot] == "h1":
+            has_headline.update(tree.lineage(slot))
+        elif tree.tags[slot] not in HEADINGS:
+            has_prose.update(tree.lineage(slot))
+
+    for slot, parent in pairwise(tree.lineage(chosen)[:-1]):
+        is_whole = chosen in has_headline and tree.tags[slot] != "section"
+        is_anonymous_box = tree.labels[slot] in ("td", "tr") or tree.labels[slot] == "div" and tree.children[slot]
+        others = [other for other in tree.children[parent] if other != slot and other in has_prose]
+        boxes = {tree.labels[other] for other in others if tree.tags[other] not in PROSE}
+        if is_whole or boxes and (is_anonymous_box or boxes != {tree.labels[slot]}):
             break
-        offered, held = (any(other in tree.subtree(top) for other in headlines) for top in (parent, chosen))
-        if len(rivals) > 1 or parent and (own[parent] or offered and not held):
+        if others or parent in has_headline:
             chosen = parent
     return chosen
 
@@ -170,7 +186,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fitting_slot(tree: Tree, partners: list[int], wrapper: dict) -> int | None:
     """The page's partner of the content slot, if most of the frames around the two are partners as well."""
-    if wrapper["content_slot"] not in partners:
+    if not wrapper["content_slot"] or wrapper["content_slot"] not in partners:
         return None
     template, root = tree_of(wrapper["template"]), partners.index(wrapper["content_slot"])
     frame = partners[: root + 1] + partners[tree.subtree(root).stop :]
@@ -179,16 +195,28 @@ def _fitting_slot(tree: Tree, partners: list[int], wrapper: dict) -> int | None:
     return root if 2 * matched >= _MIN_FIT * (len(frame) + template_frame) else None
 
 
+def _fullest_twin(tree: Tree, characters: Mapping[int, int], slot: int) -> int | None:
+    """Matching cannot tell siblings of one label apart, so their text decides. None if they have none."""
+    scores = _container_scores(tree, characters)
+    twins = [other for other in tree.children[tree.parents[slot]] if tree.labels[other] == tree.labels[slot]]
+    score, _, fullest = max((max(scores[inner] for inner in tree.subtree(twin)), twin == slot, twin) for twin in twins)
+    return fullest if score or tree.tags[slot] == "article" else None
+
+
 def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     layout, blocks = parse(html)
-    tree, plain, linked = tree_of(layout), Counter(), Counter()
-    for block in blocks:
+    tree = tree_of(layout)
+    partners = align(layout, wrapper["template"]) if wrapper["template"] else [-1] * len(tree.labels)
+    fixed = {(constant["slot"], constant["hash"]) for constant in wrapper["constants"] or ()}
+    varying = [block for block in blocks if (partners[block.slot], _hash(block)) not in fixed]
+    plain, linked = Counter(), Counter()
+    for block in varying or blocks:
         plain[block.slot] += len(block.text) - block.linked
         linked[block.slot] += block.linked
-    partners = align(layout, wrapper["template"]) if wrapper["template"] else [-1] * len(tree.labels)
+
     fitting = _fitting_slot(tree, partners, wrapper)
-    inside = tree.subtree(_content_slot(tree, plain) if fitting is None else fitting)
-    fixed = {(constant["slot"], constant["hash"]) for constant in wrapper["constants"] or ()}
+    wrapped = fitting and _fullest_twin(tree, plain, fitting)
+    inside = tree.subtree(wrapped or _content_slot(tree, plain))
 
     def is_menu(slot: int) -> bool:
         return tree.tags[slot] not in HEADINGS and linked[slot] > _MENU_LINK_SHARE * (plain[slot] + linked[slot])
@@ -197,8 +225,8 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
         markup = {tree.labels[above] for above in tree.lineage(slot) if above in inside[1:]}
         return partners[slot] in (wrapper["rotating"] or ()) and not markup <= _ARTICLE_MARKUP
 
-    content = [block for block in blocks if block.slot in inside and not is_menu(block.slot)]
-    boxes = set(filter(is_rotating_box, plain))
-    varying = [b for b in content if b.slot not in boxes and (partners[b.slot], _hash(b)) not in fixed]
+    content = {slot for slot in plain if slot in inside and not is_menu(slot) and not is_rotating_box(slot)}
+    kept = [block for block in varying if block.slot in content]
     # If nothing in the content varies, the host shows one article in changing frames.
-    return " ".join(block.text for block in varying or content), fitting is not None
+    kept = kept or [block for block in blocks if block.slot in inside and not is_menu(block.slot)]
+    return " ".join(block.text for block in kept), bool(wrapped)

@@ -11,7 +11,7 @@ from cohortflow.llm.wrapper_induction import extract_main_text, induce_wrappers
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_same_rows, fetch, values
 
-# Frames around a headline and paragraphs. The last three say nothing about their parts in their markup.
+# Frames around a headline and paragraphs. The last four say nothing about their parts in their markup.
 SITES = {
     "news": """<header><h1>Daily Example</h1><nav>{menu}</nav></header><div class="cookie-bar">{other}</div>
         <main><article><header><h1>{title}</h1><p>By someone</p></header>{body}<div class="ad-slot">{other}</div>
@@ -21,6 +21,8 @@ SITES = {
     "plain": """<div>{menu}</div>{banner}<div><h2>{title}</h2>{body}<p>Tell your friends about us.</p>
         <div><p>{offer}</p></div></div><div><p>{legal}</p></div>""",
     "grid": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<ul><li>{menu}</ul><td>{other}<tr><td>{legal}</table>""",
+    "columns": """<div class="row"><div class="col-8"><h1>{title}</h1>{body}</div>
+        <div class="col-4"><p>{other}</p></div></div><div class="row">{other}</div>""",
     "coded": """<div class="x1">{other}</div><div class="q"><h1>{title}</h1>{sections}</div>
         <div class="z"><div class="r"><p>{other}</p></div><div class="r"><p>{other} too</p></div></div>""",
 }
@@ -107,6 +109,10 @@ def test_odd_pages_and_hosts_keep_their_text(spark):
     ]
     cases += [(key, *page("plain", key)) for key in range(30, 38)]
     cases.append((38, page("plain", 38)[0], f"<div><h2>Note</h2><p>Short.</div><section>{long[0]}", long[0]))
+    # Boxes that look alike, of which the first is there only sometimes.
+    for key in range(40, 46):
+        boxes = [prose(key, 5)] * (key % 2) + [prose(key, 60), prose(-key, 5)][: 1 + key % 3]
+        cases.append((key, "http://boxes.example", "".join(f"<div><p>{box}</div>" for box in boxes), prose(key, 60)))
     # Versions of one article, whose shared paragraphs are not a template.
     for key in range(20, 24):
         lines = [*long[:5], f"Update {key}."]
