@@ -30,7 +30,11 @@ _REQUEST = ("payload_id", "feed", "fetched_at", "app", "platform", "channel")
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of vendor response. Fields are declared as text, since vendors quote numbers at will."""
+    """A kind of vendor response. Fields are declared as text, since vendors quote numbers at will.
+
+    The first of the ``date_fields`` is the day that a row restates. The pages of a feed that
+    ``tracks_retries`` carry a digest of their body.
+    """
 
     name: str
     row: StructType

@@ -39,11 +39,6 @@ def first_arrivals(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     return collapse_arrivals(arrivals, key, measures=())
 
 
-def with_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``known``."""
-    return match(rows, known.select(*key).distinct(), key, "left_semi")
-
-
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``."""
     return match(rows, known.select(*key).distinct(), key, "left_anti")
