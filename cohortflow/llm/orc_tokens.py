@@ -26,7 +26,8 @@ from cohortflow.operators.joins import broadcast_if_small
 from cohortflow.sources.files import Folder
 
 _SLICE_BYTES = 24 << 20
-_CALL_BYTES = 4 << 10
+_CALL_BYTES = 2 << 10
+_REMEMBERED_BYTES = 64 << 20
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _MANIFEST = "part int, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint, first_token bigint"
 
@@ -111,24 +112,41 @@ def _encode_part(batches: Iterable[pa.RecordBatch], definition: Broadcast, end_i
 
 
 class _Encoder:
-    """Gives the tokenizer each distinct word of a slice once, where that cannot change the ids."""
+    """Gives the tokenizer each distinct word once, where that cannot change the ids, and remembers recent words."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _tokens_end_at_spaces(json.loads(definition))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         data, offsets = texts.utf8(column)
         parts = texts.cut(data, offsets, _spaces_after_words(data) & self._by_word)
-        distinct = parts.distinct.to_numpy(zero_copy_only=False)
-        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(distinct), np.int64)
-        for run in texts.runs(pc.binary_length(parts.distinct).to_numpy(), _CALL_BYTES):
-            encoding = self._tokenizer.encode(distinct[run].tolist(), is_pretokenized=True, add_special_tokens=False)
+        return parts.concatenate(self._recall(parts.distinct))
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        asked_for = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        known, known_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._tokenize(new)])
+        ids = known_ids.take(places)
+        is_full = known.nbytes + known_ids.nbytes > _REMEMBERED_BYTES
+        self._words, self._ids = (words, ids) if is_full else (known, known_ids)
+        return ids
+
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        spelled = words.to_numpy(zero_copy_only=False)
+        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
+        for run in texts.runs(pc.binary_length(words).to_numpy(), _CALL_BYTES):
+            encoding = self._tokenizer.encode(spelled[run].tolist(), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             counts[run] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=run.stop - run.start)
-        return parts.concatenate(texts.lists(np.concatenate(ids), texts.offsets_of(counts)))
+        return texts.lists(np.concatenate(ids), texts.offsets_of(counts))
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +166,7 @@ def _tokens_end_at_spaces(definition: dict) -> bool:
 
 
 def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds after a character that is surely not white space: ``!`` to ``~`` or U+00C0 to U+07FF."""
+    """The spaces and line feeds after U+0021 to U+007E or U+00C0 to U+07FF, none of which is white space."""
     after_word = np.zeros(len(data), bool)
     after_word[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
     after_word[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)

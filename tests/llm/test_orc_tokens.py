@@ -1,5 +1,6 @@
 """Token ids in ORC against the tokenizer itself, and the files' own indexes."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +29,8 @@ def test_files_have_stripes_run_length_encoding_and_indexes_that_prune(spark, tm
     several_files.conf.set("spark.sql.shuffle.partitions", 3)
     several_files.conf.set("spark.sql.adaptive.enabled", False)
     documents = several_files.range(0, 60_000, 2, 4).select(F.col("id").alias("doc_id"), F.expr("md5(string(id)) text"))
-    orc_tokens.write_tokens(documents, str(tmp_path), tokenizer_path(), layout=orc_tokens.OrcLayout(stripe_bytes=65_536))
+    small_stripes = orc_tokens.OrcLayout(stripe_bytes=65_536)
+    orc_tokens.write_tokens(documents, str(tmp_path), tokenizer_path(), layout=small_stripes)
 
     stored = orc_tokens.read_tokens(several_files, str(tmp_path)).drop("ids").toPandas().sort_values("doc_id")
     assert list(stored.start) == list(stored.n_tokens.cumsum() - stored.n_tokens)
@@ -58,3 +60,12 @@ def test_an_empty_table_can_be_read_back_but_an_unfinished_folder_cannot(spark,
         orc_tokens.read_tokens(spark, str(tmp_path))
     orc_tokens.write_tokens(table(spark, []), str(tmp_path), tokenizer_path())
     assert orc_tokens.read_tokens(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 5000, 1 << 20])
+def test_remembering_and_forgetting_words_never_changes_the_ids(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(orc_tokens, "_REMEMBERED_BYTES", remembered_bytes)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder = orc_tokens._Encoder(tokenizer.to_str())
+    for text in [*(prose(seed, 80, vocabulary=300) for seed in range(8)), ""]:
+        assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
