@@ -7,22 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.numbers import or_zero
 from cohortflow.operators.joins import match
-from cohortflow.session import Scratch
-
-
-class _Passes:
-    """Stores the state of a loop after each pass and releases the pass before it."""
-
-    def __init__(self, label: str) -> None:
-        self._label = label
-        self._latest: Scratch | None = None
-
-    def advance(self, state: DataFrame) -> DataFrame:
-        previous, self._latest = self._latest, Scratch(state.sparkSession, self._label)
-        stored = self._latest.table(state)
-        if previous:
-            previous.release()
-        return stored
+from cohortflow.session import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    passes = _Passes("links")
+    passes = Passes("links")
     edges = passes.advance(edges.where("high != low").distinct())
     while True:
         edges = passes.advance(_small_star(_large_star(edges)))
@@ -74,7 +59,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     """
     moves = F.col("name") != F.col("target")
     state = pointers.select("name", "target", moves.cast("bigint").alias("hops"), (~moves).alias("settled"))
-    passes = _Passes("chains")
+    passes = Passes("chains")
     state = passes.advance(state)
     was_open, still_open = None, state.where("NOT settled").count()
     while still_open not in (0, was_open):

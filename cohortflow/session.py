@@ -129,6 +129,21 @@ class Scratch:
         own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
+class Passes:
+    """Stores the state of a loop after each pass and releases the pass before it."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: Scratch | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, Scratch(state.sparkSession, self._label)
+        stored = self._latest.table(state)
+        if previous:
+            previous.release()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lineage stays, so a lost executor costs only a recompute."""
