@@ -71,7 +71,7 @@ def stop_before_commit(table_name: str) -> AbstractContextManager:
     publish = Folder.publish_text
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if Path(folder.path).name == table_name:
+        if Path(folder.path).match(table_name):
             raise Stopped
         publish(folder, name, text)
 

@@ -61,7 +61,7 @@ def test_the_record_of_a_refresh_survives_a_stop_at_either_commit(spark, run, du
     import_history(run, "ad_revenue")
     with pytest.raises(ad_revenue.FailedFetchError):
         ad_revenue.refresh_ad_revenue(replace(run, as_of=days_ago(-1)), guarded=True)
-    for table in ("ad_revenue_refreshes", "ad_revenue"):
+    for table in ("ad_revenue_refreshes", "warehouse/ad_revenue"):
         with stop_before_commit(table), pytest.raises(Stopped):
             ad_revenue.refresh_ad_revenue(run)
         assert ad_revenue.refresh_log(run).isEmpty()
