@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymise and encode.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given.
+Null and empty texts go in the first stage and repeated rows in the second. Long texts are processed
+whole, a null in any other column is carried along, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from cohortflow.llm.pseudonyms import pseudonymise
 from cohortflow.llm.queries import PIECE_MODEL, pseudonym_key, read_table, tokenizer_file
 from cohortflow.llm.rule_ledger import keep_passing
 from cohortflow.llm.suffix_encoding import encode_documents
-from cohortflow.session import Scratch, materialize
+from cohortflow.session import Passes
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each through a Parquet table in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (name, last) = STAGES
-    with Scratch(spark, "corpus") as scratch:
-        for _, stage in earlier:
-            docs = scratch.table(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), name)
+    docs, passes = read_table(spark, sf_dir, "documents"), Passes("corpus")
+    for _, stage in STAGES:
+        docs = passes.advance(stage(spark, docs, sf_dir))
+    return docs
