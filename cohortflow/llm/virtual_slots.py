@@ -93,7 +93,9 @@ class SlotMap:
         laid_out.sortWithinPartitions("shard", SLOT, self.key).write.partitionBy("shard").parquet(path)
 
     def _slot(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.slots)).cast("int").alias(SLOT)
+        # As text, an id keeps its slot when its column changes type.
+        hashed = F.xxhash64(F.col(self.key).cast("string"))
+        return F.pmod(hashed, F.lit(self.slots)).cast("int").alias(SLOT)
 
     def _lookup(self, version: int | None = None) -> DataFrame:
         return F.broadcast(self.read(version).select(SLOT, "shard"))
