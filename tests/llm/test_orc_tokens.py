@@ -2,6 +2,8 @@
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -69,3 +71,15 @@ def test_remembering_and_forgetting_words_never_changes_the_ids(monkeypatch, rem
     encoder = orc_tokens._Encoder(tokenizer.to_str())
     for text in [*(prose(seed, 80, vocabulary=300) for seed in range(8)), ""]:
         assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
+def test_cutting_any_text_into_words_never_changes_the_ids():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder = orc_tokens._Encoder(tokenizer.to_str())
+
+    @settings(max_examples=500, deadline=None, derandomize=True, database=None)
+    @given(st.lists(st.text("  \n\n\t\r\x1f\x85\xa0\u3000as'1.é漢", max_size=16), max_size=4))
+    def check(texts):
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [tokenizer.encode(t).ids for t in texts]
+
+    check()
