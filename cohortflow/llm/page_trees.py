@@ -93,7 +93,7 @@ def parse(html: str) -> Page:
     pieces = _MARKUP.split(html) + [None] * _MARKUP.groups
     for text, _, closing, tag, attributes in zip(*[iter(pieces)] * (_MARKUP.groups + 1)):
         if text:
-            pending.append(text := unescape(text))
+            pending.append(text := _decoded(text))
             linked += len(text.strip()) * in_link
         if not tag:
             continue
@@ -127,6 +127,11 @@ def parse(html: str) -> Page:
     return Page(layout, [Block(element.offset, *rest) for element, *rest in found if not element.furniture])
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, and eight are already beyond Unicode.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     """An element's label and whether it is furniture; None for an inline element, which adds only its text."""

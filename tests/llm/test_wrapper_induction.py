@@ -53,6 +53,7 @@ def pages_of(spark, rows):
     [
         ("<P>a &amp;\n\t b&nbsp;&#233; &lt;i&gt;<p>un<b>brok</i>en<br>line", ["a & b é <i>", "unbroken line"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', ["yes"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="endless references"),
         ("1 < 2 <3 </nothing></div>stray", ["1 < 2 <3", "stray"]),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", ["one", "two", "a", "b"]),
         ('<p>seen <span style="display: none">unseen</span> again<button>Go</button>', ["seen", "again"]),
