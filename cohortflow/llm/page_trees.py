@@ -31,7 +31,7 @@ _FURNITURE_WORDS = frozenset(
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+           | (?P<closing>/?) (?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
            | [!?/][^>]*>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
@@ -75,56 +75,79 @@ def parse(html: str) -> Page:
     Blocks come in page order, with character references decoded and white space collapsed. Elements that
     the markup itself declares to be menus, adverts, comments and the like stay in the tree without text.
     """
-    root = _Element("body", "body", None)
-    elements, found, pending, linked = [root], [], [], 0
-    stack, is_open, in_link = [("", root)], Counter(), False
-
-    def end_block() -> None:
-        nonlocal linked
-        if pending and (text := " ".join("".join(pending).split())):
-            found.append((stack[-1][1], text, min(linked, len(text))))
-        pending.clear()
-        linked = 0
-
-    def pop() -> str:
-        is_open[ended := stack.pop()[0]] -= 1
-        return ended
-
-    pieces = _MARKUP.split(html) + [None] * _MARKUP.groups
-    for text, _, closing, tag, attributes in zip(*[iter(pieces)] * (_MARKUP.groups + 1)):
+    builder, position = _Builder(), 0
+    for markup in _MARKUP.finditer(html):
+        builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["closing"]:
+            builder.close(markup["tag"].lower())
+        elif markup["tag"]:
+            builder.open(markup["tag"].lower(), markup["attributes"])
+    builder.add_text(html[position:])
+    return builder.finish()
+
+
+class _Builder:
+    """Grows the tree tag by tag, and gathers the text between two block boundaries into one block."""
+
+    def __init__(self) -> None:
+        self._elements = [_Element("body", "body", None)]
+        self._stack = [("", self._elements[0])]
+        self._open_tags = Counter()
+        self._blocks: list[tuple[_Element, str, int]] = []
+        self._pending: list[str] = []
+        self._linked = 0
+        self._in_link = False
+
+    def add_text(self, text: str) -> None:
         if text:
-            pending.append(text := _decoded(text))
-            linked += len(text.strip()) * in_link
-        if not tag:
-            continue
-        if (tag := tag.lower()) == "a":
-            in_link = not closing and "href" in attributes.lower()
-        elif tag in _VOID:
-            pending.append(" " if tag in ("br", "hr") else "")
-        elif closing:
-            if is_open[tag]:
-                end_block()
-                while pop() != tag:
-                    pass
-                in_link &= tag not in PROSE
-            elif tag in _BLOCKS:
-                end_block()
-        elif (kind := _describe(tag, attributes)) is not None:
-            end_block()
+            self._pending.append(text := _decoded(text))
+            self._linked += len(text.strip()) * self._in_link
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
+        elif tag in ("br", "hr"):
+            self._pending.append(" ")
+        elif tag not in _VOID and (kind := _describe(tag, attributes)):
+            self._end_block()
             ends_paragraph = tag in _BLOCKS and tag not in _IN_PARAGRAPHS
-            while ends_paragraph and is_open["p"] or stack[-1][0] in _ENDS.get(tag, ()):
-                pop()
-            element = parent = stack[-1][1]
-            if len(stack) <= _MAX_DEPTH:
-                elements.append(element := _Element(tag, kind[0], parent, kind[1]))
-                parent.children.append(element)
-            stack.append((tag, element))
-            is_open[tag] += 1
-    end_block()
-
-    layout = _fold(root)
-    _inherit(elements, found)
-    return Page(layout, [Block(element.offset, *rest) for element, *rest in found if not element.furniture])
+            while ends_paragraph and self._open_tags["p"] or self._stack[-1][0] in _ENDS.get(tag, ()):
+                self._pop()
+            self._push(tag, *kind)
+
+    def close(self, tag: str) -> None:
+        if tag == "a" or tag in PROSE:
+            self._in_link = False
+        if tag in _BLOCKS or self._open_tags[tag]:
+            self._end_block()
+        while self._open_tags[tag] and self._pop() != tag:
+            pass
+
+    def finish(self) -> Page:
+        self._end_block()
+        layout = _fold(self._elements[0])
+        _inherit(self._elements, self._blocks)
+        return Page(layout, [Block(element.offset, *rest) for element, *rest in self._blocks if not element.furniture])
+
+    def _push(self, tag: str, label: str, furniture: bool) -> None:
+        element = parent = self._stack[-1][1]
+        if len(self._stack) <= _MAX_DEPTH:
+            element = _Element(tag, label, parent, furniture)
+            self._elements.append(element)
+            parent.children.append(element)
+        self._stack.append((tag, element))
+        self._open_tags[tag] += 1
+
+    def _pop(self) -> str:
+        tag, _ = self._stack.pop()
+        self._open_tags[tag] -= 1
+        return tag
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pending).split()):
+            self._blocks.append((self._stack[-1][1], text, min(self._linked, len(text))))
+        self._pending, self._linked = [], 0
 
 
 def _decoded(text: str) -> str:
@@ -141,10 +164,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     names = " ".join(values.get(key, "") for key in keys).split()
     words = {word for name in names if not _DESCRIBES_PAGE.match(name) for word in _NAME_WORD.findall(name)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if tag not in _BLOCKS and not hidden or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
+    # An inline "comment" is one in highlighted source code.
+    named_as_furniture = _FURNITURE_WORDS & (words if tag in _BLOCKS else words - {"comment"})
+    furniture = hidden or tag in _FURNITURE or bool(named_as_furniture)
+    if tag not in _BLOCKS and not furniture or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
         return None
     label = ".".join([tag, *(re.sub(r"[-_]\d{3,}", "", name) for name in names[:1])])
-    return label, hidden or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+    return label, furniture
 
 
 def _fold(element: _Element) -> str:

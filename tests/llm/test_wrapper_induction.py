@@ -58,6 +58,7 @@ def pages_of(spark, rows):
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", ["one", "two", "a", "b"]),
         ('<p>seen <span style="display: none">unseen</span> again<button>Go</button>', ["seen", "again"]),
         ('<div class="css-1ad3x">kept</div><div id="top_ad300">advert</div>', ["kept"]),
+        ('<pre>x <span class="comment"># why</span></pre><span class="ad">Buy</span>', ["x # why"]),
         ("<p>cut off<script>var a", ["cut off"]),
         ('<p>cut off<a href="', ["cut off"]),
     ],
