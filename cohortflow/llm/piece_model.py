@@ -29,7 +29,7 @@ ROOT = 0
 _TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS = 2, 3, 31
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 19
+_REMEMBERED_PAIRS = 1 << 18
 _WIDE_LEVEL = 16
 
 

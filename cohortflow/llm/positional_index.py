@@ -48,7 +48,7 @@ class PositionalIndex:
         self._stored = spark.read.schema(from_arrow_schema(_STORED)).parquet(path)
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str, segment_bytes: int = 16 << 20) -> PositionalIndex:
+    def build(cls, documents: DataFrame, path: str, segment_bytes: int = 8 << 20) -> PositionalIndex:
         """Index every word of every ``text`` into a new folder.
 
         Each row is a document of its own, also with a null or repeated ``doc_id``. A null text has no

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from cohortflow.llm import texts
 from cohortflow.llm.piece_model import ROOT, SPACE, Chains, Lattice, PieceModel, code_points, load_model, share_model
 
-_SLICE_BYTES = 16 << 20
-_INDEX_BYTES = 512 << 10
+_SLICE_BYTES = 8 << 20
+_INDEX_BYTES = 256 << 10
 _DECODED_IDS = 1 << 20
 
 
