@@ -1,12 +1,12 @@
 """Classes of near-duplicate documents under weighted Jaccard similarity.
 
 1. Every text gets a BagMinHash signature, and exact copies become one node.
-2. Nodes that agree in a band of the signature share a bucket. Each is compared with the bucket's first
-   node by the exact overlap of their bags, and the links are closed into classes. That settles a group
-   of near copies of any size with one comparison per member.
+2. Nodes that agree in a band of the signature share a bucket. Each is compared with the bucket's most
+   central node by the exact overlap of their bags, and the links are closed into classes. That settles
+   any number of variants of a text with one comparison each, even if they are not similar to each other.
 3. A bucket that still holds several classes is searched completely, in tiles of bounded size. Members
-   of its largest class are not compared with each other, and a node is left out if too much of its bag
-   occurs in no other class.
+   of its largest class are not compared with each other. Nor are two outliers, nodes with so many
+   shingles of their own that they cannot be similar, such as different texts inside one long template.
 
 So every link is exact, and no link within a bucket is lost. Bags are built and shuffled only for the
 documents that share a bucket.
@@ -32,6 +32,8 @@ from cohortflow.session import Scratch, materialize
 
 _SLICE_BYTES = 1 << 20
 _MEMBER_COST = 128
+# A member's kind is a set of these bits. Two members that share a bit need no comparison.
+_IN_LARGEST, _OUTLIER, _KINDS = 1, 2, 4
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _SLACK = 1e-9
 
@@ -92,7 +94,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
         nodes = scratch.table(copies.withColumn("node", F.monotonically_increasing_id()))
 
-        members = scratch.table(_shared_buckets(nodes))
+        members = scratch.table(_shared_buckets(nodes, scratch))
         bags = scratch.table(_bags_of(members, nodes, rows, similarity, scratch))
         roots = connected_components(_links_to_pivots(members, bags, similarity))
         bridges = scratch.table(_links_between_classes(members, bags, roots, similarity, scratch))
@@ -117,11 +119,17 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
         yield batch.drop_columns("text").append_column("buckets", band_keys(signed, similarity.bands))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's first node, its ``pivot``, for every member but the pivot."""
+def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``bucket``, ``node`` and the bucket's ``pivot``, for every member but the pivot.
+
+    The pivot is the member that meets the most others over all its buckets, as an original does among its variants.
+    """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return match(members, buckets.where("size > 1").drop("size"), ["bucket"], "inner").where("node != pivot")
+    buckets = members.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    shared = scratch.table(match(members, buckets, ["bucket"], "inner"))
+    ranked = match(shared, shared.groupBy("node").agg(F.sum("others").alias("met")), ["node"], "inner")
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("pivot"))
+    return match(shared.drop("others"), pivots, ["bucket"], "inner").where("node != pivot")
 
 
 def _bags_of(
@@ -175,29 +183,37 @@ def _links_between_classes(
     shared = _in_several_classes(shingles, "shingle").groupBy("node", "label", "size").count()
     viable = scratch.table(shared.where(F.col("count") >= (similarity.threshold - _SLACK) * F.col("size")))
 
-    tiles = _tiles(match(unsettled, viable.select("node", "size"), ["node"], "inner"), similarity.block_shingles)
+    # Two bags overlap by at most the mean of their shared parts, so one of them must be able to match its own like.
+    outlier = ~_reaches(F.col("count"), 2 * F.col("size"), similarity.threshold)
+    searched = match(unsettled, viable.select("node", "size", outlier.alias("outlier")), ["node"], "inner")
+    tiles = _tiles(scratch.table(searched), similarity.block_shingles)
     filled = match(tiles, bags.join(viable.select("node", "label"), "node"), ["node"], "inner")
     packed = filled.groupBy("tile").agg(F.collect_list(F.struct("label", "bag")).alias("members"))
     return texts.map_batches(packed, partial(_search_tiles, threshold=similarity.threshold), "one bigint, other bigint")
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """``tile`` and ``node``, such that any two nodes of a bucket with different labels share a tile.
+    """``tile`` and ``node``, such that any two nodes of a bucket that may link two classes share a tile.
 
-    A bucket is cut into blocks, with its largest class in blocks of its own. A tile is two blocks that
-    are not both of that class. Tiles with the same nodes, as other bands produce them, are kept once.
+    Each kind of a bucket's members is cut into blocks of its own, and a tile is two blocks whose kinds
+    share no bit. Tiles with the same nodes, as other bands produce them, are kept once.
     """
-    classes = members.groupBy("bucket", "label").agg(F.sum(F.col("size") + _MEMBER_COST).alias("load"))
-    layout = classes.groupBy("bucket").agg(
-        F.max(F.struct("load", "label"))["label"].alias("largest"),
-        F.ceil(F.max("load") / block_shingles).alias("large_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("other_blocks"),
+    load, kind, blocks = F.col("size") + _MEMBER_COST, F.col("kind"), F.col("blocks")
+    classes = members.groupBy("bucket", "label").agg(F.sum(load).alias("load"))
+    largest = classes.groupBy("bucket").agg(F.max(F.struct("load", "label"))["label"].alias("largest"))
+    bits = _IN_LARGEST * (F.col("label") == F.col("largest")).cast("int") + _OUTLIER * F.col("outlier").cast("int")
+    members = match(members, largest, ["bucket"], "inner").withColumn("kind", bits)
+
+    loads = (F.sum(F.when(kind == each, load).otherwise(0)) for each in range(_KINDS))
+    layout = members.groupBy("bucket").agg(F.array(*(F.ceil(each / block_shingles) for each in loads)).alias("blocks"))
+    block = (kind + _KINDS * F.pmod(F.xxhash64("node"), blocks[kind])).alias("block")
+    partners = F.sequence("their_kind", _KINDS * F.col("their_blocks") - 1, F.lit(_KINDS))
+    placed = (
+        match(members, layout, ["bucket"], "inner")
+        .select("bucket", "node", "kind", block, F.posexplode(blocks).alias("their_kind", "their_blocks"))
+        .where("their_blocks > 0 AND (kind & their_kind) = 0")
+        .withColumn("partner", F.explode(partners))
     )
-    in_largest, others, large = F.col("label") == F.col("largest"), F.col("other_blocks"), F.col("large_blocks")
-    block = F.when(in_largest, others + F.pmod(F.xxhash64("node"), large)).otherwise(F.pmod(F.xxhash64("node"), others))
-    partners = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + large) - 1)
-    placed = match(members, layout.where(others > 0), ["bucket"], "inner")
-    placed = placed.select("bucket", "node", block.alias("block"), F.explode(partners).alias("partner"))
     tiles = placed.where("block != partner").groupBy("bucket", F.sort_array(F.array("block", "partner")))
     distinct = tiles.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
     return distinct.select(F.md5(F.col("nodes").cast("string")).alias("tile"), F.explode("nodes").alias("node"))

@@ -78,11 +78,29 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert_same_rows(fetch(classes), classes_by_all_pairs(rows))
 
 
-def test_tiles_find_every_link_that_the_pivots_miss(spark, monkeypatch):
-    def under_a_useless_pivot(nodes):
+@pytest.fixture
+def useless_pivots(monkeypatch):
+    def shared_buckets(nodes, scratch):
         return nodes.selectExpr("node", "explode(buckets) AS bucket", "-1L AS pivot")
 
-    monkeypatch.setattr(near_duplicates, "_shared_buckets", under_a_useless_pivot)
+    monkeypatch.setattr(near_duplicates, "_shared_buckets", shared_buckets)
+
+
+@pytest.fixture
+def tiled_nodes(monkeypatch):
+    """How many nodes each search has placed in tiles."""
+    counts, tiles = [], near_duplicates._tiles
+
+    def counted(*arguments):
+        placed = tiles(*arguments)
+        counts.append(placed.count())
+        return placed
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return counts
+
+
+def test_tiles_find_every_link_that_the_pivots_miss(spark, useless_pivots):
     variants = [edited(prose(1, 200), seed, 4) for seed in range(30)]
     rows = list(enumerate(variants + [edited(text, 99, 1) for text in variants[:15]]))
     expected = classes_by_all_pairs(rows)
@@ -90,6 +108,24 @@ def test_tiles_find_every_link_that_the_pivots_miss(spark, monkeypatch):
     assert_same_rows(fetch(duplicate_classes(table(spark, rows), Similarity(block_shingles=1500))), expected)
 
 
+def test_tiles_link_outliers_to_the_texts_that_they_resemble(spark, useless_pivots):
+    # No two of the longer texts are similar, but most are similar to the shortest.
+    texts = [f"{prose(1, 104)} {prose(100 + own, own)}" for own in (1, *range(13, 30))]
+    texts += [edited(prose(2, 200), seed, seed % 7) for seed in range(40)]
+    rows = list(enumerate(texts))
+    classes = duplicate_classes(table(spark, rows), Similarity(block_shingles=700))
+    assert_same_rows(fetch(classes), classes_by_all_pairs(rows))
+
+
+def test_variants_of_one_text_and_texts_in_one_template_need_no_tiles(spark, tiled_nodes):
+    original = prose(1, 200)
+    variants = [edited(original, seed, 4) for seed in range(300)]
+    templated = [f"{prose(2, 174)} {prose(seed, 30)}" for seed in range(100, 400)]
+    classes = duplicate_classes(table(spark, enumerate([*variants, original, *templated])))
+    expected = [(key, 0, 301) for key in range(301)] + [(key, key, 1) for key in range(301, 601)]
+    assert values(classes) == expected and tiled_nodes == [0]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other = prose(1, 100), prose(2, 100)
     rows = [(5, one), (5, one), (None, one), (7, edited(one, 0, 1)), (7, other), (8, None), (9, ""), (None, "alone")]
