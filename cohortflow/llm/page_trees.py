@@ -23,9 +23,10 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 # Words in a class, id or role that usually mark something other than the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert adverts advertisement alert alertdialog banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
+    subscribe widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -87,6 +88,12 @@ def parse(html: str) -> Page:
     return builder.finish()
 
 
+def announces_furniture(text: str) -> bool:
+    """Whether a text is only a caption such as "Advertisement" or "12 comments"."""
+    words = re.findall(r"[^\W\d]+", text.lower())
+    return bool(words) and _FURNITURE_WORDS.issuperset(words)
+
+
 class _Builder:
     """Grows the tree tag by tag, and gathers the text between two block boundaries into one block."""
 
@@ -163,7 +170,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     keys = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "id", "role")
     names = " ".join(values.get(key, "") for key in keys).split()
     words = {word for name in names if not _DESCRIBES_PAGE.match(name) for word in _NAME_WORD.findall(name)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    styled_away = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(styled_away)
     # An inline "comment" is one in highlighted source code.
     named_as_furniture = _FURNITURE_WORDS & (words if tag in _BLOCKS else words - {"comment"})
     furniture = hidden or tag in _FURNITURE or bool(named_as_furniture)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cohortflow.llm.page_trees import HEADINGS, PROSE, Block, Tree, align, parse, tree_of
+from cohortflow.llm.page_trees import HEADINGS, PROSE, Block, Tree, align, announces_furniture, parse, tree_of
 from cohortflow.llm.texts import map_batches, slices, text_or_empty
 from cohortflow.operators.joins import broadcast_if_small, match
 from cohortflow.session import Scratch, materialize
@@ -28,6 +28,9 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MENU_LINK_SHARE = 0.7
 _CUE_WEIGHT = 5
 _MIN_FIT = 0.7
+_STRAY_SHARE = 0.25
+_CAPTION_CHARACTERS = 80
+_BOXES = ("div", "section", "article")
 _ARTICLE_MARKUP = PROSE | {"section", "table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _WRAPPER = ("template", "content_slot", "constants", "rotating")
 _TEXT = pa.struct({"slot": pa.int32(), "hash": pa.int64(), "characters": pa.int64(), "opens_slot": pa.bool_()})
@@ -158,20 +161,21 @@ def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
 
 
 def _widened(tree: Tree, characters: Mapping[int, int], chosen: int) -> int:
-    """Climb for as long as that adds only a headline, loose paragraphs or further sections of the same kind."""
-    has_prose, has_headline = set(), set()
+    """Climb for as long as that adds little but a headline, loose paragraphs or further sections of the same kind."""
+    prose, has_headline = Counter(), set()
     for slot in filter(characters.get, characters):
         if tree.tags[slot] == "h1":
             has_headline.update(tree.lineage(slot))
         elif tree.tags[slot] not in HEADINGS:
-            has_prose.update(tree.lineage(slot))
+            prose.update(dict.fromkeys(tree.lineage(slot), characters[slot]))
 
     for slot, parent in pairwise(tree.lineage(chosen)[:-1]):
         is_whole = chosen in has_headline and tree.tags[slot] != "section"
         is_anonymous_box = tree.labels[slot] in ("td", "tr") or tree.labels[slot] == "div" and tree.children[slot]
-        others = [other for other in tree.children[parent] if other != slot and other in has_prose]
-        boxes = {tree.labels[other] for other in others if tree.tags[other] not in PROSE}
-        if is_whole or boxes and (is_anonymous_box or boxes != {tree.labels[slot]}):
+        others = [other for other in tree.children[parent] if other != slot and other in prose]
+        boxes = [other for other in others if tree.tags[other] not in PROSE]
+        alike = sum(prose[box] for box in boxes if tree.labels[box] == tree.labels[slot] and not is_anonymous_box)
+        if is_whole or sum(prose[box] for box in boxes) - alike > _STRAY_SHARE * alike:
             break
         if others or parent in has_headline:
             chosen = parent
@@ -203,6 +207,49 @@ def _fullest_twin(tree: Tree, characters: Mapping[int, int], slot: int) -> int |
     return fullest if score or tree.tags[slot] == "article" else None
 
 
+def _from_headline(tree: Tree, characters: Mapping[int, int], root: int) -> range:
+    """The slots of the content. If its headline stands beside it, they start there and so take in the lead."""
+    inside = tree.subtree(root)
+    headlines = [slot for slot in tree.children[tree.parents[root]] if tree.tags[slot] == "h1" and slot in characters]
+    is_headed = tree.tags[next((slot for slot in characters if slot in inside), root)] in HEADINGS
+    return range(max((slot for slot in headlines if slot < root and not is_headed), default=root), inside.stop)
+
+
+def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], inside: range) -> set[int]:
+    """The slots of the boxes that sit in the content without belonging to the article, whatever they are called.
+
+    Such a box is captioned as furniture, or surrounds paragraphs that lie loose in the body, or follows the
+    last paragraph and is either a signed entry in a thread or a heading over nothing but links and such entries.
+    """
+    boxes = [slot for slot in inside[1:] if tree.tags[slot] in _BOXES or tree.tags[slot] == "li"]
+    scores = _container_scores(tree, characters) if boxes else {}
+    main = max(sorted(slot for slot in scores if slot in inside), key=scores.get, default=None)
+    if main is None:
+        return set()
+    paragraphs = {main, *(slot for slot in tree.children[main] if tree.tags[slot] in PROSE)}
+    own = [at for at, block in enumerate(blocks) if block.slot in paragraphs] or [len(blocks)]
+    opens_at = {block.slot: at for at, block in reversed(list(enumerate(blocks)))}
+    inserts, spine = set(), tree.lineage(main)
+
+    def is_insert(box: int, filled: list[int]) -> bool:
+        first = blocks[at := min(map(opens_at.get, filled))]
+        is_captioned = len(first.text) <= _CAPTION_CHARACTERS and box in (first.slot, tree.parents[first.slot])
+        continues_article = tree.tags[box] == "li" or tree.labels[box] == tree.labels[main] and len(filled) > 1
+        if is_captioned and announces_furniture(first.text) and not continues_article:
+            return True
+        if main == tree.parents[box] == 0 and tree.tags[box] == "div" and len(own) > 2:
+            return not own[0] < at < own[-1]
+        is_signed = is_captioned and tree.tags[first.slot] in _BOXES and len(filled) > 1
+        is_hollow = all(tree.tags[slot] in HEADINGS or slot in inserts or not characters.get(slot) for slot in filled)
+        return at > own[-1] and (is_signed and tree.parents[box] not in spine or is_hollow and not continues_article)
+
+    for box in reversed(boxes):
+        filled = [slot for slot in tree.subtree(box) if slot in opens_at]
+        if filled and box not in spine and is_insert(box, filled):
+            inserts.update(filled)
+    return inserts
+
+
 def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     layout, blocks = parse(html)
     tree = tree_of(layout)
@@ -216,16 +263,18 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
 
     fitting = _fitting_slot(tree, partners, wrapper)
     wrapped = fitting and _fullest_twin(tree, plain, fitting)
-    inside = tree.subtree(wrapped or _content_slot(tree, plain))
+    root = wrapped or _content_slot(tree, plain)
+    inside = _from_headline(tree, plain, root)
 
     def is_menu(slot: int) -> bool:
         return tree.tags[slot] not in HEADINGS and linked[slot] > _MENU_LINK_SHARE * (plain[slot] + linked[slot])
 
     def is_rotating_box(slot: int) -> bool:
-        markup = {tree.labels[above] for above in tree.lineage(slot) if above in inside[1:]}
+        markup = {tree.labels[above] for above in tree.lineage(slot) if above in inside and above != root}
         return partners[slot] in (wrapper["rotating"] or ()) and not markup <= _ARTICLE_MARKUP
 
     content = {slot for slot in plain if slot in inside and not is_menu(slot) and not is_rotating_box(slot)}
+    content -= _inserts(tree, plain, blocks, inside)
     kept = [block for block in varying if block.slot in content]
     # If nothing in the content varies, the host shows one article in changing frames.
     kept = kept or [block for block in blocks if block.slot in inside and not is_menu(block.slot)]

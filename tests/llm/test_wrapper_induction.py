@@ -2,7 +2,7 @@
 
 import json
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -59,6 +59,7 @@ def pages_of(spark, rows):
         ('<p>seen <span style="display: none">unseen</span> again<button>Go</button>', ["seen", "again"]),
         ('<div class="css-1ad3x">kept</div><div id="top_ad300">advert</div>', ["kept"]),
         ('<pre>x <span class="comment"># why</span></pre><span class="ad">Buy</span>', ["x # why"]),
+        ('<div role="alert">Closed today</div><p>open<p aria-hidden="true">icon', ["open"]),
         ("<p>cut off<script>var a", ["cut off"]),
         ('<p>cut off<a href="', ["cut off"]),
     ],
@@ -98,6 +99,32 @@ def test_wrappers_extract_the_articles_of_pages_that_they_have_not_seen(spark):
     assert values(alone, "text", "wrapped") == [(prose(0, 150), False)]
 
 
+def test_unnamed_inserts_go_and_every_part_of_the_article_stays(spark):
+    frames = [
+        '<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<section class="k"><h3>Your views</h3>{thread}</section></article>',
+        '<div class="b"><h1>{0}</h1><p>{1}<p>{2}<p>{3}<ol><li><div>Someone</div><p>{other}</ol></div>',
+        '<div class="b"><h1>{0}</h1><p>{1}<div class="z"><div>Advertisement</div><p>{other}</div><p>{2}<p>{3}</div>',
+        '<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div><h3>Read next</h3><h4><a href="/">{other}</a></h4></div>',
+        '<div class="w"><h1>{0}</h1><div class="l">{1}</div><div class="t"><p>{2}<p>{3}</div><div>{thread}</div></div>',
+        '<div class="b"><div class="t">{0}</div><div class="p">{1}</div><div class="p">{2}</div><div class="p">{3}',
+        "<div>{other}</div><h1>{0}</h1><p>{1}<div><p>{2}</div><p>{3}<div>{other}</div>",
+        '<article><h1>{0}</h1><p>{1}<p>{2}<div class="more"><div><p>{3}</div></div></article>',
+        '<article><p>{0} {1}<p>{2}<div class="part"><div class="t">{word}</div><p>{rest}</div></article>',
+        "<article><section><p>{0} {1}<p>{2}</section><section><div>Advertisement</div><p>{3}</section></article>",
+    ]
+    cases = []
+    for (site, frame), number in product(enumerate(frames), range(1, 9)):
+        parts = [prose(number, 4), *(prose(100 * number + at, 25) for at in range(3))]
+        entries = (f"<div class=c><b>{prose(at, 2)}</b><p>{prose(999 * number + at, 30)}</div>" for at in range(number))
+        word, rest = parts[3].split(" ", 1)
+        html = frame.format(*parts, word=word, rest=rest, other=prose(number + 60, 9), thread="".join(entries))
+        # The last two pages of each frame are alone on their hosts.
+        cases.append((len(cases), f"http://site{site}-{max(number, 6)}.example", html, " ".join(parts)))
+    pages = pages_of(spark, [case[:3] for case in cases])
+    extracted = extract_main_text(pages, induce_wrappers(pages))
+    assert values(extracted, "page_id", "text") == [(key, text) for key, _, _, text in cases]
+
+
 def test_odd_pages_and_hosts_keep_their_text(spark):
     url, html, text = page("news", 3)
     long = [prose(seed, 10) for seed in range(20_000)]
