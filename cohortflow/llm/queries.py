@@ -63,7 +63,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     digests = (F.length(content).cast("bigint") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     records = materialize(read_table(spark, data_dir, "documents").select("doc_id", *digests), "sizes")
-    slots = SlotMap(spark, scratch_path(spark, "slot-map"))
+    slots = SlotMap(spark, scratch_path(spark, "slot-map"), key=("doc_id", "text_crc32"))
     version = slots.rebalance(records, F.col("size"), SHARDS)
     return slots.numbered(records, version).select(
         *records.columns,

@@ -8,6 +8,8 @@ without a key runs over at most one row per slot and shard.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -25,12 +27,12 @@ _SCHEMA = StructType(
 class SlotMap:
     """The versions of one slot-to-shard map, stored under ``path``.
 
-    ``key`` names the column that identifies a record. Rows with equal keys, null included, share a
-    slot, so it should be an id rather than a source or a text.
+    ``key`` names the columns that identify a record. Rows that are equal in all of them, nulls included,
+    share a slot. Where many rows may have one id, or none, a checksum as a second column spreads them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "doc_id", slots: int = 4096) -> None:
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = "doc_id", slots: int = 4096) -> None:
+        self.key = [key] if isinstance(key, str) else list(key)
         self.slots = slots
         self._table = Table(spark, path, _SCHEMA, F.col("version").cast("string"))
         if self.version and self.read().count() != slots:
@@ -84,17 +86,17 @@ class SlotMap:
         assigned = self.assign(records.drop("position"), version)
         first = _sum_before("count", Window.partitionBy("shard").orderBy(SLOT))
         firsts = assigned.groupBy("shard", SLOT).count().select(SLOT, first.alias("position"))
-        in_slot = F.row_number().over(Window.partitionBy(SLOT).orderBy(self.key)) - 1
+        in_slot = F.row_number().over(Window.partitionBy(SLOT).orderBy(*self.key)) - 1
         return assigned.join(F.broadcast(firsts), SLOT).withColumn("position", F.col("position") + in_slot)
 
     def write_shards(self, records: DataFrame, path: str, version: int | None = None) -> None:
         """Write the records to a new Parquet folder per shard, in slot order so that a move reads only its slots."""
-        laid_out = self.assign(records, version).repartitionByRange("shard", SLOT, self.key)
-        laid_out.sortWithinPartitions("shard", SLOT, self.key).write.partitionBy("shard").parquet(path)
+        laid_out = self.assign(records, version).repartitionByRange("shard", SLOT, *self.key)
+        laid_out.sortWithinPartitions("shard", SLOT, *self.key).write.partitionBy("shard").parquet(path)
 
     def _slot(self) -> Column:
         # As text, an id keeps its slot when its column changes type.
-        hashed = F.xxhash64(F.col(self.key).cast("string"))
+        hashed = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
         return F.pmod(hashed, F.lit(self.slots)).cast("int").alias(SLOT)
 
     def _lookup(self, version: int | None = None) -> DataFrame:

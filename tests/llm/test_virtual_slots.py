@@ -47,6 +47,15 @@ def test_odd_rows_all_get_a_place_and_are_written(spark, tmp_path):
     assert_same_rows(fetch(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text")), rows)
 
 
+def test_a_second_key_column_spreads_rows_that_share_an_id_or_have_none(spark, tmp_path):
+    records = spark.range(0, 9000, 1, 3).selectExpr("array(id, 7, NULL)[id % 3] AS doc_id", "crc32(string(id)) AS crc")
+    slots = SlotMap(spark, str(tmp_path), key=("doc_id", "crc"))
+    slots.rebalance(records, F.lit(1), 8)
+    positions = slots.numbered(records).toPandas().groupby("shard").position
+    assert len(positions) == 8 and positions.size().max() < 1.01 * positions.size().min()
+    assert positions.nunique().equals(positions.max() + 1) and positions.nunique().sum() == 9000
+
+
 def test_a_map_made_without_records_spreads_its_slots_evenly(spark, tmp_path):
     slots = SlotMap(spark, str(tmp_path), slots=64)
     slots.rebalance(table(spark, []), F.length("text"), 4)
