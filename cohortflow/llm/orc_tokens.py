@@ -27,6 +27,7 @@ from cohortflow.sources.files import Folder
 
 _SLICE_BYTES = 24 << 20
 _CALL_BYTES = 2 << 10
+_CUT_CHARACTERS = 64
 _REMEMBERED_BYTES = 64 << 20
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _MANIFEST = "part int, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint, first_token bigint"
@@ -65,7 +66,9 @@ def write_tokens(
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    in_order = texts.id_and_text(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Cutting also by how texts begin keeps their order, and spreads an id that many rows share over several files.
+    ranged = texts.id_and_text(documents).repartitionByRange("doc_id", F.substring("text", 1, _CUT_CHARACTERS))
+    in_order = ranged.sortWithinPartitions("doc_id", "text")
     encoded = texts.map_batches(in_order, partial(_encode_part, definition=definition, end_id=end_id), _ENCODED)
     encoded.withColumn("part", F.spark_partition_id()).write.options(**layout.options()).orc(f"{path}/tokens")
 

@@ -26,10 +26,23 @@ def test_ids_equal_the_tokenizers_and_lie_end_to_end_in_id_order(spark, tmp_path
     assert fetch(orc_tokens.read_tokens(spark, str(tmp_path)).orderBy("start")) == expected
 
 
-def test_files_have_stripes_run_length_encoding_and_indexes_that_prune(spark, tmp_path):
-    several_files = spark.newSession()
-    several_files.conf.set("spark.sql.shuffle.partitions", 3)
-    several_files.conf.set("spark.sql.adaptive.enabled", False)
+@pytest.fixture
+def several_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
+def test_rows_that_share_an_id_are_spread_over_files_in_text_order(several_files, tmp_path):
+    texts = sorted(prose(seed, 30) for seed in range(90))
+    orc_tokens.write_tokens(table(several_files, [(None, text) for text in texts]), str(tmp_path), tokenizer_path())
+    assert fetch(orc_tokens.read_manifest(several_files, str(tmp_path)).select("documents")) == [(30,)] * 3
+    stored = orc_tokens.read_tokens(several_files, str(tmp_path)).orderBy("start").collect()
+    assert Tokenizer.from_file(tokenizer_path()).decode_batch([row.ids[:-1] for row in stored]) == texts
+
+
+def test_files_have_stripes_run_length_encoding_and_indexes_that_prune(spark, several_files, tmp_path):
     documents = several_files.range(0, 60_000, 2, 4).select(F.col("id").alias("doc_id"), F.expr("md5(string(id)) text"))
     small_stripes = orc_tokens.OrcLayout(stripe_bytes=65_536)
     orc_tokens.write_tokens(documents, str(tmp_path), tokenizer_path(), layout=small_stripes)
