@@ -1,9 +1,9 @@
 """Web pages as WARC 1.1 archives whose bytes depend only on the pages.
 
-Records are sorted by ``page_id`` into range shards, and each shard is one task that writes one gzip
-member per record. A file gets its final name, which includes its checksum, only once it is complete,
-and the archive exists only once its manifest does. A repeated task writes the same bytes again, so
-lost executors and stopped runs do no harm.
+Records are sorted by ``page_id`` and payload digest into range shards, and each shard is one task that
+writes one gzip member per record. A file gets its final name, which includes its checksum, only once it
+is complete, and the archive exists only once its manifest does. A repeated task writes the same bytes
+again, so lost executors and stopped runs do no harm.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def write_archive(pages: DataFrame, path: str, settings: ArchiveSettings = Archi
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
-    """Every record of the files in the manifest, after a check of its digests.
+    """Every record of the files in the manifest, with a check of its digests and its file's checksum.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload also for a revisit, whose
     ``payload`` is null.
@@ -137,34 +137,40 @@ def _revisits(index: DataFrame, settings: ArchiveSettings) -> DataFrame:
     return copies.where("NOT page_id <=> original.page_id").select("page_id", "digest", "original")
 
 
-def _shard_starts(index: DataFrame, settings: ArchiveSettings) -> list[int]:
-    """The first id of every shard but the first.
+def _sort_key() -> Column:
+    """The digest lets shards split an id that many pages share."""
+    return F.struct("page_id", F.hex("digest").alias("digest"))
 
-    Spark's own range partitioner samples anew in each run. Here a hash of the id picks the sample,
+
+def _shard_starts(index: DataFrame, settings: ArchiveSettings) -> list[dict]:
+    """The first key of every shard but the first.
+
+    Spark's own range partitioner samples anew in each run. Here a hash of the key picks the sample,
     weighted by size, so the cuts are the same however the input is laid out.
     """
     weight = F.col("size") + 1
     total = index.agg(F.sum(weight)).first()[0] or 0
     shards = max(settings.min_shards, math.ceil(total / settings.shard_bytes))
     spacing = max(total // (shards * _SAMPLES_PER_SHARD), 1)
-    sample = index.where(F.isnotnull("page_id") & (F.pmod(F.xxhash64("page_id"), F.lit(spacing)) < weight))
-    tiles = sample.select("page_id").distinct().withColumn("shard", F.ntile(shards).over(Window.orderBy("page_id")))
-    return sorted(row[1] for row in tiles.where("shard > 1").groupBy("shard").min("page_id").collect())
+    sample = index.where(F.pmod(F.xxhash64("page_id", "digest"), F.lit(spacing)) < weight)
+    keys = sample.select(_sort_key().alias("key")).distinct()
+    tiles = keys.withColumn("shard", F.ntile(shards).over(Window.orderBy("key"))).where("shard > 1")
+    return [first.asDict() for _, first in sorted(tiles.groupBy("shard").agg(F.min("key")).collect())]
 
 
-def _shard_of(page_id: Column, starts: list[int]) -> Column:
-    """How many of the sorted ``starts`` are at most ``page_id``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+def _shard_of(key: Column, starts: list[dict]) -> Column:
+    """How many of the sorted ``starts`` are at most ``key``, by binary search."""
+    table = F.from_json(F.lit(json.dumps(starts)), "array<struct<page_id: bigint, digest: string>>")
     steps = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
     return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step - 1) <= page_id, low + step).otherwise(low)
+        steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step - 1) <= key, low + step).otherwise(low)
     )
 
 
 def _sorted_into_shards(records: DataFrame, revisits: DataFrame, starts: list[int]) -> DataFrame:
     """Revisit marks travel through the same sort as the pages, so that payloads are shuffled only once."""
     rows = records.unionByName(revisits, allowMissingColumns=True)
-    rows = rows.withColumn("shard", _shard_of(F.col("page_id"), starts)).repartitionById(len(starts) + 1, "shard")
+    rows = rows.withColumn("shard", _shard_of(_sort_key(), starts)).repartitionById(len(starts) + 1, "shard")
     return rows.sortWithinPartitions("page_id", "digest", F.asc_nulls_first("url"))
 
 
@@ -257,19 +263,34 @@ def _labelled(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
+class _Checksummed:
+    """Reads a stream and hashes what it has read."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream = stream
+        self.checksum = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        self.checksum.update(data := self._stream.read(size))
+        return data
+
+
 def _read_files(batches: Iterable[pa.RecordBatch], folder: str, payloads: bool) -> Iterator[pa.RecordBatch]:
     system, root = _open_folder(folder)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-        pending, held, count = [], 0, 0
-        with system.open_input_stream(f"{root}/{listed['file']}", compression=None) as raw, gzip.open(raw) as stream:
-            for count, record in enumerate(_parse(stream, listed["file"]), 1):
+        pending, held = [], 0
+        with (
+            system.open_input_stream(f"{root}/{listed['file']}", compression=None) as raw,
+            gzip.open(hashed := _Checksummed(raw)) as stream,
+        ):
+            for record in _parse(stream, listed["file"]):
                 pending.append(record if payloads else record | {"payload": None})
                 held += record["payload_bytes"] + len(record["url"])
                 if held >= _SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, _RECORDS)
                     pending, held = [], 0
-        if count != listed["records"]:
-            raise CorruptArchiveError(f"{listed['file']} has {count} records instead of {listed['records']}")
+        if hashed.checksum.hexdigest() != listed["sha256"]:
+            raise CorruptArchiveError(f"{listed['file']} differs from the manifest")
         yield pa.RecordBatch.from_pylist(pending, _RECORDS)
 
 

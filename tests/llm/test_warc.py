@@ -72,12 +72,23 @@ def test_files_are_sorted_rolled_and_the_same_for_any_layout_or_a_stopped_run(sp
     assert f"WARC-Block-Digest: sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}" in head
 
 
-def test_a_changed_payload_is_noticed(spark, tmp_path):
+def test_pages_that_share_an_id_or_have_none_are_spread_over_shards(spark, tmp_path):
+    rows = [((None, 7)[key % 2], url, html) for key, url, html in PAGES]
+    manifest = warc.write_archive(pages_of(spark, rows), str(tmp_path), warc.ArchiveSettings(min_shards=6))
+    assert manifest.count() == 6 and manifest.where("records > 15").isEmpty()
+    assert_same_rows(fetch(warc.read_pages(spark, str(tmp_path))), rows)
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "complaint"),
+    [(b"original", b"tampered", "damaged"), (b"Page-ID: 1", b"Page-ID: 2", "differs from the manifest")],
+)
+def test_a_changed_payload_or_header_is_noticed(spark, tmp_path, old, new, complaint):
     warc.write_archive(pages_of(spark, [(1, "u", "original")]), str(tmp_path), replace(SMALL_FILES, min_shards=1))
     ((name, content),) = archives(tmp_path).items()
     # Deliberately corrupted for this test.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(b"original", b"tampered")))
-    with pytest.raises(PythonException, match="damaged"):
+    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(old, new)))
+    with pytest.raises(PythonException, match=complaint):
         warc.read_records(spark, str(tmp_path)).collect()
 
 
