@@ -15,10 +15,12 @@ import math
 import re
 import unicodedata
 from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
 from functools import lru_cache
 from hashlib import shake_256
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -33,6 +35,12 @@ _ROUNDS = 10
 _MIN_KEY_BYTES = 16
 _SECRET_BLOCK = 512
 _CALENDAR = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTHS = "January February March April May June July August September October November December".split()
+# Ways to write a date, in order of precedence: 03/01/2017 is in March.
+_DATE_LAYOUTS = (
+    *("{y}-{m:02}-{d:02}", "{y}/{m:02}/{d:02}", "{d:02}.{m:02}.{y}", "{m:02}/{d:02}/{y}", "{d:02}/{m:02}/{y}"),
+    *("{d}.{m}.{y}", "{m}/{d}/{y}", "{d}/{m}/{y}", "{d} {month} {y}", "{month} {d}, {y}"),
+)
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _RESULT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
@@ -151,16 +159,42 @@ def _ip_address(cipher: Feistel, value: str) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(map(int, octets), alphabets, "ip")))
 
 
-def _date(cipher: Feistel, value: str) -> str | None:
-    separator = re.search("[-./]", value)[0]
-    order = {"-": "Ymd", ".": "dmY", "/": "mdY"}[separator]
-    parts = dict(zip(order, map(int, value.split(separator))))
+def _ipv6_address(cipher: Feistel, value: str) -> str | None:
+    """Keeps the first group, which names a registry rather than a network."""
     try:
-        day = _CALENDAR.index(date(parts["Y"], parts["m"], parts["d"]).toordinal())
+        IPv6Address(value)
     except ValueError:
         return None
-    new = date.fromordinal(_CALENDAR[cipher.permute(day, len(_CALENDAR), "date")])
-    return new.strftime(separator.join(f"%{part}" for part in order))
+    return value[:4] + _scramble(cipher, value[4:], "ipv6", (digits, ascii_lowercase[:6], ascii_uppercase[:6]))
+
+
+def _write_date(number: int, layout: str) -> str:
+    day = date.fromordinal(_CALENDAR[number])
+    return layout.format(y=day.year, m=day.month, d=day.day, month=_MONTHS[day.month - 1])
+
+
+def _read_date(value: str) -> tuple[int, str] | None:
+    """The day's number in the calendar, and the first layout that writes it this way."""
+    numbers = [_MONTHS.index(part) + 1 if part in _MONTHS else int(part) for part in re.findall(r"\w+", value)]
+    for layout in _DATE_LAYOUTS:
+        parts = dict(zip(re.findall("{(.)", layout), numbers))
+        with suppress(ValueError):
+            number = _CALENDAR.index(date(parts["y"], parts["m"], parts["d"]).toordinal())
+            if _write_date(number, layout) == value:
+                return number, layout
+    return None
+
+
+def _date(cipher: Feistel, value: str) -> str | None:
+    """Permutes until the day has parts of the same widths and cannot be taken for one of another layout."""
+    if not (reading := _read_date(value)):
+        return None
+    number, layout = reading
+    while True:
+        number = cipher.permute(number, len(_CALENDAR), "date")
+        new = _write_date(number, layout)
+        if re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value) and _read_date(new) == (number, layout):
+            return new
 
 
 @lru_cache(maxsize=4096)
@@ -195,8 +229,8 @@ class _Kind(NamedTuple):
 
 
 def _number(layout: str) -> re.Pattern:
-    """The layout where it is not part of a longer word or number."""
-    return re.compile(rf"(?=[\d(+A-Z])(?<![\w+])(?<!\d[-./])({layout})(?!\w|[-./]\d)", re.ASCII)
+    """The layout where it is not part of a longer word or number. A time of day may follow."""
+    return re.compile(rf"(?=[\d(+A-Z])(?<![\w+])(?<!\d[-./])({layout})(?:(?!\w|[-./]\d)|(?=T\d\d:))", re.ASCII)
 
 
 # In order of precedence. No pattern can backtrack far, so a search takes time in proportion to the text.
@@ -208,7 +242,9 @@ _KINDS = (
     _Kind("card", _number(r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
     _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     _Kind("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    _Kind("date", _number(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"), _date),
+    _Kind("ip", _number(r"(?i:2[\da-f]{3}(?:::?[\da-f]{1,4}){2,7})"), _ipv6_address),
+    _Kind("date", _number(r"\d{4}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]\d{4}"), _date),
+    _Kind("date", _number(r"(?:\d\d? (?:{0})|(?:{0}) \d\d?,) \d\d\d\d".format("|".join(_MONTHS))), _date),
     _Kind("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
     _Kind("phone", _number(r"\+[1-9]\d{0,14}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,10}){0,5}"), _phone),
 )
@@ -232,9 +268,11 @@ def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
 def pseudonymise(documents: DataFrame, key: bytes, spans_column: str | None = None) -> DataFrame:
     """Replace the personal data in ``text``; lengths and all other characters stay.
 
-    It covers card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4
-    addresses, dates from 1900 to 2099 (2017-03-01, 01.03.2017, 03/01/2017), the names in e-mail
-    addresses and access tokens. A look-alike that fails its check is left alone.
+    It covers card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4 and
+    public IPv6 addresses, dates from 1900 to 2099, the names in e-mail addresses and access tokens. A
+    look-alike that fails its check is left alone. 2017-03-01, 2017/03/01, 01.03.2017 and 03/01/2017
+    become one and the same day. Spellings whose width or reading depends on the day (3/1/2017,
+    25/12/2017, 1 March 2017) stay linked only to the same spelling.
 
     Each row is handled on its own, however long, so repeats stay repeats. A null text stays null and
     has no spans. Other columns are kept, except one named ``spans_column``, which gets the spans.

@@ -1,8 +1,8 @@
 """Pseudonyms. Every number, address, token and key here is made up for the tests."""
 
 import re
-from datetime import datetime
-from ipaddress import IPv4Address
+from datetime import datetime, timedelta
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -30,8 +30,13 @@ VALUES = [
     ("phone", "+1 (555) 555-0123", re.compile(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}").fullmatch),
     ("phone", "+44 20 7946 0958", re.compile(r"\+44 \d\d \d{4} \d{4}").fullmatch),
     ("ip", "192.0.2.17", IPv4Address),
+    ("ip", "2001:db8::8a2e:370:7334", IPv6Address),
     ("date", "2016-02-29", datetime.fromisoformat),
     ("date", "31.12.1999", lambda value: datetime.strptime(value, "%d.%m.%Y")),
+    ("date", "25/12/1999", lambda value: datetime.strptime(value, "%d/%m/%Y").day > 12),
+    ("date", "7/4/1976", lambda value: datetime.strptime(value, "%m/%d/%Y")),
+    ("date", "1 May 2017", lambda value: datetime.strptime(value, "%d %B %Y")),
+    ("date", "March 15, 1984", lambda value: datetime.strptime(value, "%B %d, %Y")),
     ("email", "Jo.Doe7@mail.example.com", re.compile(r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@mail\.example\.com").fullmatch),
     ("email", "иван@example.org", lambda value: value[:4].islower() and not value[:4].isascii()),
 ]
@@ -65,9 +70,19 @@ def test_spellings_of_one_value_stay_linked():
     assert digits("4111111111111111") == digits("4111-1111-1111-1111")
     assert digits("+1 (555) 555-0123")[1:] == digits("555.555.0123") == digits("+15555550123")[1:]
     assert pseudonym("1999-12-31").split("-") == pseudonym("31.12.1999").split(".")[::-1]
+    assert pseudonym("1999-12-31T23:59:00Z") == pseudonym("1999/12/31").replace("/", "-") + "T23:59:00Z"
+    assert pseudonym("2001:DB8::A1").lower() == pseudonym("2001:db8::a1")
     assert pseudonym("JO@Example.com").lower() == pseudonym("jo@example.com")
 
 
+@pytest.mark.parametrize("layout", ["{0:%d/%m/%Y}", "{0.day}/{0.month}/{0.year}", "{0:%B} {0.day}, {0.year}"])
+def test_no_two_days_of_a_year_merge_and_all_can_be_revealed(layout):
+    days = [layout.format(datetime(2016, 1, 1) + timedelta(number)) for number in range(366)]
+    hidden = list(map(pseudonym, days))
+    assert all(old != new and len(old) == len(new) for old, new in zip(days, hidden))
+    assert [pseudonym(new, Feistel(KEY, undo=True)) for new in hidden] == days
+
+
 def test_neighbouring_values_are_each_replaced():
     listed = [value for _, value, _ in VALUES]
     for separator in (" ", ", ", "|"):
@@ -83,7 +98,8 @@ def test_tokens_keep_their_alphabet():
 def test_look_alikes_are_left_alone():
     text = (
         "4111111111111112 GB83WEST12345698765432 000-12-3456 256.1.1.1 1.2.3.4.5 01.2.3.4 2017-02-30 3.14159 "
-        "version 4.0, +12 points, x4111111111111111 @home key: uncharacteristically"
+        "version 4.0, +12 points, x4111111111111111 @home key: uncharacteristically "
+        "2017:03:01 2001::1::2 13/13/1999 1.2/2000 31 June 2017"
     )
     assert rewrite_text(text, CIPHER) == (text, [])
 
