@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortflow.llm import texts
 from cohortflow.operators.joins import broadcast_if_small
@@ -29,6 +30,7 @@ _SLICE_BYTES = 24 << 20
 _CALL_BYTES = 2 << 10
 _CUT_CHARACTERS = 64
 _REMEMBERED_BYTES = 64 << 20
+_STOPS = ".,"
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _MANIFEST = "part int, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint, first_token bigint"
 
@@ -121,12 +123,15 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _tokens_end_at_spaces(json.loads(definition))
+        self._by_word = _tokens_end_with_words(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, column: pa.Array) -> pa.ListArray:
+        if not self._by_word:
+            return pa.array([self._ids_of([text.as_py()]) for text in column], pa.list_(pa.int32()))
         data, offsets = texts.utf8(column)
-        parts = texts.cut(data, offsets, _spaces_after_words(data) & self._by_word)
+        parts = texts.cut(data, offsets, _after_words(data))
         return parts.concatenate(self._recall(parts.distinct))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
@@ -143,13 +148,19 @@ class _Encoder:
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        spelled = words.to_numpy(zero_copy_only=False)
-        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
-        for run in texts.runs(pc.binary_length(words).to_numpy(), _CALL_BYTES):
-            encoding = self._tokenizer.encode(spelled[run].tolist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts[run] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=run.stop - run.start)
-        return texts.lists(np.concatenate(ids), texts.offsets_of(counts))
+        """Neighbours that cannot run together go in as one string, and the tokens' lengths tell them apart again."""
+        data, offsets = texts.utf8(words)
+        calls = list(texts.runs(np.diff(offsets), _CALL_BYTES))
+        apart = np.append(~_after_words(data)[offsets[:-1]], True)
+        apart[[call.start for call in calls]] = True
+        strings, number = texts.from_utf8(data, offsets[apart]).to_numpy(zero_copy_only=False), np.cumsum(apart) - 1
+        encoded = (self._ids_of(strings[number[call.start] : number[call.stop]].tolist()) for call in calls)
+        ids = np.concatenate([np.zeros(0, np.int32), *encoded])
+        return texts.lists(ids, np.searchsorted(texts.offsets_of(self._token_bytes[ids]), offsets))
+
+    def _ids_of(self, strings: list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -157,20 +168,36 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _tokens_end_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose pattern never joins a word to the space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    touches_space = any(
-        added["lstrip"] or added["rstrip"] or any(map(str.isspace, added["content"]))
+def _tokens_end_with_words(definition: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer: it spells every byte, and joins no word to a space or stop."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+        return False
+    alters = definition.get("normalizer") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    spans_words = any(
+        added["lstrip"] or added["rstrip"] or any(char.isspace() or char in _STOPS for char in added["content"])
         for added in definition["added_tokens"]
     )
-    return bool(plain) and not touches_space and not definition.get("normalizer")
+    return not alters and not spans_words and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(added.content.encode()) for number, added in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.int32)
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds after U+0021 to U+007E or U+00C0 to U+07FF, none of which is white space."""
-    after_word = np.zeros(len(data), bool)
+def _after_words(data: np.ndarray) -> np.ndarray:
+    """The bytes before which such a tokenizer always cuts.
+
+    These are the stops after a-z or U+00E0 to U+00F6, which are letters, and the spaces and line feeds
+    after U+0021 to U+007E or U+00C0 to U+07FF, none of which is white space.
+    """
+    after_word, after_letter = np.zeros((2, len(data)), bool)
     after_word[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
     after_word[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_word & ((data == 0x20) | (data == 0x0A))
+    after_letter[1:] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    after_letter[2:] |= (data[:-2] == 0xC3) & (data[1:-1] >= 0xA0) & (data[1:-1] <= 0xB6)
+    point, comma = _STOPS.encode()
+    return after_word & ((data == 0x20) | (data == 0x0A)) | after_letter & ((data == point) | (data == comma))

@@ -89,9 +89,10 @@ def test_remembering_and_forgetting_words_never_changes_the_ids(monkeypatch, rem
 def test_cutting_any_text_into_words_never_changes_the_ids():
     tokenizer = Tokenizer.from_file(tokenizer_path())
     encoder = orc_tokens._Encoder(tokenizer.to_str())
+    pieces = st.sampled_from([*"  \n\n\t\r\x1f\x85\xa0\u3000as'1.,é÷漢", "<|endoftext|>"])
 
     @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-    @given(st.lists(st.text("  \n\n\t\r\x1f\x85\xa0\u3000as'1.é漢", max_size=16), max_size=4))
+    @given(st.lists(st.lists(pieces, max_size=16).map("".join), max_size=4))
     def check(texts):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [tokenizer.encode(t).ids for t in texts]
 
