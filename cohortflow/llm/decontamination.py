@@ -50,7 +50,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     spark = documents.sparkSession
     with Scratch(spark, "index") as scratch:
-        found = contamination(PositionalIndex.build(documents, scratch.new_path()), benchmark, window, slop)
-        leaks = materialize(found.where("n_hit > 0").select("doc_id", "text_hash").distinct(), "leaks")
+        index = PositionalIndex.build(documents, scratch.new_path())
+        matched = index.search(item_windows(benchmark, window), slop).select(*_DOCUMENT).distinct()
+        found = index.documents().join(matched, _DOCUMENT, "left_semi")
+        leaks = materialize(found.select("doc_id", "text_hash").distinct(), "leaks")
     same_row = documents["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(text_or_empty()) == leaks["text_hash"])
     return documents.join(broadcast_if_small(leaks, row_bytes=48), same_row, "left_anti")

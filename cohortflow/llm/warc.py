@@ -167,7 +167,7 @@ def _shard_of(key: Column, starts: list[dict]) -> Column:
     )
 
 
-def _sorted_into_shards(records: DataFrame, revisits: DataFrame, starts: list[int]) -> DataFrame:
+def _sorted_into_shards(records: DataFrame, revisits: DataFrame, starts: list[dict]) -> DataFrame:
     """Revisit marks travel through the same sort as the pages, so that payloads are shuffled only once."""
     rows = records.unionByName(revisits, allowMissingColumns=True)
     rows = rows.withColumn("shard", _shard_of(_sort_key(), starts)).repartitionById(len(starts) + 1, "shard")
