@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.texts import text_or_empty
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WHITE_SPACE = " \t\n\v\f\r"
+_CARRIED = "carried"
 _WINDOW = 3
 _POSITION_BITS = 32
 
@@ -70,9 +72,7 @@ def build_ledger(documents: DataFrame) -> DataFrame:
     measured whole. Null and repeated ids pass through, other columns are ignored, and an empty
     table gives an empty ledger.
     """
-    entry = _let(_measure(text_or_empty()), lambda measured: measured.withField("failure_bits", _bits(measured)))
-    # Spark does not push a filter through a generator, so a later ``where`` cannot measure a text again.
-    return documents.select("doc_id", F.inline_outer(F.array(entry)))
+    return _measured(documents, F.col("doc_id")).withColumnRenamed(_CARRIED, "doc_id")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -82,7 +82,8 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 def keep_passing(documents: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The rows that the policy keeps, with all their columns unchanged."""
-    return documents.where(_let(_let(_measure(text_or_empty()), _bits), policy.keeps))
+    measured = _measured(documents, F.struct("*"))
+    return measured.where(policy.keeps(F.col("failure_bits"))).select(f"{_CARRIED}.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -128,9 +129,13 @@ def _patterns(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("failure_bits").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body and its lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def _step(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, in generated code.
+
+    Spark would copy a plain column's expression into each lambda or filter that uses it. It does not
+    look through a generator.
+    """
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def _bits(measured: Column) -> Column:
@@ -138,29 +143,37 @@ def _bits(measured: Column) -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
-def _measure(text: Column) -> Column:
-    def measurements(text: Column, words: Column, lines: Column) -> Column:
-        word_chars = F.length(F.array_join(words, ""))
-        amounts = {
-            "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(words),
-            "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_lines": F.size(lines),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(F.ltrim(line), 1, 1).isin(*"-*•"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
-        }
-        return F.struct(*(amount.cast("bigint").alias(name) for name, amount in amounts.items()))
-
-    def of_text(text: Column) -> Column:
-        words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        return _let(words, lambda words: _let(lines, lambda lines: measurements(text, words, lines)))
-
-    return _let(text, of_text)
+def _measured(documents: DataFrame, carried: Column) -> DataFrame:
+    """The ``carried`` column, then each text's measurements and ``failure_bits``."""
+    spaced = reduce(lambda text, char: F.replace(text, F.lit(char), F.lit(" ")), _WHITE_SPACE[1:], F.col("text"))
+    rows = _step(documents.select(carried.alias(_CARRIED), text_or_empty()), pieces=F.split(spaced, " "))
+    rows = _step(
+        rows,
+        words=F.array_remove("pieces", ""),
+        word_chars=F.length("text") - (F.size("pieces") - 1),
+        # Most of a text is small letters and spaces, so the patterns search only the rest.
+        rest=F.regexp_replace("text", f"[{ascii_lowercase}{_WHITE_SPACE}]++", ""),
+    )
+    rows = _step(
+        rows,
+        lines=F.filter(F.split("text", "\n"), lambda line: F.ltrim(line, F.lit(_WHITE_SPACE)) != ""),
+        windows=_sorted_windows(F.col("words")),
+    )
+    rows = _step(rows, suspects=_sorted_suspects(F.col("windows"), F.col("words")))
+    amounts = {
+        "n_words": F.size("words"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count("rest", F.lit("[#*$%&|<>]")),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _covered_words(F.col("suspects")),
+        "n_letters": F.col("word_chars") - F.regexp_count("rest", F.lit(r"[^\p{L}\p{M}]")),
+        "n_capitals": F.regexp_count("rest", F.lit(r"\p{Lu}")),
+        "n_lines": F.size("lines"),
+        "n_bullet_lines": F.size(F.filter("lines", lambda line: F.substring(F.ltrim(line), 1, 1).isin(*"-*•"))),
+        "n_ellipsis_lines": F.size(F.filter("lines", _trails_off)),
+    }
+    rows = _step(rows, measured=F.struct(*(amount.cast("bigint").alias(name) for name, amount in amounts.items())))
+    return rows.select(_CARRIED, "measured.*", _bits(F.col("measured")).alias("failure_bits"))
 
 
 def _trails_off(line: Column) -> Column:
@@ -168,37 +181,39 @@ def _trails_off(line: Column) -> Column:
     return trimmed.endswith("...") | trimmed.endswith("…")
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once.
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step if step else start) for step in range(_WINDOW)]
 
-    Sorting brings equal windows together. Plain numbers (a short hash above the position) are sorted
-    first, and only the few windows whose hash recurs are then sorted and compared as text.
-    """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(_WINDOW)]
+def _sorted_windows(words: Column) -> Column:
+    """Each window as one number, a short hash above its position, so that sorting brings equal windows together."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
+
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *_window(words, start)[1:]), _POSITION_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(firsts, packed))
 
-    def hashed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS) + start
+
+def _sorted_suspects(windows: Column, words: Column) -> Column:
+    """The text and start of the few windows whose hash recurs. Only the text decides whether they are equal."""
 
     def spelled(packed: Column) -> Column:
         start = packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("window"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), hashed)
-    suspects = _recurring(windows, lambda packed: F.shiftright(packed, _POSITION_BITS))
-    repeats = _recurring(F.transform(suspects, spelled), lambda found: found["window"])
-    covered = F.flatten(F.transform(repeats, lambda found: F.sequence(found["start"], found["start"] + _WINDOW - 1)))
-    return F.when(F.size(words) > _WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
+    return F.sort_array(F.transform(_recurring(windows, lambda packed: F.shiftright(packed, _POSITION_BITS)), spelled))
 
 
-def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key is shared by another. Items must sort by their key first."""
+def _covered_words(suspects: Column) -> Column:
+    """How many words lie in a window that occurs more than once."""
+    starts = _recurring(suspects, lambda found: found["window"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + _WINDOW - 1)))))
 
-    def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-        )
 
-    return _let(F.sort_array(items), beside_equal)
+def _recurring(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key is that of a neighbour."""
+    return F.filter(
+        ordered,
+        lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
+    )

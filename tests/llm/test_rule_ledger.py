@@ -1,7 +1,9 @@
 """Quality measurements against plain Python, and policies and ablations on a hand-made ledger."""
 
+import random
 import re
 from collections import Counter
+from unicodedata import category
 
 from cohortflow.llm import rule_ledger
 from cohortflow.llm.rule_ledger import BASE_POLICY, CURRENT_POLICY, RULES, mask_of
@@ -28,6 +30,20 @@ def test_measurements_equal_a_plain_count(spark):
     assert_same_rows(fetch(ledger.select("doc_id", *BASE)), [(key, *measured(text or "")) for key, text in rows])
 
 
+def test_letters_capitals_and_lines_are_counted_in_any_mix_of_characters(spark):
+    def counted(text):
+        kinds = list(map(category, text))
+        lines = sum(bool(line.strip(" \t\x0b\x0c\r")) for line in text.split("\n"))
+        return *measured(text), sum(kind[0] in "LM" for kind in kinds), kinds.count("Lu"), lines
+
+    chance, characters = random.Random(0), "aaaab    \n\n\t\x0b\x0c\r\x1c\x85\xa0ZÉß\u0301漢7#.😀"
+    rows = with_odd_rows("".join(chance.choices(characters, k=length)) for length in range(300))
+    documents = with_clashes(table(spark, rows), "carried", "pieces", "words", "rest", "lines", "windows", "measured")
+    ledger = rule_ledger.build_ledger(documents).select("doc_id", *BASE, "n_letters", "n_capitals", "n_lines")
+    assert_same_rows(fetch(ledger), [(key, *counted(text or "")) for key, text in rows])
+    assert_same_rows(fetch(rule_ledger.keep_passing(documents, rule_ledger.Policy(0, fatal=0))), fetch(documents))
+
+
 def test_each_rule_sets_its_own_bit_and_the_policy_weighs_them(spark):
     lines = [prose(seed, 12) for seed in range(10)]
     cases = [
@@ -74,7 +90,8 @@ def test_ablations_and_policy_changes_need_only_the_bits(spark):
 def test_a_filtered_ledger_measures_once_without_python_or_a_shuffle(spark, sample_dir):
     ledger = rule_ledger.build_ledger(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     plan = physical_plan(rule_ledger.apply_policy(ledger).where("kept AND n_repeat_words = 0"))
-    assert plan.count("regexp_extract_all") > 0 and sum("sort_array" in line for line in plan.splitlines()) == 1
+    # The windows are hashed once, and sorted once by hash and once by text.
+    assert [plan.count(step) for step in ("regexp_replace", "array_remove", "xxhash64", "sort_array")] == [1, 1, 1, 2]
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
