@@ -19,27 +19,42 @@ from cohortflow.session import Passes
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the current quality policy rejects, null and empty ones among them.
+
+    Each row is judged on its own, so repeated rows stay or go together.
+    """
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group of exact and near copies."""
+    """Keep one row, that with the lowest id, of each group of exact and near copies.
+
+    Null and empty texts are one group. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row, or a whole shorter item, of the folder's benchmark."""
+    """Drop the documents that quote ten words in a row, or a whole shorter item, of the folder's benchmark.
+
+    Null and empty texts are clean. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length, so that ``n_chars`` stays right."""
+    """Replace personal data by pseudonyms of the same length, so that ``n_chars`` stays right.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows remain equal.
+    """
     return pseudonymise(docs, pseudonym_key(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, and check that they decode to it."""
+    """Turn each text into SentencePiece ids, and check that they decode to it.
+
+    Every row gives one row, without its other columns. Null and empty texts have no ids.
+    """
     return encode_documents(docs, tokenizer_file(spark, PIECE_MODEL))
 
 
