@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
 from html import unescape
@@ -17,6 +18,7 @@ _FURNITURE = frozenset("nav aside header footer form dialog menu button select l
 _LAYOUT = frozenset("div section article main center details fieldset hgroup table thead tbody tfoot tr td th".split())
 _BLOCKS = PROSE | _FURNITURE | _LAYOUT
 _IN_PARAGRAPHS = frozenset("button select label svg object video audio".split())
+_CONTAINERS = _BLOCKS - PROSE - _IN_PARAGRAPHS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 # The open elements that a start tag ends without saying so.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -37,12 +39,17 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LAYOUT_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|\]')
 _NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)\d*(?![a-z0-9])")
 _DESCRIBES_PAGE = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:with|no)[-_]")
-# Elements nested deeper share their ancestor's node, and further look-alike siblings share a slot. No text is lost.
+# Elements nested deeper share their ancestor's node.
 _MAX_DEPTH = 100
+# In a layout, which serves only for alignment, further look-alike siblings are numbered copies of the last of these.
 _LOOK_ALIKES = 8
 
+# A slot of a layout and a copy of it: "/depth.number" for each further look-alike on the way down, so mostly "".
+Place = tuple[int, str]
+
 
 class Block(NamedTuple):
     """A run of text, the slot of the tree that holds it, and how many of its characters are links."""
@@ -53,9 +60,14 @@ class Block(NamedTuple):
 
 
 class Page(NamedTuple):
-    """``layout`` is the tree as JSON lists of a label and children. Its slots are numbered in document order."""
+    """``tree`` has a slot for every container, and ``layout`` is its folded form as JSON lists of a label and children.
+
+    ``places`` says where in the layout each slot of the tree lies. Both number their slots in document order.
+    """
 
+    tree: Tree
     layout: str
+    places: list[Place]
     blocks: list[Block]
 
 
@@ -68,6 +80,9 @@ class _Element:
     children: list[_Element] = field(default_factory=list)
     slots: int = 1
     offset: int = 0
+    shape: int = 0
+    repeat: int = 0
+    holds_container: bool = False
 
 
 def parse(html: str) -> Page:
@@ -133,9 +148,11 @@ class _Builder:
 
     def finish(self) -> Page:
         self._end_block()
-        layout = _fold(self._elements[0])
+        layout = _fold(self._elements)
         _inherit(self._elements, self._blocks)
-        return Page(layout, [Block(element.offset, *rest) for element, *rest in self._blocks if not element.furniture])
+        tree, places, slots = _place(self._elements)
+        blocks = [Block(slots[element], *rest) for element, *rest in self._blocks if not element.furniture]
+        return Page(tree, layout, places, blocks)
 
     def _push(self, tag: str, label: str, furniture: bool) -> None:
         element = parent = self._stack[-1][1]
@@ -181,21 +198,56 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
     return label, furniture
 
 
-def _fold(element: _Element) -> str:
-    """The layout below an element. Equal paragraphs share a slot, so pages of any length look alike."""
-    layouts, offsets = [json.dumps(element.label)], {}
-    for child in element.children:
-        alike = offsets.setdefault(layout := _fold(child), [])
-        if len(alike) < (1 if child.tag in PROSE else _LOOK_ALIKES):
-            alike.append(element.slots)
-            layouts.append(layout)
-            element.slots += child.slots
-        child.offset = alike[-1]
-    return f"[{','.join(layouts)}]"
+def _fold(elements: list[_Element]) -> str:
+    """The page's layout. Equal paragraphs and long runs of look-alikes are folded, so pages of any length align."""
+    shapes = {}
+    for element in reversed(elements):
+        kept, siblings = [], {}
+        element.holds_container = element.tag in _CONTAINERS
+        for child in element.children:
+            alike = siblings.setdefault(child.shape, [])
+            if len(alike) < (1 if child.tag in PROSE else _LOOK_ALIKES):
+                kept.append(child.shape)
+                child.offset = element.slots
+                element.slots += child.slots
+            else:
+                child.offset, child.repeat = alike[-1].offset, alike[-1].repeat + 1
+            alike.append(child)
+            element.holds_container |= child.holds_container
+        element.shape = shapes.setdefault((element.label, element.holds_container, *kept), len(shapes))
+
+    nodes, parts, pending = list(shapes), [], [elements[0].shape]
+    while pending:
+        if (shape := pending.pop()) is None:
+            parts.append("]")
+        else:
+            label, _, *children = nodes[shape]
+            parts.append(f",[{json.dumps(label)}")
+            pending += [None, *reversed(children)]
+    return "".join(parts)[1:]
+
+
+def _place(elements: list[_Element]) -> tuple[Tree, list[Place], dict[_Element, int]]:
+    """The page's tree, the place of each slot and the slot of each element. Only equal paragraphs share one."""
+    labels, parents, depths, places = [elements[0].label], [0], [0], [(0, "")]
+    slots, taken = {elements[0]: 0}, {}
+    for element in elements[1:]:
+        parent = slots[element.parent]
+        offset, copy = places[parent]
+        if element.repeat and element.holds_container:
+            copy += f"/{depths[parent] + 1}.{element.repeat}"
+        if (place := (offset + element.offset, copy)) not in taken:
+            taken[place] = len(places)
+            labels.append(element.label)
+            parents.append(parent)
+            depths.append(depths[parent] + 1)
+            places.append(place)
+        slots[element] = taken[place]
+    return Tree(labels, parents), places, slots
 
 
 def _inherit(elements: list[_Element], found: list[tuple[_Element, str, int]]) -> None:
-    """Make offsets absolute and pass furniture down the tree.
+    """Pass furniture down the tree.
 
     A wrapper around the headline and most of the text is not furniture, whatever it is called, and
     neither is a headline in an article's own header.
@@ -213,16 +265,22 @@ def _inherit(elements: list[_Element], found: list[tuple[_Element, str, int]]) -
         if element.tag in HEADINGS and parent.tag == "header" and parent.parent.tag in ("article", "main"):
             parent = parent.parent
         element.furniture = parent.furniture or element.furniture and not wraps_page
-        element.offset += element.parent.offset
 
 
 class Tree:
-    """A layout by slot number. Slot 0 is the page's body."""
-
-    def __init__(self, layout: str) -> None:
-        self.labels, self.parents, self.children, self._ends = [], [], [], []
-        self._add(json.loads(layout), 0)
-        self.tags = [label.partition(".")[0] for label in self.labels]
+    """Elements by slot number, in document order. Slot 0 is the page's body."""
+
+    def __init__(self, labels: list[str], parents: list[int]) -> None:
+        self.labels, self.parents = labels, parents
+        self.tags = [label.partition(".")[0] for label in labels]
+        self.children, self.depths = [[] for _ in labels], [0]
+        for slot, parent in enumerate(parents[1:], start=1):
+            self.children[parent].append(slot)
+            self.depths.append(self.depths[parent] + 1)
+        self._ends = list(range(1, len(labels) + 1))
+        for slot in reversed(range(len(labels))):
+            if children := self.children[slot]:
+                self._ends[slot] = self._ends[children[-1]]
 
     def subtree(self, slot: int) -> range:
         return range(slot, self._ends[slot])
@@ -231,18 +289,41 @@ class Tree:
         """The slot and those above it, up to the body."""
         return [slot, *self.lineage(self.parents[slot])] if slot else [slot]
 
-    def _add(self, node: list, parent: int) -> int:
-        slot = len(self.labels)
-        for column, value in (self.labels, node[0]), (self.parents, parent), (self.children, []), (self._ends, 0):
-            column.append(value)
-        self.children[slot] = [self._add(child, slot) for child in node[1:]]
-        self._ends[slot] = len(self.labels)
-        return slot
-
 
 @lru_cache(maxsize=256)
 def tree_of(layout: str) -> Tree:
-    return Tree(layout)
+    labels, parents, path = [], [], [0]
+    for token in _LAYOUT_TOKEN.findall(layout):
+        if token == "]":
+            path.pop()
+        else:
+            parents.append(path[-1])
+            path.append(len(labels))
+            labels.append(json.loads(token))
+    return Tree(labels, parents)
+
+
+def unfold(layout: str, wanted: Iterable[Place]) -> tuple[Tree, list[Place]]:
+    """A layout's tree with the copies that hold the ``wanted`` places written out, and the place of each slot."""
+    folded, copies, seen = tree_of(layout), defaultdict(list), set()
+    for slot, copy in wanted:
+        while copy and (slot, copy) not in seen:
+            seen.add((slot, copy))
+            outer, is_copied, number = copy.rpartition(f"/{folded.depths[slot]}.")
+            if is_copied:
+                copies[slot, outer].append((int(number), copy))
+                copy = outer
+            slot = folded.parents[slot]
+
+    places, parents, pending = [], [], [(0, "", 0)]
+    while pending:
+        slot, copy, parent = pending.pop()
+        for child in reversed(folded.children[slot]):
+            numbered = sorted([(0, copy), *copies.get((child, copy), ())], reverse=True)
+            pending += [(child, inner, len(places)) for _, inner in numbered]
+        places.append((slot, copy))
+        parents.append(parent)
+    return Tree([folded.labels[slot] for slot, _ in places], parents), places
 
 
 @lru_cache(maxsize=256)

@@ -4,6 +4,8 @@ Every page is aligned with its host's most common layout. Spark then counts, slo
 the pages put there. A text that nearly all of them repeat is template, and the part of the tree with the
 most varying text is the content. Only hashes and lengths are shuffled for this, and they are aggregated
 on the way, so a host may hold any share of the pages.
+
+Layouts are folded for the alignment alone. Each copy of a folded slot is counted, scored and judged by itself.
 """
 
 from __future__ import annotations
@@ -18,7 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cohortflow.llm.page_trees import HEADINGS, PROSE, Block, Tree, align, announces_furniture, parse, tree_of
+from cohortflow.llm.page_trees import (
+    HEADINGS,
+    PROSE,
+    Block,
+    Place,
+    Tree,
+    align,
+    announces_furniture,
+    parse,
+    tree_of,
+    unfold,
+)
 from cohortflow.llm.texts import map_batches, slices, text_or_empty
 from cohortflow.operators.joins import broadcast_if_small, match
 from cohortflow.session import Scratch, materialize
@@ -32,8 +45,9 @@ _STRAY_SHARE = 0.25
 _CAPTION_CHARACTERS = 80
 _BOXES = ("div", "section", "article")
 _ARTICLE_MARKUP = PROSE | {"section", "table", "thead", "tbody", "tfoot", "tr", "td", "th"}
-_WRAPPER = ("template", "content_slot", "constants", "rotating")
-_TEXT = pa.struct({"slot": pa.int32(), "hash": pa.int64(), "characters": pa.int64(), "opens_slot": pa.bool_()})
+_WRAPPER = ("template", "content", "constants", "rotating")
+_PLACE = {"slot": pa.int32(), "copy": pa.string()}
+_TEXT = pa.struct({**_PLACE, "hash": pa.int64(), "characters": pa.int64(), "opens_slot": pa.bool_()})
 _OUTLINES = pa.schema({"host": pa.string(), "layout": pa.string(), "texts": pa.list_(_TEXT)})
 
 
@@ -51,7 +65,7 @@ class Evidence:
 
 
 def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """Per ``host``, its ``template`` layout, ``content_slot``, ``constants`` (slot and hash) and ``rotating`` slots.
+    """Per ``host``, its ``template`` layout, ``content`` place, ``constants`` (place and hash) and ``rotating`` places.
 
     Every page counts, but copies of a page count once. Pages without a host teach nothing.
     """
@@ -60,10 +74,9 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
     def aligned(layouts: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array(map(align, layouts.to_pylist(), templates.to_pylist()), pa.list_(pa.int32()))
 
-    @F.arrow_udf("int")
-    def content_slot(templates: pa.Array, amounts: pa.Array) -> pa.Array:
-        hosts = zip(map(tree_of, templates.to_pylist()), map(dict, amounts.to_pylist()))
-        return pa.array([_content_slot(*host) for host in hosts], pa.int32())
+    @F.arrow_udf("struct<slot: int, copy: string>")
+    def content(templates: pa.Array, amounts: pa.Array) -> pa.Array:
+        return pa.array(map(_content_place, templates.to_pylist(), amounts.to_pylist()), pa.struct(_PLACE))
 
     hosted = _with_host(pages).where(F.isnotnull("host")).select("host", "html")
     with Scratch(pages.sparkSession, "wrappers") as scratch:
@@ -75,18 +88,18 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
 
         placed = match(outlines, slots, ["host", "layout"]).select("host", "to", F.inline("texts"))
         placed = placed.withColumn("slot", F.col("to")[F.col("slot")]).where("slot >= 0")
-        texts = placed.groupBy("host", "slot", "hash").agg(
+        texts = placed.groupBy("host", *_PLACE, "hash").agg(
             F.count("*").alias("pages"),
             F.max("characters").alias("characters"),
             F.count_if("opens_slot").alias("opens"),
         )
         rotates = F.col("filled") >= evidence.min_pages * F.col("variants")
         hosts = _slot_roles(scratch.table(texts), evidence).groupBy("host").agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "characters"))).alias("amounts"),
+            F.collect_list(F.struct(*_PLACE, "characters")).alias("amounts"),
             F.sort_array(F.flatten(F.collect_list("constants"))).alias("constants"),
-            F.sort_array(F.collect_list(F.when(rotates, F.col("slot")))).alias("rotating"),
+            F.sort_array(F.collect_list(F.when(rotates, F.struct(*_PLACE)))).alias("rotating"),
         )
-        wrappers = hosts.join(templates, "host").withColumn("content_slot", content_slot("template", "amounts"))
+        wrappers = hosts.join(templates, "host").withColumn("content", content("template", "amounts"))
         return materialize(wrappers.select("host", *_WRAPPER), "wrappers")
 
 
@@ -99,7 +112,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     long pages are read whole. Null ids and repeated rows pass through, other columns are ignored, and an
     empty table gives no rows.
     """
-    known = broadcast_if_small(wrappers, 2 * F.octet_length("template") + 32 * F.size("constants") + 128)
+    entries = F.size("constants") + F.size("rotating")
+    known = broadcast_if_small(wrappers, 2 * F.octet_length("template") + 56 * entries + 128)
     rows = _with_host(pages).join(known, "host", "left")
     extracted = map_batches(rows, _extract, "page_id bigint, url string, text string, wrapped boolean")
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "wrapped")
@@ -120,7 +134,8 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch["host"].to_pylist(), map(parse, batch["html"].to_pylist())):
             texts, filled = {}, set()
             for block in page.blocks:
-                texts.setdefault((block.slot, _hash(block)), (len(block.text) - block.linked, block.slot not in filled))
+                key = (*page.places[block.slot], _hash(block))
+                texts.setdefault(key, (len(block.text) - block.linked, block.slot not in filled))
                 filled.add(block.slot)
             if texts:
                 outlines.append({"host": host, "layout": page.layout, "texts": [key + texts[key] for key in texts]})
@@ -128,15 +143,24 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slot_roles(texts: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each slot's ``constants`` and its ``characters``, in which a text counts once however many pages repeat it."""
-    slots = texts.groupBy("host", "slot").agg(
+    """Each place's ``constants`` and its ``characters``, in which a text counts once however many pages repeat it."""
+    place = ["host", *_PLACE]
+    slots = texts.groupBy(*place).agg(
         F.sum("characters").alias("characters"), F.sum("opens").alias("filled"), F.count("*").alias("variants")
     )
-    recurring = match(texts.where(F.col("pages") >= evidence.min_pages), slots.drop("characters"), ["host", "slot"])
-    fixed = recurring.where(F.col("pages") >= evidence.min_share * F.col("filled")).groupBy("host", "slot", "variants")
-    fixed = fixed.agg(F.collect_list(F.struct("slot", "hash")).alias("constants"))
+    recurring = match(texts.where(F.col("pages") >= evidence.min_pages), slots.drop("characters"), place)
+    fixed = recurring.where(F.col("pages") >= evidence.min_share * F.col("filled")).groupBy(*place, "variants")
+    fixed = fixed.agg(F.collect_list(F.struct(*_PLACE, "hash")).alias("constants"))
     is_template = (F.size("constants") == F.col("variants")) | (F.size("constants") <= evidence.max_fixed_lines)
-    return slots.join(fixed.where(is_template).drop("variants"), ["host", "slot"], "left")
+    return slots.join(fixed.where(is_template).drop("variants"), place, "left")
+
+
+def _content_place(template: str, amounts: list[dict]) -> Place:
+    """Where a host has its content, by the ``characters`` that its pages put in each place."""
+    characters = {(amount["slot"], amount["copy"]): amount["characters"] for amount in amounts}
+    tree, places = unfold(template, characters)
+    filled = {slot: characters[place] for slot, place in enumerate(places) if place in characters}
+    return places[_content_slot(tree, filled)]
 
 
 def _container_scores(tree: Tree, characters: Mapping[int, int]) -> Counter:
@@ -188,15 +212,16 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "wrapped": wrapped})
 
 
-def _fitting_slot(tree: Tree, partners: list[int], wrapper: dict) -> int | None:
-    """The page's partner of the content slot, if most of the frames around the two are partners as well."""
-    if not wrapper["content_slot"] or wrapper["content_slot"] not in partners:
+def _fitting_slot(layout: str, partners: list[int], places: list[Place], wrapper: dict) -> int | None:
+    """The page's slot in the place of the content, if most of the frames around the two are partners as well."""
+    slot, copy = (wrapper["content"]["slot"], wrapper["content"]["copy"]) if wrapper["content"] else (0, "")
+    if not slot or (slot, copy) not in places:
         return None
-    template, root = tree_of(wrapper["template"]), partners.index(wrapper["content_slot"])
-    frame = partners[: root + 1] + partners[tree.subtree(root).stop :]
-    template_frame = len(template.labels) - len(template.subtree(wrapper["content_slot"])) + 1
+    template, root = tree_of(wrapper["template"]), partners.index(slot)
+    frame = partners[: root + 1] + partners[tree_of(layout).subtree(root).stop :]
+    template_frame = len(template.labels) - len(template.subtree(slot)) + 1
     matched = len(frame) - frame.count(-1)
-    return root if 2 * matched >= _MIN_FIT * (len(frame) + template_frame) else None
+    return places.index((slot, copy)) if 2 * matched >= _MIN_FIT * (len(frame) + template_frame) else None
 
 
 def _fullest_twin(tree: Tree, characters: Mapping[int, int], slot: int) -> int | None:
@@ -251,17 +276,18 @@ def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], ins
 
 
 def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
-    layout, blocks = parse(html)
-    tree = tree_of(layout)
+    tree, layout, own_places, blocks = parse(html)
     partners = align(layout, wrapper["template"]) if wrapper["template"] else [-1] * len(tree.labels)
-    fixed = {(constant["slot"], constant["hash"]) for constant in wrapper["constants"] or ()}
-    varying = [block for block in blocks if (partners[block.slot], _hash(block)) not in fixed]
+    places = [(partners[slot], copy) for slot, copy in own_places]
+    fixed = {(constant["slot"], constant["copy"], constant["hash"]) for constant in wrapper["constants"] or ()}
+    rotating = {(place["slot"], place["copy"]) for place in wrapper["rotating"] or ()}
+    varying = [block for block in blocks if (*places[block.slot], _hash(block)) not in fixed]
     plain, linked = Counter(), Counter()
     for block in varying or blocks:
         plain[block.slot] += len(block.text) - block.linked
         linked[block.slot] += block.linked
 
-    fitting = _fitting_slot(tree, partners, wrapper)
+    fitting = _fitting_slot(layout, partners, places, wrapper)
     wrapped = fitting and _fullest_twin(tree, plain, fitting)
     root = wrapped or _content_slot(tree, plain)
     inside = _from_headline(tree, plain, root)
@@ -271,7 +297,7 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
 
     def is_rotating_box(slot: int) -> bool:
         markup = {tree.labels[above] for above in tree.lineage(slot) if above in inside and above != root}
-        return partners[slot] in (wrapper["rotating"] or ()) and not markup <= _ARTICLE_MARKUP
+        return places[slot] in rotating and not markup <= _ARTICLE_MARKUP
 
     content = {slot for slot in plain if slot in inside and not is_menu(slot) and not is_rotating_box(slot)}
     content -= _inserts(tree, plain, blocks, inside)

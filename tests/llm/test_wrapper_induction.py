@@ -48,6 +48,13 @@ def pages_of(spark, rows):
     return table(spark, rows, "page_id", "url", "html")
 
 
+def wrongly_extracted(spark, cases):
+    """The urls of the cases (url, html, text) that give another text."""
+    pages = pages_of(spark, [(key, url, html) for key, (url, html, _) in enumerate(cases)])
+    texts = dict(values(extract_main_text(pages, induce_wrappers(pages)), "page_id", "text"))
+    return [url for key, (url, _, text) in enumerate(cases) if texts[key] != text]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
@@ -151,5 +158,33 @@ def test_odd_pages_and_hosts_keep_their_text(spark):
     assert_same_rows(fetch(extracted), [(key, url, text, len(text)) for key, url, _, text in cases])
 
 
+def test_a_long_unnamed_thread_does_not_outweigh_a_short_article(spark):
+    # The articles and comments are made up for the test.
+    threads = {
+        "boxes": ("{}", "<div class=r><p>{}</p></div>"),
+        "list": ("<ol>{}</ol>", "<li><div class=r><p>{}</p></div></li>"),
+        "rows": ("<table>{}</table>", "<tr><td>{}</td></tr>"),
+    }
+    cases = []
+    for (site, (thread, entry)), (number, length) in product(threads.items(), enumerate([60, 400, 700, 9, 2, 0, 300])):
+        title, article = prose(number, 4), prose(number + 20, 80)
+        entries = "".join(entry.format(prose(1000 * (number + 1) + at, 40)) for at in range(length))
+        html = f"<div class=q><h1>{title}</h1><p>{article}</div><div class=z>{thread.format(entries)}</div>"
+        cases += [(url, html, f"{title} {article}") for url in (f"http://{site}.example/{length}", f"{site} {length}")]
+    assert wrongly_extracted(spark, cases) == []
+
+
+def test_late_look_alikes_are_content_or_template_each_by_itself(spark):
+    cases = []
+    for number in range(1, 9):
+        parts = [prose(100 * number + at, 90 if at == 15 else 12) for at in range(20)]
+        rows = "".join(f"<div class=row><div class=cell><p>{part}</div></div>" for part in parts)
+        cases.append((f"http://rows.example/{number}", rows, parts[15]))
+        fixed, offer = [prose(at, 12) for at in range(5)], prose(number % 2 + 80, 8)
+        sections = "".join(f"<div class=s><p>{part}</div>" for part in [*parts, *fixed, offer])
+        cases.append((f"http://sections.example/{number}", f"<article>{sections}</article>", " ".join(parts)))
+    assert wrongly_extracted(spark, cases) == []
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages_of(spark, []), induce_wrappers(pages_of(spark, []))).isEmpty()
