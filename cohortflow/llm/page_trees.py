@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import lru_cache
 from html import unescape
+from itertools import product
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
@@ -42,8 +43,6 @@ _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"""
 _LAYOUT_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|\]')
 _NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)\d*(?![a-z0-9])")
 _DESCRIBES_PAGE = re.compile(r"(?:has|with|no|tag|category)[-_]|.*[-_](?:with|no)[-_]")
-# Elements nested deeper share their ancestor's node.
-_MAX_DEPTH = 100
 # In a layout, which serves only for alignment, further look-alike siblings are numbered copies of the last of these.
 _LOOK_ALIKES = 8
 
@@ -155,11 +154,10 @@ class _Builder:
         return Page(tree, layout, places, blocks)
 
     def _push(self, tag: str, label: str, furniture: bool) -> None:
-        element = parent = self._stack[-1][1]
-        if len(self._stack) <= _MAX_DEPTH:
-            element = _Element(tag, label, parent, furniture)
-            self._elements.append(element)
-            parent.children.append(element)
+        parent = self._stack[-1][1]
+        element = _Element(tag, label, parent, furniture)
+        self._elements.append(element)
+        parent.children.append(element)
         self._stack.append((tag, element))
         self._open_tags[tag] += 1
 
@@ -287,7 +285,25 @@ class Tree:
 
     def lineage(self, slot: int) -> list[int]:
         """The slot and those above it, up to the body."""
-        return [slot, *self.lineage(self.parents[slot])] if slot else [slot]
+        path = [slot]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path
+
+    def below(self, slots: Iterable[int]) -> set[int]:
+        """The slots and all those under them."""
+        found = set()
+        for slot in sorted(slots):
+            if slot not in found:
+                found.update(self.subtree(slot))
+        return found
+
+    def totals(self, amounts: Mapping[int, int]) -> list[int]:
+        """For each slot, the sum of the amounts in its subtree."""
+        sums = [amounts.get(slot, 0) for slot in self.subtree(0)]
+        for slot in reversed(self.subtree(0)[1:]):
+            sums[self.parents[slot]] += sums[slot]
+        return sums
 
 
 @lru_cache(maxsize=256)
@@ -336,21 +352,25 @@ def align(layout: str, template: str) -> list[int]:
     if layout == template:
         return list(one.subtree(0))
 
-    @cache
-    def table(mine: int, theirs: int) -> list[list[int]]:
-        rows = [[0] * (len(other.children[theirs]) + 1)]
+    candidates, tables = [(0, 0)], {}
+    for mine, theirs in candidates:
+        for child, partner in product(one.children[mine], other.children[theirs]):
+            if one.labels[child] == other.labels[partner]:
+                candidates.append((child, partner))
+    # Children before their parents, without recursion, because pages can be nested to any depth.
+    for mine, theirs in reversed(candidates):
+        rows = tables[mine, theirs] = [[0] * (len(other.children[theirs]) + 1)]
         for child in one.children[mine]:
             row = [0]
             for column, partner in enumerate(other.children[theirs]):
-                matched = table(child, partner)[-1][-1] + 1 if one.labels[child] == other.labels[partner] else 0
+                matched = tables[child, partner][-1][-1] + 1 if one.labels[child] == other.labels[partner] else 0
                 row.append(max(row[-1], rows[-1][column + 1], rows[-1][column] + matched))
             rows.append(row)
-        return rows
 
     slots, pairs = [-1] * len(one.labels), [(0, 0)]
     while pairs:
         mine, theirs = pairs.pop()
-        slots[mine], rows = theirs, table(mine, theirs)
+        slots[mine], rows = theirs, tables[mine, theirs]
         row, column = len(rows) - 1, len(rows[0]) - 1
         while rows[row][column]:
             if rows[row][column] == rows[row - 1][column]:

@@ -166,12 +166,14 @@ def _content_place(template: str, amounts: list[dict]) -> Place:
 def _container_scores(tree: Tree, characters: Mapping[int, int]) -> Counter:
     """The text in each container's own paragraphs. It counts for more beside a headline or in a declared article."""
     headed = {tree.parents[slot] for slot, amount in characters.items() if amount and tree.tags[slot] == "h1"}
-    scores = Counter()
+    declared = tree.below(slot for slot, tag in enumerate(tree.tags) if tag in ("article", "main"))
+    containers, scores = [], Counter()
+    for slot, tag in enumerate(tree.tags):
+        containers.append(containers[tree.parents[slot]] if tag in PROSE else slot)
     for slot, amount in characters.items():
-        path = tree.lineage(slot)
-        container = next(above for above in path if tree.tags[above] not in PROSE)
-        beside_headline = container in headed or tree.parents[container] in headed - {0}
-        cues = beside_headline + any(tree.tags[above] in ("article", "main") for above in path)
+        container = containers[slot]
+        beside_headline = container in headed or tree.parents[container] != 0 and tree.parents[container] in headed
+        cues = beside_headline + (slot in declared)
         scores[container] += amount * (1 if tree.tags[slot] in HEADINGS else _CUE_WEIGHT**cues)
     return scores
 
@@ -186,22 +188,18 @@ def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
 
 def _widened(tree: Tree, characters: Mapping[int, int], chosen: int) -> int:
     """Climb for as long as that adds little but a headline, loose paragraphs or further sections of the same kind."""
-    prose, has_headline = Counter(), set()
-    for slot in filter(characters.get, characters):
-        if tree.tags[slot] == "h1":
-            has_headline.update(tree.lineage(slot))
-        elif tree.tags[slot] not in HEADINGS:
-            prose.update(dict.fromkeys(tree.lineage(slot), characters[slot]))
+    headlines = tree.totals({slot: amount for slot, amount in characters.items() if tree.tags[slot] == "h1"})
+    prose = tree.totals({slot: amount for slot, amount in characters.items() if tree.tags[slot] not in HEADINGS})
 
     for slot, parent in pairwise(tree.lineage(chosen)[:-1]):
-        is_whole = chosen in has_headline and tree.tags[slot] != "section"
+        is_whole = headlines[chosen] and tree.tags[slot] != "section"
         is_anonymous_box = tree.labels[slot] in ("td", "tr") or tree.labels[slot] == "div" and tree.children[slot]
-        others = [other for other in tree.children[parent] if other != slot and other in prose]
+        others = [other for other in tree.children[parent] if other != slot and prose[other]]
         boxes = [other for other in others if tree.tags[other] not in PROSE]
         alike = sum(prose[box] for box in boxes if tree.labels[box] == tree.labels[slot] and not is_anonymous_box)
         if is_whole or sum(prose[box] for box in boxes) - alike > _STRAY_SHARE * alike:
             break
-        if others or parent in has_headline:
+        if others or headlines[parent]:
             chosen = parent
     return chosen
 
@@ -246,7 +244,7 @@ def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], ins
     Such a box is captioned as furniture, or surrounds paragraphs that lie loose in the body, or follows the
     last paragraph and is either a signed entry in a thread or a heading over nothing but links and such entries.
     """
-    boxes = [slot for slot in inside[1:] if tree.tags[slot] in _BOXES or tree.tags[slot] == "li"]
+    boxes = {slot for slot in inside[1:] if tree.tags[slot] in _BOXES or tree.tags[slot] == "li"}
     scores = _container_scores(tree, characters) if boxes else {}
     main = max(sorted(slot for slot in scores if slot in inside), key=scores.get, default=None)
     if main is None:
@@ -254,25 +252,31 @@ def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], ins
     paragraphs = {main, *(slot for slot in tree.children[main] if tree.tags[slot] in PROSE)}
     own = [at for at, block in enumerate(blocks) if block.slot in paragraphs] or [len(blocks)]
     opens_at = {block.slot: at for at, block in reversed(list(enumerate(blocks)))}
-    inserts, spine = set(), tree.lineage(main)
+    filled, spine = tree.totals(dict.fromkeys(opens_at, 1)), set(tree.lineage(main))
+    has_prose = {slot for slot in opens_at if tree.tags[slot] not in HEADINGS and characters.get(slot)}
 
-    def is_insert(box: int, filled: list[int]) -> bool:
-        first = blocks[at := min(map(opens_at.get, filled))]
+    def is_insert(box: int) -> bool:
+        first = blocks[at := opens_at[box]]
         is_captioned = len(first.text) <= _CAPTION_CHARACTERS and box in (first.slot, tree.parents[first.slot])
-        continues_article = tree.tags[box] == "li" or tree.labels[box] == tree.labels[main] and len(filled) > 1
+        continues_article = tree.tags[box] == "li" or tree.labels[box] == tree.labels[main] and filled[box] > 1
         if is_captioned and announces_furniture(first.text) and not continues_article:
             return True
         if main == tree.parents[box] == 0 and tree.tags[box] == "div" and len(own) > 2:
             return not own[0] < at < own[-1]
-        is_signed = is_captioned and tree.tags[first.slot] in _BOXES and len(filled) > 1
-        is_hollow = all(tree.tags[slot] in HEADINGS or slot in inserts or not characters.get(slot) for slot in filled)
+        is_signed = is_captioned and tree.tags[first.slot] in _BOXES and filled[box] > 1
+        is_hollow = box not in has_prose
         return at > own[-1] and (is_signed and tree.parents[box] not in spine or is_hollow and not continues_article)
 
-    for box in reversed(boxes):
-        filled = [slot for slot in tree.subtree(box) if slot in opens_at]
-        if filled and box not in spine and is_insert(box, filled):
-            inserts.update(filled)
-    return inserts
+    # From the leaves up, so that each box knows its first block and whether prose is left in it.
+    inserts = []
+    for slot in filter(filled.__getitem__, reversed(inside)):
+        parent = tree.parents[slot]
+        if slot in boxes and slot not in spine and is_insert(slot):
+            inserts.append(slot)
+        elif slot in has_prose:
+            has_prose.add(parent)
+        opens_at[parent] = min(opens_at[slot], opens_at.get(parent, len(blocks)))
+    return tree.below(inserts)
 
 
 def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
@@ -291,13 +295,13 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     wrapped = fitting and _fullest_twin(tree, plain, fitting)
     root = wrapped or _content_slot(tree, plain)
     inside = _from_headline(tree, plain, root)
+    boxed = tree.below(slot for slot in inside if slot != root and tree.labels[slot] not in _ARTICLE_MARKUP)
 
     def is_menu(slot: int) -> bool:
         return tree.tags[slot] not in HEADINGS and linked[slot] > _MENU_LINK_SHARE * (plain[slot] + linked[slot])
 
     def is_rotating_box(slot: int) -> bool:
-        markup = {tree.labels[above] for above in tree.lineage(slot) if above in inside and above != root}
-        return places[slot] in rotating and not markup <= _ARTICLE_MARKUP
+        return places[slot] in rotating and slot in boxed
 
     content = {slot for slot in plain if slot in inside and not is_menu(slot) and not is_rotating_box(slot)}
     content -= _inserts(tree, plain, blocks, inside)

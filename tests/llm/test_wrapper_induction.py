@@ -186,5 +186,23 @@ def test_late_look_alikes_are_content_or_template_each_by_itself(spark):
     assert wrongly_extracted(spark, cases) == []
 
 
+@pytest.mark.parametrize("depth", [99, 100, 150, 20_000])
+def test_furniture_goes_at_any_depth(depth):
+    parts = '<nav>menu</nav><p>kept</p><div class="comments"><p>remark</div><footer><p>legal</footer><p>also kept'
+    assert [block.text for block in parse("<div>" * depth + parts).blocks] == ["kept", "also kept"]
+
+
+def test_deep_pages_are_read_like_shallow_ones(spark):
+    cases = []
+    for site, number in product(("news", "portal", "coded"), range(1, 7)):
+        url, html, text = page(site, number)
+        cases.append((url, "<div>" * 3000 + html, text))
+    # A made-up thread whose entries are never closed, so that each lies within the one before.
+    thread = "".join(f"<div class=r><p>{prose(at, 10)}" for at in range(20_000))
+    html = f"<div class=q><h1>Title</h1><p>{prose(1, 80)}</div><div class=z>{thread}"
+    cases.append(("http://unclosed.example", html, f"Title {prose(1, 80)}"))
+    assert wrongly_extracted(spark, cases) == []
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages_of(spark, []), induce_wrappers(pages_of(spark, []))).isEmpty()
