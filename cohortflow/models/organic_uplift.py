@@ -13,19 +13,29 @@ exceeds ``baseline_r2``, the same score without any spend.
 
 from collections.abc import Sequence
 from datetime import date
+from math import tau
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cohortflow.config import Studio
 from cohortflow.functions.marketing import ORGANIC, network_name
 from cohortflow.functions.numbers import ratio
-from cohortflow.models.task_fits import UPLIFT_ESTIMATES, fit_uplift
-from cohortflow.schemas import DOUBLE, INT, TEXT, record
+from cohortflow.models.task_fits import solve_uplift
+from cohortflow.operators.joins import match
+from cohortflow.schemas import DOUBLE, record
+from cohortflow.session import Scratch, materialize
 
-_FIT = record(network=TEXT, spend=DOUBLE, days=INT, status=TEXT, **dict.fromkeys(UPLIFT_ESTIMATES, DOUBLE))
+CARRY_OVERS = (0.0, 0.4, 0.7, 0.9)
+HALF_SATURATIONS = (8.0, 2.0, 0.5)
+
+_SETTING = ("carry_over", "half_saturation")
+_BASELINE_TERMS = 11
+# Within so many days, the powers of a carry-over stay in the range of a double.
+_STRETCH_DAYS = 256
+_FIT = record(**dict.fromkeys(("weights", "baseline_weights", "uplift_installs", "standard_error"), ArrayType(DOUBLE)))
 
 
 def organic_uplift(installs: DataFrame, spending: DataFrame, as_of: date, studio: Studio) -> DataFrame:
@@ -47,20 +57,22 @@ def market_uplift(
 
     ``organic`` holds ``installs`` by ``date``, and ``spend`` holds ``spend`` by ``date`` and ``network``. Where
     nothing can be estimated, the row stays with null estimates and a ``status`` that says why. Spark
-    reduces both tables to daily sums, so a task holds one figure per day and network of one market.
+    reduces the days to sums of products, so a task solves one market at one setting and holds no daily series.
     """
-
-    def fit(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        return fit_uplift(series, gaps_are_zero).assign(**dict(zip(market, key)))
-
     network = network_name(F.col("network"), studio).alias("network")
     causes = spend.select(*market, "date", F.lit(True).alias("is_spend"), network, F.col("spend").alias("amount"))
     outcomes = organic.select(*market, "date", F.lit(False).alias("is_spend"), F.col("installs").alias("amount"))
     both = causes.unionByName(outcomes, allowMissingColumns=True).where(F.col("date") < as_of)
-    days = both.groupBy(*market, "is_spend", "network", F.unix_date("date").alias("day"))
-    series = days.agg(F.sum("amount").cast("double").alias("amount"))
+    daily = both.groupBy(*market, "is_spend", "network", F.unix_date("date").alias("day"))
+    amount = F.nanvl(F.sum("amount").cast("double"), F.lit(None))
 
-    fits = series.groupBy(*market).applyInPandas(fit, StructType([*series.select(*market).schema, *_FIT]))
+    with Scratch(spend.sparkSession, "uplift") as scratch:
+        series = scratch.table(daily.agg(amount.alias("amount")))
+        days = scratch.table(_known_days(series, market, gaps_are_zero))
+        networks = scratch.table(_networks(series, days, market))
+        design = scratch.table(_design(_lingering(series, days, networks, market), days, market))
+        solved = scratch.table(_solve(design, days, market))
+        fits = materialize(_estimates(networks, days, _best_setting(solved, design, market), market), "uplift")
     supported = F.expr("holdout_r2 > baseline_r2 AND uplift_installs > 2 * standard_error")
     return fits.select(
         *market,
@@ -78,3 +90,119 @@ def market_uplift(
         F.coalesce(supported, F.lit(False)).alias("supported"),
         "status",
     )
+
+
+def _each(name: str, values: Sequence[float]) -> Column:
+    return F.explode(F.lit(list(values))).alias(name)
+
+
+def _known_days(series: DataFrame, market: Sequence[str], gaps_are_zero: bool) -> DataFrame:
+    """The days with known ``installs``. Their ``variables`` are weekdays, trend, bend, yearly wave and installs."""
+    days = series.where("NOT is_spend AND amount IS NOT NULL").select(*market, "day", F.col("amount").alias("installs"))
+    if gaps_are_zero:
+        spans = days.groupBy(*market).agg(F.sequence(F.min("day"), F.max("day")).alias("span"))
+        days = match(spans.select(*market, F.explode("span").alias("day")), days, [*market, "day"])
+        days = days.fillna({"installs": 0})
+    day = F.col("day")
+    weekdays = [(F.pmod(day, 7) == weekday).cast("double") for weekday in range(7)]
+    trend, year = (day - F.avg(day).over(Window.partitionBy(*market))) / 365.25, tau * day / 365.25
+    variables = F.array(*weekdays, trend, trend * trend, F.sin(year), F.cos(year), "installs")
+    return days.withColumns({"variables": variables, "held_out": F.pmod(F.floor(day / 7), 4) == 0})
+
+
+def _paid(series: DataFrame) -> DataFrame:
+    return series.where("is_spend").drop("is_spend").withColumn("amount", F.greatest("amount", F.lit(0.0)))
+
+
+def _networks(series: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Each network's ``usual`` level and ``spend`` on known days. Those with such spend get a ``position``."""
+    paid = match(_paid(series), days.select(*market, "day", "installs"), [*market, "day"])
+    networks = paid.groupBy(*market, "network").agg(
+        F.expr("bround(sum(if(installs IS NULL, 0, amount)), 6)").alias("spend"),
+        F.expr("avg(nullif(amount, 0))").alias("usual"),
+    )
+    active = F.col("spend") > 0
+    position = F.row_number().over(Window.partitionBy(*market, active).orderBy(F.asc_nulls_last("network"))) - 1
+    return networks.withColumn("position", F.when(active, position))
+
+
+def _lingering(series: DataFrame, days: DataFrame, networks: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Per known day, network and carry-over, the moving average of all spend so far, starting at the first day's."""
+    starts = series.groupBy(*market).agg(F.min("day").alias("first_day"))
+    active = match(networks.where("position IS NOT NULL"), starts, market)
+    paid = match(_paid(series), active, [*market, "network"], "inner")
+    known = match(days.select(*market, "day", F.lit(0.0).alias("amount")), active, market, "inner")
+    rows = paid.unionByName(known).groupBy(*market, "position", "usual", "first_day", "day")
+    rows = rows.agg(F.sum("amount").alias("amount")).select("*", _each("carry_over", CARRY_OVERS))
+
+    # A running sum gives what lingers from the day's own stretch; the end of every earlier stretch adds the rest.
+    day, carry_over, keys = F.col("day"), F.col("carry_over"), [*market, "position", "carry_over"]
+    rows = rows.repartition(*keys).withColumn("stretch", F.floor(day / _STRETCH_DAYS))
+    history, stretch = Window.partitionBy(*keys).orderBy(day), Window.partitionBy(*keys, "stretch").orderBy(day)
+    fresh = F.col("amount") * F.when(day == F.col("first_day"), 1).otherwise(1 - carry_over)
+    fading = F.when(carry_over > 0, F.pow(carry_over, F.pmod(day, _STRETCH_DAYS)))
+    rows = rows.withColumn("recent", F.coalesce(fading * F.sum(fresh / fading).over(stretch), fresh))
+    rows = rows.withColumn("end", F.when(F.lead("stretch").over(history) > F.col("stretch"), F.struct(day, "recent")))
+    rows = rows.withColumn("ends", F.collect_list("end").over(history.rowsBetween(Window.unboundedPreceding, -1)))
+    lingering = F.aggregate("ends", "recent", lambda total, end: total + end.recent * F.pow(carry_over, day - end.day))
+    return rows.select(*keys, "day", "usual", lingering.alias("lingering"))
+
+
+def _design(lingering: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
+    """The known days at each setting, their ``variables`` extended by how near to its ceiling each network is."""
+    levels = F.sort_array(F.collect_list(F.struct("position", "lingering", "usual")))
+    spending = lingering.groupBy(*market, "day", "carry_over").agg(levels.alias("levels"))
+    rows = match(spending, days, [*market, "day"], "inner").select("*", _each("half_saturation", HALF_SATURATIONS))
+    pressures = F.transform("levels", lambda at: at.lingering / (at.lingering + F.col("half_saturation") * at.usual))
+    return rows.withColumn("variables", F.concat("variables", pressures)).drop("levels")
+
+
+def _sums_of_products(rows: DataFrame, keys: Sequence[str], first_row: int = 0) -> DataFrame:
+    """The lower triangle of the variables' Gram matrix from ``first_row`` on, for held-out and other days apart."""
+    cells = rows.select(*keys, "held_out", "variables", F.posexplode("variables").alias("row", "one"))
+    cells = cells.where(F.col("row") >= first_row).select("*", F.posexplode("variables").alias("column", "other"))
+    triangle = cells.where(F.col("column") <= F.col("row")).groupBy(*keys, "held_out", "row", "column")
+    return triangle.agg(F.sum(F.col("one") * F.col("other")).alias("total"))
+
+
+def _solve(design: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
+    """The fit of every market with enough days, at every setting."""
+    keys = [*market, *_SETTING]
+
+    def solve(sums: pd.DataFrame) -> pd.DataFrame:
+        fit = solve_uplift(sums, _BASELINE_TERMS)
+        return sums[keys].head(1).assign(**{name: [fit[name]] for name in fit}) if fit else pd.DataFrame()
+
+    baseline = _sums_of_products(days, market).select("*", _each("carry_over", CARRY_OVERS))
+    baseline = baseline.select("*", _each("half_saturation", HALF_SATURATIONS))
+    sums = baseline.unionByName(_sums_of_products(design, keys, _BASELINE_TERMS + 1))
+    return sums.groupBy(*keys).applyInPandas(solve, StructType([*sums.select(*keys).schema, *_FIT]))
+
+
+def _best_setting(solved: DataFrame, design: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Each market's fit that explains most of the held-out days' variance; the scores are null if there is none."""
+
+    def explained(weights: str) -> Column:
+        parts = F.transform(weights, lambda weight, at: weight * F.col("variables")[at])
+        error = F.aggregate(parts, "installs", lambda rest, part: rest - part)
+        return 1 - F.try_divide(F.avg(F.pow(error, 2)), F.var_pop("installs"))
+
+    keys = [*market, *_SETTING]
+    scores = match(design.where("held_out"), solved, keys, "inner").groupBy(*keys)
+    scores = scores.agg(explained("weights").alias("holdout_r2"), explained("baseline_weights").alias("baseline_r2"))
+    # Of settings that do equally well, the one with the least delay and the least saturation is taken.
+    order = F.expr("bround(coalesce(holdout_r2, 0), 9)").desc(), "carry_over", F.desc("half_saturation")
+    rank = F.row_number().over(Window.partitionBy(*market).orderBy(*order))
+    return match(solved, scores, keys).withColumn("rank", rank).where("rank = 1")
+
+
+def _estimates(networks: DataFrame, days: DataFrame, best: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Every network's estimates, with a ``status`` of ``fitted`` or the reason why it has none."""
+    totals = days.groupBy(*market).agg(F.count("*").alias("days"), F.sum("installs").alias("organic_installs"))
+    rows = match(match(networks, totals, market), best, market)
+    status = F.when(F.isnull("days"), "no installs").when(F.isnull("weights"), "too few days")
+    rows = rows.withColumn("status", status.when(F.isnull("position"), "no spend").otherwise("fitted"))
+    own = {name: F.nanvl(F.get(name, "position"), F.lit(None)) for name in ("uplift_installs", "standard_error")}
+    shared = ("organic_installs", *_SETTING, "holdout_r2", "baseline_r2")
+    fitted = {name: F.when(F.col("status") == "fitted", F.col(name)) for name in shared}
+    return rows.withColumns({**own, **fitted, "days": F.coalesce("days", F.lit(0)).cast("int")})

@@ -1,11 +1,10 @@
-"""The two small fits that run in NumPy inside tasks, on curves that Spark has already aggregated.
+"""The two small fits that run in NumPy inside tasks, on curves and sums that Spark has already aggregated.
 
 This module imports nothing from the package and is shipped with the tasks by value, so executors
 need only NumPy, pandas and Arrow.
 """
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,18 +12,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Of settings that do equally well, the first is taken: the least delay and the least saturation.
-CARRY_OVERS = (0.0, 0.4, 0.7, 0.9)
-HALF_SATURATIONS = (8.0, 2.0, 0.5)
-UPLIFT_ESTIMATES = (
-    "uplift_installs",
-    "standard_error",
-    "organic_installs",
-    "carry_over",
-    "half_saturation",
-    "holdout_r2",
-    "baseline_r2",
-)
+# Sums of products resolve half the digits of the figures in them; any weaker direction is rounding noise.
+_RESOLUTION = 1e-7
 
 
 class ConvergenceError(RuntimeError):
@@ -55,75 +44,50 @@ def fit_power_curves(curves: np.ndarray, grid_size: int = 257) -> dict[str, np.n
     return {"level": level, "exponent": exponent, "explained": level * overlap / (curves**2).sum(axis=1)}
 
 
-def fit_uplift(series: pd.DataFrame, gaps_are_zero: bool) -> pd.DataFrame:
-    """Fit daily organic installs to a baseline plus each network's lingering, saturating spend.
+def solve_uplift(sums: pd.DataFrame, terms: int) -> dict[str, np.ndarray]:
+    """Solve one market at one setting from its sums of products; empty if it has too few days.
 
-    ``series`` holds an ``amount`` per ``day``: a ``network``'s spend where ``is_spend``, else the installs.
-    Every network gets a row, with a ``status`` of ``fitted`` or the reason why it has no estimate.
+    ``sums`` holds the ``total`` per ``row``, ``column`` and whether its days are ``held_out``. The variables are the
+    baseline's ``terms``, of which the first seven mark the weekdays, then the installs, then each network's pressure.
+    ``weights`` and ``baseline_weights`` are fitted without the held-out days, and predict installs from the variables.
     """
-    paid, organic = series[series["is_spend"]], series[~series["is_spend"]].dropna(subset="amount")
-    column, networks = pd.factorize(paid["network"], sort=True, use_na_sentinel=False)
-    days = np.arange(series["day"].min(), series["day"].max() + 1)
-    spend, installs = np.zeros((len(days), len(networks))), np.full(len(days), np.nan)
-    spend[paid["day"] - days[0], column] = paid["amount"].fillna(0).clip(lower=0)
-    if gaps_are_zero:
-        installs[(days >= organic["day"].min()) & (days <= organic["day"].max())] = 0
-    installs[organic["day"] - days[0]] = organic["amount"]
-
-    known = ~np.isnan(installs)
-    rows = pd.DataFrame({"network": networks.astype(object), "spend": spend[known].sum(axis=0).round(6)})
-    rows = rows.assign(days=known.sum(), **dict.fromkeys(UPLIFT_ESTIMATES, np.nan))
-    if not known.any():
-        return rows.assign(status="no installs")
-    outcome, baseline, active = installs[known], _baseline(days[known]), rows["spend"].to_numpy() > 0
-    if len(outcome) <= baseline.shape[1] + 1:
-        return rows.assign(status="too few days")
-    if not active.any():
-        return rows.assign(status="no spend")
-
-    held_out = days[known] // 7 % 4 == 0
-    pressures = {setting: pressure[known] for setting, pressure in _pressures(spend[:, active])}
-    scores = {setting: _holdout_r2(baseline, pressure, outcome, held_out) for setting, pressure in pressures.items()}
-    best = max(scores, key=lambda setting: np.nan_to_num(scores[setting]).round(9))
-    exposure = pressures[best].sum(axis=0)
-    estimates = {
-        "uplift_installs": _fit_with_positive_effects(baseline, pressures[best], outcome)[1] * exposure,
-        "standard_error": _standard_errors(baseline, pressures[best], outcome) * exposure,
-        "organic_installs": outcome.sum(),
-        "carry_over": best[0],
-        "half_saturation": best[1],
-        "holdout_r2": scores[best],
-        "baseline_r2": _holdout_r2(baseline, pressures[best][:, :0], outcome, held_out),
+    size, part = sums["row"].max() + 1, sums["held_out"].astype(int)
+    grams = np.zeros((2, size, size))
+    grams[part, sums["row"], sums["column"]] = grams[part, sums["column"], sums["row"]] = sums["total"]
+    training, whole = grams[0], grams.sum(axis=0)
+    days, exposure = whole[:7, :7].sum(), whole[:7, terms + 1 :].sum(axis=0)
+
+    # Baseline terms that these days cannot tell apart collapse.
+    strengths, directions = _directions(whole[:terms, :terms], 0.01)
+    basis = directions / strengths
+    if days <= basis.shape[1] + 1:
+        return {}
+
+    controls, causes, outcome = _equivalent_rows(training, basis)
+    weights, effects = _fit_with_positive_effects(controls, causes, outcome)
+    every_day = _equivalent_rows(whole, basis)
+    return {
+        "weights": np.concatenate([basis @ weights, [0], effects]),
+        "baseline_weights": basis @ _fit_with_positive_effects(controls, causes[:, :0], outcome)[0],
+        "uplift_installs": _fit_with_positive_effects(*every_day)[1] * exposure,
+        "standard_error": _standard_errors(*every_day, days) * exposure,
     }
-    for name, estimate in estimates.items():
-        rows.loc[active, name] = estimate
-    return rows.assign(status=np.where(active, "fitted", "no spend"))
 
 
-def _baseline(days: np.ndarray) -> np.ndarray:
-    """Weekdays and a trend, plus a bend and a yearly wave. Terms that these days cannot tell apart collapse."""
-    trend, year = (days - days.mean()) / 365.25, 2 * np.pi * days / 365.25
-    terms = np.column_stack([np.eye(7)[days % 7], trend, trend**2, np.sin(year), np.cos(year)])
-    directions, strengths, _ = np.linalg.svd(terms, full_matrices=False)
-    return directions[:, strengths > 0.01 * strengths[0]]
+def _directions(gram: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values of the rows behind ``gram`` that exceed a share of the largest, and their directions."""
+    squares, directions = np.linalg.eigh(gram)
+    kept = squares > least_share**2 * squares[-1]
+    return np.sqrt(squares[kept]), directions[:, kept]
 
 
-def _pressures(spend: np.ndarray) -> Iterator[tuple[tuple[float, float], np.ndarray]]:
-    """For each candidate setting, how near to its ceiling each network is on each day."""
-    usual = spend.sum(axis=0) / (spend > 0).sum(axis=0)
-    for carry_over in CARRY_OVERS:
-        lingering = pd.DataFrame(spend).ewm(alpha=1 - carry_over, adjust=False).mean().to_numpy()
-        for half_saturation in HALF_SATURATIONS:
-            yield (carry_over, half_saturation), lingering / (lingering + half_saturation * usual)
-
-
-def _holdout_r2(controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, held_out: np.ndarray) -> float:
-    """The share of the held-out days' variance that a fit to the other days explains; NaN if there is none."""
-    if held_out.all() or not held_out.any() or not outcome[held_out].var():
-        return np.nan
-    weights, effects = _fit_with_positive_effects(controls[~held_out], causes[~held_out], outcome[~held_out])
-    errors = (outcome - controls @ weights - causes @ effects)[held_out]
-    return 1 - (errors**2).mean() / outcome[held_out].var()
+def _equivalent_rows(gram: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Controls, causes and outcome of a few rows with the days' sums of products, and so with their fit."""
+    scale, terms = np.sqrt(np.diag(gram)), len(basis)
+    divisor = np.where(scale > 0, scale, 1)
+    strengths, directions = _directions(gram / np.outer(divisor, divisor), _RESOLUTION)
+    rows = (directions * strengths).T * scale
+    return rows[:, :terms] @ basis, rows[:, terms + 1 :], rows[:, terms]
 
 
 def _fit_with_positive_effects(
@@ -134,7 +98,7 @@ def _fit_with_positive_effects(
     The controls are projected out first. The causes are then fitted by coordinate descent with a
     ridge penalty, which shares an effect between causes that move together.
     """
-    inverse = np.linalg.pinv(controls)
+    inverse = np.linalg.pinv(controls, _RESOLUTION)
     rest = causes - controls @ (inverse @ causes)
     gram, pull = rest.T @ rest, rest.T @ outcome
     informative = np.flatnonzero(np.diag(gram) > 1e-9 * (causes**2).sum(axis=0))
@@ -150,11 +114,11 @@ def _fit_with_positive_effects(
     raise ConvergenceError(f"The effects still moved after {sweeps} sweeps.")
 
 
-def _standard_errors(controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+def _standard_errors(controls: np.ndarray, causes: np.ndarray, outcome: np.ndarray, days: float) -> np.ndarray:
     """The ordinary least-squares standard error of each cause's weight; NaN if no day is left to judge by."""
     design = np.column_stack([controls, causes])
-    inverse = np.linalg.pinv(design)
+    inverse = np.linalg.pinv(design, _RESOLUTION)
     residuals = outcome - design @ (inverse @ outcome)
-    spare_days = len(outcome) - design.shape[1]
+    spare_days = days - design.shape[1]
     variance = residuals @ residuals / spare_days if spare_days > 0 else np.nan
     return np.sqrt(variance * (inverse[controls.shape[1] :] ** 2).sum(axis=1))

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from cohortflow import schemas
 from cohortflow.models import bootstrap, curve_shapes, early_forecast, propensity, response, task_fits
@@ -288,6 +289,36 @@ def test_every_network_and_market_keeps_its_row(spark, studio):
     assert rows.query("market_id == 4").uplift_installs.item() == pytest.approx(0, abs=0.1)
 
 
+def test_uplift_over_years_equals_a_daily_fit_although_no_task_holds_the_days(spark, studio, monkeypatch):
+    chance, length = np.random.default_rng(8), 1500
+    spend = (chance.exponential(100, length) * (chance.random(length) < 0.3)).round(2)
+    spend[0], spend[600:1200] = 250, 0
+    lingering = pd.Series(spend).ewm(alpha=0.1, adjust=False).mean().to_numpy()
+    pressure = lingering / (lingering + 0.5 * spend[spend > 0].mean())
+    installs = (500 + 300 * pressure + chance.normal(0, 3, length)).round()
+    days = [{"market_id": 1, "date": days_ago(length - day)} for day in range(length)]
+    organic = [{**day, "installs": int(count)} for day, count in zip(days, installs)]
+    paid = [{**day, "network": "a", "spend": amount} for day, amount in zip(days, spend) if amount]
+
+    apply_in_pandas, rows_in_groups = GroupedData.applyInPandas, []
+
+    def counted(groups, *arguments):
+        rows_in_groups.extend(row["count"] for row in groups.count().collect())
+        return apply_in_pandas(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", counted)
+    tables = frame(spark, schemas.MARKET_INSTALLS, organic), frame(spark, schemas.MARKET_SPEND, paid)
+    (fit,) = market_uplift(*tables, ["market_id"], TODAY, studio).collect()
+
+    day = np.arange(length)
+    trend, year = (day - day.mean()) / 365.25, 2 * np.pi * day / 365.25
+    baseline = np.column_stack([np.eye(7)[day % 7], trend, trend**2, np.sin(year), np.cos(year)])
+    rest = pressure - baseline @ np.linalg.lstsq(baseline, pressure, rcond=None)[0]
+    assert (fit.carry_over, fit.half_saturation, fit.days) == (0.9, 0.5, length)
+    assert fit.uplift_installs == pytest.approx(rest @ installs / (1.05 * rest @ rest) * pressure.sum(), rel=1e-9)
+    assert len(rows_in_groups) == 12 and max(rows_in_groups) < 200
+
+
 def test_local_markets_are_explained_better_with_their_spend(spark, duck, sample_dir):
     rows = predictions.market_organic_uplift(spark, sample_dir).toPandas()
     paying = duck.sql("SELECT market_id FROM market_spend WHERE date < '2017-03-01'").df()
