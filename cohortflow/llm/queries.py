@@ -6,6 +6,7 @@ The folder holds ``documents`` (doc_id, text, ...), ``pages`` (page_id, url, htm
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import zlib
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import decontamination, orc_tokens, rule_ledger, warc
 from cohortflow.llm.near_duplicates import duplicate_classes
+from cohortflow.llm.pair_bitmaps import PairIndex
 from cohortflow.llm.positional_index import PositionalIndex
 from cohortflow.llm.pseudonyms import pseudonymise
 from cohortflow.llm.suffix_encoding import encode_documents
@@ -213,3 +215,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measurements = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = base_failed.alias("base_failed"), "kept", "failure_bits", "policy_version"
     return rule_ledger.apply_policy(ledger).select("doc_id", *measurements, *verdicts)
+
+
+def token_alignment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+
+    def digests(groups: pa.Array) -> pa.Array:
+        listed = (text.as_buffer() for text in groups)
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in listed], pa.string())
+
+    files = tokenizer_file(spark, BYTE_TOKENIZER), tokenizer_file(spark, PIECE_MODEL)
+    index = PairIndex.build(read_table(spark, data_dir, "documents"), scratch_path(spark, "pairs"), *files, digests)
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return index.document_scores().select("doc_id", *counts, F.col("groups").alias("groups_sha256"))

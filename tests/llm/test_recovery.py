@@ -30,6 +30,7 @@ def corpus_dir(tmp_path_factory):
         queries.stored_token_ids,
         queries.near_duplicate_classes,
         queries.benchmark_contamination,
+        queries.token_alignment_scores,
     ],
 )
 def test_every_task_may_fail_after_its_work_and_be_repeated(spark, corpus_dir, monkeypatch, query):
