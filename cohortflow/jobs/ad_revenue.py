@@ -2,15 +2,18 @@
 
 The table has no key, so its rows cannot be revised one by one. Rows of the hand-kept source, and
 rows without a source, are not the vendor's to replace.
+
+Any number of daily runs are applied in one write: each row is marked with the run that adds it and the run that
+deletes it, and the writing tasks count those marks before they drop the deleted rows.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortflow.feeds import video
@@ -19,39 +22,50 @@ from cohortflow.functions.dates import DateRange
 from cohortflow.jobs.intake import stage_pages
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
-from cohortflow.schemas import COUNT, DATE, VENDOR_PAYLOADS, record
-from cohortflow.session import empty_frame
+from cohortflow.schemas import DATE, VENDOR_PAYLOADS, counts, record
+from cohortflow.session import empty_frame, literal_rows
 from cohortflow.sources import sinks
-from cohortflow.sources.table import Table
-from cohortflow.sources.warehouse import DatedTable
+from cohortflow.sources.table import DatedTable, Table
 
 logger = logging.getLogger(__name__)
 
-_SUMMARY = record(start_date=DATE, end_date=DATE, rows_deleted=COUNT, rows_inserted=COUNT, table_version=COUNT)
+# ``pages`` is the number of different sound pages that a guarded refresh was made from.
+_SUMMARY = record(start_date=DATE, end_date=DATE, **counts("rows_deleted", "rows_inserted", "table_version", "pages"))
 
 
 class FailedFetchError(RuntimeError):
     """The run date has no sound page with rows, so nothing was deleted."""
 
 
-def _is_replaceable(run: Run) -> Column:
-    return run.window.covers("date") & (F.col("ad_source") != run.studio.video.hand_kept_source)
+def _is_vendors(run: Run) -> Column:
+    return F.col("ad_source") != run.studio.video.hand_kept_source
+
+
+def _run_date() -> Column:
+    return F.col("fetched_at").cast("date")
+
+
+def _earnings(run: Run, pages: DataFrame) -> DataFrame:
+    return video.ad_revenue_rows(AD_REVENUE_FEED.dated_rows(pages), run.studio).withColumn("loaded_on", _run_date())
 
 
 def latest_fetch(run: Run, pages: DataFrame) -> DataFrame:
     """The earnings rows that were fetched on the run date."""
-    fetched = AD_REVENUE_FEED.dated_rows(pages.where(F.col("fetched_at").cast("date") == run.as_of))
-    return video.ad_revenue_rows(fetched, run.studio).withColumn("loaded_on", F.lit(run.as_of))
+    return _earnings(run, pages.where(_run_date() == run.as_of))
 
 
 def refresh_summary(run: Run, stored: DataFrame, batch: DataFrame) -> DataFrame:
     """One row with the range, and the rows that a refresh of ``stored`` by ``batch`` deletes and inserts."""
-    counts = merge.replacement_counts(stored, batch, _is_replaceable(run))
-    return counts.select(F.lit(run.window.first).alias("start_date"), F.lit(run.window.last).alias("end_date"), "*")
+    turnover = merge.replacement_counts(stored, batch, run.window.covers("date") & _is_vendors(run))
+    return turnover.select(F.lit(run.window.first).alias("start_date"), F.lit(run.window.last).alias("end_date"), "*")
 
 
 def refresh_log(run: Run) -> DataFrame:
     """The summary of every refresh that has taken effect, with the ``table_version`` that it made."""
+    return _effective_summaries(run).drop("pages")
+
+
+def _effective_summaries(run: Run) -> DataFrame:
     return _summaries(run).read().where(F.col("table_version") <= run.warehouse.facts("ad_revenue").version)
 
 
@@ -61,19 +75,30 @@ def refresh_ad_revenue(run: Run, guarded: bool = False) -> None:
     Without pages the range is just cleared. A ``guarded`` refresh raises :class:`FailedFetchError`
     instead, and counts a page that was retried only once.
     """
-    _refresh(run, _staged_pages(run), guarded)
+    pages, page_count = _staged_pages(run).read_days(DateRange(run.as_of, run.as_of)), None
+    if guarded:
+        pages = _sound_once(pages)
+        if not (page_count := pages.count()):
+            raise FailedFetchError(f"no sound page with rows was fetched on {run.as_of}")
+    _apply(run, pages, {run.as_of: page_count})
 
 
 def catch_up(run: Run) -> list[date]:
-    """Do a guarded refresh for each day on which anything was fetched, in order, and return the failed days."""
-    staged, failed = _staged_pages(run), []
-    days = run.read("vendor_payloads").select(F.col("fetched_at").cast("date")).distinct()
-    for (day,) in sorted(days.dropna().collect()):
-        try:
-            _refresh(replace(run, as_of=day), staged, guarded=True)
-        except FailedFetchError as failure:
-            logger.warning("ad_revenue: %s", failure)
-            failed.append(day)
+    """Give every day on which anything was fetched its guarded refresh, all in one change, and return the failed days.
+
+    Days that have had theirs are left out, unless a page for them or for an earlier day has landed since.
+    """
+    staged = _staged_pages(run)
+    sound = dict(_sound_once(staged.read()).groupBy("run_date").count().collect())
+    applied = dict(_effective_summaries(run).groupBy("end_date").agg(F.max_by("pages", "table_version")).collect())
+    if due := [day for day, pages in sound.items() if applied.get(day) != pages]:
+        days = DateRange(min(due), max(sound))
+        _apply(run, _sound_once(staged.read_days(days)), {day: sound[day] for day in days.days if day in sound})
+
+    fetched = run.read("vendor_payloads").select(_run_date()).distinct().dropna().collect()
+    failed = sorted(day for (day,) in fetched if day not in sound)
+    for day in failed:
+        logger.warning("ad_revenue: no sound page with rows was fetched on %s", day)
     return failed
 
 
@@ -88,20 +113,45 @@ def _staged_pages(run: Run) -> DatedTable:
     return staged
 
 
-def _refresh(run: Run, staged: DatedTable, guarded: bool) -> None:
-    pages = staged.read_days(DateRange(run.as_of, run.as_of))
-    if guarded:
-        pages = pages.where(F.array_size("rows") > 0)
-        if pages.isEmpty():
-            raise FailedFetchError(f"no sound page with rows was fetched on {run.as_of}")
-        pages = pages.dropDuplicates(["body_digest"])
-    table, batch = run.warehouse.facts("ad_revenue"), latest_fetch(run, pages)
+def _sound_once(pages: DataFrame) -> DataFrame:
+    """The pages that have rows, with a day's retries counted once."""
+    with_rows = pages.where(F.array_size("rows.date") > 0).withColumn("run_date", _run_date())
+    return with_rows.dropDuplicates(["run_date", "body_digest"])
+
+
+def _apply(run: Run, pages: DataFrame, page_counts: Mapping[date, int | None]) -> None:
+    """Let each of some run dates in turn replace its window by the rows of its own ``pages``."""
+    table, look_back = run.warehouse.facts("ad_revenue"), run.studio.look_back_days
+    windows = {day: DateRange.ending(day, look_back) for day in page_counts}
+    touched = {table.partition_of(day) for window in windows.values() for day in window.days}
+
+    fetched = _earnings(run, pages).where(_is_vendors(run) & F.datediff("loaded_on", "date").between(0, look_back))
+    added = fetched.select(*table.schema.names, F.col("loaded_on").alias("added_by"))
+    covering_days = F.sequence("date", F.date_add("date", look_back))
+    later_runs = F.filter(covering_days, lambda day: day.isin(*windows) & ~(day <= F.col("added_by")).eqNullSafe(True))
+    candidates = table.read(touched).unionByName(added, allowMissingColumns=True)
+    marked = candidates.withColumn("deleted_by", F.when(_is_vendors(run), F.get(later_runs, 0)))
+
+    turnover = Observation()
+
+    def count_and_drop(rows: DataFrame) -> DataFrame:
+        # Only in a job's last stage does Spark count each task once, even if a lost executor has it repeated.
+        marks = ((mark, day) for day in windows for mark in ("deleted_by", "added_by"))
+        tallies = (F.count_if(F.col(mark) == day).alias(f"{mark} {day}") for mark, day in marks)
+        return rows.observe(turnover, *tallies).where(F.isnull("deleted_by"))
+
+    written, version = table.write(marked, count_and_drop), table.version + 1
+    tallies = turnover.get
+    records = [
+        (windows[day].first, day, tallies[f"deleted_by {day}"], tallies[f"added_by {day}"], version, page_count)
+        for day, page_count in page_counts.items()
+    ]
 
-    # The record comes first, under the version that the change is about to make. After a stop in
-    # between it stays hidden, and the next refresh replaces it.
-    version = table.version + 1
-    summary = refresh_summary(run, table.read_days(run.window), batch).withColumn("table_version", F.lit(version))
+    # The records come first, under the version that the change is about to make. After a stop in
+    # between they stay hidden, and the next refresh replaces them.
     summaries = _summaries(run)
-    summaries.overwrite(summaries.read().where(F.col("table_version") < version).unionByName(summary))
-    sinks.replace_date_range(table, batch, run.window, _is_replaceable(run))
-    logger.info("ad_revenue %s..%s: version %d", run.window.first, run.window.last, version)
+    earlier = summaries.read().where(F.col("table_version") < version)
+    summaries.overwrite(earlier.union(literal_rows(run.spark, _SUMMARY, records)))
+    table.commit(written, also_clear=touched)
+    for first, last, deleted, inserted, *_ in records:
+        logger.info("ad_revenue %s..%s: %d rows deleted, %d inserted", first, last, deleted, inserted)

@@ -18,11 +18,12 @@ from cohortflow import schemas
 from cohortflow.feeds import aggregator, analytics, attribution, payloads, social
 from cohortflow.functions.dates import DateRange
 from cohortflow.functions.numbers import money_total
-from cohortflow.jobs.intake import UNDATED_ROWS, for_new_files, record_findings, rows_in_window
+from cohortflow.jobs.intake import UNDATED_ROWS, for_new_files, record_findings, rows_in_window, staged_rows
 from cohortflow.jobs.run import Run
 from cohortflow.operators.merge import with_arrival
 from cohortflow.session import empty_frame, run_together
 from cohortflow.sources import sinks
+from cohortflow.sources.table import DatedTable
 from cohortflow.sources.warehouse import FACT_TABLES
 
 
@@ -40,7 +41,8 @@ def _revenue_arrivals(run: Run) -> DataFrame:
     return with_arrival(rows.where(tracked.covers("install_date")), *payloads.ARRIVAL_ORDER)
 
 
-def _insights_in_window(run: Run) -> DataFrame:
+def staged_insights(run: Run) -> DatedTable:
+    """All ad figures that the social network has delivered so far, by their own date."""
     schema = social.insight_rows(empty_frame(run.spark, schemas.AD_INSIGHTS), run.studio).schema
     staged = run.warehouse.by_day("staged/ad_insights", schema, "date")
 
@@ -51,8 +53,14 @@ def _insights_in_window(run: Run) -> DataFrame:
             partial(record_findings, run, "ad_insights", UNDATED_ROWS, social.undated_insights(new, run.studio)),
         )
 
-    for_new_files(run, "ad_insights", "staged/ad_insights", stage)
-    return staged.read_days(run.window)
+    for_new_files(run, run.landing.table_files("ad_insights"), "staged/ad_insights", stage)
+    return staged
+
+
+def staged_spend(run: Run) -> list[DatedTable]:
+    """The social network's and the aggregator's staged rows, after both have taken in their new files."""
+    feeds = partial(staged_insights, run), partial(staged_rows, run, aggregator.NETWORK_SPEND_FEED)
+    return run_together(run.spark, *feeds)
 
 
 def union_spend(run: Run, insights: DataFrame, network_rows: DataFrame) -> DataFrame:
@@ -65,8 +73,7 @@ def union_spend(run: Run, insights: DataFrame, network_rows: DataFrame) -> DataF
 
 
 def _spend_arrivals(run: Run) -> DataFrame:
-    feeds = partial(_insights_in_window, run), partial(rows_in_window, run, aggregator.NETWORK_SPEND_FEED)
-    return union_spend(run, *run_together(run.spark, *feeds))
+    return union_spend(run, *(staged.read_days(run.window) for staged in staged_spend(run)))
 
 
 class Restatement(NamedTuple):
@@ -98,7 +105,7 @@ def for_new_attribution(run: Run, consumer: str, insert: Callable[[DataFrame], o
             partial(record_findings, run, "attribution_log", UNDATED_ROWS, attribution.untimed_rows(log, run.studio)),
         )
 
-    for_new_files(run, "attribution_log", consumer, load)
+    for_new_files(run, run.landing.table_files("attribution_log"), consumer, load)
 
 
 def load_table(run: Run, name: str) -> None:

@@ -1,6 +1,6 @@
 """Taking in deliveries: each landed file is parsed once, and whatever could not be used leaves a record.
 
-Spark's file source remembers which files it has seen. The rows of new ones are staged in the warehouse
+Each consumer keeps its progress by delivery folder. The rows of new files are staged in the warehouse
 under their own date, so a load reads only its window, and a fetch counts whenever it lands.
 
 Findings go to the warehouse under ``quality/<feed>/``, each of them once. They never stop a load.
@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.feeds.payloads import Feed, with_status
@@ -20,8 +20,10 @@ from cohortflow.jobs.run import Run
 from cohortflow.schemas import COUNT, MOMENT, TEXT, VENDOR_PAYLOADS, record
 from cohortflow.session import cached, empty_frame, run_together
 from cohortflow.sources import sinks
-from cohortflow.sources.table import Table
-from cohortflow.streaming.runner import start_stream
+from cohortflow.sources.deliveries import Deliveries, for_new_deliveries
+from cohortflow.sources.files import Folder
+from cohortflow.sources.landing import as_payloads
+from cohortflow.sources.table import DatedTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -48,14 +50,15 @@ def record_findings(run: Run, feed: str, kind: str, rows: DataFrame) -> None:
         logger.warning("%s: new %s, listed in %s", feed, kind.replace("_", " "), table.path)
 
 
-def _record_suspects(run: Run, name: str, pages: DataFrame) -> None:
+def record_suspects(run: Run, name: str, pages: DataFrame) -> None:
+    """Record the parsed pages that are misnamed, failed, empty or truncated."""
     record_findings(run, name, SUSPECT_PAYLOADS, with_status(pages).where(F.col("status") != "ok"))
 
 
 def checked_rows(run: Run, feed: Feed) -> DataFrame:
     """All dated rows of the feed, after its failed, empty and truncated payloads have been recorded."""
     payloads = run.read("vendor_payloads")
-    _record_suspects(run, feed.name, feed.unread().pages(payloads))
+    record_suspects(run, feed.name, feed.unread().pages(payloads))
     return feed.rows(payloads)
 
 
@@ -67,34 +70,40 @@ def take_in(run: Run, feed: Feed, payloads: DataFrame, load: Callable[[DataFrame
         run_together(
             run.spark,
             partial(load, pages),
-            partial(_record_suspects, run, name, pages),
+            partial(record_suspects, run, name, pages),
             partial(record_findings, run, name, UNDATED_ROWS, feed.undated_rows(pages)),
         )
 
 
-def for_new_files(
-    run: Run, source: str, consumer: str, apply: Callable[[DataFrame], object], wanted: Column | str = "true"
-) -> None:
-    """Call ``apply`` with the wanted rows of the files of ``source`` that this consumer has not finished, if any.
-
-    After a stop the same files come again, so ``apply`` must be safe to repeat.
-    """
-    rows = run.landing.stream(source, all_at_once=True).where(wanted)
-    start_stream(rows, lambda batch, _: apply(batch), f"{run.warehouse.path}/{consumer}/checkpoint").awaitTermination()
+def for_new_files(run: Run, source: Deliveries, consumer: str, apply: Callable[[DataFrame], object]) -> None:
+    """Call ``apply``, which must be safe to repeat, with the files that this consumer has not finished."""
+    for_new_deliveries(source, Folder(run.spark, f"{run.warehouse.path}/{consumer}/progress"), run.as_of, apply)
 
 
 def stage_pages(run: Run, feed: Feed, store: Callable[[DataFrame], object]) -> None:
     """Parse the feed's newly landed payloads and hand their pages to ``store``."""
-    parse, of_feed = partial(take_in, run, feed, load=store, name=feed.name), F.col("feed") == feed.name
-    for_new_files(run, "vendor_payloads", f"staged/{feed.name}", parse, of_feed)
+    parse = partial(take_in, run, feed, load=store, name=feed.name)
+
+    def parse_responses(files: DataFrame) -> None:
+        is_readable = F.isnotnull("number") & (F.col("bytes") > 0)
+        unread = files.where(~is_readable).withColumn("rows", F.lit(None).cast("array<string>"))
+        record_suspects(run, feed.name, unread.withColumnRenamed("number", "payload_id"))
+        parse(as_payloads(files.where(is_readable)))
+
     if run.landing.has_raw_responses:
-        files = run.landing.unreadable_responses().where(of_feed | F.isnull("feed"))
-        _record_suspects(run, feed.name, files.withColumn("rows", F.lit(None).cast("array<string>")))
+        for_new_files(run, run.landing.responses(feed=feed.name), f"staged/{feed.name}/responses", parse_responses)
+    else:
+        for_new_files(run, run.landing.table_files("vendor_payloads"), f"staged/{feed.name}", parse)
 
 
-def rows_in_window(run: Run, feed: Feed) -> DataFrame:
-    """The feed's rows for the run's window, whenever they were fetched. After a stop a row may come twice."""
+def staged_rows(run: Run, feed: Feed) -> DatedTable:
+    """All rows that the feed has delivered so far, by their own date. After a stop a row may be there twice."""
     schema = feed.rows(empty_frame(run.spark, VENDOR_PAYLOADS)).schema
     staged = run.warehouse.by_day(f"staged/{feed.name}", schema, "row_date")
     stage_pages(run, feed, lambda pages: staged.append(feed.dated_rows(pages)))
-    return staged.read_days(run.window)
+    return staged
+
+
+def rows_in_window(run: Run, feed: Feed) -> DataFrame:
+    """The feed's rows for the run's window, whenever they were fetched."""
+    return staged_rows(run, feed).read_days(run.window)

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another writer made a change since this one started. Nothing was lost; run again."""
+
+
+def is_hidden(name: str) -> bool:
+    """Whether a file or folder is a marker, a checksum or an unfinished upload."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class Folder:
     """A folder on any Hadoop file system. Nothing here overwrites or deletes a file."""
 
@@ -36,6 +47,12 @@ class Folder:
         entries = self._system.listStatus(self._new_path(self / subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self, name: str) -> list[str]:
+        """The visible files under a subfolder at any depth; for a file, just itself."""
+        if self.has_file(name):
+            return [name]
+        return [file for entry in self.names(name) if not is_hidden(entry) for file in self.files(f"{name}/{entry}")]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self / name))
         try:
@@ -59,3 +76,34 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if self.has(new_name) or not self._system.rename(self._new_path(self / name), target):
             raise FileExistsError(self / new_name)
+
+
+class Journal:
+    """A small JSON document in numbered files, of which the last is current. A new one appears whole or not at all."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self.version = self._latest_version()
+        self.latest: dict = json.loads(folder.read_text(_version_file(self.version))) if self.version else {}
+
+    def publish(self, document: dict) -> None:
+        try:
+            self._folder.publish_text(_version_file(self.version + 1), json.dumps(document, sort_keys=True))
+        except FileExistsError as taken:
+            raise ConcurrentChangeError(self._folder.path) from taken
+        self.version, self.latest = self.version + 1, document
+
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one and none is listed."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010}.json"

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortflow.schemas import INPUT_TABLES, VENDOR_PAYLOADS
+from cohortflow.sources import deliveries
+from cohortflow.sources.deliveries import ResponseFiles, TableFiles
 from cohortflow.sources.files import Folder
 
 _FORMATS = ("parquet", "json")
 _PAYLOADS = "vendor_payloads"
 _RESPONSES = "responses"
-_RESPONSE_NAME = r"/(\d{8}T\d{6})_(\d+)\.json$"
+_REQUEST_LABELS = ("feed", "app", "platform", "channel")
 # A file stream otherwise ignores a file whose own time is a week behind the newest one.
 _ANY_AGE = "36500d"
 
@@ -24,9 +26,10 @@ class Landing:
     ``vendor_payloads`` may instead be landed as the vendors' raw JSON responses, one per file, with
     the request in the path::
 
-        responses/feed=revenue/app=Tilvo/platform=iOS/channel=Pictaro/20170301T050000_42.json
+        responses/landed=2017-03-01/feed=revenue/app=Tilvo/platform=iOS/channel=Pictaro/20170301T050000_42.json
 
-    where the file is named for its fetch time and payload id, and only ``feed`` is required.
+    where the file is named for its fetch time and payload id, and only ``feed`` is required. With
+    ``landed`` folders, which a table's folder may have too, loads stop listing old deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int = 1000) -> None:
@@ -40,56 +43,47 @@ class Landing:
 
     def read(self, name: str) -> DataFrame:
         """The whole table; filters and column choices made later reach the scan."""
-        rows = self._scan(self.spark.read, name)
         if name == _PAYLOADS and self.has_raw_responses:
-            return rows.union(self.unreadable_responses().to(VENDOR_PAYLOADS))
-        return rows
-
-    def stream(self, name: str, all_at_once: bool = False) -> DataFrame:
-        """The table as a file stream that delivers each landed file once, by default ``files_per_batch`` at a time."""
-        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
-        return self._scan(reader if all_at_once else reader.option("maxFilesPerTrigger", self._files_per_batch), name)
-
-    def unreadable_responses(self) -> DataFrame:
-        """The ``file`` and request of each raw response that is empty or, with a null ``payload_id``, misnamed.
-
-        A scan never shows a file of zero bytes, so these come from Spark's listing. No content is read.
-        """
-        files = self.spark.read.load(self._folder / _RESPONSES, "binaryFile", recursiveFileLookup=True)
-        jvm = self.spark._jvm
-        paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
-        listing = self.spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-        listed = DataFrame(listing.toDF(), self.spark).select(_file("value"))
-        filled = files.select(_file("_metadata.file_path"), F.lit(True).alias("filled"))
-        requests = _with_request(listed.join(filled, "file", "left"))
-        return requests.where("filled IS NULL OR payload_id IS NULL").drop("filled")
+            return as_payloads(self.responses().read())
+        return self._scan(self.spark.read, name)
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        for file_format in _FORMATS:
-            entry = f"{name}.{file_format}"
-            if self._folder.has(entry):
-                if isinstance(reader, DataStreamReader) and self._folder.has_file(entry):
-                    # A file stream accepts a folder or a pattern, but not a plain file name.
-                    entry = f"{{{entry}}}"
-                return reader.load(self._folder / entry, file_format, INPUT_TABLES[name])
+    def stream(self, name: str) -> DataFrame:
+        """The table as a file stream that delivers each landed file once, ``files_per_batch`` at a time."""
+        reader = self.spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=self._files_per_batch)
         if name == _PAYLOADS and self.has_raw_responses:
             files = reader.text(self._folder / _RESPONSES, wholetext=True, recursiveFileLookup=True)
-            bodies = _with_request(files.select(_file("_metadata.file_path"), F.col("value").alias("body")))
-            return bodies.where(F.isnotnull("payload_id")).select(*VENDOR_PAYLOADS.names)
-        raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
+            bodies = files.select(deliveries.unescaped(F.col("_metadata.file_path")), "value").toDF("file", "body")
+            responses = deliveries.described(bodies, F.col("file"), _REQUEST_LABELS)
+            return as_payloads(responses).where(F.isnotnull("payload_id"))
+        return self._scan(reader, name)
 
+    def table_files(self, name: str) -> TableFiles:
+        file_format = self._format_of(name)
+        return TableFiles(self.spark, self._folder / f"{name}.{file_format}", file_format, INPUT_TABLES[name])
 
-def _file(uri: str) -> Column:
-    path = F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file")
+    def responses(self, **only: str) -> ResponseFiles:
+        """The raw responses; with ``feed=...``, that feed's and any that are filed under none."""
+        return ResponseFiles(self.spark, self._folder / _RESPONSES, _REQUEST_LABELS, only)
 
+    def _format_of(self, name: str) -> str:
+        for file_format in _FORMATS:
+            if self._folder.has(f"{name}.{file_format}"):
+                return file_format
+        raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
 
-def _with_request(files: DataFrame) -> DataFrame:
-    stamp, number = (F.regexp_extract("file", _RESPONSE_NAME, group) for group in (1, 2))
-    moment = F.regexp_replace(stamp, r"(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
-    request = {
-        key: F.nullif(F.regexp_extract("file", f"/{key}=([^/]+)/", 1), F.lit(""))
-        for key in ("feed", "app", "platform", "channel")
-    }
-    payload_id = F.when(moment.isNotNull() & request["feed"].isNotNull(), number.try_cast("bigint"))
-    return files.withColumns({"payload_id": payload_id, "fetched_at": moment, **request})
+    def _scan(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        file_format = self._format_of(name)
+        entry = f"{name}.{file_format}"
+        if not self._folder.has_file(entry):
+            is_dated = bool(deliveries.dated_folders(Folder(self.spark, self._folder / entry)))
+            reader = reader.option("recursiveFileLookup", is_dated)
+        elif isinstance(reader, DataStreamReader):
+            # A file stream accepts a folder or a pattern, but not a plain file name.
+            entry = f"{{{entry}}}"
+        return reader.load(self._folder / entry, file_format, INPUT_TABLES[name])
+
+
+def as_payloads(responses: DataFrame) -> DataFrame:
+    """Raw responses as rows of ``vendor_payloads``. A misnamed one has neither id nor body."""
+    body = F.when(F.isnotnull("number"), F.col("body"))
+    return responses.withColumns({"payload_id": F.col("number"), "body": body}).select(*VENDOR_PAYLOADS.names)

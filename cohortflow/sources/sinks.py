@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from cohortflow.functions.dates import DateRange
 from cohortflow.operators import merge
 from cohortflow.session import cached
-from cohortflow.sources.table import Table
-from cohortflow.sources.warehouse import DatedTable
+from cohortflow.sources.bucketed import BucketedTable
+from cohortflow.sources.table import DatedTable, Table
 
 
 def merge_into(table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
@@ -59,4 +59,8 @@ def insert_if_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         table.append(rows)
         return
     with cached(rows):
-        table.append(merge.without_keys(rows, table.read(table.partitions_of(rows)), key))
+        if isinstance(table, BucketedTable) and table.key == tuple(key):
+            with table.absent(rows) as absent:
+                table.append(absent)
+        else:
+            table.append(merge.without_keys(rows, table.read(table.partitions_of(rows)), key))

@@ -7,118 +7,143 @@ the table. Until that file appears readers see the table as it was.
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.functions.dates import DateRange
 from cohortflow.session import empty_frame
-from cohortflow.sources.files import Folder
-
-_PART = "part"
-_MAX_FOLDERS_PER_PARTITION = 32
+from cohortflow.sources.files import Folder, Journal
 
+PART = "part"
+# The folders that make up each partition.
+Contents = dict[str, list[str]]
 
-class ConcurrentChangeError(RuntimeError):
-    """Another writer changed the table since it was opened. Nothing was lost; run again."""
+# No partition has the empty name, so a version file keeps its note there.
+_NOTE = ""
+_MAX_FOLDERS_PER_PARTITION = 32
 
 
 class Table:
     """One table as of the moment it was opened, plus the changes made through this object.
 
-    ``partition`` is a text expression over the table's columns that names a row's partition.
+    ``partition`` is a text expression over the table's columns that names a row's partition. A change can
+    carry a ``note``, such as what the rows were derived from, which takes effect together with them.
     """
 
+    _folder_suffix = ""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
-        self._partition = F.coalesce(F.nullif(partition, F.lit("")), F.lit("unknown"))
+        self.partition = F.coalesce(F.nullif(partition, F.lit("")), F.lit("unknown"))
         self._folder = Folder(spark, path)
-        self.version = self._latest_version()
-        self._contents: dict[str, list[str]] = (
-            json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
-        )
+        self._journal = Journal(self._folder)
+        self.contents: Contents = dict(self._journal.latest)
+        self.note: dict = self.contents.pop(_NOTE, {})
+
+    @property
+    def version(self) -> int:
+        return self._journal.version
 
     @property
     def partitions(self) -> list[str]:
-        return sorted(self._contents)
+        return sorted(self.contents)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in, whether or not the table has them yet."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
+    def changed_since(self, earlier: Mapping[str, list[str]]) -> list[str]:
+        """The partitions that were added, changed or emptied since the table had the ``earlier`` contents."""
+        return sorted(name for name in {*earlier, *self.contents} if earlier.get(name) != self.contents.get(name))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
         names = self.partitions if partitions is None else partitions
-        paths = [self._folder / folder for name in names for folder in self._contents.get(name, ())]
+        paths = [self._folder / folder for name in names for folder in self.contents.get(name, ())]
         if not paths:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Stored ones are rewritten only to merge a partition that many appends have fragmented."""
-        written = self._write(rows)
-        self._commit(self._contents | {name: self._contents.get(name, []) + new for name, new in written.items()})
-        fragmented = [name for name in written if len(self._contents[name]) > _MAX_FOLDERS_PER_PARTITION]
+        written = self.write(rows)
+        self.commit({name: self.contents.get(name, []) + new for name, new in written.items()})
+        fragmented = [name for name in written if len(self.contents[name]) > _MAX_FOLDERS_PER_PARTITION]
         if fragmented:
             self.replace_partitions(self.read(fragmented))
 
-    def replace_partitions(self, rows: DataFrame, also_clear: Iterable[str] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, also_clear: Iterable[str] = (), note: dict | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others named in ``also_clear``."""
-        cleared = set(also_clear)
-        kept = {name: folders for name, folders in self._contents.items() if name not in cleared}
-        self._commit(kept | self._write(rows), even_if_unchanged=bool(cleared))
+        self.commit(self.write(rows), also_clear, note)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, note: dict | None = None) -> None:
         """Replace every row."""
-        self._commit(self._write(rows))
+        self.replace_partitions(rows, self.partitions, note)
+
+    def write(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Contents:
+        """Write rows for a later :meth:`commit`. ``last_step`` runs in the writing tasks and sees any other columns."""
+        further = [field for field in rows.schema if field.name not in self.schema.names]
+        labelled = rows.to(StructType([*self.schema, *further])).withColumn(PART, self.partition)
+        target = f"data/{uuid.uuid4().hex}{self._folder_suffix}"
+        self._save(last_step(self._distributed(labelled)), target)
+        return {unquote(folder.partition("=")[2]): [folder] for folder in self._written(target)}
+
+    def commit(self, written: Contents, also_clear: Iterable[str] = (), note: dict | None = None) -> None:
+        """Put written partitions in place of the stored ones."""
+        cleared, note = set(also_clear), self.note if note is None else note
+        contents = {name: folders for name, folders in self.contents.items() if name not in cleared} | written
+        if cleared or not self.version or (contents, note) != (self.contents, self.note):
+            self._journal.publish(contents | {_NOTE: note})
+            self.contents, self.note = contents, note
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses, left by replaced partitions and stopped runs.
 
         They are safe to expire while no job has the table open.
         """
-        used = {folder for folders in self._contents.values() for folder in folders}
+        used = {folder for folders in self.contents.values() for folder in folders}
         found = (folder for write in self._folder.names("data") for folder in self._written(f"data/{write}"))
         return [self._folder / folder for folder in found if folder not in used]
 
-    def _latest_version(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last one and none is listed."""
+    def _distributed(self, labelled: DataFrame) -> DataFrame:
+        # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
+        return labelled.hint("rebalance", PART)
 
-        def is_missing(version: int) -> bool:
-            return not self._folder.has(_version_file(version))
+    def _save(self, labelled: DataFrame, target: str) -> None:
+        labelled.select(*self.schema.names, PART).write.partitionBy(PART).parquet(self._folder / target)
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    def _written(self, target: str) -> list[str]:
+        return [f"{target}/{name}" for name in self._folder.names(target) if name.startswith(f"{PART}=")]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        target = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
-        labelled = rows.to(self.schema).withColumn(_PART, self._partition).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(self._folder / target)
-        return {unquote(folder.partition("=")[2]): [folder] for folder in self._written(target)}
 
-    def _written(self, target: str) -> list[str]:
-        return [f"{target}/{name}" for name in self._folder.names(target) if name.startswith(f"{_PART}=")]
+class DatedTable(Table):
+    """A table with a partition per day from ``daily_from`` on, and per month before it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, daily_from: date) -> None:
+        self._day = F.col(column).cast("date")
+        self._daily_from = daily_from
+        partition = F.when(self._day >= daily_from, self._day.cast("string")).otherwise(month_of(column))
+        super().__init__(spark, path, schema, partition)
+
+    def partition_of(self, day: date) -> str:
+        return str(day) if day >= self._daily_from else str(day)[: len("yyyy-MM")]
+
+    def covers(self, days: DateRange) -> Column:
+        return self._day.between(days.first, days.last)
 
-    def _commit(self, contents: dict[str, list[str]], even_if_unchanged: bool = False) -> None:
-        if self.version and contents == self._contents and not even_if_unchanged:
-            return
-        try:
-            self._folder.publish_text(_version_file(self.version + 1), json.dumps(contents, sort_keys=True))
-        except FileExistsError as taken:
-            raise ConcurrentChangeError(self.path) from taken
-        self.version += 1
-        self._contents = contents
+    def read_days(self, days: DateRange) -> DataFrame:
+        """The rows of some days. Other partitions are neither listed nor opened."""
+        first, last = self.partition_of(days.first), self.partition_of(days.last)
+        return self.read(name for name in self.partitions if first <= name <= last).where(self.covers(days))
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:010}.json"
+def month_of(column: str) -> Column:
+    return F.substring(F.col(column).cast("string"), 1, len("yyyy-MM"))

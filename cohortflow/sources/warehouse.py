@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow import schemas
-from cohortflow.functions.dates import DateRange
+from cohortflow.sources.bucketed import BucketedTable
 from cohortflow.sources.files import Folder
-from cohortflow.sources.table import Table
+from cohortflow.sources.table import DatedTable, Table, month_of
+
+BUCKETS = "spark.cohortflow.buckets"
 
 _SETTINGS = "warehouse.json"
 _SEPARATOR = "+"
@@ -22,42 +25,22 @@ _CREATION = threading.Lock()
 
 
 class FactTable(NamedTuple):
-    """A loaded table and the date by which a reload restates it."""
+    """A loaded table and the date by which a reload restates it. One that only gains records is bucketed by key."""
 
     schema: StructType
     date_column: str
+    bucket_key: Sequence[str] = ()
 
 
 FACT_TABLES = {
     "spending": FactTable(schemas.SPENDING, "date"),
     "installs": FactTable(schemas.INSTALLS, "install_date"),
     "revenue": FactTable(schemas.REVENUE, "date"),
-    "attribution": FactTable(schemas.ATTRIBUTION, "event_date"),
+    "attribution": FactTable(schemas.ATTRIBUTION, "event_date", schemas.ATTRIBUTION_KEY),
     "ad_revenue": FactTable(schemas.LOADED_AD_REVENUE, "date"),
 }
 
 
-class DatedTable(Table):
-    """A table with a partition per day from ``daily_from`` on, and per month before it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, daily_from: date) -> None:
-        self._day = F.col(column).cast("date")
-        self._daily_from = daily_from
-        partition = F.when(self._day >= daily_from, self._day.cast("string")).otherwise(_month_of(column))
-        super().__init__(spark, path, schema, partition)
-
-    def partition_of(self, day: date) -> str:
-        return str(day) if day >= self._daily_from else str(day)[: len("yyyy-MM")]
-
-    def covers(self, days: DateRange) -> Column:
-        return self._day.between(days.first, days.last)
-
-    def read_days(self, days: DateRange) -> DataFrame:
-        """The rows of some days. Other partitions are neither listed nor opened."""
-        first, last = self.partition_of(days.first), self.partition_of(days.last)
-        return self.read(name for name in self.partitions if first <= name <= last).where(self.covers(days))
-
-
 class Warehouse:
     """A folder of tables on storage that all executors share.
 
@@ -79,13 +62,19 @@ class Warehouse:
         """One of the loaded tables."""
         return self.by_day(name, *FACT_TABLES[name])
 
-    def by_day(self, name: str, schema: StructType, column: str) -> DatedTable:
-        """For tables that are changed a few days at a time; ``column`` is a date or a moment."""
-        return DatedTable(self.spark, self._folder / name, schema, column, self.daily_from)
+    def by_day(self, name: str, schema: StructType, column: str, bucket_key: Sequence[str] = ()) -> DatedTable:
+        """For tables that are changed a few days at a time; ``column`` is a date or a moment.
+
+        The session setting ``spark.cohortflow.buckets`` changes the number of buckets of one with a ``bucket_key``.
+        """
+        layout = self.spark, self._folder / name, schema, column, self.daily_from
+        if bucket_key:
+            return BucketedTable(*layout, bucket_key, int(self.spark.conf.get(BUCKETS, "0")))
+        return DatedTable(*layout)
 
     def by_month(self, name: str, schema: StructType, column: str) -> Table:
         """For daily summaries, which are too small to be worth a partition per day."""
-        return Table(self.spark, self._folder / name, schema, _month_of(column))
+        return Table(self.spark, self._folder / name, schema, month_of(column))
 
     def by_value(self, name: str, schema: StructType, *columns: str) -> Table:
         """A partition for each combination of values; without columns, a single one."""
@@ -96,7 +85,3 @@ class Warehouse:
     def value_partition(*values: object) -> str:
         """The name of the partition in which a :meth:`by_value` table keeps these values."""
         return _SEPARATOR.join(map(str, values))
-
-
-def _month_of(column: str) -> Column:
-    return F.substring(F.col(column).cast("string"), 1, len("yyyy-MM"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import io
 import json
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -78,6 +80,30 @@ def stop_before_commit(table_name: str) -> AbstractContextManager:
     return mock.patch.object(Folder, "publish_text", publish_or_stop)
 
 
+@contextmanager
+def unreadable(*tables: DataFrame) -> Iterator[None]:
+    """Within the block the files behind some tables are deliberately corrupted, so that reading any of them fails."""
+    files = [Path(unquote(urlparse(uri).path)) for rows in tables for uri in rows.inputFiles()]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

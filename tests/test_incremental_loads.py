@@ -10,7 +10,7 @@ from cohortflow.jobs.daily_load import daily_load
 from cohortflow.jobs.run import import_history
 from cohortflow.plans import sql
 from cohortflow.sources.landing import Landing
-from tests.support import TODAY, Stopped, at, days_ago, land, payload, stop_before_commit, values
+from tests.support import TODAY, Stopped, at, days_ago, jobs_started, land, payload, stop_before_commit, values
 
 
 def installs_page(payload_id, fetched_days_ago, **users):
@@ -91,3 +91,35 @@ def test_catching_up_skips_failed_days_and_counts_a_retried_page_once(run, landi
         (days_ago(1), "Adlark", None, None),
     ]
     assert values(ad_revenue.refresh_log(run), "rows_deleted", "rows_inserted") == [(1, 1), (1, 2)]
+
+
+def test_catching_up_is_one_change_and_takes_as_many_jobs_for_two_days_as_for_nine(spark, run, tmp_path):
+    def jobs_for(days):
+        folder = tmp_path / str(days)
+        land(folder, "vendor_payloads", [earnings_page(age, age, {age: 1, age + 1: 2}) for age in range(days)])
+        own = replace(run, landing=Landing(spark, str(folder)), warehouse_path=str(folder / "warehouse"))
+        started = jobs_started(spark, lambda: ad_revenue.catch_up(own))
+        turnover = values(ad_revenue.refresh_log(own), "rows_deleted", "rows_inserted", "table_version")
+        assert turnover == [(0, 2, 1)] + [(2, 2, 1)] * (days - 1)
+        return started
+
+    assert jobs_for(2) == jobs_for(9)
+
+
+def test_catching_up_again_does_nothing_until_a_late_page_lands(run, landing_dir):
+    land(landing_dir, "vendor_payloads", [earnings_page(1, 3, {10: 1, 5: 1}), earnings_page(2, 0, {5: 2})])
+    for _ in range(2):
+        ad_revenue.catch_up(run)
+    assert run.warehouse.facts("ad_revenue").version == 1
+
+    land(landing_dir, "vendor_payloads", [earnings_page(3, 3, {9: 7, 5: 7})])
+    ad_revenue.catch_up(run)
+    table = run.warehouse.facts("ad_revenue")
+    assert table.version == 2
+    assert values(table.read(), "date", "total_revenue") == [(days_ago(10), 1), (days_ago(9), 7), (days_ago(5), 2)]
+
+
+def test_a_refresh_of_nothing_by_nothing_records_zeros(run, landing_dir):
+    land(landing_dir, "vendor_payloads", [])
+    ad_revenue.refresh_ad_revenue(run)
+    assert values(ad_revenue.refresh_log(run), "rows_deleted", "rows_inserted") == [(0, 0)]

@@ -6,7 +6,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortflow import cli, schemas
@@ -45,7 +44,7 @@ SEGMENT = {
 def test_a_stopped_night_is_completed_by_running_it_again(spark, run, duck, sample_dir):
     where = ["--landing", sample_dir, "--warehouse", run.warehouse_path, "--as-of", str(TODAY)]
     cli.main(["import-history", *where])
-    with stop_before_commit("staged/revenue"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_before_commit("staged/revenue"), pytest.raises(Stopped):
         cli.main(["load", "--tables", "revenue", *where])
     with stop_before_commit("warehouse/revenue"), pytest.raises(Stopped):
         cli.main(["nightly", *where])

@@ -15,8 +15,7 @@ from cohortflow.operators import merge
 from cohortflow.schemas import COUNT, DATE, MOMENT, TEXT, record
 from cohortflow.session import checkpoint
 from cohortflow.sources import sinks
-from cohortflow.sources.files import Folder
-from cohortflow.sources.table import ConcurrentChangeError
+from cohortflow.sources.files import ConcurrentChangeError, Folder
 from cohortflow.sources.warehouse import Warehouse
 from tests.support import TODAY, assert_same_rows, at, days_ago, frame, partitions_opened, values
 
