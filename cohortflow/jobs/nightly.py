@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortflow.jobs.daily_load import daily_load
+from cohortflow.jobs.incremental_ltv import carry_forward
 from cohortflow.jobs.ltv_refresh import refresh_ltv
 from cohortflow.jobs.run import Run
 from cohortflow.jobs.spend_report import reported_spending, write_spend_report
@@ -12,16 +13,17 @@ from cohortflow.operators.cohorts import COUNTRY
 from cohortflow.session import run_together
 
 
-def nightly(run: Run, report_folder: str | None = None) -> DataFrame:
+def nightly(run: Run, report_folder: str | None = None, incremental: bool = False) -> DataFrame:
     """Run every stage and return the refreshed cohort revenue.
 
     The later stages start only once all four loads have taken effect. Each stage gives the same
-    outcome when repeated, so a stopped night is simply run again.
+    outcome when repeated, so a stopped night is simply run again. An ``incremental`` night carries
+    lifetime value forward instead of reading all history.
     """
     daily_load(run)
     cohort_revenue, _ = run_together(
         run.spark,
-        lambda: refresh_ltv(run, run.loaded_cohorts(COUNTRY)),
+        lambda: carry_forward(run) if incremental else refresh_ltv(run, run.loaded_cohorts(COUNTRY)),
         lambda: write_spend_report(run, reported_spending(run), report_folder),
     )
     return cohort_revenue

@@ -18,14 +18,15 @@ from cohortflow.functions.numbers import or_zero, ratio, total
 from cohortflow.operators.cohorts import on_each
 
 
+def is_pooled(model: LtvModel) -> Column:
+    """Whether a row's platform and country are those of the benchmark."""
+    return (F.col("platform") == model.benchmark_platform) & F.lower("country").isin(*model.benchmark_countries)
+
+
 def _population(rows: DataFrame, dates: Sequence[date], model: LtvModel) -> DataFrame:
     youngest, oldest = model.benchmark_youngest, model.benchmark_oldest
     installed = DateRange(min(dates) - timedelta(oldest), max(dates) - timedelta(youngest))
-    pooled = rows.where(
-        installed.covers("install_date")
-        & (F.col("platform") == model.benchmark_platform)
-        & F.lower("country").isin(*model.benchmark_countries)
-    )
+    pooled = rows.where(installed.covers("install_date") & is_pooled(model))
     return on_each(pooled, dates).where(F.datediff("as_of", "install_date").between(youngest, oldest))
 
 
@@ -41,13 +42,17 @@ def revenue_by_age(revenue: DataFrame, dates: Sequence[date], studio: Studio) ->
 
 def benchmark_inputs(installs: DataFrame, revenue: DataFrame, dates: Sequence[date], studio: Studio) -> DataFrame:
     """Revenue at every age of the curve, beside the population's installs and its ``last_observed`` age."""
-    model = studio.ltv
-    sizes = _population(installs, dates, model).groupBy("as_of").agg(total("installs").alias("installs"))
-    every_age = installs.sparkSession.range(0, model.benchmark_length, numPartitions=1)
-    entries = (
-        revenue_by_age(revenue, dates, studio)
-        .unionByName(sizes.withColumn("install_age", F.lit(0)), allowMissingColumns=True)
-        .unionByName(on_each(every_age.selectExpr("int(id) AS install_age"), dates), allowMissingColumns=True)
+    return _at_every_age(_sizes(installs, dates, studio.ltv), revenue_by_age(revenue, dates, studio), dates, studio.ltv)
+
+
+def _sizes(installs: DataFrame, dates: Sequence[date], model: LtvModel) -> DataFrame:
+    return _population(installs, dates, model).groupBy("as_of").agg(total("installs").alias("installs"))
+
+
+def _at_every_age(sizes: DataFrame, by_age: DataFrame, dates: Sequence[date], model: LtvModel) -> DataFrame:
+    every_age = sizes.sparkSession.range(0, model.benchmark_length, numPartitions=1)
+    entries = by_age.unionByName(sizes.withColumn("install_age", F.lit(0)), allowMissingColumns=True).unionByName(
+        on_each(every_age.selectExpr("int(id) AS install_age"), dates), allowMissingColumns=True
     )
     ages = entries.repartition("as_of").groupBy("as_of", "install_age")
     curve = Window.partitionBy("as_of")
@@ -63,12 +68,17 @@ def benchmark_inputs(installs: DataFrame, revenue: DataFrame, dates: Sequence[da
 
 def benchmark_curve(installs: DataFrame, revenue: DataFrame, dates: Sequence[date], studio: Studio) -> DataFrame:
     """For each ``as_of`` date, ``arpu`` by age: observed as far as data goes, then ``projected`` by the log fit."""
+    return curve_of_sums(_sizes(installs, dates, studio.ltv), revenue_by_age(revenue, dates, studio), dates, studio.ltv)
+
+
+def curve_of_sums(sizes: DataFrame, by_age: DataFrame, dates: Sequence[date], model: LtvModel) -> DataFrame:
+    """The curve from the population's ``installs`` per ``as_of`` date, and its :func:`revenue_by_age`."""
     age, last = F.col("install_age"), F.col("last_observed")
     curve = Window.partitionBy("as_of")
-    fit = LogFit(studio.ltv.mature_age, studio.ltv.weight_exponent)
+    fit = LogFit(model.mature_age, model.weight_exponent)
     sum_wv, sum_wuv = (F.sum(term).over(curve) for term in fit.step_terms(age, F.col("revenue"), last))
     earned = F.sum(F.when(age <= last, F.col("revenue"))).over(curve.orderBy(age))
-    summed = benchmark_inputs(installs, revenue, dates, studio).withColumns(
+    summed = _at_every_age(sizes, by_age, dates, model).withColumns(
         {"sum_wv": sum_wv, "sum_wuv": sum_wuv, "earned": earned}
     )
     extension = fit.solve(F.col("sum_wv"), F.col("sum_wuv"), F.col("earned"), last).at(age)

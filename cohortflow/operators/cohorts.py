@@ -81,13 +81,18 @@ class Cohorts:
         return net_ticks("revenue", "date", self.studio) if self.rev_type == IN_APP_PURCHASES else to_ticks("revenue")
 
 
-def in_scope(cohorts: Cohorts, earlier: Sequence[date] = ()) -> Column:
-    """Whether a row of either table belongs to the grain, on the as-of date or an ``earlier`` one."""
+def has_wanted_source(cohorts: Cohorts) -> Column:
+    """Whether a row of either table is of players that the grain follows, whatever its date."""
     wanted = F.col("source") == PAID
     if cohorts.grain.separates_home_market:
         wanted |= (F.col("source") == ORGANIC) & (F.lower("country") == cohorts.studio.home_country)
+    return wanted
+
+
+def in_scope(cohorts: Cohorts, earlier: Sequence[date] = ()) -> Column:
+    """Whether a row of either table belongs to the grain, on the as-of date or an ``earlier`` one."""
     earliest = min([cohorts.as_of, *earlier])
-    return wanted & cohorts.grain.covers("install_date", F.lit(cohorts.as_of), F.lit(earliest))
+    return has_wanted_source(cohorts) & cohorts.grain.covers("install_date", F.lit(cohorts.as_of), F.lit(earliest))
 
 
 def with_buckets(rows: DataFrame, cohorts: Cohorts) -> DataFrame:

@@ -44,6 +44,13 @@ def cohort_ltv(cohorts: Cohorts, benchmark: DataFrame | None = None) -> DataFram
     )
 
 
+def ledger_ltv(entries: DataFrame, grain: Grain, benchmark: DataFrame, model: LtvModel) -> DataFrame:
+    """Each cohort's installs, revenue so far and value at each horizon, from a ledger that was summed elsewhere."""
+    totals = _with_projections(entries, grain, benchmark, model, model.horizons)
+    so_far = to_dollars("total_revenue").alias("total_revenue")
+    return totals.select(*grain.keys, "installs", so_far, *_horizon_values(model))
+
+
 def ltv_snapshots(cohorts: Cohorts, earlier: Sequence[date] = (), benchmark: DataFrame | None = None) -> DataFrame:
     """Lifetime value as it stands on the as-of date and as it stood on each ``earlier`` one."""
     model = cohorts.studio.ltv
@@ -98,12 +105,17 @@ def _projectable(
     cohorts: Cohorts, ages: Sequence[int], earlier: Sequence[date] = (), benchmark: DataFrame | None = None
 ) -> DataFrame:
     """Each cohort's observed horizons, and what :func:`_projected` needs for any of ``ages``."""
-    model = cohorts.studio.ltv
     if benchmark is None:
         benchmark = benchmark_curve(cohorts.installs, cohorts.revenue, [*earlier, cohorts.as_of], cohorts.studio)
+    return _with_projections(ledger(cohorts, earlier), cohorts.grain, benchmark, cohorts.studio.ltv, ages)
+
+
+def _with_projections(
+    entries: DataFrame, grain: Grain, benchmark: DataFrame, model: LtvModel, ages: Sequence[int]
+) -> DataFrame:
     observed = [revenue_through(horizon).alias(horizon_column(horizon)) for horizon in model.horizons]
     until_yesterday = revenue_through(F.col("cohort_age") - 1).alias("until_yesterday")
-    fitted = _fitted_totals(ledger(cohorts, earlier), cohorts.grain, model, max(ages), until_yesterday, *observed)
+    fitted = _fitted_totals(entries, grain, model, max(ages), until_yesterday, *observed)
     # One row per as-of date and young age, whatever the size of the tables.
     return fitted.join(F.broadcast(_benchmark_growth(benchmark, model, ages)), ["as_of", "cohort_age"], "left")
 
