@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.config import Studio
+from cohortflow.config import UNSPECIFIED, Studio
 from cohortflow.functions.marketing import ORGANIC, app_in_name, country_in_name, platform_in_name, source_class
 from cohortflow.functions.text import or_unspecified
 from cohortflow.operators.graph import follow_chains
 from cohortflow.operators.joins import match
+from cohortflow.operators.similarity import within_edits
+from cohortflow.session import materialize
 
 
 def rename_campaigns(
@@ -75,6 +78,27 @@ def campaign_dim(events: DataFrame, aliases: DataFrame, studio: Studio) -> DataF
     )
 
 
+def alias_suggestions(
+    tables: Sequence[DataFrame], aliases: DataFrame, max_edits: int = 3, per_campaign: int = 3
+) -> DataFrame:
+    """For each ``campaign`` of the tables that no rule names, the closest canonical names by ``position``.
+
+    Case does not count towards the ``distance``, and ties go by name. A campaign with nothing close has one
+    row with a null ``suggestion``.
+    """
+    seen = reduce(DataFrame.union, (rows.select("campaign") for rows in tables)).where(F.col("campaign") != UNSPECIFIED)
+    named = aliases.select(F.explode(F.array("raw_name", "canonical_name")).alias("campaign"))
+    unknown = materialize(seen.distinct().join(named.distinct(), "campaign", "left_anti"), "campaigns")
+    unknown = unknown.withColumn("name", F.lower("campaign"))
+    canonical = aliases.select(F.col("canonical_name").alias("suggestion"), F.lower("canonical_name").alias("other"))
+
+    close = within_edits(unknown.select("name"), canonical.select("other"), max_edits)
+    position = F.row_number().over(Window.partitionBy("name").orderBy("distance", "suggestion"))
+    ranked = match(close, canonical.distinct(), ["other"], "inner").withColumn("position", position)
+    best = unknown.join(ranked.where(F.col("position") <= per_campaign), "name", "left")
+    return best.select("campaign", F.coalesce("position", F.lit(1)).alias("position"), "suggestion", "distance")
+
+
 def rename_chains(aliases: DataFrame) -> DataFrame:
     """Where repeated general renames lead each name, and which names end in a loop."""
     general = _newest_rules(aliases.where(F.col("platform").isNull() & F.col("network").isNull()))
