@@ -71,6 +71,15 @@ def running_max(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return blocks.rows.withColumn(column, peak).select(*rows.columns)
 
 
+def exact_medians(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Each group's ``count`` of non-null values and their ``median``, the mean of the middle two of an even count."""
+    tallies = rows.where(F.isnotnull(column)).groupBy(*group, column).agg(F.count("*").alias("copies"))
+    ranked = running_totals(tallies, group, [column], {"rank": F.col("copies")})
+    count, first, last = F.col("rank_in_all"), F.col("rank") - F.col("copies") + 1, F.col("rank")
+    lower, upper = (F.max(F.when(F.shiftright(count + by, 1).between(first, last), F.col(column))) for by in (1, 2))
+    return ranked.groupBy(*group).agg(F.max(count).alias("count"), ((lower + upper).cast("double") / 2).alias("median"))
+
+
 def fill_steps(steps: DataFrame, group: Sequence[str], position: str, last: Column) -> DataFrame:
     """Repeat each row for every ``position`` up to the group's next row, or through ``last``.
 
