@@ -12,12 +12,15 @@ from pyspark.sql import SparkSession
 
 from cohortflow.config import Studio
 from cohortflow.jobs import ad_revenue
+from cohortflow.jobs.attribution_responses import load_responses
 from cohortflow.jobs.daily_load import LOADED_TABLES, RESTATED, daily_load
 from cohortflow.jobs.database_jobs import COHORT_REVENUE, EXPORTED_TABLES, DatabaseJobs
+from cohortflow.jobs.incremental_ltv import carry_forward
 from cohortflow.jobs.ltv_refresh import backfill_snapshots, refresh_ltv
 from cohortflow.jobs.nightly import nightly
 from cohortflow.jobs.rename_backfill import backfill_campaign_names
 from cohortflow.jobs.run import HISTORY_TABLES, Run, import_history
+from cohortflow.jobs.spend_history import extend_spend_history
 from cohortflow.jobs.spend_report import reported_spending, write_spend_report
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET, COUNTRY
 from cohortflow.plans import settings
@@ -60,6 +63,16 @@ def _load(run: Run, options: argparse.Namespace) -> None:
         daily_load(run, options.tables)
 
 
+def _attribution_responses(run: Run, options: argparse.Namespace) -> None:
+    """Append the unseen records of the attribution vendor's raw responses."""
+    load_responses(run, options.responses)
+
+
+def _spend_history(run: Run, _: argparse.Namespace) -> None:
+    """Extend the history of every spend figure by the fetches that have landed."""
+    extend_spend_history(run)
+
+
 def _ad_revenue(run: Run, options: argparse.Namespace) -> None:
     """Replace the last days of rewarded-video earnings."""
     ad_revenue.refresh_ad_revenue(run, options.guarded)
@@ -76,6 +89,8 @@ def _ltv(run: Run, options: argparse.Namespace) -> None:
     grains = [GRAINS[name] for name in options.grains]
     if options.jdbc_url:
         _database_jobs(run, options).refresh_ltv(grains)
+    elif options.incremental:
+        carry_forward(run, grains)
     else:
         refresh_ltv(run, run.loaded_cohorts(COUNTRY), grains)
 
@@ -95,7 +110,7 @@ def _report(run: Run, options: argparse.Namespace) -> None:
 
 def _nightly(run: Run, options: argparse.Namespace) -> None:
     """Run load, ltv and report in one go."""
-    nightly(run, options.reports)
+    nightly(run, options.reports, options.incremental)
 
 
 def _rename_backfill(run: Run, _: argparse.Namespace) -> None:
@@ -152,12 +167,19 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--tables", nargs="+", choices=HISTORY_TABLES, default=HISTORY_TABLES)
     load.add_argument("--tables", nargs="+", choices=LOADED_TABLES, default=LOADED_TABLES)
     ltv.add_argument("--grains", nargs="+", choices=GRAINS, default=["adset", "country"])
-    report = job("report", _report)
-    for command in (history, load, ltv, report):
+    report, night = job("report", _report), job("nightly", _nightly)
+    ltv_source = ltv.add_mutually_exclusive_group()
+    for command in (history, load, ltv_source, report):
         command.add_argument("--jdbc-url", help="work on the tables of this database instead of the warehouse's")
-    for command in (report, job("nightly", _nightly)):
+    for command in (ltv_source, night):
+        command.add_argument("--incremental", action="store_true", help="carry lifetime value forward from last night")
+    for command in (report, night):
         command.add_argument("--reports", help="folder of the CSV files (default: reports in the warehouse)")
 
+    responses = job("attribution-responses", _attribution_responses)
+    responses.add_argument("--responses", required=True, help="folder of the vendor's JSON files")
+    job("spend-history", _spend_history)
+
     refresh = job("ad-revenue", _ad_revenue)
     refresh.add_argument("--guarded", action="store_true", help="stop if the fetch failed; count retried pages once")
     job("ad-revenue-catch-up", _ad_revenue_catch_up)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import PLATFORMS, Studio
@@ -23,6 +23,11 @@ NETWORK_SPEND_FEED = Feed(
 )
 
 
+def announced_pages(body: Column) -> Column:
+    """How many pages a response says that its report has; null if that is unreadable."""
+    return read_count(F.from_json(body, record(**texts("total_pages")))["total_pages"])
+
+
 def reported_rows(delivered: DataFrame, aliases: DataFrame, studio: Studio) -> DataFrame:
     """Typed rows under current campaign names, without the networks that would be counted twice."""
     typed = delivered.select(

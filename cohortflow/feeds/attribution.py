@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import Studio
-from cohortflow.feeds.payloads import set_aside
+from cohortflow.feeds.payloads import DEFAULT_ROW_FIELD, set_aside
 from cohortflow.functions.dates import clock_text, days_until_fetch
+from cohortflow.functions.json_rows import quote_fractions, row_array
 from cohortflow.functions.parsing import read_count, read_money, read_wall_clock
 from cohortflow.operators import merge
-from cohortflow.schemas import ATTRIBUTION, ATTRIBUTION_KEY, INSTALL_RECORD, INVALID
+from cohortflow.schemas import ATTRIBUTION, ATTRIBUTION_KEY, ATTRIBUTION_LOG, INSTALL_RECORD, INVALID, record, texts
 
 ARRIVAL_ORDER = ("fetched_at", "log_id")
 
@@ -30,8 +32,16 @@ COLUMN_NAMES = {
     "publisher_sub_site_id": "sub_site_id",
 }
 
+# The log's columns that come from the vendor, and their keys in its responses: site_name is sent as "site.name".
+RESPONSE_KEYS = {
+    name: re.sub("_name$", ".name", name)
+    for name in ATTRIBUTION_LOG.names
+    if name not in (*ARRIVAL_ORDER, "record_type")
+}
+_RESPONSE_ORIGIN = ("fetched_at", "page", "row_pos")
+
 
-def attribution_rows(log: DataFrame, studio: Studio) -> DataFrame:
+def attribution_rows(log: DataFrame, studio: Studio, origin: Sequence[str] = ("log_id", "fetched_at")) -> DataFrame:
     """Install and purchase rows of the tracked networks in one typed shape; refetched copies stay."""
     is_install = F.col("record_type") == INSTALL_RECORD
     status = read_count(F.col("purchase_validation_status")).try_cast("int")
@@ -51,12 +61,12 @@ def attribution_rows(log: DataFrame, studio: Studio) -> DataFrame:
             "purchase_validation_status": F.when(is_install, INVALID).otherwise(status),
         }
     )
-    return typed.select("log_id", "fetched_at", *ATTRIBUTION.names[1:])
+    return typed.select(*origin, *ATTRIBUTION.names[1:])
 
 
-def untimed_rows(log: DataFrame, studio: Studio) -> DataFrame:
+def untimed_rows(log: DataFrame, studio: Studio, id_column: str = "log_id") -> DataFrame:
     """Rows of the tracked networks that cannot be loaded because their time is unreadable."""
-    return set_aside(_tracked(log, studio).where(read_wall_clock(F.col("created")).isNull()), "log_id")
+    return set_aside(_tracked(log, studio).where(read_wall_clock(F.col("created")).isNull()), id_column)
 
 
 def attribution_records(log: DataFrame, studio: Studio, columns: Sequence[str] = ATTRIBUTION.names) -> DataFrame:
@@ -70,5 +80,27 @@ def attribution_records(log: DataFrame, studio: Studio, columns: Sequence[str] =
     return merge.first_arrivals(arrivals, ATTRIBUTION_KEY)
 
 
+def response_pages(files: DataFrame) -> DataFrame:
+    """Raw responses with their ``page`` and parsed ``rows``, which are null without a complete row array."""
+    page = F.col("number").try_cast("int")
+    rows = row_array(quote_fractions(F.col("body")), DEFAULT_ROW_FIELD, record(**texts(*RESPONSE_KEYS.values())))
+    return files.select("file", "fetched_at", "record_type", page.alias("page"), F.when(page >= 0, rows).alias("rows"))
+
+
+def response_log(pages: DataFrame) -> DataFrame:
+    """The pages' rows under the log's column names, with ``page`` and ``row_pos`` in place of a log id."""
+    rows = pages.select("fetched_at", "record_type", "page", F.posexplode("rows").alias("row_pos", "row"))
+    return rows.withColumns({name: F.col("row")[key] for name, key in RESPONSE_KEYS.items()}).drop("row")
+
+
+def response_records(log: DataFrame, studio: Studio) -> DataFrame:
+    """As :func:`attribution_records`, for a :func:`response_log`. Within a fetch the networks arrive by name."""
+    rows = attribution_rows(log, studio, _RESPONSE_ORIGIN)
+    timely = rows.where(days_until_fetch("event_date").between(0, studio.look_back_days))
+    return merge.first_arrivals(
+        merge.with_arrival(timely, "fetched_at", "ad_network", "page", "row_pos"), ATTRIBUTION_KEY
+    )
+
+
 def _tracked(log: DataFrame, studio: Studio) -> DataFrame:
     return log.where(F.col("publisher_name").isin(*studio.attribution.networks))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -17,6 +18,8 @@ from cohortflow.schemas import TEXT, record
 # Where a feed's response holds its rows. None means that the body itself is the array.
 ROW_FIELDS = {"installs": "results", "revenue": "results", "ad_revenue": None}
 DEFAULT_ROW_FIELD = "data"
+# Where a row holds its own entries, in the feeds that have them.
+ENTRY_FIELD = "data"
 
 # A page this long has probably hit the vendor's limit and lacks rows.
 TRUNCATED_ROWS = 49_999
@@ -33,7 +36,7 @@ class Feed:
     """A kind of vendor response. Fields are declared as text, since vendors quote numbers at will.
 
     The first of the ``date_fields`` is the day that a row restates. The pages of a feed that
-    ``tracks_retries`` carry a digest of their body.
+    ``tracks_retries`` carry a digest of their body. ``entry`` declares the objects nested in each row.
     """
 
     name: str
@@ -41,6 +44,7 @@ class Feed:
     date_fields: tuple[str, ...] = ()
     has_amounts: bool = True
     tracks_retries: bool = False
+    entry: StructType | None = None
 
     def pages(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads with the body parsed into ``rows``, which is null for an unsound one."""
@@ -95,13 +99,20 @@ def with_status(pages: DataFrame) -> DataFrame:
     return pages.withColumn("row_count", F.array_size("rows").cast("bigint")).withColumn("status", status)
 
 
-def audit_payloads(payloads: DataFrame) -> DataFrame:
-    """The status of the payloads of every feed, known or not, in one pass."""
-
-    def rows_under(field: str | None) -> Column:
-        return row_array(F.col("body"), field, record(unread=TEXT))
-
+def by_row_field(rows_under: Callable[[str | None], Column]) -> Column:
+    """``rows_under`` the field in which a payload's own feed holds its rows."""
     rows = rows_under(DEFAULT_ROW_FIELD)
     for feed, field in ROW_FIELDS.items():
         rows = F.when(F.col("feed") == feed, rows_under(field)).otherwise(rows)
-    return with_status(payloads.withColumn("rows", rows)).select("payload_id", "feed", "status", "row_count")
+    return rows
+
+
+def with_audit(payloads: DataFrame) -> DataFrame:
+    """Add ``row_count`` and ``status`` to the payloads of every feed, known or not, in one pass."""
+    rows = by_row_field(lambda field: row_array(F.col("body"), field, record(unread=TEXT)))
+    return with_status(payloads.withColumn("rows", rows)).drop("rows")
+
+
+def audit_payloads(payloads: DataFrame) -> DataFrame:
+    """The status of every payload."""
+    return with_audit(payloads).select("payload_id", "feed", "status", "row_count")

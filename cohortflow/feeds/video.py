@@ -18,20 +18,25 @@ from cohortflow.schemas import MONEY, NOT_APPLICABLE, TEXT, record, texts
 
 # Per-country entries are parsed one by one, so that a malformed entry cannot void its neighbours.
 _ENTRIES = ArrayType(TEXT)
+_EARNINGS_ENTRY = record(**texts("countryCode", "impressions", "revenue", "eCPM", "fillRate", "requests"))
+_SPEND_ENTRY = record(**texts("country_code", "expense", "conversions", "impressions", "clicks"))
 
 AD_REVENUE_FEED = Feed(
-    "ad_revenue", record(**texts("date", "providerName", "appName"), data=_ENTRIES), ("date",), tracks_retries=True
+    "ad_revenue",
+    record(**texts("date", "providerName", "appName"), data=_ENTRIES),
+    ("date",),
+    tracks_retries=True,
+    entry=_EARNINGS_ENTRY,
+)
+CAMPAIGN_SPEND_FEED = Feed(
+    "campaign_spend", record(**texts("campaign_id", "date"), data=_ENTRIES), ("date",), entry=_SPEND_ENTRY
 )
-CAMPAIGN_SPEND_FEED = Feed("campaign_spend", record(**texts("campaign_id", "date"), data=_ENTRIES), ("date",))
 CAMPAIGN_LIST_FEED = Feed(
     "campaign_list",
     record(**texts("campaign_id", "campaign_name", "bundle_id"), target_platform=ArrayType(TEXT)),
     has_amounts=False,
 )
 
-_EARNINGS_ENTRY = record(**texts("countryCode", "impressions", "revenue", "eCPM", "fillRate", "requests"))
-_SPEND_ENTRY = record(**texts("country_code", "expense", "conversions", "impressions", "clicks"))
-
 AD_SOURCE_WIDTH = 30
 STORE_PLATFORMS = {"google_play": "Android", "apple_itunes": "iOS"}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators import ad_earnings, estimates, player_value, players, purchases
+from cohortflow.operators import ad_earnings, estimates, funnel, player_value, players, purchases
 from cohortflow.plans.settings import open_run
 
 
@@ -74,3 +74,10 @@ def approx_new_users_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active players on every day."""
     return estimates.rolling_active_users(open_run(spark, data_dir).read("app_events"))
+
+
+def campaign_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each campaign's players get from install to a repeat purchase, stage by stage, and how fast."""
+    run = open_run(spark, data_dir)
+    steps = funnel.purchase_steps(run.as_of, run.studio)
+    return funnel.conversion_funnel(run.read("app_events"), run.read("campaign_aliases"), steps, run.as_of, run.studio)

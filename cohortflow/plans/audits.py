@@ -4,22 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.feeds import analytics, payloads
-from cohortflow.operators import quality
+from cohortflow.config import PLATFORMS
+from cohortflow.feeds import aggregator, analytics, completeness, drift, payloads, video
+from cohortflow.operators import quality, refetch
 from cohortflow.plans.settings import open_run
 
+# A second row limit to plan for, beside the vendor's own.
+TIGHT_ROW_LIMIT = 50
+
 
 def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status for every landed response, so that failed, empty and cut-short fetches can be repeated."""
     return payloads.audit_payloads(open_run(spark, data_dir).read("vendor_payloads"))
 
 
+def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each daily run's requests, and all the pages announced for them, have landed."""
+    run = open_run(spark, data_dir)
+    expected = completeness.daily_requests(run.studio.app_names, PLATFORMS, run.studio.social.channels)
+    return completeness.fetch_completeness(run.read("vendor_payloads"), expected)
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that vendors have added, dropped or retyped in each feed and run."""
+    run = open_run(spark, data_dir)
+    feeds = [analytics.INSTALLS_FEED, analytics.revenue_feed(run.studio), aggregator.NETWORK_SPEND_FEED]
+    feeds += [video.AD_REVENUE_FEED, video.CAMPAIGN_SPEND_FEED, video.CAMPAIGN_LIST_FEED]
+    return drift.field_drift(run.read("vendor_payloads"), feeds)
+
+
 def slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reload window's half-day attribution slices, flagged where empty or at the vendor's row cap."""
     run = open_run(spark, data_dir)
     return quality.slice_coverage(run.read("attribution_log"), run.window, run.studio)
 
 
+def attribution_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gapless request ranges that keep each attribution slice under the vendor's row limit, and under a tight one."""
+    run = open_run(spark, data_dir)
+    limits = [run.studio.attribution.slice_row_cap, TIGHT_ROW_LIMIT]
+    return refetch.refetch_plan(run.read("attribution_log"), limits, run.studio)
+
+
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows would distort lifetime value or the spend report, by fault."""
     run = open_run(spark, data_dir)

@@ -82,3 +82,10 @@ def campaign_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each renamed campaign ends up with, or the fact that its renames loop."""
     return campaigns.rename_chains(open_run(spark, data_dir).read("campaign_aliases"))
+
+
+def campaign_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest canonical names for each campaign that no renaming rule knows, for someone to review."""
+    run = open_run(spark, data_dir)
+    tables = [run.read(name) for name in ("app_events", "stored_installs", "stored_revenue", "stored_spending")]
+    return campaigns.alias_suggestions(tables, run.read("campaign_aliases"))

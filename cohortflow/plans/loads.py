@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.feeds import video
 from cohortflow.functions.dates import DateRange
-from cohortflow.jobs import ad_revenue
+from cohortflow.jobs import ad_revenue, incremental_ltv
 from cohortflow.jobs.daily_load import LOADED_TABLES, RESTATED, control_totals, daily_load
 from cohortflow.jobs.database_jobs import COHORT_REVENUE, DatabaseJobs
 from cohortflow.jobs.nightly import nightly
 from cohortflow.jobs.rename_backfill import backfill_campaign_names
 from cohortflow.jobs.run import import_history
+from cohortflow.jobs.spend_history import extend_spend_history
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET
 from cohortflow.plans.settings import open_database, open_run
 from cohortflow.schemas import SEGMENT
@@ -65,6 +67,22 @@ def nightly_load_ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly(run)
 
 
+def cohort_ltv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last night's lifetime value carried over today's loads, with the cohorts that came, went or changed."""
+    run, tables = open_run(spark, data_dir), ("installs", "revenue")
+    import_history(run, *tables)
+    if not incremental_ltv.last_night(run):
+        incremental_ltv.carry_forward(replace(run, as_of=run.as_of - timedelta(1)))
+    daily_load(run, tables)
+    incremental_ltv.carry_forward(run)
+    return incremental_ltv.nightly_changes(run)
+
+
+def spend_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each spend figure, with the period in which it was the latest reported."""
+    return extend_spend_history(open_run(spark, data_dir)).read()
+
+
 def refresh_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad revenue table after its last eight days have been replaced by the day's fetch."""
     run = open_run(spark, data_dir)
@@ -136,3 +154,10 @@ def database_ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.refresh_ltv()
     jobs.write_spend_report()
     return materialize(jobs.table(COHORT_REVENUE).read(), COHORT_REVENUE)
+
+
+def database_cohort_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five inputs of lifetime value as a database sums them, so that only grouped rows leave it."""
+    jobs = DatabaseJobs(open_run(spark, data_dir), open_database(spark))
+    jobs.import_history(["installs", "revenue"])
+    return materialize(jobs.sums().inputs(), "cohort-inputs")

@@ -2,7 +2,8 @@
 
 The statements are written for clarity rather than scale, and the tests hold the Spark jobs to them.
 They select from views named after the input tables. A file's ``-- uses:`` line lists the other files
-that it selects from; ``x as y`` makes file or table x known as y, unless y is already taken.
+that it selects from; ``x as y`` makes file or table x known as y, unless y is already taken. The files
+on an ``-- apart:`` line are each complete in themselves, so they may give one name different meanings.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ def statement(name: str) -> str:
                 include(used)
             if alias:
                 parts[alias] = f"SELECT * FROM {used}\n"
+        for whole in re.findall(r"\w+", "".join(re.findall(r"^-- apart: (.+)$", text, re.MULTILINE))):
+            parts[whole] = f"{statement(whole)}\n"
         parts[part] = text
 
     include(name)
