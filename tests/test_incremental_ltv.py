@@ -47,7 +47,8 @@ def test_later_nights_open_only_changed_partitions_and_equal_a_full_refresh(run)
     chance = random.Random(1)
     ages = [-1, 0, 1, 2, 39, 40, 41, 59, 60, 61, 100, 101, 151, 152, 153, 269, 270, 271, 275, 330]
     days = {age: {-2, 0, 1, 6, age, age + 2, *(chance.randint(-3, age) for _ in range(12))} for age in ages}
-    store(run, dict.fromkeys(ages, 12), [(age, ago, chance.choice([0.99, 4.99, None])) for age in ages for ago in days[age]])
+    purchases = [(age, ago, chance.choice([0.99, 4.99, None])) for age in ages for ago in days[age]]
+    store(run, dict.fromkeys(ages, 12), purchases)
     carry_forward(replace(run, as_of=days_ago(1)))
 
     installs, revenue = run.warehouse.facts("installs"), run.warehouse.facts("revenue")

@@ -16,7 +16,7 @@ RULES = {
     ),
     "platform": (
         "promoted_object.object_store_url",
-        [("play.google.example", "Android"), ("itunes.example", "iOS"), ("itunes.example/google", "Android"), ("", None)],
+        [("google.example", "Android"), ("itunes.example", "iOS"), ("itunes.example/google", "Android"), ("", None)],
     ),
     "app": ("promoted_object.application_id", [("5001", "Tilvo"), ("5003", "Fernix"), ("5999", None)]),
     "event_type": ("promoted_object.custom_event_type", [("PURCHASE", "PURCHASE"), (None, "Unspecified")]),
