@@ -1,15 +1,14 @@
-"""A web page as a tree of block elements with their texts, and the alignment of two such trees."""
+"""A web page as a tree of block elements with their texts, and what its markup hints about them."""
 
 from __future__ import annotations
 
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
-from itertools import product
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
@@ -31,6 +30,13 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe widget""".split()
 )
+# Words that end a name without saying what the element is for: a "comment-list" is about comments.
+_SHAPE_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form icons inner item items left links
+    list panel posts right section signup slot stories text thread top unit wrap wrapper""".split()
+)
+# A label ends in one of these if its tag or name says that the element is furniture, or merely mentions some.
+DECLARED, HINTED = ".!", ".?"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -75,7 +81,7 @@ class _Element:
     tag: str
     label: str
     parent: _Element | None
-    furniture: bool = False
+    is_unread: bool = False
     children: list[_Element] = field(default_factory=list)
     slots: int = 1
     offset: int = 0
@@ -87,8 +93,8 @@ class _Element:
 def parse(html: str) -> Page:
     """Read any text as HTML, forgiving missing and stray end tags.
 
-    Blocks come in page order, with character references decoded and white space collapsed. Elements that
-    the markup itself declares to be menus, adverts, comments and the like stay in the tree without text.
+    Blocks come in page order, with character references decoded and white space collapsed. All text is kept
+    but that of scripts, hidden elements and controls.
     """
     builder, position = _Builder(), 0
     for markup in _MARKUP.finditer(html):
@@ -148,14 +154,13 @@ class _Builder:
     def finish(self) -> Page:
         self._end_block()
         layout = _fold(self._elements)
-        _inherit(self._elements, self._blocks)
         tree, places, slots = _place(self._elements)
-        blocks = [Block(slots[element], *rest) for element, *rest in self._blocks if not element.furniture]
+        blocks = [Block(slots[element], *rest) for element, *rest in self._blocks if not element.is_unread]
         return Page(tree, layout, places, blocks)
 
-    def _push(self, tag: str, label: str, furniture: bool) -> None:
+    def _push(self, tag: str, label: str, is_unread: bool) -> None:
         parent = self._stack[-1][1]
-        element = _Element(tag, label, parent, furniture)
+        element = _Element(tag, label, parent, is_unread or parent.is_unread)
         self._elements.append(element)
         parent.children.append(element)
         self._stack.append((tag, element))
@@ -179,21 +184,31 @@ def _decoded(text: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool] | None:
-    """An element's label and whether it is furniture; None for an inline element, which adds only its text."""
+    """An element's label and whether it is unread; None for an inline element, which adds only its text."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     # The id of a heading or paragraph is an anchor for links, which follows its text rather than its purpose.
     keys = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "id", "role")
     names = " ".join(values.get(key, "") for key in keys).split()
-    words = {word for name in names if not _DESCRIBES_PAGE.match(name) for word in _NAME_WORD.findall(name)}
     styled_away = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(styled_away)
-    # An inline "comment" is one in highlighted source code.
-    named_as_furniture = _FURNITURE_WORDS & (words if tag in _BLOCKS else words - {"comment"})
-    furniture = hidden or tag in _FURNITURE or bool(named_as_furniture)
-    if tag not in _BLOCKS and not furniture or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
+    cue = _cue(tag, names)
+    if tag not in _BLOCKS and not hidden and cue != DECLARED or tag in _IN_PARAGRAPHS and attributes.endswith("/"):
         return None
-    label = ".".join([tag, *(re.sub(r"[-_]\d{3,}", "", name) for name in names[:1])])
-    return label, furniture
+    # Numbers in an id, and long ones in a class, tell instances apart rather than kinds.
+    number = r"[-_]\d{3,}" if values.get("class") else r"[-_]?\d+"
+    label = ".".join([tag, *(re.sub(number, "", name) for name in names[:1])])
+    return label + cue, hidden or tag in _IN_PARAGRAPHS
+
+
+def _cue(tag: str, names: list[str]) -> str:
+    """A name declares what its last word says: "user-comments" are comments, but a "share-price" is a price."""
+    # An inline "comment" is one in highlighted source code.
+    furniture = _FURNITURE_WORDS if tag in _BLOCKS else _FURNITURE_WORDS - {"comment"}
+    phrases = [_NAME_WORD.findall(name) for name in names if not _DESCRIBES_PAGE.match(name)]
+    heads = [word for phrase in phrases for word in [word for word in phrase if word not in _SHAPE_WORDS][-1:]]
+    if tag in _FURNITURE - {"form"} or furniture.intersection(heads):
+        return DECLARED
+    return HINTED if tag == "form" or any(map(furniture.intersection, phrases)) else ""
 
 
 def _fold(elements: list[_Element]) -> str:
@@ -244,27 +259,6 @@ def _place(elements: list[_Element]) -> tuple[Tree, list[Place], dict[_Element,
     return Tree(labels, parents), places, slots
 
 
-def _inherit(elements: list[_Element], found: list[tuple[_Element, str, int]]) -> None:
-    """Pass furniture down the tree.
-
-    A wrapper around the headline and most of the text is not furniture, whatever it is called, and
-    neither is a headline in an article's own header.
-    """
-    characters, leads = Counter(), set()
-    for element, text, linked in found:
-        characters[element] += len(text) - linked
-    for element in reversed(elements[1:]):
-        characters[element.parent] += characters[element]
-        if element in leads or element.tag in ("h1", "main"):
-            leads.add(element.parent)
-    for element in elements[1:]:
-        parent = element.parent
-        wraps_page = element in leads and element.tag != "header" and 2 * characters[element] > characters[elements[0]]
-        if element.tag in HEADINGS and parent.tag == "header" and parent.parent.tag in ("article", "main"):
-            parent = parent.parent
-        element.furniture = parent.furniture or element.furniture and not wraps_page
-
-
 class Tree:
     """Elements by slot number, in document order. Slot 0 is the page's body."""
 
@@ -298,6 +292,13 @@ class Tree:
                 found.update(self.subtree(slot))
         return found
 
+    def nearest(self, is_wanted: Callable[[int], bool]) -> list[int]:
+        """For each slot, itself or the closest one above it that is wanted; the body if there is none."""
+        found = [0]
+        for slot in self.subtree(0)[1:]:
+            found.append(slot if is_wanted(slot) else found[self.parents[slot]])
+        return found
+
     def totals(self, amounts: Mapping[int, int]) -> list[int]:
         """For each slot, the sum of the amounts in its subtree."""
         sums = [amounts.get(slot, 0) for slot in self.subtree(0)]
@@ -340,44 +341,3 @@ def unfold(layout: str, wanted: Iterable[Place]) -> tuple[Tree, list[Place]]:
         places.append((slot, copy))
         parents.append(parent)
     return Tree([folded.labels[slot] for slot, _ in places], parents), places
-
-
-@lru_cache(maxsize=256)
-def align(layout: str, template: str) -> list[int]:
-    """The template's slot for each slot of the layout, or -1, by simple tree matching (Yang, 1991).
-
-    That is the largest matching of equal labels which keeps parents above children and siblings in order.
-    """
-    one, other = tree_of(layout), tree_of(template)
-    if layout == template:
-        return list(one.subtree(0))
-
-    candidates, tables = [(0, 0)], {}
-    for mine, theirs in candidates:
-        for child, partner in product(one.children[mine], other.children[theirs]):
-            if one.labels[child] == other.labels[partner]:
-                candidates.append((child, partner))
-    # Children before their parents, without recursion, because pages can be nested to any depth.
-    for mine, theirs in reversed(candidates):
-        rows = tables[mine, theirs] = [[0] * (len(other.children[theirs]) + 1)]
-        for child in one.children[mine]:
-            row = [0]
-            for column, partner in enumerate(other.children[theirs]):
-                matched = tables[child, partner][-1][-1] + 1 if one.labels[child] == other.labels[partner] else 0
-                row.append(max(row[-1], rows[-1][column + 1], rows[-1][column] + matched))
-            rows.append(row)
-
-    slots, pairs = [-1] * len(one.labels), [(0, 0)]
-    while pairs:
-        mine, theirs = pairs.pop()
-        slots[mine], rows = theirs, tables[mine, theirs]
-        row, column = len(rows) - 1, len(rows[0]) - 1
-        while rows[row][column]:
-            if rows[row][column] == rows[row - 1][column]:
-                row -= 1
-            elif rows[row][column] == rows[row][column - 1]:
-                column -= 1
-            else:
-                row, column = row - 1, column - 1
-                pairs.append((one.children[mine][row], other.children[theirs][column]))
-    return slots

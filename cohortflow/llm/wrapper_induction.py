@@ -2,8 +2,9 @@
 
 Every page is aligned with its host's most common layout. Spark then counts, slot by slot, which texts
 the pages put there. A text that nearly all of them repeat is template, and the part of the tree with the
-most varying text is the content. Only hashes and lengths are shuffled for this, and they are aggregated
-on the way, so a host may hold any share of the pages.
+most varying text, above all soon after a varying headline, is the content. Tags and class names only weigh in
+that choice, so none of them can hide an article. Only hashes and lengths are shuffled for this, and they
+are aggregated on the way, so a host may hold any share of the pages.
 
 Layouts are folded for the alignment alone. Each copy of a folded slot is counted, scored and judged by itself.
 """
@@ -21,18 +22,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cohortflow.llm.page_trees import (
+    DECLARED,
     HEADINGS,
+    HINTED,
     PROSE,
     Block,
     Place,
     Tree,
-    align,
     announces_furniture,
     parse,
     tree_of,
     unfold,
 )
 from cohortflow.llm.texts import map_batches, slices, text_or_empty
+from cohortflow.llm.tree_matching import align
 from cohortflow.operators.joins import broadcast_if_small, match
 from cohortflow.session import Scratch, materialize
 
@@ -41,8 +44,12 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MENU_LINK_SHARE = 0.7
 _CUE_WEIGHT = 5
 _MIN_FIT = 0.7
+_VERSION_OVERLAP = 0.8
 _STRAY_SHARE = 0.25
-_CAPTION_CHARACTERS = 80
+# The characters of text at which a container has half the score that volume can give, and those after a
+# headline at which the headline's pull has halved.
+_HALF_VOLUME, _HALF_PULL = 1500, 300
+_GROUPS = ("ul", "ol", "dl", "table")
 _BOXES = ("div", "section", "article")
 _ARTICLE_MARKUP = PROSE | {"section", "table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _WRAPPER = ("template", "content", "constants", "rotating")
@@ -55,13 +62,11 @@ _OUTLINES = pa.schema({"host": pa.string(), "layout": pa.string(), "texts": pa.l
 class Evidence:
     """A text is template if at least ``min_pages`` pages, and ``min_share`` of those that fill its slot, have it there.
 
-    A slot that varies and yet has more than ``max_fixed_lines`` such texts holds versions of one article.
     A box whose texts recur on ``min_pages`` pages on average shows a rotating stock, and is template too.
     """
 
     min_pages: int = 3
     min_share: float = 0.8
-    max_fixed_lines: int = 3
 
 
 def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -95,7 +100,7 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
         )
         rotates = F.col("filled") >= evidence.min_pages * F.col("variants")
         hosts = _slot_roles(scratch.table(texts), evidence).groupBy("host").agg(
-            F.collect_list(F.struct(*_PLACE, "characters")).alias("amounts"),
+            F.collect_list(F.struct(*_PLACE, "characters", "filled", rotates.alias("recurs"))).alias("amounts"),
             F.sort_array(F.flatten(F.collect_list("constants"))).alias("constants"),
             F.sort_array(F.collect_list(F.when(rotates, F.struct(*_PLACE)))).alias("rotating"),
         )
@@ -106,7 +111,7 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, its ``n_chars`` and whether the page was ``wrapped``, for every row.
 
-    The text is the blocks in the wrapper's content slot, without template texts and lists of links,
+    The text is the blocks in the wrapper's content slot, without template texts, furniture and menus,
     joined by single spaces. A page whose host is null or has no wrapper, or whose layout does not fit
     the wrapper's, is judged by its own text alone. Null or empty ``html`` gives an empty text, and
     long pages are read whole. Null ids and repeated rows pass through, other columns are ignored, and an
@@ -149,41 +154,86 @@ def _slot_roles(texts: DataFrame, evidence: Evidence) -> DataFrame:
         F.sum("characters").alias("characters"), F.sum("opens").alias("filled"), F.count("*").alias("variants")
     )
     recurring = match(texts.where(F.col("pages") >= evidence.min_pages), slots.drop("characters"), place)
-    fixed = recurring.where(F.col("pages") >= evidence.min_share * F.col("filled")).groupBy(*place, "variants")
-    fixed = fixed.agg(F.collect_list(F.struct(*_PLACE, "hash")).alias("constants"))
-    is_template = (F.size("constants") == F.col("variants")) | (F.size("constants") <= evidence.max_fixed_lines)
-    return slots.join(fixed.where(is_template).drop("variants"), place, "left")
+    fixed = recurring.where(F.col("pages") >= evidence.min_share * F.col("filled")).groupBy(*place)
+    return slots.join(fixed.agg(F.collect_list(F.struct(*_PLACE, "hash")).alias("constants")), place, "left")
 
 
 def _content_place(template: str, amounts: list[dict]) -> Place:
-    """Where a host has its content, by the ``characters`` that its pages put in each place."""
-    characters = {(amount["slot"], amount["copy"]): amount["characters"] for amount in amounts}
-    tree, places = unfold(template, characters)
-    filled = {slot: characters[place] for slot, place in enumerate(places) if place in characters}
-    return places[_content_slot(tree, filled)]
-
-
-def _container_scores(tree: Tree, characters: Mapping[int, int]) -> Counter:
-    """The text in each container's own paragraphs. It counts for more beside a headline or in a declared article."""
-    headed = {tree.parents[slot] for slot, amount in characters.items() if amount and tree.tags[slot] == "h1"}
-    declared = tree.below(slot for slot, tag in enumerate(tree.tags) if tag in ("article", "main"))
-    containers, scores = [], Counter()
-    for slot, tag in enumerate(tree.tags):
-        containers.append(containers[tree.parents[slot]] if tag in PROSE else slot)
-    for slot, amount in characters.items():
-        container = containers[slot]
-        beside_headline = container in headed or tree.parents[container] != 0 and tree.parents[container] in headed
-        cues = beside_headline + (slot in declared)
-        scores[container] += amount * (1 if tree.tags[slot] in HEADINGS else _CUE_WEIGHT**cues)
+    """Where a host has its content, by the new text that a page brings to each place on average."""
+    by_place = {(amount["slot"], amount["copy"]): amount for amount in amounts}
+    tree, places = unfold(template, by_place)
+    pages = max(amount["filled"] for amount in amounts)
+    average = {
+        slot: amount["characters"] / pages
+        for slot, amount in enumerate(map(by_place.get, places))
+        if amount and not (amount["recurs"] and tree.tags[slot] in HEADINGS)
+    }
+    return places[_content_slot(tree, average)]
+
+
+def _container_scores(tree: Tree, characters: Mapping[int, float]) -> Counter:
+    """How much each container's own paragraphs look like the article.
+
+    Volume counts less and less, so that no amount of it outweighs an article under its headline. Lying in an
+    ``article`` or ``main`` multiplies the score, and lying in something named like furniture divides it,
+    unless that also holds the page's headline. Declared furniture scores only beside a headline or in an article.
+    """
+    containers = tree.nearest(lambda slot: tree.tags[slot] not in PROSE or tree.labels[slot].endswith(DECLARED))
+    articles = tree.nearest(lambda slot: tree.tags[slot] in ("article", "main"))
+    named = tree.nearest(lambda slot: tree.labels[slot].endswith((DECLARED, HINTED)))
+    furniture = tree.nearest(lambda slot: tree.labels[slot].endswith(DECLARED))
+    titled = [slot for slot in sorted(characters) if characters[slot] and tree.tags[slot] in ("h1", "h2")]
+    headlines = [slot for slot in titled if tree.tags[slot] == "h1"] or titled
+    around_headline = set(tree.lineage(min(headlines, key=lambda slot: bool(named[slot]), default=0)))
+
+    volumes, pulls, since_headline, is_headline = Counter(), {}, {}, set(headlines).__contains__
+    for slot, amount in sorted(characters.items()):
+        # A headline leads the text in its own piece of furniture, or that around an inner header.
+        scope = furniture[slot]
+        if is_headline(slot):
+            is_inner_header = tree.tags[scope] == "header" and tree.parents[scope]
+            since_headline[furniture[tree.parents[scope]] if is_inner_header else scope] = 0
+        if tree.tags[slot] in HEADINGS:
+            volumes[containers[slot]] += amount / _CUE_WEIGHT
+            continue
+        volumes[containers[slot]] += amount
+        if scope in since_headline:
+            pulls.setdefault(containers[slot], _HALF_PULL / (_HALF_PULL + since_headline[scope]))
+            since_headline[scope] += amount
+
+    scores = Counter()
+    for slot, volume in volumes.items():
+        if slot in pulls or articles[slot] >= furniture[slot]:
+            markup = _CUE_WEIGHT ** (bool(articles[slot]) - (named[slot] not in around_headline))
+            scores[slot] = markup * (1 + (_CUE_WEIGHT - 1) * pulls.get(slot, 0)) * volume / (volume + _HALF_VOLUME)
     return scores
 
 
+def _furniture(tree: Tree, content: int) -> set[int]:
+    """The slots in furniture that does not hold the ``content``; of an inner header, all but the headings.
+
+    A name that merely mentions furniture needs more against it: the element is a box without a heading.
+    """
+    headings = tree.totals({slot: 1 for slot, tag in enumerate(tree.tags) if tag in HEADINGS})
+    found = {
+        slot
+        for slot, (label, tag) in enumerate(zip(tree.labels, tree.tags))
+        if label.endswith(DECLARED) or label.endswith(HINTED) and (tag == "form" or tag == "div" and not headings[slot])
+    }.difference(tree.lineage(content))
+    headers = {slot for slot in found if tree.tags[slot] == "header" and tree.parents[slot]}
+    mastheads = {slot for slot in headers if any(tree.tags[child] == "nav" for child in tree.children[slot])}
+    return tree.below(found - headers | mastheads) | {slot for slot in tree.below(headers) if not headings[slot]}
+
+
 def _content_slot(tree: Tree, characters: Mapping[int, int]) -> int:
     """The container with the best score, widened to the article that it is a part of."""
     scores = _container_scores(tree, characters)
     best = max(sorted(scores), key=scores.get, default=0)
     articles = [slot for slot in tree.lineage(best) if tree.tags[slot] == "article"]
-    return articles[0] if articles else _widened(tree, characters, best)
+    if articles:
+        return articles[0]
+    furniture = _furniture(tree, best)
+    return _widened(tree, {slot: amount for slot, amount in characters.items() if slot not in furniture}, best)
 
 
 def _widened(tree: Tree, characters: Mapping[int, int], chosen: int) -> int:
@@ -253,17 +303,18 @@ def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], ins
     own = [at for at, block in enumerate(blocks) if block.slot in paragraphs] or [len(blocks)]
     opens_at = {block.slot: at for at, block in reversed(list(enumerate(blocks)))}
     filled, spine = tree.totals(dict.fromkeys(opens_at, 1)), set(tree.lineage(main))
+    lengths = tree.totals(characters)
     has_prose = {slot for slot in opens_at if tree.tags[slot] not in HEADINGS and characters.get(slot)}
 
     def is_insert(box: int) -> bool:
         first = blocks[at := opens_at[box]]
-        is_captioned = len(first.text) <= _CAPTION_CHARACTERS and box in (first.slot, tree.parents[first.slot])
+        is_captioned = box in (first.slot, tree.parents[first.slot])
         continues_article = tree.tags[box] == "li" or tree.labels[box] == tree.labels[main] and filled[box] > 1
         if is_captioned and announces_furniture(first.text) and not continues_article:
             return True
-        if main == tree.parents[box] == 0 and tree.tags[box] == "div" and len(own) > 2:
+        if main == tree.parents[box] == 0 and tree.tags[box] == "div":
             return not own[0] < at < own[-1]
-        is_signed = is_captioned and tree.tags[first.slot] in _BOXES and filled[box] > 1
+        is_signed = is_captioned and tree.tags[first.slot] in _BOXES and 2 * len(first.text) < lengths[box]
         is_hollow = box not in has_prose
         return at > own[-1] and (is_signed and tree.parents[box] not in spine or is_hollow and not continues_article)
 
@@ -286,26 +337,47 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     fixed = {(constant["slot"], constant["copy"], constant["hash"]) for constant in wrapper["constants"] or ()}
     rotating = {(place["slot"], place["copy"]) for place in wrapper["rotating"] or ()}
     varying = [block for block in blocks if (*places[block.slot], _hash(block)) not in fixed]
-    plain, linked = Counter(), Counter()
+    plain = Counter()
     for block in varying or blocks:
         plain[block.slot] += len(block.text) - block.linked
-        linked[block.slot] += block.linked
 
     fitting = _fitting_slot(layout, partners, places, wrapper)
     wrapped = fitting and _fullest_twin(tree, plain, fitting)
     root = wrapped or _content_slot(tree, plain)
+    furniture = _furniture(tree, root)
+    blocks = [block for block in blocks if block.slot not in furniture]
+    plain = {slot: amount for slot, amount in plain.items() if slot not in furniture}
     inside = _from_headline(tree, plain, root)
     boxed = tree.below(slot for slot in inside if slot != root and tree.labels[slot] not in _ARTICLE_MARKUP)
+    article = _without_menus(tree, [block for block in blocks if block.slot in inside], root)
 
-    def is_menu(slot: int) -> bool:
-        return tree.tags[slot] not in HEADINGS and linked[slot] > _MENU_LINK_SHARE * (plain[slot] + linked[slot])
+    left_out = _inserts(tree, plain, blocks, inside) | {slot for slot in boxed if places[slot] in rotating}
+    is_varying = set(varying).__contains__
+    kept = [block for block in article if is_varying(block) and block.slot not in left_out]
+    if _is_version(tree, article, kept):
+        kept = [block for block in article if block.slot not in left_out] if kept else article
+    return " ".join(block.text for block in kept), bool(wrapped)
 
-    def is_rotating_box(slot: int) -> bool:
-        return places[slot] in rotating and slot in boxed
 
-    content = {slot for slot in plain if slot in inside and not is_menu(slot) and not is_rotating_box(slot)}
-    content -= _inserts(tree, plain, blocks, inside)
-    kept = [block for block in varying if block.slot in content]
-    # If nothing in the content varies, the host shows one article in changing frames.
-    kept = kept or [block for block in blocks if block.slot in inside and not is_menu(block.slot)]
-    return " ".join(block.text for block in kept), bool(wrapped)
+def _is_version(tree: Tree, article: list[Block], varying: list[Block]) -> bool:
+    """Whether the host's pages show one article: a page has no heading of its own, and shares most of its text."""
+    own, whole = (sum(len(block.text) for block in blocks) for blocks in (varying, article))
+    return not any(tree.tags[block.slot] in HEADINGS for block in varying) and own <= (1 - _VERSION_OVERLAP) * whole
+
+
+def _without_menus(tree: Tree, blocks: list[Block], root: int) -> list[Block]:
+    """Leave out each list, table or box that has nothing but links.
+
+    Such a list or table stays if it stands between paragraphs, or directly in an ``article``.
+    """
+    groups = tree.nearest(lambda slot: slot <= root or tree.tags[slot] in _GROUPS + _BOXES)
+    text = [(at, block) for at, block in enumerate(blocks) if tree.tags[block.slot] not in HEADINGS]
+    prose = [at for at, block in text if block.linked <= _MENU_LINK_SHARE * len(block.text)]
+    with_prose = {groups[blocks[at].slot] for at in prose}
+
+    def is_menu(at: int, group: int) -> bool:
+        is_embedded = tree.tags[tree.parents[group]] == "article" or bool(prose) and prose[0] < at < prose[-1]
+        return group not in with_prose and not (tree.tags[group] in _GROUPS and is_embedded)
+
+    menus = {at for at, block in text if is_menu(at, groups[block.slot])}
+    return [block for at, block in enumerate(blocks) if at not in menus]

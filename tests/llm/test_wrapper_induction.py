@@ -2,12 +2,16 @@
 
 import json
 import random
+import tracemalloc
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from cohortflow.llm.page_trees import align, parse
-from cohortflow.llm.wrapper_induction import extract_main_text, induce_wrappers
+from cohortflow.llm.page_trees import parse
+from cohortflow.llm.tree_matching import align
+from cohortflow.llm.wrapper_induction import _main_text, extract_main_text, induce_wrappers
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_same_rows, fetch, values
 
@@ -64,9 +68,6 @@ def wrongly_extracted(spark, cases):
         ("1 < 2 <3 </nothing></div>stray", ["1 < 2 <3", "stray"]),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", ["one", "two", "a", "b"]),
         ('<p>seen <span style="display: none">unseen</span> again<button>Go</button>', ["seen", "again"]),
-        ('<div class="css-1ad3x">kept</div><div id="top_ad300">advert</div>', ["kept"]),
-        ('<pre>x <span class="comment"># why</span></pre><span class="ad">Buy</span>', ["x # why"]),
-        ('<div role="alert">Closed today</div><p>open<p aria-hidden="true">icon', ["open"]),
         ("<p>cut off<script>var a", ["cut off"]),
         ('<p>cut off<a href="', ["cut off"]),
     ],
@@ -75,6 +76,34 @@ def test_markup_goes_and_text_stays(html, blocks):
     assert [block.text for block in parse(html).blocks] == blocks
 
 
+def text_without_wrapper(html):
+    return _main_text(html, defaultdict(lambda: None))[0]
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<div class="css-1ad3x">kept</div><div id="top_ad300">advert</div>', ["kept"]),
+        ('<pre>x <span class="comment"># why</span></pre><span class="ad">Buy</span>', ["x # why"]),
+        ('<div role="alert">Closed today</div><p>open<p aria-hidden="true">icon', ["open"]),
+        ('<nav>menu</nav><div class="ad">Buy</div><article></article><footer>legal</footer>', []),
+    ],
+)
+def test_declared_furniture_goes_but_only_after_the_content_is_found(html, blocks):
+    assert text_without_wrapper(html) == " ".join(blocks) and len(parse(html).blocks) > len(blocks)
+
+
+def test_wide_pages_align_in_little_memory():
+    def rows(seed):
+        return parse("".join(f"<div><div id={word}>x</div></div>" for word in prose(seed, 2000, 10**9).split())).layout
+
+    tracemalloc.start()
+    matched = sum(slot >= 0 for slot in align(rows(1), rows(2)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert matched == 2001 and peak < 20 << 20
+
+
 def test_tree_matching_is_as_large_as_the_best_of_all_matchings():
     def tree(chance, depth):
         return [chance.choice("ab"), *(tree(chance, depth - 1) for _ in range(chance.randrange(4) if depth else 0))]
@@ -103,7 +132,9 @@ def test_wrappers_extract_the_articles_of_pages_that_they_have_not_seen(spark):
     assert_same_rows(fetch(extracted), [(url, text, len(text), True) for url, _, text in made.values()])
 
     alone = extract_main_text(pages.where("url = 'https://plain.example.org/4'"), wrappers.limit(0))
-    assert values(alone, "text", "wrapped") == [(prose(0, 150), False)]
+    assert values(alone, "text", "wrapped") == [
+        (f"{made['plain', 4][2]} Tell your friends about us. {prose(80, 8)}", False)
+    ]
 
 
 def test_unnamed_inserts_go_and_every_part_of_the_article_stays(spark):
@@ -174,6 +205,53 @@ def test_a_long_unnamed_thread_does_not_outweigh_a_short_article(spark):
     assert wrongly_extracted(spark, cases) == []
 
 
+def test_no_name_and_no_number_of_comments_or_constant_lines_hides_the_article(spark):
+    frames = [
+        '<div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article></div>{boxes}',
+        '<div class="content-sidebar-wrap"><div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div></div><div class=z>{bare}</div>',
+        "<form><article><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>{boxes}</form>",
+        '<article class="post topic-social-media"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>{boxes}',
+        '<article><h1>{0}</h1><section id="related-work"><p>{1}</section><section id="social-impact"><p>{2}'
+        ' <span class="share-price">{3}</span></section><section class="user-comments">{bare}</section></article>',
+        "<article><header><div><h1>{0}</h1></div></header><p>{1}<p>{2}<p>{3}{constant}</article>",
+        "<article><h1>{0}</h1><p>{1}<table><tr><td><a href=/>{2}</a><td>{3}</table></article>",
+        "<div class=q><h1>{0}</h1><p>{1}<ul><li><a href=/>{2}</a></ul><p>{3}</div><div class=z>{bare}</div>",
+        "<div class=w><h1>{0}</h1><div class=t><p>{1}<p>{2}<p>{3}</div><div class=z>{bare}</div></div>",
+    ]
+    cases = []
+    for (site, frame), count, number in product(enumerate(frames), (3, 4, 9, 300), range(1, 6)):
+        parts = [prose(100 * number + at, words) for at, words in enumerate((4, 200, 20, 3))]
+        comments = [prose(1000 * number + at, 40) for at in range(count)]
+        html = frame.format(
+            *parts,
+            bare="".join(f"<p>{text}" for text in comments),
+            boxes="".join(f"<div class=r><p>{text}</div>" for text in comments),
+            constant="".join(f"<p>{prose(at + 9000, 20)}" for at in range(count)),
+        )
+        cases.append((f"http://site{site}-{count}.example/{number}", html, " ".join(parts)))
+    assert wrongly_extracted(spark, cases) == []
+
+
+def test_constants_equal_those_found_by_counting_page_by_page(spark):
+    made = [page(site, number) for site in SITES for number in range(1, 11)]
+    wrappers = induce_wrappers(pages_of(spark, [(0, url, html) for url, html, _ in made]))
+    for host, template, constants in fetch(wrappers.select("host", "template", "constants")):
+        pages = [parse(html) for url, html, _ in made if host in url]
+        layouts = Counter(page.layout for page in pages)
+        assert layouts[template] == max(layouts.values())
+        shown = defaultdict(set)
+        for number, (_, layout, places, blocks) in enumerate(pages):
+            for slot, text, _ in blocks:
+                shown[align(layout, template)[places[slot][0]], places[slot][1]].add((number, text))
+        expected = {
+            (*place, xxh3_64_intdigest(text.encode()) >> 1)
+            for place, texts in shown.items()
+            for text, count in Counter(text for _, text in texts).items()
+            if place[0] >= 0 and count >= max(3, 0.8 * len({number for number, _ in texts}))
+        }
+        assert {tuple(constant.values()) for constant in constants} == expected
+
+
 def test_late_look_alikes_are_content_or_template_each_by_itself(spark):
     cases = []
     for number in range(1, 9):
@@ -189,7 +267,7 @@ def test_late_look_alikes_are_content_or_template_each_by_itself(spark):
 @pytest.mark.parametrize("depth", [99, 100, 150, 20_000])
 def test_furniture_goes_at_any_depth(depth):
     parts = '<nav>menu</nav><p>kept</p><div class="comments"><p>remark</div><footer><p>legal</footer><p>also kept'
-    assert [block.text for block in parse("<div>" * depth + parts).blocks] == ["kept", "also kept"]
+    assert text_without_wrapper("<div>" * depth + parts) == "kept also kept"
 
 
 def test_deep_pages_are_read_like_shallow_ones(spark):
