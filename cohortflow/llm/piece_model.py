@@ -31,6 +31,9 @@ _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 18
 _WIDE_LEVEL = 16
+_SYMBOL_BITS = 21
+_LONG_WORD_BYTES = 64
+_SCANNED_BYTES = 1 << 20
 
 
 class Lattice(NamedTuple):
@@ -110,16 +113,39 @@ class PieceModel:
         self.byte_pieces = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self.has_bytes = self.unknown not in self.byte_pieces
         self._score_of = {self.names[piece]: library.get_score(piece) for piece in usable}
+        neighbours = {ord(one) << _SYMBOL_BITS | ord(other) for name in self._score_of for one, other in pairwise(name)}
+        self._neighbours = pd.Index(list(neighbours), np.int64)
+        self._characters = [ord(name) for name in self._score_of if len(name) == 1]
         self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merges_end_between)
 
     def pre_tokens(self, column: pa.Array) -> texts.Parts:
-        """Normalise the texts and cut them before each run of spaces."""
+        """Normalise the texts and cut them before each run of spaces, and long words wherever a token must end."""
         normalised = pa.array([self.library.normalize(text.as_py()) for text in column], pa.string())
         data, offsets = texts.utf8(normalised)
         first, second, third = SPACE.encode()
         space = np.zeros(len(data) + 3, bool)
         space[3:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-        return texts.cut(data, offsets, space[3:] & ~space[:-3])
+        begins_part = space[3:] & ~space[:-3]
+        lengths = np.diff(np.flatnonzero(begins_part), prepend=0, append=len(data))
+        if lengths.max() > _LONG_WORD_BYTES:
+            in_long_word = np.repeat(lengths > _LONG_WORD_BYTES, lengths)
+            begins_part[in_long_word] |= self._certain_cuts(data[in_long_word])
+        return texts.cut(data, offsets, begins_part)
+
+    def _certain_cuts(self, data: np.ndarray) -> np.ndarray:
+        """The first byte of each character that no piece holds right after the character before it."""
+        cuts = np.zeros(len(data), bool)
+        for first in range(0, len(data), _SCANNED_BYTES):
+            # Stretches overlap by two whole characters, and the broken ones at their ends are skipped.
+            stretch = data[first : first + _SCANNED_BYTES + 12]
+            symbols = np.frombuffer(stretch.tobytes().decode(errors="ignore").encode("utf-32-le"), "<u4")
+            apart = self._neighbours.get_indexer(symbols[:-1].astype(np.int64) << _SYMBOL_BITS | symbols[1:]) < 0
+            if not self.has_bytes:
+                # A run of unknown characters is a single token.
+                known = np.isin(symbols, self._characters)
+                apart &= known[:-1] | known[1:]
+            cuts[first + np.flatnonzero(stretch & 0xC0 != 0x80)[1 : len(symbols)]] = apart
+        return cuts
 
     def relax(self, lattice: Lattice) -> np.ndarray:
         """The last edge on the model's own path to each position."""

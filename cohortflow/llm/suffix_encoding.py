@@ -31,6 +31,9 @@ def encode_documents(documents: DataFrame, model_file: str, as_unigram: bool = F
     A null or empty text has no ids, and long texts are encoded whole. Null and repeated ids pass
     through, other columns are ignored, and an empty table gives no rows. With ``as_unigram`` a BPE
     model is segmented by the best sum of its scores instead of by its merges.
+
+    Text without spaces is matched in bounded stretches too. Only a run that pieces span at every place,
+    such as one letter repeated, is held at once, at about 200 bytes a character.
     """
     content = share_model(documents.sparkSession, model_file)
 

@@ -14,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from cohortflow.llm.piece_model import ROOT, Chains, Lattice, PieceModel, code_p
 from cohortflow.schemas import COUNT, DOUBLE, record
 
 _SLICE_BYTES = 12 << 20
+_TRIE_BYTES = 1 << 20
 _SYMBOL_BITS = 21
 _AMOUNTS = {"n_tokens": COUNT, "unigram_tokens": COUNT, "unigram_score": DOUBLE}
 
@@ -34,7 +36,8 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     the count along its merges, found on the same trie.
 
     A null or empty text counts 0, and long texts are counted whole. Null and repeated ids pass through,
-    other columns are ignored, and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows. Text without spaces is counted in bounded
+    stretches too; only a run that pieces span at every place, such as one letter repeated, is held at once.
     """
     return _counted(documents, "doc_id", model_file).withColumnRenamed("key", "doc_id")
 
@@ -52,7 +55,7 @@ def _counted(documents: DataFrame, key: str, model_file: str) -> DataFrame:
         for batch in texts.slices(batches, _SLICE_BYTES):
             model = load_model(content.value, False)
             words = model.pre_tokens(batch["text"])
-            totals = map(words.total, _counter(model).terminal_amounts(Trie(words.distinct)))
+            totals = map(words.total, _counter(model).word_amounts(words.distinct))
             yield pa.record_batch({"key": batch["key"], **dict(zip(_AMOUNTS, totals))})
 
     rows = documents.select(F.col(key).alias("key"), texts.text_or_empty())
@@ -97,6 +100,15 @@ class _Counter:
         self._piece_at = np.full(self._endings.levels[-1] + 1, model.unknown, np.int32)
         self._piece_at[self._endings.terminals] = model.usable
 
+    def word_amounts(self, words: pa.Array) -> list[np.ndarray]:
+        """:meth:`terminal_amounts` from tries of bounded size. Sorting keeps words with a common prefix together."""
+        order = pc.sort_indices(words).to_numpy()
+        amounts = [np.zeros(len(words), kind) for kind in (np.int64, np.int64, np.float64)]
+        for run in texts.runs(pc.binary_length(words).to_numpy()[order], _TRIE_BYTES):
+            for every, found in zip(amounts, self.terminal_amounts(Trie(words.take(order[run])))):
+                every[order[run]] = found
+        return amounts
+
     def terminal_amounts(self, trie: Trie) -> list[np.ndarray]:
         """For each word, the model's token count, and the count and forward score of its best unigram path."""
         lattice = self._lattice(trie)

@@ -56,9 +56,20 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(kind, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(row) for row in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_text_without_spaces_is_cut_into_short_parts_and_keeps_its_ids(kind, monkeypatch):
+    monkeypatch.setattr("cohortflow.llm.piece_model._SCANNED_BYTES", 101)
+    codec, library = codec_and_library(kind)
+    mixed = "".join(np.random.default_rng(1).choice(list("漢字だけの文章です。🧪éabcab"), 9000))
+    texts = pa.array([prose(1, 900).replace(" ", "\n"), prose(2, 900).replace(" ", ""), mixed])
+    assert max(len(part.as_py()) for part in codec._model.pre_tokens(texts).distinct) < 1000
+    assert codec.encode(texts).to_pylist() == library.encode(texts.to_pylist())
+
+
 def test_a_table_is_encoded_counted_and_decoded(spark):
     library = codec_and_library("bpe")[1]
     rows = with_odd_rows([prose(1, 80), prose(2, 100_000), "x" * 200_000, "a literal ▁ is read as a space"])
+    rows.append((99, prose(3, 20_000).replace(" ", "\n")))
     documents = with_clashes(table(spark, rows), "ids", "n_tokens", "key")
     expected = [(key, library.encode(text or ""), "▁" not in (text or "")) for key, text in rows]
 
