@@ -24,23 +24,26 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def contamination(index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """One row per indexed document: ``n_words``, the ``n_hit`` words inside a match, and the sorted ``item_ids``.
 
-    With ``slop``, a window also matches if up to that many words were inserted into it. Benchmark rows
-    with one ``item_id`` are one item. An item with a null id marks words but is not listed. With an
-    empty benchmark every document is clean.
+    With ``slop``, ``n_near`` and ``near_item_ids`` follow, for which a window also matches if up to that many
+    words were inserted into it. Benchmark rows with one ``item_id`` are one item. An item with a null id marks
+    words but is not listed. With an empty benchmark every document is clean, and an empty index gives no rows.
     """
     windows = item_windows(benchmark, window)
     matches = index.search(windows, slop)
+    limits = {("n_hit", "item_ids"): 0} | ({("n_near", "near_item_ids"): slop} if slop else {})
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    hits = matches.withColumn("n_hit", newly_hit).groupBy(*_DOCUMENT).agg(F.sum("n_hit").alias("n_hit"))
-    found = match(matches.select(*_DOCUMENT, "phrase").distinct(), windows, ["phrase"], "inner")
-    items = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return (
-        index.documents()
-        .join(hits.join(items, _DOCUMENT), _DOCUMENT, "left")
-        .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())})
-        .drop(*_DOCUMENT)
-    )
+    newly_hit, listed, results = {}, [], []
+    for (words, ids), gap in limits.items():
+        counts = F.col("gap") <= gap
+        end = F.when(counts, F.col("end"))
+        newly_hit[words] = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
+        listed.append(F.sort_array(F.collect_set(F.when(counts, F.col("item_id")))).alias(ids))
+        results += [F.coalesce(words, F.lit(0)).alias(words), F.coalesce(ids, F.array()).alias(ids)]
+
+    hits = matches.withColumns(newly_hit).groupBy(*_DOCUMENT).agg(*(F.sum(name).alias(name) for name in newly_hit))
+    found = match(matches.select(*_DOCUMENT, "phrase", "gap").distinct(), windows, ["phrase"], "inner")
+    findings = hits.join(found.groupBy(*_DOCUMENT).agg(*listed), _DOCUMENT)
+    return index.documents().join(findings, _DOCUMENT, "left").select("doc_id", "text_hash", "n_words", *results)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:

@@ -2,14 +2,16 @@
 
 The index is partitioned by document: every few megabytes of text are a segment with its own posting
 lists. Building it takes no shuffle, and the list of even the most common word is bounded by the segment.
-A phrase visits only the segments that hold its rarest term.
+A phrase visits only the segments that hold its rarest term. A search shuffles each wanted list once, and the
+phrases then stream past it, however many they are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.llm import texts
 from cohortflow.operators.joins import broadcast_if_small, match
-from cohortflow.session import Scratch, expose_library, materialize
+from cohortflow.session import Scratch, materialize
 
 # No word is empty, so the empty term can list where the documents of a segment start.
 _DOCUMENT_STARTS = ""
@@ -52,7 +54,8 @@ class PositionalIndex:
         """Index every word of every ``text`` into a new folder.
 
         Each row is a document of its own, also with a null or repeated ``doc_id``. A null text has no
-        words, a text longer than a segment stays whole, and other columns are ignored.
+        words, a text longer than a segment stays whole, and other columns are ignored. An empty table gives an
+        empty index.
         """
         rows = texts.id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
         stored = texts.map_batches(rows, partial(_invert, segment_bytes=segment_bytes), _STORED)
@@ -67,7 +70,7 @@ class PositionalIndex:
     def postings(self) -> DataFrame:
         return self._stored.where(F.isnotnull("term")).select("segment", *_POSTING)
 
-    def search(self, phrases: DataFrame, slop: int = 0, phrases_per_task: int = 200_000) -> DataFrame:
+    def search(self, phrases: DataFrame, slop: int = 0, phrases_at_once: int = 10_000) -> DataFrame:
         """Every match of each distinct ``phrase``, which is one or more terms joined by single spaces.
 
         A match begins at an occurrence of the first term from which the others follow in order, within
@@ -75,7 +78,6 @@ class PositionalIndex:
         from ``start`` up to ``end``, and ``gap`` counts those other words, so 0 is an exact match. Null
         and empty phrases match nothing.
         """
-        expose_library(phrases.sparkSession)
         with Scratch(phrases.sparkSession, "search") as scratch:
             phrases = scratch.table(phrases.select("phrase").where("phrase != ''").distinct())
             uses = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("term"))
@@ -84,16 +86,30 @@ class PositionalIndex:
             postings = self.postings().join(wanted, "term", "left_semi")
             listed = scratch.table(postings.drop("gaps"))
 
-            blocks = max(math.ceil(phrases.count() / phrases_per_task), 1)
-            probes = match(listed.drop("occurrences"), _rarest_terms(uses, listed), ["term"], "inner")
-            probes = probes.select("segment", F.pmod(F.hash("phrase"), F.lit(blocks)).alias("block"), "phrase")
-            postings = postings.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            tasks = postings.groupBy("segment", "block").cogroup(probes.groupBy("segment", "block"))
-
-            def search_segment(lists: pa.Table, asked: pa.Table) -> pa.Table:
-                return _Segment(lists).search(asked["phrase"].combine_chunks(), slop)
-
-            return materialize(tasks.applyInArrow(search_segment, from_arrow_schema(_MATCHES)), "matches")
+            probes = match(listed.drop("occurrences"), _rarest_terms(uses, listed), ["term"], "inner").drop("term")
+            together = postings.unionByName(probes, allowMissingColumns=True).repartition("segment")
+            lists_first = together.sortWithinPartitions("segment", F.isnotnull("phrase"))
+            search = partial(_search_segments, slop=slop, phrases_at_once=phrases_at_once)
+            return materialize(texts.map_batches(lists_first, search, _MATCHES), "matches")
+
+
+def _search_segments(batches: Iterable[pa.RecordBatch], slop: int, phrases_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Hold one segment's lists at a time, while the phrases that follow them pass by."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        kinds = batch["segment"].to_numpy() * 2 + batch["phrase"].is_valid().to_numpy(zero_copy_only=False)
+        bounds = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+        return ((kinds[first], batch[first:beyond]) for first, beyond in pairwise(bounds.tolist()))
+
+    lists = None
+    for kind, group in groupby((run for batch in batches for run in runs(batch)), itemgetter(0)):
+        if kind % 2 == 0:
+            lists = pa.Table.from_batches(rows for _, rows in group)
+            continue
+        segment = _Segment(lists)
+        for _, rows in group:
+            for first in range(0, len(rows), phrases_at_once):
+                yield from segment.search(rows["phrase"][first : first + phrases_at_once], slop).to_batches()
 
 
 def _rarest_terms(uses: DataFrame, listed: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def test_matches_equal_a_scan_across_segments_and_query_blocks(spark, tmp_path,
     phrases = [prose(seed, 1 + seed % 6, vocabulary=5) for seed in range(100, 130)]
     index = PositionalIndex.build(table(spark, rows), str(tmp_path / "index"), segment_bytes=6000)
     asked = table(spark, enumerate([*phrases, "", None]), "id", "phrase")
-    found = index.search(asked, slop, phrases_per_task=12).join(index.documents(), ["segment", "row"])
+    found = index.search(asked, slop, phrases_at_once=12).join(index.documents(), ["segment", "row"])
     expected = [
         (key, phrase, *match)
         for key, text in rows
@@ -70,6 +70,19 @@ def test_hit_words_and_items_equal_a_scan(spark, tmp_path):
     assert_same_rows([(*row[:3], *row[3]) for row in found], [(key, *expected(text)) for key, text in rows])
 
 
+def test_an_insertion_hides_a_passage_from_the_exact_columns_only(spark, tmp_path):
+    item = prose(1, 10).split()
+    rows = [(count, " ".join(["before", *item[:5], *["inserted"] * count, *item[5:]])) for count in range(4)]
+    index = PositionalIndex.build(table(spark, rows), str(tmp_path / "index"))
+    found = contamination(index, table(spark, [(7, " ".join(item))], "item_id", "text"), slop=2)
+    assert values(found, "doc_id", "n_hit", "item_ids", "n_near", "near_item_ids") == [
+        (0, 10, [7], 10, [7]),
+        (1, 0, [], 11, [7]),
+        (2, 0, [], 12, [7]),
+        (3, 0, [], 0, []),
+    ]
+
+
 def test_only_contaminated_rows_go(spark):
     leak = prose(1, 10)
     documents = with_clashes(table(spark, [(1, leak), (1, "clean"), (None, leak), (2, None), (2, None)]), "text_hash")
