@@ -15,7 +15,6 @@ import math
 import re
 import unicodedata
 from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
 from functools import lru_cache
@@ -36,11 +35,8 @@ _MIN_KEY_BYTES = 16
 _SECRET_BLOCK = 512
 _CALENDAR = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
-# Ways to write a date, in order of precedence: 03/01/2017 is in March.
-_DATE_LAYOUTS = (
-    *("{y}-{m:02}-{d:02}", "{y}/{m:02}/{d:02}", "{d:02}.{m:02}.{y}", "{m:02}/{d:02}/{y}", "{d:02}/{m:02}/{y}"),
-    *("{d}.{m}.{y}", "{m}/{d}/{y}", "{d}/{m}/{y}", "{d} {month} {y}", "{month} {d}, {y}"),
-)
+_MONTH_NUMBERS = {spelling: number for number, name in enumerate(_MONTHS, start=1) for spelling in (name, name[:3])}
+_MONTH = f"(?:{'|'.join(_MONTH_NUMBERS)})"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _RESULT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
@@ -168,33 +164,40 @@ def _ipv6_address(cipher: Feistel, value: str) -> str | None:
     return value[:4] + _scramble(cipher, value[4:], "ipv6", (digits, ascii_lowercase[:6], ascii_uppercase[:6]))
 
 
-def _write_date(number: int, layout: str) -> str:
-    day = date.fromordinal(_CALENDAR[number])
-    return layout.format(y=day.year, m=day.month, d=day.day, month=_MONTHS[day.month - 1])
+def _date_order(value: str, parts: list[str]) -> str:
+    """Which of a date's parts are year, month and day: 03/01/2017 is in March, and 03.01.2017 in January."""
+    if parts[0] in _MONTH_NUMBERS:
+        return "mdy"
+    if len(parts[0]) == 4:
+        return "ymd"
+    return "dmy" if parts[1] in _MONTH_NUMBERS or "." in value or int(parts[0]) > 12 else "mdy"
+
 
+def _other_day(cipher: Feistel, day: date) -> date:
+    """One permutation for all spellings. Day and month keep their widths, and whether they could be confused."""
 
-def _read_date(value: str) -> tuple[int, str] | None:
-    """The day's number in the calendar, and the first layout that writes it this way."""
-    numbers = [_MONTHS.index(part) + 1 if part in _MONTHS else int(part) for part in re.findall(r"\w+", value)]
-    for layout in _DATE_LAYOUTS:
-        parts = dict(zip(re.findall("{(.)", layout), numbers))
-        with suppress(ValueError):
-            number = _CALENDAR.index(date(parts["y"], parts["m"], parts["d"]).toordinal())
-            if _write_date(number, layout) == value:
-                return number, layout
-    return None
+    def shape(day: date) -> tuple[bool, ...]:
+        return day.day < 10, day.day > 12, day.month < 10
+
+    other = day
+    while True:
+        other = date.fromordinal(_CALENDAR[cipher.permute(_CALENDAR.index(other.toordinal()), len(_CALENDAR), "date")])
+        if shape(other) == shape(day):
+            return other
 
 
 def _date(cipher: Feistel, value: str) -> str | None:
-    """Permutes until the day has parts of the same widths and cannot be taken for one of another layout."""
-    if not (reading := _read_date(value)):
+    parts = re.findall(r"\w+", value)
+    written = dict(zip(_date_order(value, parts), parts))
+    try:
+        day = _other_day(cipher, date(*(_MONTH_NUMBERS.get(written[part]) or int(written[part]) for part in "ymd")))
+    except ValueError:
         return None
-    number, layout = reading
-    while True:
-        number = cipher.permute(number, len(_CALENDAR), "date")
-        new = _write_date(number, layout)
-        if re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value) and _read_date(new) == (number, layout):
-            return new
+    new = {part: str(number).zfill(len(written[part])) for part, number in zip("ymd", day.timetuple())}
+    if written["m"] in _MONTH_NUMBERS:
+        new["m"] = _MONTHS[day.month - 1][: None if written["m"] in _MONTHS else 3]
+    in_order = map(new.get, written)
+    return re.sub(r"\w+", lambda _: next(in_order), value)
 
 
 @lru_cache(maxsize=4096)
@@ -229,8 +232,8 @@ class _Kind(NamedTuple):
 
 
 def _number(layout: str) -> re.Pattern:
-    """The layout where it is not part of a longer word or number. A time of day may follow."""
-    return re.compile(rf"(?=[\d(+A-Z])(?<![\w+])(?<!\d[-./])({layout})(?:(?!\w|[-./]\d)|(?=T\d\d:))", re.ASCII)
+    """The layout where it is not part of a longer word, fraction or dotted number. A time of day may follow."""
+    return re.compile(rf"(?=[\d(+A-Z])(?<![\w+])(?<!\d\.)({layout})(?:(?!\w|\.\d)|(?=T\d\d:))", re.ASCII)
 
 
 # In order of precedence. No pattern can backtrack far, so a search takes time in proportion to the text.
@@ -243,49 +246,79 @@ _KINDS = (
     _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     _Kind("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     _Kind("ip", _number(r"(?i:2[\da-f]{3}(?:::?[\da-f]{1,4}){2,7})"), _ipv6_address),
-    _Kind("date", _number(r"\d{4}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]\d{4}"), _date),
-    _Kind("date", _number(r"(?:\d\d? (?:{0})|(?:{0}) \d\d?,) \d\d\d\d".format("|".join(_MONTHS))), _date),
-    _Kind("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"), _phone),
+    _Kind("date", _number(r"\d{4}([-/])\d\d?\2\d\d?|\d\d?([-./])\d\d?\3\d{4}"), _date),
+    _Kind("date", _number(rf"(?:\d\d?[ -]{_MONTH}\.?[ -]|{_MONTH}\.? \d\d?,? )\d{{4}}"), _date),
+    _Kind("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"), _phone),
     _Kind("phone", _number(r"\+[1-9]\d{0,14}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,10}){0,5}"), _phone),
+    _Kind("phone", _number(r"[2-9]\d\d [2-9]\d\d \d{4}"), _phone),
 )
 # Every kind needs a digit or an at sign, so other texts are not searched.
 _MAY_HOLD_VALUES = "[0-9@]"
 
 
-def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    """The text with every valid value permuted, and each value's kind, start and end in code points."""
-    characters, taken, spans = list(text), bytearray(len(text)), []
+def _readings(kind: _Kind, text: str, found: re.Match) -> Iterator[str]:
+    """A match, and then each shorter one that stops at a separator within it."""
+    yield found[1]
+    start, end = found.span(1)
+    for stop in range(end - 1, start, -1):
+        if text[stop] in " -/" and kind.name != "secret" and kind.pattern.fullmatch(text, start, stop):
+            yield text[start:stop]
+
+
+def _replacements(text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
+    """The start, end, kind and pseudonym of each valid value. A match that is not valid hides nothing within it."""
+    taken = bytearray(len(text))
     for line in re.finditer(f"^.*?{_MAY_HOLD_VALUES}.*", text, re.MULTILINE):
         for kind in _KINDS:
-            for found in kind.pattern.finditer(text, *line.span()):
-                start, end = found.span(1)
-                if not any(taken[start:end]) and (pseudonym := kind.rewrite(cipher, found[1])):
-                    characters[start:end], taken[start:end] = pseudonym, b"\1" * (end - start)
-                    spans.append((kind.name, start, end))
-    return "".join(characters), sorted(spans, key=lambda span: span[1])
+            position = line.start()
+            while found := kind.pattern.search(text, position, line.end()):
+                start = found.start(1)
+                position = found.end() if kind.name == "secret" else start + 1
+                for value in _readings(kind, text, found):
+                    end = start + len(value)
+                    if not any(taken[start:end]) and (pseudonym := kind.rewrite(cipher, value)):
+                        taken[start:end], position = b"\1" * len(value), end
+                        yield start, end, kind.name, pseudonym
+                        break
 
 
-def pseudonymise(documents: DataFrame, key: bytes, spans_column: str | None = None) -> DataFrame:
-    """Replace the personal data in ``text``; lengths and all other characters stay.
+def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
+    """The text with every valid value permuted, and each pseudonym's kind, start and end in it, in code points."""
+    pieces, spans, copied, growth = [], [], 0, 0
+    for start, end, kind, pseudonym in sorted(_replacements(text, cipher)):
+        pieces += [text[copied:start], pseudonym]
+        spans.append((kind, start + growth, start + growth + len(pseudonym)))
+        copied, growth = end, growth + len(pseudonym) - (end - start)
+    return "".join(pieces) + text[copied:], spans
+
+
+def pseudonymise(
+    documents: DataFrame, key: bytes, spans_column: str | None = None, length_column: str | None = None
+) -> DataFrame:
+    """Replace the personal data in ``text``. All other characters stay, and all lengths but a month name's.
 
     It covers card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4 and
     public IPv6 addresses, dates from 1900 to 2099, the names in e-mail addresses and access tokens. A
-    look-alike that fails its check is left alone. 2017-03-01, 2017/03/01, 01.03.2017 and 03/01/2017
-    become one and the same day. Spellings whose width or reading depends on the day (3/1/2017,
-    25/12/2017, 1 March 2017) stay linked only to the same spelling.
+    look-alike that fails its check is left alone. All spellings of a day, such as 2017-03-01, 3/1/2017
+    and 1 March 2017, become one and the same other day.
 
     Each row is handled on its own, however long, so repeats stay repeats. A null text stays null and
-    has no spans. Other columns are kept, except one named ``spans_column``, which gets the spans.
+    has no spans. Other columns are kept, except one named ``spans_column``, which gets the spans. A whole number
+    in ``length_column``, if the table has one, grows and shrinks with the text. An empty table stays empty.
     """
-    return _rewrite(documents, Feistel(key), spans_column)
+    return _rewrite(documents, Feistel(key), spans_column, length_column)
 
 
 def reveal(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymise`."""
-    return _rewrite(documents, Feistel(key, undo=True), None)
+    """Undo :func:`pseudonymise`.
+
+    A short month name that became May comes back in full. A pseudonym that happens to form another valid
+    number with the digits next to it cannot be told from that number.
+    """
+    return _rewrite(documents, Feistel(key, undo=True), None, None)
 
 
-def _rewrite(documents: DataFrame, cipher: Feistel, spans_column: str | None) -> DataFrame:
+def _rewrite(documents: DataFrame, cipher: Feistel, spans_column: str | None, length_column: str | None) -> DataFrame:
     @F.arrow_udf("text string, spans array<struct<kind: string, start: int, end: int>>")
     def rewritten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -296,5 +329,10 @@ def _rewrite(documents: DataFrame, cipher: Feistel, spans_column: str | None) ->
 
     expose_library(documents.sparkSession)
     result = rewritten(F.make_valid_utf8("text"))
-    spans = {spans_column: result["spans"]} if spans_column else {}
-    return documents.withColumns({"text": F.coalesce(result["text"], "text"), **spans})
+    changed = {"text": F.coalesce(result["text"], "text")}
+    if spans_column:
+        changed[spans_column] = result["spans"]
+    if dict(documents.dtypes).get(length_column) in ("int", "bigint"):
+        growth = F.coalesce(F.length(result["text"]) - F.length("text"), F.lit(0))
+        changed[length_column] = F.col(length_column) + growth
+    return documents.withColumns(changed)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import secrets
 import zlib
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from cohortflow.llm.suffix_encoding import encode_documents
 from cohortflow.llm.trie_counts import count_tokens
 from cohortflow.llm.virtual_slots import SLOT, SlotMap
 from cohortflow.llm.wrapper_induction import extract_main_text, induce_wrappers
-from cohortflow.session import materialize, scratch_path
+from cohortflow.session import is_local, materialize, scratch_path
 
 TOKENIZER_DIR = "spark.cohortflow.tokenizerDir"
 PSEUDONYM_SECRET = "spark.cohortflow.pseudonymSecret"
@@ -32,8 +33,11 @@ PSEUDONYM_SECRET = "spark.cohortflow.pseudonymSecret"
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 8
+# How many words may be inserted into a benchmark passage that still counts as near.
+PASSAGE_SLOP = 2
 
 _TRIAL_SECRET = "a public key, for trial runs only"
+_PROCESS_SECRET = secrets.token_hex(32)
 _log = logging.getLogger(__name__)
 
 
@@ -47,11 +51,16 @@ def tokenizer_file(spark: SparkSession, name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's secret. Without one a public key is used, whose pseudonyms anyone can undo."""
-    secret = spark.conf.get(PSEUDONYM_SECRET, None)
-    if not secret:
-        _log.warning("%s is not set, so these pseudonyms protect nothing.", PSEUDONYM_SECRET)
-    return (secret or _TRIAL_SECRET).encode()
+    """The session's secret.
+
+    Without one, a local session uses a public key whose pseudonyms anyone can undo. A cluster never does: it gets
+    a random key that is not stored, so values stay linked only within the application and cannot be revealed.
+    """
+    if secret := spark.conf.get(PSEUDONYM_SECRET, None):
+        return secret.encode()
+    outcome = "protect nothing" if is_local(spark) else "match those of no other run"
+    _log.warning("%s is not set, so these pseudonyms %s.", PSEUDONYM_SECRET, outcome)
+    return (_TRIAL_SECRET if is_local(spark) else _PROCESS_SECRET).encode()
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,34 +141,46 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BENCHMARK_CONTAMINATION_SQL = r"""
-WITH worded AS (
+WITH RECURSIVE worded AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
-), widths AS (
-    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
 ), windows AS (
-    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10)
-), hit_words AS (
-    SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.place, d.place + d.width)) AS word
-    FROM windows d JOIN windows b USING (phrase) WHERE b.is_item AND NOT d.is_item
+    SELECT id::VARCHAR AS item, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS terms
+    FROM worded WHERE is_item AND len(words) > 0
+), beginnings AS (
+    SELECT DISTINCT unnest([array_to_string(terms[:n], ' ') FOR n IN range(1, len(terms) + 1)]) AS phrase FROM windows
+), placed AS (
+    SELECT id, unnest(range(len(words))) AS place, unnest(words) AS word FROM worded WHERE NOT is_item
+), reached AS (
+    SELECT id, place AS low, place AS high, 1 AS n, word AS phrase FROM placed WHERE word IN (FROM beginnings)
+    UNION ALL
+    SELECT id, low, min(place), n + 1, phrase || ' ' || word AS longer
+    FROM (SELECT *, unnest(range(high + 1, low + n + 3)) AS place FROM reached) JOIN placed USING (id, place)
+    WHERE longer IN (FROM beginnings) GROUP BY ALL
 ), hits AS (
-    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items FROM hit_words GROUP BY id
+    SELECT id, count(DISTINCT word) FILTER (is_exact) AS n_hit, count(DISTINCT word) AS n_near,
+           list_sort(list(DISTINCT item) FILTER (is_exact)) AS items, count(DISTINCT item) AS n_near_items
+    FROM (SELECT id, item, high - low + 1 = n AS is_exact, unnest(range(low, high + 1)) AS word
+          FROM reached JOIN windows ON phrase = array_to_string(terms, ' '))
+    GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
-       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, coalesce(n_hit, 0) > 0 AS contaminated,
+       coalesce(n_near, 0) AS n_near, coalesce(n_near_items, 0) AS n_near_items
 FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item
 """
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of every document's words lie in a ten-word passage of the benchmark, and of how many items."""
+    """How many of every document's words lie in a ten-word passage of the benchmark, and of how many items.
+
+    ``n_near`` and ``n_near_items`` also count passages into which a word or two have been inserted.
+    """
     index = PositionalIndex.build(read_table(spark, data_dir, "documents"), scratch_path(spark, "index"))
-    found = decontamination.contamination(index, read_table(spark, data_dir, "benchmark"))
+    found = decontamination.contamination(index, read_table(spark, data_dir, "benchmark"), slop=PASSAGE_SLOP)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -168,6 +189,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
+        F.size("near_item_ids").cast("bigint").alias("n_near_items"),
     )
 
 

@@ -47,6 +47,13 @@ def test_a_stage_keeps_the_stated_rows_with_their_columns(spark, documents, fold
     assert_same_rows(fetch(result.select(*COLUMNS)), kept)
 
 
+def test_the_length_of_a_text_stays_right_when_month_names_change(spark, folder):
+    dated = table(spark, [(day, f"born {day} May 1980") for day in range(1, 9)] + [(9, None), (10, "no date")])
+    result = STAGES["personal_data"](spark, dated.selectExpr("*", "bigint(length(text)) AS n_chars"), folder)
+    rows = fetch(result)
+    assert all(length == (text and len(text)) for _, text, length in rows) and len({row[2] for row in rows}) > 3
+
+
 def test_the_last_stage_encodes_every_row(spark, documents, folder):
     library = SentencePieceProcessor(model_file=piece_model_path())
     counts = STAGES["sentencepiece"](spark, documents, folder).select("doc_id", "n_tokens")

@@ -1,6 +1,9 @@
 """Pseudonyms. Every number, address, token and key here is made up for the tests."""
 
+import calendar
+import random
 import re
+from contextlib import suppress
 from datetime import datetime, timedelta
 from ipaddress import IPv4Address, IPv6Address
 
@@ -8,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortflow.llm import queries
 from cohortflow.llm.pseudonyms import Feistel, pseudonymise, reveal, rewrite_text
 from tests.llm.corpus import passes_luhn, table, with_clashes, with_odd_rows
 from tests.support import assert_same_rows, fetch
@@ -42,6 +46,10 @@ VALUES = [
 ]
 
 
+def layout_of(value):
+    return re.sub(r"\w", "x", re.sub("|".join(calendar.month_name[1:]), "*", value))
+
+
 def pseudonym(text, cipher=CIPHER):
     return rewrite_text(text, cipher)[0]
 
@@ -57,8 +65,8 @@ def test_the_network_permutes_without_fixed_points_and_can_be_undone(size):
 def test_a_value_becomes_another_valid_one_of_its_format(kind, value, is_valid):
     text, spans = rewrite_text(f"Voilà:\n{value}. End", CIPHER)
     new = text[7:-5]
-    assert (text[:7], text[-5:], spans) == ("Voilà:\n", ". End", [(kind, 7, 7 + len(value))])
-    assert new != value and is_valid(new) and re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value)
+    assert (text[:7], text[-5:], spans) == ("Voilà:\n", ". End", [(kind, 7, 7 + len(new))])
+    assert new != value and is_valid(new) and layout_of(new) == layout_of(value)
     assert pseudonym(value) == new != pseudonym(value, Feistel(KEY + b"2"))
     assert pseudonym(new, Feistel(KEY, undo=True)) == value
 
@@ -79,7 +87,7 @@ def test_spellings_of_one_value_stay_linked():
 def test_no_two_days_of_a_year_merge_and_all_can_be_revealed(layout):
     days = [layout.format(datetime(2016, 1, 1) + timedelta(number)) for number in range(366)]
     hidden = list(map(pseudonym, days))
-    assert all(old != new and len(old) == len(new) for old, new in zip(days, hidden))
+    assert all(old != new and layout_of(old) == layout_of(new) for old, new in zip(days, hidden))
     assert [pseudonym(new, Feistel(KEY, undo=True)) for new in hidden] == days
 
 
@@ -89,6 +97,55 @@ def test_neighbouring_values_are_each_replaced():
         assert pseudonym(separator.join(listed)) == separator.join(map(pseudonym, listed))
 
 
+@pytest.mark.parametrize(
+    ("frame", "listed"),
+    [
+        ("{}/12/25", ["4111111111111111"]),
+        ("{}/24", ["10.1.2.3"]),
+        ("{}-{}", ["10.1.2.3", "10.1.2.9"]),
+        ("{}/{}", ["2017-03-01", "2017-03-05"]),
+        ("{} 100 EUR", ["BE68 5390 0754 7034"]),
+        ("2017 {}", ["4111 1111 1111 1111"]),
+        ("{}, {} or {}", ["(212) 555 0187", "Mar 1, 2017", "01-03-2017"]),
+    ],
+)
+def test_a_value_is_found_whatever_it_runs_into(frame, listed):
+    assert all(pseudonym(value) != value for value in listed)
+    assert pseudonym(frame.format(*listed)) == frame.format(*map(pseudonym, listed))
+
+
+def test_all_spellings_of_a_day_give_one_day():
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%m-%d-%Y", "%d %B %Y"]
+    for day in (datetime(2016, 1, 1) + timedelta(number) for number in range(0, 366, 11)):
+        unambiguous = ["%d/%m/%Y"] * (day.day > 12) + ["%b %d, %Y", "%d-%b-%Y"] * (day.month != 5)
+        spelled = [(day.strftime(layout), layout) for layout in layouts + unambiguous]
+        spelled += [(re.sub(r"\b0", "", text), layout) for text, layout in spelled]
+        assert len({datetime.strptime(pseudonym(text), layout) for text, layout in spelled} - {day}) == 1
+
+
+def valid_substrings(text):
+    """Every run of whole words that some independent check accepts."""
+    shapes = {
+        r"[1-9]\d{15}|[1-9]\d{3}( \d{4}){3}": passes_luhn,
+        r"[A-Z]{2}\d\d[A-Z\d ]{14,23}": passes_mod_97,
+        r"[\d.]+": IPv4Address,
+        r"(19|20)\d\d-\d\d-\d\d": datetime.fromisoformat,
+        r"123-\d\d-\d{4}|\(\d{3}\) \d{3}-\d{4}": bool,
+    }
+    edges = [found.start() for found in re.finditer(r"\b|(?=\()", text)]
+    for part in {text[start:end] for start in edges for end in edges if 0 < end - start < 30}:
+        with suppress(ValueError):
+            if any(re.fullmatch(shape, part) and check(part) for shape, check in shapes.items()):
+                yield part
+
+
+def test_a_scan_of_all_substrings_finds_no_valid_value_left():
+    chance, parts = random.Random(1), [value for _, value, _ in VALUES] + ["2017", "100", "12", "EUR", "0000"]
+    for _ in range(150):
+        text = "".join(chance.choice(parts) + chance.choice(" -/,") for _ in range(5))
+        assert not set(valid_substrings(text)) & set(valid_substrings(pseudonym(text))), text
+
+
 def test_tokens_keep_their_alphabet():
     text = pseudonym('token = "00112233445566778899aabbccddeeff"')
     assert re.fullmatch('token = "[0-9a-f]{32}"', text) and "00112233" not in text
@@ -109,8 +166,11 @@ def test_look_alikes_are_left_alone():
 def test_only_the_spans_ever_change(parts):
     original = "".join(parts)
     text, spans = rewrite_text(original, CIPHER)
-    inside = {at for _, start, end in spans for at in range(start, end)}
-    assert all(old == new or at in inside for at, (old, new) in enumerate(zip(original, text, strict=True)))
+    pattern, copied = "", 0
+    for _, start, end in spans:
+        pattern += re.escape(text[copied:start]) + re.sub("[^*]", ".", layout_of(text[start:end])).replace("*", r"\w+")
+        copied = end
+    assert re.fullmatch(pattern + re.escape(text[copied:]), original)
 
 
 def test_a_table_keeps_its_rows_and_columns_and_can_be_revealed(spark):
@@ -128,3 +188,9 @@ def test_a_table_keeps_its_rows_and_columns_and_can_be_revealed(spark):
 def test_a_short_key_is_refused():
     with pytest.raises(ValueError, match="16 bytes"):
         Feistel(b"short")
+
+
+def test_a_cluster_never_uses_the_public_trial_key(spark, monkeypatch):
+    trial_key = queries.pseudonym_key(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert queries.pseudonym_key(spark) == queries.pseudonym_key(spark) != trial_key
