@@ -29,6 +29,7 @@ class SlotMap:
 
     ``key`` names the columns that identify a record. Rows that are equal in all of them, nulls included,
     share a slot. Where many rows may have one id, or none, a checksum as a second column spreads them.
+    A record is never split, so a text that is longer than a shard's share overfills its shard.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = "doc_id", slots: int = 4096) -> None:

@@ -57,7 +57,9 @@ def chat(seed, length):
     chance = random.Random(seed)
     roles = ["user", "user", "user", "assistant", "assistant", "assistant", "system", "tool", "", None, "agent", "😀"]
     texts = ["Hello.", "Why?", "Fine! \n", "Sure.", "and then", "é", "", " \t", None, *(f"Line {n}." for n in range(9))]
-    return [(chance.choice([None, *range(2 * length)]), chance.choice(roles), chance.choice(texts)) for _ in range(length)]
+    return [
+        (chance.choice([None, *range(2 * length)]), chance.choice(roles), chance.choice(texts)) for _ in range(length)
+    ]
 
 
 def outcome(repaired):
@@ -79,7 +81,9 @@ def test_the_agenda_finds_the_cheapest_and_least_audit(costs):
 
 
 def test_a_worked_example(spark):
-    said = [(0, "system", "Be brief."), (1, "user", "Hi?"), (1, "user", "Hi?"), (4, "user", "Hello."), (5, "user", "Bye.")]
+    said = [
+        (0, "system", "Be brief."), (1, "user", "Hi?"), (1, "user", "Hi?"), (4, "user", "Hello."), (5, "user", "Bye.")
+    ]
     repaired = repair_conversations(spark.createDataFrame([(7, *row) for row in said], SCHEMA))
     assert values(repair_reports(repaired)) == [(7, 2, 0, 1, 0, 3, 10, "KKDIKR")]
     turns = [("system", "Be brief."), ("user", "Hi?"), ("assistant", ""), ("user", "Hello."), ("assistant", "Bye.")]

@@ -43,7 +43,9 @@ def numbered(kmers):
 def plain_fingerprint(sketch, units):
     """Sort all numbered k-mers anew under each component's order."""
     units = [unit.encode() for unit in units] or [b""]
-    kmers = [as_long(top_half(chained_hash(as_int(sketch.seed), *units[at : at + sketch.k]))) for at in range(len(units))]
+    kmers = [
+        as_long(top_half(chained_hash(as_int(sketch.seed), *units[at : at + sketch.k]))) for at in range(len(units))
+    ]
     ranks = [top_half(chained_hash(kmer, as_int(occurrence))) for kmer, occurrence in numbered(kmers)]
     digits = ""
     for number in range(sketch.components):

@@ -35,7 +35,9 @@ def aligned_plainly(text):
         return [], []
     encoding, b_ids = tokenizer.encode(f" {text}", add_special_tokens=False), model.encode(text)
     a_ids, a_sizes = encoding.ids, list(map(len, encoding.tokens))
-    b_sizes = [1 if model.is_byte(piece) else len(model.id_to_piece(piece).replace("▁", " ").encode()) for piece in b_ids]
+    b_sizes = [
+        1 if model.is_byte(piece) else len(model.id_to_piece(piece).replace("▁", " ").encode()) for piece in b_ids
+    ]
     a_at, b_at = ([token for token, size in enumerate(sizes) for _ in range(size)] for sizes in (a_sizes, b_sizes))
     cuts = sorted({0, *accumulate(a_sizes)} & {0, *accumulate(b_sizes)})
     groups = [(a_ids[a_at[at] : a_at[end - 1] + 1], b_ids[b_at[at] : b_at[end - 1] + 1]) for at, end in pairwise(cuts)]
@@ -66,7 +68,9 @@ def index_of(documents, folder):
 def test_groups_and_links_are_those_of_the_whole_text(spark):
     rows = with_odd_rows([*map(awkward, range(400)), "a ▁ cannot be told from a space", prose(1, 30).replace(" ", "")])
     aligned = align_tokens(with_clashes(table(spark, rows), "links"), tokenizer_path(), piece_model_path())
-    unpacked = aligned.select("doc_id", group_ids(F.col("groups")), F.transform("links", lambda x: F.array(*link_ids(x))))
+    unpacked = aligned.select(
+        "doc_id", group_ids(F.col("groups")), F.transform("links", lambda x: F.array(*link_ids(x)))
+    )
     found = [
         (key, str([(group["a"], group["b"]) for group in groups]), str(list(map(tuple, links))))
         for key, groups, links in fetch(unpacked)

@@ -1,9 +1,11 @@
 """Slot maps: balance, stability across versions and gapless positions."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cohortflow.llm.virtual_slots import SlotMap
 from tests.llm.corpus import table, with_clashes, with_odd_rows
@@ -33,6 +35,23 @@ def test_growing_and_shrinking_move_only_what_they_must(spark, tmp_path):
         reopened.read(4)
 
 
+def test_slots_loads_and_positions_equal_a_plain_version(spark, tmp_path):
+    sizes = {key: 1 + key * key % 97 for key in range(500)}
+    records = spark.createDataFrame(list(sizes.items()), "doc_id bigint, size bigint")
+    slots = SlotMap(spark, str(tmp_path), slots=64)
+    slots.rebalance(records, F.col("size"), 3)
+
+    slot_of, loads = {key: xxh64_intdigest(str(key).encode(), 42) % 64 for key in sizes}, Counter()
+    for key, size in sizes.items():
+        loads[slot_of[key]] += size
+    largest_first = sorted(range(64), key=lambda slot: (-loads[slot], slot))
+    shard_of = {slot: (0, 1, 2, 2, 1, 0)[turn % 6] for turn, slot in enumerate(largest_first)}
+    assert values(slots.read(), "virtual_slot", "shard", "bytes") == [(n, shard_of[n], loads[n]) for n in range(64)]
+    shards = [sorted((slot, key) for key, slot in slot_of.items() if shard_of[slot] == shard) for shard in range(3)]
+    expected = [(key, shard, at) for shard, members in enumerate(shards) for at, (_, key) in enumerate(members)]
+    assert_same_rows(fetch(slots.numbered(records).select("doc_id", "shard", "position")), expected)
+
+
 def test_odd_rows_all_get_a_place_and_are_written(spark, tmp_path):
     rows = with_odd_rows(["text"] * 30 + ["long" * 250_000])
     documents = with_clashes(table(spark, rows), "shard", "virtual_slot", "position", "bytes", "count")
