@@ -43,11 +43,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length, so that ``n_chars`` stays right.
+    """Replace personal data by pseudonyms. A month's name can change a text's length, so ``n_chars`` follows it.
 
     Every row stays. Null and empty texts are unchanged, and repeated rows remain equal.
     """
-    return pseudonymise(docs, pseudonym_key(spark))
+    return pseudonymise(docs, pseudonym_key(spark), length_column="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
