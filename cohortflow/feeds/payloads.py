@@ -9,11 +9,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cohortflow.functions.json_rows import quote_fractions, row_array
 from cohortflow.functions.parsing import read_date
-from cohortflow.schemas import TEXT, record
+from cohortflow.schemas import DATE, INT, TEXT, VENDOR_PAYLOADS, record
 
 # Where a feed's response holds its rows. None means that the body itself is the array.
 ROW_FIELDS = {"installs": "results", "revenue": "results", "ad_revenue": None}
@@ -29,6 +29,7 @@ ORIGIN = ("payload_id", "row_pos", "fetched_at")
 ARRIVAL_ORDER = ("fetched_at", "payload_id", "row_pos")
 
 _REQUEST = ("payload_id", "feed", "fetched_at", "app", "platform", "channel")
+_REQUEST_TYPES = {name: VENDOR_PAYLOADS[name].dataType for name in _REQUEST}
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,17 @@ class Feed:
     tracks_retries: bool = False
     entry: StructType | None = None
 
+    @property
+    def page_schema(self) -> StructType:
+        """The columns of :meth:`pages`."""
+        digest = {"body_digest": TEXT} if self.tracks_retries else {}
+        return record(**_REQUEST_TYPES, **digest, rows=ArrayType(self.row))
+
+    @property
+    def row_schema(self) -> StructType:
+        """The columns of :meth:`dated_rows`, for a feed with dates."""
+        return record(**_REQUEST_TYPES, row_pos=INT, row=self.row, row_date=DATE)
+
     def pages(self, payloads: DataFrame) -> DataFrame:
         """The feed's payloads with the body parsed into ``rows``, which is null for an unsound one."""
         field = ROW_FIELDS.get(self.name, DEFAULT_ROW_FIELD)
@@ -65,15 +77,18 @@ class Feed:
 
     def dated_rows(self, pages: DataFrame) -> DataFrame:
         """One ``row`` per array element whose dates are readable, with its ``row_pos``, ``row_date`` and request."""
-        dated = _elements(pages).where(self._is_dated())
+        dated = _elements(pages).where(self._is_dated(F.col("row")))
         return dated.withColumn("row_date", read_date(F.col("row")[self.date_fields[0]])) if self.date_fields else dated
 
     def undated_rows(self, pages: DataFrame) -> DataFrame:
         """The elements that :meth:`dated_rows` leaves out, in the form of :func:`set_aside`."""
-        return set_aside(_elements(pages).where(~self._is_dated()), "payload_id")
+        return set_aside(_elements(pages).where(~self._is_dated(F.col("row"))), "payload_id")
+
+    def has_undated_rows(self) -> Column:
+        return F.exists("rows", lambda row: ~self._is_dated(row))
 
-    def _is_dated(self) -> Column:
-        readable = (read_date(F.col("row")[field]).isNotNull() for field in self.date_fields)
+    def _is_dated(self, row: Column) -> Column:
+        readable = (read_date(row[field]).isNotNull() for field in self.date_fields)
         return reduce(and_, readable, F.lit(True))
 
 

@@ -22,8 +22,8 @@ from cohortflow.functions.dates import DateRange
 from cohortflow.jobs.intake import stage_pages
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
-from cohortflow.schemas import DATE, VENDOR_PAYLOADS, counts, record
-from cohortflow.session import empty_frame, literal_rows
+from cohortflow.schemas import DATE, counts, record
+from cohortflow.session import literal_rows
 from cohortflow.sources import sinks
 from cohortflow.sources.table import DatedTable, Table
 
@@ -75,7 +75,7 @@ def refresh_ad_revenue(run: Run, guarded: bool = False) -> None:
     Without pages the range is just cleared. A ``guarded`` refresh raises :class:`FailedFetchError`
     instead, and counts a page that was retried only once.
     """
-    pages, page_count = _staged_pages(run).read_days(DateRange(run.as_of, run.as_of)), None
+    pages, page_count = staged_pages(run).read_days(DateRange(run.as_of, run.as_of)), None
     if guarded:
         pages = _sound_once(pages)
         if not (page_count := pages.count()):
@@ -88,7 +88,7 @@ def catch_up(run: Run) -> list[date]:
 
     Days that have had theirs are left out, unless a page for them or for an earlier day has landed since.
     """
-    staged = _staged_pages(run)
+    staged = staged_pages(run)
     sound = dict(_sound_once(staged.read()).groupBy("run_date").count().collect())
     applied = dict(_effective_summaries(run).groupBy("end_date").agg(F.max_by("pages", "table_version")).collect())
     if due := [day for day, pages in sound.items() if applied.get(day) != pages]:
@@ -106,9 +106,9 @@ def _summaries(run: Run) -> Table:
     return run.warehouse.by_value("ad_revenue_refreshes", _SUMMARY)
 
 
-def _staged_pages(run: Run) -> DatedTable:
-    schema = AD_REVENUE_FEED.pages(empty_frame(run.spark, VENDOR_PAYLOADS)).schema
-    staged = run.warehouse.by_day(f"staged/{AD_REVENUE_FEED.name}", schema, "fetched_at")
+def staged_pages(run: Run) -> DatedTable:
+    """All pages that the vendor has delivered so far, by the day of their fetch."""
+    staged = run.warehouse.by_day(f"staged/{AD_REVENUE_FEED.name}", AD_REVENUE_FEED.page_schema, "fetched_at")
     stage_pages(run, AD_REVENUE_FEED, lambda pages: sinks.insert_if_absent(staged, pages, ["fetched_at", "payload_id"]))
     return staged
 

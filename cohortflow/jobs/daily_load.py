@@ -19,7 +19,7 @@ from cohortflow.feeds import aggregator, analytics, attribution, payloads, socia
 from cohortflow.functions.dates import DateRange
 from cohortflow.functions.numbers import money_total
 from cohortflow.jobs.intake import UNDATED_ROWS, for_new_files, record_findings, rows_in_window, staged_rows
-from cohortflow.jobs.run import Run
+from cohortflow.jobs.run import Run, import_history
 from cohortflow.operators.merge import with_arrival
 from cohortflow.session import empty_frame, run_together
 from cohortflow.sources import sinks
@@ -108,19 +108,24 @@ def for_new_attribution(run: Run, consumer: str, insert: Callable[[DataFrame], o
     for_new_files(run, run.landing.table_files("attribution_log"), consumer, load)
 
 
-def load_table(run: Run, name: str) -> None:
-    """Upsert the window of a restated table, or append the attribution records that are not stored yet."""
-    table = run.warehouse.facts(name)
+def load_table(run: Run, name: str, with_history: bool = False) -> None:
+    """Upsert the window of a restated table, or append the attribution records that are not stored yet.
+
+    ``with_history``, a restated table that is new is started from its stored rows while the deliveries are parsed.
+    """
     if name in RESTATED:
         arrivals, key, measures = RESTATED[name]
-        sinks.upsert_measures(table, arrivals(run), key, measures)
+        history = [partial(import_history, run, name)] if with_history else []
+        arrived, *_ = run_together(run.spark, partial(arrivals, run), *history)
+        sinks.upsert_measures(run.warehouse.facts(name), arrived, key, measures)
     else:
+        table = run.warehouse.facts(name)
         for_new_attribution(run, name, lambda records: sinks.insert_if_absent(table, records, schemas.ATTRIBUTION_KEY))
 
 
-def daily_load(run: Run, tables: Iterable[str] = LOADED_TABLES) -> None:
+def daily_load(run: Run, tables: Iterable[str] = LOADED_TABLES, with_history: bool = False) -> None:
     """Run the loads side by side. If one fails, the others still finish before the error is raised."""
-    run_together(run.spark, *(partial(load_table, run, name) for name in tables))
+    run_together(run.spark, *(partial(load_table, run, name, with_history) for name in tables))
 
 
 def control_totals(tables: Mapping[str, DataFrame], *details: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.feeds.payloads import Feed, with_status
 from cohortflow.jobs.run import Run
-from cohortflow.schemas import COUNT, MOMENT, TEXT, VENDOR_PAYLOADS, record
-from cohortflow.session import cached, empty_frame, run_together
+from cohortflow.schemas import COUNT, MOMENT, TEXT, record
+from cohortflow.session import cached, run_together
 from cohortflow.sources import sinks
 from cohortflow.sources.deliveries import Deliveries, for_new_deliveries
 from cohortflow.sources.files import Folder
@@ -65,14 +65,16 @@ def checked_rows(run: Run, feed: Feed) -> DataFrame:
 def take_in(run: Run, feed: Feed, payloads: DataFrame, load: Callable[[DataFrame], object], name: str) -> None:
     """Call ``load`` with the parsed pages while suspect payloads and undated rows are recorded under ``name``."""
     with cached(feed.pages(payloads)) as pages:
-        # Counting fills the cache, which the three steps would otherwise race to compute.
-        logger.info("%s: %d new payloads", name, pages.count())
-        run_together(
-            run.spark,
-            partial(load, pages),
-            partial(record_suspects, run, name, pages),
-            partial(record_findings, run, name, UNDATED_ROWS, feed.undated_rows(pages)),
-        )
+        # Counting also fills the cache, which the steps would otherwise race to compute.
+        tallies = F.count("*"), F.count_if(F.col("status") != "ok"), F.count_if(feed.has_undated_rows())
+        landed, suspect, with_undated = with_status(pages).agg(*tallies).first()
+        logger.info("%s: %d new payloads", name, landed)
+        steps = [lambda: load(pages)]
+        if suspect:
+            steps.append(lambda: record_suspects(run, name, pages))
+        if with_undated:
+            steps.append(lambda: record_findings(run, name, UNDATED_ROWS, feed.undated_rows(pages)))
+        run_together(run.spark, *steps)
 
 
 def for_new_files(run: Run, source: Deliveries, consumer: str, apply: Callable[[DataFrame], object]) -> None:
@@ -98,8 +100,7 @@ def stage_pages(run: Run, feed: Feed, store: Callable[[DataFrame], object]) -> N
 
 def staged_rows(run: Run, feed: Feed) -> DatedTable:
     """All rows that the feed has delivered so far, by their own date. After a stop a row may be there twice."""
-    schema = feed.rows(empty_frame(run.spark, VENDOR_PAYLOADS)).schema
-    staged = run.warehouse.by_day(f"staged/{feed.name}", schema, "row_date")
+    staged = run.warehouse.by_day(f"staged/{feed.name}", feed.row_schema, "row_date")
     stage_pages(run, feed, lambda pages: staged.append(feed.dated_rows(pages)))
     return staged
 

@@ -20,13 +20,12 @@ from cohortflow.jobs.spend_history import extend_spend_history
 from cohortflow.operators.cohorts import ACQUIRE_SOURCE, ADSET
 from cohortflow.plans.settings import open_database, open_run
 from cohortflow.schemas import SEGMENT
-from cohortflow.session import materialize
+from cohortflow.session import materialize, run_together
 
 
 def _restated(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     run = open_run(spark, data_dir)
-    import_history(run, table)
-    daily_load(run, [table])
+    daily_load(run, [table], with_history=True)
     return run.warehouse.facts(table).read()
 
 
@@ -55,8 +54,7 @@ def load_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_marketing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four daily loads and return each table's control totals by date."""
     run = open_run(spark, data_dir)
-    import_history(run, *RESTATED)
-    daily_load(run)
+    daily_load(run, with_history=True)
     return control_totals({name: run.warehouse.facts(name).read() for name in LOADED_TABLES})
 
 
@@ -86,7 +84,7 @@ def spend_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad revenue table after its last eight days have been replaced by the day's fetch."""
     run = open_run(spark, data_dir)
-    import_history(run, "ad_revenue")
+    run_together(spark, lambda: import_history(run, "ad_revenue"), lambda: ad_revenue.staged_pages(run))
     ad_revenue.refresh_ad_revenue(run)
     return run.warehouse.facts("ad_revenue").read().drop("loaded_on")
 
