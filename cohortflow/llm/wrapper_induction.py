@@ -288,11 +288,23 @@ def _from_headline(tree: Tree, characters: Mapping[int, int], root: int) -> rang
     return range(max((slot for slot in headlines if slot < root and not is_headed), default=root), inside.stop)
 
 
+def _distant_headline(tree: Tree, blocks: list[Block], inside: range) -> list[Block]:
+    """For content without a heading, the last headline before it, with the paragraphs of the headline's own box."""
+    first = next((at for at, block in enumerate(blocks) if block.slot in inside), 0)
+    tags = [tree.tags[block.slot] for block in blocks[:first]]
+    titles = [at for at, tag in enumerate(tags) if tag == "h1" or tag == "h2" and at == first - 1]
+    if not titles or tree.tags[blocks[first].slot] in HEADINGS:
+        return []
+    box, following = tree.parents[blocks[titles[-1]].slot], blocks[titles[-1] : first]
+    return [block for block in following if tree.tags[block.slot] in PROSE and tree.parents[block.slot] == box]
+
+
 def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], inside: range) -> set[int]:
     """The slots of the boxes that sit in the content without belonging to the article, whatever they are called.
 
     Such a box is captioned as furniture, or surrounds paragraphs that lie loose in the body, or follows the
-    last paragraph and is either a signed entry in a thread or a heading over nothing but links and such entries.
+    last paragraph and is either an entry in a thread, signed or an article of its own, or a heading over nothing
+    but links and such entries.
     """
     boxes = {slot for slot in inside[1:] if tree.tags[slot] in _BOXES or tree.tags[slot] == "li"}
     scores = _container_scores(tree, characters) if boxes else {}
@@ -315,8 +327,8 @@ def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], ins
         if main == tree.parents[box] == 0 and tree.tags[box] == "div":
             return not own[0] < at < own[-1]
         is_signed = is_captioned and tree.tags[first.slot] in _BOXES and 2 * len(first.text) < lengths[box]
-        is_hollow = box not in has_prose
-        return at > own[-1] and (is_signed and tree.parents[box] not in spine or is_hollow and not continues_article)
+        is_entry, is_hollow = is_signed or tree.tags[box] == "article", box not in has_prose
+        return at > own[-1] and (is_entry and tree.parents[box] not in spine or is_hollow and not continues_article)
 
     # From the leaves up, so that each box knows its first block and whether prose is left in it.
     inserts = []
@@ -356,6 +368,9 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     kept = [block for block in article if is_varying(block) and block.slot not in left_out]
     if _is_version(tree, article, kept):
         kept = [block for block in article if block.slot not in left_out] if kept else article
+    if wrapped:
+        # Only a wrapper can tell a page's own headline from the site's name.
+        kept = _distant_headline(tree, list(filter(is_varying, blocks)), inside) + kept
     return " ".join(block.text for block in kept), bool(wrapped)
 
 

@@ -217,6 +217,7 @@ def test_no_name_and_no_number_of_comments_or_constant_lines_hides_the_article(s
         "<article><h1>{0}</h1><p>{1}<table><tr><td><a href=/>{2}</a><td>{3}</table></article>",
         "<div class=q><h1>{0}</h1><p>{1}<ul><li><a href=/>{2}</a></ul><p>{3}</div><div class=z>{bare}</div>",
         "<div class=w><h1>{0}</h1><div class=t><p>{1}<p>{2}<p>{3}</div><div class=z>{bare}</div></div>",
+        "<div class=h><h1>{0}</h1></div><main><p>{1}<p>{2}<p>{3}<div><article><p>{2} {0}</article></div></main>",
     ]
     cases = []
     for (site, frame), count, number in product(enumerate(frames), (3, 4, 9, 300), range(1, 6)):
