@@ -16,6 +16,7 @@ from cohortflow.jobs.attribution_responses import load_responses
 from cohortflow.jobs.daily_load import LOADED_TABLES, RESTATED, daily_load
 from cohortflow.jobs.database_jobs import COHORT_REVENUE, EXPORTED_TABLES, DatabaseJobs
 from cohortflow.jobs.incremental_ltv import carry_forward
+from cohortflow.jobs.intake import require_complete_fetch
 from cohortflow.jobs.ltv_refresh import backfill_snapshots, refresh_ltv
 from cohortflow.jobs.nightly import nightly
 from cohortflow.jobs.rename_backfill import backfill_campaign_names
@@ -160,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[inputs], help=action.__doc__)
         command.add_argument("--warehouse", required=True, help="folder of the tables that the jobs keep")
         command.add_argument("--look-back-days", type=int, help="days before the run date to restate")
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, require_complete=False)
         return command
 
     history, load, ltv = job("import-history", _import_history), job("load", _load), job("ltv", _ltv)
@@ -173,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--jdbc-url", help="work on the tables of this database instead of the warehouse's")
     for command in (ltv_source, night):
         command.add_argument("--incremental", action="store_true", help="carry lifetime value forward from last night")
+    for command in (load, night):
+        command.add_argument("--require-complete", action="store_true", help="stop if a request or page is missing")
     for command in (report, night):
         command.add_argument("--reports", help="folder of the CSV files (default: reports in the warehouse)")
 
@@ -211,4 +214,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "query":
         _query(build_session(f"cohortflow {options.name}"), options)
     else:
-        options.action(_open_run(build_session(f"cohortflow {options.command}"), options), options)
+        run = _open_run(build_session(f"cohortflow {options.command}"), options)
+        if options.require_complete:
+            require_complete_fetch(run)
+        options.action(run, options)

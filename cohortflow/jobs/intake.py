@@ -15,6 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.config import PLATFORMS
+from cohortflow.feeds.completeness import Request, daily_requests, fetch_completeness
 from cohortflow.feeds.payloads import Feed, with_status
 from cohortflow.jobs.run import Run
 from cohortflow.schemas import COUNT, MOMENT, TEXT, record
@@ -36,6 +38,20 @@ _FINDINGS = {
 }
 
 
+class IncompleteFetchError(RuntimeError):
+    """Some of the run date's requests have not landed whole, so loading now could lower figures."""
+
+
+def require_complete_fetch(run: Run) -> None:
+    """Raise :class:`IncompleteFetchError` unless every daily request, with all its pages, came on the run date."""
+    expected = daily_requests(run.studio.app_names, PLATFORMS, run.studio.social.channels)
+    fetched = run.read("vendor_payloads").where(F.col("fetched_at").cast("date") == run.as_of)
+    whole = fetch_completeness(fetched, []).where(F.col("status").isin("complete", "empty"))
+    landed = set(map(tuple, whole.select(*Request._fields).collect()))
+    if lacking := ["/".join(filter(None, request)) for request in expected if request not in landed]:
+        raise IncompleteFetchError(f"not complete on {run.as_of}: {', '.join(lacking)}")
+
+
 def findings(run: Run, feed: str, kind: str) -> Table:
     """The table of one feed's ``suspect_payloads`` or ``undated_rows``."""
     return run.warehouse.by_month(f"quality/{feed}/{kind}", _FINDINGS[kind], "fetched_at")

@@ -40,7 +40,7 @@ class Deliveries(Protocol):
 
 
 def dated_folders(folder: Folder) -> list[str]:
-    return list(filter(_DATED.fullmatch, folder.names()))
+    return list(filter(_DATED.fullmatch, folder.names(pattern=f"{LANDED}=*")))
 
 
 def for_new_deliveries(source: Deliveries, progress: Folder, today: date, apply: Callable[[DataFrame], object]) -> None:

@@ -23,7 +23,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path, self._new_filter = hadoop.Path, hadoop.GlobFilter
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -40,11 +41,11 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._system.isFile(self._new_path(self / name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted entries of a subfolder; none if it is missing."""
+    def names(self, subfolder: str = "", pattern: str = "*") -> list[str]:
+        """The sorted entries of a subfolder that match a pattern; none if it is missing."""
         if not self.has(subfolder):
             return []
-        entries = self._system.listStatus(self._new_path(self / subfolder))
+        entries = self._system.listStatus(self._new_path(self / subfolder), self._new_filter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def files(self, name: str) -> list[str]:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohortflow import cli
-from cohortflow.jobs import ad_revenue, ltv_refresh
+from cohortflow.jobs import ad_revenue, incremental_ltv, ltv_refresh
 from cohortflow.jobs.database_jobs import DatabaseJobs
 from cohortflow.plans import settings
 from cohortflow.schemas import INPUT_TABLES
@@ -61,6 +61,15 @@ def test_another_studio_file_changes_the_projection(command, run, tmp_path):
     assert values(ltv_refresh.snapshot_table(run).read(), "as_of", "total_revenue") == [(TODAY, 7)]
 
 
+def test_an_incremental_night_and_the_spend_history(command, run):
+    command("import-history", "--tables", "installs", "revenue")
+    command("nightly", "--incremental")
+    command("spend-history")
+    projected = ltv_refresh.cohort_revenue_table(run).read()
+    assert values(projected, "cohort_type", "d1_rev") == [("Adset", 7), ("Country", 7)]
+    assert incremental_ltv.last_night(run) == TODAY
+
+
 def test_exports_backfill_and_stream(command, run, capsys):
     database = Database.in_process(run.spark)
     command("import-history", "--tables", "installs")

@@ -2,8 +2,12 @@
 
 from itertools import pairwise
 
-from cohortflow import schemas
+import pytest
+
+from cohortflow import cli, schemas
+from cohortflow.config import PLATFORMS
 from cohortflow.feeds.completeness import daily_requests, fetch_completeness
+from cohortflow.jobs.intake import IncompleteFetchError, require_complete_fetch
 from cohortflow.operators.refetch import refetch_plan
 from cohortflow.plans import audits
 from tests.support import TODAY, at, days_ago, frame, land, payload, values
@@ -38,6 +42,17 @@ def test_a_page_that_never_lands_leaves_its_request_incomplete(spark):
     ]
 
 
+def test_a_load_can_be_made_to_wait_for_the_last_page(run, landing_dir):
+    requests = daily_requests(run.studio.app_names, PLATFORMS, run.studio.social.channels)
+    body = {"results": [], "total_pages": 2, "data": [{}]}
+    land(landing_dir, "vendor_payloads", [payload(n, body=body, **asked._asdict()) for n, asked in enumerate(requests)])
+    where = ["--landing", str(landing_dir), "--warehouse", run.warehouse_path, "--as-of", str(TODAY)]
+    with pytest.raises(IncompleteFetchError, match=": network_spend$"):
+        cli.main(["nightly", "--require-complete", *where])
+    land(landing_dir, "vendor_payloads", [payload(99, "network_spend", {"data": [{}, {}]})])
+    require_complete_fetch(run)
+
+
 def test_renamed_retyped_and_dotted_fields_are_listed(spark, landing_dir):
     renamed = '{"a:PriceUSD": 1.5, "occurrences": 1, "occurrences": "1", "site.name": "x", "site": {"name": 1}}'
     bodies = [
