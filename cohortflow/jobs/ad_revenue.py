@@ -23,7 +23,7 @@ from cohortflow.jobs.intake import stage_pages
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
 from cohortflow.schemas import DATE, counts, record
-from cohortflow.session import literal_rows
+from cohortflow.session import in_own_session, literal_rows
 from cohortflow.sources import sinks
 from cohortflow.sources.table import DatedTable, Table
 
@@ -140,7 +140,8 @@ def _apply(run: Run, pages: DataFrame, page_counts: Mapping[date, int | None]) -
         tallies = (F.count_if(F.col(mark) == day).alias(f"{mark} {day}") for mark, day in marks)
         return rows.observe(turnover, *tallies).where(F.isnull("deleted_by"))
 
-    written, version = table.write(marked, count_and_drop), table.version + 1
+    # A session that has run an observation can no longer be serialised, which MLlib's fitted models need.
+    written, version = table.write(in_own_session(marked), count_and_drop), table.version + 1
     tallies = turnover.get
     records = [
         (windows[day].first, day, tallies[f"deleted_by {day}"], tallies[f"added_by {day}"], version, page_count)

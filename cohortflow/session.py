@@ -45,6 +45,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where("false").to(schema.toNullable())
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session. A union belongs to the session of its left side."""
+    spark = rows.sparkSession
+    return empty_frame(SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), rows.schema).union(rows)
+
+
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A few rows of text, numbers and dates as part of the plan, which needs no Python worker."""
     listed = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)

@@ -4,6 +4,8 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from cohortflow.jobs import ad_revenue, intake
 from cohortflow.jobs.daily_load import daily_load
@@ -123,3 +125,11 @@ def test_a_refresh_of_nothing_by_nothing_records_zeros(run, landing_dir):
     land(landing_dir, "vendor_payloads", [])
     ad_revenue.refresh_ad_revenue(run)
     assert values(ad_revenue.refresh_log(run), "rows_deleted", "rows_inserted") == [(0, 0)]
+
+
+def test_the_session_can_still_apply_a_fitted_model_after_a_refresh(spark, run, landing_dir):
+    land(landing_dir, "vendor_payloads", [earnings_page(1, 0, {1: 1})])
+    ad_revenue.refresh_ad_revenue(run)
+    encoder = VectorAssembler(inputCols=["id"], outputCol="features")
+    cases = encoder.transform(spark.range(0, 4, 1, 1).selectExpr("id", "id % 2 AS label"))
+    assert len(LogisticRegression(maxIter=1).fit(cases).transform(cases).select("prediction").collect()) == 4
