@@ -1,4 +1,4 @@
-"""The equi-join and the broadcast check that the operators share."""
+"""The equi-joins and the broadcast check that the operators share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
+TILE_ROWS = 2048
 
 
 def match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,3 +34,26 @@ def broadcast_if_small(lookup: DataFrame, row_bytes: Column | int) -> DataFrame:
         return lookup
     size = lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join of distinct rows in which a key may be frequent on both sides. A null key matches nothing.
+
+    Adaptive execution goes by input bytes, so it overlooks a key whose few megabytes make billions of pairs.
+    Here each key's rows are counted and dealt into a grid of tiles with about ``tile_rows`` a side, which are
+    joined apart. A key within that size is one tile and is not copied. Both sides are read twice.
+    """
+    cuts, tiles = ("_left_cuts", "_right_cuts"), ("_left_tile", "_right_tile")
+    sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    needed = (F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(name) for side, name in enumerate(cuts))
+    grids = sides.groupBy(*keys).agg(*needed).where(F.greatest(*cuts) > 1)
+    # A stated number of partitions keeps tiles from being merged again for their small input.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.greatest(cuts[which], F.lit(1)) for which in (side, 1 - side))
+        placed = match(rows, grids, keys).withColumn(tiles[side], F.pmod(F.xxhash64(*rows.columns), own))
+        copies = placed.withColumn(tiles[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+        return copies.drop(*cuts).repartition(tasks, *keys, *tiles)
+
+    return dealt(left, 0).join(dealt(right, 1), [*keys, *tiles]).drop(*tiles)
