@@ -30,6 +30,7 @@ from cohortflow.session import build_session
 from cohortflow.sources.database import Database
 from cohortflow.sources.landing import Landing
 from cohortflow.streaming import app_events, attribution, milestones, vendor_figures
+from cohortflow.streaming.runner import keep_current
 
 GRAINS = {"adset": ADSET, "country": COUNTRY, "acquire-source": ACQUIRE_SOURCE}
 STREAMS = {
@@ -127,15 +128,18 @@ def _export(run: Run, options: argparse.Namespace) -> None:
 
 def _stream(run: Run, options: argparse.Namespace) -> None:
     """Keep a live table current as files land."""
-    STREAMS[options.name](run).start(options.every).awaitTermination()
+    if options.every:
+        keep_current(STREAMS[options.name], run, options.every)
+    else:
+        STREAMS[options.name](run).catch_up()
 
 
 def _open_run(spark: SparkSession, options: argparse.Namespace) -> Run:
     studio = Studio.load(options.studio)
     if options.look_back_days is not None:
         studio = replace(studio, look_back_days=options.look_back_days)
-    landing = Landing(spark, options.landing)
-    return Run(landing, options.warehouse, options.as_of or date.today(), studio, follows_calendar=not options.as_of)
+    landing, as_of = Landing(spark, options.landing), options.as_of or date.today()
+    return Run(landing, options.warehouse, as_of, studio, follows_calendar=not options.as_of, sweeps=options.sweep)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -161,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[inputs], help=action.__doc__)
         command.add_argument("--warehouse", required=True, help="folder of the tables that the jobs keep")
         command.add_argument("--look-back-days", type=int, help="days before the run date to restate")
-        command.set_defaults(action=action, require_complete=False)
+        command.set_defaults(action=action, require_complete=False, sweep=False)
         return command
 
     history, load, ltv = job("import-history", _import_history), job("load", _load), job("ltv", _ltv)
@@ -181,11 +185,11 @@ def _parser() -> argparse.ArgumentParser:
 
     responses = job("attribution-responses", _attribution_responses)
     responses.add_argument("--responses", required=True, help="folder of the vendor's JSON files")
-    job("spend-history", _spend_history)
+    spend_history = job("spend-history", _spend_history)
 
     refresh = job("ad-revenue", _ad_revenue)
     refresh.add_argument("--guarded", action="store_true", help="stop if the fetch failed; count retried pages once")
-    job("ad-revenue-catch-up", _ad_revenue_catch_up)
+    catch_up = job("ad-revenue-catch-up", _ad_revenue_catch_up)
     job("ltv-history", _ltv_history)
     job("rename-backfill", _rename_backfill)
 
@@ -196,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = job("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='batch interval such as "5 minutes" (default: stop once caught up)')
+    for command in (load, night, responses, spend_history, refresh, catch_up, stream):
+        command.add_argument("--sweep", action="store_true", help="also take in files that came into closed folders")
 
     query = commands.add_parser("query", parents=[inputs], help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortflow.feeds import video
 from cohortflow.feeds.video import AD_REVENUE_FEED
 from cohortflow.functions.dates import DateRange
-from cohortflow.jobs.intake import stage_pages
+from cohortflow.jobs.intake import fetch_days, stage_pages
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
 from cohortflow.schemas import DATE, counts, record
@@ -95,8 +95,7 @@ def catch_up(run: Run) -> list[date]:
         days = DateRange(min(due), max(sound))
         _apply(run, _sound_once(staged.read_days(days)), {day: sound[day] for day in days.days if day in sound})
 
-    fetched = run.read("vendor_payloads").select(_run_date()).distinct().dropna().collect()
-    failed = sorted(day for (day,) in fetched if day not in sound)
+    failed = [day for day in fetch_days(run) if day not in sound]
     for day in failed:
         logger.warning("ad_revenue: no sound page with rows was fetched on %s", day)
     return failed

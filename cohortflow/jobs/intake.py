@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,10 @@ from cohortflow.config import PLATFORMS
 from cohortflow.feeds.completeness import Request, daily_requests, fetch_completeness
 from cohortflow.feeds.payloads import Feed, with_status
 from cohortflow.jobs.run import Run
-from cohortflow.schemas import COUNT, MOMENT, TEXT, record
+from cohortflow.schemas import COUNT, DATE, MOMENT, TEXT, record
 from cohortflow.session import cached, run_together
 from cohortflow.sources import sinks
-from cohortflow.sources.deliveries import Deliveries, for_new_deliveries
-from cohortflow.sources.files import Folder
+from cohortflow.sources.deliveries import Deliveries, for_new_deliveries, for_stragglers
 from cohortflow.sources.landing import as_payloads
 from cohortflow.sources.table import DatedTable, Table
 
@@ -45,7 +45,7 @@ class IncompleteFetchError(RuntimeError):
 def require_complete_fetch(run: Run) -> None:
     """Raise :class:`IncompleteFetchError` unless every daily request, with all its pages, came on the run date."""
     expected = daily_requests(run.studio.app_names, PLATFORMS, run.studio.social.channels)
-    fetched = run.read("vendor_payloads").where(F.col("fetched_at").cast("date") == run.as_of)
+    fetched = run.landing.payloads_fetched_on(run.as_of)
     whole = fetch_completeness(fetched, []).where(F.col("status").isin("complete", "empty"))
     landed = set(map(tuple, whole.select(*Request._fields).collect()))
     if lacking := ["/".join(filter(None, request)) for request in expected if request not in landed]:
@@ -95,23 +95,45 @@ def take_in(run: Run, feed: Feed, payloads: DataFrame, load: Callable[[DataFrame
 
 def for_new_files(run: Run, source: Deliveries, consumer: str, apply: Callable[[DataFrame], object]) -> None:
     """Call ``apply``, which must be safe to repeat, with the files that this consumer has not finished."""
-    for_new_deliveries(source, Folder(run.spark, f"{run.warehouse.path}/{consumer}/progress"), run.as_of, apply)
+    if run.sweeps:
+        for_stragglers(source, run.progress(consumer), apply)
+    for_new_deliveries(source, run.progress(consumer), run.as_of, apply)
+
+
+def fetch_days(run: Run) -> list[date]:
+    """Every day on which any payload was fetched. Only new files are looked at, and no body is read."""
+    name, landing = "staged/fetch_days", run.landing
+    days = run.warehouse.by_value(name, record(day=DATE))
+
+    def note(payloads: DataFrame) -> None:
+        days.overwrite(days.read().union(payloads.select(F.col("fetched_at").cast("date"))).dropna().distinct())
+
+    if landing.has_raw_responses:
+        for_new_files(run, landing.responses(), f"{name}/responses", note)
+    else:
+        for_new_files(run, landing.table_files("vendor_payloads"), name, note)
+    return sorted(day for (day,) in days.read().collect())
 
 
 def stage_pages(run: Run, feed: Feed, store: Callable[[DataFrame], object]) -> None:
     """Parse the feed's newly landed payloads and hand their pages to ``store``."""
-    parse = partial(take_in, run, feed, load=store, name=feed.name)
+    for_new_pages(run, feed, f"staged/{feed.name}", store, feed.name)
+
+
+def for_new_pages(run: Run, feed: Feed, consumer: str, load: Callable[[DataFrame], object], name: str) -> None:
+    """:func:`take_in` the feed's payloads that this consumer has not finished."""
+    parse = partial(take_in, run, feed, load=load, name=name)
 
     def parse_responses(files: DataFrame) -> None:
         is_readable = F.isnotnull("number") & (F.col("bytes") > 0)
         unread = files.where(~is_readable).withColumn("rows", F.lit(None).cast("array<string>"))
-        record_suspects(run, feed.name, unread.withColumnRenamed("number", "payload_id"))
+        record_suspects(run, name, unread.withColumnRenamed("number", "payload_id"))
         parse(as_payloads(files.where(is_readable)))
 
     if run.landing.has_raw_responses:
-        for_new_files(run, run.landing.responses(feed=feed.name), f"staged/{feed.name}/responses", parse_responses)
+        for_new_files(run, run.landing.responses(feed=feed.name), f"{consumer}/responses", parse_responses)
     else:
-        for_new_files(run, run.landing.table_files("vendor_payloads"), f"staged/{feed.name}", parse)
+        for_new_files(run, run.landing.table_files("vendor_payloads"), consumer, parse)
 
 
 def staged_rows(run: Run, feed: Feed) -> DatedTable:

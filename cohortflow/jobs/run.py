@@ -13,6 +13,7 @@ from cohortflow.config import Studio
 from cohortflow.functions.dates import DateRange
 from cohortflow.operators.cohorts import Cohorts, Grain
 from cohortflow.session import run_together
+from cohortflow.sources.files import Folder
 from cohortflow.sources.landing import Landing
 from cohortflow.sources.warehouse import Warehouse
 
@@ -23,7 +24,8 @@ HISTORY_TABLES = ("spending", "installs", "revenue", "ad_revenue")
 class Run:
     """One day's run over a landing folder and a warehouse.
 
-    A run that ``follows_calendar`` lets its streams outlive the day on which they were started.
+    A run that ``follows_calendar`` lets its streams outlive the day on which they were started. One that
+    ``sweeps`` also lists the delivery folders that were closed, and takes in any file that has come since.
     """
 
     landing: Landing
@@ -31,6 +33,7 @@ class Run:
     as_of: date
     studio: Studio
     follows_calendar: bool = False
+    sweeps: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -55,6 +58,10 @@ class Run:
         """A table of the landing folder."""
         return self.landing.read(name)
 
+    def progress(self, consumer: str) -> Folder:
+        """Where a consumer of landed files, named for its folder in the warehouse, notes how far it has come."""
+        return Folder(self.spark, f"{self.warehouse.path}/{consumer}/progress")
+
     def loaded_cohorts(self, grain: Grain) -> Cohorts:
         """The cohorts in the warehouse's installs and revenue tables as they stand now."""
         installs, revenue = (self.warehouse.facts(name).read() for name in ("installs", "revenue"))

@@ -3,13 +3,17 @@
 Files land in a folder ``landed=<date>`` for the day on which they *land*, however long ago they were fetched. After
 a short grace a consumer closes such a folder and remembers nothing but its name, so a night lists only the last few
 days' folders and any that it has never seen. Files outside a dated folder count as one folder that never closes.
+
+A file that is put into a closed folder all the same is a *straggler*. An occasional sweep finds and delivers those.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import Protocol
 
@@ -21,12 +25,16 @@ from cohortflow.session import materialize
 from cohortflow.sources.files import Folder, Journal, is_hidden
 from cohortflow.sources.listing import LISTING, list_files, with_text
 
+logger = logging.getLogger(__name__)
+
 LANDED = "landed"
 # A folder stays open for this many days after its own, for uploads that were under way at midnight.
 GRACE_DAYS = 1
 
 _UNDATED = ""
 _DATED = re.compile(rf"{LANDED}=\d{{4}}-\d\d-\d\d")
+# Where the checkpoint of a query with one file source lists its files, as a line of JSON each.
+_SOURCE_LOG = "sources/0"
 _RESPONSE_NAME = r"(?:^|/)(\d{8}T\d{6}(?:\.\d{1,6})?)_(\d+)\.json$"
 
 
@@ -35,14 +43,28 @@ class Deliveries(Protocol):
 
     folder: Folder
 
-    def take(self, folders: Sequence[str], taken: object, notes: Folder) -> tuple[DataFrame | None, object]:
-        """The rows of the files in ``folders`` that are not ``taken`` yet, if any, and the record of all of them."""
+    def take(self, folders: Sequence[str], records: Sequence, notes: Folder) -> tuple[DataFrame | None, object]:
+        """The rows of the files in ``folders`` that no earlier record has, if any, and a record of all of them."""
 
 
 def dated_folders(folder: Folder) -> list[str]:
     return list(filter(_DATED.fullmatch, folder.names(pattern=f"{LANDED}=*")))
 
 
+def folders_since(folder: Folder, first_day: date) -> list[str]:
+    """The folders that can hold what was fetched on or after a day; the vendor's calendar may be ahead of ours."""
+    return [_UNDATED, *(name for name in dated_folders(folder) if not _is_past(name, first_day))]
+
+
+def _is_past(name: str, today: date) -> bool:
+    return name < f"{LANDED}={today - timedelta(GRACE_DAYS)}"
+
+
+def _due_to_close(dated: Sequence[str], today: date) -> set[str]:
+    # The newest folder stays open whatever the date, so a run with a wrong one cannot close it early.
+    return {name for name in dated[:-1] if _is_past(name, today)}
+
+
 def for_new_deliveries(source: Deliveries, progress: Folder, today: date, apply: Callable[[DataFrame], object]) -> None:
     """Call ``apply`` with whatever has landed since the last call, if anything has, and then record the progress.
 
@@ -51,15 +73,67 @@ def for_new_deliveries(source: Deliveries, progress: Folder, today: date, apply:
     journal = Journal(progress)
     closed, taken = set(journal.latest.get("closed", ())), journal.latest.get("taken")
     dated = dated_folders(source.folder)
-    rows, taken = source.take([_UNDATED, *(name for name in dated if name not in closed)], taken, progress)
+    still_open = [_UNDATED, *(name for name in dated if name not in closed)]
+    rows, taken = source.take(still_open, [taken] if taken else [], progress)
     if rows is not None:
         apply(rows)
-    # The newest folder stays open whatever the date, so a run with a wrong one cannot close it early.
-    closed.update(name for name in dated[:-1] if name < f"{LANDED}={today - timedelta(GRACE_DAYS)}")
-    if (state := {"closed": sorted(closed), "taken": taken}) != journal.latest:
+    if (state := {"closed": sorted(closed | _due_to_close(dated, today)), "taken": taken}) != journal.latest:
         journal.publish(state)
 
 
+def for_stragglers(source: Deliveries, progress: Folder, apply: Callable[[DataFrame], object]) -> None:
+    """Call ``apply`` with the files that have come into folders after :func:`for_new_deliveries` closed them.
+
+    All closed folders are listed in one pass. What they held is known from the last sweep and from the records
+    of the nights that have closed one since, so no other file is opened. After a stop the same files come again.
+    """
+    nights, sweeps = Journal(progress), Journal(progress.subfolder("sweeps"))
+    if not (closed := nights.latest.get("closed")):
+        return
+    records, covered = [sweeps.latest.get("taken")], sweeps.latest.get("folders", 0)
+    for version in range(sweeps.latest.get("night", 0) + 1, nights.version + 1):
+        if len((night := nights.read(version))["closed"]) > covered:
+            records.append(night["taken"])
+            covered = len(night["closed"])
+    rows, taken = source.take(closed, list(filter(None, records)), progress)
+    if rows is not None:
+        logger.warning("%s: files have landed in closed folders", source.folder.path)
+        apply(rows)
+    sweeps.publish({"night": nights.version, "folders": len(closed), "taken": taken})
+
+
+def open_entries(spark: SparkSession, folder: Folder, checkpoint: Folder, today: date) -> str | None:
+    """Close the old folders of which a file stream has every file, and give a glob for the rest, if any is closed.
+
+    Spark lists a stream's whole path for every batch, so that path should be this glob. It also matches folders
+    that do not exist yet, of any date. A file in the checkpoint's log is read whatever the path becomes, so it
+    does not matter how the stream's last run ended.
+    """
+    journal = Journal(checkpoint.subfolder("folders"))
+    closed = set(journal.latest.get("closed", ()))
+    if (due := _due_to_close(dated_folders(folder), today) - closed) and checkpoint.names(_SOURCE_LOG, "[0-9]*"):
+        path = F.get_json_object("value", "$.path")
+        landed = F.regexp_extract(path, f"/{re.escape(folder.path.rpartition('/')[2])}/({_DATED.pattern})/", 1)
+        logged = dict(spark.read.text(checkpoint / _SOURCE_LOG).groupBy(landed).agg(F.count_distinct(path)).collect())
+        if finished := {name for name in due & logged.keys() if logged[name] == len(folder.files(name))}:
+            closed |= finished
+            journal.publish({"closed": sorted(closed)})
+    return all_but(closed) if closed else None
+
+
+def all_but(dated: Iterable[str]) -> str:
+    """A Hadoop glob for every visible entry but some dated folders. It grows by about a hundred choices a year.
+
+    Any other name is a beginning of one of them, or departs from one at some character, or is longer.
+    """
+    following = defaultdict(set, {"": set("._")})
+    for name in dated:
+        for length, character in enumerate(name):
+            following[name[:length]].add(character)
+    departures = (f"{start}[!{''.join(sorted(characters))}]*" for start, characters in following.items())
+    return "{" + ",".join(sorted([*filter(None, following), *departures, f"{LANDED}=????-??-???*"])) + "}"
+
+
 class TableFiles:
     """A table as one Parquet or JSON-lines file, or as a folder of such files. These are few and large."""
 
@@ -67,13 +141,20 @@ class TableFiles:
         self.folder = Folder(spark, path)
         self._reader = lambda: spark.read.format(file_format).schema(schema)
 
-    def take(self, folders: Sequence[str], taken: list[str] | None, notes: Folder) -> tuple[DataFrame | None, list]:
+    def read(self, folders: Sequence[str]) -> DataFrame | None:
+        """The rows of the files in ``folders``, if there are any."""
+        return self._unknown(folders, set())[0]
+
+    def take(self, folders: Sequence[str], records: Sequence[list], notes: Folder) -> tuple[DataFrame | None, list]:
+        return self._unknown(folders, set().union(*records))
+
+    def _unknown(self, folders: Sequence[str], known: set[str]) -> tuple[DataFrame | None, list[str]]:
         if self.folder.has_file(""):
-            return None if taken else self._reader().load(self.folder.path), [_UNDATED]
-        entries = self.folder.names()
-        wanted = (entry for entry in entries if entry in folders or not _DATED.fullmatch(entry))
+            return None if known else self._reader().load(self.folder.path), [_UNDATED]
+        entries, chosen = self.folder.names(), set(folders)
+        wanted = (entry for entry in entries if (entry if _DATED.fullmatch(entry) else _UNDATED) in chosen)
         listed = [name for entry in wanted if not is_hidden(entry) for name in self.folder.files(entry)]
-        new = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder / name) for name in sorted({*listed} - {*(taken or ())})]
+        new = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder / name) for name in sorted({*listed} - known)]
         # Without dated folders, subfolders may stand for columns in Spark's usual way.
         options = {} if any(map(_DATED.fullmatch, entries)) else {"basePath": self.folder.path}
         return self._reader().load(new, **options) if new else None, listed
@@ -92,16 +173,18 @@ class ResponseFiles:
         self.folder = Folder(spark, path)
         self._spark, self._labels, self._only = spark, labels, only or {}
 
-    def read(self) -> DataFrame:
-        """Every file with the columns of :func:`described`, its ``bytes`` and its ``body``."""
-        return self._opened(materialize(self._listing([_UNDATED, *dated_folders(self.folder)]), "listing"))
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Every file, or those in ``folders``, with the columns of :func:`described`, its ``bytes`` and ``body``."""
+        listing = self._listing([_UNDATED, *dated_folders(self.folder)] if folders is None else folders)
+        return self._opened(materialize(listing, "listing"))
 
-    def take(self, folders: Sequence[str], taken: str | None, notes: Folder) -> tuple[DataFrame | None, str]:
+    def take(self, folders: Sequence[str], records: Sequence[str], notes: Folder) -> tuple[DataFrame | None, str]:
         record = f"listings/{uuid.uuid4().hex}"
         self._listing(folders).write.parquet(notes / record)
         new = self._spark.read.schema(LISTING).parquet(notes / record)
-        if taken:
-            new = new.join(self._spark.read.schema(LISTING).parquet(notes / taken), LISTING.names, "left_anti")
+        if records:
+            known = self._spark.read.schema(LISTING).parquet(*(notes / earlier for earlier in records))
+            new = new.join(known, LISTING.names, "left_anti")
         return None if new.isEmpty() else self._opened(new), record
 
     def _listing(self, folders: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         hadoop = spark._jvm.org.apache.hadoop.fs
         self._new_path, self._new_filter = hadoop.Path, hadoop.GlobFilter
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,6 +36,9 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._new_path(self.path)).toString()
 
+    def subfolder(self, name: str) -> Folder:
+        return Folder(self._spark, self / name)
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self / name))
 
@@ -85,7 +89,10 @@ class Journal:
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
         self.version = self._latest_version()
-        self.latest: dict = json.loads(folder.read_text(_version_file(self.version))) if self.version else {}
+        self.latest = self.read(self.version) if self.version else {}
+
+    def read(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(_version_file(version)))
 
     def publish(self, document: dict) -> None:
         try:

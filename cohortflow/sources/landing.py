@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortflow.schemas import INPUT_TABLES, VENDOR_PAYLOADS
+from cohortflow.session import empty_frame
 from cohortflow.sources import deliveries
 from cohortflow.sources.deliveries import ResponseFiles, TableFiles
 from cohortflow.sources.files import Folder
@@ -47,15 +50,24 @@ class Landing:
             return as_payloads(self.responses().read())
         return self._scan(self.spark.read, name)
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a file stream that delivers each landed file once, ``files_per_batch`` at a time."""
+    def payloads_fetched_on(self, day: date) -> DataFrame:
+        """One day's ``vendor_payloads``. Folders that were landed before that day are not listed."""
+        if self.has_raw_responses:
+            responses = self.responses()
+            rows = as_payloads(responses.read(deliveries.folders_since(responses.folder, day)))
+        else:
+            files = self.table_files(_PAYLOADS)
+            if (rows := files.read(deliveries.folders_since(files.folder, day))) is None:
+                return empty_frame(self.spark, VENDOR_PAYLOADS)
+        return rows.where(F.col("fetched_at").cast("date") == day)
+
+    def stream(self, name: str, entries: str | None = None) -> DataFrame:
+        """The table as a file stream that delivers each landed file once, ``files_per_batch`` at a time.
+
+        The glob ``entries`` narrows it to some of the table's delivery folders, and may change between runs.
+        """
         reader = self.spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=self._files_per_batch)
-        if name == _PAYLOADS and self.has_raw_responses:
-            files = reader.text(self._folder / _RESPONSES, wholetext=True, recursiveFileLookup=True)
-            bodies = files.select(deliveries.unescaped(F.col("_metadata.file_path")), "value").toDF("file", "body")
-            responses = deliveries.described(bodies, F.col("file"), _REQUEST_LABELS)
-            return as_payloads(responses).where(F.isnotnull("payload_id"))
-        return self._scan(reader, name)
+        return self._scan(reader, name, entries)
 
     def table_files(self, name: str) -> TableFiles:
         file_format = self._format_of(name)
@@ -71,11 +83,13 @@ class Landing:
                 return file_format
         raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader, name: str, entries: str | None = None) -> DataFrame:
         file_format = self._format_of(name)
         entry = f"{name}.{file_format}"
-        if not self._folder.has_file(entry):
-            is_dated = bool(deliveries.dated_folders(Folder(self.spark, self._folder / entry)))
+        if entries:
+            reader, entry = reader.option("recursiveFileLookup", True), f"{entry}/{entries}"
+        elif not self._folder.has_file(entry):
+            is_dated = bool(deliveries.dated_folders(self._folder.subfolder(entry)))
             reader = reader.option("recursiveFileLookup", is_dated)
         elif isinstance(reader, DataStreamReader):
             # A file stream accepts a folder or a pattern, but not a plain file name.

@@ -4,4 +4,6 @@ Vendors deliver weeks late and every late row has to count, so there are no wate
 batches touch only a few days keeps its memory in a dated table and holds no state. The others keep
 small entries per key in RocksDB, off the executors' heaps. Every sink can take a batch twice, so a
 stream resumes from its checkpoint without loss or double counting.
+
+Like the loads, a stream closes the old delivery folders that it has finished, and stops listing them.
 """

@@ -10,23 +10,24 @@ from cohortflow.jobs.run import Run
 from cohortflow.operators.cohorts import horizon_column
 from cohortflow.operators.players import DAILY_COHORT, is_new_player, player_age
 from cohortflow.operators.purchases import purchase_deliveries
-from cohortflow.streaming.runner import Stream
+from cohortflow.streaming.runner import Stream, landed_stream
 
 EARLY_HORIZONS = (1, 7, 30)
 
 
 def live_new_users(run: Run) -> Stream:
     """The exact number of new players per app, platform, day and source class."""
-    key = ("app", "platform", "day", "source")
-    new = run.landing.stream("app_events").where(is_new_player())
+    name, key = "live/new_users", ("app", "platform", "day", "source")
+    new = landed_stream(run, "app_events", name).where(is_new_player())
     players = new.withColumn("source", source_class(F.col("channel"), run.studio)).select(*key, "user_id")
     totals = players.dropDuplicates().groupBy(*key).agg(F.count("*").alias("users"))
-    return Stream.of_totals(totals, run.warehouse.by_month("live/new_users", totals.schema, "day"), key)
+    return Stream.of_totals(totals, run.warehouse.by_month(name, totals.schema, "day"), key)
 
 
 def live_cohort_revenue(run: Run) -> Stream:
     """Each daily cohort's purchases and net revenue, in all and by the early horizons."""
-    purchases = purchase_deliveries(run.landing.stream("app_events"), run.stream_day, run.studio).select(
+    name = "live/cohort_revenue"
+    purchases = purchase_deliveries(landed_stream(run, "app_events", name), run.stream_day, run.studio).select(
         "event_id",
         "app",
         "platform",
@@ -40,5 +41,5 @@ def live_cohort_revenue(run: Run) -> Stream:
         to_dollars(total(net)).alias("total_revenue"),
         *(to_dollars(total(F.when(F.col("age") <= age, net))).alias(horizon_column(age)) for age in EARLY_HORIZONS),
     )
-    table = run.warehouse.by_month("live/cohort_revenue", totals.schema, "install_date")
+    table = run.warehouse.by_month(name, totals.schema, "install_date")
     return Stream.of_totals(totals, table, DAILY_COHORT)

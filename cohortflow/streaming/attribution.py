@@ -2,78 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.feeds.attribution import ARRIVAL_ORDER, attribution_rows
-from cohortflow.functions.dates import seconds_between
-from cohortflow.functions.parsing import read_wall_clock
 from cohortflow.jobs.run import Run
-from cohortflow.operators.merge import first_arrivals, with_arrival
+from cohortflow.operators.conversions import MOMENTS, PAIR_KEY, PAIRS, added_pairs, log_moments, partner_days
+from cohortflow.operators.merge import first_arrivals, with_arrival, without_keys
 from cohortflow.operators.quality import log_slices
 from cohortflow.schemas import ATTRIBUTION, ATTRIBUTION_KEY, INSTALL_RECORD, PURCHASE_RECORD
+from cohortflow.session import Scratch
 from cohortflow.sources import sinks
-from cohortflow.streaming.runner import Stream
-
-CONVERSION_DAYS = 7
-_SECONDS_PER_DAY = 86_400
+from cohortflow.streaming.runner import Stream, landed_stream
 
 
 def live_attribution(run: Run) -> Stream:
     """Each record once, however late it or a copy of it comes. Written rows never change."""
-    table = run.warehouse.by_day("live/attribution", ATTRIBUTION, "event_date")
+    name = "live/attribution"
+    table = run.warehouse.by_day(name, ATTRIBUTION, "event_date", ATTRIBUTION_KEY)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         first = first_arrivals(with_arrival(batch, *ARRIVAL_ORDER), ATTRIBUTION_KEY)
         sinks.insert_if_absent(table, first, ATTRIBUTION_KEY)
 
-    rows = attribution_rows(run.landing.stream("attribution_log"), run.studio)
+    rows = attribution_rows(landed_stream(run, "attribution_log", name), run.studio)
     return Stream(rows.where(F.isnotnull("event_date")), apply_batch, table)
 
 
 def live_slice_totals(run: Run) -> Stream:
     """Log rows per network and half day, flagged where a request for them would be cut off."""
-    key = ("ad_network", "slice_start")
+    name, key = "live/slice_totals", ("ad_network", "slice_start")
     installs, purchases = (F.count_if(F.col("record_type") == kind) for kind in (INSTALL_RECORD, PURCHASE_RECORD))
-    totals = log_slices(run.landing.stream("attribution_log")).groupBy(*key).agg(
+    totals = log_slices(landed_stream(run, "attribution_log", name)).groupBy(*key).agg(
         installs.alias("install_rows"),
         purchases.alias("event_rows"),
         (F.greatest(installs, purchases) >= run.studio.attribution.slice_row_cap).alias("capped"),
     )
-    return Stream.of_totals(totals, run.warehouse.by_month("live/slice_totals", totals.schema, "slice_start"), key)
+    return Stream.of_totals(totals, run.warehouse.by_month(name, totals.schema, "slice_start"), key)
 
 
-def live_conversions(run: Run, salts: int = 4) -> Stream:
+def live_conversions(run: Run) -> Stream:
     """Each install paired with its installation's purchases of the following week, whichever lands first.
 
-    The streams are joined on the calendar week as well as the installation, so an install meets only two
-    weeks of purchases. A week's purchases are dealt over ``salts`` keys and the installs repeated for each,
-    which spreads a very busy id over several tasks. ``salts`` cannot change once the stream has run.
+    The installs and purchases seen so far are a dated table, of which a batch opens only the days within a week
+    of its own rows. Unlike the state of a stream join, that lets each batch split a busy id as finely as it needs.
     """
-    log = run.landing.stream("attribution_log")
-    installs = _moments(log, INSTALL_RECORD, "installed_at").withColumn(
-        "period", F.explode(F.array(_period("installed_at"), _period("installed_at") + 1))
-    )
-    installs = installs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    purchases = _moments(log, PURCHASE_RECORD, "purchased_at").withColumns(
-        {"period": _period("purchased_at"), "salt": F.pmod(F.hash("purchased_at"), F.lit(salts))}
-    )
-
-    key = ("mat_id", "installed_at", "purchased_at")
-    gap = seconds_between(F.col("installed_at"), F.col("purchased_at"))
-    pairs = (
-        installs.join(purchases, ["mat_id", "period", "salt"])
-        .where(gap.between(0, CONVERSION_DAYS * _SECONDS_PER_DAY))
-        .select(*key, gap.alias("seconds_to_purchase"))
-    )
-    table = run.warehouse.by_day("live/conversions", pairs.schema, "purchased_at")
-    return Stream(pairs, lambda batch, _: sinks.insert_if_absent(table, batch, key), table)
+    name = "live/conversions"
+    pairs = run.warehouse.by_day(name, PAIRS, "purchased_at")
+    moments = run.warehouse.by_day(f"{name}/moments", MOMENTS, "moment")
 
-
-def _moments(log: DataFrame, record_type: str, name: str) -> DataFrame:
-    records = log.where(F.col("record_type") == record_type)
-    return records.select("mat_id", read_wall_clock(F.col("created")).alias(name)).dropna().dropDuplicates()
-
-
-def _period(moment: str) -> Column:
-    return F.floor(F.unix_date(F.col(moment).cast("date")) / CONVERSION_DAYS)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with Scratch(run.spark, "conversions") as scratch:
+            landed = scratch.table(batch.distinct())
+            known = moments.read(moments.partitions_of(partner_days(landed)))
+            unseen = scratch.table(without_keys(landed, known, MOMENTS.names)) if moments.partitions else landed
+            # The pairs come first. After a stop in between they are found again, and not added twice.
+            sinks.insert_if_absent(pairs, added_pairs(known, unseen), PAIR_KEY)
+            moments.append(unseen)
+
+    return Stream(log_moments(landed_stream(run, "attribution_log", name)), apply_batch, pairs)

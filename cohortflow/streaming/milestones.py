@@ -21,7 +21,7 @@ from cohortflow.operators.purchases import purchase_deliveries
 from cohortflow.schemas import COUNT, INT, MOMENT, MONEY, TEXT, counts, record
 from cohortflow.session import cached, expose_library
 from cohortflow.sources import sinks
-from cohortflow.streaming.runner import Stream
+from cohortflow.streaming.runner import Stream, landed_stream
 
 MILESTONES = (10, 50, 100)
 
@@ -37,8 +37,9 @@ _MILESTONES = record(app=TEXT, user_id=COUNT, milestone=INT, event_id=COUNT, rea
 
 def live_payer_milestones(run: Run, milestones: Sequence[int] = MILESTONES) -> Stream:
     """A batch touches only its own payers' state, and only the days on which their answers change."""
-    table = run.warehouse.by_day("live/payer_milestones", _MILESTONES, "reached_at")
-    purchases = purchase_deliveries(run.landing.stream("app_events"), run.stream_day, run.studio)
+    name = "live/payer_milestones"
+    table = run.warehouse.by_day(name, _MILESTONES, "reached_at")
+    purchases = purchase_deliveries(landed_stream(run, "app_events", name), run.stream_day, run.studio)
     payments = purchases.where(is_payment()).selectExpr(
         *_PAYER,
         f"bigint(CAST(event_time - {_EPOCH} AS DECIMAL(20, 6)) * {_MILLION}) AS time",

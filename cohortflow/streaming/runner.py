@@ -5,13 +5,17 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.jobs.run import Run
 from cohortflow.session import empty_frame, is_local
 from cohortflow.sources import sinks
+from cohortflow.sources.deliveries import open_entries
+from cohortflow.sources.files import Folder
 from cohortflow.sources.table import Table
 
 _STATE_DEFAULTS = {
@@ -22,6 +26,15 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
+_CHECKPOINT = "checkpoint"
+_SECONDS_PER_DAY = 86_400
+
+
+def landed_stream(run: Run, name: str, live_table: str) -> DataFrame:
+    """An input table as the file stream of a live table, which leaves out the folders that it has finished."""
+    checkpoint = Folder(run.spark, f"{run.warehouse.path}/{live_table}/{_CHECKPOINT}")
+    entries = open_entries(run.spark, run.landing.table_files(name).folder, checkpoint, run.as_of)
+    return run.landing.stream(name, None if run.sweeps else entries)
 
 
 @contextmanager
@@ -76,14 +89,34 @@ class Stream:
         """A streaming aggregation whose changed groups replace their rows in ``table``."""
         return cls(totals, lambda changed, _: sinks.replace_keys(table, changed, key), table, "update")
 
+    @classmethod
+    def polling(cls, poll: Callable[[], object], table: Table) -> Stream:
+        """Each batch just calls ``poll``, which finds its own input and keeps its own progress."""
+        ticks = table.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return cls(ticks, lambda *_: poll(), table)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval such as ``"5 minutes"``; without one, stop once caught up.
 
         The checkpoint lies inside the table's folder, so the two can only be moved or reset together.
         """
-        return start_stream(self.rows, self.apply_batch, f"{self.table.path}/checkpoint", self.output_mode, every)
+        return start_stream(self.rows, self.apply_batch, f"{self.table.path}/{_CHECKPOINT}", self.output_mode, every)
 
     def catch_up(self) -> DataFrame:
         """Process every file that has landed since the last time, then return the table."""
         self.start().awaitTermination()
         return self.table.read()
+
+
+def keep_current(build: Callable[[Run], Stream], run: Run, every: str) -> None:
+    """Run a stream at each interval until it is stopped or fails. A run that sweeps does so once, at the start.
+
+    A running query cannot change its path, so it is restarted daily to leave old folders behind.
+    """
+    if run.sweeps:
+        build(run).catch_up()
+        run = replace(run, sweeps=False)
+    while not (query := build(run).start(every)).awaitTermination(_SECONDS_PER_DAY):
+        query.stop()
+        if run.follows_calendar:
+            run = replace(run, as_of=date.today())

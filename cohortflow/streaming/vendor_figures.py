@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from cohortflow.feeds import analytics, payloads, social
 from cohortflow.functions.dates import days_until_fetch
 from cohortflow.functions.numbers import money_total, ratio, total
-from cohortflow.jobs.intake import take_in
+from cohortflow.jobs.intake import for_new_pages, take_in
 from cohortflow.jobs.run import Run
 from cohortflow.operators import merge
 from cohortflow.schemas import COUNT, DATE, DOUBLE, INSTALLS, INSTALLS_KEY, INT, MOMENT, MONEY, record, texts
 from cohortflow.sources import sinks
-from cohortflow.streaming.runner import Stream
+from cohortflow.streaming.runner import Stream, landed_stream
 
 _FETCH = record(fetched_at=MOMENT, payload_id=COUNT, row_pos=INT)
 _LIVE_INSTALLS = StructType([*INSTALLS, *record(first_fetch=_FETCH, last_fetch=_FETCH)])
@@ -31,26 +31,30 @@ _DAILY_CPI = record(date=DATE, **texts("app", "platform"), figures=COUNT, spend=
 
 
 def live_installs(run: Run) -> Stream:
-    """The stored installs, restated by each payload within the window of its own fetch."""
-    table = run.warehouse.by_day("live/installs", _LIVE_INSTALLS, "install_date")
+    """The stored installs, restated by each payload within the window of its own fetch.
+
+    Raw responses are too many for a file stream, which also skips those of zero bytes, so executors list them.
+    """
+    name, feed = "live/installs", analytics.INSTALLS_FEED
+    table = run.warehouse.by_day(name, _LIVE_INSTALLS, "install_date")
     if not table.version:
         # Null fields sort first, which makes a stored row older than every fetch.
         never = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _FETCH))
         table.overwrite(run.read("stored_installs").withColumns({"first_fetch": never, "last_fetch": never}))
 
     def load(pages: DataFrame) -> None:
-        delivered = analytics.INSTALLS_FEED.dated_rows(pages)
-        rows = analytics.install_rows(delivered, run.read("campaign_aliases"), run.studio)
+        rows = analytics.install_rows(feed.dated_rows(pages), run.read("campaign_aliases"), run.studio)
         timely = rows.where(days_until_fetch("install_date").between(0, run.studio.look_back_days))
         fetch = F.struct(*payloads.ARRIVAL_ORDER)
         fetched = timely.select(*INSTALLS.names, fetch.alias("first_fetch"), fetch.alias("last_fetch"))
         sinks.merge_into(table, fetched, _restate_installs)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        take_in(run, analytics.INSTALLS_FEED, batch, load, "live_installs")
+        take_in(run, feed, batch, load, "live_installs")
 
-    landed = run.landing.stream("vendor_payloads").where(F.col("feed") == analytics.INSTALLS_FEED.name)
-    return Stream(landed, apply_batch, table)
+    if run.landing.has_raw_responses:
+        return Stream.polling(lambda: for_new_pages(run, feed, name, load, "live_installs"), table)
+    return Stream(landed_stream(run, "vendor_payloads", name).where(F.col("feed") == feed.name), apply_batch, table)
 
 
 def _restate_installs(stored: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -64,8 +68,9 @@ def _restate_installs(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
 def live_ad_spend(run: Run) -> Stream:
     """Social spend and cost per install by day, app and platform, from each figure's latest value."""
+    name = "live/ad_spend"
     figures = run.warehouse.by_day("live/ad_figures", _AD_FIGURES, "date")
-    daily = run.warehouse.by_month("live/ad_spend", _DAILY_CPI, "date")
+    daily = run.warehouse.by_month(name, _DAILY_CPI, "date")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = sinks.merge_into(figures, batch, _latest_figures)
@@ -76,7 +81,7 @@ def live_ad_spend(run: Run) -> Stream:
         )
         sinks.replace_keys(daily, totals.withColumn("cpi", ratio("spend", "installs")), ["date"])
 
-    insights = social.insight_rows(run.landing.stream("ad_insights"), run.studio)
+    insights = social.insight_rows(landed_stream(run, "ad_insights", name), run.studio)
     return Stream(insights.select(*_AD_FIGURES.names), apply_batch, daily)
 
 

@@ -2,16 +2,35 @@
 
 import json
 from dataclasses import replace
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import cli
+from cohortflow.feeds.analytics import INSTALLS_FEED
 from cohortflow.jobs import attribution_responses, intake
 from cohortflow.jobs.daily_load import daily_load
-from cohortflow.schemas import ATTRIBUTION_LOG
-from cohortflow.sources.deliveries import for_new_deliveries
+from cohortflow.schemas import ATTRIBUTION_LOG, VENDOR_PAYLOADS
+from cohortflow.sources.deliveries import all_but, for_new_deliveries, for_stragglers
 from cohortflow.sources.files import Folder, Journal
-from tests.support import TODAY, Stopped, arrow_table, at, days_ago, land, physical_plan, stop_before_commit, values
+from cohortflow.streaming.attribution import live_slice_totals
+from cohortflow.streaming.runner import keep_current
+from cohortflow.streaming.vendor_figures import live_installs
+from tests.support import (
+    TODAY,
+    Stopped,
+    arrow_table,
+    at,
+    days_ago,
+    land,
+    payload,
+    physical_plan,
+    stop_before_commit,
+    unreadable,
+    values,
+)
 
 
 def respond(folder, name, body):
@@ -19,6 +38,17 @@ def respond(folder, name, body):
     (folder / name).write_text(body if isinstance(body, str) else json.dumps(body))
 
 
+def respond_with_installs(landing_dir, age, number, **users):
+    rows = [{"day": str(days_ago(7)), "country": country, "users": count} for country, count in users.items()]
+    name = f"landed={days_ago(age)}/feed=installs/{days_ago(age):%Y%m%d}T050000_{number}.json"
+    respond(landing_dir / "responses", name, {"results": rows} if users else "")
+
+
+def deliver_log(landing_dir, age, log_id):
+    row = {"log_id": log_id, "record_type": "install", "publisher_name": str(log_id), "created": "2017-02-01T10:00:00"}
+    land(landing_dir / f"attribution_log.parquet/landed={days_ago(age)}", "log", arrow_table(ATTRIBUTION_LOG, [row]))
+
+
 def test_old_folders_are_closed_and_neither_listed_nor_remembered_by_file(spark, run, landing_dir, tmp_path):
     progress = Folder(spark, str(tmp_path / "progress"))
 
@@ -107,3 +137,129 @@ def test_attribution_responses_with_dotted_keys_are_loaded_once_despite_a_stop(r
     kinds = intake.SUSPECT_PAYLOADS, intake.UNDATED_ROWS
     suspect, undated = (intake.findings(run, attribution_responses.NAME, kind).read() for kind in kinds)
     assert values(suspect, "payload_id", "status") == [(2, "error"), (3, "error")] and undated.count() == 1
+
+
+def test_a_sweep_delivers_only_the_stragglers_and_again_after_a_stop(run, landing_dir):
+    progress, taken = run.progress("consumer"), []
+
+    def note(rows):
+        taken.extend(log_id for (log_id,) in values(rows, "log_id"))
+
+    def night(age):
+        for_new_deliveries(run.landing.table_files("attribution_log"), progress, days_ago(age), note)
+
+    def sweep():
+        taken.clear()
+        for_stragglers(run.landing.table_files("attribution_log"), progress, note)
+        return taken
+
+    for age in (12, 9, 6, 3):
+        deliver_log(landing_dir, age, age)
+        night(age)
+    for age in (12, 6, 3):
+        deliver_log(landing_dir, age, 100 + age)
+    with stop_before_commit("sweeps"), pytest.raises(Stopped):
+        sweep()
+    assert sweep() == [106, 112] and sweep() == []
+
+    deliver_log(landing_dir, 0, 0)
+    night(0)
+    assert taken == [0, 103]
+    deliver_log(landing_dir, 12, 212)
+    deliver_log(landing_dir, 3, 203)
+    assert sweep() == [203, 212] and sweep() == []
+
+
+def test_a_load_that_sweeps_counts_responses_in_closed_folders_once(run, landing_dir):
+    def load(*options):
+        where = ["--landing", str(landing_dir), "--warehouse", run.warehouse_path, "--as-of", str(TODAY)]
+        cli.main(["load", "--tables", "installs", *where, *options])
+        return values(run.warehouse.facts("installs").read(), "country", "installs")
+
+    land(landing_dir, "campaign_aliases", [])
+    respond_with_installs(landing_dir, 5, 1, us=10)
+    respond_with_installs(landing_dir, 0, 2, gb=20)
+    assert load("--sweep") == [("gb", 20), ("us", 10)]
+    respond_with_installs(landing_dir, 5, 3, fr=30, gb=1)
+    respond_with_installs(landing_dir, 5, 4)
+    assert load("--sweep") == [("fr", 30), ("gb", 20), ("us", 10)]
+    assert values(intake.staged_rows(run, INSTALLS_FEED).read(), "payload_id") == [(1,), (2,), (3,), (3,)]
+    assert values(intake.findings(run, "installs", intake.SUSPECT_PAYLOADS).read(), "payload_id") == [(4,)]
+
+
+def test_the_glob_leaves_out_exactly_the_closed_and_hidden_entries(spark, tmp_path):
+    dated = [f"landed={days_ago(age)}" for age in range(-40, 800)]
+    closed = {name for age, name in enumerate(dated) if age > 45 and age % 50}
+    others = ["l", "landed", "landed=", "landed=2016-03-0", f"{min(closed)}-again", "log.parquet", "0000.parquet"]
+    for name in (*dated, *others, "_SUCCESS", ".crc"):
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names(pattern=all_but(closed)) == sorted({*dated, *others} - closed)
+    assert all_but(closed).count(",") < len(closed) / 2
+
+
+def test_a_stateful_stream_stops_listing_finished_folders_until_it_sweeps(run, landing_dir):
+    def counted(stream):
+        totals = values(stream.catch_up(), "ad_network", "install_rows")
+        assert {rows for _, rows in totals} == {1}
+        return sorted(int(network) for network, _ in totals)
+
+    for age, log_id in [(9, 8), (9, 9), (1, 1)]:
+        deliver_log(landing_dir, age, log_id)
+    with stop_before_commit("slice_totals"), pytest.raises(StreamingQueryException, match="Stopped"):
+        live_slice_totals(run).catch_up()
+    assert counted(live_slice_totals(run)) == [1, 8, 9]
+
+    narrowed = live_slice_totals(run)
+    for age, log_id in [(9, 90), (30, 30), (1, 10)]:
+        deliver_log(landing_dir, age, log_id)
+    assert counted(narrowed) == [1, 8, 9, 10, 30]
+    assert counted(live_slice_totals(replace(run, sweeps=True))) == [1, 8, 9, 10, 30, 90]
+
+
+def test_a_running_stream_sweeps_once_and_is_rebuilt_daily(run):
+    build = mock.Mock()
+    query = build.return_value.start.return_value
+    query.awaitTermination.side_effect = [False, True]
+    keep_current(build, replace(run, sweeps=True, follows_calendar=True), "1 minute")
+    built_for = [(call.args[0].sweeps, call.args[0].as_of > TODAY) for call in build.call_args_list]
+    assert built_for == [(True, False), (False, False), (False, True)] and query.stop.call_count == 1
+
+
+def test_the_installs_stream_takes_raw_responses_and_reports_the_unreadable(run, landing_dir):
+    for name in ("campaign_aliases", "stored_installs"):
+        land(landing_dir, name, [])
+    respond_with_installs(landing_dir, 3, 1, us=10, gb=20)
+    assert values(live_installs(run).catch_up(), "country", "installs") == [("gb", 20), ("us", 10)]
+    respond_with_installs(landing_dir, 5, 2, us=1, fr=2)
+    with stop_before_commit("live/installs"), pytest.raises(StreamingQueryException, match="Stopped"):
+        live_installs(run).catch_up()
+    respond_with_installs(landing_dir, 0, 3, gb=25)
+    respond_with_installs(landing_dir, 0, 4)
+    respond(landing_dir / "responses", f"landed={TODAY}/notes.txt", "stray")
+    assert values(live_installs(run).catch_up(), "country", "installs") == [("fr", 2), ("gb", 25), ("us", 10)]
+    suspect = intake.findings(run, "live_installs", intake.SUSPECT_PAYLOADS).read()
+    assert values(suspect, "payload_id", "status") == [(None, "misnamed"), (4, "error")]
+
+
+def test_a_days_payloads_and_the_days_of_all_fetches_need_no_old_file(run, landing_dir):
+    def deliver(landed, fetched, number):
+        rows = [payload(number, "installs", None, fetched_at=at(f"{days_ago(fetched)} 05:00"))]
+        folder = landing_dir / f"vendor_payloads.parquet/landed={days_ago(landed)}"
+        land(folder, "pages", arrow_table(VENDOR_PAYLOADS, rows))
+
+    deliver(9, 9, 1)
+    assert intake.fetch_days(run) == [days_ago(9)]
+    with unreadable(run.read("vendor_payloads")):
+        assert run.landing.payloads_fetched_on(days_ago(2)).isEmpty()
+        for number, (landed, fetched) in enumerate([(3, 2), (2, 2), (0, 2), (0, 0)], start=2):
+            deliver(landed, fetched, number)
+        assert values(run.landing.payloads_fetched_on(days_ago(2)), "payload_id") == [(2,), (3,), (4,)]
+        assert intake.fetch_days(run) == [days_ago(9), days_ago(2), TODAY]
+
+
+def test_raw_responses_give_their_fetch_days_too(run, landing_dir):
+    respond_with_installs(landing_dir, 5, 1, us=10)
+    respond_with_installs(landing_dir, 0, 2)
+    respond(landing_dir / "responses", f"landed={TODAY}/notes.txt", "stray")
+    assert intake.fetch_days(run) == [days_ago(5), TODAY]
+    assert values(run.landing.payloads_fetched_on(TODAY), "payload_id") == [(2,)]

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from cohortflow.operators.conversions import log_moments
 from cohortflow.plans import settings, sql, streams
 from cohortflow.session import shared_folder
 from cohortflow.streaming import app_events, attribution, milestones
@@ -81,8 +81,11 @@ def test_a_batch_that_is_applied_twice_adds_nothing(run, landing_dir):
         "attribution_log",
         [{"record_type": kind, "mat_id": "m", "created": f"2017-{stamp}"} for kind, stamp in stamps],
     )
+    with stop_before_commit("moments"), pytest.raises(StreamingQueryException, match="Stopped"):
+        attribution.live_conversions(run).catch_up()
     stream = attribution.live_conversions(run)
-    stream.apply_batch(stream.catch_up(), 0)
+    stream.catch_up()
+    stream.apply_batch(log_moments(run.read("attribution_log")), 0)
     assert values(stream.table.read(), "seconds_to_purchase") == [(0,), (604_800,)]
 
 
@@ -129,17 +132,3 @@ def test_a_small_batch_touches_one_payers_state_and_leaves_no_scratch_data(run,
     ]
     assert stream.table.read([str(days_ago(1))]).inputFiles() == yesterday
     assert set(scratch.rglob("*")) <= leftovers
-
-
-def test_one_busy_installation_is_paired_in_several_tasks(run, landing_dir):
-    stamps = [("install", f"00:0{n}") for n in range(3)] + [("event", f"10:{n:02}") for n in range(60)]
-    rows = [{"record_type": kind, "mat_id": "hot", "created": f"2017-01-02T{time}:00"} for kind, time in stamps]
-    land(landing_dir, "attribution_log", rows)
-    per_task = []
-
-    def count_per_task(batch, _):
-        tasks = batch.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        per_task.extend(row["count"] for row in tasks.collect())
-
-    replace(attribution.live_conversions(run), apply_batch=count_per_task).catch_up()
-    assert sum(per_task) == 3 * 60 and len(per_task) > 1
