@@ -4,8 +4,8 @@ Spark orders each conversation's rows and names their faults. Only that *signatu
 the search in :mod:`~cohortflow.llm.repair_agenda`; Spark then applies the edits that it returns.
 
 A long conversation is cut into parts that are spread over the cluster. Each part is first solved between all
-pairs of states, and a second derivation over those few figures fixes the states at the cuts. The result is that
-of searching the whole conversation.
+pairs of states. Further derivations join those few figures up a tree, and the states at the cuts are then handed
+down it. The result is that of searching the whole conversation, yet no group grows with its length.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -31,10 +31,15 @@ _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _PART = ("conv_id", "part")
 _PLANNED_TURN = pa.struct({"row": pa.int32(), "initial": pa.string()})
 _REPAIR = pa.struct({"cost": pa.int64(), "audit": pa.string(), "turns": pa.list_(_PLANNED_TURN)})
-_CROSSING = pa.struct({"before": pa.string(), "after": pa.string(), "cost": pa.int64(), "rank": pa.int32()})
+_ENDS = {"before": pa.string(), "after": pa.string()}
+_CROSSINGS = pa.list_(pa.struct({**_ENDS, "cost": pa.int64(), "rank": pa.int32(), "states": pa.string()}))
+# A monotonically increasing id holds its partition above this many bits.
+_ROW_BITS = 33
 
 
-def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: int = 512) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: Costs = Costs(), part_rows: int = 512, fan_in: int = 256
+) -> DataFrame:
     """The repaired ``turns`` (role, text) of each ``conv_id``, with its :data:`FINDINGS` and its ``audit``.
 
     Rows are taken by ``turn`` (nulls first), then role and text. A row's first fault counts: ``blank``, a
@@ -44,9 +49,13 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: in
 
     A conversation of up to ``part_rows`` rows gives one row that ``is_whole``. A longer one gives a row for each
     ascending ``part``, and :func:`repair_reports` adds them up. Lower ``part_rows`` if that many texts do not fit
-    in one row; no result changes. A null role or text is empty, rows with a null id are one conversation, a
-    repeated row is a duplicate, other columns are ignored, and an empty table gives no rows.
+    in one row. Parts are joined ``fan_in`` at a time, and neither number changes a result.
+
+    A null role or text is empty, rows with a null id are one conversation, a repeated row is a duplicate, long
+    texts stay whole, other columns are ignored, and an empty table gives no rows.
     """
+    if part_rows < 1 or fan_in < 2:
+        raise ValueError("A part needs at least one row, and at least two parts must be joined at a time.")
     expose_library(turns.sparkSession)
     rows = turns.select("conv_id", F.col("turn").cast("bigint"), text_or_empty("role"), text_or_empty())
     long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > part_rows).drop("count"), "long")
@@ -54,7 +63,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: in
         return _repaired(_whole(rows), costs)
     long_ids = broadcast_if_small(long_ids, 32)
     short, long = (match(rows, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
-    return _repaired(_whole(short), costs).union(_repaired(_in_parts(long, costs, part_rows), costs))
+    return _repaired(_whole(short), costs).union(_repaired(_in_parts(long, costs, part_rows, fan_in), costs))
 
 
 def repair_reports(repaired: DataFrame) -> DataFrame:
@@ -97,19 +106,8 @@ def _whole(rows: DataFrame) -> DataFrame:
     return described.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
-def _in_parts(rows: DataFrame, costs: Costs, part_rows: int) -> DataFrame:
+def _in_parts(rows: DataFrame, costs: Costs, part_rows: int, fan_in: int) -> DataFrame:
     """Long conversations as parts, each with the states at its ends and the last turn and initial before it."""
-
-    @F.arrow_udf(from_arrow_type(pa.list_(_CROSSING)))
-    def crossings(signatures: pa.Array, are_last: pa.Array) -> pa.Array:
-        described = zip(signatures.to_pylist(), are_last.to_pylist())
-        return pa.array([repair_agenda.crossings(*part, costs) for part in described], pa.list_(_CROSSING))
-
-    @F.arrow_udf("array<string>")
-    def boundary_states(conversations: pa.Array) -> pa.Array:
-        listed = ([[tuple(way.values()) for way in part] for part in parts.as_py()] for parts in conversations)
-        return pa.array(map(repair_agenda.boundary_states, listed), pa.list_(pa.string()))
-
     # Equal rows are interchangeable, so any number may spread them. Storing the places fixes them for good.
     order = [*rows.columns, "salt"]
     salted = rows.withColumn("salt", F.spark_partition_id())
@@ -118,28 +116,70 @@ def _in_parts(rows: DataFrame, costs: Costs, part_rows: int) -> DataFrame:
     placed = materialize(ordered.withColumns({"place": F.monotonically_increasing_id(), "saying": saying}), "placed")
     sayings = placed.groupBy("conv_id", "saying").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     marked = match(placed, sayings.where("copies > 1"), ["conv_id", "saying"])
-    numbered = marked.withColumn("part", F.expr(f"place div {part_rows}")).repartition(*_PART)
+    # Nearly gapless numbers keep the tree of parts low.
+    in_partition = F.expr(f"place % {1 << _ROW_BITS} div {part_rows}")
+    stride = placed.agg(F.max(in_partition)).first()[0] + 1
+    numbered = marked.withColumn("part", F.shiftright("place", _ROW_BITS) * stride + in_partition).repartition(*_PART)
     gathered = numbered.groupBy(*_PART).agg(_in_order(F.col("place") > F.coalesce("first", "place")))
     parts = materialize(gathered.select("*", _signature(lambda row, _: row["is_copy"])), "parts")
+    settled = _handed_down(_tree(_solved(parts, costs), fan_in))
+    return match(parts, settled, _PART).withColumn("is_whole", F.lit(False))
+
+
+def _solved(parts: DataFrame, costs: Costs) -> DataFrame:
+    """Each part's ``ways`` from state to state, and the turn and initial of its ``ending``."""
 
-    by_part = Window.partitionBy("conv_id").orderBy("part")
-    ends = parts.select(*_PART, "signature", F.element_at(F.col("rows.turn"), -1).alias("turn"))
-    outline = F.struct(
-        "part",
-        F.lag("turn").over(by_part).alias("last_turn"),
-        F.lag(F.substring("signature", -2, 1)).over(by_part).alias("last_initial"),
+    @F.arrow_udf(from_arrow_type(_CROSSINGS))
+    def crossings(signatures: pa.Array, are_last: pa.Array) -> pa.Array:
+        described = zip(signatures.to_pylist(), are_last.to_pylist())
+        return pa.array([repair_agenda.crossings(*part, costs) for part in described], _CROSSINGS)
+
+    lasts = parts.groupBy("conv_id").agg(F.max("part").alias("part"), F.lit(True).alias("is_last"))
+    turn, initial = F.element_at(F.col("rows.turn"), -1), F.substring("signature", -2, 1)
+    ending = F.struct(turn.alias("last_turn"), initial.alias("last_initial")).alias("ending")
+    described = match(parts.select(*_PART, "signature", ending), lasts, _PART).repartition(*_PART)
+    return described.select(*_PART, "ending", crossings("signature", F.isnotnull("is_last")).alias("ways"))
+
+
+def _tree(nodes: DataFrame, fan_in: int) -> list[DataFrame]:
+    """The stored levels of ever longer stretches above some solved ones, starting with whole conversations."""
+
+    @F.arrow_udf(from_arrow_type(_CROSSINGS))
+    def joined(stretches: pa.Array) -> pa.Array:
+        listed = ([[tuple(way.values()) for way in ways] for ways in members.as_py()] for members in stretches)
+        return pa.array(map(repair_agenda.joined, listed), _CROSSINGS)
+
+    is_top = nodes.groupBy("conv_id").count().where(F.col("count") > fan_in).isEmpty()
+    stretch = F.lit(0).cast("bigint") if is_top else F.expr(f"part div {fan_in}")
+    members = F.sort_array(F.collect_list(F.struct("part", "ending", "ways"))).alias("members")
+    stretches = nodes.groupBy("conv_id", stretch.alias("stretch")).agg(members)
+    described = stretches.select(
+        "conv_id",
+        F.col("stretch").alias("part"),
+        F.element_at(F.col("members.ending"), -1).alias("ending"),
+        joined("members.ways").alias("ways"),
+        F.col("members.part").alias("member_parts"),
+        F.col("members.ending").alias("member_endings"),
     )
-    is_last = F.lead("part").over(by_part).isNull()
-    outlines = ends.select(*_PART, "signature", outline.alias("outline"), is_last.alias("is_last")).repartition(*_PART)
-    solved = outlines.select("conv_id", "outline", crossings("signature", "is_last").alias("ways"))
-    chains = solved.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("outline", "ways"))).alias("chain"))
-    chains = chains.withColumn("states", boundary_states("chain.ways"))
+    level = materialize(described, "stretches")
+    return [level] if is_top else [*_tree(level, fan_in), level]
 
-    def with_states(part: Column, at: Column) -> Column:
-        return part.withField("before", F.col("states")[at]).withField("after", F.col("states")[at + 1])
 
-    settled = chains.select("conv_id", F.inline(F.transform("chain.outline", with_states)))
-    return match(parts, settled, _PART).withColumn("is_whole", F.lit(False))
+def _handed_down(levels: list[DataFrame]) -> DataFrame:
+    """For each part below the tree, its states ``before`` and ``after``, and the ending of the part before it."""
+
+    def with_states(part: Column, at: Column) -> Column:
+        before, after = (F.substring("states", at + step, 1) for step in (1, 2))
+        previous = F.coalesce(F.get("member_endings", at - 1), "previous")
+        return F.struct(part.alias("part"), before.alias("before"), after.alias("after"), previous.alias("previous"))
+
+    ends = {"before": F.lit(START), "after": F.lit(END), "previous": F.lit(None)}
+    settled = levels[0].select(*_PART).withColumns(ends)
+    taken = F.filter("ways", lambda way: (way["before"] == F.col("before")) & (way["after"] == F.col("after")))
+    for level in levels:
+        stretches = match(level, settled, _PART).withColumn("states", F.explode(taken["states"]))
+        settled = stretches.select("conv_id", F.inline(F.transform("member_parts", with_states)))
+    return settled.select(*_PART, "before", "after", "previous.*")
 
 
 def _repaired(parts: DataFrame, costs: Costs) -> DataFrame:

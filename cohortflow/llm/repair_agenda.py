@@ -65,12 +65,16 @@ class Repair(NamedTuple):
 
 
 class Crossing(NamedTuple):
-    """The cheapest repair of a part between two states; ``rank`` orders its audit among the part's others."""
+    """The cheapest repair of a stretch of rows between two states; ``rank`` orders its audit among the others.
+
+    A stretch that was joined from several has the ``states`` before each of those and after the last.
+    """
 
     before: str
     after: str
     cost: int
     rank: int
+    states: str = ""
 
 
 def finalised(axioms: Iterable[Weighted], deductions_of: Callable[[Item], Iterable[Deduction]]) -> Iterator[Weighted]:
@@ -120,8 +124,8 @@ def crossings(signature: str, is_last: bool, costs: Costs = Costs()) -> list[Cro
     return [Crossing(*rest, audits.index(audit)) for *rest, audit in found]
 
 
-def boundary_states(parts: Sequence[Sequence[Crossing]]) -> list[str]:
-    """The state before each part and after the last, in the cheapest repair of them all."""
+def joined(parts: Sequence[Sequence[Crossing]]) -> list[Crossing]:
+    """The crossings of neighbouring parts taken as one stretch, which can in turn be joined to others."""
 
     def deductions_of(item: Item) -> list[Deduction]:
         at = item[1]
@@ -129,13 +133,19 @@ def boundary_states(parts: Sequence[Sequence[Crossing]]) -> list[str]:
         return [((_PREFIX, at, way[0]), (_STEP, at, way[0] + way[1]), (_PREFIX, at + 1, way[1])) for way in ways]
 
     # Each step's audit is its rank as a letter, followed by the state that it leads to.
-    axioms = [(0, "", (_PREFIX, 0, START))] + [
+    steps = [
         (cost, f"{_OPEN}{chr(ord('A') + rank)}{after}", (_STEP, at, before + after))
         for at, ways in enumerate(parts)
-        for before, after, cost, rank in ways
+        for before, after, cost, rank, _ in ways
     ]
-    goal = (_PREFIX, len(parts), END)
-    return [START, *next(audit for _, audit, item in finalised(axioms, deductions_of) if item == goal)[1::2]]
+    found = [
+        (before, item[2], cost, audit)
+        for before in STATES
+        for cost, audit, item in finalised([(0, "", (_PREFIX, 0, before)), *steps], deductions_of)
+        if item[:2] == (_PREFIX, len(parts))
+    ]
+    audits = sorted({audit for *_, audit in found})
+    return [Crossing(before, *rest, audits.index(audit), before + audit[1::2]) for before, *rest, audit in found]
 
 
 def _row_items(signature: str, before: str, costs: Costs) -> Iterator[Weighted]:

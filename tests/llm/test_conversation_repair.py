@@ -106,7 +106,31 @@ def test_cutting_a_conversation_that_holds_most_rows_changes_nothing(spark):
     turns = spark.createDataFrame(rows, SCHEMA)
     in_parts = repair_conversations(turns, part_rows=64)
     assert in_parts.where("NOT is_whole").count() > 25
-    assert_same_rows(outcome(in_parts), outcome(repair_conversations(turns, part_rows=2000)))
+    whole = outcome(repair_conversations(turns, part_rows=2000))
+    assert_same_rows(outcome(in_parts), whole)
+    assert_same_rows(outcome(repair_conversations(turns, part_rows=64, fan_in=4)), whole)
+
+
+@pytest.mark.parametrize("costs", [Costs(), Costs(rerole=1, delete=1, insert=1, truncated=0), Costs(0, 9, 2, 5)])
+def test_parts_joined_in_any_tree_give_the_audit_of_the_whole(costs):
+    chance = random.Random(5)
+
+    def solved(signature, is_last):
+        """The crossings of a random tree over the rows, and a function from a pair of states to the audit."""
+        rows = len(signature) // 2
+        if rows <= chance.randint(1, 3):
+            ways = repair_agenda.crossings(signature, is_last, costs)
+            return ways, lambda *ends: repair_agenda.repair(signature, *ends, costs).audit
+        cuts = pairwise(sorted({0, *chance.choices(range(1, rows), k=2), rows}))
+        members, audits = zip(*(solved(signature[2 * low : 2 * high], is_last and high == rows) for low, high in cuts))
+        ways = repair_agenda.joined(members)
+        states = {way[:2]: way.states for way in ways}
+        return ways, lambda *ends: "".join(audit(*own) for audit, own in zip(audits, pairwise(states[ends])))
+
+    for _ in range(150):
+        signature = "".join(chance.choice("uuaasx") + chance.choice("---tb") for _ in range(chance.randint(4, 30)))
+        audit = solved(signature, True)[1](repair_agenda.START, repair_agenda.END)
+        assert audit == repair_agenda.repair(signature, costs=costs).audit
 
 
 def test_no_rows_give_no_conversations(spark):
