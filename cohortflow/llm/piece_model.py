@@ -6,7 +6,7 @@ for many words at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import count, pairwise
 from pathlib import Path
@@ -34,6 +34,7 @@ _WIDE_LEVEL = 16
 _SYMBOL_BITS = 21
 _LONG_WORD_BYTES = 64
 _SCANNED_BYTES = 1 << 20
+_WINDOW_CHARACTERS = 1 << 17
 
 
 class Lattice(NamedTuple):
@@ -55,6 +56,11 @@ class Lattice(NamedTuple):
         order = np.sort(target.astype(np.int64) << 32 | np.arange(len(target))) & 0xFFFFFFFF
         return cls(source[order], target[order], piece[order], levels)
 
+    def beyond(self, position: int) -> Lattice:
+        """Only the edges that end after a position."""
+        first = np.searchsorted(self.target, position, side="right")
+        return Lattice(self.source[first:], self.target[first:], self.piece[first:], self.levels)
+
     def wide_levels(self) -> list[slice]:
         """The edges of each level that enough words reach to be worth an array operation."""
         return [slice(*bounds) for bounds in pairwise(self._wide_bounds())]
@@ -89,6 +95,14 @@ class Chains(NamedTuple):
         return cls(depth, before, after, by_position, first_position + np.cumsum(np.bincount(depth)))
 
 
+class Segmentation(NamedTuple):
+    """The ``pieces`` of one word, the last of the ``characters`` of each, and their ``score`` if chosen by that."""
+
+    pieces: np.ndarray
+    characters: np.ndarray
+    score: float
+
+
 class PieceModel:
     """A unigram or BPE model whose pieces do not reach across words. With ``as_unigram`` either is read as unigram."""
 
@@ -116,6 +130,7 @@ class PieceModel:
         neighbours = {ord(one) << _SYMBOL_BITS | ord(other) for name in self._score_of for one, other in pairwise(name)}
         self._neighbours = pd.Index(list(neighbours), np.int64)
         self._characters = [ord(name) for name in self._score_of if len(name) == 1]
+        self._lengths = [len(name) if name in self._score_of else 1 for name in self.names]
         self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merges_end_between)
 
     def pre_tokens(self, column: pa.Array) -> texts.Parts:
@@ -151,11 +166,14 @@ class PieceModel:
         """The last edge on the model's own path to each position."""
         return self.relax_by_score(lattice)[0] if self.is_unigram else self.relax_by_merges(lattice)
 
-    def relax_by_score(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """The last edge of the best-scoring path to each position, and that path's forward score."""
+    def relax_by_score(self, lattice: Lattice, settled: Sequence[float] = (0,)) -> tuple[np.ndarray, np.ndarray]:
+        """The last edge of the best-scoring path to each position, and that path's forward score.
+
+        ``settled`` holds the scores of the first positions, into which no edge leads.
+        """
         source, target, piece, levels = lattice
         forward, gain = np.full(levels[-1], -np.inf), self.scores[piece]
-        forward[ROOT] = 0
+        forward[: len(settled)] = settled
         for step in lattice.wide_levels():
             np.maximum.at(forward, target[step], forward[source[step]] + gain[step])
         for edge, start, end, _ in lattice.tail():
@@ -165,15 +183,18 @@ class PieceModel:
         np.maximum.at(last, target[best], best)
         return last, forward
 
-    def relax_by_merges(self, lattice: Lattice) -> np.ndarray:
+    def relax_by_merges(self, lattice: Lattice, settled: Sequence[int] = ()) -> np.ndarray:
         """The last edge of the BPE segmentation up to each position.
 
         BPE scores are merge ranks, so their sum means nothing. But a path is the BPE segmentation exactly
         if each two neighbours on it are the BPE segmentation of their own text (Berglund and van der
         Merwe, "Formalizing BPE Tokenization", 2023). Just one edge into each position passes that test.
+
+        ``settled`` holds the last pieces of the first positions, into which no edge leads.
         """
         source, target, piece, levels = lattice
         last, last_piece = np.zeros(levels[-1], np.int64), np.full(levels[-1], self.unknown)
+        last_piece[: len(settled)] = settled
         for step in lattice.wide_levels():
             codes, pairs = pd.factorize(last_piece[source[step]] * len(self.names) + piece[step])
             passed = np.fromiter(map(self._stay_apart, pairs.tolist()), bool)[codes].nonzero()[0] + step.start
@@ -184,6 +205,30 @@ class PieceModel:
                 last[end], last_piece[end] = edge, following
         return last
 
+    def relax_in_windows(self, word: str, lattice_of: Callable[[pa.Array], Lattice], by_score: bool) -> Segmentation:
+        """Segment a word that is too long for one lattice, such as one letter repeated millions of times.
+
+        Each window starts the longest piece before the last one's end, from what is settled there. So the path is
+        the same as through the whole lattice, while only the last piece into each position is kept.
+        """
+        overlap, forward = max(self._lengths), np.zeros(1)
+        last_piece = np.full(len(word) + 1, self.unknown, np.int32)
+        for first in range(0, len(word), _WINDOW_CHARACTERS):
+            start, end = max(first - overlap, 0), first + _WINDOW_CHARACTERS
+            lattice, settled = lattice_of(pa.array([word[start:end]])).beyond(first - start), first - start + 1
+            if by_score:
+                last, forward = self.relax_by_score(lattice, forward[-settled:])
+            else:
+                last = self.relax_by_merges(lattice, last_piece[start : first + 1])
+            last_piece[first + 1 : end + 1] = lattice.piece[last[settled:]]
+
+        ends_piece, position = np.zeros(len(word), bool), len(word)
+        while position:
+            ends_piece[position - 1] = True
+            position -= self._lengths[last_piece.item(position)]
+        characters = np.frombuffer(word.encode("utf-32-le"), "<u4")[ends_piece]
+        return Segmentation(last_piece[1:][ends_piece], characters, forward[-1])
+
     def unknown_widths(self, characters: np.ndarray, after_unknown: np.ndarray) -> np.ndarray:
         """The tokens that each character outside the vocabulary takes: one per byte, or else one per run."""
         if self.has_bytes:
@@ -213,6 +258,13 @@ def share_model(spark: SparkSession, model_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
 
+def word_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[slice, bool]]:
+    """Consecutive words in runs of under twice ``limit``, and whether a run is a single word that exceeds it."""
+    overlong = np.flatnonzero(sizes > limit)
+    cuts = {run.start for run in texts.runs(sizes, limit)} | {*overlong.tolist(), *(overlong + 1).tolist(), len(sizes)}
+    return ((slice(first, end), sizes[first] > limit) for first, end in pairwise(sorted(cuts)))
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all words in one array, and each word's offset in it."""
     joined = texts.utf8(words)[0].tobytes().decode().encode("utf-32-le")

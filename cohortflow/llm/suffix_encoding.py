@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm import texts
-from cohortflow.llm.piece_model import ROOT, SPACE, Chains, Lattice, PieceModel, code_points, load_model, share_model
+from cohortflow.llm.piece_model import (
+    ROOT,
+    SPACE,
+    Chains,
+    Lattice,
+    PieceModel,
+    code_points,
+    load_model,
+    share_model,
+    word_runs,
+)
 
 _SLICE_BYTES = 8 << 20
 _INDEX_BYTES = 256 << 10
@@ -32,8 +42,8 @@ def encode_documents(documents: DataFrame, model_file: str, as_unigram: bool = F
     through, other columns are ignored, and an empty table gives no rows. With ``as_unigram`` a BPE
     model is segmented by the best sum of its scores instead of by its merges.
 
-    Text without spaces is matched in bounded stretches too. Only a run that pieces span at every place,
-    such as one letter repeated, is held at once, at about 200 bytes a character.
+    Text without spaces is matched in bounded stretches too, even a run that pieces span at every place,
+    such as one letter repeated.
     """
     content = share_model(documents.sparkSession, model_file)
 
@@ -92,9 +102,11 @@ class Codec:
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         words = self._model.pre_tokens(column)
-        runs = texts.runs(pc.binary_length(words.distinct).to_numpy(), _INDEX_BYTES)
-        ids = pa.chunked_array([self._encode_words(words.distinct[run]) for run in runs], pa.list_(pa.int32()))
-        return words.concatenate(ids.combine_chunks())
+        ids = [
+            self._encode_overlong(words.distinct[run]) if is_overlong else self._encode_words(words.distinct[run])
+            for run, is_overlong in word_runs(pc.binary_length(words.distinct).to_numpy(), _INDEX_BYTES)
+        ]
+        return words.concatenate(pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         runs = texts.runs(ids.value_lengths().to_numpy(), _DECODED_IDS)
@@ -102,8 +114,26 @@ class Codec:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         symbols, offsets = code_points(words)
-        depth, before, after, by_position, level_ends = Chains.of(np.diff(offsets), np.full(len(words), ROOT), ROOT + 1)
+        lattice, chains = self._lattice(symbols, offsets)
+        last, ending_at = self._model.relax(lattice), np.full(len(symbols), -1, np.int32)
+        open_ends = chains.after[offsets[1:] - 1]
+        while len(open_ends):
+            edge = last[open_ends]
+            ending_at[chains.by_position[open_ends - 1]] = lattice.piece[edge]
+            open_ends = lattice.source[edge]
+            open_ends = open_ends[open_ends != ROOT]
+        return self._with_fallback(ending_at, symbols, offsets)
+
+    def _encode_overlong(self, word: pa.Array) -> pa.ListArray:
+        def lattice_of(window: pa.Array) -> Lattice:
+            return self._lattice(*code_points(window))[0]
 
+        pieces, characters, _ = self._model.relax_in_windows(word[0].as_py(), lattice_of, self._model.is_unigram)
+        return self._with_fallback(pieces, characters, np.array([0, len(pieces)]))
+
+    def _lattice(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[Lattice, Chains]:
+        chains = Chains.of(np.diff(offsets), np.full(len(offsets) - 1, ROOT), ROOT + 1)
+        depth, before, after, _, level_ends = chains
         starts, found = self._occurrences(symbols)
         ends = starts + self._lengths[found] - 1
         in_word = depth[ends] >= ends - starts
@@ -113,16 +143,7 @@ class Codec:
             (before[unknown], after[unknown], np.full(unknown.sum(), self._model.unknown)),
             (before[starts[in_word]], after[ends[in_word]], self._model.usable[found[in_word]]),
         ]
-        lattice = Lattice.of(edges, np.append([ROOT, ROOT + 1], level_ends))
-
-        last, ending_at = self._model.relax(lattice), np.full(len(symbols), -1, np.int32)
-        open_ends = after[offsets[1:] - 1]
-        while len(open_ends):
-            edge = last[open_ends]
-            ending_at[by_position[open_ends - 1]] = lattice.piece[edge]
-            open_ends = lattice.source[edge]
-            open_ends = open_ends[open_ends != ROOT]
-        return self._with_fallback(ending_at, symbols, offsets)
+        return Lattice.of(edges, np.append([ROOT, ROOT + 1], level_ends)), chains
 
     def _occurrences(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start of every occurrence of every usable piece, and which of those pieces it is."""

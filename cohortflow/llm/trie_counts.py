@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm import texts
-from cohortflow.llm.piece_model import ROOT, Chains, Lattice, PieceModel, code_points, load_model, share_model
+from cohortflow.llm.piece_model import (
+    ROOT,
+    Chains,
+    Lattice,
+    PieceModel,
+    code_points,
+    load_model,
+    share_model,
+    word_runs,
+)
 from cohortflow.schemas import COUNT, DOUBLE, record
 
 _SLICE_BYTES = 12 << 20
@@ -37,7 +46,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
 
     A null or empty text counts 0, and long texts are counted whole. Null and repeated ids pass through,
     other columns are ignored, and an empty table gives no rows. Text without spaces is counted in bounded
-    stretches too; only a run that pieces span at every place, such as one letter repeated, is held at once.
+    stretches too, even a run that pieces span at every place, such as one letter repeated.
     """
     return _counted(documents, "doc_id", model_file).withColumnRenamed("key", "doc_id")
 
@@ -104,9 +113,11 @@ class _Counter:
         """:meth:`terminal_amounts` from tries of bounded size. Sorting keeps words with a common prefix together."""
         order = pc.sort_indices(words).to_numpy()
         amounts = [np.zeros(len(words), kind) for kind in (np.int64, np.int64, np.float64)]
-        for run in texts.runs(pc.binary_length(words).to_numpy()[order], _TRIE_BYTES):
-            for every, found in zip(amounts, self.terminal_amounts(Trie(words.take(order[run])))):
-                every[order[run]] = found
+        for run, is_overlong in word_runs(pc.binary_length(words).to_numpy()[order], _TRIE_BYTES):
+            chosen = words.take(order[run])
+            found = self._overlong_amounts(chosen[0].as_py()) if is_overlong else self.terminal_amounts(Trie(chosen))
+            for every, some in zip(amounts, found):
+                every[order[run]] = some
         return amounts
 
     def terminal_amounts(self, trie: Trie) -> list[np.ndarray]:
@@ -118,6 +129,19 @@ class _Counter:
             own = self._path_lengths(trie, lattice, self._model.relax_by_merges(lattice))
         return [amount[trie.terminals] for amount in (own, unigram, forward)]
 
+    def _overlong_amounts(self, word: str) -> tuple[int, int, float]:
+        """:meth:`terminal_amounts` of one word that is too long for a trie, from a trie per window."""
+        model = self._model
+
+        def measured(by_score: bool) -> tuple[int, float]:
+            path = model.relax_in_windows(word, lambda window: self._lattice(Trie(window)), by_score)
+            unknown = path.pieces == model.unknown
+            widths = model.unknown_widths(path.characters[unknown], np.append(False, unknown[:-1])[unknown])
+            return np.count_nonzero(~unknown) + widths.sum(), path.score
+
+        unigram, score = measured(by_score=True)
+        return unigram if model.is_unigram else measured(by_score=False)[0], unigram, score
+
     def _lattice(self, trie: Trie) -> Lattice:
         """The pieces that end at each node, found by climbing from it while descending the reversed vocabulary."""
         target = reached = np.arange(ROOT + 1, trie.levels[-1], dtype=np.int32)

@@ -1,6 +1,7 @@
 """Suffix-array encoding, decoding and trie counts against the SentencePiece library and brute force."""
 
 import struct
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from cohortflow.llm.piece_model import PieceModel
 from cohortflow.llm.suffix_encoding import Codec, decode_documents, encode_documents, suffix_array
-from cohortflow.llm.trie_counts import Trie, count_tokens, token_totals
+from cohortflow.llm.trie_counts import Trie, _Counter, count_tokens, token_totals
 from tests.llm.corpus import piece_model_path, prose, table, with_clashes, with_odd_rows
 from tests.support import assert_same_rows, fetch, values
 
@@ -66,6 +67,36 @@ def test_text_without_spaces_is_cut_into_short_parts_and_keeps_its_ids(kind, mon
     assert codec.encode(texts).to_pylist() == library.encode(texts.to_pylist())
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+@pytest.mark.parametrize("window", [13, 100])
+def test_a_run_without_any_certain_cut_is_segmented_in_windows_as_it_is_whole(kind, window, monkeypatch):
+    codec, library = codec_and_library(kind)
+    letters = "".join(np.random.default_rng(2).choice(["ab", "abc", "aa", "cab"], 90))
+    texts = pa.array(["a" * 201, "a" * 199, "x " + "=" * 150 + " y", letters, "ab" * 60 + "漢" * 70 + "a" * 65, ""])
+    counter, words = _Counter(codec._model), codec._model.pre_tokens(texts)
+    whole = [amounts.tolist() for amounts in counter.word_amounts(words.distinct)]
+
+    monkeypatch.setattr("cohortflow.llm.piece_model._WINDOW_CHARACTERS", window)
+    monkeypatch.setattr("cohortflow.llm.suffix_encoding._INDEX_BYTES", 50)
+    monkeypatch.setattr("cohortflow.llm.trie_counts._TRIE_BYTES", 50)
+    assert codec.encode(texts).to_pylist() == library.encode(texts.to_pylist())
+    assert [amounts.tolist() for amounts in counter.word_amounts(words.distinct)] == whole
+
+
+def test_one_letter_repeated_never_has_its_whole_lattice_in_memory(monkeypatch):
+    monkeypatch.setattr("cohortflow.llm.piece_model._WINDOW_CHARACTERS", 2000)
+    monkeypatch.setattr("cohortflow.llm.piece_model._SCANNED_BYTES", 2000)
+    monkeypatch.setattr("cohortflow.llm.suffix_encoding._INDEX_BYTES", 2000)
+    codec, text = codec_and_library("unigram")[0], "a" * 100_001
+    codec.encode(pa.array([text[:100]]))
+    tracemalloc.start()
+    try:
+        assert len(codec.encode(pa.array([text])).flatten()) == 50_001
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_table_is_encoded_counted_and_decoded(spark):
     library = codec_and_library("bpe")[1]
     rows = with_odd_rows([prose(1, 80), prose(2, 100_000), "x" * 200_000, "a literal ▁ is read as a space"])
