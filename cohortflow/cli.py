@@ -15,6 +15,7 @@ from cohortflow.jobs import ad_revenue
 from cohortflow.jobs.attribution_responses import load_responses
 from cohortflow.jobs.daily_load import LOADED_TABLES, RESTATED, daily_load
 from cohortflow.jobs.database_jobs import COHORT_REVENUE, EXPORTED_TABLES, DatabaseJobs
+from cohortflow.jobs.field_watch import require_known_fields
 from cohortflow.jobs.incremental_ltv import carry_forward
 from cohortflow.jobs.intake import require_complete_fetch
 from cohortflow.jobs.ltv_refresh import backfill_snapshots, refresh_ltv
@@ -165,14 +166,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[inputs], help=action.__doc__)
         command.add_argument("--warehouse", required=True, help="folder of the tables that the jobs keep")
         command.add_argument("--look-back-days", type=int, help="days before the run date to restate")
-        command.set_defaults(action=action, require_complete=False, sweep=False)
+        command.set_defaults(action=action, require_complete=False, require_fields=False, sweep=False)
         return command
 
     history, load, ltv = job("import-history", _import_history), job("load", _load), job("ltv", _ltv)
     history.add_argument("--tables", nargs="+", choices=HISTORY_TABLES, default=HISTORY_TABLES)
     load.add_argument("--tables", nargs="+", choices=LOADED_TABLES, default=LOADED_TABLES)
     ltv.add_argument("--grains", nargs="+", choices=GRAINS, default=["adset", "country"])
-    report, night = job("report", _report), job("nightly", _nightly)
+    report, night, refresh = job("report", _report), job("nightly", _nightly), job("ad-revenue", _ad_revenue)
     ltv_source = ltv.add_mutually_exclusive_group()
     for command in (history, load, ltv_source, report):
         command.add_argument("--jdbc-url", help="work on the tables of this database instead of the warehouse's")
@@ -180,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--incremental", action="store_true", help="carry lifetime value forward from last night")
     for command in (load, night):
         command.add_argument("--require-complete", action="store_true", help="stop if a request or page is missing")
+    for command in (load, night, refresh):
+        command.add_argument("--require-fields", action="store_true", help="stop if a vendor has dropped a known field")
     for command in (report, night):
         command.add_argument("--reports", help="folder of the CSV files (default: reports in the warehouse)")
 
@@ -187,7 +190,6 @@ def _parser() -> argparse.ArgumentParser:
     responses.add_argument("--responses", required=True, help="folder of the vendor's JSON files")
     spend_history = job("spend-history", _spend_history)
 
-    refresh = job("ad-revenue", _ad_revenue)
     refresh.add_argument("--guarded", action="store_true", help="stop if the fetch failed; count retried pages once")
     catch_up = job("ad-revenue-catch-up", _ad_revenue_catch_up)
     job("ltv-history", _ltv_history)
@@ -223,4 +225,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run = _open_run(build_session(f"cohortflow {options.command}"), options)
         if options.require_complete:
             require_complete_fetch(run)
+        if options.require_fields:
+            require_known_fields(run)
         options.action(run, options)

@@ -6,6 +6,7 @@ Bodies are read as VARIANT, so every key is seen with its JSON type. Only counts
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from cohortflow.feeds.payloads import ENTRY_FIELD, Feed, by_row_field, with_audit
 from cohortflow.functions.numbers import total
 from cohortflow.functions.text import recode
-from cohortflow.schemas import record, texts
+from cohortflow.schemas import DATE, TEXT, counts, record, texts
 from cohortflow.session import literal_rows, materialize, setting
 
+FIELD_TYPES = record(feed=TEXT, run_date=DATE, **texts("level", "field", "type"), **counts("values", "objects"))
+
 _PLACE = ("feed", "run_date", "level")
 # How Spark's names for the types of a variant begin. All others are numbers.
 _JSON_TYPES = {"ARRA": "array", "BOOL": "boolean", "OBJE": "object", "STRI": "string", "VOID": "null"}
@@ -28,10 +31,19 @@ def field_drift(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     with another. Its ``status`` is the first that applies of ``undeclared``, ``absent``, ``retyped`` since the last
     run that filled it, and ``ok``. Unsound payloads, and elements that are no objects, are skipped.
     """
-    spark = payloads.sparkSession
+    return drift_of(field_types(payloads, feeds), feeds)
+
+
+def field_types(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The :data:`FIELD_TYPES` of some payloads, stored. Those of different run dates can simply be united."""
     # Like the loads, let the last value of a repeated key count. Spark reads this setting as it runs.
-    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
-        seen = materialize(_type_counts(_objects(payloads, feeds)), "field-types")
+    with setting(payloads.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_type_counts(_objects(payloads, feeds)), "field-types")
+
+
+def drift_of(seen: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """:func:`field_drift` from :func:`field_types`."""
+    spark = seen.sparkSession
     places = seen.groupBy(*_PLACE).agg(F.sum("objects").alias("objects"))
     listed = [(feed.name, level, name) for feed in feeds for level, names in _levels(feed).items() for name in names]
     declared = places.join(literal_rows(spark, record(**texts("feed", "level", "field")), listed), ["feed", "level"])
@@ -57,6 +69,26 @@ def field_drift(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return fields.join(places, list(_PLACE)).select(*_PLACE, "field", *figures, status.alias("status"))
 
 
+def lost_fields(drift: DataFrame, day: date) -> DataFrame:
+    """The declared fields that an earlier run filled, and that a load of ``day`` would read as null.
+
+    Such a field is absent, or has changed between a plain value, an array and an object; quoting a number loses
+    nothing. ``successor`` is the undeclared field of that day with the most similar name, if there is any.
+    """
+    key, is_day = ("feed", "level", "field"), F.col("run_date") == day
+    shape = F.when(F.col("main_type").isin("number", "string"), "plain").otherwise(F.col("main_type"))
+    was_filled = F.when((F.col("run_date") < day) & (F.col("filled") > 0), F.col("run_date"))
+    declared = drift.where(F.col("status") != "undeclared").groupBy(*key).agg(
+        F.max(was_filled).alias("last_filled"),
+        F.min_by(shape, was_filled).alias("usual"),
+        F.max(F.when(is_day, F.coalesce(shape, F.lit("absent")))).alias("found"),
+    )
+    strangers = drift.where(is_day & (F.col("status") == "undeclared")).select(*key[:2], F.col("field").alias("other"))
+    nearest = F.min(F.struct(F.levenshtein(F.lower("field"), F.lower("other")), "other"))["other"]
+    compared = declared.where("found != usual").join(strangers, list(key[:2]), "left")
+    return compared.groupBy(*key, "last_filled", "found").agg(nearest.alias("successor"))
+
+
 def _levels(feed: Feed) -> dict[str, list[str]]:
     return {"row": feed.row.names, "nested": feed.entry.names if feed.entry else []}
 

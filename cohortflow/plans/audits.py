@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.config import PLATFORMS
-from cohortflow.feeds import aggregator, analytics, completeness, drift, payloads, video
+from cohortflow.feeds import completeness, drift, payloads
+from cohortflow.jobs.field_watch import payload_feeds
 from cohortflow.operators import quality, refetch
 from cohortflow.plans.settings import open_run
 
@@ -28,9 +29,7 @@ def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that vendors have added, dropped or retyped in each feed and run."""
     run = open_run(spark, data_dir)
-    feeds = [analytics.INSTALLS_FEED, analytics.revenue_feed(run.studio), aggregator.NETWORK_SPEND_FEED]
-    feeds += [video.AD_REVENUE_FEED, video.CAMPAIGN_SPEND_FEED, video.CAMPAIGN_LIST_FEED]
-    return drift.field_drift(run.read("vendor_payloads"), feeds)
+    return drift.field_drift(run.read("vendor_payloads"), payload_feeds(run.studio))
 
 
 def slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

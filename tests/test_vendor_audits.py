@@ -1,5 +1,6 @@
 """Missing pages, drifting fields and capped slices, worked out by hand. All responses are made up."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from cohortflow import cli, schemas
 from cohortflow.config import PLATFORMS
 from cohortflow.feeds.completeness import daily_requests, fetch_completeness
+from cohortflow.jobs.field_watch import LostFieldError, require_known_fields
 from cohortflow.jobs.intake import IncompleteFetchError, require_complete_fetch
 from cohortflow.operators.refetch import refetch_plan
 from cohortflow.plans import audits
-from tests.support import TODAY, at, days_ago, frame, land, payload, values
+from tests.support import TODAY, arrow_table, at, days_ago, frame, land, payload, unreadable, values
 
 
 def fetched(age):
@@ -77,6 +79,23 @@ def test_renamed_retyped_and_dotted_fields_are_listed(spark, landing_dir):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_a_renamed_price_stops_the_night_without_reading_older_payloads(run, landing_dir):
+    def deliver(age, row):
+        rows = arrow_table(schemas.VENDOR_PAYLOADS, [payload(age, "revenue", {"results": [row]}, **fetched(age))])
+        land(landing_dir / f"vendor_payloads.parquet/landed={days_ago(age)}", "pages", rows)
+
+    deliver(5, {"a:Price_USD": 0.99, "occurrences": 1, "country": "us"})
+    deliver(4, {"a:Price_USD": "0.99", "occurrences": "1", "country": "us", "note": "only quoted"})
+    require_known_fields(replace(run, as_of=days_ago(4)))
+
+    where = ["--landing", str(landing_dir), "--warehouse", run.warehouse_path, "--as-of", str(TODAY)]
+    with unreadable(run.read("vendor_payloads")), pytest.raises(LostFieldError) as stopped:
+        deliver(0, {"a:PriceUSD": 0.99, "occurrences": 1, "country": {"code": "us"}, "note": ""})
+        cli.main(["nightly", "--require-fields", *where])
+    assert str(stopped.value).endswith("revenue/a:Price_USD (absent, perhaps now a:PriceUSD); revenue/country (object)")
+    assert not run.warehouse.facts("revenue").version
+
+
 def test_a_capped_slice_is_halved_until_each_range_fits_or_is_one_second(spark, studio):
     session = spark.newSession()
     session.conf.set("spark.sql.cteRecursionRowLimit", 5)
