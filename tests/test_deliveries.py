@@ -6,7 +6,6 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import cli
 from cohortflow.feeds.analytics import INSTALLS_FEED
