@@ -13,7 +13,7 @@ from cohortflow.functions.marketing import ORGANIC, app_in_name, country_in_name
 from cohortflow.functions.text import or_unspecified
 from cohortflow.operators.graph import follow_chains
 from cohortflow.operators.joins import match
-from cohortflow.operators.similarity import within_edits
+from cohortflow.operators.similarity import nearest
 from cohortflow.session import materialize
 
 
@@ -92,7 +92,7 @@ def alias_suggestions(
     unknown = unknown.withColumn("name", F.lower("campaign"))
     canonical = aliases.select(F.col("canonical_name").alias("suggestion"), F.lower("canonical_name").alias("other"))
 
-    close = within_edits(unknown.select("name"), canonical.select("other"), max_edits)
+    close = nearest(unknown.select("name"), canonical.select("other"), max_edits, per_campaign)
     position = F.row_number().over(Window.partitionBy("name").orderBy("distance", "suggestion"))
     ranked = match(close, canonical.distinct(), ["other"], "inner").withColumn("position", position)
     best = unknown.join(ranked.where(F.col("position") <= per_campaign), "name", "left")

@@ -5,6 +5,9 @@ edits share one of their first ``q * k + 1``, at nearly the same position (Xiao,
 Names are joined on those, which keeps common parts such as an app's name out of the join, and are then verified.
 
 Two names can lose all their grams only if both are short. Those meet on what is left after k deletions instead.
+
+Numbered series such as ``promo_001`` to ``promo_999`` are all within three edits of each other. To find just the
+nearest few, names therefore first look one edit away, and only those that find too few search further.
 """
 
 from __future__ import annotations
@@ -14,10 +17,23 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.operators.joins import match
+from cohortflow.operators.joins import match, tiled_join
+from cohortflow.session import materialize
 
 _GRAM = 3
 _PADDING = "\x00" * (_GRAM - 1)
+# Hashing a name around each of its places takes quadratic time, so longer names go straight to the full search.
+_LONGEST_GAPPED = 256
+
+
+def nearest(names: DataFrame, others: DataFrame, max_edits: int, count: int) -> DataFrame:
+    """Those rows of :func:`within_edits` that are among their name's ``count`` nearest, with all that tie."""
+    adjacent = materialize(_within_one_edit(names, others).where(F.col("distance") <= max_edits), "adjacent-names")
+    settled = adjacent.groupBy("name").count().where(F.col("count") >= count).select("name")
+    further = within_edits(names.toDF("name").join(settled, "name", "left_anti"), others, max_edits)
+    rank = F.rank().over(Window.partitionBy("name").orderBy("distance"))
+    ranked = adjacent.join(settled, "name", "left_semi").union(further).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).drop("rank")
 
 
 def within_edits(names: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
@@ -28,7 +44,7 @@ def within_edits(names: DataFrame, others: DataFrame, max_edits: int) -> DataFra
     """
     sides = [rows.toDF("text").withColumn("is_other", F.lit(side)) for rows, side in ((names, False), (others, True))]
     texts = sides[0].union(sides[1]).dropna().distinct()
-    keys = _rare_grams(texts, max_edits).union(_remainders(texts, max_edits))
+    keys = materialize(_rare_grams(texts, max_edits).union(_remainders(texts, max_edits)), "name-keys")
     length = F.length("text")
     # With the length in the key, names of very different lengths never meet, and a frequent gram is spread out.
     nearby = F.explode(F.sequence(length - max_edits, length + max_edits))
@@ -36,11 +52,30 @@ def within_edits(names: DataFrame, others: DataFrame, max_edits: int) -> DataFra
     index = keys.where("is_other").select(
         F.col("text").alias("other"), "key", F.col("at").alias("to"), length.alias("length")
     )
-    candidates = match(probes, index, ["key", "length"], "inner").where(F.abs(F.col("at") - F.col("to")) <= max_edits)
+    candidates = tiled_join(probes, index, ["key", "length"]).where(F.abs(F.col("at") - F.col("to")) <= max_edits)
+    return _verified(candidates, max_edits)
+
+
+def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
     measured = candidates.select("name", "other", F.levenshtein("name", "other", max_edits).alias("distance"))
     return measured.where("distance >= 0").distinct()
 
 
+def _within_one_edit(names: DataFrame, others: DataFrame) -> DataFrame:
+    """All such pairs of each short name. Only they agree before and after a gap of one character or none."""
+
+    def gapped(rows: DataFrame, column: str, longest: int) -> DataFrame:
+        text, at = F.col(column), F.col("at")
+        short = rows.toDF(column).where(F.length(text) <= longest).distinct()
+        gaps = (F.xxhash64(F.left(text, at), at, F.substr(text, at + 1 + width)) for width in (0, 1))
+        places = short.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
+        return places.select(text, F.explode(F.array_distinct(F.array(*gaps))).alias("gap"))
+
+    probes, index = gapped(names, "name", _LONGEST_GAPPED), gapped(others, "other", _LONGEST_GAPPED + 1)
+    # Spark's size estimate overlooks the many gaps per name, so it must not choose a broadcast by it.
+    return _verified(probes.join(index.hint("merge"), "gap"), 1)
+
+
 def _rare_grams(texts: DataFrame, max_edits: int) -> DataFrame:
     padded = F.concat(F.lit(_PADDING), "text", F.lit(_PADDING))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM}}}))."), 1)

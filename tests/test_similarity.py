@@ -2,12 +2,14 @@
 
 import random
 from itertools import product
+from unittest import mock
 
 import pytest
 
 from cohortflow import schemas
+from cohortflow.operators import similarity
 from cohortflow.operators.campaigns import alias_suggestions
-from cohortflow.operators.similarity import within_edits
+from cohortflow.operators.similarity import nearest, within_edits
 from tests.support import assert_same_rows, fetch, frame, physical_plan, values
 
 NAMES = schemas.record(campaign=schemas.TEXT)
@@ -44,6 +46,24 @@ def test_no_close_pair_is_missed(spark, max_edits):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin") if node in physical_plan(joined)]
 
 
+def test_a_numbered_series_finds_its_nearest_without_the_full_search(spark):
+    series = [f"promo_{number:03}" for number in range(200)]
+    around_the_limit = ["x" * length for length in range(255, 259)]
+    others = [*series[::2], *around_the_limit, "", "a", "b", "é😀", "winter_sale", None]
+    settled = [*series[1::2], series[0], "", "x" * 256]
+    searched = ["x" * 257, "😀é", "wnter_sales", "promo_1234", "zzzzzz"]
+    expected = []
+    for name in settled + searched:
+        alike = [other for other in others[:-1] if abs(len(other) - len(name)) <= 3]
+        close = sorted(pair for other in alike if (pair := (distance(name, other), other))[0] <= 3)
+        expected += [(name, other, edits) for edits, other in close if edits <= close[:3][-1][0]]
+
+    with mock.patch.object(similarity, "within_edits", wraps=within_edits) as full_search:
+        found = nearest(names(spark, [*settled, *searched * 2, None]), names(spark, others * 2), 3, 3)
+    assert_same_rows(fetch(found), expected)
+    assert {name for (name,) in fetch(full_search.call_args.args[0])} == {*searched, None}
+
+
 def test_unknown_campaigns_get_the_three_closest_canonical_names(spark):
     canonical = ["promo_2", "Promo_3", "promo_22", "promo_1", "promo_1", "winter"]
     aliases = frame(
