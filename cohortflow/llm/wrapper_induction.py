@@ -7,6 +7,9 @@ that choice, so none of them can hide an article. Only hashes and lengths are sh
 are aggregated on the way, so a host may hold any share of the pages.
 
 Layouts are folded for the alignment alone. Each copy of a folded slot is counted, scored and judged by itself.
+
+A host's own row knows only its common places, so it is the size of a few average pages however wide some pages are.
+Each rare place has a row to itself, which reaches only the pages that fill it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -52,10 +55,15 @@ _HALF_VOLUME, _HALF_PULL = 1500, 300
 _GROUPS = ("ul", "ol", "dl", "table")
 _BOXES = ("div", "section", "article")
 _ARTICLE_MARKUP = PROSE | {"section", "table", "thead", "tbody", "tfoot", "tr", "td", "th"}
-_WRAPPER = ("template", "content", "constants", "rotating")
+_MARKS = ("constants", "rotating")
+_WRAPPER = ("template", "content", *_MARKS, "rare_slots")
 _PLACE = {"slot": pa.int32(), "copy": pa.string()}
 _TEXT = pa.struct({**_PLACE, "hash": pa.int64(), "characters": pa.int64(), "opens_slot": pa.bool_()})
 _OUTLINES = pa.schema({"host": pa.string(), "layout": pa.string(), "texts": pa.list_(_TEXT)})
+_PAGE = {"page_id": pa.int64(), "url": pa.string(), "host": pa.string()}
+# A page that needs the marks of ``wanted`` places has no text yet, and keeps its html.
+_OUTCOME = {"text": pa.string(), "wrapped": pa.bool_(), "wanted": pa.list_(pa.struct(_PLACE)), "html": pa.string()}
+_EXTRACTED = pa.schema(_PAGE | _OUTCOME)
 
 
 @dataclass(frozen=True)
@@ -63,16 +71,20 @@ class Evidence:
     """A text is template if at least ``min_pages`` pages, and ``min_share`` of those that fill its slot, have it there.
 
     A box whose texts recur on ``min_pages`` pages on average shows a rotating stock, and is template too.
+    A place that less than ``common_share`` of the host's pages fill is rare. Its texts are judged like any others,
+    but a rare copy of a slot has no say in where the whole host has its content.
     """
 
     min_pages: int = 3
     min_share: float = 0.8
+    common_share: float = 0.1
 
 
 def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Per ``host``, its ``template`` layout, ``content`` place, ``constants`` (place and hash) and ``rotating`` places.
 
-    Every page counts, but copies of a page count once. Pages without a host teach nothing.
+    The constants and rotation of a rare place are in a further row, with its ``slot`` and ``copy``, and the host's
+    row lists such ``rare_slots``. Every page counts, but copies count once. Pages without a host teach nothing.
     """
 
     @F.arrow_udf("array<int>")
@@ -88,7 +100,8 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
         outlines = scratch.table(map_batches(hosted, _outline, _OUTLINES).distinct())
         layouts = outlines.groupBy("host", "layout").count()
         commonest = F.max(F.struct("count", F.length("layout"), "layout"))["layout"]
-        templates = scratch.table(layouts.groupBy("host").agg(commonest.alias("template")))
+        size = F.sum("count").alias("size")
+        templates = scratch.table(layouts.groupBy("host").agg(commonest.alias("template"), size))
         slots = match(layouts, templates, ["host"]).select("host", "layout", aligned("layout", "template").alias("to"))
 
         placed = match(outlines, slots, ["host", "layout"]).select("host", "to", F.inline("texts"))
@@ -98,14 +111,11 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
             F.max("characters").alias("characters"),
             F.count_if("opens_slot").alias("opens"),
         )
-        rotates = F.col("filled") >= evidence.min_pages * F.col("variants")
-        hosts = _slot_roles(scratch.table(texts), evidence).groupBy("host").agg(
-            F.collect_list(F.struct(*_PLACE, "characters", "filled", rotates.alias("recurs"))).alias("amounts"),
-            F.sort_array(F.flatten(F.collect_list("constants"))).alias("constants"),
-            F.sort_array(F.collect_list(F.when(rotates, F.struct(*_PLACE)))).alias("rotating"),
-        )
-        wrappers = hosts.join(templates, "host").withColumn("content", content("template", "amounts"))
-        return materialize(wrappers.select("host", *_WRAPPER), "wrappers")
+        roles = match(_slot_roles(scratch.table(texts), evidence), templates.drop("template"), ["host"])
+        places = scratch.table(roles.withColumn("is_rare", F.col("filled") < evidence.common_share * F.col("size")))
+        hosts = _host_rows(places).join(templates, "host").withColumn("content", content("template", "amounts"))
+        rare = places.where(F.col("is_rare") & _is_marked()).select("host", *_PLACE, *_MARKS)
+        return materialize(hosts.select("host", *_WRAPPER).unionByName(rare, allowMissingColumns=True), "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -117,13 +127,27 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     long pages are read whole. Null ids and repeated rows pass through, other columns are ignored, and an
     empty table gives no rows.
     """
-    entries = F.size("constants") + F.size("rotating")
-    known = broadcast_if_small(wrappers, 2 * F.octet_length("template") + 56 * entries + 128)
-    rows = _with_host(pages).join(known, "host", "left")
-    extracted = map_batches(rows, _extract, "page_id bigint, url string, text string, wrapped boolean")
+    entries = F.size("constants") + F.size("rotating") + F.size("rare_slots")
+    hosts, rare = wrappers.where(F.isnull("slot")).select("host", *_WRAPPER), wrappers.where(F.isnotnull("slot"))
+    hosts = broadcast_if_small(hosts, 2 * F.octet_length("template") + 56 * entries + 128)
+    extracted = map_batches(_with_host(pages).join(hosts, "host", "left"), _extract, _EXTRACTED)
+    if not rare.isEmpty():
+        first = materialize(extracted.withColumn("row", F.monotonically_increasing_id()), "main-text")
+        informed = _with_rare_marks(first.where(F.isnull("text")), hosts, rare)
+        extracted = first.where(F.isnotnull("text")).drop("row").union(map_batches(informed, _extract, _EXTRACTED))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "wrapped")
 
 
+def _with_rare_marks(waiting: DataFrame, hosts: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each waiting page beside its host's wrapper, completed by the marks of the rare places that the page fills."""
+    asked = waiting.select("row", "host", F.inline("wanted"))
+    found = match(asked, rare.select("host", *_PLACE, *_MARKS), ["host", *_PLACE], "inner")
+    own = found.groupBy("row").agg(*(F.flatten(F.collect_list(name)).alias(f"own_{name}") for name in _MARKS))
+    pages = waiting.select("row", *_PAGE, "html").join(hosts, "host").join(own, "row", "left")
+    marks = {name: F.coalesce(F.concat(name, f"own_{name}"), name) for name in _MARKS}
+    return pages.withColumns({**marks, "rare_slots": F.lit(None).cast("array<int>")}).select(*_PAGE, "html", *_WRAPPER)
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1), F.lit("")).alias("host")
     return pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), host, text_or_empty("html"))
@@ -148,21 +172,38 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slot_roles(texts: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each place's ``constants`` and its ``characters``, in which a text counts once however many pages repeat it."""
+    """Each place's marks, if any, and its ``characters``, in which a text counts once however many pages repeat it."""
     place = ["host", *_PLACE]
     slots = texts.groupBy(*place).agg(
         F.sum("characters").alias("characters"), F.sum("opens").alias("filled"), F.count("*").alias("variants")
     )
     recurring = match(texts.where(F.col("pages") >= evidence.min_pages), slots.drop("characters"), place)
     fixed = recurring.where(F.col("pages") >= evidence.min_share * F.col("filled")).groupBy(*place)
-    return slots.join(fixed.agg(F.collect_list(F.struct(*_PLACE, "hash")).alias("constants")), place, "left")
+    roles = slots.join(fixed.agg(F.collect_list(F.struct(*_PLACE, "hash")).alias("constants")), place, "left")
+    rotates = F.col("filled") >= evidence.min_pages * F.col("variants")
+    return roles.withColumn("rotating", F.when(rotates, F.array(F.struct(*_PLACE))))
+
+
+def _is_marked() -> Column:
+    return F.isnotnull("constants") | F.isnotnull("rotating")
+
+
+def _host_rows(places: DataFrame) -> DataFrame:
+    """Per host, the marks of common places, the slots whose rare places have any, and the ``amounts`` of text."""
+    is_rare = F.col("is_rare")
+    amount = F.struct(*_PLACE, "characters", "filled", F.isnotnull("rotating").alias("recurs"))
+    return places.groupBy("host").agg(
+        F.collect_list(F.when(~is_rare | (F.col("copy") == ""), amount)).alias("amounts"),
+        *(F.sort_array(F.flatten(F.collect_list(F.when(~is_rare, F.col(name))))).alias(name) for name in _MARKS),
+        F.sort_array(F.collect_set(F.when(is_rare & _is_marked(), F.col("slot")))).alias("rare_slots"),
+    )
 
 
 def _content_place(template: str, amounts: list[dict]) -> Place:
     """Where a host has its content, by the new text that a page brings to each place on average."""
     by_place = {(amount["slot"], amount["copy"]): amount for amount in amounts}
     tree, places = unfold(template, by_place)
-    pages = max(amount["filled"] for amount in amounts)
+    pages = max((amount["filled"] for amount in amounts), default=1)
     average = {
         slot: amount["characters"] / pages
         for slot, amount in enumerate(map(by_place.get, places))
@@ -256,8 +297,10 @@ def _widened(tree: Tree, characters: Mapping[int, int], chosen: int) -> int:
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES, "html"):
-        texts, wrapped = zip(*map(_main_text, batch["html"].to_pylist(), batch.select(_WRAPPER).to_pylist()))
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "wrapped": wrapped})
+        pages = batch["html"].to_pylist()
+        texts, wrapped, wanted = zip(*map(_main_text, pages, batch.select(_WRAPPER).to_pylist()))
+        waiting = [html if places else None for html, places in zip(pages, wanted)]
+        yield pa.record_batch([*batch.select(list(_PAGE)).columns, texts, wrapped, wanted, waiting], _EXTRACTED)
 
 
 def _fitting_slot(layout: str, partners: list[int], places: list[Place], wrapper: dict) -> int | None:
@@ -342,10 +385,14 @@ def _inserts(tree: Tree, characters: Mapping[int, int], blocks: list[Block], ins
     return tree.below(inserts)
 
 
-def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
+def _main_text(html: str, wrapper: dict) -> tuple[str | None, bool, list[Place]]:
+    """The text and whether the wrapper fitted; or no text, and the places whose marks have to be fetched first."""
     tree, layout, own_places, blocks = parse(html)
     partners = align(layout, wrapper["template"]) if wrapper["template"] else [-1] * len(tree.labels)
     places = [(partners[slot], copy) for slot, copy in own_places]
+    rare_slots = set(wrapper["rare_slots"] or ())
+    if wanted := {places[block.slot] for block in blocks if places[block.slot][0] in rare_slots}:
+        return None, False, sorted(wanted)
     fixed = {(constant["slot"], constant["copy"], constant["hash"]) for constant in wrapper["constants"] or ()}
     rotating = {(place["slot"], place["copy"]) for place in wrapper["rotating"] or ()}
     varying = [block for block in blocks if (*places[block.slot], _hash(block)) not in fixed]
@@ -371,7 +418,7 @@ def _main_text(html: str, wrapper: dict) -> tuple[str, bool]:
     if wrapped:
         # Only a wrapper can tell a page's own headline from the site's name.
         kept = _distant_headline(tree, list(filter(is_varying, blocks)), inside) + kept
-    return " ".join(block.text for block in kept), bool(wrapped)
+    return " ".join(block.text for block in kept), bool(wrapped), []
 
 
 def _is_version(tree: Tree, article: list[Block], varying: list[Block]) -> bool:

@@ -11,7 +11,7 @@ from xxhash import xxh3_64_intdigest
 
 from cohortflow.llm.page_trees import parse
 from cohortflow.llm.tree_matching import align
-from cohortflow.llm.wrapper_induction import _main_text, extract_main_text, induce_wrappers
+from cohortflow.llm.wrapper_induction import Evidence, _main_text, extract_main_text, induce_wrappers
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_same_rows, fetch, values
 
@@ -265,6 +265,33 @@ def test_late_look_alikes_are_content_or_template_each_by_itself(spark):
     assert wrongly_extracted(spark, cases) == []
 
 
+def test_a_few_wide_pages_lose_their_boilerplate_without_swelling_the_wrapper_of_their_host(spark):
+    imprint = [prose(at + 9000, 6) for at in range(1500)]
+    cases = []
+    for number in range(1, 81):
+        parts = [prose(100 * number + at, 12) for at in range(12 if number <= 4 else 3 + number % 7)]
+        sections = "".join(f"<div class=s><p>{part}</div>" for part in parts + imprint * (number <= 4))
+        cases.append((number, f"http://wide.example/{number}", f"<article>{sections}</article>", " ".join(parts)))
+    cases += [cases[0], (None, *cases[1][1:]), (81, cases[0][1], None, "")]
+    pages = with_clashes(pages_of(spark, [case[:3] for case in cases]), "row", "slot", "wanted")
+
+    for common_share, in_host_row, rare_rows in ((0.1, 0, len(imprint)), (0, len(imprint), 0)):
+        wrappers = induce_wrappers(pages, Evidence(common_share=common_share))
+        assert values(wrappers.where("slot IS NULL").selectExpr("size(constants)")) == [(in_host_row,)]
+        assert wrappers.where("slot IS NOT NULL").count() == rare_rows
+        extracted = extract_main_text(pages, wrappers).select("page_id", "text")
+        assert_same_rows(fetch(extracted), [(key, text) for key, _, _, text in cases])
+
+
+def test_texts_are_the_same_when_every_place_is_rare(spark):
+    made = [page(site, number) for site in SITES for number in range(1, 11)]
+    pages = pages_of(spark, [(0, url, html) for url, html, _ in made])
+    wrappers = induce_wrappers(pages, Evidence(common_share=2))
+    assert wrappers.where("slot IS NULL AND size(constants) + size(rotating) > 0").isEmpty()
+    extracted = extract_main_text(pages, wrappers).select("url", "text")
+    assert_same_rows(fetch(extracted), [(url, text) for url, _, text in made])
+
+
 @pytest.mark.parametrize("depth", [99, 100, 150, 20_000])
 def test_furniture_goes_at_any_depth(depth):
     parts = '<nav>menu</nav><p>kept</p><div class="comments"><p>remark</div><footer><p>legal</footer><p>also kept'
