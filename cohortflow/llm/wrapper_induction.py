@@ -87,10 +87,6 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
     row lists such ``rare_slots``. Every page counts, but copies count once. Pages without a host teach nothing.
     """
 
-    @F.arrow_udf("array<int>")
-    def aligned(layouts: pa.Array, templates: pa.Array) -> pa.Array:
-        return pa.array(map(align, layouts.to_pylist(), templates.to_pylist()), pa.list_(pa.int32()))
-
     @F.arrow_udf("struct<slot: int, copy: string>")
     def content(templates: pa.Array, amounts: pa.Array) -> pa.Array:
         return pa.array(map(_content_place, templates.to_pylist(), amounts.to_pylist()), pa.struct(_PLACE))
@@ -102,7 +98,8 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
         commonest = F.max(F.struct("count", F.length("layout"), "layout"))["layout"]
         size = F.sum("count").alias("size")
         templates = scratch.table(layouts.groupBy("host").agg(commonest.alias("template"), size))
-        slots = match(layouts, templates, ["host"]).select("host", "layout", aligned("layout", "template").alias("to"))
+        # As a column function, the alignment would run a second time for the filter on its result.
+        slots = map_batches(match(layouts, templates, ["host"]), _aligned, "host string, layout string, to array<int>")
 
         placed = match(outlines, slots, ["host", "layout"]).select("host", "to", F.inline("texts"))
         placed = placed.withColumn("slot", F.col("to")[F.col("slot")]).where("slot >= 0")
@@ -171,6 +168,12 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(outlines, _OUTLINES)
 
 
+def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _SLICE_BYTES, "layout"):
+        partners = map(align, batch["layout"].to_pylist(), batch["template"].to_pylist())
+        yield batch.select(["host", "layout"]).append_column("to", pa.array(partners, pa.list_(pa.int32())))
+
+
 def _slot_roles(texts: DataFrame, evidence: Evidence) -> DataFrame:
     """Each place's marks, if any, and its ``characters``, in which a text counts once however many pages repeat it."""
     place = ["host", *_PLACE]
@@ -298,7 +301,8 @@ def _widened(tree: Tree, characters: Mapping[int, int], chosen: int) -> int:
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES, "html"):
         pages = batch["html"].to_pylist()
-        texts, wrapped, wanted = zip(*map(_main_text, pages, batch.select(_WRAPPER).to_pylist()))
+        wrappers = (wrapper.as_py() for wrapper in batch.select(_WRAPPER).to_struct_array())
+        texts, wrapped, wanted = zip(*map(_main_text, pages, wrappers))
         waiting = [html if places else None for html, places in zip(pages, wanted)]
         yield pa.record_batch([*batch.select(list(_PAGE)).columns, texts, wrapped, wanted, waiting], _EXTRACTED)
 
