@@ -1,15 +1,15 @@
 """How newly fetched rows combine with stored ones.
 
 Vendors deliver the same figure many times, so "first" and "last" are decided by an explicit arrival
-column and never by row order. Arrivals are reduced by aggregation, which combines the copies of a
-hot key before the shuffle.
+column and never by row order. Arrivals are reduced by aggregation or by a limit per key, both of which
+combine the copies of a hot key before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numbers import as_column
@@ -35,8 +35,9 @@ def collapse_arrivals(arrivals: DataFrame, key: Sequence[str], measures: Sequenc
 
 
 def first_arrivals(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first arrival of each key, whole."""
-    return collapse_arrivals(arrivals, key, measures=())
+    """The first arrival of each key, whole. A limit per key spares packing wide rows into an aggregate."""
+    numbered = arrivals.withColumn(ARRIVAL, F.row_number().over(Window.partitionBy(*key).orderBy(ARRIVAL)))
+    return numbered.where(F.col(ARRIVAL) == 1).drop(ARRIVAL)
 
 
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
