@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.config import PLATFORMS
-from cohortflow.feeds import completeness, drift, payloads
+from cohortflow.feeds import analytics, completeness, drift, payloads
 from cohortflow.jobs.field_watch import payload_feeds
 from cohortflow.operators import quality, refetch
 from cohortflow.plans.settings import open_run
