@@ -88,14 +88,15 @@ def alias_suggestions(
     """
     seen = reduce(DataFrame.union, (rows.select("campaign") for rows in tables)).where(F.col("campaign") != UNSPECIFIED)
     named = aliases.select(F.explode(F.array("raw_name", "canonical_name")).alias("campaign"))
-    unknown = materialize(seen.distinct().join(named.distinct(), "campaign", "left_anti"), "campaigns")
-    unknown = unknown.withColumn("name", F.lower("campaign"))
+    mentions = seen.withColumn("has_rule", F.lit(False)).union(named.withColumn("has_rule", F.lit(True)))
+    unknown = mentions.groupBy("campaign").agg(F.bool_or("has_rule").alias("has_rule")).where("NOT has_rule")
+    unknown = materialize(unknown.select("campaign"), "campaigns").withColumn("name", F.lower("campaign"))
     canonical = aliases.select(F.col("canonical_name").alias("suggestion"), F.lower("canonical_name").alias("other"))
 
     close = nearest(unknown.select("name"), canonical.select("other"), max_edits, per_campaign)
     position = F.row_number().over(Window.partitionBy("name").orderBy("distance", "suggestion"))
-    ranked = match(close, canonical.distinct(), ["other"], "inner").withColumn("position", position)
-    best = unknown.join(ranked.where(F.col("position") <= per_campaign), "name", "left")
+    ranked = match(close, canonical.distinct().hint("merge"), ["other"], "inner").withColumn("position", position)
+    best = unknown.join(ranked.where(F.col("position") <= per_campaign).hint("merge"), "name", "left")
     return best.select("campaign", F.coalesce("position", F.lit(1)).alias("position"), "suggestion", "distance")
 
 

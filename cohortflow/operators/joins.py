@@ -56,4 +56,5 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         copies = placed.withColumn(tiles[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
         return copies.drop(*cuts).repartition(tasks, *keys, *tiles)
 
-    return dealt(left, 0).join(dealt(right, 1), [*keys, *tiles]).drop(*tiles)
+    # Spark's size estimate overlooks the copies, so it must not choose a broadcast by it.
+    return dealt(left, 0).join(dealt(right, 1).hint("merge"), [*keys, *tiles]).drop(*tiles)

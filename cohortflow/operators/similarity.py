@@ -7,11 +7,15 @@ Names are joined on those, which keeps common parts such as an app's name out of
 Two names can lose all their grams only if both are short. Those meet on what is left after k deletions instead.
 
 Numbered series such as ``promo_001`` to ``promo_999`` are all within three edits of each other. To find just the
-nearest few, names therefore first look one edit away, and only those that find too few search further.
+nearest few, names therefore first look one edit away, and only those that find too few search an edit further.
+
+Spark's size estimates overlook the many keys per name, and would have it gather them on the driver for a
+broadcast. So every join of names or their keys asks for a merge.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,36 +28,56 @@ _GRAM = 3
 _PADDING = "\x00" * (_GRAM - 1)
 # Hashing a name around each of its places takes quadratic time, so longer names go straight to the full search.
 _LONGEST_GAPPED = 256
+# The 64-bit words of a name's sketch, in which each pair of neighbouring characters sets one bit.
+_SKETCH = tuple(f"sketch{word}" for word in range(4))
 
 
 def nearest(names: DataFrame, others: DataFrame, max_edits: int, count: int) -> DataFrame:
     """Those rows of :func:`within_edits` that are among their name's ``count`` nearest, with all that tie."""
     adjacent = materialize(_within_one_edit(names, others).where(F.col("distance") <= max_edits), "adjacent-names")
-    settled = adjacent.groupBy("name").count().where(F.col("count") >= count).select("name")
-    further = within_edits(names.toDF("name").join(settled, "name", "left_anti"), others, max_edits)
+    settled = _settled(adjacent, count)
+    further = within_edits(names.toDF("name").join(settled, "name", "left_anti"), others, max_edits, enough=count)
     rank = F.rank().over(Window.partitionBy("name").orderBy("distance"))
     ranked = adjacent.join(settled, "name", "left_semi").union(further).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= count).drop("rank")
 
 
-def within_edits(names: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
+def within_edits(names: DataFrame, others: DataFrame, max_edits: int, enough: int | None = None) -> DataFrame:
     """Every ``name`` of one single-column table and ``other`` of another whose ``distance`` is at most ``max_edits``.
 
     The distance counts code points inserted, deleted or replaced. Nulls match nothing, and repeats count once.
-    Both tables are read several times, so pass stored ones.
+    With ``enough``, the search widens from two edits on, and ends for a name once it has that many pairs.
     """
     sides = [rows.toDF("text").withColumn("is_other", F.lit(side)) for rows, side in ((names, False), (others, True))]
-    texts = sides[0].union(sides[1]).dropna().distinct()
-    keys = materialize(_rare_grams(texts, max_edits).union(_remainders(texts, max_edits)), "name-keys")
-    length = F.length("text")
+    texts = materialize(sides[0].union(sides[1]).dropna().distinct(), "names")
+    keys = materialize(_rare_grams(texts, max_edits).unionByName(_remainders(texts, max_edits)), "name-keys")
+    probes = keys.where("NOT is_other").drop("is_other").withColumnRenamed("text", "name")
+    index = keys.where("is_other").drop("is_other").withColumnRenamed("text", "other")
+    found = []
+    for edits in range(2, max_edits) if enough else ():
+        pairs = materialize(_search(probes, index, edits), "close-names")
+        settled = _settled(pairs, enough)
+        found.append(pairs.join(settled, "name", "left_semi"))
+        probes = materialize(probes.join(settled, "name", "left_anti"), "name-keys")
+    return reduce(DataFrame.union, found, _search(probes, index, max_edits))
+
+
+def _settled(pairs: DataFrame, enough: int) -> DataFrame:
+    return pairs.groupBy("name").count().where(F.col("count") >= enough).select("name").hint("merge")
+
+
+def _search(probes: DataFrame, index: DataFrame, edits: int) -> DataFrame:
+    """The pairs within ``edits``, from the keys that are ``needed_from`` that many edits or fewer."""
+    probes, index = (keys.where(F.col("needed_from") <= edits).drop("needed_from") for keys in (probes, index))
     # With the length in the key, names of very different lengths never meet, and a frequent gram is spread out.
-    nearby = F.explode(F.sequence(length - max_edits, length + max_edits))
-    probes = keys.where("NOT is_other").select(F.col("text").alias("name"), "key", "at", nearby.alias("length"))
-    index = keys.where("is_other").select(
-        F.col("text").alias("other"), "key", F.col("at").alias("to"), length.alias("length")
-    )
-    candidates = tiled_join(probes, index, ["key", "length"]).where(F.abs(F.col("at") - F.col("to")) <= max_edits)
-    return _verified(candidates, max_edits)
+    probes = probes.withColumn("length", F.explode(F.sequence(F.length("name") - edits, F.length("name") + edits)))
+    theirs = {word: f"other_{word}" for word in _SKETCH}
+    index = index.withColumn("length", F.length("other")).withColumnsRenamed({"at": "to", **theirs})
+    # An edit parts at most two pairs of neighbours, which rules most candidates out far faster than measuring them.
+    lost = sum(F.bit_count(F.col(mine).bitwiseAND(F.bitwise_not(other))) for mine, other in theirs.items())
+    gained = sum(F.bit_count(F.col(other).bitwiseAND(F.bitwise_not(mine))) for mine, other in theirs.items())
+    is_plausible = (lost <= 2 * edits) & (gained <= 2 * edits) & (F.abs(F.col("at") - F.col("to")) <= edits)
+    return _verified(tiled_join(probes, index, ["key", "length"]).where(is_plausible), edits)
 
 
 def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
@@ -72,7 +96,6 @@ def _within_one_edit(names: DataFrame, others: DataFrame) -> DataFrame:
         return places.select(text, F.explode(F.array_distinct(F.array(*gaps))).alias("gap"))
 
     probes, index = gapped(names, "name", _LONGEST_GAPPED), gapped(others, "other", _LONGEST_GAPPED + 1)
-    # Spark's size estimate overlooks the many gaps per name, so it must not choose a broadcast by it.
     return _verified(probes.join(index.hint("merge"), "gap"), 1)
 
 
@@ -80,9 +103,17 @@ def _rare_grams(texts: DataFrame, max_edits: int) -> DataFrame:
     padded = F.concat(F.lit(_PADDING), "text", F.lit(_PADDING))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM}}}))."), 1)
     grams = texts.select("*", F.posexplode(overlapping).alias("at", "key"))
-    counted = match(grams, grams.groupBy("key").agg(F.count("*").alias("frequency")), ["key"], "inner")
-    rarity = F.row_number().over(Window.partitionBy(*texts.columns).orderBy("frequency", "key", "at"))
-    return counted.withColumn("rarity", rarity).where(F.col("rarity") <= _GRAM * max_edits + 1).select(*grams.columns)
+    frequencies = materialize(grams.groupBy("key").agg(F.count("*").alias("frequency")), "gram-counts")
+    by_rarity = Window.partitionBy(*texts.columns).orderBy("frequency", "key", "at")
+    whole = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.pmod(F.hash(F.substring("key", 1, 2)), 64 * len(_SKETCH))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = (F.bit_or(F.when(F.shiftright(place, 6) == at, bit).otherwise(0)) for at in range(len(_SKETCH)))
+    sketch = (word.over(whole).alias(name) for word, name in zip(words, _SKETCH))
+    needed_from = F.ceil((F.row_number().over(by_rarity) - 1) / _GRAM).alias("needed_from")
+    # Of a left join only the frequencies can be broadcast, and their size is known.
+    ranked = match(grams, frequencies, ["key"]).select(*grams.columns, needed_from, *sketch)
+    return ranked.where(F.col("needed_from") <= max_edits)
 
 
 def _remainders(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -97,4 +128,5 @@ def _remainders(texts: DataFrame, max_edits: int) -> DataFrame:
     # No gram stands anywhere near this position, so the two kinds of key never meet.
     nowhere = F.lit(-max_edits - 1)
     short = texts.where(F.length("text") <= longest)
-    return short.select("*", nowhere.alias("at"), F.explode(F.array_distinct(F.transform(masks, without))).alias("key"))
+    keys = short.select("*", nowhere.alias("at"), F.explode(F.array_distinct(F.transform(masks, without))).alias("key"))
+    return keys.withColumns({"needed_from": F.length("text") - F.length("key"), **dict.fromkeys(_SKETCH, F.lit(0))})

@@ -1,12 +1,13 @@
 """The edit-distance join against comparing all pairs, and the alias suggestions built on it."""
 
 import random
+import re
 from itertools import product
 from unittest import mock
 
 import pytest
 
-from cohortflow import schemas
+from cohortflow import schemas, session
 from cohortflow.operators import similarity
 from cohortflow.operators.campaigns import alias_suggestions
 from cohortflow.operators.similarity import nearest, within_edits
@@ -79,3 +80,25 @@ def test_unknown_campaigns_get_the_three_closest_canonical_names(spark):
         ("wíntér ", 1, "winter", 3),
         ("zzz", 1, None, None),
     ]
+
+
+def test_neither_names_nor_their_keys_are_gathered_for_a_broadcast(spark):
+    rules = frame(spark, schemas.CAMPAIGN_ALIASES, [{"raw_name": "old", "canonical_name": "winter_sale"}])
+    aliases, seen = (session.materialize(rows, "given") for rows in (rules, names(spark, ["wnter_sales!"])))
+    with mock.patch.object(session, "_written", wraps=session._written) as written:
+        suggestions = alias_suggestions([seen], aliases)
+    plans = [physical_plan(rows) for rows in (suggestions, *(call.args[0] for call in written.call_args_list))]
+    gathered = re.findall(r"BroadcastExchange\nInput .*", "".join(plans))
+    assert not [columns for columns in gathered if re.search("(text|name|other|campaign)#", columns)]
+    assert values(suggestions) == [("wnter_sales!", 1, "winter_sale", 3)]
+
+
+def test_a_name_with_enough_pairs_is_not_searched_further(spark):
+    others = names(spark, ["promo_1100", "promo_0011", "promo_1110", "promo_9900", "promo_9222"])
+    assert values(within_edits(names(spark, ["promo_0000", "promo_9999"]), others, 3, enough=2)) == [
+        ("promo_0000", "promo_0011", 2),
+        ("promo_0000", "promo_1100", 2),
+        ("promo_0000", "promo_9900", 2),
+        ("promo_9999", "promo_9222", 3),
+        ("promo_9999", "promo_9900", 2),
+    ]
