@@ -13,9 +13,11 @@ exceeds ``baseline_r2``, the same score without any spend.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 from math import tau
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -23,7 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cohortflow.config import Studio
 from cohortflow.functions.marketing import ORGANIC, network_name
 from cohortflow.functions.numbers import ratio
-from cohortflow.models.task_fits import solve_uplift
+from cohortflow.models.task_fits import solve_uplift, sums_of_products
 from cohortflow.operators.joins import match
 from cohortflow.schemas import DOUBLE, record
 from cohortflow.session import Scratch, materialize
@@ -33,9 +35,11 @@ HALF_SATURATIONS = (8.0, 2.0, 0.5)
 
 _SETTING = ("carry_over", "half_saturation")
 _BASELINE_TERMS = 11
-# Within so many days, the powers of a carry-over stay in the range of a double.
+# A market's days travel packed into rows of at most so many, however long its history is.
 _STRETCH_DAYS = 256
-_FIT = record(**dict.fromkeys(("weights", "baseline_weights", "uplift_installs", "standard_error"), ArrayType(DOUBLE)))
+_FIT = record(
+    holdout_error=DOUBLE, baseline_error=DOUBLE, uplift_installs=ArrayType(DOUBLE), standard_error=ArrayType(DOUBLE)
+)
 
 
 def organic_uplift(installs: DataFrame, spending: DataFrame, as_of: date, studio: Studio) -> DataFrame:
@@ -56,8 +60,8 @@ def market_uplift(
     """One row for every market and network in ``spend`` before ``as_of``; null is a value of either.
 
     ``organic`` holds ``installs`` by ``date``, and ``spend`` holds ``spend`` by ``date`` and ``network``. Where
-    nothing can be estimated, the row stays with null estimates and a ``status`` that says why. Spark
-    reduces the days to sums of products, so a task solves one market at one setting and holds no daily series.
+    nothing can be estimated, the row stays with null estimates and a ``status`` that says why. Stretches of
+    days are reduced to sums of products, so a task solves one market at one setting without its daily series.
     """
     network = network_name(F.col("network"), studio).alias("network")
     causes = spend.select(*market, "date", F.lit(True).alias("is_spend"), network, F.col("spend").alias("amount"))
@@ -70,9 +74,9 @@ def market_uplift(
         series = scratch.table(daily.agg(amount.alias("amount")))
         days = scratch.table(_known_days(series, market, gaps_are_zero))
         networks = scratch.table(_networks(series, days, market))
-        design = scratch.table(_design(_lingering(series, days, networks, market), days, market))
-        solved = scratch.table(_solve(design, days, market))
-        fits = materialize(_estimates(networks, days, _best_setting(solved, design, market), market), "uplift")
+        stretches = _stretches(_gains(series, days, networks, market), days, market)
+        solved = scratch.table(_solve(_sums_of_products(stretches, market), market))
+        fits = materialize(_estimates(networks, days, _best_setting(solved, days, market), market), "uplift")
     supported = F.expr("holdout_r2 > baseline_r2 AND uplift_installs > 2 * standard_error")
     return fits.select(
         *market,
@@ -92,10 +96,6 @@ def market_uplift(
     )
 
 
-def _each(name: str, values: Sequence[float]) -> Column:
-    return F.explode(F.lit(list(values))).alias(name)
-
-
 def _known_days(series: DataFrame, market: Sequence[str], gaps_are_zero: bool) -> DataFrame:
     """The days with known ``installs``. Their ``variables`` are weekdays, trend, bend, yearly wave and installs."""
     days = series.where("NOT is_spend AND amount IS NOT NULL").select(*market, "day", F.col("amount").alias("installs"))
@@ -116,7 +116,8 @@ def _paid(series: DataFrame) -> DataFrame:
 
 def _networks(series: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
     """Each network's ``usual`` level and ``spend`` on known days. Those with such spend get a ``position``."""
-    paid = match(_paid(series), days.select(*market, "day", "installs"), [*market, "day"])
+    # Days compress so well that Spark would otherwise take millions of them for small enough to broadcast.
+    paid = match(_paid(series), days.select(*market, "day", "installs").hint("merge"), [*market, "day"])
     networks = paid.groupBy(*market, "network").agg(
         F.expr("bround(sum(if(installs IS NULL, 0, amount)), 6)").alias("spend"),
         F.expr("avg(nullif(amount, 0))").alias("usual"),
@@ -126,81 +127,88 @@ def _networks(series: DataFrame, days: DataFrame, market: Sequence[str]) -> Data
     return networks.withColumn("position", F.when(active, position))
 
 
-def _lingering(series: DataFrame, days: DataFrame, networks: DataFrame, market: Sequence[str]) -> DataFrame:
-    """Per known day, network and carry-over, the moving average of all spend so far, starting at the first day's."""
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"stretch": F.floor(F.col("day") / _STRETCH_DAYS), "place": F.pmod("day", _STRETCH_DAYS)})
+
+
+def _gains(series: DataFrame, days: DataFrame, networks: DataFrame, market: Sequence[str]) -> DataFrame:
+    """What a network's lingering spend ``gains`` at a ``place`` of a ``stretch``, by carry-over and in usual levels.
+
+    Lingering spend is the moving average of all spend so far, starting at the first day's. A stretch gains its own
+    days' spend, and on its first day whatever is left of all earlier stretches.
+    """
     starts = series.groupBy(*market).agg(F.min("day").alias("first_day"))
-    active = match(networks.where("position IS NOT NULL"), starts, market)
-    paid = match(_paid(series), active, [*market, "network"], "inner")
-    known = match(days.select(*market, "day", F.lit(0.0).alias("amount")), active, market, "inner")
-    rows = paid.unionByName(known).groupBy(*market, "position", "usual", "first_day", "day")
-    rows = rows.agg(F.sum("amount").alias("amount")).select("*", _each("carry_over", CARRY_OVERS))
-
-    # A running sum gives what lingers from the day's own stretch; the end of every earlier stretch adds the rest.
-    day, carry_over, keys = F.col("day"), F.col("carry_over"), [*market, "position", "carry_over"]
-    rows = rows.repartition(*keys).withColumn("stretch", F.floor(day / _STRETCH_DAYS))
-    history, stretch = Window.partitionBy(*keys).orderBy(day), Window.partitionBy(*keys, "stretch").orderBy(day)
-    fresh = F.col("amount") * F.when(day == F.col("first_day"), 1).otherwise(1 - carry_over)
-    fading = F.when(carry_over > 0, F.pow(carry_over, F.pmod(day, _STRETCH_DAYS)))
-    rows = rows.withColumn("recent", F.coalesce(fading * F.sum(fresh / fading).over(stretch), fresh))
-    rows = rows.withColumn("end", F.when(F.lead("stretch").over(history) > F.col("stretch"), F.struct(day, "recent")))
-    rows = rows.withColumn("ends", F.collect_list("end").over(history.rowsBetween(Window.unboundedPreceding, -1)))
-    lingering = F.aggregate("ends", "recent", lambda total, end: total + end.recent * F.pow(carry_over, day - end.day))
-    return rows.select(*keys, "day", "usual", lingering.alias("lingering"))
-
-
-def _design(lingering: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
-    """The known days at each setting, their ``variables`` extended by how near to its ceiling each network is."""
-    levels = F.sort_array(F.collect_list(F.struct("position", "lingering", "usual")))
-    spending = lingering.groupBy(*market, "day", "carry_over").agg(levels.alias("levels"))
-    rows = match(spending, days, [*market, "day"], "inner").select("*", _each("half_saturation", HALF_SATURATIONS))
-    pressures = F.transform("levels", lambda at: at.lingering / (at.lingering + F.col("half_saturation") * at.usual))
-    return rows.withColumn("variables", F.concat("variables", pressures)).drop("levels")
-
-
-def _sums_of_products(rows: DataFrame, keys: Sequence[str], first_row: int = 0) -> DataFrame:
-    """The lower triangle of the variables' Gram matrix from ``first_row`` on, for held-out and other days apart."""
-    cells = rows.select(*keys, "held_out", "variables", F.posexplode("variables").alias("row", "one"))
-    cells = cells.where(F.col("row") >= first_row).select("*", F.posexplode("variables").alias("column", "other"))
-    triangle = cells.where(F.col("column") <= F.col("row")).groupBy(*keys, "held_out", "row", "column")
-    return triangle.agg(F.sum(F.col("one") * F.col("other")).alias("total"))
-
-
-def _solve(design: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
+    active = match(networks.where("position IS NOT NULL"), starts, market).hint("shuffle_hash")
+    paid = _in_stretches(match(_paid(series).where("amount > 0"), active, [*market, "network"], "inner"))
+    rates = {f"gain{at}": carry_over for at, carry_over in enumerate(CARRY_OVERS)}
+    level, is_first = F.col("amount") / F.col("usual"), F.col("day") == F.col("first_day")
+    own = paid.withColumns({name: level * F.when(is_first, 1).otherwise(1 - rate) for name, rate in rates.items()})
+
+    def left_after(wait: Column) -> list[Column]:
+        return [F.sum(F.col(name) * F.pow(rate, wait)).alias(name) for name, rate in rates.items()]
+
+    ends = own.groupBy(*market, "position", (F.col("stretch") + 1).alias("next"))
+    ends = ends.agg(*left_after(_STRETCH_DAYS - F.col("place")))
+    known = _in_stretches(days).select(*market, "stretch").distinct()
+    later = match(ends, known.hint("merge"), market, "inner").where("stretch >= next")
+    carried = later.groupBy(*market, "position", "stretch").agg(*left_after(F.expr("stretch - next") * _STRETCH_DAYS))
+    columns = *market, "stretch", "place", "position", F.array(*rates).alias("gains")
+    return own.select(*columns).union(carried.withColumn("place", F.lit(0)).select(*columns))
+
+
+def _stretches(gains: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
+    """One row per market and stretch with known days, which holds its ``days`` and its ``spend`` as flat matrices."""
+    day = F.concat(F.array("place", F.col("held_out").cast("double")), "variables").alias("days")
+    gain = F.concat(F.array("place", F.col("position").cast("double")), "gains").alias("spend")
+    known = _in_stretches(days).select(*market, "stretch", day)
+    rows = known.unionByName(gains.select(*market, "stretch", gain), allowMissingColumns=True)
+    matrices = (F.flatten(F.collect_list(name)).alias(name) for name in ("days", "spend"))
+    return rows.groupBy(*market, "stretch").agg(*matrices).where(F.size("days") > 0)
+
+
+def _sums_of_products(stretches: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Each stretch's ``sums`` at each setting. Only these are repeated per setting, never the days."""
+
+    @F.arrow_udf(ArrayType(ArrayType(DOUBLE)))
+    def multiplied(days: pa.Array, spend: pa.Array) -> pa.Array:
+        known = (flat.values.to_numpy().reshape(-1, _BASELINE_TERMS + 3) for flat in days)
+        gains = (flat.values.to_numpy().reshape(-1, len(CARRY_OVERS) + 2) for flat in spend)
+        sums = [list(sums_of_products(*stretch, CARRY_OVERS, HALF_SATURATIONS)) for stretch in zip(known, gains)]
+        return pa.array(sums, pa.list_(pa.list_(pa.float64())))
+
+    sums = stretches.select(*market, F.posexplode(multiplied("days", "spend")).alias("setting", "sums"))
+    choices = zip(_SETTING, zip(*product(CARRY_OVERS, HALF_SATURATIONS)))
+    return sums.withColumns({name: F.get(F.lit(list(values)), "setting") for name, values in choices}).drop("setting")
+
+
+def _solve(sums: DataFrame, market: Sequence[str]) -> DataFrame:
     """The fit of every market with enough days, at every setting."""
     keys = [*market, *_SETTING]
 
-    def solve(sums: pd.DataFrame) -> pd.DataFrame:
-        fit = solve_uplift(sums, _BASELINE_TERMS)
-        return sums[keys].head(1).assign(**{name: [fit[name]] for name in fit}) if fit else pd.DataFrame()
+    def solve(key: tuple, stretches: pd.DataFrame) -> pd.DataFrame:
+        fit = solve_uplift(stretches["sums"].tolist(), _BASELINE_TERMS)
+        return pd.DataFrame([dict(zip(keys, key)) | fit] if fit else [])
 
-    baseline = _sums_of_products(days, market).select("*", _each("carry_over", CARRY_OVERS))
-    baseline = baseline.select("*", _each("half_saturation", HALF_SATURATIONS))
-    sums = baseline.unionByName(_sums_of_products(design, keys, _BASELINE_TERMS + 1))
-    return sums.groupBy(*keys).applyInPandas(solve, StructType([*sums.select(*keys).schema, *_FIT]))
+    # A market's settings share most of their sums, so they compress well if they travel together.
+    groups = sums.repartition(*market).groupBy(*keys) if market else sums.groupBy(*keys)
+    return groups.applyInPandas(solve, StructType([*sums.select(*keys).schema, *_FIT]))
 
 
-def _best_setting(solved: DataFrame, design: DataFrame, market: Sequence[str]) -> DataFrame:
+def _best_setting(solved: DataFrame, days: DataFrame, market: Sequence[str]) -> DataFrame:
     """Each market's fit that explains most of the held-out days' variance; the scores are null if there is none."""
-
-    def explained(weights: str) -> Column:
-        parts = F.transform(weights, lambda weight, at: weight * F.col("variables")[at])
-        error = F.aggregate(parts, "installs", lambda rest, part: rest - part)
-        return 1 - F.try_divide(F.avg(F.pow(error, 2)), F.var_pop("installs"))
-
-    keys = [*market, *_SETTING]
-    scores = match(design.where("held_out"), solved, keys, "inner").groupBy(*keys)
-    scores = scores.agg(explained("weights").alias("holdout_r2"), explained("baseline_weights").alias("baseline_r2"))
+    spreads = days.where("held_out").groupBy(*market).agg((F.count("*") * F.var_pop("installs")).alias("spread"))
+    scores = {f"{name}_r2": 1 - F.try_divide(f"{name}_error", "spread") for name in ("holdout", "baseline")}
     # Of settings that do equally well, the one with the least delay and the least saturation is taken.
     order = F.expr("bround(coalesce(holdout_r2, 0), 9)").desc(), "carry_over", F.desc("half_saturation")
     rank = F.row_number().over(Window.partitionBy(*market).orderBy(*order))
-    return match(solved, scores, keys).withColumn("rank", rank).where("rank = 1")
+    return match(solved, spreads, market).withColumns(scores).withColumn("rank", rank).where("rank = 1")
 
 
 def _estimates(networks: DataFrame, days: DataFrame, best: DataFrame, market: Sequence[str]) -> DataFrame:
     """Every network's estimates, with a ``status`` of ``fitted`` or the reason why it has none."""
     totals = days.groupBy(*market).agg(F.count("*").alias("days"), F.sum("installs").alias("organic_installs"))
     rows = match(match(networks, totals, market), best, market)
-    status = F.when(F.isnull("days"), "no installs").when(F.isnull("weights"), "too few days")
+    status = F.when(F.isnull("days"), "no installs").when(F.isnull("uplift_installs"), "too few days")
     rows = rows.withColumn("status", status.when(F.isnull("position"), "no spend").otherwise("fitted"))
     own = {name: F.nanvl(F.get(name, "position"), F.lit(None)) for name in ("uplift_installs", "standard_error")}
     shared = ("organic_installs", *_SETTING, "holdout_r2", "baseline_r2")

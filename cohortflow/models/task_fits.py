@@ -1,13 +1,14 @@
-"""The two small fits that run in NumPy inside tasks, on curves and sums that Spark has already aggregated.
+"""The matrix products and small fits that run in NumPy inside tasks, on what Spark has already aggregated.
 
 This module imports nothing from the package and is shipped with the tasks by value, so executors
 need only NumPy, pandas and Arrow.
 """
 
 import sys
+from collections.abc import Sequence
+from math import isqrt
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,16 +45,40 @@ def fit_power_curves(curves: np.ndarray, grid_size: int = 257) -> dict[str, np.n
     return {"level": level, "exponent": exponent, "explained": level * overlap / (curves**2).sum(axis=1)}
 
 
-def solve_uplift(sums: pd.DataFrame, terms: int) -> dict[str, np.ndarray]:
-    """Solve one market at one setting from its sums of products; empty if it has too few days.
+def sums_of_products(
+    days: np.ndarray, spend: np.ndarray, carry_overs: Sequence[float], half_saturations: Sequence[float]
+) -> np.ndarray:
+    """One stretch of a market's days multiplied out, with a row for each carry-over and, within it, saturation.
 
-    ``sums`` holds the ``total`` per ``row``, ``column`` and whether its days are ``held_out``. The variables are the
-    baseline's ``terms``, of which the first seven mark the weekdays, then the installs, then each network's pressure.
-    ``weights`` and ``baseline_weights`` are fitted without the held-out days, and predict installs from the variables.
+    A row of ``days`` is a day's place in the stretch, whether it is held out, and its variables. A row of ``spend``
+    is a place, a network's position, and what its level gains there at each carry-over. The result lists the lower
+    triangle of the Gram matrix of variables and pressures, each cell for the other days and then for the held-out.
     """
-    size, part = sums["row"].max() + 1, sums["held_out"].astype(int)
-    grams = np.zeros((2, size, size))
-    grams[part, sums["row"], sums["column"]] = grams[part, sums["column"], sums["row"]] = sums["total"]
+    places, (paid_at, positions) = days[:, 0].astype(int), spend[:, :2].astype(int).T
+    levels = np.zeros((paid_at.max(initial=places.max()) + 1, positions.max(initial=-1) + 1, len(carry_overs)))
+    np.add.at(levels, (paid_at, positions), spend[:, 2:])
+    for lag in 2 ** np.arange(len(levels).bit_length()):
+        levels[lag:] += levels[:-lag] * np.power(carry_overs, lag)
+    pressures = (level / (level + half) for level in levels[places].transpose(2, 0, 1) for half in half_saturations)
+    variables = np.stack([np.hstack([days[:, 2:], pressure]) for pressure in pressures])
+    parts = (variables[:, days[:, 1] == held_out] for held_out in (0, 1))
+    grams = np.stack([part.transpose(0, 2, 1) @ part for part in parts], axis=-1)
+    return grams[:, np.tri(grams.shape[1], dtype=bool)].reshape(len(grams), -1)
+
+
+def solve_uplift(sums: Sequence[np.ndarray], terms: int) -> dict[str, np.ndarray | float]:
+    """Solve one market at one setting from its stretches' :func:`sums_of_products`; empty if it has too few days.
+
+    The variables are the baseline's ``terms``, of which the first seven mark the weekdays, then the installs, then
+    each network's pressure; a stretch may lack the last networks. ``holdout_error`` and ``baseline_error`` are the
+    held-out days' sums of squared errors, under fits that have not seen them.
+    """
+    totals = np.zeros(max(map(len, sums)))
+    for stretch in sums:
+        totals[: len(stretch)] += stretch
+    size = isqrt(len(totals))
+    grams, (rows, columns) = np.zeros((2, size, size)), np.tril_indices(size)
+    grams[:, rows, columns] = grams[:, columns, rows] = totals.reshape(-1, 2).T
     training, whole = grams[0], grams.sum(axis=0)
     days, exposure = whole[:7, :7].sum(), whole[:7, terms + 1 :].sum(axis=0)
 
@@ -65,15 +90,22 @@ def solve_uplift(sums: pd.DataFrame, terms: int) -> dict[str, np.ndarray]:
 
     controls, causes, outcome = _equivalent_rows(training, basis)
     weights, effects = _fit_with_positive_effects(controls, causes, outcome)
+    baseline_weights = _fit_with_positive_effects(controls, causes[:, :0], outcome)[0]
     every_day = _equivalent_rows(whole, basis)
     return {
-        "weights": np.concatenate([basis @ weights, [0], effects]),
-        "baseline_weights": basis @ _fit_with_positive_effects(controls, causes[:, :0], outcome)[0],
+        "holdout_error": _squared_error(grams[1], basis @ weights, effects),
+        "baseline_error": _squared_error(grams[1], basis @ baseline_weights, np.zeros_like(effects)),
         "uplift_installs": _fit_with_positive_effects(*every_day)[1] * exposure,
         "standard_error": _standard_errors(*every_day, days) * exposure,
     }
 
 
+def _squared_error(gram: np.ndarray, weights: np.ndarray, effects: np.ndarray) -> float:
+    # Large terms cancel here, so they get what extra precision the platform has.
+    miss = np.concatenate([weights, [-1], effects], dtype=np.longdouble)
+    return max(float(miss @ gram @ miss), 0.0)
+
+
 def _directions(gram: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
     """The singular values of the rows behind ``gram`` that exceed a share of the largest, and their directions."""
     squares, directions = np.linalg.eigh(gram)

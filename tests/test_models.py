@@ -16,6 +16,7 @@ from cohortflow.operators.cohorts import ADSET, COUNTRY, Cohorts
 from cohortflow.plans import predictions, sql
 from cohortflow.plans.settings import open_run, stored_cohorts
 from cohortflow.schemas import DOUBLE, MONEY, TEXT, record
+from cohortflow.session import Scratch
 from tests.support import TODAY, assert_same_rows, days_ago, fetch, frame, values
 
 COHORT = {"app": "Fernix", "platform": "iOS", "source": "Paid", "country": "us", "campaign": "c"}
@@ -319,6 +320,38 @@ def test_uplift_over_years_equals_a_daily_fit_although_no_task_holds_the_days(sp
     assert len(rows_in_groups) == 12 and max(rows_in_groups) < 200
 
 
+def test_uplift_scores_equal_daily_ones_although_no_day_is_stored_per_setting(spark, studio, monkeypatch):
+    chance, length = np.random.default_rng(9), 700
+    spend = (chance.exponential(100, (length, 2)) * (chance.random((length, 2)) < 0.4)).round(2)
+    spend[:450, 1] = 0
+    lingering = pd.DataFrame(spend).ewm(alpha=0.3, adjust=False).mean().to_numpy()
+    pressure = lingering / (lingering + 2 * spend.mean(axis=0, where=spend > 0))
+    installs = (500 + pressure @ [900, 600] + chance.normal(0, 3, length)).round()
+    days = [{"market_id": 1, "date": days_ago(length - day)} for day in range(length)]
+    organic = [{**day, "installs": int(count)} for day, count in zip(days, installs)]
+    paid = [{**days[day], "network": "ab"[at], "spend": spend[day, at]} for day, at in np.argwhere(spend)]
+
+    table, stored_rows = Scratch.table, []
+
+    def counted(scratch, rows):
+        stored_rows.append((stored := table(scratch, rows)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    tables = frame(spark, schemas.MARKET_INSTALLS, organic), frame(spark, schemas.MARKET_SPEND, paid)
+    fit = market_uplift(*tables, ["market_id"], TODAY, studio).first()
+
+    day = (TODAY - date(1970, 1, 1)).days - length + np.arange(length)
+    trend, year, held_out = (day - day.mean()) / 365.25, 2 * np.pi * day / 365.25, day // 7 % 4 == 0
+    baseline = np.column_stack([np.eye(7)[day % 7], trend, trend**2, np.sin(year), np.cos(year)])
+    assert (fit.carry_over, fit.half_saturation) == (0.7, 2)
+    for score, causes in ((fit.holdout_r2, pressure), (fit.baseline_r2, pressure[:, :0])):
+        weights, effects = task_fits._fit_with_positive_effects(*(x[~held_out] for x in (baseline, causes, installs)))
+        errors = (installs - baseline @ weights - causes @ effects)[held_out]
+        assert score == pytest.approx(1 - (errors**2).mean() / installs[held_out].var(), abs=1e-9)
+    assert max(stored_rows) <= len(organic) + len(paid)
+
+
 def test_local_markets_are_explained_better_with_their_spend(spark, duck, sample_dir):
     rows = predictions.market_organic_uplift(spark, sample_dir).toPandas()
     paying = duck.sql("SELECT market_id FROM market_spend WHERE date < '2017-03-01'").df()
