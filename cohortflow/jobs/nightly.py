@@ -13,14 +13,17 @@ from cohortflow.operators.cohorts import COUNTRY
 from cohortflow.session import run_together
 
 
-def nightly(run: Run, report_folder: str | None = None, incremental: bool = False) -> DataFrame:
+def nightly(
+    run: Run, report_folder: str | None = None, incremental: bool = False, with_history: bool = False
+) -> DataFrame:
     """Run every stage and return the refreshed cohort revenue.
 
     The later stages start only once all four loads have taken effect. Each stage gives the same
     outcome when repeated, so a stopped night is simply run again. An ``incremental`` night carries
-    lifetime value forward instead of reading all history.
+    lifetime value forward instead of reading all history. ``with_history``, tables that are new
+    are started from their stored rows while the deliveries are parsed.
     """
-    daily_load(run)
+    daily_load(run, with_history=with_history)
     cohort_revenue, _ = run_together(
         run.spark,
         lambda: carry_forward(run) if incremental else refresh_ltv(run, run.loaded_cohorts(COUNTRY)),

@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import DateRange
+from cohortflow.jobs.run import import_history
 from cohortflow.operators import merge
 from cohortflow.schemas import COUNT, DATE, MOMENT, TEXT, record
 from cohortflow.session import checkpoint
 from cohortflow.sources import sinks
 from cohortflow.sources.files import ConcurrentChangeError, Folder
 from cohortflow.sources.warehouse import Warehouse
-from tests.support import TODAY, assert_same_rows, at, days_ago, frame, partitions_opened, values
+from tests.support import TODAY, assert_same_rows, at, days_ago, frame, jobs_started, land, partitions_opened, values
 
 ROW = record(day=DATE, ad=TEXT, title=TEXT, spend=COUNT)
 KEY = ["day", "ad"]
@@ -171,3 +172,13 @@ def test_opening_a_table_finds_its_last_version_without_a_listing(reopen, monkey
     for version in range(1, 20):
         (versions / f"{version:010}.json").write_text("{}")
         assert reopen().version == version
+
+
+def test_history_is_imported_in_one_pass_however_many_months_it_has(run, landing_dir):
+    days = [None, TODAY, days_ago(7), days_ago(8), *(days_ago(30 * months) for months in range(1, 40))] * 2
+    land(landing_dir, "stored_installs", [{"install_date": day, "installs": count} for count, day in enumerate(days)])
+    assert jobs_started(run.spark, lambda: import_history(run, "installs")) == 1
+    table = run.warehouse.facts("installs")
+    assert values(table.read(), "installs", "install_date") == list(enumerate(days))
+    assert set(table.partitions) == {"unknown", *map(table.partition_of, filter(None, days))}
+    assert run.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
