@@ -48,7 +48,7 @@ def carry_forward(run: Run, grains: Sequence[Grain] = NIGHTLY_GRAINS) -> DataFra
     ledgers = {grain: cohort_sums.ledger_of(sums, grain, run.as_of) for grain in grains}
     benchmark = cohort_sums.benchmark_of(sums, run.as_of, run.studio)
     table = cohort_revenue_table(run)
-    table.replace_partitions(project_ledgers(ledgers, benchmark, run.studio.ltv))
+    table.commit(table.write(project_ledgers(ledgers, benchmark, run.studio.ltv), regroup=False))
     return table.read(_slices(run, grains))
 
 
@@ -96,14 +96,17 @@ def _updated_sums(run: Run, grains: Sequence[Grain]) -> DataFrame:
     shares = [f"{name} {partition}" for name in sources for partition in changed[name]]
     logger.info("ltv: reading %d changed partitions of installs and revenue", len(shares))
     installs, revenue = (
-        source.read(changed[name]).withColumn("share", F.concat(F.lit(f"{name} "), source.partition))
+        source.read(changed[name]).withColumns({"table": F.lit(name), "start": source.partition_start})
         for name, source in sources.items()
     )
     cohorts = Cohorts(installs, revenue, grains[0], run.as_of, run.studio)
-    terms = new_shares = cohort_sums.sums_of(cohorts, grains, "share")
+    partition = F.coalesce(*(F.when(F.col("table") == name, sources[name].partition_at("start")) for name in sources))
+    summed = cohort_sums.sums_of(cohorts, grains, "table", "start")
+    new_shares = table.write(summed.withColumn("share", F.concat_ws(" ", "table", partition)), regroup=False)
+    terms = table.read_written(new_shares)
     if continues:
-        terms = new_shares.unionByName(table.read([_RUNNING])).unionByName(cohort_sums.negated(table.read(shares)))
+        terms = terms.unionByName(table.read([_RUNNING])).unionByName(cohort_sums.negated(table.read(shares)))
     running = cohort_sums.compacted(terms, grains, run.as_of, run.studio.ltv).withColumn("share", F.lit(_RUNNING))
     superseded = [_RUNNING, *shares] if continues else table.partitions
-    table.replace_partitions(new_shares.unionByName(running), superseded, note)
+    table.commit(new_shares | table.write(running, regroup=False), superseded, note)
     return table.read([_RUNNING])

@@ -36,7 +36,10 @@ def sums_of(cohorts: Cohorts, grains: Sequence[Grain], *extra: str) -> DataFrame
     """The sums that the as-of date or a later one can need, apart for each value of the tables' ``extra`` columns."""
     model, days = cohorts.studio.ltv, F.datediff("date", "install_date")
     gross = (F.col("revenue") * TICKS_PER_DOLLAR).cast(_TICKS)
-    earnings = cohorts.revenue.withColumns({"days": days, "net": cohorts.net_revenue.cast(_TICKS), "gross": gross})
+    earnings = cohorts.revenue.withColumns({"days": days, "net": cohorts.net_revenue, "gross": gross})
+    # A double becomes a decimal by way of its text. Whole numbers that it holds exactly can skip that.
+    quickly = F.when(F.abs("net") < 2**53, F.col("net").cast("bigint").cast(_TICKS))
+    earnings = earnings.withColumn("net", quickly.otherwise(F.col("net").cast(_TICKS)))
     rows = cohorts.installs.withColumn("days", F.lit(0)).unionByName(earnings, allowMissingColumns=True)
 
     def entries(chosen: DataFrame, cohort_type: str, keys: Sequence[str], ticks: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cohortflow.jobs import ltv_refresh
 from cohortflow.jobs.incremental_ltv import carry_forward, nightly_changes
 from cohortflow.operators import cohort_sums
 from cohortflow.operators.cohorts import COUNTRY
+from cohortflow.sources.table import Table
 from tests.support import (
     TODAY,
     Stopped,
@@ -19,6 +21,7 @@ from tests.support import (
     days_ago,
     fetch,
     frame,
+    physical_plan,
     stop_before_commit,
     unreadable,
     values,
@@ -95,3 +98,11 @@ def test_an_old_cohort_keeps_one_row_per_horizon(run):
     cohorts = replace(run.loaded_cohorts(COUNTRY), revenue=frame(run.spark, schemas.REVENUE, rows))
     sums = cohort_sums.compacted(cohort_sums.sums_of(cohorts, [COUNTRY]), [COUNTRY], TODAY, run.studio.ltv)
     assert [age for (age,) in values(sums, "install_age")] == [*run.studio.ltv.horizons, 271]
+
+
+def test_purchases_are_summed_once_per_grain_and_once_for_the_benchmark(run):
+    store(run, {2: 11, 50: 11}, [(2, 1, 10), (50, 45, 10), (50, 3, 5 * 10**11)])
+    with mock.patch.object(Table, "_save", autospec=True, side_effect=Table._save) as saved:
+        totals = values(carry_forward(run, [COUNTRY]), "total_revenue")
+    assert sum(physical_plan(call.args[1]).count("revenue:decimal") for call in saved.call_args_list) == 2
+    assert totals == [(7,), (pytest.approx(35 * 10**10 + 7, abs=0.001),)]
