cohort_ltv_incremental: read only each grain's own sums

Symptom: Each night read all running sums four times: once per grain and twice for the benchmark curve.
Evidence: All cohort types shared the same files, so filters skipped nothing. At ten times sf0.1 those eight scans took 9,371,524 of 20,222,653 rows read.
Fix: Keep one partition of running sums per cohort type and give each reader its own. Sums stored in the old layout carry on without rereading history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1408 -> 1534 s, shuffle 3.57 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 1.67 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 805 MB; at 6 GB of input CPU 5150 -> 5125 s, shuffle 18.13 -> 18.13 GB, spill 5.92 -> 5.82 GB, read 33.88 -> 9.90 GB, longest task 67 -> 65 s, peak JVM execution memory of a task 973 -> 952 MB; with hot keys, at 1 GB of input CPU 1536 -> 1394 s, shuffle 3.59 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 1.65 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -4,6 +4,7 @@ The table ``ltv/sums`` holds running sums per cohort and, beside them, the *shar
 and revenue has in those sums. A night subtracts the shares of the partitions that have changed, reads just those
 partitions and adds their new shares. Sums, shares and the note of what they were made from change in one commit,
 so a stopped night counts nothing twice. Beyond the last horizon a cohort takes a few rows however old it grows.
+Each cohort type's running sums are a partition of their own, so a grain or the benchmark reads no other's rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +47,8 @@ def carry_forward(run: Run, grains: Sequence[Grain] = NIGHTLY_GRAINS) -> DataFra
     grains or business rules, or for a date before the last one.
     """
     sums, _ = run_together(run.spark, lambda: _updated_sums(run, grains), lambda: _keep_previous(run))
-    ledgers = {grain: cohort_sums.ledger_of(sums, grain, run.as_of) for grain in grains}
-    benchmark = cohort_sums.benchmark_of(sums, run.as_of, run.studio)
+    ledgers = {grain: cohort_sums.ledger_of(_running(sums, grain.cohort_type), grain, run.as_of) for grain in grains}
+    benchmark = cohort_sums.benchmark_of(_running(sums, cohort_sums.BENCHMARK), run.as_of, run.studio)
     table = cohort_revenue_table(run)
     table.commit(table.write(project_ledgers(ledgers, benchmark, run.studio.ltv), regroup=False))
     return table.read(_slices(run, grains))
@@ -83,14 +85,19 @@ def _sums_table(run: Run) -> Table:
     return run.warehouse.by_value("ltv/sums", StructType([*record(share=TEXT), *cohort_sums.SUMS]), "share")
 
 
-def _updated_sums(run: Run, grains: Sequence[Grain]) -> DataFrame:
+def _running(sums: Table, cohort_type: str) -> DataFrame:
+    """The partition with one cohort type's running sums. An older table has one for all types until it changes."""
+    return sums.read([f"{_RUNNING} {cohort_type}", _RUNNING])
+
+
+def _updated_sums(run: Run, grains: Sequence[Grain]) -> Table:
     table, sources = _sums_table(run), {name: run.warehouse.facts(name) for name in _SOURCES}
     rules = repr((replace(run.studio, look_back_days=0), sorted(grains, key=repr)))
     note = {"as_of": str(run.as_of), "rules": hashlib.sha256(rules.encode()).hexdigest()}
     continues = table.note.get("rules") == note["rules"] and table.note["as_of"] <= note["as_of"]
     note |= {name: source.contents for name, source in sources.items()}
     if note == table.note:
-        return table.read([_RUNNING])
+        return table
 
     changed = {name: source.changed_since(table.note[name] if continues else {}) for name, source in sources.items()}
     shares = [f"{name} {partition}" for name in sources for partition in changed[name]]
@@ -104,9 +111,13 @@ def _updated_sums(run: Run, grains: Sequence[Grain]) -> DataFrame:
     summed = cohort_sums.sums_of(cohorts, grains, "table", "start")
     new_shares = table.write(summed.withColumn("share", F.concat_ws(" ", "table", partition)), regroup=False)
     terms = table.read_written(new_shares)
+    so_far = [name for name in table.partitions if name.startswith(_RUNNING)]
     if continues:
-        terms = terms.unionByName(table.read([_RUNNING])).unionByName(cohort_sums.negated(table.read(shares)))
-    running = cohort_sums.compacted(terms, grains, run.as_of, run.studio.ltv).withColumn("share", F.lit(_RUNNING))
-    superseded = [_RUNNING, *shares] if continues else table.partitions
+        # One scan of all types would pack the files with the widest rows into the same tasks.
+        terms = reduce(DataFrame.union, [terms, *(table.read([name]) for name in so_far)])
+        terms = terms.unionByName(cohort_sums.negated(table.read(shares)))
+    running = cohort_sums.compacted(terms, grains, run.as_of, run.studio.ltv)
+    running = running.withColumn("share", F.concat_ws(" ", F.lit(_RUNNING), "cohort_type"))
+    superseded = [*so_far, *shares] if continues else table.partitions
     table.commit(new_shares | table.write(running, regroup=False), superseded, note)
-    return table.read([_RUNNING])
+    return table

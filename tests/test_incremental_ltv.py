@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.jobs import ltv_refresh
+from cohortflow.jobs import incremental_ltv, ltv_refresh
 from cohortflow.jobs.incremental_ltv import carry_forward, nightly_changes
 from cohortflow.operators import cohort_sums
 from cohortflow.operators.cohorts import COUNTRY
@@ -106,3 +106,37 @@ def test_purchases_are_summed_once_per_grain_and_once_for_the_benchmark(run):
         totals = values(carry_forward(run, [COUNTRY]), "total_revenue")
     assert sum(physical_plan(call.args[1]).count("revenue:decimal") for call in saved.call_args_list) == 2
     assert totals == [(7,), (pytest.approx(35 * 10**10 + 7, abs=0.001),)]
+
+
+def test_each_grain_and_the_benchmark_read_only_their_own_sums(run):
+    store(run, {2: 11, 3: None, 50: 11}, [(2, 1, 10), (2, 1, 10), (2, 0, None), (50, 45, 10)])
+    unnamed = SEGMENT | {"country": None, "campaign": None, "install_date": days_ago(2), "installs": 6}
+    run.warehouse.facts("installs").append(frame(run.spark, schemas.INSTALLS, [unnamed, unnamed, {}]))
+    with (
+        mock.patch.object(cohort_sums, "ledger_of", wraps=cohort_sums.ledger_of) as ledgers,
+        mock.patch.object(cohort_sums, "benchmark_of", wraps=cohort_sums.benchmark_of) as benchmark,
+    ):
+        assert_same_rows(fetch(carry_forward(run)), full_refresh(run))
+    scans = [call.args[0] for call in (*ledgers.call_args_list, *benchmark.call_args_list)]
+    files = [file for sums in scans for file in sums.inputFiles()]
+    assert len(files) == len(set(files))
+    types = [values(sums.select("cohort_type").distinct()) for sums in scans]
+    assert types == [[("Adset",)], [("Country",)], [("Benchmark",)]]
+
+
+def test_sums_that_share_one_partition_are_carried_on_and_an_emptied_type_is_cleared(run):
+    store(run, {2: 11, 50: 11}, [(2, 1, 10), (50, 45, 10)])
+    tonight = fetch(carry_forward(run))
+    sums = incremental_ltv._sums_table(run)
+    apart = [name for name in sums.partitions if name.startswith("running")]
+    sums.replace_partitions(sums.read(apart).withColumn("share", F.lit("running")), apart)
+    assert_same_rows(fetch(carry_forward(run)), tonight)
+
+    tomorrow = replace(run, as_of=days_ago(-1))
+    with unreadable(run.warehouse.facts("revenue").read()):
+        carried = fetch(carry_forward(tomorrow))
+    assert_same_rows(carried, full_refresh(tomorrow))
+
+    carry_forward(replace(run, as_of=days_ago(-200)))
+    kept = incremental_ltv._sums_table(run).partitions
+    assert [name for name in kept if name.startswith("running")] == ["running Country"]
