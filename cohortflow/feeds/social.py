daily_marketing_load: read the ad insights once

Symptom: New ad insights were scanned twice, once to stage the dated rows and once to find those without a readable date.
Evidence: At ten times sf0.1 the second scan read 219,783 rows to find 572.
Fix: The staging write puts undated rows in a folder of their own, which is not added to the table, and they are recorded from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 1299 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 1.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 298 -> 298 MB; at 6 GB of input CPU 3501 -> 3525 s, shuffle 11.41 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 33.87 -> 8.18 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1170 -> 1324 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 1.53 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 264 -> 264 MB.

@@ -63,13 +63,17 @@ def filter_accounts(insights: DataFrame, accounts: Sequence[str]) -> DataFrame:
     return insights.where(F.col("account_id").isin(*accounts))
 
 
-def insight_rows(insights: DataFrame, studio: Studio) -> DataFrame:
-    """The dated rows of the studio's accounts, typed and under the warehouse's column names."""
+def insight_rows(insights: DataFrame, studio: Studio, keep_undated: bool = False) -> DataFrame:
+    """The dated rows of the studio's accounts, typed and under the warehouse's column names.
+
+    With ``keep_undated`` the others stay too, and each holds the row as it was delivered in ``undated``.
+    """
     install = F.get(F.filter("unique_actions", lambda action: action["action_type"] == INSTALL_ACTION), 0)
+    day = read_date(F.col("date_start"))
     typed = filter_accounts(insights, studio.social.accounts).select(
         "insight_id",
         "fetched_at",
-        read_date(F.col("date_start")).alias("date"),
+        day.alias("date"),
         F.coalesce("country", country_in_name(F.col("campaign_name"))).alias("country"),
         F.lit(studio.social.network).alias("acquire_source"),
         "account_id",
@@ -79,8 +83,9 @@ def insight_rows(insights: DataFrame, studio: Studio) -> DataFrame:
         read_money(F.col("spend")).alias("spend"),
         F.when(install.isNull(), 0).otherwise(read_count(install["value"])).alias("installs"),
         *(read_count(F.col(field)).alias(name) for name, field in COUNT_FIELDS.items()),
+        F.when(day.isNull(), F.struct(*insights.columns)).alias("undated"),
     )
-    return typed.where(F.col("date").isNotNull())
+    return typed if keep_undated else typed.where(F.col("date").isNotNull()).drop("undated")
 
 
 def undated_insights(insights: DataFrame, studio: Studio) -> DataFrame:

@@ -44,17 +44,15 @@ def _revenue_arrivals(run: Run) -> DataFrame:
 def staged_insights(run: Run) -> DatedTable:
     """All ad figures that the social network has delivered so far, by their own date."""
     schema = social.insight_rows(empty_frame(run.spark, schemas.AD_INSIGHTS), run.studio).schema
-    staged = run.warehouse.by_day("staged/ad_insights", schema, "date")
+    staged = partial(run.warehouse.by_day, "staged/ad_insights", column="date")
 
     def stage(new: DataFrame) -> None:
-        run_together(
-            run.spark,
-            partial(staged.append, social.insight_rows(new, run.studio), regroup=False),
-            partial(record_findings, run, "ad_insights", UNDATED_ROWS, social.undated_insights(new, run.studio)),
-        )
+        rows = social.insight_rows(new, run.studio, keep_undated=True)
+        undated = staged(rows.schema).append_dated(rows).select("undated.*")
+        record_findings(run, "ad_insights", UNDATED_ROWS, social.undated_insights(undated, run.studio))
 
     for_new_files(run, run.landing.table_files("ad_insights"), "staged/ad_insights", stage)
-    return staged
+    return staged(schema)
 
 
 def staged_spend(run: Run) -> list[DatedTable]:

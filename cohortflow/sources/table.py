@@ -81,13 +81,18 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows. Stored ones are rewritten only to merge a partition that many appends have fragmented."""
+    def append(self, rows: DataFrame, regroup: bool = True, hold_back: Iterable[str] = ()) -> Contents:
+        """Add rows. Stored ones are rewritten only to merge a partition that many appends have fragmented.
+
+        The partitions named in ``hold_back`` are written but not added, and are returned for :meth:`read_written`.
+        """
         written = self.write(rows, regroup=regroup)
+        held = {name: written.pop(name) for name in hold_back if name in written}
         self.commit({name: self.contents.get(name, []) + new for name, new in written.items()})
         fragmented = [name for name in written if len(self.contents[name]) > _MAX_FOLDERS_PER_PARTITION]
         if fragmented:
             self.replace_partitions(self.read(fragmented))
+        return held
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[str] = (), note: dict | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others named in ``also_clear``."""
@@ -163,6 +168,10 @@ class DatedTable(Table):
     def covers(self, days: DateRange) -> Column:
         return self._day.between(days.first, days.last)
 
+    def append_dated(self, rows: DataFrame) -> DataFrame:
+        """Add the rows that have a date and return the others, computing ``rows`` once and shuffling nothing."""
+        return self.read_written(self.append(rows, regroup=False, hold_back=[_UNNAMED]))
+
     def read_days(self, days: DateRange) -> DataFrame:
         """The rows of some days. Other partitions are neither listed nor opened."""
         first, last = self.partition_of(days.first), self.partition_of(days.last)
