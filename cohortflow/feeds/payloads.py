nightly_load_ltv_report: stage and audit payloads in one pass

Symptom: Each feed's parsed payloads were cached whole and read four times: to count faults, stage rows, list suspect payloads and list undated rows.
Evidence: At ten times sf0.1 tasks read 454 MB, mostly from that cache, which grows with the delivery. Filling and counting it took three stages per feed.
Fix: The staging write now sets suspect payloads and undated rows aside itself, and both are recorded from those few rows. The pages are no longer cached, and the log line no longer counts them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1331 -> 1338 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 1.69 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4171 -> 4010 s, shuffle 13.50 -> 13.46 GB, spill 0.33 -> 0.46 GB, read 35.95 -> 10.25 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1434 -> 1427 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 1.75 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cohortflow.functions.json_rows import quote_fractions, row_array
 from cohortflow.functions.parsing import read_date
-from cohortflow.schemas import DATE, INT, TEXT, VENDOR_PAYLOADS, record
+from cohortflow.schemas import COUNT, DATE, INT, TEXT, VENDOR_PAYLOADS, record
 
 # Where a feed's response holds its rows. None means that the body itself is the array.
 ROW_FIELDS = {"installs": "results", "revenue": "results", "ad_revenue": None}
@@ -28,6 +28,9 @@ TRUNCATED_ROWS = 49_999
 ORIGIN = ("payload_id", "row_pos", "fetched_at")
 ARRIVAL_ORDER = ("fetched_at", "payload_id", "row_pos")
 
+# The columns that with_status adds.
+PAGE_STATUS = record(row_count=COUNT, status=TEXT)
+
 _REQUEST = ("payload_id", "feed", "fetched_at", "app", "platform", "channel")
 _REQUEST_TYPES = {name: VENDOR_PAYLOADS[name].dataType for name in _REQUEST}
 
@@ -75,14 +78,26 @@ class Feed:
     def rows(self, payloads: DataFrame) -> DataFrame:
         return self.dated_rows(self.pages(payloads))
 
-    def dated_rows(self, pages: DataFrame) -> DataFrame:
-        """One ``row`` per array element whose dates are readable, with its ``row_pos``, ``row_date`` and request."""
-        dated = _elements(pages).where(self._is_dated(F.col("row")))
-        return dated.withColumn("row_date", read_date(F.col("row")[self.date_fields[0]])) if self.date_fields else dated
+    def dated_rows(self, pages: DataFrame, keep_rejects: bool = False) -> DataFrame:
+        """One ``row`` per array element whose dates are readable, with its ``row_pos``, ``row_date`` and request.
+
+        ``keep_rejects`` adds each page's ``status`` and ``row_count``, and the *rejects*, which have no ``row_date``:
+        all other elements, and one row for each suspect page. :func:`split_rejects` tells them apart.
+        """
+        row = F.col("row")
+        if keep_rejects:
+            # A suspect page may have sound rows only, so an added null element stands for the page itself.
+            listed = F.when(F.col("status") == "ok", F.col("rows")).otherwise(F.array_append("rows", F.lit(None)))
+            each = F.posexplode_outer(listed).alias("row_pos", "row")
+            elements = with_status(pages).select(*_REQUEST, each, *PAGE_STATUS.names)
+            return elements.withColumn("row_date", F.when(self._is_dated(row), read_date(row[self.date_fields[0]])))
+        dated = _elements(pages).where(self._is_dated(row))
+        return dated.withColumn("row_date", read_date(row[self.date_fields[0]])) if self.date_fields else dated
 
     def undated_rows(self, pages: DataFrame) -> DataFrame:
-        """The elements that :meth:`dated_rows` leaves out, in the form of :func:`set_aside`."""
-        return set_aside(_elements(pages).where(~self._is_dated(F.col("row"))), "payload_id")
+        """What :meth:`dated_rows` leaves out of pages or of their elements, in the form of :func:`set_aside`."""
+        elements = _elements(pages) if "rows" in pages.columns else pages
+        return set_aside(elements.where(~self._is_dated(F.col("row"))), "payload_id")
 
     def has_undated_rows(self) -> Column:
         return F.exists("rows", lambda row: ~self._is_dated(row))
@@ -96,6 +111,12 @@ def _elements(pages: DataFrame) -> DataFrame:
     return pages.select(*_REQUEST, F.posexplode("rows").alias("row_pos", "row"))
 
 
+def split_rejects(rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The suspect pages, with their status, and the undated elements among the rejects of :meth:`Feed.dated_rows`."""
+    is_element = F.coalesce(F.col("row_pos") < F.col("row_count"), F.lit(False))
+    return rejects.where(~is_element), rejects.where(is_element).select(*_REQUEST, "row_pos", "row")
+
+
 def set_aside(rows: DataFrame, id_column: str) -> DataFrame:
     """Rows that cannot be loaded, as JSON beside the id of their delivery, for someone to inspect."""
     return rows.select(F.col(id_column).alias("source_id"), "fetched_at", F.to_json(F.struct("*")).alias("record"))

@@ -5,11 +5,22 @@ from unittest import mock
 
 import pytest
 
-from cohortflow.feeds import social
+from cohortflow.feeds import analytics, payloads, social
 from cohortflow.jobs import intake
 from cohortflow.jobs.daily_load import staged_insights
 from cohortflow.sources.table import Table
-from tests.support import TODAY, Stopped, assert_same_rows, at, fetch, land, physical_plan, stop_before_commit, values
+from tests.support import (
+    TODAY,
+    Stopped,
+    assert_same_rows,
+    at,
+    fetch,
+    land,
+    payload,
+    physical_plan,
+    stop_before_commit,
+    values,
+)
 
 
 def plans_written(action: Callable[[], object]) -> list[str]:
@@ -54,3 +65,42 @@ def test_undated_insights_are_recorded_after_a_stop_that_followed_the_staging(ru
         staged_insights(run)
     assert set(values(staged_insights(run).read(), "insight_id")) == {(0,)}
     assert values(intake.findings(run, "ad_insights", intake.UNDATED_ROWS).read(), "source_id") == [(1,), (1,)]
+
+
+def test_payloads_are_staged_and_audited_in_one_uncached_pass(run, landing_dir):
+    feed, dated = analytics.revenue_feed(run.studio), {"day": str(TODAY), "birth_day": "2016-01-05"}
+    mixed = [dated, None, {}, 7, dated | {"birth_day": ""}, dated | {"day": "2017-02-30"}, None]
+    cut_short = [dated] * payloads.TRUNCATED_ROWS
+    bodies = [*({"results": rows} for rows in ([dated], mixed, [], cut_short)), None, "", '{"results": [']
+    pages = [payload(number, "revenue", body) for number, body in enumerate(bodies)]
+    others = [payload(None, "revenue", {"results": [dated, {}]}), payload(9, "installs", None), {}]
+    land(landing_dir, "vendor_payloads", [*pages, *pages[1:3], *others])
+
+    plans = plans_written(lambda: intake.staged_rows(run, feed))
+    assert sum("vendor_payloads.parquet" in plan for plan in plans) == 1
+    assert not any("InMemoryTableScan" in plan for plan in plans)
+
+    parsed = feed.pages(run.read("vendor_payloads"))
+    assert_same_rows(intake.staged_rows(run, feed).read().collect(), feed.dated_rows(parsed).collect())
+    undated = fetch(intake.findings(run, "revenue", intake.UNDATED_ROWS).read())
+    assert len(undated) == 13
+    assert_same_rows(undated, fetch(feed.undated_rows(parsed)))
+    suspects = intake.findings(run, "revenue", intake.SUSPECT_PAYLOADS).read()
+    assert values(suspects, "payload_id", "status", "row_count") == [
+        (None, "misnamed", 2),
+        *[(2, "empty", 0)] * 2,
+        (3, "truncated", payloads.TRUNCATED_ROWS),
+        *((number, "error", None) for number in (4, 5, 6)),
+    ]
+
+
+def test_sound_payloads_take_one_write_and_a_stop_loses_no_finding(run, landing_dir):
+    feed, sound = analytics.INSTALLS_FEED, {"results": [{"day": str(TODAY)}]}
+    land(landing_dir, "vendor_payloads", [payload(1, "installs", sound)])
+    assert len(plans_written(lambda: intake.staged_rows(run, feed))) == 1
+
+    land(landing_dir, "vendor_payloads", [payload(2, "installs", sound), payload(3, "installs", None)])
+    with stop_before_commit(intake.SUSPECT_PAYLOADS), pytest.raises(Stopped):
+        intake.staged_rows(run, feed)
+    assert set(values(intake.staged_rows(run, feed).read(), "payload_id")) == {(1,), (2,)}
+    assert values(intake.findings(run, "installs", intake.SUSPECT_PAYLOADS).read(), "payload_id") == [(3,)]
